@@ -50,8 +50,8 @@ def day_attributes(day: Column) -> dict[str, Column]:
     return {
         "mois": F.month(day),
         "jour": F.dayofmonth(day),
-        "mois_nom": F.element_at(F.lit(MONTHS), F.month(day)),
-        "jour_semaine": F.element_at(F.lit(WEEKDAYS), F.weekday(day) + 1),
+        "mois_nom": F.get(F.lit(MONTHS), F.month(day) - 1),
+        "jour_semaine": F.get(F.lit(WEEKDAYS), F.weekday(day)),
         "week_end": F.weekday(day) >= 5,
     }
 
