@@ -4,8 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # The few Python functions that run inside tasks travel with the task, so executors need the
 # package's dependencies but not the package itself.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,5 +1,7 @@
 """Resolving employers against the company register."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +21,28 @@ def _name_keys(name: str) -> list[Column]:
     return [lowered.alias("whole_name"), first_word.alias("first_word")]
 
 
-def best_companies(offers: DataFrame, register: DataFrame) -> DataFrame:
-    """Each offer's company: one of the same name, or else one with the same first word.
+def preferred_companies(register: DataFrame) -> list[DataFrame]:
+    """The register reduced to its best company per whole name, and to its best per first word.
 
-    First words such as "SARL" are shared by a large part of both sides. The register is therefore
-    reduced to its best company per name and per first word, and an offer meets at most two rows.
+    First words such as "SARL" are shared by a large part of both the register and the offers.
+    After this reduction an offer meets at most two rows.
     """
     size_rank = F.nullif(F.array_position(F.lit(SIZE_CLASSES), F.col("categorie_entreprise")), F.lit(0))
     companies = register.select(
-        *_name_keys("nom_entreprise"), size_rank.alias("size_rank"), F.struct("siren", "nom_entreprise").alias("company")
+        *_name_keys("nom_entreprise"), size_rank.alias("size_rank"), "siren", "nom_entreprise"
     ).where("first_word is not null")
+    order = [F.asc_nulls_last("size_rank"), "siren"]
+    return [
+        first_per_key(companies, [key], order).selectExpr(key, f"struct(siren, nom_entreprise) by_{key}")
+        for key in ("whole_name", "first_word")
+    ]
+
 
+def resolve_companies(offers: DataFrame, preferred: Sequence[DataFrame]) -> DataFrame:
+    """Each offer's company among the ``preferred`` ones: that of its name, or else that of its first word."""
     matched = offers.select("id_offre", "id_local", *_name_keys("company_name"))
-    for key in ("whole_name", "first_word"):
-        best = first_per_key(companies, [key], [F.asc_nulls_last("size_rank"), "company.siren"])
-        matched = salted_join(matched, best.selectExpr(key, f"company by_{key}"), [key], "left", "id_offre")
+    for companies in preferred:
+        matched = salted_join(matched, companies, companies.columns[:1], "left", "id_offre")
     return matched.selectExpr(
         "id_offre",
         "id_local",
@@ -43,6 +52,11 @@ def best_companies(offers: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def best_companies(offers: DataFrame, register: DataFrame) -> DataFrame:
+    """Each offer's company in the register."""
+    return resolve_companies(offers, preferred_companies(register))
+
+
 @job
 def match_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each offer's employer in the register by full name or first word, larger companies first."""

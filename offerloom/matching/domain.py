@@ -15,8 +15,8 @@ from offerloom.text.lexicon import stop_words
 WEIGHTS = {"sector": 0.6, "description": 0.4}
 
 
-def best_domains(offers: DataFrame, ref_lists: DataFrame) -> DataFrame:
-    """Each offer's best domain and its score, both null if no domain shares a word with it.
+def scored_domains(offers: DataFrame, ref_lists: DataFrame) -> DataFrame:
+    """The best domain and its score for each offer that shares a word with some domain.
 
     A text gives a domain the percentage of its distinct tokens that the domain's name has too.
     Only tokens that occur in some name are shuffled.
@@ -34,8 +34,12 @@ def best_domains(offers: DataFrame, ref_lists: DataFrame) -> DataFrame:
     )
     shared = salted_join(tokens, domains, ["token"], "inner", "id_offre").repartition("id_offre")
     scores = shared.groupBy("id_offre", "id_domaine").agg(F.expr("sum(points) score"))
-    best = first_per_key(scores, ["id_offre"], [F.round("score", 9).desc(), "id_domaine"])
-    return offers.select("id_offre", "id_local").join(best, "id_offre", "left")
+    return first_per_key(scores, ["id_offre"], [F.expr("rint(score * 1e9)").desc(), "id_domaine"])
+
+
+def best_domains(offers: DataFrame, ref_lists: DataFrame) -> DataFrame:
+    """Each offer's best domain and its score, both null if no domain shares a word with it."""
+    return offers.select("id_offre", "id_local").join(scored_domains(offers, ref_lists), "id_offre", "left")
 
 
 @job

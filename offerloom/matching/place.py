@@ -2,12 +2,11 @@
 
 A place qualifies if it is close, or if the label names its town, postal department, department,
 region or country. Tested pair by pair that would be offers times places, and the country alone
-qualifies nearly every place. Instead each distinct *site* (label and point) takes one of three
-equi-joins, each of which yields a few candidates that are sure to include the best:
+qualifies nearly every place. Instead, equi-joins yield a few candidates that include the best:
 
-* a site with a place within the radius can only get one of those places;
-* any other site with a point gets the nearest of the places that its label names;
-* a site without a point gets the largest among places that its label can't tell apart.
+1. An offer with a place within the radius can only get one of those places.
+2. The others are resolved once per distinct *site* (label and point), among the places that the
+   label names: those that may be nearest, and the largest of those that no label can tell apart.
 """
 
 from collections.abc import Sequence
@@ -22,64 +21,67 @@ from offerloom.operators.joins import salted_join
 from offerloom.operators.phrases import with_phrases
 from offerloom.operators.ranking import first_per_key
 from offerloom.registry import job
-from offerloom.session import checkpointed
+from offerloom.session import checkpointed, measured
 from offerloom.sources.inputs import load
 
 RADIUS_KM = 10.0
 
-# The clues by which a label can point at a place, strongest first.
-PLACE_CLUES = """array(
-    'name:' || lower(ville), 'postal:' || left(code_postal, 2), 'name:' || lower(departement),
-    'name:' || lower(region), 'name:' || lower(pays))"""
-CLUE_COUNT = 5
-NAME_COLUMNS = ("ville", "departement", "region", "pays")
+NAMES = ("ville", "departement", "region", "pays")
+LABEL_DIGITS = "regexp_substr(label, '[0-9]{2}')"
+# What a label can tell about a place, strongest first.
+CLUES = ("ville", "postal", "departement", "region", "pays")
 
 
-def _with_label_clues(sites: DataFrame, places: DataFrame) -> DataFrame:
-    """Add ``given``: the place names in a site's label, and its first two adjacent digits."""
-    names = places.select(F.explode(F.array(*map(F.lower, NAME_COLUMNS)))).distinct()
-    named = with_phrases(sites, "site", {"names": F.col("site.label")}, names)
-    return named.selectExpr(
-        "site",
-        "site.point point",
-        """array_append(
-            transform(names, name -> 'name:' || name),
-            coalesce('postal:' || regexp_substr(site.label, '[0-9]{2}'), 'none')) given""",
-    )
+def _best(candidates: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
+    """The best candidate place of each ``key``: nearest, then best named, then most populous."""
+    tests = (f"contains(label, _{clue})" if clue in NAMES else f"{LABEL_DIGITS} = _{clue}" for clue in reversed(CLUES))
+    named = " + ".join(f"if({test}, {1 << bit}, 0)" for bit, test in enumerate(tests))
+    scored = candidates.selectExpr(key, *keep, "id_lieu", "distance_km", "_population", f"{named} _named")
+    order = [F.asc_nulls_last("distance_km"), F.desc("_named"), F.desc_nulls_last("_population"), "id_lieu"]
+    return first_per_key(scored, [key], order).drop("_named", "_population")
 
 
-def _best_per_site(candidates: DataFrame) -> DataFrame:
-    passed = [F.expr(f"coalesce(array_contains(given, clues[{index}]), false)").desc() for index in range(CLUE_COUNT)]
-    order = [F.asc_nulls_last("distance_km"), *passed, F.desc_nulls_last("population"), "id_lieu"]
-    return first_per_key(candidates, ["site"], order).select("site", "id_lieu", "distance_km")
+def _best_named(sites: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The best of the places that each ``site``'s label names."""
+    names = gazetteer.select(F.explode(F.array(*(f"_{name}" for name in NAMES)))).distinct()
+    labelled = with_phrases(sites.select("site", "site.*"), "site", {"names": F.col("label")}, names)
+    given = labelled.selectExpr(
+        "site",
+        "label",
+        "point",
+        f"explode(array_append(transform(names, name -> 'name:' || name), 'postal:' || {LABEL_DIGITS})) clue",
+    )
+    clues = ", ".join(f"'name:' || _{clue}" if clue in NAMES else f"'postal:' || _{clue}" for clue in CLUES)
+    # Places that share a clue and all weaker ones tie for every label that gives no stronger clue.
+    alike = f"partition by slice(clues, strength + 1, {len(CLUES)}) order by _population desc nulls last, id_lieu"
+    by_clue = (
+        gazetteer.selectExpr("*", f"array({clues}) clues")
+        .selectExpr("*", "posexplode(clues) as (strength, clue)")
+        .where("clue is not null")
+        .selectExpr(*gazetteer.columns, "clue", f"row_number() over ({alike}) = 1 is_largest")
+    )
+    return _best(nearest_candidates(given, by_clue, "clue", "site", always="is_largest"), "site", ())
 
 
 def best_places(
     offers: DataFrame, places: DataFrame, radius_km: float = RADIUS_KM, keep: Sequence[str] = ("id_local",)
 ) -> DataFrame:
-    """Each offer's place and the distance to it: nearest, then best named, then most populous.
-
-    The result also has ``id_offre`` and the offer columns to ``keep``.
-    """
-    site = F.struct(F.lower("location_name").alias("label"), point_from_text().alias("point"))
-    located = offers.select("id_offre", *keep, site.alias("site"))
-    sites = checkpointed(_with_label_clues(located.select("site").distinct(), places))
-
-    gazetteer = places.select("id_lieu", "population", point().alias("place"), F.expr(PLACE_CLUES).alias("clues"))
-    by_clue = gazetteer.selectExpr("*", "posexplode(clues) as (strength, clue)").where("clue is not null")
-    # Places that share a clue and all weaker ones tie for every label that gives no stronger clue.
-    alike = by_clue.selectExpr("*", f"slice(clues, strength + 1, {CLUE_COUNT}) shared")
-    largest = first_per_key(alike, ["shared"], [F.desc_nulls_last("population"), "id_lieu"])
-
-    close = radius_join(sites, gazetteer, radius_km, "site")
-    remote_sites = sites.where("point is not null").join(close, "site", "left_anti")
-    remote = nearest_candidates(remote_sites.selectExpr("*", "explode(given) clue"), by_clue, "clue", "site")
-    unlocated_sites = sites.where("point is null").selectExpr("*", "explode(given) clue", "double(null) distance_km")
-    unlocated = salted_join(unlocated_sites, largest, ["clue"], "inner", "site")
-
-    columns = ["site", "given", "clues", "id_lieu", "population", "distance_km"]
-    best = _best_per_site(close.select(columns).union(remote.select(columns)).union(unlocated.select(columns)))
-    return salted_join(located, best, ["site"], "left", "id_offre").drop("site")
+    """Each offer's ``id_lieu`` and ``distance_km``, after ``id_offre`` and the offer columns to ``keep``."""
+    gazetteer = places.withColumn("place", point()).selectExpr(
+        "id_lieu",
+        "place",
+        "population _population",
+        "left(code_postal, 2) _postal",
+        *(f"lower({name}) _{name}" for name in NAMES),
+    )
+    located = offers.select("id_offre", *keep, F.expr("lower(location_name) label"), once(point_from_text()).alias("point"))
+    close = radius_join(located, gazetteer, radius_km, "id_offre", "left")
+    close = checkpointed(_best(close, "id_offre", [*keep, "struct(label, point) site"]))
+
+    remote = close.where("id_lieu is null").drop("id_lieu", "distance_km")
+    named = measured(_best_named(remote.select("site").distinct(), gazetteer))
+    resolved = salted_join(remote, named, ["site"], "left", "id_offre")
+    return close.where("id_lieu is not null").unionByName(resolved).drop("site")
 
 
 def places_near(offers: DataFrame, places: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from offerloom.functions.vectors import as_matrix, squared_distances
 from offerloom.models.split import SEED
 from offerloom.models.tracking import record_run
-from offerloom.operators.joins import salted_join
 from offerloom.operators.ranking import top_per_key
 from offerloom.operators.tiles import over_tiles, steps
 from offerloom.registry import job

@@ -4,9 +4,10 @@ Points are placed in a grid of cubes around the Earth's centre. Unlike a grid of
 seam at longitude 180 and doesn't shrink towards the poles.
 """
 
+import math
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.geo import EARTH_RADIUS_KM, cartesian_km, haversine_km
@@ -14,17 +15,19 @@ from offerloom.operators.joins import salted_join
 
 PATCH_KM = 100.0
 SLACK_KM = 1e-3
+NO_CUBE = 2**62
 
 
 def _cube(point: str, side: float, shift: float = 0.0) -> tuple[str, int]:
     """SQL for the number of the cube that holds a shifted point, and the cubes per axis."""
     width = int(2 * EARTH_RADIUS_KM / side) + 4
     x, y, z = (f"floor(({axis} + {shift}D) / {side}D)" for axis in cartesian_km(point))
-    return f"({x} * {width} + {y}) * {width} + {z}", width
+    # A key that can't be null spares Spark a second evaluation of the trigonometry in a null check.
+    return f"coalesce(({x} * {width} + {y}) * {width} + {z}, {NO_CUBE})", width
 
 
-def radius_join(rows: DataFrame, places: DataFrame, radius_km: float, key: str) -> DataFrame:
-    """All pairs of a row's ``point`` and a ``place`` point under ``radius_km`` apart, with ``distance_km``.
+def radius_join(rows: DataFrame, places: DataFrame, radius_km: float, key: str, how: str = "inner") -> DataFrame:
+    """Join a row's ``point`` to every ``place`` point under ``radius_km`` away, and add ``distance_km``.
 
     Cubes are twice the radius wide, so a place's surroundings touch eight of them. Places are
     copied to those; rows, which ``key`` identifies, are never copied.
@@ -36,17 +39,18 @@ def radius_join(rows: DataFrame, places: DataFrame, radius_km: float, key: str)
         places.where("place is not null")
         .selectExpr("*", f"{corner} _corner")
         .selectExpr("*", f"explode(array({steps})) _step")
-        .selectExpr(*places.columns, "coalesce(_corner + _step, 0) _cube")
+        .selectExpr(*places.columns, "_corner + _step _cube")
     )
-    # A key that can't be null spares Spark a second evaluation of the trigonometry in a null check.
-    own_cube = f"coalesce({_cube('point', 2 * reach)[0]}, 0) _cube"
-    located = rows.where("point is not null").selectExpr("*", own_cube)
-    pairs = salted_join(located, surroundings, ["_cube"], "inner", key).drop("_cube")
-    return pairs.withColumn("distance_km", haversine_km("point", "place")).where(F.col("distance_km") < radius_km)
+    located = rows.selectExpr("*", f"{_cube('point', 2 * reach)[0]} _cube")
+    # Latitudes alone rule out most of a cube before any trigonometry.
+    in_band = F.expr(f"abs(point.lat - place.lat) < {math.degrees(reach / EARTH_RADIUS_KM)}D")
+    distance = haversine_km("point", "place")
+    pairs = salted_join(located, surroundings, ["_cube"], how, key, where=F.when(in_band, distance < radius_km))
+    return pairs.drop("_cube").withColumn("distance_km", distance)
 
 
-def nearest_candidates(rows: DataFrame, places: DataFrame, on: str, key: str) -> DataFrame:
-    """Join rows to places ``on`` a column, leaving out places that can't be the nearest.
+def nearest_candidates(rows: DataFrame, places: DataFrame, on: str, key: str, always: str = "false") -> DataFrame:
+    """Join rows to places ``on`` a column, keeping those that may be nearest and those that meet ``always``.
 
     The places of each ``on`` value are grouped into patches. A patch is opened only if its
     bounding box is no farther than the closest of the patches' representatives, so a row that
@@ -54,19 +58,23 @@ def nearest_candidates(rows: DataFrame, places: DataFrame, on: str, key: str) ->
     to a ``key`` is kept, however far away it is.
     """
     axes = list(zip("xyz", cartesian_km("place"), cartesian_km("point"), strict=True))
-    members = places.where("place is not null").selectExpr("*", f"coalesce({_cube('place', PATCH_KM)[0]}, 0) _patch")
-    patches = members.groupBy(on, "_patch").agg(
-        F.expr("min(place) _representative"),
-        *(F.expr(f"{end}({of_place}) _{end}_{axis}") for axis, of_place, _ in axes for end in ("min", "max")),
+    members = places.where(f"{always} or place is not null").selectExpr(
+        "*", f"if({always}, {NO_CUBE}, {_cube('place', PATCH_KM)[0]}) _patch"
     )
-    gaps = [f"pow(greatest(_min_{axis} - _{axis}, _{axis} - _max_{axis}, 0), 2)" for axis, _, _ in axes]
-    diameter = 2 * EARTH_RADIUS_KM
-    at_least = F.expr(f"{diameter}D * asin(least(sqrt({' + '.join(gaps)}) / {diameter}D, 1))")
-    at_most = F.min(haversine_km("point", "_representative")).over(Window.partitionBy(key))
+    positions = members.selectExpr(on, "_patch", "xxhash64(place) draw", *(f"{sql} {axis}" for axis, sql, _ in axes))
+    patches = positions.groupBy(on, "_patch").agg(
+        *(F.expr(f"{end}({axis}) _{end}_{axis}") for axis in "xyz" for end in ("min", "max")),
+        *(F.expr(f"min_by({axis}, draw) _member_{axis}") for axis in "xyz"),
+    )
+    to_box = " + ".join(f"pow(greatest(_min_{axis} - _{axis}, _{axis} - _max_{axis}, 0), 2)" for axis in "xyz")
+    to_member = " + ".join(f"pow(_member_{axis} - _{axis}, 2)" for axis in "xyz")
 
-    positioned = rows.selectExpr("*", *(f"{of_point} _{axis}" for axis, _, of_point in axes))
-    bounded = salted_join(positioned, patches, [on], "inner", key)
-    bounded = bounded.select(*rows.columns, "_patch", "_representative", at_least.alias("_at_least"))
-    opened = bounded.withColumn("_at_most", at_most).where(f"_at_least <= _at_most + {SLACK_KM}D")
+    positioned = rows.selectExpr("*", *(f"{sql} _{axis}" for axis, _, sql in axes))
+    opened = (
+        salted_join(positioned, patches, [on], "inner", key)
+        .selectExpr(*rows.columns, "_patch", f"sqrt({to_box}) _at_least", f"sqrt({to_member}) _to_member")
+        .selectExpr("*", f"min(_to_member) over (partition by {key}) _at_most")
+        .where(f"_patch = {NO_CUBE} or _at_least <= _at_most + {SLACK_KM}D")
+    )
     pairs = salted_join(opened.select(*rows.columns, "_patch"), members, [on, "_patch"], "inner", key)
     return pairs.drop("_patch").withColumn("distance_km", haversine_km("point", "place"))

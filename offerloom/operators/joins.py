@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 SALTS_PER_PARTITION = 4
@@ -30,16 +30,24 @@ def rows_within(frame: DataFrame, limit: int) -> list[Row] | None:
     return rows if len(rows) <= limit else None
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str, where: Column | None = None
+) -> DataFrame:
     """Inner or left equi-join in which any share of ``rows`` may have the same key.
 
     A small ``lookup`` is left for Spark to broadcast. Otherwise each row is salted by its
     ``spread_by`` column, and a lookup row is copied once per salt that asks for it: a hot key
     reaches every partition, while a rare key is copied no more often than it occurs.
+    ``where`` is a further condition of the join.
     """
-    if fits_broadcast(lookup):
-        return rows.join(lookup, list(on), how)
-    salts = SALTS_PER_PARTITION * tasks_wanted(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    answers = salted.select(*on, "_salt").distinct().join(lookup, list(on))
-    return salted.join(answers, [*on, "_salt"], how).drop("_salt")
+    keys = list(on)
+    if not fits_broadcast(lookup):
+        salts = SALTS_PER_PARTITION * tasks_wanted(rows.sparkSession)
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+        lookup = rows.select(*on, "_salt").distinct().join(lookup, keys)
+        keys = [*on, "_salt"]
+    if where is None:
+        return rows.join(lookup, keys, how).drop("_salt")
+    copies = {key: f"{key}_wanted" for key in keys}
+    equal = [F.col(key) == F.col(copy) for key, copy in copies.items()]
+    return rows.join(lookup.withColumnsRenamed(copies), [*equal, where], how).drop("_salt", *copies.values())

@@ -158,7 +158,7 @@ def one_big_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
         softskill_links(load(spark, data_dir, "raw_softskill"), ref_lists),
         ref_lists,
         dimensions.places,
-        dimensions.companies,
+        load(spark, data_dir, "dim_entreprise"),
     )
     warehouse = output_folder(spark, "warehouse", out_dir)
     stored = Table(spark, f"{warehouse}/gold/one_big_table").replace(wide).read()

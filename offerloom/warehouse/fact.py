@@ -3,19 +3,20 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions.dates import Days, on_days, utc_day
 from offerloom.matching import rules
-from offerloom.matching.company import best_companies
-from offerloom.matching.domain import best_domains
+from offerloom.matching.company import preferred_companies, resolve_companies
+from offerloom.matching.domain import scored_domains
 from offerloom.matching.keys import with_date_keys, with_job_code
 from offerloom.matching.place import best_places
 from offerloom.matching.skills import skills_between_spaces
 from offerloom.registry import job
-from offerloom.session import checkpointed, output_folder
+from offerloom.session import checkpointed, concurrently, measured, output_folder
 from offerloom.sources.inputs import load
 from offerloom.sources.tables import Table
 from offerloom.warehouse.calendar import Calendar
@@ -31,18 +32,20 @@ SKILL_LINK = ["id_local", "id_competence"]
 
 @dataclass(frozen=True)
 class Dimensions:
-    """Everything that offers are resolved against."""
+    """Everything that offers are resolved against, prepared once for any number of runs."""
 
     ref_lists: DataFrame
     places: DataFrame
-    companies: DataFrame
     calendar: Calendar
+    preferred_companies: Sequence[DataFrame]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Dimensions":
         """The dimensions of a data folder, with the calendar that covers its offers."""
-        tables = (load(spark, data_dir, name) for name in ("ref_lists", "dim_lieu", "dim_entreprise"))
-        return cls(*tables, Calendar.covering(load(spark, data_dir, "raw_offre")))
+        reductions = [partial(measured, best) for best in preferred_companies(load(spark, data_dir, "dim_entreprise"))]
+        covering = partial(Calendar.covering, load(spark, data_dir, "raw_offre"))
+        calendar, *companies = concurrently(spark, [covering, *reductions])
+        return cls(load(spark, data_dir, "ref_lists"), load(spark, data_dir, "dim_lieu"), calendar, companies)
 
 
 def assemble_fact(offers: DataFrame, matches: Iterable[DataFrame]) -> DataFrame:
@@ -53,16 +56,29 @@ def assemble_fact(offers: DataFrame, matches: Iterable[DataFrame]) -> DataFrame:
     return offers.select(*OFFER_COLUMNS, *DIMENSION_KEYS, "recency")
 
 
-def resolved(offers: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Fact rows for the given offer versions. Six of the nine keys are found without a shuffle."""
+def _with_local_keys(offers: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Add the six keys that are found without a shuffle."""
     keyed = with_job_code(with_date_keys(offers, dimensions.calendar), dimensions.ref_lists)
     for rule_set in (rules.CONTRACT, rules.SENIORITY, rules.REMOTE_WORK):
         keyed = rules.with_best_entry(keyed, dimensions.ref_lists, rule_set)
-    matches = [
-        best_places(offers, dimensions.places),
-        best_companies(offers, dimensions.companies),
-        best_domains(offers, dimensions.ref_lists),
-    ]
+    return keyed
+
+
+def resolved(offers: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Fact rows for the given offer versions, which are read several times.
+
+    Place, company and domain are resolved on the few columns they need, so that the long texts
+    are shuffled only for the final join.
+    """
+    keyed, *matches = concurrently(
+        offers.sparkSession,
+        [
+            lambda: _with_local_keys(offers, dimensions),
+            lambda: best_places(offers, dimensions.places, keep=()),
+            lambda: resolve_companies(offers, dimensions.preferred_companies),
+            lambda: checkpointed(scored_domains(offers, dimensions.ref_lists)),
+        ],
+    )
     return assemble_fact(keyed, matches)
 
 
