@@ -35,8 +35,9 @@ def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Gaps at the start of a series are filled with the first value that the feature takes.
     """
     length = f"count(*) over ({SERIES} rows between unbounded preceding and unbounded following)"
+    first = f"first(demand) over ({SERIES})"
     lags = {
-        f"lag_{lag}": f"coalesce(lag(demand, {lag}) over ({SERIES}), if({length} > {lag}, first(demand) over ({SERIES}), null))"
+        f"lag_{lag}": f"coalesce(lag(demand, {lag}) over ({SERIES}), if({length} > {lag}, {first}, null))"
         for lag in LAGS
     }
     means = {f"ma_{span}": f"avg(demand) over ({SERIES} rows {span - 1} preceding)" for span in SPANS}

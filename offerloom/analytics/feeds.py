@@ -10,9 +10,9 @@ from offerloom.ingest import feed_a
 from offerloom.ingest.normalize import accepted
 from offerloom.operators.joins import salted_join
 from offerloom.operators.ranking import first_per_key
-from offerloom.operators.statistics import ranked_counts, stacked, summarize, within_top
+from offerloom.operators.statistics import QUARTILES, ranked_counts, stacked, summarize, within_top
 from offerloom.registry import job
-from offerloom.session import checkpointed, concurrently, output_folder
+from offerloom.session import checkpointed, concurrently, measured, output_folder
 from offerloom.sources.files import export_csv, export_json
 from offerloom.sources.inputs import load, small_frame
 from offerloom.sources.tables import Table
@@ -162,3 +162,22 @@ def parse_salary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe yearly pay for each contract wording of the employment service, outliers included."""
     return pay_statistics(last_arrivals(load(spark, data_dir, "feed_b")))
+
+
+@job
+def salary_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the exact box plot of yearly pay for each contract wording of the employment service.
+
+    Whiskers reach the last values within one and a half box heights; the rest are ``outliers``.
+    """
+    offers = checkpointed(yearly_pay_by_contract(last_arrivals(load(spark, data_dir, "feed_b"))))
+    box = ["type_contrat", *QUARTILES]
+    boxes = measured(summarize(offers, ["type_contrat"], F.col("pay"), QUARTILES).select(*box))
+    values = salted_join(offers.groupBy("type_contrat", "pay").count(), boxes, ["type_contrat"], "inner", "pay")
+    is_inside = "pay between q1 - 1.5 * (q3 - q1) and q3 + 1.5 * (q3 - q1)"
+    return values.groupBy(*box).agg(
+        F.expr(f"min(pay) filter (where {is_inside}) lower_whisker"),
+        F.expr(f"max(pay) filter (where {is_inside}) upper_whisker"),
+        F.expr("sum(count) offers"),
+        F.expr(f"sum(if({is_inside}, 0, count)) outliers"),
+    )

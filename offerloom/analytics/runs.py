@@ -1,4 +1,6 @@
-"""The statistics of each daily run."""
+"""Statistics and checks of what the daily runs have loaded."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,25 @@ from offerloom.sources.inputs import load
 COUNTED = {"source": None, "experience_required": None, "contract_type": 5, "category": 10, "code_rome": 10}
 DESCRIBED = ("salary_min", "salary_max")
 
+# The characters that SQL consumers of the bronze table allow in its narrower text columns.
+LENGTH_LIMITS = {
+    "id_local": 14,
+    "title": 1000,
+    "latitude": 200,
+    "longitude": 200,
+    "contract_type": 20,
+    "contract_duration": 50,
+    "working_hours": 14,
+    "salary_currency": 10,
+    "salary_period": 8,
+    "experience_required": 30,
+    "category": 100,
+    "sector": 150,
+    "remote_work": 10,
+    "code_rome": 5,
+    "langues": 100,
+}
+
 
 def _counts(offers: DataFrame) -> DataFrame:
     labels = {"total": F.lit("offers"), **{name: F.col(name) for name in COUNTED}}
@@ -53,3 +74,15 @@ def ingest_run_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     statistics = checkpointed(run_statistics(offers))
     export_json(run_documents(statistics), f"{output_folder(spark, 'reports', out_dir)}/runs")
     return statistics
+
+
+@job
+def bronze_length_report(spark: SparkSession, data_dir: str, limits: Mapping[str, int] = LENGTH_LIMITS) -> DataFrame:
+    """Count, per source, the bronze values that are too long for their column's declared length."""
+    measures = {
+        name: F.struct(F.lit(limit).alias("allowed"), F.max(F.length(name)).alias("longest"), F.count_if(F.length(name) > limit).alias("too_long"))
+        for name, limit in limits.items()
+    }
+    measured = load(spark, data_dir, "raw_offre").groupBy("source").agg(*(value.alias(name) for name, value in measures.items()))
+    by_column = measured.select("source", stacked({name: F.col(name) for name in limits}, "column_name", "found"))
+    return by_column.select("source", "column_name", "found.*")

@@ -50,13 +50,18 @@ def number_or_null(text: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
-def json_object(text: Column | str) -> Column:
-    """A text as a variant if it is exactly one well-formed JSON object, or else null.
+def json_object(text: Column | str, schema: str) -> Column:
+    """A text parsed into a struct or map if it is exactly one well-formed JSON object, or else null.
 
-    The parser alone ignores what follows the first value, so the text must also end in a brace
-    and be fit to be the only element of an array. An object that repeats a key counts as malformed.
+    Spark's parser alone ignores what follows the first value and returns what it could read of a
+    broken one. The text is therefore parsed inside an envelope, which has to come out intact.
     """
-    text = as_column(text)
-    bare = F.btrim(text, F.lit(" \t\r\n"))
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(bare.startswith("{") & bare.endswith("}") & alone, F.try_parse_json(text))
+    envelope = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"closed":true}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+    parsed = F.from_json(envelope, f"values array<{schema}>, closed boolean, broken string", strict)
+
+    def opened(result: Column) -> Column:
+        is_intact = result["closed"] & result["broken"].isNull() & (F.size(result["values"]) == 1)
+        return F.when(is_intact, result["values"][0])
+
+    return F.transform(F.array(parsed), opened)[0]

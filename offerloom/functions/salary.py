@@ -31,7 +31,8 @@ def period_of(wording: Column, periods: Sequence[str] = tuple(PAYMENTS_PER_YEAR)
 def lenient_range(wording: Column) -> tuple[Column, Column]:
     """The lowest and highest amount of a wording; a single amount is both."""
     single = _amount(wording, LENIENT_AMOUNT, 1)
-    return F.coalesce(_amount(wording, LENIENT_RANGE, 1), single), F.coalesce(_amount(wording, LENIENT_RANGE, 2), single)
+    lowest, highest = (F.coalesce(_amount(wording, LENIENT_RANGE, group), single) for group in (1, 2))
+    return lowest, highest
 
 
 def strict_range(wording: Column) -> tuple[Column, Column]:

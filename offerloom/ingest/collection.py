@@ -1,7 +1,8 @@
 """Deciding what to collect: result budgets, unseen offers and resumable backfills."""
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from offerloom.ingest.normalize import accepted
 from offerloom.operators.joins import salted_join
 from offerloom.operators.ranking import first_per_key, numbered
 from offerloom.registry import job
-from offerloom.session import checkpointed, output_folder
+from offerloom.session import checkpointed, measured, output_folder
 from offerloom.sources.files import export_csv
 from offerloom.sources.inputs import entries, load
 from offerloom.sources.tables import Table
@@ -21,6 +22,7 @@ from offerloom.sources.tables import Table
 HISTORY_END = date(2025, 7, 4)
 PERIODS = 12
 PERIOD_DAYS = 30
+PERIODS_PER_STEP = 6
 WORK_ITEM = ["rome_code", "period_start"]
 FEED_B_HISTORY_FIELDS = """
     rome_code period_start arrival_id period_end id intitule description date_creation date_actualisation
@@ -30,9 +32,9 @@ FEED_B_HISTORY_FIELDS = """
 
 
 class Backfill:
-    """A CSV output that grows run by run, and the checkpoint that tells what it already covers.
+    """A CSV output that grows step by step, and the checkpoint that tells what it already covers.
 
-    A run's files become part of the output in the same step that extends the checkpoint, so
+    A step's files become part of the output by the same write that extends the checkpoint, so
     wherever a run stops, nothing is lost or listed twice.
     """
 
@@ -41,15 +43,15 @@ class Backfill:
         self.checkpoint = Table(spark, f"{folder}/checkpoint")
 
     def csv_folders(self) -> list[str]:
-        """The folders that make up the output, one per finished run."""
+        """The folders that make up the output, one per finished step."""
         return self.checkpoint.progress().get("csv_folders", [])
 
     def pending(self, work: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows of ``work`` whose key no finished run has covered."""
+        """The rows of ``work`` whose key no finished step has covered."""
         return work.join(self.checkpoint.read(), list(key), "left_anti") if self.checkpoint.exists() else work
 
     def finish(self, rows: DataFrame, covered: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Write a run's ``rows`` and record the keys it ``covered``; return their number."""
+        """Write a step's ``rows`` and record the keys it ``covered``; return their number."""
         count = covered.count()
         if count:
             written = export_csv(rows, f"{self.folder}/offers", partition_by=partition_by)
@@ -70,21 +72,22 @@ def feed_a_history(arrivals: DataFrame, end: date = HISTORY_END, periods: int =
     return first_per_key(dated, ["id"], ["period", "arrival_id"])
 
 
-def work_items(ref_lists: DataFrame, end: date = HISTORY_END, periods: int = PERIODS) -> DataFrame:
-    """Every job code with every 30-day period before ``end``."""
+def work_items(ref_lists: DataFrame, end: date, periods: Iterable[int]) -> DataFrame:
+    """Every job code with each of the 30-day periods, which are numbered backwards from ``end``."""
     codes = entries(ref_lists, "romecode").selectExpr("code rome_code").dropna().distinct()
-    dated = codes.select("rome_code", F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("back"))
-    return dated.select("rome_code", F.date_sub(F.lit(end), F.col("back") * PERIOD_DAYS).alias("period_start"))
+    starts = [end - timedelta(PERIOD_DAYS * (period + 1)) for period in periods]
+    return codes.withColumn("period_start", F.explode(F.lit(starts)))
 
 
-def feed_b_history(arrivals: DataFrame, items: DataFrame, end: date = HISTORY_END) -> DataFrame:
+def feed_b_history(arrivals: DataFrame, items: DataFrame, end: date) -> DataFrame:
     """The flattened arrivals of each work item; a day on a boundary belongs to both its periods."""
-    offers = arrivals.dropna(subset=["id", "intitule"]).dropDuplicates(["arrival_id"])
+    offers = arrivals.dropna(subset=["id", "intitule"])
     aged = offers.withColumn("age", F.date_diff(F.lit(end), utc_day("date_creation"))).where("age >= 0")
     placed = aged.selectExpr("*", f"explode(sequence((age - 1) div {PERIOD_DAYS}, age div {PERIOD_DAYS})) period")
     placed = placed.withColumn("period_end", F.date_sub(F.lit(end), F.expr(f"int(period * {PERIOD_DAYS})")))
     placed = placed.withColumn("period_start", F.date_sub("period_end", PERIOD_DAYS))
-    return feed_b.flattened(placed.join(items, WORK_ITEM, "left_semi"), FEED_B_HISTORY_FIELDS, single_cell)
+    wanted = salted_join(placed, items, WORK_ITEM, "inner", "arrival_id")
+    return feed_b.flattened(wanted, FEED_B_HISTORY_FIELDS, single_cell).distinct()
 
 
 def unseen(arrivals: DataFrame, bronze: DataFrame, max_age_days: int = 30) -> DataFrame:
@@ -119,13 +122,14 @@ def collect_feed_a_history(
 ) -> DataFrame:
     """Backfill the aggregator's offers by 30-day period into flat CSV, each offer once.
 
-    The checkpoint holds the collected ids and their total. Run again on the same ``out_dir``,
-    for instance with more ``periods``, the job writes only the offers still missing.
+    Every few periods, the collected ids and their total are saved. Run again on the same
+    ``out_dir``, after a stop or with more ``periods``, the job writes only the offers still missing.
     """
     backfill = Backfill(spark, f"{output_folder(spark, 'history', out_dir)}/feed_a")
     offers = checkpointed(feed_a_history(load(spark, data_dir, "feed_a", spread=True), end, periods))
-    missing = backfill.pending(offers, ["id"])
-    backfill.finish(missing, missing.select("id"))
+    for step in batched(range(periods), PERIODS_PER_STEP):
+        missing = backfill.pending(offers.where(F.col("period").isin(*step)), ["id"])
+        backfill.finish(missing, missing.select("id"))
     return offers
 
 
@@ -135,13 +139,14 @@ def collect_feed_b_history(
 ) -> DataFrame:
     """Backfill the employment service's offers into one CSV output per job code and period.
 
-    The checkpoint holds the finished work items, empty ones too, and a restart skips them.
+    Every few periods, the finished work items are saved, empty ones too. A restart skips them.
     """
     backfill = Backfill(spark, f"{output_folder(spark, 'history', out_dir)}/feed_b")
-    items = work_items(load(spark, data_dir, "ref_lists"), end, periods)
-    offers = checkpointed(feed_b_history(load(spark, data_dir, "feed_b"), items, end))
-    backfill.finish(backfill.pending(offers, WORK_ITEM), backfill.pending(items, WORK_ITEM), WORK_ITEM)
-    return offers
+    arrivals, ref_lists = load(spark, data_dir, "feed_b"), load(spark, data_dir, "ref_lists")
+    for step in batched(range(periods), PERIODS_PER_STEP):
+        items = measured(backfill.pending(work_items(ref_lists, end, step), WORK_ITEM))
+        backfill.finish(feed_b_history(arrivals, items, end), items, WORK_ITEM)
+    return feed_b_history(arrivals, work_items(ref_lists, end, range(periods)), end)
 
 
 @job

@@ -61,7 +61,7 @@ def export_feed_b(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Returns the rows as they read back from the CSV, where missing text is empty.
     """
     folder = f"{output_folder(spark, 'exports', out_dir)}/feed_b"
-    rows = checkpointed(spreadsheet_rows(load(spark, data_dir, "feed_b", spread=True)))
+    rows = checkpointed(spreadsheet_rows(load(spark, data_dir, "feed_b")))
     exports = [partial(export_csv, rows, f"{folder}/csv"), partial(export_json, rows, f"{folder}/json")]
     csv_folder, _ = concurrently(spark, exports)
     return read_csv(spark, csv_folder, rows.schema).fillna("")

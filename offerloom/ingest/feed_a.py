@@ -8,15 +8,18 @@ from offerloom.functions.dates import parse_iso_time
 
 SOURCE = "feed_a"
 
-# Numbers and times are declared as text, because the aggregator sends them in several forms.
+# Every value is first read as text, so that one of an unexpected type doesn't cost the whole record.
 PAYLOAD_SCHEMA = """struct<
     id: string, title: string, description: string, created: string, redirect_url: string,
     contract_type: string, contract_time: string, salary_min: string, salary_max: string,
-    salary_is_predicted: boolean, latitude: string, longitude: string,
-    location: struct<area: array<string>, display_name: string>,
-    category: struct<tag: string, label: string>,
-    company: struct<display_name: string, canonical_name: string>
+    salary_is_predicted: string, latitude: string, longitude: string,
+    location: string, category: string, company: string
 >"""
+NESTED_SCHEMAS = {
+    "location": "area string, display_name string",
+    "category": "tag string, label string",
+    "company": "display_name string, canonical_name string",
+}
 AREA_LEVELS = 8
 
 # The aggregator's contract and hours codes, and the warehouse's words for them.
@@ -26,14 +29,18 @@ WORKING_HOURS = {"full_time": "Temps plein", "part_time": "Temps partiel"}
 
 def validated(arrivals: DataFrame) -> DataFrame:
     """Add the parsed ``record`` and the ``rejection``, which is null for a usable offer."""
-    record = F.try_variant_get(json_object("payload"), "$", PAYLOAD_SCHEMA)
-    return arrivals.withColumn("record", once(record)).selectExpr(
+    parsed = arrivals.withColumn("record", once(json_object("payload", PAYLOAD_SCHEMA)))
+    record = F.col("record")
+    for name, schema in NESTED_SCHEMAS.items():
+        record = record.withField(name, F.from_json(f"record.{name}", schema))
+    judged = parsed.selectExpr(
         "*",
         """case when record is null then 'not a JSON object'
                 when record.id is null then 'no id'
                 when record.title is null then 'no title'
            end rejection""",
     )
+    return judged.withColumn("record", record)
 
 
 def normalized(records: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def normalized(records: DataFrame) -> DataFrame:
 
 def flattened(records: DataFrame) -> DataFrame:
     """Validated arrivals with one typed column per payload value, in the aggregator's own terms."""
-    return records.select(
+    return records.withColumn("area", F.from_json("record.location.area", "array<string>")).select(
         "record.id",
         "arrival_id",
         "record.title",
@@ -77,7 +84,7 @@ def flattened(records: DataFrame) -> DataFrame:
         "record.redirect_url",
         number_or_null("record.salary_min").alias("salary_min"),
         number_or_null("record.salary_max").alias("salary_max"),
-        "record.salary_is_predicted",
+        F.expr("try_cast(record.salary_is_predicted as boolean) salary_is_predicted"),
         "record.contract_time",
         "record.contract_type",
         number_or_null("record.latitude").alias("latitude"),
@@ -85,7 +92,7 @@ def flattened(records: DataFrame) -> DataFrame:
         F.expr("record.category.tag category_tag"),
         F.expr("record.category.label category_label"),
         F.expr("record.location.display_name location_display_name"),
-        *(F.expr(f"get(record.location.area, {level}) location_area_{level}") for level in range(AREA_LEVELS)),
+        *(F.expr(f"get(area, {level}) location_area_{level}") for level in range(AREA_LEVELS)),
         F.expr("record.company.display_name company_display_name"),
         F.expr("record.company.canonical_name company_canonical_name"),
     )

@@ -3,7 +3,7 @@
 import logging
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -17,14 +17,17 @@ from offerloom.operators.ranking import with_new_ids
 from offerloom.registry import job
 from offerloom.session import concurrently, output_folder
 from offerloom.sources import schemas
-from offerloom.sources.files import read_csv, read_file
+from offerloom.sources.files import conformed, read_csv, read_file
 from offerloom.sources.folders import Folder
-from offerloom.sources.inputs import load
+from offerloom.sources.inputs import PRODUCED, load, small_frame
 from offerloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 NULL_TOKEN = "\\N"
+LIST_NAMES = """
+    competence contrat domaine lemma metier romecode seniorite softskill stopword teletravail type_entreprise
+""".split()
 DELIVERY_STAMP = re.compile(r"\d{4}-?\d{2}-?\d{2}(?:[T_-]?\d{6})?")
 
 
@@ -108,6 +111,13 @@ def _highest_id(table: Table, column: str) -> int:
     return (table.read().agg(F.max(column)).first()[0] or 0) if table.exists() else 0
 
 
+def append_lines(bronze: Table, lines: DataFrame, after: int = 0, progress: dict | None = None) -> int:
+    """Append offer lines under load numbers above the table's and above ``after``; return their count."""
+    numbered, count = with_new_ids(lines, "id_offre", max(_highest_id(bronze, "id_offre"), after))
+    bronze.append(conformed(numbered, schemas.RAW_OFFRE), progress)
+    return count
+
+
 def append_newest_delivery(spark: SparkSession, inbox: str, bronze: Table) -> int:
     """Append the newest gzip CSV delivery to bronze under new ids, and return its row count.
 
@@ -117,9 +127,8 @@ def append_newest_delivery(spark: SparkSession, inbox: str, bronze: Table) -> in
     delivery = newest_delivery(spark, inbox)
     if bronze.progress().get("delivery") == delivery:
         return 0
-    schema = StructType.fromDDL(schemas.RAW_OFFRE)
-    offers, count = with_new_ids(read_csv(spark, delivery, schema[1:]), "id_offre", _highest_id(bronze, "id_offre"))
-    bronze.append(offers.select(*schema.names), {"delivery": delivery, "delivery_rows": count})
+    lines = read_csv(spark, delivery, StructType.fromDDL(schemas.RAW_OFFRE)[1:])
+    count = append_lines(bronze, lines, progress={"delivery": delivery})
     log.info("loaded %d rows from %s", count, delivery)
     return count
 
@@ -135,6 +144,23 @@ def add_companies(companies: Table, names: DataFrame, is_new: bool) -> int:
     return count
 
 
+@job
+def initialise_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, list_names: Sequence[str] = LIST_NAMES
+) -> DataFrame:
+    """Load the raw lists and dimensions delivered as files in ``data_dir``, and report on each table."""
+    results = load_deliveries(spark, standard_deliveries(data_dir, list_names), output_folder(spark, "warehouse", out_dir))
+    return small_frame(spark, map(astuple, results), "layer string, table_name string, status string, rows bigint, error string")
+
+
+@job
+def load_newest_offers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the newest offer delivery in ``data_dir`` to the bronze table, and return that table."""
+    bronze = Table(spark, f"{output_folder(spark, 'warehouse', out_dir)}/{PRODUCED['raw_offre']}")
+    append_newest_delivery(spark, data_dir, bronze)
+    return bronze.read()
+
+
 @job
 def load_companies_and_offers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the employers that the company register lacks, then store each offer with its company's id."""

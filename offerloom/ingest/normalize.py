@@ -10,7 +10,7 @@ from offerloom.ingest import feed_a, feed_b
 from offerloom.operators.ranking import first_per_key
 from offerloom.registry import job
 from offerloom.session import checkpointed, output_folder
-from offerloom.sources.inputs import load
+from offerloom.sources.inputs import load, load_arrivals
 from offerloom.sources.tables import Table
 
 OFFER_KEY = ("run_date", "source", "id")
@@ -104,7 +104,7 @@ def normalize_feed_a(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Records that aren't a JSON object with an id and a title are kept in ``rejected/feed_a``.
     """
-    records = feed_a.validated(load(spark, data_dir, "feed_a", spread=True).dropDuplicates(["arrival_id"]))
+    records = feed_a.validated(load_arrivals(spark, data_dir, "feed_a"))
     records = _setting_rejects_aside(records, f"{output_folder(spark, 'ingest', out_dir)}/rejected/feed_a")
     return accepted(feed_a.normalized(records))
 
@@ -115,7 +115,7 @@ def normalize_feed_b(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Records without an id, a title or one of their dates are kept in ``rejected/feed_b``.
     """
-    records = feed_b.validated(load(spark, data_dir, "feed_b", spread=True).dropDuplicates(["arrival_id"]))
+    records = feed_b.validated(load_arrivals(spark, data_dir, "feed_b"))
     records = _setting_rejects_aside(records, f"{output_folder(spark, 'ingest', out_dir)}/rejected/feed_b")
     return accepted(feed_b.normalized(records))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerloom.functions.columns import json_object, once
 from offerloom.registry import job
 from offerloom.session import checkpointed, output_folder
-from offerloom.sources.inputs import load
+from offerloom.sources.inputs import load_arrivals
 from offerloom.sources.tables import Table
 
 MAX_COLUMNS = 1_000
@@ -16,8 +16,8 @@ OVERFLOW_COLUMN = "other_keys"
 
 
 def key_types(records: DataFrame) -> DataFrame:
-    """Count the variant ``record`` values by top-level key and by the type found under it."""
-    fields = records.selectExpr("explode(cast(record as map<string, variant>)) as (column_name, value)")
+    """Count the ``record`` maps by key and by the type found under it."""
+    fields = records.selectExpr("explode(record) as (column_name, value)")
     kinds = fields.selectExpr("column_name", "regexp_extract(schema_of_variant(value), '^[A-Z]+', 0) kind")
     counted = kinds.groupBy("column_name", "kind").count().selectExpr(
         "*",
@@ -49,18 +49,17 @@ def column_types(found: DataFrame, limit: int) -> dict[str, str]:
 
 def projected(records: DataFrame, types: Mapping[str, str], keep_others: bool) -> DataFrame:
     """One typed column per key. Keys that differ only in case get a numbered name."""
-    fields = records.select(once(F.expr("cast(record as map<string, variant>)")).alias("fields"))
     columns, taken = [], {OVERFLOW_COLUMN, ""}
     for key, spark_type in sorted(types.items()):
         name = key
         while name.lower() in taken:
             name = f"{name}_{len(taken)}"
         taken.add(name.lower())
-        columns.append(F.try_element_at("fields", F.lit(key)).cast(spark_type).alias(name))
+        columns.append(F.try_element_at("record", F.lit(key)).cast(spark_type).alias(name))
     if keep_others:
-        others = F.map_filter("fields", lambda key, _: ~key.isin(*types))
+        others = F.map_filter("record", lambda key, _: ~key.isin(*types))
         columns.append(F.to_json(others).alias(OVERFLOW_COLUMN))
-    return fields.select(*columns)
+    return records.select(*columns)
 
 
 def load_json_records(payloads: DataFrame, table: Table, max_columns: int = MAX_COLUMNS) -> DataFrame:
@@ -68,7 +67,8 @@ def load_json_records(payloads: DataFrame, table: Table, max_columns: int = MAX_
 
     Keys beyond the ``max_columns`` commonest are kept together as JSON in one more column.
     """
-    records = checkpointed(payloads.select(once(json_object("payload")).alias("record")).where("record is not null"))
+    parsed = payloads.select(once(json_object("payload", "map<string, variant>")).alias("record"))
+    records = checkpointed(parsed.where("record is not null"))
     found = checkpointed(key_types(records))
     types = column_types(found, max_columns + 1)
     columns = dict(list(types.items())[:max_columns])
@@ -79,5 +79,5 @@ def load_json_records(payloads: DataFrame, table: Table, max_columns: int = MAX_
 @job
 def load_semistructured_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Discover the keys and types of the aggregator's JSON, and store it with one column per key."""
-    payloads = load(spark, data_dir, "feed_a", spread=True).dropDuplicates(["arrival_id"])
+    payloads = load_arrivals(spark, data_dir, "feed_a")
     return load_json_records(payloads, Table(spark, f"{output_folder(spark, 'records', out_dir)}/raw/feed_a"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from offerloom.functions.columns import once
 from offerloom.functions.geo import point, point_from_text
 from offerloom.operators.geo import nearest_candidates, radius_join
-from offerloom.operators.joins import salted_join
+from offerloom.operators.joins import salted_join, tasks_wanted
 from offerloom.operators.phrases import with_phrases
 from offerloom.operators.ranking import first_per_key
 from offerloom.registry import job
@@ -36,17 +36,19 @@ def _best(candidates: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
     """The best candidate place of each ``key``: nearest, then best named, then most populous."""
     tests = (f"contains(label, _{clue})" if clue in NAMES else f"{LABEL_DIGITS} = _{clue}" for clue in reversed(CLUES))
     named = " + ".join(f"if({test}, {1 << bit}, 0)" for bit, test in enumerate(tests))
-    scored = candidates.selectExpr(key, *keep, "id_lieu", "distance_km", "_population", f"{named} _named")
+    scored = candidates.selectExpr(
+        key, *keep, "struct(label, point) site", "id_lieu", "distance_km", "_population", f"{named} _named"
+    )
     order = [F.asc_nulls_last("distance_km"), F.desc("_named"), F.desc_nulls_last("_population"), "id_lieu"]
     return first_per_key(scored, [key], order).drop("_named", "_population")
 
 
 def _best_named(sites: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """The best of the places that each ``site``'s label names."""
+    """The best of the places that the label of each ``site`` names; ``site_id`` identifies it."""
     names = gazetteer.select(F.explode(F.array(*(f"_{name}" for name in NAMES)))).distinct()
-    labelled = with_phrases(sites.select("site", "site.*"), "site", {"names": F.col("label")}, names)
+    labelled = with_phrases(sites.select("site_id", "site.*"), "site_id", {"names": F.col("label")}, names)
     given = labelled.selectExpr(
-        "site",
+        "site_id",
         "label",
         "point",
         f"explode(array_append(transform(names, name -> 'name:' || name), 'postal:' || {LABEL_DIGITS})) clue",
@@ -60,7 +62,8 @@ def _best_named(sites: DataFrame, gazetteer: DataFrame) -> DataFrame:
         .where("clue is not null")
         .selectExpr(*gazetteer.columns, "clue", f"row_number() over ({alike}) = 1 is_largest")
     )
-    return _best(nearest_candidates(given, by_clue, "clue", "site", always="is_largest"), "site", ())
+    candidates = nearest_candidates(given, by_clue, "clue", "site_id", always="is_largest")
+    return _best(candidates, "site_id", ()).drop("site_id")
 
 
 def best_places(
@@ -76,10 +79,11 @@ def best_places(
     )
     located = offers.select("id_offre", *keep, F.expr("lower(location_name) label"), once(point_from_text()).alias("point"))
     close = radius_join(located, gazetteer, radius_km, "id_offre", "left")
-    close = checkpointed(_best(close, "id_offre", [*keep, "struct(label, point) site"]))
+    close = checkpointed(_best(close, "id_offre", keep))
 
     remote = close.where("id_lieu is null").drop("id_lieu", "distance_km")
-    named = measured(_best_named(remote.select("site").distinct(), gazetteer))
+    sites = remote.groupBy("site").agg(F.expr("min(id_offre) site_id"))
+    named = measured(_best_named(sites.repartition(tasks_wanted(offers.sparkSession), "site_id"), gazetteer))
     resolved = salted_join(remote, named, ["site"], "left", "id_offre")
     return close.where("id_lieu is not null").unionByName(resolved).drop("site")
 

@@ -20,7 +20,7 @@ from offerloom.registry import job
 from offerloom.session import checkpointed, output_folder
 from offerloom.similarity.delivered import labelled_offer_vectors, offer_vectors
 from offerloom.sources.inputs import load, small_frame
-from offerloom.warehouse.nomenclature import DOMAIN_CODE_LENGTH
+from offerloom.warehouse.nomenclature import domain_code
 
 LANDMARKS_PER_GROUP = 512
 SQUARED_LENGTH = "aggregate(vector, 0D, (total, value) -> total + double(value) * value)"
@@ -80,7 +80,9 @@ def silhouettes(rows: DataFrame, group: str, landmarks_per_group: int = LANDMARK
     # Landmarks take their group's id, so that a group is never split over tiles.
     marks = _landmarks(items, landmarks_per_group).selectExpr("0 cell", "xxhash64(label) id", "*")
     parts = over_tiles(items, marks, mean_distances, f"id bigint, label {dict(items.dtypes)['label']}, a double, b double")
-    per_item = parts.groupBy("id", "label").agg(F.expr("coalesce(nanvl(try_divide(min(b) - min(a), greatest(min(a), min(b))), 0), 0) value"))
+    # The ratio is NaN without a fellow member or another group, and null if both distances are 0.
+    ratio = "try_divide(min(b) - min(a), greatest(min(a), min(b)))"
+    per_item = parts.groupBy("id", "label").agg(F.expr(f"coalesce(nanvl({ratio}, 0), 0) value"))
     return per_item.groupBy(F.col("label").alias(group)).agg(F.expr("count(*) items"), F.expr("avg(value) silhouette"))
 
 
@@ -110,4 +112,4 @@ def cluster_offers(
 def silhouette_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the offer vectors separate each activity domain from the others."""
     items = labelled_offer_vectors(load(spark, data_dir, "text_vectors"), load(spark, data_dir, "offer_catalog"))
-    return silhouettes(checkpointed(items.withColumn("code_domaine", F.substring("code_rome", 1, DOMAIN_CODE_LENGTH))), "code_domaine")
+    return silhouettes(checkpointed(items.withColumn("code_domaine", domain_code())), "code_domaine")

@@ -1,10 +1,12 @@
 """Random forests that forecast the daily offers per job code."""
 
+import math
 import random
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
 from functools import partial
-from itertools import batched, product
+from itertools import product
 from statistics import fmean, pstdev
 
 from pyspark.ml import PipelineModel
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from offerloom.analytics.demand import LAGS, SERIES, SPANS, daily_demand, earlier_mean
 from offerloom.models.split import SEED, fold_of
-from offerloom.models.tracking import record_run
+from offerloom.models.tracking import last_model_path, record_run
 from offerloom.operators.joins import tasks_wanted
 from offerloom.operators.statistics import error_metrics
 from offerloom.registry import job
@@ -24,8 +26,12 @@ from offerloom.sources.inputs import load, small_frame
 
 POINT = ["code_rome", "day"]
 
-# The forecast's features: the code's recent level, in thirds of a doubling, and the weekday.
-FORECAST_FEATURES = {"level": f"coalesce(round(3 * log2({earlier_mean(30)})), -1)", "weekday": "weekday(day)"}
+# The forecast's features: the code's recent level in thirds of a doubling, and the kind of day
+# (0 for a working day, 1 for Saturday, 2 for Sunday).
+FORECAST_FEATURES = {
+    "level": f"coalesce(round(3 * log2({earlier_mean(30)})), -1)",
+    "day_kind": "greatest(weekday(day) - 4, 0)",
+}
 CANDIDATE_FEATURES = {
     **{f"lag_{lag}": f"coalesce(lag(demand, {lag}) over ({SERIES}), 0)" for lag in LAGS},
     **{f"mean_{span}": f"coalesce({earlier_mean(span)}, 0)" for span in SPANS},
@@ -37,6 +43,7 @@ CANDIDATE_FEATURES = {
 # A split must reduce its node's variance by this share of the demand's overall variance.
 LEAST_GAIN = 0.01
 POINTS_PER_TASK = 2_000
+MEAN_SQUARED_ERROR = "sum(squares + weight * predicted * (predicted - 2 * label)) / sum(weight)"
 
 
 @dataclass(frozen=True)
@@ -76,7 +83,8 @@ class ForestTrainer:
     @staticmethod
     def _size_and_variance(parts: Sequence[Row]) -> tuple[int, float]:
         size = sum(part.n for part in parts)
-        return size, max(sum(part.squares for part in parts) / size - (sum(part.total for part in parts) / size) ** 2, 0.0)
+        mean = sum(part.total for part in parts) / size
+        return size, max(sum(part.squares for part in parts) / size - mean**2, 0.0)
 
     def _fit(self, forest: Forest, without_fold: int = -1) -> RandomForestRegressionModel:
         size, variance = self._size_and_variance([part for fold, part in self.totals.items() if fold != without_fold])
@@ -91,20 +99,34 @@ class ForestTrainer:
             seed=SEED,
         ).fit(self.examples.where(F.col("fold") != without_fold))
 
-    def _held_out_error(self, forest: Forest, fold: int) -> tuple[float, float]:
-        predictions = self._fit(forest, fold).transform(self.examples.where(F.col("fold") == fold))
-        mse = predictions.selectExpr("sum(squares + weight * predicted * (predicted - 2 * label)) / sum(weight)").first()[0]
+    def _held_out_errors(self, family: Sequence[Forest], fold: int) -> dict[Forest, tuple[float, float]]:
+        """MSE and R² on one fold, of forests that differ only in their depth limit.
+
+        A limit that no tree of a deeper forest reaches gives that same forest, and needs no fit.
+        """
+        held_out = self.examples.where(F.col("fold") == fold)
         _, variance = self._size_and_variance([self.totals[fold]])
-        return mse, 1 - mse / variance if variance > 1e-12 else float(mse < 1e-12)
+        errors, reached = {}, math.inf
+        for forest in sorted(family, key=lambda forest: -forest.max_depth):
+            if forest.max_depth < reached:
+                model = self._fit(forest, fold)
+                mse = model.transform(held_out).selectExpr(MEAN_SQUARED_ERROR).first()[0]
+                reached = max(tree.depth for tree in model.trees) if len(family) > 1 else forest.max_depth
+            errors[forest] = mse, 1 - mse / variance if variance > 1e-12 else float(mse < 1e-12)
+        return errors
 
     def cross_validate(self, forests: Sequence[Forest]) -> list[dict]:
         """Each forest's settings with its ``mse``, ``mean_r2`` and ``std_r2`` over the held-out folds."""
         if len(self.totals) < 2:
             return [{**asdict(forest), "mse": None, "mean_r2": None, "std_r2": None} for forest in forests]
-        fits = [partial(self._held_out_error, forest, fold) for forest in forests for fold in sorted(self.totals)]
+        families = defaultdict(list)
+        for forest in forests:
+            families[forest.trees, forest.min_leaf].append(forest)
+        fits = [partial(self._held_out_errors, *case) for case in product(families.values(), sorted(self.totals))]
+        measured = concurrently(self.spark, fits)
         results = []
-        for forest, errors in zip(forests, batched(concurrently(self.spark, fits), len(self.totals)), strict=True):
-            mse, r2 = zip(*errors, strict=True)
+        for forest in forests:
+            mse, r2 = zip(*(errors[forest] for errors in measured if forest in errors), strict=True)
             results.append({**asdict(forest), "mse": fmean(mse), "mean_r2": fmean(r2), "std_r2": pstdev(r2)})
         return results
 
@@ -140,15 +162,31 @@ def demand_forecast(
 
     # A mean of leaves can leave the range of the labels by a rounding error.
     lowest, highest = points.where("split = 'train'").selectExpr("min(demand)", "max(demand)").first()
-    predictions = checkpointed(
-        model.transform(points).selectExpr(*POINT, "demand", "split", f"least(greatest(predicted, {lowest}), {highest}) predicted")
-    )
+    within_range = f"least(greatest(predicted, {lowest}), {highest}) predicted"
+    predictions = checkpointed(model.transform(points).selectExpr(*POINT, "demand", "split", within_range))
     metrics = [row.asDict() for row in error_metrics(predictions, "demand", "predicted", ["split"]).collect()]
     path = f"{output_folder(spark, 'models', out_dir)}/demand_forecast"
     record_run(spark, path, model, chosen=tried[best], tried=tried, metrics=metrics)
     return predictions
 
 
+@job
+def next_day_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None, retrain: bool = True) -> DataFrame:
+    """Predict every job code's offers on the day after the last extraction, with the saved forest.
+
+    With ``retrain``, ``demand_forecast`` first learns the forest and saves it under ``out_dir``.
+    """
+    folder = output_folder(spark, "models", out_dir)
+    if retrain:
+        demand_forecast(spark, data_dir, folder)
+    model = PipelineModel.load(last_model_path(spark, f"{folder}/demand_forecast"))
+    known = checkpointed(daily_demand(load(spark, data_dir, "raw_offre")))
+    next_day = known.agg(F.date_add(F.max("day"), 1)).scalar()
+    unknown = known.select("code_rome").distinct().withColumn("day", next_day)
+    points = with_features(known.unionByName(unknown, allowMissingColumns=True), FORECAST_FEATURES)
+    return model.transform(points.where("demand is null")).select(*POINT, "predicted")
+
+
 @job
 def demand_random_search(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = 5, folds: int = 5

@@ -29,7 +29,8 @@ def fit_elastic_net(train: DataFrame, alpha: float, l1_ratio: float) -> Pipeline
     named = ", ".join(f"'{name}=' || {name}" for name in CATEGORIES)
     # The indicator 'any' is constant and gets no weight; it keeps the vector from being empty.
     values = SQLTransformer(statement=f"select *, array_compact(array('any', {named})) values from __THIS__")
-    indicators = Pipeline(stages=[values, CountVectorizer(inputCol="values", outputCol="features", vocabSize=1 << 24)]).fit(groups)
+    counter = CountVectorizer(inputCol="values", outputCol="features", vocabSize=1 << 24)
+    indicators = Pipeline(stages=[values, counter]).fit(groups)
     features = len(indicators.stages[-1].vocabulary)
 
     # Spark divides the L2 penalty, but not the L1 penalty, by the label's deviation: that of the
@@ -37,7 +38,8 @@ def fit_elastic_net(train: DataFrame, alpha: float, l1_ratio: float) -> Pipeline
     mean = groups.selectExpr("sum(weight * label) / sum(weight)").scalar()
     is_small = features <= NORMAL_EQUATIONS_UP_TO
     size = F.expr("sum(weight)" if is_small else "sum(weight) - sum(pow(weight, 2)) / sum(weight)")
-    deviation = groups.withColumn("mean", mean).agg(F.sqrt(F.expr("sum(weight * pow(label - mean, 2))") / size)).first()[0]
+    squares = F.expr("sum(weight * pow(label - mean, 2))")
+    deviation = groups.withColumn("mean", mean).agg(F.sqrt(squares / size)).first()[0]
     l1, l2 = alpha * l1_ratio, alpha * (1 - l1_ratio) * deviation
     regression = LinearRegression(
         weightCol="weight",
@@ -47,7 +49,7 @@ def fit_elastic_net(train: DataFrame, alpha: float, l1_ratio: float) -> Pipeline
         standardization=False,
         solver="normal" if is_small else "l-bfgs",
         maxIter=1_000,
-        tol=1e-14,
+        tol=1e-12,
     )
     return PipelineModel([*indicators.stages, regression.fit(indicators.transform(groups))])
 

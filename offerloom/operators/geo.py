@@ -59,12 +59,13 @@ def nearest_candidates(rows: DataFrame, places: DataFrame, on: str, key: str, al
     """
     axes = list(zip("xyz", cartesian_km("place"), cartesian_km("point"), strict=True))
     members = places.where(f"{always} or place is not null").selectExpr(
-        "*", f"if({always}, {NO_CUBE}, {_cube('place', PATCH_KM)[0]}) _patch"
+        "*",
+        f"if({always}, {NO_CUBE}, {_cube('place', PATCH_KM)[0]}) _patch",
+        *(f"{sql} _member_{axis}" for axis, sql, _ in axes),
     )
-    positions = members.selectExpr(on, "_patch", "xxhash64(place) draw", *(f"{sql} {axis}" for axis, sql, _ in axes))
-    patches = positions.groupBy(on, "_patch").agg(
-        *(F.expr(f"{end}({axis}) _{end}_{axis}") for axis in "xyz" for end in ("min", "max")),
-        *(F.expr(f"min_by({axis}, draw) _member_{axis}") for axis in "xyz"),
+    patches = members.groupBy(on, "_patch").agg(
+        *(F.expr(f"{end}(_member_{axis}) _{end}_{axis}") for axis in "xyz" for end in ("min", "max")),
+        *(F.expr(f"min_by(_member_{axis}, xxhash64(place)) _member_{axis}") for axis in "xyz"),
     )
     to_box = " + ".join(f"pow(greatest(_min_{axis} - _{axis}, _{axis} - _max_{axis}, 0), 2)" for axis in "xyz")
     to_member = " + ".join(f"pow(_member_{axis} - _{axis}, 2)" for axis in "xyz")
@@ -72,9 +73,10 @@ def nearest_candidates(rows: DataFrame, places: DataFrame, on: str, key: str, al
     positioned = rows.selectExpr("*", *(f"{sql} _{axis}" for axis, _, sql in axes))
     opened = (
         salted_join(positioned, patches, [on], "inner", key)
-        .selectExpr(*rows.columns, "_patch", f"sqrt({to_box}) _at_least", f"sqrt({to_member}) _to_member")
+        .selectExpr(*positioned.columns, "_patch", f"sqrt({to_box}) _at_least", f"sqrt({to_member}) _to_member")
         .selectExpr("*", f"min(_to_member) over (partition by {key}) _at_most")
         .where(f"_patch = {NO_CUBE} or _at_least <= _at_most + {SLACK_KM}D")
     )
-    pairs = salted_join(opened.select(*rows.columns, "_patch"), members, [on, "_patch"], "inner", key)
-    return pairs.drop("_patch").withColumn("distance_km", haversine_km("point", "place"))
+    pairs = salted_join(opened.drop("_at_least", "_to_member"), members, [on, "_patch"], "inner", key)
+    close = pairs.where(f"_patch = {NO_CUBE} or sqrt({to_member}) <= _at_most + {SLACK_KM}D")
+    return close.select(*rows.columns, *places.drop(on).columns, haversine_km("point", "place").alias("distance_km"))

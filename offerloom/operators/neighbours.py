@@ -38,20 +38,37 @@ def _sent(rows: DataFrame, route: Column) -> DataFrame:
     return checkpointed(rows.withColumn("cells", route["cells"])).selectExpr(*rows.columns, "explode(cells) cell")
 
 
+def _best_positions(left: np.ndarray, right: np.ndarray, k: int, space: Space) -> np.ndarray:
+    """For each of the first ``k`` ranks, the position in ``right`` of every left row's neighbour.
+
+    A product in single precision first sets aside the rows that are too far to matter even after
+    allowing for its error. The rest are scored in double precision; the first position wins ties.
+    """
+    chosen = np.empty((min(k, len(right)), len(left)), np.int64)
+    offsets = np.zeros(len(right)) if space.is_cosine else np.square(right).sum(axis=1) / -2
+    rough_left = np.column_stack([left, np.ones(len(left))]).astype(np.float32)
+    rough_right = np.column_stack([right, offsets]).astype(np.float32)
+    error = (1 + np.square(left).sum(axis=1) - 2 * offsets.min()) * (left.shape[1] * 2.0**-22 + 4 * SCORE_STEP)
+    bands = np.arange(0, len(right), max(len(right) // (8 * len(chosen)), 1))
+    for step in steps(len(left), len(right)):
+        rough = rough_left[step] @ rough_right.T
+        kth_best = np.sort(np.maximum.reduceat(rough, bands, axis=1))[:, -len(chosen)]
+        kept = np.flatnonzero(~(rough < (kth_best - error[step]).astype(np.float32)[:, None]).all(axis=0))
+        levels = np.rint(space.scores(left[step], right[kept]) / SCORE_STEP)
+        for place in chosen:
+            best = levels.argmax(axis=1)
+            levels[np.arange(len(levels)), best] = -np.inf
+            place[step] = kept[best]
+    return chosen
+
+
 def _best_in_cells(queries: DataFrame, items: DataFrame, k: int, space: Space) -> DataFrame:
     """Each query's ``k`` best items among those of the cells that it was sent to."""
 
     def best_in_tile(asking: pa.Table, offered: pa.Table) -> Iterator[pa.Table]:
         offered = offered.sort_by("id")
         left, right = space.embed(as_matrix(asking["vector"])), space.embed(as_matrix(offered["vector"]))
-        chosen = np.empty((min(k, len(right)), len(left)), np.int64)
-        for step in steps(len(left), len(right)):
-            levels = space.scores(left[step], right)
-            np.rint(np.divide(levels, SCORE_STEP, out=levels), out=levels)
-            for place in chosen:
-                place[step] = levels.argmax(axis=1)
-                levels[np.arange(len(levels)), place[step]] = -np.inf
-        for place in chosen:
+        for place in _best_positions(left, right, k, space):
             scores = space.paired_scores(left, right[place])
             yield pa.table({"query": asking["query"], "item": offered["item"].take(place), "score": scores})
 
@@ -74,7 +91,9 @@ class NeighbourIndex:
         self.items = self._at_home(_packed(items, "item"))
 
     def _at_home(self, rows: DataFrame) -> DataFrame:
-        return checkpointed(rows.withColumn("cell", self.cells.home())) if self.cells else rows.withColumn("cell", F.lit(0))
+        if not self.cells:
+            return rows.withColumn("cell", F.lit(0))
+        return checkpointed(rows.withColumn("cell", self.cells.home()))
 
     def nearest(self, queries: DataFrame, k: int) -> DataFrame:
         """Exactly the ``k`` best items of each query, with ``rank`` and ``score``."""

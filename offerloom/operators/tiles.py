@@ -18,6 +18,8 @@ from offerloom.operators.joins import tasks_wanted
 
 SMALLEST_BLOCK = 512
 LARGEST_BLOCK = 32_768
+PAIRS_WORTH_A_TASK = 1 << 25
+MAX_TASKS = 100_000
 SCORES_PER_STEP = 1 << 20
 
 type Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
@@ -25,13 +27,11 @@ type Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
 def steps(rows: int, columns: int) -> Iterator[slice]:
     """Row ranges that keep a ``rows`` by ``columns`` computation within a few megabytes at a time."""
-    height = max(SCORES_PER_STEP // columns, 64)
+    height = max(SCORES_PER_STEP // columns, 128)
     return (slice(start, start + height) for start in range(0, rows, height))
 
 
-def over_tiles(
-    left: DataFrame, right: DataFrame, kernel: Kernel, schema: str, largest_block: int = LARGEST_BLOCK
-) -> DataFrame:
+def over_tiles(left: DataFrame, right: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Run ``kernel`` so that each left row meets each right row of its cell exactly once.
 
     Both frames have a ``cell`` numbered from 0, an ``id`` and a ``vector``, and are read twice.
@@ -45,7 +45,8 @@ def over_tiles(
 
     tasks = tasks_wanted(left.sparkSession)
     pairs = sum(lefts * rights for lefts, rights in sizes.values())
-    block = min(max(math.isqrt(pairs // tasks), SMALLEST_BLOCK), largest_block)
+    waves = min(1 + pairs // (tasks * PAIRS_WORTH_A_TASK), 4)
+    block = min(max(math.isqrt(pairs // (tasks * waves)), SMALLEST_BLOCK), LARGEST_BLOCK)
     first_tiles, heights, widths = [0], [], []
     for cell in range(max(sizes, default=0) + 1):
         height, width = (math.ceil(size / block) for size in sizes.get(cell, (0, 0)))
@@ -70,6 +71,6 @@ def over_tiles(
                 yield from result.to_batches()
 
     # Tiles cost by their pairs and not by their bytes, so they are dealt out instead of hashed and coalesced.
-    tasks = max(min(first_tiles[-1], max(tasks, pairs // (64 * largest_block**2))), 1)
+    tasks = max(min(first_tiles[-1], max(tasks, pairs // PAIRS_WORTH_A_TASK), MAX_TASKS), 1)
     dealt = tiled.selectExpr("*", f"int(tile % {tasks}) task").repartitionById(tasks, "task")
     return dealt.groupBy("task", "tile").applyInArrow(run, schema)

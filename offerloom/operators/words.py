@@ -57,6 +57,7 @@ def word_counts(documents: DataFrame, key: str, column: str = "words") -> DataFr
     """
     ordered = documents.selectExpr(key, f"explode(array(sort_array({column}))) words")
     ends = "filter(sequence(1, size(words)), i -> i = size(words) or words[i - 1] != words[i])"
-    runs = "transform(ends, (end, i) -> struct(words[end - 1] word, bigint(end - if(i = 0, 0, ends[i - 1])) occurrences))"
+    length = "bigint(end - if(i = 0, 0, ends[i - 1]))"
+    runs = f"transform(ends, (end, i) -> struct(words[end - 1] as word, {length} as occurrences))"
     measured = ordered.where("size(words) > 0").selectExpr(key, "words", f"{ends} ends")
     return measured.selectExpr(key, f"inline({runs})")

@@ -1,4 +1,4 @@
-"""The daily run, from both raw feeds to files and the bronze table."""
+"""The daily run, from both raw feeds to files, the bronze table and on into the star schema."""
 
 from functools import partial
 
@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from offerloom.analytics.runs import run_documents, run_statistics
 from offerloom.functions.dates import Days, on_days
 from offerloom.ingest import feed_a, feed_b
+from offerloom.ingest.loading import append_lines
 from offerloom.ingest.normalize import OFFER_KEY, cleaned_offers, rejected, stacked_offers
+from offerloom.matching.skills import skills_between_spaces
 from offerloom.registry import job
 from offerloom.session import checkpointed, concurrently, output_folder
 from offerloom.sources.files import export_csv, export_json
-from offerloom.sources.inputs import load
+from offerloom.sources.folders import Folder
+from offerloom.sources.inputs import FEEDS, PRODUCED, load
 from offerloom.sources.tables import Table
+from offerloom.warehouse.fact import Dimensions, current_fact, upsert_fact, upsert_skill_links
 
 
 def ingest(arrivals_a: DataFrame, arrivals_b: DataFrame, folder: str) -> Table:
@@ -57,5 +61,34 @@ def daily_offer_ingest(
     ``run_date`` is a UTC day or a list of days; by default all days are run, in one pass.
     """
     fetched = on_days("fetched_at", run_date)
-    arrivals = (load(spark, data_dir, feed, spread=True).where(fetched) for feed in ("feed_a", "feed_b"))
+    arrivals = (load(spark, data_dir, feed).where(fetched) for feed in FEEDS)
     return ingest(*arrivals, output_folder(spark, "ingest", out_dir)).read()
+
+
+@job
+def daily_warehouse_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: Days | None = None
+) -> DataFrame:
+    """Run a day from end to end: ingest both feeds, number the new lines, and upsert fact and skill links.
+
+    Load numbers go on from those of a delivered ``raw_offre``, if there is one. Returns the fact.
+    """
+    warehouse = output_folder(spark, "warehouse", out_dir)
+    is_of_run = on_days("date_extraction", run_date)
+    ingested = daily_offer_ingest(spark, data_dir, warehouse, run_date).where(is_of_run)
+    whole_pay = {end: F.round(end).try_cast("bigint") for end in ("salary_min", "salary_max")}
+    lines = ingested.withColumnRenamed("id", "id_local").withColumns(whole_pay)
+
+    bronze = Table(spark, f"{warehouse}/{PRODUCED['raw_offre']}")
+    if bronze.exists():
+        lines = lines.join(bronze.read().where(is_of_run), ["id_local", "source", "date_extraction"], "left_anti")
+    history = load(spark, data_dir, "raw_offre") if Folder(spark, data_dir).holds("raw_offre.parquet") else None
+    append_lines(bronze, lines, 0 if history is None else history.agg(F.max("id_offre")).first()[0] or 0)
+
+    stored = bronze.read()
+    dimensions = Dimensions.from_folder(spark, data_dir, stored if history is None else stored.union(history))
+    fact, offers = Table(spark, f"{warehouse}/gold/build_offer_fact"), stored.where(is_of_run)
+    upsert_fact(fact, offers, dimensions)
+    links = Table(spark, f"{warehouse}/gold/link_offer_skills")
+    upsert_skill_links(links, skills_between_spaces(offers, dimensions.ref_lists))
+    return current_fact(fact)

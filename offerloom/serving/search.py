@@ -50,10 +50,8 @@ def matching_offers(catalog: DataFrame, facets: Mapping[str, Sequence[str]]) ->
 def _valid_searches(requests: DataFrame) -> DataFrame:
     """Each valid search request once, with its facets in a canonical form that ``search_id`` names."""
     given = {facet: f"criteria.{facet}" for facet in FACET_COLUMNS} | {"location": "array(criteria.location)"}
-    facets = ", ".join(
-        f"sort_array(array_distinct(transform(array_compact(coalesce({values}, array())), text -> lower(text)))) {facet}"
-        for facet, values in given.items()
-    )
+    canonical = "sort_array(array_distinct(transform(array_compact(coalesce({}, array())), text -> lower(text))))"
+    facets = ", ".join(f"{canonical.format(values)} as {facet}" for facet, values in given.items())
     return (
         requests.where("verb = 'SEARCH'")
         .selectExpr(
@@ -70,7 +68,7 @@ def _valid_searches(requests: DataFrame) -> DataFrame:
 
 def _found_values(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     """For each offer with some term, the values of all searches that it holds, by facet."""
-    values = searches.selectExpr(f"explode(concat({', '.join(f'wanted.{facet}' for facet in FACET_COLUMNS)}))").distinct()
+    values = searches.select(F.explode(F.concat(*(f"wanted.{facet}" for facet in FACET_COLUMNS)))).distinct()
     searched = {f"in_{column}": F.lower(column) for columns in FACET_COLUMNS.values() for column in columns}
     scanned = with_phrases(catalog.withColumn("location", F.expr(LOCATION)), "id", searched, values)
     by_facet = [

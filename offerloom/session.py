@@ -54,13 +54,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def measured(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``frame`` once into a Parquet table in the shared folder.
+    """Compute ``frame`` once into a Parquet table beside the application's checkpoints.
 
     Unlike after ``checkpointed``, the planner then knows its true size and can read single columns.
     Another session can be the ``reader``, which takes a micro-batch out of its stream's settings.
     """
     spark = reader or frame.sparkSession
-    path = output_folder(spark, "stage")
+    shared_root(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/stage-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -1,10 +1,11 @@
 """CSV, JSON and Parquet files, in a dialect in which any text survives being written and read."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from offerloom.sources.outputs import Output
 
@@ -29,6 +30,13 @@ def _is_nested(field: StructField) -> bool:
     return isinstance(field.dataType, ArrayType | MapType | StructType)
 
 
+def _null_lookalikes(schema: StructType, null: str, found: str, replacement: str) -> dict[str, Column]:
+    """Text that would read as the null token is written with one more backslash in front."""
+    pattern = rf"\A{found}(?=\\*{re.escape(null)}\z)"
+    texts = [field.name for field in schema if null and isinstance(field.dataType, StringType)]
+    return {name: F.regexp_replace(name, pattern, replacement) for name in texts}
+
+
 def write_csv(
     rows: DataFrame,
     path: str,
@@ -40,7 +48,7 @@ def write_csv(
 ) -> None:
     """Write a new folder of CSV files with a header and every field quoted; lists become JSON."""
     nested = {field.name: F.to_json(field.name) for field in rows.schema if _is_nested(field)}
-    rows = rows.withColumns(nested)
+    rows = rows.withColumns(nested | _null_lookalikes(rows.schema, null, "", r"\\"))
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.options(**{**CSV_DIALECT, **TIMES}, maxRecordsPerFile=ROWS_PER_FILE)
@@ -67,11 +75,13 @@ def read_csv(
     reader = spark.read.options(
         **CSV_DIALECT, multiLine=True, recursiveFileLookup=True, sep=separator, nullValue=null, mode=mode
     )
+    # Left at its default, this option makes the parser swallow NUL characters.
+    reader = reader.option("charToEscapeQuoteEscaping", '"')
     if schema is None:
         return reader.csv(path, enforceSchema=False)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     flat = StructType()
-    parsed: dict[str, Column] = {}
+    parsed = _null_lookalikes(schema, null, r"\\", "")
     for field in schema:
         flat.add(field.name, "string" if _is_nested(field) else field.dataType)
         if _is_nested(field):
@@ -79,13 +89,17 @@ def read_csv(
     return reader.schema(flat).csv(path).withColumns(parsed)
 
 
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns that ``schema`` declares, by name and converted to its types."""
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))
+
+
 def read_file(spark: SparkSession, path: str, schema: str, **csv_options) -> DataFrame:
     """Read a delivered file into ``schema`` with the reader that its extension calls for."""
     if path.lower().endswith((".csv", ".csv.gz")):
         return read_csv(spark, path, schema, **csv_options)
     if path.lower().endswith((".parquet", ".pq")):
-        typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
-        return spark.read.parquet(path).select(*typed)
+        return conformed(spark.read.parquet(path), schema)
     raise ValueError(f"no reader for the extension of {path}")
 
 

@@ -10,25 +10,43 @@ from pyspark.sql.types import StructType
 
 from offerloom.operators.joins import estimated_bytes
 from offerloom.sources import schemas
+from offerloom.sources.files import conformed
+from offerloom.sources.folders import Folder
+from offerloom.sources.tables import Table
 
 ROW_GROUP_BYTES = 128 << 20
-SPREAD_TASK_BYTES = 256 << 10
+SPREAD_TASK_BYTES = 128 << 10
+FEEDS = ("feed_a", "feed_b")
+
+# Input tables that the library can also produce, and where in a warehouse folder it stores them.
+PRODUCED = {"raw_offre": "bronze/raw_offre", "offer_catalog": "gold/one_big_table"}
 
 
 def load(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
-    """Read an input table against its declared schema.
+    """Read an input table against its declared schema, from ``<table>.parquet`` or else as produced.
 
     Jobs with heavy work per row ask to ``spread`` it. A table with too few row groups to occupy
-    the cluster is then redistributed by its id; a large one is never shuffled for this.
+    the cluster is then redistributed; a large one is never shuffled for this.
     """
-    frame = spark.read.schema(schemas.BY_TABLE[table]).parquet(f"{data_dir}/{table}.parquet")
+    schema = schemas.BY_TABLE[table]
+    if table in PRODUCED and not Folder(spark, data_dir).holds(f"{table}.parquet"):
+        produced = Table(spark, f"{data_dir}/{PRODUCED[table]}")
+        if produced.exists():
+            return conformed(produced.read(), schema)
+    frame = spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
     if not spread:
         return frame
     size = estimated_bytes(frame)
     wanted = min(spark.sparkContext.defaultParallelism, size // SPREAD_TASK_BYTES)
-    if size // ROW_GROUP_BYTES >= wanted / 2 or len(frame.inputFiles()) >= wanted / 2:
+    if size // ROW_GROUP_BYTES > wanted / 2 or len(frame.inputFiles()) > wanted / 2:
         return frame
-    return frame.repartition(wanted, frame.columns[0])
+    # A feed's id may be repeated any number of times; that of the other tables is unique.
+    return frame.repartition(wanted) if table in FEEDS else frame.repartition(wanted, frame.columns[0])
+
+
+def load_arrivals(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """A feed with each arrival once."""
+    return load(spark, data_dir, feed).dropDuplicates(["arrival_id"])
 
 
 def entries(ref_lists: DataFrame, list_name: str) -> DataFrame:

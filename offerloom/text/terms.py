@@ -41,7 +41,8 @@ def closest_descriptions(catalog: DataFrame, ref_lists: DataFrame, query: str, t
     Only offers that share a word with the query are scored.
     """
     counts, vocabulary = term_statistics(catalog, ref_lists)
-    asked = Counter(small_frame(catalog.sparkSession, [(query,)], "query string").select(plain_words("query")).first()[0])
+    typed = small_frame(catalog.sparkSession, [(query,)], "query string")
+    asked = Counter(typed.select(plain_words("query")).first()[0])
     weights = {row.term: asked[row.term] * row.idf for row in vocabulary.where(F.col("term").isin(list(asked))).collect()}
     length = math.hypot(*weights.values())
     wanted = F.coalesce(*(F.when(F.col("term") == term, weight / length) for term, weight in weights.items()), F.lit(0.0))

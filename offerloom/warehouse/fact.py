@@ -40,10 +40,10 @@ class Dimensions:
     preferred_companies: Sequence[DataFrame]
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> "Dimensions":
-        """The dimensions of a data folder, with the calendar that covers its offers."""
+    def from_folder(cls, spark: SparkSession, data_dir: str, offers: DataFrame | None = None) -> "Dimensions":
+        """The dimensions of a data folder, with the calendar that covers ``offers``, or else the folder's."""
         reductions = [partial(measured, best) for best in preferred_companies(load(spark, data_dir, "dim_entreprise"))]
-        covering = partial(Calendar.covering, load(spark, data_dir, "raw_offre"))
+        covering = partial(Calendar.covering, load(spark, data_dir, "raw_offre") if offers is None else offers)
         calendar, *companies = concurrently(spark, [covering, *reductions])
         return cls(load(spark, data_dir, "ref_lists"), load(spark, data_dir, "dim_lieu"), calendar, companies)
 

@@ -14,7 +14,11 @@ from offerloom.sources.tables import Table
 
 # A title given in both genders, as in "Monteur / Monteuse en cycles".
 BOTH_GENDERS = r"([^\s/]+) / [^\s/]+"
-DOMAIN_CODE_LENGTH = 3
+
+
+def domain_code() -> Column:
+    """The activity domain that ``code_rome`` begins with."""
+    return F.substring("code_rome", 1, 3)
 
 
 def coded_lines(tree: DataFrame) -> DataFrame:
@@ -30,7 +34,7 @@ def job_titles(tree: DataFrame, ref_lists: DataFrame) -> DataFrame:
         "code_rome",
         "libelle",
         "code_appellation",
-        F.substring("code_rome", 1, DOMAIN_CODE_LENGTH).alias("code_domaine"),
+        domain_code().alias("code_domaine"),
         F.regexp_replace("libelle", f"(?s){BOTH_GENDERS}(.*)", "$1$2").alias("libelle_search"),
     )
 

@@ -1,11 +1,17 @@
 """The Spark sessions of the tests."""
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
 from offerloom.session import build_session
+from tests.odd_rows import odd_tables
+from tests.support import write_tables
+from tests.trade_rows import trade_tables
 
-pytest.register_assert_rewrite("tests.support")
+# Every example costs Spark jobs, so failures are reported as found and not shrunk.
+hypothesis.settings.register_profile("spark", deadline=None, derandomize=True, phases=[hypothesis.Phase.generate])
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +37,15 @@ def shuffling(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "5")
     return session
+
+
+@pytest.fixture(scope="session")
+def odd_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder with the awkward rows."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def trades_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder with a pattern for models to learn."""
+    return write_tables(tmp_path_factory.mktemp("trades"), **trade_tables())

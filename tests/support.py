@@ -1,5 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import gzip
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -14,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from offerloom.sources import schemas
+from offerloom.sources.outputs import Output
 
 
 def sample_folder(scale: str) -> str:
@@ -48,6 +52,25 @@ def records(rows: DataFrame, *order: str) -> list[dict]:
     return sorted(rows.toArrow().to_pylist(), key=lambda row: [_sort_key(row[name]) for name in order])
 
 
+def latest(spark: SparkSession, output: Path) -> Path:
+    """The folder of an output's newest version."""
+    return Path(Output(spark, str(output)).latest().path)
+
+
+def csv_records(folder: Path, separator: str = ",") -> list[dict]:
+    """The rows of all CSV files under a folder, read without Spark."""
+    rows = []
+    for path in folder.rglob("part-*.csv*"):
+        with (gzip.open if path.suffix == ".gz" else open)(path, "rt", encoding="utf-8", newline="") as file:
+            rows += csv.DictReader(file, delimiter=separator)
+    return rows
+
+
+def json_records(folder: Path) -> list[dict]:
+    """The records of all JSON files under a folder, read without Spark."""
+    return [json.loads(line) for path in folder.rglob("part-*.json") for line in path.read_bytes().splitlines()]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -63,7 +86,8 @@ def _sort_key(value: object) -> tuple:
 
 def _same(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     return actual == expected and type(actual) is type(expected)
 
 
