@@ -8,7 +8,7 @@ import re
 from collections.abc import Sequence
 from datetime import date
 
-from offerloom.registry import all_jobs
+from offerloom.registry import Job, all_jobs
 from offerloom.session import build_session
 
 
@@ -27,34 +27,46 @@ def parse_value(text: str) -> object:
         return with_dates(text)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, describe one, or run one."""
-    jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="offerloom", description="Without a job, lists them; without data, describes the job.")
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("offerloom", description="Without a job, lists them; without data, describes it.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?", help="the folder of the input tables")
-    parser.add_argument("parameters", nargs="*", metavar="name=value", help="such as out_dir=/lake or run_date=2025-07-01")
+    parser.add_argument("parameters", nargs="*", metavar="name=value", help="such as out_dir=/lake or top=10")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    parser.add_argument("--save", metavar="FOLDER", help="write the result as Parquet into a new folder instead of showing it")
-    options = parser.parse_intermixed_args(arguments)
+    parser.add_argument("--save", metavar="FOLDER", help="write the result into this new folder as Parquet")
+    return parser
+
+
+def _defaults(function: Job) -> dict[str, object]:
+    """A job's parameters after the session and the data folder."""
+    _, _, *parameters = inspect.signature(function).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters}
 
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """List the jobs, describe one, or run one."""
+    jobs, parser = all_jobs(), _parser()
+    options = parser.parse_intermixed_args(arguments)
     if options.job is None:
         for name, function in jobs.items():
             print(f"{name:28} {inspect.getdoc(function).splitlines()[0]}")
         return
     if options.job not in jobs:
         parser.error(f"there is no job named {options.job}")
+
     function = jobs[options.job]
-    accepted = list(inspect.signature(function).parameters.values())[2:]
+    defaults = _defaults(function)
     if options.data_dir is None:
-        print(inspect.getdoc(function), "", *(f"  {parameter.name}={parameter.default!r}" for parameter in accepted), sep="\n")
+        print(inspect.getdoc(function), "", *(f"  {name}={value!r}" for name, value in defaults.items()), sep="\n")
         return
 
     parameters = {}
-    for name, equals, value in (pair.partition("=") for pair in options.parameters):
-        if not equals or name not in (parameter.name for parameter in accepted):
-            parser.error(f"{options.job} takes name=value for: {', '.join(parameter.name for parameter in accepted) or 'nothing'}")
-        parameters[name] = parse_value(value)
+    for name, equals, text in (pair.partition("=") for pair in options.parameters):
+        if not equals or name not in defaults:
+            parser.error(f"{options.job} takes name=value for: {', '.join(defaults) or 'nothing'}")
+        value = parse_value(text)
+        is_single_element = isinstance(defaults[name], tuple | list) and not isinstance(value, list)
+        parameters[name] = [value] if is_single_element else value
 
     logging.basicConfig()
     logging.getLogger("offerloom").setLevel(logging.INFO)

@@ -12,7 +12,14 @@ UNLABELLED = "Non étiqueté"
 TITLE_LABEL_LENGTH = 50
 
 # The columns that are counted, and how many of their commonest values are shown (None: all).
-CHARTS = {"type_contrat": None, "type_seniorite": None, "nom_entreprise": 5, "nom_domaine": 10, "ville": 10, "competences": 20}
+CHARTS = {
+    "type_contrat": None,
+    "type_seniorite": None,
+    "nom_entreprise": 5,
+    "nom_domaine": 10,
+    "ville": 10,
+    "competences": 20,
+}
 EXPLORED = {
     "mois_nom_creation": 5,
     "region": None,
@@ -35,9 +42,12 @@ def missing_values(rows: DataFrame) -> DataFrame:
         F.struct((F.count(rows[index]) - F.count("*")).alias("deficit"), F.lit(name).alias("name"))
         for index, name in enumerate(rows.columns)
     )
-    profile = rows.agg(F.expr("count(*) total"), F.sort_array(F.array(*counts)).alias("columns"))
+    profile = rows.agg(F.expr("count(*) as total"), F.sort_array(F.array(*counts)).alias("columns"))
     return profile.selectExpr("total", "posexplode(columns)").selectExpr(
-        "col.name column_name", "-col.deficit missing", "try_divide(-100 * col.deficit, total) percent", "pos + 1 rank"
+        "col.name as column_name",
+        "-col.deficit as missing",
+        "try_divide(-100 * col.deficit, total) as percent",
+        "pos + 1 as rank",
     )
 
 
@@ -48,8 +58,8 @@ def dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = {name: F.array(label) for name, label in labels.items()}
     lists["competences"] = F.split(F.trim(labels["competences"]), " *, *")
     charts = load(spark, data_dir, "offer_catalog").select(stacked(lists, "section", "labels"))
-    counts = ranked_counts(charts.selectExpr("section", "explode(labels) label"))
-    return counts.where(within_top(CHARTS)).selectExpr("section chart", "label", "n", "int(rank) rank")
+    counts = ranked_counts(charts.selectExpr("section", "explode(labels) as label"))
+    return counts.where(within_top(CHARTS)).selectExpr("section as chart", "label", "n", "int(rank) as rank")
 
 
 @job
@@ -58,7 +68,7 @@ def catalog_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = {name: F.col(name) for name in EXPLORED} | {"nom_metier": title_label()}
     counts = ranked_counts(load(spark, data_dir, "offer_catalog").select(stacked(labels, "section", "label")))
     return counts.where(within_top(EXPLORED)).selectExpr(
-        "section dimension", "label", "n offers", "100 * n / total percent", "int(rank) rank"
+        "section as dimension", "label", "n as offers", "100 * n / total as percent", "int(rank) as rank"
     )
 
 
@@ -75,14 +85,14 @@ def title_crosstabs(spark: SparkSession, data_dir: str, top: int = 15) -> DataFr
     pairs = offers.select(leading.pop("job_title").alias("job_title"), stacked(leading, "axis", "label")).dropna()
     # Each table has at most top × top cells, so it is completed within one row.
     tables = pairs.groupBy("axis", "job_title", "label").count().groupBy("axis").agg(
-        F.expr("collect_set(job_title) titles"),
-        F.expr("collect_set(label) labels"),
-        F.expr("map_from_entries(collect_list(struct(array(job_title, label), count))) cells"),
+        F.expr("collect_set(job_title) as titles"),
+        F.expr("collect_set(label) as labels"),
+        F.expr("map_from_entries(collect_list(struct(array(job_title, label), count))) as cells"),
     )
     return (
-        tables.selectExpr("*", "explode(titles) job_title")
-        .selectExpr("*", "explode(labels) label")
-        .selectExpr("axis", "job_title", "label", "coalesce(cells[array(job_title, label)], 0) offers")
+        tables.selectExpr("*", "explode(titles) as job_title")
+        .selectExpr("*", "explode(labels) as label")
+        .selectExpr("axis", "job_title", "label", "coalesce(cells[array(job_title, label)], 0) as offers")
     )
 
 

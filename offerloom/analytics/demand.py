@@ -20,7 +20,7 @@ def daily_demand(offers: DataFrame) -> DataFrame:
     """The distinct offers per upper-cased job code and extraction day; days without any are absent."""
     coded = offers.where("code_rome is not null")
     days = coded.groupBy(F.upper("code_rome").alias("code_rome"), utc_day("date_extraction").alias("day"))
-    return days.agg(F.expr("count(distinct id_local) demand"))
+    return days.agg(F.expr("count(distinct id_local) as demand"))
 
 
 def earlier_mean(span: int) -> str:
@@ -43,15 +43,15 @@ def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     means = {f"ma_{span}": f"avg(demand) over ({SERIES} rows {span - 1} preceding)" for span in SPANS}
     windowed = daily_demand(load(spark, data_dir, "raw_offre")).selectExpr(
         "*",
-        *(f"{feature} {name}" for name, feature in (lags | means).items()),
-        f"stddev_samp(demand) over ({SERIES} rows {max(SPANS) - 1} preceding) spread",
+        *(f"{feature} as {name}" for name, feature in (lags | means).items()),
+        f"stddev_samp(demand) over ({SERIES} rows {max(SPANS) - 1} preceding) as spread",
     )
     angles = {"month": "2 * pi() * month(day) / 12", "year": "2 * pi() * dayofyear(day) / 365.25D"}
     return windowed.selectExpr(
         *windowed.columns[:-1],
-        f"round(coalesce(spread, lead(spread) over ({SERIES})), 6) volatility",
-        *(f"round({wave}({angle}), 6) {name}_{wave}" for name, angle in angles.items() for wave in ("sin", "cos")),
-        "if(weekday(day) >= 5, ma_7, 0) weekend_trend",
+        f"round(coalesce(spread, lead(spread) over ({SERIES})), 6) as volatility",
+        *(f"round({wave}({angle}), 6) as {name}_{wave}" for name, angle in angles.items() for wave in ("sin", "cos")),
+        "if(weekday(day) >= 5, ma_7, 0) as weekend_trend",
     )
 
 
@@ -59,7 +59,7 @@ def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure two naive demand forecasts per job code, as the yardstick for learned models."""
     forecasts = daily_demand(load(spark, data_dir, "raw_offre")).selectExpr(
-        "*", f"double(lag(demand) over ({SERIES})) previous", f"{earlier_mean(7)} mean_7"
+        "*", f"double(lag(demand) over ({SERIES})) as previous", f"{earlier_mean(7)} as mean_7"
     )
     predictions = forecasts.unpivot(["code_rome", "demand"], ["previous", "mean_7"], "model", "predicted").dropna()
     return error_metrics(predictions, "demand", "predicted", ["code_rome", "model"]).withColumn("r2", F.round("r2", 8))

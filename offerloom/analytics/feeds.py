@@ -34,17 +34,15 @@ def _market_counts(offers: DataFrame) -> DataFrame:
         "contract_time": F.col("contract_time"),
         "company": F.col("company_display_name"),
     }
-    counts = offers.select(stacked(labels, "section", "item"), salary.midpoint().alias("pay")).where("item is not null")
-    counts = counts.groupBy("section", "item").agg(F.expr("double(count(*)) value"), F.expr("avg(pay) pay"))
-    counts = checkpointed(counts)
+    items = offers.select(stacked(labels, "section", "item"), salary.midpoint().alias("pay")).where("item is not null")
+    measures = [F.expr("double(count(*)) as value"), F.expr("avg(pay) as pay")]
+    counts = checkpointed(items.groupBy("section", "item").agg(*measures))
+
+    contracts = counts.where("section in ('contract_type', 'contract_time')")
     companies = counts.where("section = 'company'").orderBy(F.desc("value"), "item").limit(LEADING_COMPANIES)
-    return (
-        counts.where("section in ('contract_type', 'contract_time')")
-        .union(companies)
-        .drop("pay")
-        .union(counts.where("section = 'total'").selectExpr("'total'", "'offers'", "coalesce(sum(value), 0)"))
-        .union(counts.where("section = 'contract_type' and pay is not null").selectExpr("'contract_pay'", "item", "pay"))
-    )
+    total = counts.where("section = 'total'").selectExpr("'total'", "'offers'", "coalesce(sum(value), 0)")
+    pay = counts.where("section = 'contract_type' and pay is not null").selectExpr("'contract_pay'", "item", "pay")
+    return contracts.union(companies).drop("pay").union(total).union(pay)
 
 
 def _market_pay(offers: DataFrame) -> DataFrame:
@@ -71,34 +69,37 @@ def market_summary(offers: DataFrame) -> DataFrame:
 def yearly_pay_by_contract(offers: DataFrame) -> DataFrame:
     """The employment service's offers that have both a ``type_contrat`` wording and yearly ``pay``."""
     pay = salary.yearly_from_wording(F.col("salaire.libelle"))
-    return offers.select(F.expr("type_contrat_libelle type_contrat"), pay.alias("pay")).dropna()
+    return offers.select(F.expr("type_contrat_libelle as type_contrat"), pay.alias("pay")).dropna()
 
 
 def pay_statistics(offers: DataFrame) -> DataFrame:
     """Statistics of yearly pay for each of the employment service's contract wordings."""
     return summarize(yearly_pay_by_contract(offers), ["type_contrat"], F.col("pay")).selectExpr(
-        "type_contrat", "n offers", "mean", "median", "minimum", "maximum", "round(std, 4) std"
+        "type_contrat", "n as offers", "mean", "median", "minimum", "maximum", "round(std, 4) as std"
     )
 
 
 def report_tables(offers: DataFrame, places: DataFrame) -> DataFrame:
     """The ranked contract, experience, department and region tables of the employment service's offers."""
-    named = places.selectExpr("id_lieu", "left(code_postal, 2) department", "departement || ' (' || region || ')' region")
+    named = places.selectExpr(
+        "id_lieu", "left(code_postal, 2) as department", "departement || ' (' || region || ')' as region"
+    )
     regions = first_per_key(named.dropna(), ["department"], ["id_lieu"])
     labelled = offers.selectExpr(
         "arrival_id",
-        "type_contrat_libelle contract",
-        "experience_libelle experience",
-        r"if(lieu_travail.code_postal rlike r'^[0-9]+\z', left(lieu_travail.code_postal, 2), null) department",
+        "type_contrat_libelle as contract",
+        "experience_libelle as experience",
+        r"if(lieu_travail.code_postal rlike r'^[0-9]+\z', left(lieu_travail.code_postal, 2), null) as department",
     )
     labelled = salted_join(labelled, regions, ["department"], "left", "arrival_id")
-    counts = ranked_counts(labelled.select(stacked({name: F.col(name) for name in REPORT_SECTIONS}, "section", "label")))
+    labels = {name: F.col(name) for name in REPORT_SECTIONS}
+    counts = ranked_counts(labelled.select(stacked(labels, "section", "label")))
     shown = counts.withColumn("is_shown", within_top(REPORT_SECTIONS)).where("is_shown or section = 'contract'")
     return shown.groupBy(
         "section",
         F.expr(f"int(if(is_shown, rank, {REPORT_SECTIONS['contract'] + 1}))").alias("rank"),
         F.expr(f"if(is_shown, label, '{OTHER_CONTRACTS}')").alias("label"),
-    ).agg(F.expr("sum(n) offers"), F.expr("100 * sum(n) / max(total) percent"))
+    ).agg(F.expr("sum(n) as offers"), F.expr("100 * sum(n) / max(total) as percent"))
 
 
 @job
@@ -136,7 +137,7 @@ def feed_b_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
         [
             lambda: Table(spark, f"{folder}/tables").replace(report_tables(offers, load(spark, data_dir, "dim_lieu"))),
             lambda: Table(spark, f"{folder}/salary_by_contract").replace(pay_statistics(offers)),
-            lambda: Table(spark, f"{folder}/total").replace(offers.selectExpr("count(*) offers")),
+            lambda: Table(spark, f"{folder}/total").replace(offers.selectExpr("count(*) as offers")),
         ],
     )
     return tables.read()
@@ -176,8 +177,8 @@ def salary_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     values = salted_join(offers.groupBy("type_contrat", "pay").count(), boxes, ["type_contrat"], "inner", "pay")
     is_inside = "pay between q1 - 1.5 * (q3 - q1) and q3 + 1.5 * (q3 - q1)"
     return values.groupBy(*box).agg(
-        F.expr(f"min(pay) filter (where {is_inside}) lower_whisker"),
-        F.expr(f"max(pay) filter (where {is_inside}) upper_whisker"),
-        F.expr("sum(count) offers"),
-        F.expr(f"sum(if({is_inside}, 0, count)) outliers"),
+        F.expr(f"min(pay) filter (where {is_inside}) as lower_whisker"),
+        F.expr(f"max(pay) filter (where {is_inside}) as upper_whisker"),
+        F.expr("sum(count) as offers"),
+        F.expr(f"sum(if({is_inside}, 0, count)) as outliers"),
     )

@@ -24,18 +24,22 @@ def midpoint_histogram(offers: DataFrame, by: str, bins: int) -> DataFrame:
     Bins are found in whole-number arithmetic on twice the midpoint, so a value on an edge always
     falls into the upper bin. The highest value falls into the last.
     """
-    doubled = offers.selectExpr(by, "cast(salary_min as decimal(20)) + salary_max doubled").dropna()
-    ranges = checkpointed(doubled.groupBy(by).agg(F.expr("min(doubled) low"), F.expr("max(doubled) high")))
+    doubled = offers.selectExpr(by, "cast(salary_min as decimal(20)) + salary_max as doubled").dropna()
+    ranges = checkpointed(doubled.groupBy(by).agg(F.expr("min(doubled) as low"), F.expr("max(doubled) as high")))
     position = F.expr(f"int(if(doubled = high, {bins - 1}, {bins} * (doubled - low) div (high - low)))")
     values = salted_join(doubled.groupBy(by, "doubled").count(), ranges, [by], "inner", "doubled")
-    filled = values.groupBy(by, position.alias("bin")).agg(F.expr("sum(count) offers"))
+    filled = values.groupBy(by, position.alias("bin")).agg(F.expr("sum(count) as offers"))
 
     def edge(number: str) -> Column:
         return F.expr(f"(double(low) + double(high - low) * ({number}) / {bins}) / 2")
 
-    every_bin = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) bin")
+    every_bin = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) as bin")
     return every_bin.join(filled, [by, "bin"], "left").select(
-        by, "bin", edge("bin").alias("lower_edge"), edge("bin + 1").alias("upper_edge"), F.expr("coalesce(offers, 0) offers")
+        by,
+        "bin",
+        edge("bin").alias("lower_edge"),
+        edge("bin + 1").alias("upper_edge"),
+        F.expr("coalesce(offers, 0) as offers"),
     )
 
 
@@ -57,7 +61,12 @@ def compare_locations(spark: SparkSession, data_dir: str) -> DataFrame:
         "max_salary": (F.max, F.when(pay.isNotNull(), F.col("salary_max"))),
     }
     return summarize(offers, ["location_name"], pay, extras=extremes).selectExpr(
-        "location_name", "rows job_count", "n salary_count", "mean avg_salary", "median median_salary", *extremes
+        "location_name",
+        "rows as job_count",
+        "n as salary_count",
+        "mean as avg_salary",
+        "median as median_salary",
+        *extremes,
     )
 
 
@@ -81,12 +90,12 @@ def salary_by_region_and_level(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = ["id_offre", "id_local", "id_seniorite", "location_name", "latitude", "longitude"]
     offers = checkpointed(last_created(levelled).select(*needed, salary.yearly_midpoint().alias("pay")))
     placed = best_places(offers, places, keep=["id_seniorite", "pay"])
-    levels = entries(ref_lists, "seniorite").selectExpr("entry_id id_seniorite", "label type_seniorite")
+    levels = entries(ref_lists, "seniorite").selectExpr("entry_id as id_seniorite", "label as type_seniorite")
     for lookup in (places.select("id_lieu", "region"), levels):
         placed = salted_join(placed, lookup, lookup.columns[:1], "left", "id_offre")
     groups = ["region", "type_seniorite"]
     return summarize(placed.fillna(UNLABELLED, groups), groups, F.col("pay")).selectExpr(
-        *groups, "rows offers", "n salaried", "mean mean_salary", "median median_salary"
+        *groups, "rows as offers", "n as salaried", "mean as mean_salary", "median as median_salary"
     )
 
 
@@ -101,8 +110,8 @@ def approx_salary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     quartiles = F.percentile_approx("value", list(QUARTILES.values()), QUANTILE_ACCURACY)
     return values.dropna().groupBy("code_rome", "salary_period").agg(
-        F.expr("count(*) n"),
-        F.expr("min(value) minimum"),
+        F.expr("count(*) as n"),
+        F.expr("min(value) as minimum"),
         *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
-        F.expr("max(value) maximum"),
+        F.expr("max(value) as maximum"),
     )

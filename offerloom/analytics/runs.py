@@ -39,7 +39,7 @@ LENGTH_LIMITS = {
 def _counts(offers: DataFrame) -> DataFrame:
     labels = {"total": F.lit("offers"), **{name: F.col(name) for name in COUNTED}}
     counts = ranked_counts(offers.select("run_date", stacked(labels, "section", "label")), ["run_date"])
-    return counts.where(within_top(COUNTED)).selectExpr("run_date", "section", "label item", "double(n) value")
+    return counts.where(within_top(COUNTED)).selectExpr("run_date", "section", "label as item", "double(n) as value")
 
 
 def _salary_profile(offers: DataFrame) -> DataFrame:
@@ -61,9 +61,11 @@ def run_statistics(offers: DataFrame) -> DataFrame:
 def run_documents(statistics: DataFrame) -> DataFrame:
     """The statistics as one nested record per run."""
     sections = statistics.groupBy("run_date", "section").agg(
-        F.expr("map_from_entries(sort_array(collect_list(struct(item, value)))) items")
+        F.expr("map_from_entries(sort_array(collect_list(struct(item, value)))) as items")
+    )
+    nested = (
+        F.expr(f"first(items) filter (where section = '{name}') as {name}") for name in ("total", *COUNTED, *DESCRIBED)
     )
-    nested = (F.expr(f"first(items) filter (where section = '{name}') {name}") for name in ("total", *COUNTED, *DESCRIBED))
     return sections.groupBy("run_date").agg(*nested)
 
 
@@ -80,9 +82,17 @@ def ingest_run_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 def bronze_length_report(spark: SparkSession, data_dir: str, limits: Mapping[str, int] = LENGTH_LIMITS) -> DataFrame:
     """Count, per source, the bronze values that are too long for their column's declared length."""
     measures = {
-        name: F.struct(F.lit(limit).alias("allowed"), F.max(F.length(name)).alias("longest"), F.count_if(F.length(name) > limit).alias("too_long"))
+        name: F.struct(
+            F.lit(limit).alias("allowed"),
+            F.max(F.length(name)).alias("longest"),
+            F.count_if(F.length(name) > limit).alias("too_long"),
+        )
         for name, limit in limits.items()
     }
-    measured = load(spark, data_dir, "raw_offre").groupBy("source").agg(*(value.alias(name) for name, value in measures.items()))
+    measured = (
+        load(spark, data_dir, "raw_offre")
+        .groupBy("source")
+        .agg(*(value.alias(name) for name, value in measures.items()))
+    )
     by_column = measured.select("source", stacked({name: F.col(name) for name in limits}, "column_name", "found"))
     return by_column.select("source", "column_name", "found.*")

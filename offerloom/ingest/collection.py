@@ -68,13 +68,13 @@ def feed_a_history(arrivals: DataFrame, end: date = HISTORY_END, periods: int =
     age = micros_between("created", F.lit(midnight(end)))
     offers = feed_a.flattened(accepted(feed_a.validated(arrivals))).where("description is not null")
     dated = offers.withColumn("age", age).where(f"age between 0 and {periods * PERIOD_DAYS * DAY_MICROS}")
-    dated = dated.selectExpr("id", f"int((age - 1) div {PERIOD_DAYS * DAY_MICROS}) period", *offers.columns[1:])
+    dated = dated.selectExpr("id", f"int((age - 1) div {PERIOD_DAYS * DAY_MICROS}) as period", *offers.columns[1:])
     return first_per_key(dated, ["id"], ["period", "arrival_id"])
 
 
 def work_items(ref_lists: DataFrame, end: date, periods: Iterable[int]) -> DataFrame:
     """Every job code with each of the 30-day periods, which are numbered backwards from ``end``."""
-    codes = entries(ref_lists, "romecode").selectExpr("code rome_code").dropna().distinct()
+    codes = entries(ref_lists, "romecode").selectExpr("code as rome_code").dropna().distinct()
     starts = [end - timedelta(PERIOD_DAYS * (period + 1)) for period in periods]
     return codes.withColumn("period_start", F.explode(F.lit(starts)))
 
@@ -83,7 +83,7 @@ def feed_b_history(arrivals: DataFrame, items: DataFrame, end: date) -> DataFram
     """The flattened arrivals of each work item; a day on a boundary belongs to both its periods."""
     offers = arrivals.dropna(subset=["id", "intitule"])
     aged = offers.withColumn("age", F.date_diff(F.lit(end), utc_day("date_creation"))).where("age >= 0")
-    placed = aged.selectExpr("*", f"explode(sequence((age - 1) div {PERIOD_DAYS}, age div {PERIOD_DAYS})) period")
+    placed = aged.selectExpr("*", f"explode(sequence((age - 1) div {PERIOD_DAYS}, age div {PERIOD_DAYS})) as period")
     placed = placed.withColumn("period_end", F.date_sub(F.lit(end), F.expr(f"int(period * {PERIOD_DAYS})")))
     placed = placed.withColumn("period_start", F.date_sub("period_end", PERIOD_DAYS))
     wanted = salted_join(placed, items, WORK_ITEM, "inner", "arrival_id")
@@ -95,24 +95,24 @@ def unseen(arrivals: DataFrame, bronze: DataFrame, max_age_days: int = 30) -> Da
     is_recent = micros_between("date_creation", "fetched_at").between(0, max_age_days * DAY_MICROS)
     recent = arrivals.where(is_recent).where("id is not null")
     recent = recent.select("id", "arrival_id", "fetched_at", "intitule", "date_creation", "rome_code")
-    known = bronze.where(F.col("source") == feed_b.SOURCE).selectExpr("id_local id").distinct()
+    known = bronze.where(F.col("source") == feed_b.SOURCE).selectExpr("id_local as id").distinct()
     return first_per_key(recent, ["id"], ["arrival_id"]).join(known, "id", "left_anti")
 
 
 def within_quota(arrivals: DataFrame, budgets: Iterable[int]) -> DataFrame:
     """For each budget, the arrivals within their search term's share of it on their day."""
     searches = ["code_rome", "search_term"]
-    terms = arrivals.groupBy("code_rome").agg(F.expr("count(distinct search_term) terms"))
+    terms = arrivals.groupBy("code_rome").agg(F.expr("count(distinct search_term) as terms"))
     distinct = arrivals.select("arrival_id", utc_day("fetched_at").alias("run_date"), *searches).distinct()
     queued = numbered(distinct, ["arrival_id"], ["run_date", *searches], name="turn")
     kept = (
         salted_join(queued, terms, ["code_rome"], "inner", "arrival_id")
         .withColumn("max_results", F.explode(F.lit(sorted(set(budgets)))))
-        .selectExpr("*", "greatest(max_results div terms, 1) term_quota")
+        .selectExpr("*", "greatest(max_results div terms, 1) as term_quota")
         .where("turn <= term_quota")
     )
     return numbered(kept, ["arrival_id"], ["max_results", "run_date"]).selectExpr(
-        "max_results", "arrival_id", "run_date", *searches, "term_quota", "rank <= max_results within_cap"
+        "max_results", "arrival_id", "run_date", *searches, "term_quota", "rank <= max_results as within_cap"
     )
 
 

@@ -34,13 +34,13 @@ def code_lists(arrivals: DataFrame) -> DataFrame:
         "arrival_id",
         """inline(concat(
             array(
-                struct('metiers' list_name, rome_code code, rome_libelle libelle),
-                struct('types_contrats' list_name, type_contrat code, type_contrat_libelle libelle)),
+                struct('metiers' as list_name, rome_code as code, rome_libelle as libelle),
+                struct('types_contrats' as list_name, type_contrat as code, type_contrat_libelle as libelle)),
             transform(
                 coalesce(competences, array()),
-                skill -> struct('competences' list_name, skill.code code, skill.libelle libelle))))""",
+                skill -> struct('competences' as list_name, skill.code as code, skill.libelle as libelle))))""",
     )
-    return pairs.dropna().groupBy("list_name", "code", "libelle").agg(F.expr("count(distinct arrival_id) arrivals"))
+    return pairs.dropna().groupBy("list_name", "code", "libelle").agg(F.expr("count(distinct arrival_id) as arrivals"))
 
 
 def combine_outputs(spark: SparkSession, paths: Sequence[str], target: str) -> DataFrame:

@@ -38,7 +38,7 @@ def validated(arrivals: DataFrame) -> DataFrame:
         """case when record is null then 'not a JSON object'
                 when record.id is null then 'no id'
                 when record.title is null then 'no title'
-           end rejection""",
+           end as rejection""",
     )
     return judged.withColumn("record", record)
 
@@ -84,15 +84,15 @@ def flattened(records: DataFrame) -> DataFrame:
         "record.redirect_url",
         number_or_null("record.salary_min").alias("salary_min"),
         number_or_null("record.salary_max").alias("salary_max"),
-        F.expr("try_cast(record.salary_is_predicted as boolean) salary_is_predicted"),
+        F.expr("try_cast(record.salary_is_predicted as boolean) as salary_is_predicted"),
         "record.contract_time",
         "record.contract_type",
         number_or_null("record.latitude").alias("latitude"),
         number_or_null("record.longitude").alias("longitude"),
-        F.expr("record.category.tag category_tag"),
-        F.expr("record.category.label category_label"),
-        F.expr("record.location.display_name location_display_name"),
-        *(F.expr(f"get(area, {level}) location_area_{level}") for level in range(AREA_LEVELS)),
-        F.expr("record.company.display_name company_display_name"),
-        F.expr("record.company.canonical_name company_canonical_name"),
+        F.expr("record.category.tag as category_tag"),
+        F.expr("record.category.label as category_label"),
+        F.expr("record.location.display_name as location_display_name"),
+        *(F.expr(f"get(area, {level}) as location_area_{level}") for level in range(AREA_LEVELS)),
+        F.expr("record.company.display_name as company_display_name"),
+        F.expr("record.company.canonical_name as company_canonical_name"),
     )

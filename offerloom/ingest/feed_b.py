@@ -20,7 +20,7 @@ EXPERIENCE = {"D": "Débutant accepté", "S": "Expérience souhaitée", "E": "Ex
 def validated(arrivals: DataFrame) -> DataFrame:
     """Add the ``rejection``, which is null for a usable offer."""
     reasons = " ".join(f"when {name} is null then 'no {name}'" for name in REQUIRED)
-    return arrivals.selectExpr("*", f"case {reasons} end rejection")
+    return arrivals.selectExpr("*", f"case {reasons} end as rejection")
 
 
 def _labels(items: str) -> Column:
@@ -38,14 +38,14 @@ def normalized(records: DataFrame) -> DataFrame:
         "arrival_id",
         "id",
         F.lit(SOURCE).alias("source"),
-        F.expr("intitule title"),
+        F.expr("intitule as title"),
         "description",
-        F.expr("entreprise.nom company_name"),
-        F.expr("lieu_travail.libelle location_name"),
+        F.expr("entreprise.nom as company_name"),
+        F.expr("lieu_travail.libelle as location_name"),
         "lieu_travail.latitude",
         "lieu_travail.longitude",
-        F.expr("date_creation date_created"),
-        F.expr("date_actualisation date_updated"),
+        F.expr("date_creation as date_created"),
+        F.expr("date_actualisation as date_updated"),
         contract_type.alias("contract_type"),
         F.nullif("type_contrat_libelle", contract_type).alias("contract_duration"),
         null_if_empty("duree_travail_libelle_converti").alias("working_hours"),
@@ -54,15 +54,15 @@ def normalized(records: DataFrame) -> DataFrame:
         F.lit("EUR").alias("salary_currency"),
         F.lower(salary.period_of(wording, salary.STORED_PERIODS)).alias("salary_period"),
         F.when(F.col("experience_exige") != "", experience).alias("experience_required"),
-        F.expr("rome_libelle category"),
-        F.expr("secteur_activite_libelle sector"),
+        F.expr("rome_libelle as category"),
+        F.expr("secteur_activite_libelle as sector"),
         null_if_empty("contact.url_postulation").alias("application_url"),
         null_if_empty("origine_offre.url_origine").alias("source_url"),
         _labels("competences").alias("skills"),
-        F.expr("accessible_th is_handicap_accessible"),
-        F.expr("rome_code code_rome"),
+        F.expr("accessible_th as is_handicap_accessible"),
+        F.expr("rome_code as code_rome"),
         _labels("langues").alias("langues"),
-        F.expr("fetched_at date_extraction"),
+        F.expr("fetched_at as date_extraction"),
         "rejection",
     )
 

@@ -78,7 +78,7 @@ def _load_if_empty(spark: SparkSession, delivery: Delivery, layer: str, warehous
         if delivery.lenient:
             rows = rows.replace("", None)
         counter = Observation()
-        table.append(rows.observe(counter, F.expr("count(*) rows")))
+        table.append(rows.observe(counter, F.expr("count(*) as rows")))
         return LoadResult(layer, delivery.table_name, "loaded", counter.get["rows"])
     except (ValueError, PySparkException, Py4JJavaError) as error:
         log.error("could not load %s into %s: %s", delivery.path, table.path, error)
@@ -149,8 +149,12 @@ def initialise_warehouse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, list_names: Sequence[str] = LIST_NAMES
 ) -> DataFrame:
     """Load the raw lists and dimensions delivered as files in ``data_dir``, and report on each table."""
-    results = load_deliveries(spark, standard_deliveries(data_dir, list_names), output_folder(spark, "warehouse", out_dir))
-    return small_frame(spark, map(astuple, results), "layer string, table_name string, status string, rows bigint, error string")
+    results = load_deliveries(
+        spark, standard_deliveries(data_dir, list_names), output_folder(spark, "warehouse", out_dir)
+    )
+    return small_frame(
+        spark, map(astuple, results), "layer string, table_name string, status string, rows bigint, error string"
+    )
 
 
 @job
@@ -166,7 +170,7 @@ def load_companies_and_offers(spark: SparkSession, data_dir: str, out_dir: str |
     """Add the employers that the company register lacks, then store each offer with its company's id."""
     folder = output_folder(spark, "companies", out_dir)
     offers = load(spark, data_dir, "raw_offre").selectExpr(
-        "id_offre", "id_local", "company_name", "date_created date_publication", "salary_min salaire"
+        "id_offre", "id_local", "company_name", "date_created as date_publication", "salary_min as salaire"
     )
     companies = Table(spark, f"{folder}/companies")
     add_companies(companies, load(spark, data_dir, "dim_entreprise").select("nom_entreprise"), is_new=False)

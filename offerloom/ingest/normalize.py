@@ -60,7 +60,9 @@ def cleaned_offers(offers: DataFrame) -> DataFrame:
         }
     )
     texts = {field.name for field in tidy.schema if isinstance(field.dataType, StringType)}
-    return tidy.selectExpr(*OFFER_KEY, *(f"nullif({name}, '') {name}" if name in texts else name for name in OFFER_FIELDS))
+    return tidy.selectExpr(
+        *OFFER_KEY, *(f"nullif({name}, '') as {name}" if name in texts else name for name in OFFER_FIELDS)
+    )
 
 
 def quality_report(offers: DataFrame) -> DataFrame:
@@ -72,23 +74,23 @@ def quality_report(offers: DataFrame) -> DataFrame:
         "salary_max",
         F.expr("date_created is null").alias("undated"),
         F.expr("rejection is null").alias("usable"),
-    ).agg(F.expr("count(*) copies"))
+    ).agg(F.expr("count(*) as copies"))
     versions = arrivals.groupBy(*OFFER_KEY, "usable").agg(
-        F.expr("sum(copies) copies"),
-        F.expr("count(*) arrivals"),
+        F.expr("sum(copies) as copies"),
+        F.expr("count(*) as arrivals"),
         *(F.max_by(name, "arrival_id").alias(name) for name in ("undated", "salary_min", "salary_max")),
     )
     return versions.groupBy("run_date", "source").agg(
-        F.expr("sum(copies) received"),
-        F.expr("sum(copies - arrivals) replayed"),
-        F.expr("sum(if(usable, 0, arrivals)) rejected"),
-        F.expr("sum(if(usable, arrivals - 1, 0)) superseded"),
-        F.expr("count_if(usable) kept"),
-        F.expr("count_if(usable and undated) missing_dates"),
-        F.expr("count_if(usable and salary_min < 0) negative_min"),
-        F.expr("count_if(usable and salary_max < 0) negative_max"),
-        F.expr(f"count_if(usable and salary_min > {HIGHEST_PLAUSIBLE_SALARY}) extreme_min"),
-        F.expr(f"count_if(usable and salary_max > {HIGHEST_PLAUSIBLE_SALARY}) extreme_max"),
+        F.expr("sum(copies) as received"),
+        F.expr("sum(copies - arrivals) as replayed"),
+        F.expr("sum(if(usable, 0, arrivals)) as rejected"),
+        F.expr("sum(if(usable, arrivals - 1, 0)) as superseded"),
+        F.expr("count_if(usable) as kept"),
+        F.expr("count_if(usable and undated) as missing_dates"),
+        F.expr("count_if(usable and salary_min < 0) as negative_min"),
+        F.expr("count_if(usable and salary_max < 0) as negative_max"),
+        F.expr(f"count_if(usable and salary_min > {HIGHEST_PLAUSIBLE_SALARY}) as extreme_min"),
+        F.expr(f"count_if(usable and salary_max > {HIGHEST_PLAUSIBLE_SALARY}) as extreme_max"),
     )
 
 

@@ -18,30 +18,30 @@ OVERFLOW_COLUMN = "other_keys"
 def key_types(records: DataFrame) -> DataFrame:
     """Count the ``record`` maps by key and by the type found under it."""
     fields = records.selectExpr("explode(record) as (column_name, value)")
-    kinds = fields.selectExpr("column_name", "regexp_extract(schema_of_variant(value), '^[A-Z]+', 0) kind")
+    kinds = fields.selectExpr("column_name", "regexp_extract(schema_of_variant(value), '^[A-Z]+', 0) as kind")
     counted = kinds.groupBy("column_name", "kind").count().selectExpr(
         "*",
         """case when kind in ('STRING', 'BOOLEAN', 'ARRAY', 'OBJECT') then lower(kind)
                 when kind in ('BIGINT', 'DECIMAL', 'DOUBLE') then 'number'
                 else 'null'
-           end json_type""",
+           end as json_type""",
     )
     return counted.groupBy("column_name", "json_type").agg(
-        F.expr("sum(count) records"), F.expr("bool_and(kind = 'BIGINT') is_whole")
+        F.expr("sum(count) as records"), F.expr("bool_and(kind = 'BIGINT') as is_whole")
     )
 
 
 def column_types(found: DataFrame, limit: int) -> dict[str, str]:
     """The Spark type of the ``limit`` commonest keys. Nested and mixed values stay JSON text."""
     chosen = found.groupBy("column_name").agg(
-        F.expr("sum(records) records"),
+        F.expr("sum(records) as records"),
         F.expr(
             """case when count_if(json_type != 'null') != 1 then 'string'
                     when bool_or(json_type = 'boolean') then 'boolean'
                     when bool_or(is_whole) then 'bigint'
                     when bool_or(json_type = 'number') then 'double'
                     else 'string'
-               end type"""
+               end as type"""
         ),
     )
     return {row.column_name: row.type for row in chosen.orderBy(F.desc("records"), "column_name").take(limit)}

@@ -33,7 +33,7 @@ def preferred_companies(register: DataFrame) -> list[DataFrame]:
     ).where("first_word is not null")
     order = [F.asc_nulls_last("size_rank"), "siren"]
     return [
-        first_per_key(companies, [key], order).selectExpr(key, f"struct(siren, nom_entreprise) by_{key}")
+        first_per_key(companies, [key], order).selectExpr(key, f"struct(siren, nom_entreprise) as by_{key}")
         for key in ("whole_name", "first_word")
     ]
 
@@ -46,9 +46,9 @@ def resolve_companies(offers: DataFrame, preferred: Sequence[DataFrame]) -> Data
     return matched.selectExpr(
         "id_offre",
         "id_local",
-        "coalesce(by_whole_name, by_first_word).siren id_entreprise",
-        "coalesce(by_whole_name, by_first_word).nom_entreprise nom_entreprise",
-        "by_whole_name is not null is_exact",
+        "coalesce(by_whole_name, by_first_word).siren as id_entreprise",
+        "coalesce(by_whole_name, by_first_word).nom_entreprise as nom_entreprise",
+        "by_whole_name is not null as is_exact",
     )
 
 

@@ -26,14 +26,14 @@ def scored_domains(offers: DataFrame, ref_lists: DataFrame) -> DataFrame:
     )
     texts = offers.select("id_offre", *(F.array_distinct(warehouse_tokens(name)).alias(name) for name in WEIGHTS))
     texts = rewrite_words(texts, "id_offre", list(WEIGHTS), stop_words(ref_lists))
-    weighted = ", ".join(f"struct({weight}D weight, {name} tokens)" for name, weight in WEIGHTS.items())
+    weighted = ", ".join(f"struct({weight}D as weight, {name} as tokens)" for name, weight in WEIGHTS.items())
     tokens = (
         texts.selectExpr("id_offre", f"inline(array({weighted}))")
-        .selectExpr("id_offre", "tokens", "try_divide(100 * weight, size(tokens)) points")
-        .selectExpr("id_offre", "points", "explode(tokens) token")
+        .selectExpr("id_offre", "tokens", "try_divide(100 * weight, size(tokens)) as points")
+        .selectExpr("id_offre", "points", "explode(tokens) as token")
     )
     shared = salted_join(tokens, domains, ["token"], "inner", "id_offre").repartition("id_offre")
-    scores = shared.groupBy("id_offre", "id_domaine").agg(F.expr("sum(points) score"))
+    scores = shared.groupBy("id_offre", "id_domaine").agg(F.expr("sum(points) as score"))
     return first_per_key(scores, ["id_offre"], [F.expr("rint(score * 1e9)").desc(), "id_domaine"])
 
 

@@ -23,7 +23,11 @@ def date_keys(offers: DataFrame, calendar: Calendar) -> DataFrame:
 
 def with_job_code(offers: DataFrame, ref_lists: DataFrame) -> DataFrame:
     """Add ``id_rome``, the lowest entry whose code is the offer's in any case, or null."""
-    codes = entries(ref_lists, "romecode").groupBy(F.lower("code").alias("_code")).agg(F.expr("min(entry_id) id_rome"))
+    codes = (
+        entries(ref_lists, "romecode")
+        .groupBy(F.lower("code").alias("_code"))
+        .agg(F.expr("min(entry_id) as id_rome"))
+    )
     keyed = offers.withColumn("_code", F.lower("code_rome"))
     return salted_join(keyed, codes, ["_code"], "left", "id_offre").drop("_code")
 

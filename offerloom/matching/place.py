@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from offerloom.functions.columns import once
 from offerloom.functions.geo import point, point_from_text
 from offerloom.operators.geo import nearest_candidates, radius_join
-from offerloom.operators.joins import salted_join, tasks_wanted
+from offerloom.operators.joins import salted_join, tasks_for
 from offerloom.operators.phrases import with_phrases
 from offerloom.operators.ranking import first_per_key
 from offerloom.registry import job
@@ -37,7 +37,7 @@ def _best(candidates: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
     tests = (f"contains(label, _{clue})" if clue in NAMES else f"{LABEL_DIGITS} = _{clue}" for clue in reversed(CLUES))
     named = " + ".join(f"if({test}, {1 << bit}, 0)" for bit, test in enumerate(tests))
     scored = candidates.selectExpr(
-        key, *keep, "struct(label, point) site", "id_lieu", "distance_km", "_population", f"{named} _named"
+        key, *keep, "struct(label, point) as site", "id_lieu", "distance_km", "_population", f"{named} as _named"
     )
     order = [F.asc_nulls_last("distance_km"), F.desc("_named"), F.desc_nulls_last("_population"), "id_lieu"]
     return first_per_key(scored, [key], order).drop("_named", "_population")
@@ -51,16 +51,16 @@ def _best_named(sites: DataFrame, gazetteer: DataFrame) -> DataFrame:
         "site_id",
         "label",
         "point",
-        f"explode(array_append(transform(names, name -> 'name:' || name), 'postal:' || {LABEL_DIGITS})) clue",
+        f"explode(array_append(transform(names, name -> 'name:' || name), 'postal:' || {LABEL_DIGITS})) as clue",
     )
     clues = ", ".join(f"'name:' || _{clue}" if clue in NAMES else f"'postal:' || _{clue}" for clue in CLUES)
     # Places that share a clue and all weaker ones tie for every label that gives no stronger clue.
     alike = f"partition by slice(clues, strength + 1, {len(CLUES)}) order by _population desc nulls last, id_lieu"
     by_clue = (
-        gazetteer.selectExpr("*", f"array({clues}) clues")
+        gazetteer.selectExpr("*", f"array({clues}) as clues")
         .selectExpr("*", "posexplode(clues) as (strength, clue)")
         .where("clue is not null")
-        .selectExpr(*gazetteer.columns, "clue", f"row_number() over ({alike}) = 1 is_largest")
+        .selectExpr(*gazetteer.columns, "clue", f"row_number() over ({alike}) = 1 as is_largest")
     )
     candidates = nearest_candidates(given, by_clue, "clue", "site_id", always="is_largest")
     return _best(candidates, "site_id", ()).drop("site_id")
@@ -73,17 +73,19 @@ def best_places(
     gazetteer = places.withColumn("place", point()).selectExpr(
         "id_lieu",
         "place",
-        "population _population",
-        "left(code_postal, 2) _postal",
-        *(f"lower({name}) _{name}" for name in NAMES),
+        "population as _population",
+        "left(code_postal, 2) as _postal",
+        *(f"lower({name}) as _{name}" for name in NAMES),
+    )
+    located = offers.select(
+        "id_offre", *keep, F.expr("lower(location_name) as label"), once(point_from_text()).alias("point")
     )
-    located = offers.select("id_offre", *keep, F.expr("lower(location_name) label"), once(point_from_text()).alias("point"))
     close = radius_join(located, gazetteer, radius_km, "id_offre", "left")
     close = checkpointed(_best(close, "id_offre", keep))
 
     remote = close.where("id_lieu is null").drop("id_lieu", "distance_km")
-    sites = remote.groupBy("site").agg(F.expr("min(id_offre) site_id"))
-    named = measured(_best_named(sites.repartition(tasks_wanted(offers.sparkSession), "site_id"), gazetteer))
+    sites = remote.groupBy("site").agg(F.expr("min(id_offre) as site_id"))
+    named = measured(_best_named(sites.repartition(tasks_for(close), "site_id"), gazetteer))
     resolved = salted_join(remote, named, ["site"], "left", "id_offre")
     return close.where("id_lieu is not null").unionByName(resolved).drop("site")
 

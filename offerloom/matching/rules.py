@@ -59,8 +59,8 @@ def with_best_entry(
     The usual handful of entries becomes one expression, so there is no join and no shuffle. For a
     longer list, each offer is joined only to the entries that its texts name.
     """
-    listed = entries(ref_lists, rules.list_name).selectExpr("entry_id", "lower(label) _label").dropna()
-    lowered = offers.selectExpr("*", *(f"lower({column}) _{column}" for column in rules.columns))
+    listed = entries(ref_lists, rules.list_name).selectExpr("entry_id", "lower(label) as _label").dropna()
+    lowered = offers.selectExpr("*", *(f"lower({column}) as _{column}" for column in rules.columns))
     rows = rows_within(listed, inline_limit)
     matched = _by_join(lowered, listed, rules) if rows is None else _inline(lowered, rows, rules)
     return matched.select(*offers.columns, rules.result)
@@ -68,10 +68,12 @@ def with_best_entry(
 
 def _inline(lowered: DataFrame, listed: Sequence[Row], rules: RuleSet) -> DataFrame:
     scores = {f"_score_{index}": entry for index, entry in enumerate(sorted(listed))}
-    scored = lowered.selectExpr("*", *(f"{rules.score(sql_text(label))} {name}" for name, (_, label) in scores.items()))
+    scored = lowered.selectExpr(
+        "*", *(f"{rules.score(sql_text(label))} as {name}" for name, (_, label) in scores.items())
+    )
     winners = " ".join(f"when {name} then {entry_id}L" for name, (entry_id, _) in scores.items())
     best = f"array_max(array({', '.join(['0', *scores])}))"
-    return scored.selectExpr("*", f"case {best} when 0 then bigint(null) {winners} end {rules.result}")
+    return scored.selectExpr("*", f"case {best} when 0 then bigint(null) {winners} end as {rules.result}")
 
 
 def _by_join(lowered: DataFrame, listed: DataFrame, rules: RuleSet) -> DataFrame:
@@ -79,7 +81,9 @@ def _by_join(lowered: DataFrame, listed: DataFrame, rules: RuleSet) -> DataFrame
     searched = {f"_in_{column}": F.col(f"_{column}") for column in rules.label_columns}
     named = with_phrases(lowered, "id_offre", searched, listed.select("_label"))
     labels = F.array_distinct(F.concat(*searched, F.lit(list(rules.keywords))))
-    scored = named.withColumn("_label", F.explode(labels)).selectExpr("id_offre", "_label", f"{rules.score('_label')} score")
+    scored = named.withColumn("_label", F.explode(labels)).selectExpr(
+        "id_offre", "_label", f"{rules.score('_label')} as score"
+    )
     passing = salted_join(scored.where("score > 0"), listed, ["_label"], "inner", "id_offre")
     best = first_per_key(passing, ["id_offre"], [F.desc("score"), rules.result])
     return lowered.join(best.select("id_offre", rules.result), "id_offre", "left")
@@ -105,4 +109,6 @@ def match_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def match_remote_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class each offer as remote, on site or hybrid from its description."""
-    return best_entries(load(spark, data_dir, "raw_offre", spread=True), load(spark, data_dir, "ref_lists"), REMOTE_WORK)
+    return best_entries(
+        load(spark, data_dir, "raw_offre", spread=True), load(spark, data_dir, "ref_lists"), REMOTE_WORK
+    )

@@ -17,7 +17,7 @@ def _padded(text: Column) -> Column:
 def skills_between_spaces(offers: DataFrame, ref_lists: DataFrame) -> DataFrame:
     """One row per offer and skill that its description or skills text has between two spaces."""
     skills = entries(ref_lists, "competence").select(
-        F.expr("entry_id id_competence"), F.expr("label skill"), _padded(F.lower("label")).alias("phrase")
+        F.expr("entry_id as id_competence"), F.expr("label as skill"), _padded(F.lower("label")).alias("phrase")
     )
     searched = {"in_description": F.lower("description"), "in_skills": F.lower("skills")}
     found = with_phrases(offers, "id_offre", searched, skills.select("phrase"))
@@ -39,7 +39,7 @@ def skills_as_words(offers: DataFrame, ref_lists: DataFrame) -> DataFrame:
 
     So "java" isn't found in "javascript", while both "c" and "c++" are found in "c++,".
     """
-    labels = entries(ref_lists, "competence").where("label != ''").selectExpr("lower(label) skill").distinct()
+    labels = entries(ref_lists, "competence").where("label != ''").selectExpr("lower(label) as skill").distinct()
     skills = labels.withColumn("phrase", _with_word_edges("skill"))
     found = with_phrases(offers, "id_offre", {"phrases": _with_word_edges("description")}, skills.select("phrase"))
     mentions = found.select(*offers.drop("description").columns, each("phrases").alias("phrase"))

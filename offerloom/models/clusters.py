@@ -37,7 +37,11 @@ def with_cluster(rows: DataFrame, k: int, distance: str = "euclidean") -> DataFr
         return rows.withColumn("cluster", F.lit(0))
     tolerance = 1e-3 * math.sqrt(mean_square) if distance == "euclidean" else 1e-4
     search = KMeans(k=k, seed=SEED, maxIter=300, tol=tolerance, distanceMeasure=distance, predictionCol="cluster")
-    return checkpointed(search.fit(examples).transform(examples).drop("features"))
+    model = search.fit(examples)
+    if not all(model.summary.clusterSizes):
+        # Among many copies, the usual two seeding steps can miss the rare vectors; k steps can't.
+        model = search.setInitSteps(k).fit(examples)
+    return checkpointed(model.transform(examples).drop("features"))
 
 
 def _landmarks(items: DataFrame, per_group: int) -> DataFrame:
@@ -46,12 +50,12 @@ def _landmarks(items: DataFrame, per_group: int) -> DataFrame:
     Members are banded by length, which drives their distances most, and every band is represented
     in proportion. An outlier has a band of its own, and a small group is represented in full.
     """
-    banded = checkpointed(items.selectExpr("*", f"floor(8 * log2({SQUARED_LENGTH})) band"))
-    bands = banded.groupBy("label", "band").count().selectExpr("*", "sum(count) over (partition by label) size")
-    quotas = bands.selectExpr("*", f"least(count, ceil({per_group} * count / size)) quota")
+    banded = checkpointed(items.selectExpr("*", f"floor(8 * log2({SQUARED_LENGTH})) as band"))
+    bands = banded.groupBy("label", "band").count().selectExpr("*", "sum(count) over (partition by label) as size")
+    quotas = bands.selectExpr("*", f"least(count, ceil({per_group} * count / size)) as quota")
     drawn = top_per_key(banded, ["label", "band"], [F.xxhash64("id"), "id"], per_group)
     chosen = drawn.join(quotas, ["label", "band"]).where("rank <= quota")
-    return checkpointed(chosen.selectExpr("label", "vector", "size", "count / quota weight"))
+    return checkpointed(chosen.selectExpr("label", "vector", "size", "count / quota as weight"))
 
 
 def silhouettes(rows: DataFrame, group: str, landmarks_per_group: int = LANDMARKS_PER_GROUP) -> DataFrame:
@@ -76,14 +80,18 @@ def silhouettes(rows: DataFrame, group: str, landmarks_per_group: int = LANDMARK
             between = np.where(is_own, np.inf, sums / sizes).min(axis=1)
             yield pa.table({"id": scored["id"][step], "label": scored["label"][step], "a": within, "b": between})
 
-    items = rows.selectExpr("0 cell", "id", "vector", f"{group} label")
+    items = rows.selectExpr("0 as cell", "id", "vector", f"{group} as label")
     # Landmarks take their group's id, so that a group is never split over tiles.
-    marks = _landmarks(items, landmarks_per_group).selectExpr("0 cell", "xxhash64(label) id", "*")
-    parts = over_tiles(items, marks, mean_distances, f"id bigint, label {dict(items.dtypes)['label']}, a double, b double")
+    marks = _landmarks(items, landmarks_per_group).selectExpr("0 as cell", "xxhash64(label) as id", "*")
+    parts = over_tiles(
+        items, marks, mean_distances, f"id bigint, label {dict(items.dtypes)['label']}, a double, b double"
+    )
     # The ratio is NaN without a fellow member or another group, and null if both distances are 0.
     ratio = "try_divide(min(b) - min(a), greatest(min(a), min(b)))"
-    per_item = parts.groupBy("id", "label").agg(F.expr(f"coalesce(nanvl({ratio}, 0), 0) value"))
-    return per_item.groupBy(F.col("label").alias(group)).agg(F.expr("count(*) items"), F.expr("avg(value) silhouette"))
+    per_item = parts.groupBy("id", "label").agg(F.expr(f"coalesce(nanvl({ratio}, 0), 0) as value"))
+    return per_item.groupBy(F.col("label").alias(group)).agg(
+        F.expr("count(*) as items"), F.expr("avg(value) as silhouette")
+    )
 
 
 @job
@@ -93,18 +101,20 @@ def cluster_offers(
     """Group the offers into ``k`` clusters by their vectors, mark a few examples, and record the silhouette."""
     offers = with_cluster(offer_vectors(load(spark, data_dir, "text_vectors")), k)
     score = silhouettes(offers, "cluster").selectExpr("sum(items * silhouette) / sum(items)").first()[0]
-    record_run(spark, f"{output_folder(spark, 'experiments', out_dir)}/offer_clusters", k=k, seed=SEED, silhouette=score)
+    record_run(
+        spark, f"{output_folder(spark, 'experiments', out_dir)}/offer_clusters", k=k, seed=SEED, silhouette=score
+    )
 
     means = offers.groupBy("cluster").agg(vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("mean"))
     drawn = top_per_key(offers.select("cluster", "id"), ["cluster"], [F.xxhash64("id", F.lit(SEED)), "id"], examples)
-    described = means.join(drawn.groupBy("cluster").agg(F.expr("collect_list(id) examples")), "cluster")
+    described = means.join(drawn.groupBy("cluster").agg(F.expr("collect_list(id) as examples")), "cluster")
     clusters = small_frame(spark, described.collect(), "cluster int, mean array<double>, examples array<bigint>")
     return offers.join(clusters, "cluster").selectExpr(
-        "id vector_id",
+        "id as vector_id",
         "offer_id",
         "cluster",
-        "sqrt(aggregate(zip_with(vector, mean, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap)) distance",
-        "array_contains(examples, id) is_example",
+        "sqrt(aggregate(zip_with(vector, mean, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap)) as distance",
+        "array_contains(examples, id) as is_example",
     )
 
 

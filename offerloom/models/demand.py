@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from offerloom.analytics.demand import LAGS, SERIES, SPANS, daily_demand, earlier_mean
 from offerloom.models.split import SEED, fold_of
 from offerloom.models.tracking import last_model_path, record_run
-from offerloom.operators.joins import tasks_wanted
+from offerloom.operators.joins import tasks_for
 from offerloom.operators.statistics import error_metrics
 from offerloom.registry import job
 from offerloom.session import checkpointed, concurrently, output_folder
@@ -57,7 +57,7 @@ class Forest:
 
 def with_features(demand: DataFrame, features: dict[str, str]) -> DataFrame:
     """Add features, which know a day's calendar and earlier demand but never the day's own."""
-    return demand.selectExpr("*", *(f"{sql} {name}" for name, sql in features.items()))
+    return demand.selectExpr("*", *(f"{sql} as {name}" for name, sql in features.items()))
 
 
 class ForestTrainer:
@@ -71,12 +71,14 @@ class ForestTrainer:
         self.spark, self.folds = train.sparkSession, folds
         self.assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
         merged = train.groupBy(fold_of(POINT, folds).alias("fold"), *FORECAST_FEATURES).agg(
-            F.expr("count(*) weight"), F.expr("sum(demand) / count(*) label"), F.expr("sum(pow(demand, 2)) squares")
+            F.expr("count(*) as weight"),
+            F.expr("sum(demand) / count(*) as label"),
+            F.expr("sum(pow(demand, 2)) as squares"),
         )
         # A fixed order makes the seeded bootstrap repeatable.
         self.examples = checkpointed(self.assembler.transform(merged).orderBy("fold", *FORECAST_FEATURES))
         totals = self.examples.groupBy("fold").agg(
-            F.expr("sum(weight) n"), F.expr("sum(weight * label) total"), F.expr("sum(squares) squares")
+            F.expr("sum(weight) as n"), F.expr("sum(weight * label) as total"), F.expr("sum(squares) as squares")
         )
         self.totals = {row.fold: row for row in totals.collect()}
 
@@ -203,7 +205,9 @@ def demand_random_search(
         (index + 1, *astuple(forests[index]), scores["mean_r2"], scores["std_r2"], index == best)
         for index, scores in enumerate(tried)
     ]
-    return small_frame(spark, rows, "trial int, trees int, max_depth int, min_leaf int, mean_r2 double, std_r2 double, is_best boolean")
+    return small_frame(
+        spark, rows, "trial int, trees int, max_depth int, min_leaf int, mean_r2 double, std_r2 double, is_best boolean"
+    )
 
 
 @job
@@ -213,12 +217,19 @@ def demand_feature_importance(spark: SparkSession, data_dir: str, trees: int = 2
     count, variance = points.selectExpr("count(*)", "var_pop(demand)").first()
     shares = [0.0] * len(CANDIDATE_FEATURES)
     if variance:
-        tasks = min(1 + count // POINTS_PER_TASK, tasks_wanted(spark))
+        tasks = min(1 + count // POINTS_PER_TASK, tasks_for(points))
         ordered = points.repartition(tasks, *POINT).sortWithinPartitions(*POINT)
         examples = VectorAssembler(inputCols=list(CANDIDATE_FEATURES), outputCol="features").transform(ordered)
         forest = RandomForestRegressor(
-            labelCol="demand", numTrees=trees, maxDepth=max_depth, minInstancesPerNode=10, minInfoGain=LEAST_GAIN * variance, seed=SEED
+            labelCol="demand",
+            numTrees=trees,
+            maxDepth=max_depth,
+            minInstancesPerNode=10,
+            minInfoGain=LEAST_GAIN * variance,
+            seed=SEED,
         )
         shares = forest.fit(examples).featureImportances.toArray().tolist()
     ranked = sorted(zip(CANDIDATE_FEATURES, shares, strict=True), key=lambda pair: (-pair[1], pair[0]))
-    return small_frame(spark, [(*pair, rank) for rank, pair in enumerate(ranked, 1)], "feature string, importance double, rank int")
+    return small_frame(
+        spark, [(*pair, rank) for rank, pair in enumerate(ranked, 1)], "feature string, importance double, rank int"
+    )

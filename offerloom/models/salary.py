@@ -25,7 +25,7 @@ def fit_elastic_net(train: DataFrame, alpha: float, l1_ratio: float) -> Pipeline
     Rows with the same categories are fitted as their mean, weighted by their number, which has the
     same minimum. A null or unseen value sets no indicator.
     """
-    groups = checkpointed(train.groupBy(*CATEGORIES).agg(F.expr("avg(salary) label"), F.expr("count(*) weight")))
+    groups = checkpointed(train.groupBy(*CATEGORIES).agg(F.expr("avg(salary) as label"), F.expr("count(*) as weight")))
     named = ", ".join(f"'{name}=' || {name}" for name in CATEGORIES)
     # The indicator 'any' is constant and gets no weight; it keeps the vector from being empty.
     values = SQLTransformer(statement=f"select *, array_compact(array('any', {named})) values from __THIS__")
@@ -64,10 +64,12 @@ def salary_elastic_net(
     """
     plausible = " and ".join(f"{end} between 0 and {HIGHEST_PLAUSIBLE_SALARY}" for end in ("salary_min", "salary_max"))
     offers = load(spark, data_dir, "raw_offre").where(f"salary_period = 'annuel' and {plausible}")
-    rows, count = with_new_ids(offers.select("id_offre", *CATEGORIES, midpoint().alias("salary")), "place", order=["id_offre"])
-    rows = rows.selectExpr("*", f"if(place <= {(3 * count + 3) // 4}, 'train', 'test') split")
+    rows, count = with_new_ids(
+        offers.select("id_offre", *CATEGORIES, midpoint().alias("salary")), "place", order=["id_offre"]
+    )
+    rows = rows.selectExpr("*", f"if(place <= {(3 * count + 3) // 4}, 'train', 'test') as split")
     if not count:
-        return rows.selectExpr("id_offre", "split", "salary", "salary predicted")
+        return rows.selectExpr("id_offre", "split", "salary", "salary as predicted")
 
     model = fit_elastic_net(rows.where("split = 'train'"), alpha, l1_ratio)
     predictions = model.transform(rows).select("id_offre", "split", "salary", "predicted")

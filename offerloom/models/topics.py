@@ -7,7 +7,7 @@ from offerloom.functions.text import plain_words
 from offerloom.models.clusters import with_cluster
 from offerloom.operators.joins import salted_join
 from offerloom.operators.ranking import first_per_key, top_per_key, top_rows
-from offerloom.operators.words import word_counts
+from offerloom.operators.statistics import row_count
 from offerloom.registry import job
 from offerloom.session import concurrently, measured
 from offerloom.similarity.delivered import offer_vectors
@@ -16,15 +16,33 @@ from offerloom.sources.inputs import load
 NO_TOPIC = -1
 
 
-def _word_profiles(words: DataFrame, members: DataFrame) -> DataFrame:
-    """For each cluster and word, the ``share`` of members that use it and its log ``lift`` over all members.
+def _clustered_offers(catalog: DataFrame, vectors: DataFrame, topics: int) -> DataFrame:
+    """The ``cluster`` of each published offer that has a vector, by its newest one."""
+    newest = first_per_key(offer_vectors(vectors), ["offer_id"], [F.desc("id")])
+    published = newest.selectExpr("offer_id as id", "vector").join(catalog.select("id"), "id", "left_semi")
+    return with_cluster(published.sortWithinPartitions("id"), topics, "cosine").select("id", "cluster")
+
+
+def _telling_words(words: DataFrame, members: DataFrame) -> DataFrame:
+    """The words that a cluster uses more than all members do, weighted by share times log lift.
 
     Words that all offers use have no lift, so no list of stop words is needed.
     """
-    sizes = members.groupBy("cluster").agg(F.expr("count(*) size"))
-    uses = words.join(members, "id").groupBy("cluster", "word").count().join(sizes, "cluster")
-    overall = F.expr("sum(count) over (partition by word)") / members.agg(F.count("*")).scalar()
-    return uses.select("cluster", "word", F.expr("count / size share"), F.log(F.expr("count / size") / overall).alias("lift"))
+    sizes = members.groupBy("cluster").agg(F.expr("count(*) as size"))
+    uses = words.join(members, "id").groupBy("cluster", "word").count()
+    share = F.expr("count / size")
+    overall_share = F.expr("sum(count) over (partition by word)") / row_count(members)
+    weighted = salted_join(uses, sizes, ["cluster"], "inner", "word").select(
+        "cluster", "word", (share * F.log(share / overall_share)).alias("weight")
+    )
+    return weighted.where("weight > 0")
+
+
+def _cluster_by_words(words: DataFrame, telling: DataFrame) -> DataFrame:
+    """The ``cluster`` for which each offer's words speak most."""
+    votes = salted_join(words, telling, ["word"], "inner", "id")
+    totals = votes.groupBy("id", "cluster").agg(F.expr("round(sum(weight), 9) as weight"))
+    return first_per_key(totals, ["id"], [F.desc("weight"), "cluster"]).drop("weight")
 
 
 def topics_of(catalog: DataFrame, vectors: DataFrame, topics: int, keywords: int) -> DataFrame:
@@ -33,32 +51,27 @@ def topics_of(catalog: DataFrame, vectors: DataFrame, topics: int, keywords: int
     Offers that have a vector are clustered by cosine. Each of the others joins the theme for which
     its words speak most; one without any telling word is counted under topic -1.
     """
+    used_words = catalog.select("id", F.explode(F.array_distinct(plain_words("description"))).alias("word"))
+    members, words = concurrently(
+        catalog.sparkSession,
+        [lambda: measured(_clustered_offers(catalog, vectors, topics)), lambda: measured(used_words)],
+    )
+    telling = measured(_telling_words(words, members))
+    others = _cluster_by_words(words.join(members, "id", "left_anti"), telling)
 
-    def clustered() -> DataFrame:
-        latest = first_per_key(offer_vectors(vectors), ["offer_id"], [F.desc("id")]).selectExpr("offer_id id", "vector")
-        published = latest.join(catalog.select("id"), "id", "left_semi").sortWithinPartitions("id")
-        return measured(with_cluster(published, topics, "cosine").select("id", "cluster"))
-
-    def worded() -> DataFrame:
-        return measured(word_counts(catalog.select("id", plain_words("description").alias("words")), "id").select("id", "word"))
-
-    members, words = concurrently(catalog.sparkSession, [clustered, worded])
-    telling = measured(_word_profiles(words, members).where("lift > 0").selectExpr("cluster", "word", "share * lift weight"))
-    votes = salted_join(words.join(members, "id", "left_anti"), telling, ["word"], "inner", "id")
-    totals = votes.groupBy("id", "cluster").agg(F.expr("round(sum(weight), 9) weight"))
-    joined_later = first_per_key(totals, ["id"], [F.desc("weight"), "cluster"]).selectExpr("id", "cluster", "false has_vector")
-
-    assigned = catalog.select("id").join(members.selectExpr("*", "true has_vector").union(joined_later), "id", "left")
-    sizes = assigned.groupBy("cluster").agg(F.expr("count(*) offers"), F.expr("count_if(has_vector) offers_with_vector"))
+    assigned = members.withColumn("has_vector", F.lit(True)).unionByName(others, allowMissingColumns=True)
+    sizes = catalog.select("id").join(assigned, "id", "left").groupBy("cluster").agg(
+        F.expr("count(*) as offers"), F.expr("count(has_vector) as offers_with_vector")
+    )
     leading = top_per_key(telling, ["cluster"], [F.desc("weight"), "word"], keywords)
-    named = leading.groupBy("cluster").agg(F.expr("sort_array(collect_list(struct(rank, word))).word keywords"))
-    ranked = top_rows(sizes.join(named, "cluster", "left"), [F.isnull("cluster"), F.desc("offers"), "cluster"], topics + 1)
-    return ranked.select(
-        F.expr(f"if(cluster is null, {NO_TOPIC}, rank - 1) topic"),
+    named = leading.groupBy("cluster").agg(F.expr("sort_array(collect_list(struct(rank, word))).word as keywords"))
+    by_size = [F.isnull("cluster"), F.desc("offers"), "cluster"]
+    return top_rows(sizes.join(named, "cluster", "left"), by_size, topics + 1).select(
+        F.expr(f"if(cluster is null, {NO_TOPIC}, rank - 1) as topic"),
         "offers",
         "offers_with_vector",
-        (100 * F.col("offers") / catalog.agg(F.count("*")).scalar()).alias("percent"),
-        F.expr("coalesce(keywords, array()) keywords"),
+        (100 * F.col("offers") / row_count(catalog)).alias("percent"),
+        F.expr("coalesce(keywords, array()) as keywords"),
     )
 
 

@@ -73,7 +73,7 @@ class Cells:
             yield pa.record_batch({"cell": used, "sums": as_vectors(sums[used])})
 
         parts = items.select("vector").mapInArrow(partial_sums, "cell bigint, sums array<bigint>")
-        totals = parts.select("cell", F.posexplode("sums")).groupBy("cell", "pos").agg(F.expr("sum(col) total"))
+        totals = parts.select("cell", F.posexplode("sums")).groupBy("cell", "pos").agg(F.expr("sum(col) as total"))
         ordered = totals.toArrow().sort_by([("cell", "ascending"), ("pos", "ascending")])
         sums = ordered["total"].to_numpy().reshape(-1, self.centres.shape[1] + 1)
         return sums[:, :-1] / (FIXED_POINT * sums[:, -1:])

@@ -37,11 +37,11 @@ def radius_join(rows: DataFrame, places: DataFrame, radius_km: float, key: str,
     steps = ", ".join(f"{(x * width + y) * width + z}L" for x, y, z in product((0, 1), repeat=3))
     surroundings = (
         places.where("place is not null")
-        .selectExpr("*", f"{corner} _corner")
-        .selectExpr("*", f"explode(array({steps})) _step")
-        .selectExpr(*places.columns, "_corner + _step _cube")
+        .selectExpr("*", f"{corner} as _corner")
+        .selectExpr("*", f"explode(array({steps})) as _step")
+        .selectExpr(*places.columns, "_corner + _step as _cube")
     )
-    located = rows.selectExpr("*", f"{_cube('point', 2 * reach)[0]} _cube")
+    located = rows.selectExpr("*", f"{_cube('point', 2 * reach)[0]} as _cube")
     # Latitudes alone rule out most of a cube before any trigonometry.
     in_band = F.expr(f"abs(point.lat - place.lat) < {math.degrees(reach / EARTH_RADIUS_KM)}D")
     distance = haversine_km("point", "place")
@@ -60,21 +60,21 @@ def nearest_candidates(rows: DataFrame, places: DataFrame, on: str, key: str, al
     axes = list(zip("xyz", cartesian_km("place"), cartesian_km("point"), strict=True))
     members = places.where(f"{always} or place is not null").selectExpr(
         "*",
-        f"if({always}, {NO_CUBE}, {_cube('place', PATCH_KM)[0]}) _patch",
-        *(f"{sql} _member_{axis}" for axis, sql, _ in axes),
+        f"if({always}, {NO_CUBE}, {_cube('place', PATCH_KM)[0]}) as _patch",
+        *(f"{sql} as _member_{axis}" for axis, sql, _ in axes),
     )
     patches = members.groupBy(on, "_patch").agg(
-        *(F.expr(f"{end}(_member_{axis}) _{end}_{axis}") for axis in "xyz" for end in ("min", "max")),
-        *(F.expr(f"min_by(_member_{axis}, xxhash64(place)) _member_{axis}") for axis in "xyz"),
+        *(F.expr(f"{end}(_member_{axis}) as _{end}_{axis}") for axis in "xyz" for end in ("min", "max")),
+        *(F.expr(f"min_by(_member_{axis}, xxhash64(place)) as _member_{axis}") for axis in "xyz"),
     )
     to_box = " + ".join(f"pow(greatest(_min_{axis} - _{axis}, _{axis} - _max_{axis}, 0), 2)" for axis in "xyz")
     to_member = " + ".join(f"pow(_member_{axis} - _{axis}, 2)" for axis in "xyz")
 
-    positioned = rows.selectExpr("*", *(f"{sql} _{axis}" for axis, _, sql in axes))
+    positioned = rows.selectExpr("*", *(f"{sql} as _{axis}" for axis, _, sql in axes))
     opened = (
         salted_join(positioned, patches, [on], "inner", key)
-        .selectExpr(*positioned.columns, "_patch", f"sqrt({to_box}) _at_least", f"sqrt({to_member}) _to_member")
-        .selectExpr("*", f"min(_to_member) over (partition by {key}) _at_most")
+        .selectExpr(*positioned.columns, "_patch", f"sqrt({to_box}) as _at_least", f"sqrt({to_member}) as _to_member")
+        .selectExpr("*", f"min(_to_member) over (partition by {key}) as _at_most")
         .where(f"_patch = {NO_CUBE} or _at_least <= _at_most + {SLACK_KM}D")
     )
     pairs = salted_join(opened.drop("_at_least", "_to_member"), members, [on, "_patch"], "inner", key)

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 SALTS_PER_PARTITION = 4
 
 
-def tasks_wanted(spark: SparkSession) -> int:
-    """Over how many tasks to spread work whose cost doesn't show in its bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(stored: DataFrame) -> int:
+    """Tasks for heavy work on a scanned or checkpointed frame: one per partition, at least one per core."""
+    return max(stored.rdd.getNumPartitions(), stored.sparkSession.sparkContext.defaultParallelism)
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -42,7 +47,7 @@ def salted_join(
     """
     keys = list(on)
     if not fits_broadcast(lookup):
-        salts = SALTS_PER_PARTITION * tasks_wanted(rows.sparkSession)
+        salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
         lookup = rows.select(*on, "_salt").distinct().join(lookup, keys)
         keys = [*on, "_salt"]

@@ -35,7 +35,7 @@ def _pair_schema(queries: DataFrame, items: DataFrame) -> str:
 
 def _sent(rows: DataFrame, route: Column) -> DataFrame:
     """Each row once per cell of its route. Routes are stored first, so that the copies never are."""
-    return checkpointed(rows.withColumn("cells", route["cells"])).selectExpr(*rows.columns, "explode(cells) cell")
+    return checkpointed(rows.withColumn("cells", route["cells"])).selectExpr(*rows.columns, "explode(cells) as cell")
 
 
 def _best_positions(left: np.ndarray, right: np.ndarray, k: int, space: Space) -> np.ndarray:
@@ -95,16 +95,19 @@ class NeighbourIndex:
             return rows.withColumn("cell", F.lit(0))
         return checkpointed(rows.withColumn("cell", self.cells.home()))
 
-    def nearest(self, queries: DataFrame, k: int) -> DataFrame:
-        """Exactly the ``k`` best items of each query, with ``rank`` and ``score``."""
+    def routed(self, queries: DataFrame, k: int, down_to: float = math.inf) -> DataFrame:
+        """Each query in every cell that may hold one of its ``k`` best items, or one that scores ``down_to``."""
         queries = _packed(queries, "query")
-        at_home = _best_in_cells(self._at_home(queries), self.items, k, self.space)
         if not self.cells:
-            return at_home
-        reach = self.space.distance_at(F.col("score") - 2 * SCORE_STEP).alias("reach")
-        bounded = queries.join(at_home.where(F.col("rank") == k).select("query.id", reach), "id", "left")
-        route = self.cells.within(F.coalesce("reach", F.lit(math.inf)))
-        return _best_in_cells(_sent(bounded, route), self.items, k, self.space)
+            return self._at_home(queries)
+        kth_at_home = _best_in_cells(self._at_home(queries), self.items, k, self.space).where(F.col("rank") == k)
+        reach = self.space.distance_at(F.least("score", F.lit(down_to)) - 2 * SCORE_STEP)
+        bounded = queries.join(kth_at_home.select("query.id", reach.alias("reach")), "id", "left")
+        return _sent(bounded, self.cells.within(F.coalesce("reach", F.lit(math.inf))))
+
+    def nearest(self, queries: DataFrame, k: int) -> DataFrame:
+        """Exactly the ``k`` best items of each query, with ``rank`` and ``score``."""
+        return _best_in_cells(self.routed(queries, k), self.items, k, self.space)
 
 
 def nearest(queries: DataFrame, items: DataFrame, k: int, space: Space = COSINE) -> DataFrame:
@@ -116,8 +119,8 @@ def _probes_for(recall: float, queries: DataFrame, housed: DataFrame, k: int, ce
     """How many closest cells hold the share ``recall`` of the exact neighbours of a few queries."""
     sample = queries.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES)
     exact = _best_in_cells(
-        sample.selectExpr("0 cell", "id", "vector", "struct(id, vector) query"),
-        housed.selectExpr("0 cell", "id", "vector", "struct(id, cell) item"),
+        sample.selectExpr("0 as cell", "id", "vector", "struct(id, vector) as query"),
+        housed.selectExpr("0 as cell", "id", "vector", "struct(id, cell) as item"),
         k,
         cells.space,
     )
@@ -160,10 +163,10 @@ def similar_pairs(items: DataFrame, threshold: float) -> DataFrame:
         reach = COSINE.distance_at(F.lit(threshold - SCORE_STEP)) / 2
         route = Cells(items, math.isqrt(count), COSINE).within(reach)
     else:
-        route = F.expr("struct(0 home, array(0) cells)")
+        route = F.expr("struct(0 as home, array(0) as cells)")
     routed = checkpointed(items.withColumn("route", route))
-    visitors = _packed(routed, "query").selectExpr("*", "explode(query.route.cells) cell")
-    residents = _packed(routed, "item").selectExpr("*", "item.route.home cell")
+    visitors = _packed(routed, "query").selectExpr("*", "explode(query.route.cells) as cell")
+    residents = _packed(routed, "item").selectExpr("*", "item.route.home as cell")
     lowest_score = (math.ceil(round(threshold / SCORE_STEP, 3)) - 0.5) * SCORE_STEP
 
     def close_in_tile(visiting: pa.Table, resident: pa.Table) -> Iterator[pa.Table]:
@@ -177,4 +180,6 @@ def similar_pairs(items: DataFrame, threshold: float) -> DataFrame:
     found = over_tiles(visitors, residents, close_in_tile, _pair_schema(visitors, residents))
     # A pair whose members visit each other is found twice; the visit of the lower id counts.
     once = found.where("query.id < item.id or not array_contains(item.route.cells, query.route.home)")
-    return once.selectExpr("if(query.id < item.id, query, item) query", "if(query.id < item.id, item, query) item", "score")
+    return once.selectExpr(
+        "if(query.id < item.id, query, item) as query", "if(query.id < item.id, item, query) as item", "score"
+    )

@@ -78,7 +78,7 @@ def _by_signature_join(texts: DataFrame, key: str, searched: Mapping[str, Column
     text_grams = [_grams(text, length) for text in searched.values() for (length,) in lengths or [(0,)]]
     probes = texts.select(key, each(F.array_distinct(F.concat(*text_grams))).alias("_gram"))
     candidates = salted_join(probes, signatures, ["_gram"], "inner", key)
-    shortlists = candidates.groupBy(key).agg(F.expr("sort_array(collect_list(_phrase)) _shortlist"))
+    shortlists = candidates.groupBy(key).agg(F.expr("sort_array(collect_list(_phrase)) as _shortlist"))
 
     def verified(name: str) -> Column:
         return F.filter(F.coalesce("_shortlist", F.array()), lambda candidate: F.col(name).contains(candidate))

@@ -35,7 +35,8 @@ def _positioned(rows: DataFrame) -> DataFrame:
 
     The result is checkpointed, so a lost executor can't move a row.
     """
-    return checkpointed(rows.selectExpr("*", "spark_partition_id() _slice", "monotonically_increasing_id() _position"))
+    place = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return checkpointed(rows.withColumns(place))
 
 
 def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -73,15 +74,15 @@ def numbered(
     # As one struct, groups with a null in their key join like any other.
     sliced = sorted_slices(rows, [*by, *order]).withColumn("_group", F.struct(*by))
     sizes = sliced.groupBy("_group", "_slice").agg(
-        F.expr("count(*) _rows"),
-        F.expr("max(_position) _last"),
+        F.expr("count(*) as _rows"),
+        F.expr("max(_position) as _last"),
         *(F.sum(value).alias(total) for total, value in totals.items()),
     )
     offsets = sizes.selectExpr(
         "_group",
         "_slice",
-        "sum(_rows) over (partition by _group order by _slice) - _last _shift",
-        *(f"sum({total}) over (partition by _group) {total}" for total in totals),
+        "sum(_rows) over (partition by _group order by _slice) - _last as _shift",
+        *(f"sum({total}) over (partition by _group) as {total}" for total in totals),
     )
     shifted = sliced.join(offsets, ["_group", "_slice"])
     return shifted.select(*rows.columns, F.expr("_position + _shift").alias(name), *totals)

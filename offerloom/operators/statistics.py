@@ -11,6 +11,11 @@ MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
+def row_count(rows: DataFrame) -> Column:
+    """The number of rows as a scalar subquery, for use in any other frame."""
+    return rows.agg(F.count("*")).scalar()
+
+
 def _quantile(share: float) -> Column:
     """Interpolate between the two sorted values around position ``share * (n - 1)``."""
 
@@ -39,33 +44,33 @@ def summarize(
     """
     extras = extras or {}
     counts = rows.groupBy(F.struct(*by).alias("_group"), value.cast("double").alias("_value")).agg(
-        F.expr("count(*) _rows"), *(merge(column).alias(name) for name, (merge, column) in extras.items())
+        F.expr("count(*) as _rows"), *(merge(column).alias(name) for name, (merge, column) in extras.items())
     )
-    sliced = sorted_slices(counts.selectExpr("*", "if(_value is null, 0, _rows) _count"), ["_group", "_value"])
+    sliced = sorted_slices(counts.selectExpr("*", "if(_value is null, 0, _rows) as _count"), ["_group", "_value"])
     offsets = (
         sliced.groupBy("_group", "_slice")
-        .agg(F.expr("sum(_count) size"), F.expr("sum(_count * _value) total"))
+        .agg(F.expr("sum(_count) as size"), F.expr("sum(_count * _value) as total"))
         .selectExpr(
             "_group",
             "_slice",
-            "sum(size) over (partition by _group order by _slice) - size _before",
-            "sum(size) over (partition by _group) n",
-            "sum(total) over (partition by _group) _total",
+            "sum(size) over (partition by _group order by _slice) - size as _before",
+            "sum(size) over (partition by _group) as n",
+            "sum(total) over (partition by _group) as _total",
         )
     )
     placed = sliced.join(offsets, ["_group", "_slice"]).selectExpr(
         "*",
-        "_before + sum(_count) over (partition by _group, _slice order by _value) _through",
-        "try_divide(_total, n) _mean",
+        "_before + sum(_count) over (partition by _group, _slice order by _value) as _through",
+        "try_divide(_total, n) as _mean",
     )
     summary = placed.groupBy("_group").agg(
-        F.expr("sum(_rows) rows"),
-        F.expr("max(n) n"),
-        F.expr("count(_value) distinct_values"),
-        F.expr("max(_mean) mean"),
-        F.expr("sqrt(try_divide(sum(_count * pow(_value - _mean, 2)), max(n) - 1)) std"),
-        F.expr("min(_value) minimum"),
-        F.expr("max(_value) maximum"),
+        F.expr("sum(_rows) as rows"),
+        F.expr("max(n) as n"),
+        F.expr("count(_value) as distinct_values"),
+        F.expr("max(_mean) as mean"),
+        F.expr("sqrt(try_divide(sum(_count * pow(_value - _mean, 2)), max(n) - 1)) as std"),
+        F.expr("min(_value) as minimum"),
+        F.expr("max(_value) as maximum"),
         *(_quantile(share).alias(name) for name, share in quantiles.items()),
         *(merge(name).alias(name) for name, (merge, _) in extras.items()),
     )
@@ -83,7 +88,7 @@ def ranked_counts(labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Gives ``n``, the section's ``total`` and ``rank``, by count and then by label.
     """
-    counts = labels.where("label is not null").groupBy(*by, "section", "label").agg(F.expr("count(*) n"))
+    counts = labels.where("label is not null").groupBy(*by, "section", "label").agg(F.expr("count(*) as n"))
     return numbered(counts, [F.desc("n"), "label"], [*by, "section"], totals={"total": F.col("n")})
 
 
@@ -100,9 +105,11 @@ def error_metrics(predictions: DataFrame, actual: str, predicted: str, by: Seque
     """``n``, ``rmse``, ``mae``, ``mape`` and ``r2`` of a regression; ``r2`` needs actuals that vary."""
     error = f"({actual} - {predicted})"
     return predictions.groupBy(*by).agg(
-        F.expr("count(*) n"),
-        F.expr(f"sqrt(avg(pow({error}, 2))) rmse"),
-        F.expr(f"avg(abs({error})) mae"),
-        F.expr(f"100 * avg(abs(try_divide({error}, {actual}))) mape"),
-        F.expr(f"if(min({actual}) < max({actual}), 1 - try_divide(avg(pow({error}, 2)), var_pop({actual})), null) r2"),
+        F.expr("count(*) as n"),
+        F.expr(f"sqrt(avg(pow({error}, 2))) as rmse"),
+        F.expr(f"avg(abs({error})) as mae"),
+        F.expr(f"100 * avg(abs(try_divide({error}, {actual}))) as mape"),
+        F.expr(
+            f"if(min({actual}) < max({actual}), 1 - try_divide(avg(pow({error}, 2)), var_pop({actual})), null) as r2"
+        ),
     )

@@ -7,18 +7,18 @@ vectors never become rows.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.operators.joins import tasks_wanted
-
 SMALLEST_BLOCK = 512
 LARGEST_BLOCK = 32_768
 PAIRS_WORTH_A_TASK = 1 << 25
+TILES_PER_CORE = 4
 MAX_TASKS = 100_000
 SCORES_PER_STEP = 1 << 20
 
@@ -31,37 +31,33 @@ def steps(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + height) for start in range(0, rows, height))
 
 
+def _with_tile(sides: DataFrame, sizes: Mapping[int, tuple[int, int]], block: int) -> tuple[DataFrame, int]:
+    """Copy each row to the tiles of its block, which make one row or column of its cell's grid.
+
+    Also returns the number of tiles.
+    """
+    grids = [[math.ceil(size / block) for size in sizes.get(cell, (0, 0))] for cell in range(max(sizes, default=0) + 1)]
+    heights, widths = zip(*grids, strict=True)
+    first_tiles = [0, *accumulate(height * width for height, width in grids)]
+    layout = {"_first": first_tiles, "_height": heights, "_width": widths}
+    of_cell = (f"get(array({', '.join(map(str, values))}), cell) as {name}" for name, values in layout.items())
+    tile = """_first + if(is_left, pmod(xxhash64(id), _height) * _width + _other,
+                                   _other * _width + pmod(xxhash64(id), _width))"""
+    tiled = (
+        sides.selectExpr("*", *of_cell)
+        .where("_height > 0")
+        .selectExpr("*", "explode(sequence(0L, if(is_left, _width, _height) - 1)) as _other")
+        .selectExpr(*sides.columns, f"{tile} as tile")
+    )
+    return tiled, first_tiles[-1]
+
+
 def over_tiles(left: DataFrame, right: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Run ``kernel`` so that each left row meets each right row of its cell exactly once.
 
     Both frames have a ``cell`` numbered from 0, an ``id`` and a ``vector``, and are read twice.
     The kernel gets a block of each side, neither empty, and yields tables of ``schema``.
     """
-    sides = left.withColumn("is_left", F.lit(True)).unionByName(
-        right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
-    )
-    counted = sides.groupBy("cell").agg(F.expr("count_if(is_left)"), F.expr("count_if(not is_left)"))
-    sizes = {cell: (lefts, rights) for cell, lefts, rights in counted.collect() if lefts and rights}
-
-    tasks = tasks_wanted(left.sparkSession)
-    pairs = sum(lefts * rights for lefts, rights in sizes.values())
-    waves = min(1 + pairs // (tasks * PAIRS_WORTH_A_TASK), 4)
-    block = min(max(math.isqrt(pairs // (tasks * waves)), SMALLEST_BLOCK), LARGEST_BLOCK)
-    first_tiles, heights, widths = [0], [], []
-    for cell in range(max(sizes, default=0) + 1):
-        height, width = (math.ceil(size / block) for size in sizes.get(cell, (0, 0)))
-        heights.append(height)
-        widths.append(width)
-        first_tiles.append(first_tiles[-1] + height * width)
-
-    layout = {"_first": first_tiles, "_height": heights, "_width": widths}
-    placed = sides.selectExpr("*", *(f"get(array({str(values)[1:-1]}), cell) {name}" for name, values in layout.items()))
-    tiled = placed.where("_height > 0").selectExpr("*", "explode(sequence(0L, if(is_left, _width, _height) - 1)) _other")
-    tiled = tiled.selectExpr(
-        *sides.columns,
-        """_first + if(is_left, pmod(xxhash64(id), _height) * _width + _other,
-                                _other * _width + pmod(xxhash64(id), _width)) tile""",
-    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
@@ -70,7 +66,19 @@ def over_tiles(left: DataFrame, right: DataFrame, kernel: Kernel, schema: str) -
             for result in kernel(lefts.combine_chunks(), rights.combine_chunks()):
                 yield from result.to_batches()
 
+    sides = left.withColumn("is_left", F.lit(True)).unionByName(
+        right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
+    )
+    counted = sides.groupBy("cell").agg(F.expr("count_if(is_left)"), F.expr("count_if(not is_left)"))
+    sizes = {cell: (lefts, rights) for cell, lefts, rights in counted.collect() if lefts and rights}
+    pairs = sum(lefts * rights for lefts, rights in sizes.values())
+
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(pairs // PAIRS_WORTH_A_TASK, cores), MAX_TASKS)
+    block = min(max(math.isqrt(pairs // min(tasks, TILES_PER_CORE * cores)), SMALLEST_BLOCK), LARGEST_BLOCK)
+    tiled, tile_count = _with_tile(sides, sizes, block)
+
     # Tiles cost by their pairs and not by their bytes, so they are dealt out instead of hashed and coalesced.
-    tasks = max(min(first_tiles[-1], max(tasks, pairs // PAIRS_WORTH_A_TASK), MAX_TASKS), 1)
-    dealt = tiled.selectExpr("*", f"int(tile % {tasks}) task").repartitionById(tasks, "task")
+    tasks = max(min(tasks, tile_count), 1)
+    dealt = tiled.selectExpr("*", f"int(tile % {tasks}) as task").repartitionById(tasks, "task")
     return dealt.groupBy("task", "tile").applyInArrow(run, schema)

@@ -44,8 +44,8 @@ def rewrite_words(
 def _rewrite_by_join(documents: DataFrame, key: str, column: str, lexicon: DataFrame) -> DataFrame:
     words = documents.select(key, F.posexplode_outer(column).alias("position", "word"))
     looked_up = salted_join(words, lexicon.withColumn("listed", F.lit(True)), ["word"], "left", key)
-    kept = looked_up.selectExpr(key, "position", "if(listed, replacement, word) word").where("word is not null")
-    rebuilt = kept.groupBy(key).agg(F.expr("sort_array(collect_list(struct(position, word))).word _words"))
+    kept = looked_up.selectExpr(key, "position", "if(listed, replacement, word) as word").where("word is not null")
+    rebuilt = kept.groupBy(key).agg(F.expr("sort_array(collect_list(struct(position, word))).word as _words"))
     joined = documents.join(rebuilt, key, "left")
     return joined.withColumn(column, F.expr("coalesce(_words, array())")).select(*documents.columns)
 
@@ -55,9 +55,9 @@ def word_counts(documents: DataFrame, key: str, column: str = "words") -> DataFr
 
     Each document's words are sorted in place, and the runs of equal words are measured.
     """
-    ordered = documents.selectExpr(key, f"explode(array(sort_array({column}))) words")
+    ordered = documents.selectExpr(key, f"explode(array(sort_array({column}))) as words")
     ends = "filter(sequence(1, size(words)), i -> i = size(words) or words[i - 1] != words[i])"
     length = "bigint(end - if(i = 0, 0, ends[i - 1]))"
     runs = f"transform(ends, (end, i) -> struct(words[end - 1] as word, {length} as occurrences))"
-    measured = ordered.where("size(words) > 0").selectExpr(key, "words", f"{ends} ends")
+    measured = ordered.where("size(words) > 0").selectExpr(key, "words", f"{ends} as ends")
     return measured.selectExpr(key, f"inline({runs})")

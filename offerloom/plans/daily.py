@@ -46,7 +46,9 @@ def ingest(arrivals_a: DataFrame, arrivals_b: DataFrame, folder: str) -> Table:
         [
             lambda: export_json(run_documents(run_statistics(offers)), f"{folder}/statistics"),
             lambda: export(dated, f"{folder}/runs", partition_by=["run"]),
-            lambda: export(dated.withColumn("feed", F.col("source")), f"{folder}/by_source", partition_by=["run", "feed"]),
+            lambda: export(
+                dated.withColumn("feed", F.col("source")), f"{folder}/by_source", partition_by=["run", "feed"]
+            ),
         ],
     )
     return Table(spark, f"{folder}/bronze/offers", partition_by=["run_date"]).append_new(offers, OFFER_KEY)

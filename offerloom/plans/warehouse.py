@@ -55,7 +55,9 @@ class BuildFailed(RuntimeError):
 
 
 def _rule_model(name: str, rule_set: rules.RuleSet) -> Model:
-    return Model(name, "silver", ["raw_offre", "ref_lists"], partial(rules.best_entries, rules=rule_set), rule_set.result)
+    return Model(
+        name, "silver", ["raw_offre", "ref_lists"], partial(rules.best_entries, rules=rule_set), rule_set.result
+    )
 
 
 FACT_MATCHES = [
@@ -126,13 +128,19 @@ def build_report(spark: SparkSession, stored: Mapping[str, DataFrame], models: S
         described.append((model.name, model.layer, has_offers, model.matched_id is not None))
         offer = "id_local" if has_offers else "string(null) id_local"
         is_unmatched = f"{model.matched_id} is null" if model.matched_id else "false"
-        rows.append(stored[model.name].selectExpr(f"'{model.name}' model", offer, f"{is_unmatched} is_unmatched"))
+        rows.append(stored[model.name].selectExpr(f"'{model.name}' as model", offer, f"{is_unmatched} as is_unmatched"))
     counts = reduce(DataFrame.union, rows).groupBy("model").agg(
-        F.expr("count(*) row_count"), F.expr("count(distinct id_local) offers"), F.expr("count_if(is_unmatched) unmatched")
+        F.expr("count(*) as row_count"),
+        F.expr("count(distinct id_local) as offers"),
+        F.expr("count_if(is_unmatched) as unmatched"),
     )
     listed = small_frame(spark, described, "model string, layer string, has_offers boolean, is_matcher boolean")
     return listed.join(counts, "model", "left").fillna(0).selectExpr(
-        "model", "layer", "row_count", "if(has_offers, offers, null) offers", "if(is_matcher, unmatched, null) unmatched"
+        "model",
+        "layer",
+        "row_count",
+        "if(has_offers, offers, null) as offers",
+        "if(is_matcher, unmatched, null) as unmatched",
     )
 
 

@@ -41,10 +41,10 @@ def _validated(requests: DataFrame) -> DataFrame:
     return requests.where(IS_CHANGE).selectExpr(
         "request_id",
         "verb",
-        "offer_id id",
+        "offer_id as id",
         "body",
-        "struct(requested_at, request_id) turn",
-        f"case verb when 'DELETE' then true when 'PATCH' then body is not null else {complete} end is_valid",
+        "struct(requested_at, request_id) as turn",
+        f"case verb when 'DELETE' then true when 'PATCH' then body is not null else {complete} end as is_valid",
     )
 
 
@@ -55,13 +55,15 @@ def _edited(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     history of a much-edited offer is reduced in every task and never replayed in one.
     """
     fields = changes.select("body.*").columns
-    last_values = (f"max_by(body.{name}, if(verb = 'PUT' or body.{name} is not null, turn, null)) new_{name}" for name in fields)
+    last_values = (
+        f"max_by(body.{name}, if(verb = 'PUT' or body.{name} is not null, turn, null)) new_{name}" for name in fields
+    )
     folded = (
         changes.where("is_valid and verb != 'POST'")
         .groupBy("id")
         .agg(
-            F.expr("min(turn) filter (where verb = 'DELETE') deleted_at"),
-            F.expr("bool_or(verb = 'PUT') is_replaced"),
+            F.expr("min(turn) filter (where verb = 'DELETE') as deleted_at"),
+            F.expr("bool_or(verb = 'PUT') as is_replaced"),
             *map(F.expr, last_values),
         )
     )
@@ -81,11 +83,17 @@ def outcome_of(requests: DataFrame, catalog: DataFrame, last_id: int) -> Outcome
         requests.sparkSession,
         [lambda: measured(_edited(catalog, changes)), lambda: with_new_ids(posts, "id", last_id, ["turn"])],
     )
-    reached = edited.selectExpr("id", "deleted_at", "true is_known")
+    reached = edited.selectExpr("id", "deleted_at", "true as is_known")
     refused = (
         salted_join(changes, reached, ["id"], "left", "request_id")
         .where("not is_valid or (verb != 'POST' and (is_known is null or turn > deleted_at))")
-        .selectExpr("request_id", "turn.requested_at", "verb", "id offer_id", "if(is_valid, 'not found', 'invalid') reason")
+        .selectExpr(
+            "request_id",
+            "turn.requested_at",
+            "verb",
+            "id as offer_id",
+            "if(is_valid, 'not found', 'invalid') as reason",
+        )
         .distinct()
     )
     written = edited.where("deleted_at is null").unionByName(created, allowMissingColumns=True).select(*catalog.columns)
@@ -102,5 +110,7 @@ def apply_offer_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     catalog = load(spark, data_dir, "offer_catalog")
     outcome = outcome_of(load(spark, data_dir, "api_requests"), catalog, highest_id(catalog))
     offers, refusals = Table(spark, f"{folder}/offers"), Table(spark, f"{folder}/refused_changes")
-    concurrently(spark, [lambda: offers.replace(outcome.applied_to(catalog)), lambda: refusals.replace(outcome.refused)])
+    concurrently(
+        spark, [lambda: offers.replace(outcome.applied_to(catalog)), lambda: refusals.replace(outcome.refused)]
+    )
     return offers.read()

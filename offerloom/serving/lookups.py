@@ -14,18 +14,20 @@ ANSWER_COLUMNS = ["id", "id_local", "title", "type_contrat", "ville", "code_rome
 def answer_lookups(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """The offer that each GET names by id, or else the newest one with its source id."""
     asked = requests.where("verb = 'GET'").select("request_id", "offer_id", "id_local").distinct()
-    newest = catalog.groupBy("id_local").agg(F.expr("max(id) newest_id"))
+    newest = catalog.groupBy("id_local").agg(F.expr("max(id) as newest_id"))
     resolved = salted_join(asked, newest, ["id_local"], "left", "request_id")
-    resolved = resolved.selectExpr("request_id", "coalesce(offer_id, newest_id) wanted_id")
-    offers = catalog.selectExpr("id wanted_id", *ANSWER_COLUMNS)
+    resolved = resolved.selectExpr("request_id", "coalesce(offer_id, newest_id) as wanted_id")
+    offers = catalog.selectExpr("id as wanted_id", *ANSWER_COLUMNS)
     answered = salted_join(resolved, offers, ["wanted_id"], "left", "request_id")
-    return answered.selectExpr("request_id", "id is not null found", *ANSWER_COLUMNS)
+    return answered.selectExpr("request_id", "id is not null as found", *ANSWER_COLUMNS)
 
 
 def softskills_of(codes: DataFrame, links: DataFrame, ref_lists: DataFrame) -> DataFrame:
     """The soft skills linked to each listed job code among the ``code_rome`` values."""
-    listed = entries(ref_lists, "romecode").selectExpr("entry_id id_rome", "code code_rome")
-    skills = entries(ref_lists, "softskill").selectExpr("entry_id id_softskill", "label summary", "detail details")
+    listed = entries(ref_lists, "romecode").selectExpr("entry_id as id_rome", "code as code_rome")
+    skills = entries(ref_lists, "softskill").selectExpr(
+        "entry_id as id_softskill", "label as summary", "detail as details"
+    )
     used = listed.join(codes.select("code_rome").distinct(), "code_rome")
     described = used.join(links, "id_rome").join(skills, "id_softskill")
     return described.select("code_rome", "id_softskill", "summary", "details").distinct()

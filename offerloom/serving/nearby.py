@@ -19,22 +19,28 @@ from offerloom.sources.inputs import entries, load
 
 def _zones(catalog: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
     """Offers per place, contract and set of ``lower_places`` that reach them too, with the nearest."""
-    sites = catalog.groupBy(point().alias("point"), "type_contrat").agg(F.expr("count(*) offers"), F.expr("min(id) id"))
+    sites = catalog.groupBy(point().alias("point"), "type_contrat").agg(
+        F.expr("count(*) as offers"), F.expr("min(id) as id")
+    )
     earlier = "partition by id order by id_lieu rows between unbounded preceding and 1 preceding"
-    pairs = radius_join(sites, places, radius_km, "id").selectExpr("*", f"collect_list(id_lieu) over ({earlier}) lower_places")
+    pairs = radius_join(sites, places, radius_km, "id").selectExpr(
+        "*", f"collect_list(id_lieu) over ({earlier}) as lower_places"
+    )
     return pairs.groupBy("id_lieu", "lower_places", "type_contrat").agg(
-        F.expr("sum(offers) offers"), F.expr("min(struct(distance_km, id)) nearest")
+        F.expr("sum(offers) as offers"), F.expr("min(struct(distance_km, id)) as nearest")
     )
 
 
 def _wished_places(candidates: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
     """One row per candidate and wished place, with the lower wished places whose circles overlap it."""
-    centres = places.selectExpr("id_lieu other", "place point")
+    centres = places.selectExpr("id_lieu as other", "place as point")
     overlaps = radius_join(centres, places, 2 * radius_km, "other").where("other < id_lieu")
-    neighbours = measured(overlaps.groupBy("id_lieu").agg(F.expr("sort_array(collect_list(other)) neighbours")))
-    wished = candidates.selectExpr("id_candidat", "id_contrat", "id_lieu wished", "explode(array_distinct(id_lieu)) id_lieu")
+    neighbours = measured(overlaps.groupBy("id_lieu").agg(F.expr("sort_array(collect_list(other)) as neighbours")))
+    wished = candidates.selectExpr(
+        "id_candidat", "id_contrat", "id_lieu as wished", "explode(array_distinct(id_lieu)) as id_lieu"
+    )
     return salted_join(wished, neighbours, ["id_lieu"], "left", "id_candidat").selectExpr(
-        "id_candidat", "id_contrat", "id_lieu", "coalesce(array_intersect(neighbours, wished), array()) overlapping"
+        "id_candidat", "id_contrat", "id_lieu", "coalesce(array_intersect(neighbours, wished), array()) as overlapping"
     )
 
 
@@ -51,16 +57,23 @@ def nearby_offers(
     areas = (
         salted_join(situations, zones, ["id_lieu"], "inner", "overlapping")
         .groupBy("id_lieu", "overlapping", "type_contrat")
-        .agg(F.expr("sum(if(arrays_overlap(overlapping, lower_places), 0, offers)) offers"), F.expr("min(nearest) nearest"))
+        .agg(
+            F.expr("sum(if(arrays_overlap(overlapping, lower_places), 0, offers)) as offers"),
+            F.expr("min(nearest) as nearest"),
+        )
+    )
+    contracts = (
+        entries(ref_lists, "contrat")
+        .groupBy(F.col("label").alias("type_contrat"))
+        .agg(F.expr("collect_list(entry_id) as ids"))
     )
-    contracts = entries(ref_lists, "contrat").groupBy(F.col("label").alias("type_contrat")).agg(F.expr("collect_list(entry_id) ids"))
     areas = measured(areas.join(contracts, "type_contrat", "left"))
     suitable = salted_join(wished, areas, ["id_lieu", "overlapping"], "inner", "id_candidat").where(
         "id_contrat is null or size(id_contrat) = 0 or arrays_overlap(id_contrat, ids)"
     )
-    totals = suitable.groupBy("id_candidat").agg(F.expr("sum(offers) offers"), F.expr("min(nearest) nearest"))
+    totals = suitable.groupBy("id_candidat").agg(F.expr("sum(offers) as offers"), F.expr("min(nearest) as nearest"))
     return candidates.join(totals, "id_candidat", "left").selectExpr(
-        "id_candidat", "coalesce(offers, 0) offers", "nearest.id nearest_id", "nearest.distance_km"
+        "id_candidat", "coalesce(offers, 0) as offers", "nearest.id as nearest_id", "nearest.distance_km"
     )
 
 

@@ -14,7 +14,7 @@ MAX_PAGE_SIZE = 100
 def navigation(page_size: str | int) -> list[Column]:
     """``pages``, ``has_next`` and ``has_prev``, from the columns ``total`` and ``page``."""
     pages = f"(total + {page_size} - 1) div {page_size}"
-    return [F.expr(f"{pages} pages"), F.expr(f"page < {pages} has_next"), F.expr("page > 1 has_prev")]
+    return [F.expr(f"{pages} as pages"), F.expr(f"page < {pages} as has_next"), F.expr("page > 1 as has_prev")]
 
 
 def page_index(ids: DataFrame, page_size: int) -> DataFrame:
@@ -26,7 +26,10 @@ def page_index(ids: DataFrame, page_size: int) -> DataFrame:
         raise ValueError(f"page_size must be from 1 to {MAX_PAGE_SIZE}")
     placed = numbered(ids, ["id"], ["list_name"], totals={"total": F.lit(1)})
     pages = placed.groupBy("list_name", F.expr(f"(rank - 1) div {page_size} + 1").alias("page")).agg(
-        F.expr("count(*) items"), F.expr("min(id) first_id"), F.expr("max(id) last_id"), F.expr("max(total) total")
+        F.expr("count(*) as items"),
+        F.expr("min(id) as first_id"),
+        F.expr("max(id) as last_id"),
+        F.expr("max(total) as total"),
     )
     return pages.select("*", *navigation(page_size))
 
@@ -42,7 +45,7 @@ def list_pages(spark: SparkSession, data_dir: str, page_size: int = MAX_PAGE_SIZ
     """Cut the offers, the places and every small dimension into pages, with totals and navigation."""
     ids = (
         load(spark, data_dir, "offer_catalog")
-        .selectExpr("'offre' list_name", "id")
+        .selectExpr("'offre' as list_name", "id")
         .union(load(spark, data_dir, "dim_lieu").selectExpr("'lieu'", "id_lieu"))
         .union(load(spark, data_dir, "ref_lists").selectExpr("'dim_' || list_name", "entry_id"))
     )

@@ -56,13 +56,13 @@ def _valid_searches(requests: DataFrame) -> DataFrame:
         requests.where("verb = 'SEARCH'")
         .selectExpr(
             "request_id",
-            "coalesce(page, 1) page",
-            f"coalesce(page_size, {DEFAULT_PAGE_SIZE}) page_size",
-            f"struct({facets}) wanted",
+            "coalesce(page, 1) as page",
+            f"coalesce(page_size, {DEFAULT_PAGE_SIZE}) as page_size",
+            f"struct({facets}) as wanted",
         )
         .where(f"page >= 1 and page_size between 1 and {MAX_PAGE_SIZE}")
         .distinct()
-        .selectExpr("*", "unhex(sha2(to_json(wanted), 256)) search_id")
+        .selectExpr("*", "unhex(sha2(to_json(wanted), 256)) as search_id")
     )
 
 
@@ -80,8 +80,8 @@ def _found_values(catalog: DataFrame, searches: DataFrame) -> DataFrame:
 
 def _matches(found: DataFrame, searches: DataFrame) -> DataFrame:
     """Each pair of a search and a matching offer once, through the first term that they share."""
-    by_term = searches.selectExpr("*", "explode(wanted.terms) term")
-    pairs = salted_join(found.selectExpr("*", "explode(terms) term"), by_term, ["term"], "inner", "id")
+    by_term = searches.selectExpr("*", "explode(wanted.terms) as term")
+    pairs = salted_join(found.selectExpr("*", "explode(terms) as term"), by_term, ["term"], "inner", "id")
     for facet in list(FACET_COLUMNS)[1:]:
         pairs = pairs.where(f"size(wanted.{facet}) = 0 or arrays_overlap(wanted.{facet}, {facet})")
     return pairs.where("term = array_min(array_intersect(terms, wanted.terms))").select("search_id", "_slice", "id")
@@ -97,21 +97,32 @@ def answer_searches(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     asked = checkpointed(_valid_searches(requests))
     searches = asked.select("search_id", "wanted").distinct()
     matches = _matches(sorted_slices(_found_values(catalog, searches), ["id"]), searches)
-    counts = checkpointed(matches.groupBy("search_id", "_slice").agg(F.expr("count(*) size")))
+    counts = checkpointed(matches.groupBy("search_id", "_slice").agg(F.expr("count(*) as size")))
 
-    pages = asked.select(*PAGE).distinct().selectExpr("*", "(page - 1L) * page_size skipped")
-    ranges = counts.selectExpr("*", "sum(size) over (partition by search_id order by _slice) - size before")
+    pages = asked.select(*PAGE).distinct().selectExpr("*", "(page - 1L) * page_size as skipped")
+    ranges = counts.selectExpr("*", "sum(size) over (partition by search_id order by _slice) - size as before")
     overlapping = ranges.join(pages, "search_id").where("before < skipped + page_size and skipped < before + size")
     placed = matches.join(overlapping.select("search_id", "_slice", "before").distinct(), ["search_id", "_slice"])
-    placed = placed.selectExpr("search_id", "id", "before + row_number() over (partition by search_id, _slice order by id) place")
-    places = pages.selectExpr(*PAGE, "explode(sequence(skipped + 1, skipped + page_size)) place")
-    listed = places.join(placed, ["search_id", "place"]).groupBy(*PAGE).agg(F.expr("sort_array(collect_list(id)) ids"))
+    placed = placed.selectExpr(
+        "search_id", "id", "before + row_number() over (partition by search_id, _slice order by id) as place"
+    )
+    places = pages.selectExpr(*PAGE, "explode(sequence(skipped + 1, skipped + page_size)) as place")
+    listed = (
+        places.join(placed, ["search_id", "place"])
+        .groupBy(*PAGE)
+        .agg(F.expr("sort_array(collect_list(id)) as ids"))
+    )
 
-    totals = counts.groupBy("search_id").agg(F.expr("sum(size) total"))
+    totals = counts.groupBy("search_id").agg(F.expr("sum(size) as total"))
     answered = salted_join(asked, totals, ["search_id"], "left", "request_id").fillna(0, "total")
     answered = salted_join(answered, listed, PAGE, "left", "request_id")
     return answered.select(
-        "request_id", "page", "page_size", "total", *navigation("page_size"), F.expr("coalesce(ids, array()) offer_ids")
+        "request_id",
+        "page",
+        "page_size",
+        "total",
+        *navigation("page_size"),
+        F.expr("coalesce(ids, array()) as offer_ids"),
     )
 
 

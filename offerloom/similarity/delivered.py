@@ -10,7 +10,9 @@ DIMENSIONS = 128
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """The rows with a complete, finite, non-zero embedding, as an ``id`` and a ``vector``."""
-    return vectors.where(is_usable("embedding", DIMENSIONS)).withColumnsRenamed({"vector_id": "id", "embedding": "vector"})
+    return vectors.where(is_usable("embedding", DIMENSIONS)).withColumnsRenamed(
+        {"vector_id": "id", "embedding": "vector"}
+    )
 
 
 def offer_vectors(vectors: DataFrame) -> DataFrame:
@@ -25,5 +27,5 @@ def candidate_vectors(vectors: DataFrame) -> DataFrame:
 
 def labelled_offer_vectors(vectors: DataFrame, catalog: DataFrame) -> DataFrame:
     """The usable vectors of published offers that have a job code, with that ``code_rome``."""
-    codes = catalog.selectExpr("id offer_id", "code_rome").dropna()
+    codes = catalog.selectExpr("id as offer_id", "code_rome").dropna()
     return salted_join(offer_vectors(vectors), codes, ["offer_id"], "inner", "id").drop("offer_id")

@@ -19,7 +19,7 @@ def reduced_vectors(vectors: DataFrame, components: int) -> DataFrame:
     components = min(components, moments.count, DIMENSIONS)
     axes, shares = principal_axes(moments.covariance / np.outer(moments.scale, moments.scale), components)
     return usable_vectors(vectors).select(
-        F.expr("id vector_id"),
+        F.expr("id as vector_id"),
         "kind",
         F.lit(components).alias("components"),
         projected(moments.mean, axes / moments.scale[:, None]).alias("reduced"),
@@ -35,7 +35,12 @@ def project_offers_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     axes, shares = principal_axes(moments.covariance, 2)
     first, second = (0.0, 0.0) if shares is None else shares.tolist()
     return offers.withColumn("position", projected(moments.mean, axes)).selectExpr(
-        "id vector_id", "offer_id", "position[0] pc1", "position[1] pc2", f"{first}D explained_1", f"{second}D explained_2"
+        "id as vector_id",
+        "offer_id",
+        "position[0] as pc1",
+        "position[1] as pc2",
+        f"{first}D as explained_1",
+        f"{second}D as explained_2",
     )
 
 
@@ -49,6 +54,6 @@ def reduce_dimensions(spark: SparkSession, data_dir: str, components: int = 100)
 def reduced_top_offers(spark: SparkSession, data_dir: str, components: int = 100, k: int = 5) -> DataFrame:
     """Find each candidate's most cosine-similar offers after standardising and reducing the vectors."""
     reduced = reduced_vectors(load(spark, data_dir, "text_vectors"), components)
-    reduced = checkpointed(reduced.selectExpr("vector_id id", "kind", "reduced vector"))
+    reduced = checkpointed(reduced.selectExpr("vector_id as id", "kind", "reduced as vector"))
     candidates, offers = (reduced.where(F.col("kind") == kind).drop("kind") for kind in ("candidate", "offer"))
-    return nearest(candidates, offers, k).selectExpr(*PAIR_COLUMNS, "score similarity")
+    return nearest(candidates, offers, k).selectExpr(*PAIR_COLUMNS, "score as similarity")

@@ -16,7 +16,9 @@ def arriving_files(spark: SparkSession, inbox: str, schema: str, files_per_batch
     return reader.parquet(inbox)
 
 
-def into_table(stream: DataFrame, table: Table, checkpoint: str, apply: Callable[[DataFrame, dict], object]) -> DataStreamWriter:
+def into_table(
+    stream: DataFrame, table: Table, checkpoint: str, apply: Callable[[DataFrame, dict], object]
+) -> DataStreamWriter:
     """A writer that calls ``apply(batch, progress)`` once for each batch, even across restarts.
 
     ``apply`` must pass ``progress`` along with its one change to ``table``. If the job dies between

@@ -28,7 +28,9 @@ def keep_offers_current(
         editable = offers.read().where(F.col("id") <= ids["last_original_id"])
         outcome = outcome_of(measured(batch, offers.spark), editable, ids["last_id"])
         refusals.upsert(outcome.refused, ["request_id"])
-        offers.upsert(outcome.written, ["id"], progress={**progress, "last_id": outcome.last_id}, deleted=outcome.deleted)
+        offers.upsert(
+            outcome.written, ["id"], progress={**progress, "last_id": outcome.last_id}, deleted=outcome.deleted
+        )
 
     changes = requests.where(IS_CHANGE).select("request_id", "requested_at", "verb", "offer_id", "body")
     return into_table(changes.dropDuplicates(["request_id"]), offers, checkpoint, apply)

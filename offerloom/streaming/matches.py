@@ -21,12 +21,12 @@ def answer_candidates(
 
     def apply(batch: DataFrame, progress: dict) -> None:
         best = offers.nearest(batch, 1).selectExpr(
-            "query.id candidate_vector",
+            "query.id as candidate_vector",
             "query.id_candidat",
-            "item.id offer_vector",
+            "item.id as offer_vector",
             "item.offer_id",
-            "score similarity",
-            f"score >= {threshold}D is_match",
+            "score as similarity",
+            f"score >= {threshold}D as is_match",
         )
         matches.append(best, progress)
 

@@ -15,7 +15,9 @@ STALE_AFTER_DAYS = 30
 
 def append_to_bronze(offers: DataFrame, bronze: Table, checkpoint: str) -> DataStreamWriter:
     """Append every arriving row to bronze exactly once, with the ``extraction_day`` to partition by."""
-    return into_table(offers.withColumn("extraction_day", utc_day("date_extraction")), bronze, checkpoint, bronze.append)
+    return into_table(
+        offers.withColumn("extraction_day", utc_day("date_extraction")), bronze, checkpoint, bronze.append
+    )
 
 
 def pass_first_arrivals(arrivals: DataFrame, output: Table, checkpoint: str) -> DataStreamWriter:
@@ -40,10 +42,10 @@ def keep_daily_counts(offers: DataFrame, counts: Table, checkpoint: str) -> Data
     """
     delayed = offers.withColumn("delay", micros_between("date_created", "date_extraction")).where("delay >= 0")
     totals = delayed.groupBy(utc_day("date_created").alias("day"), "source").agg(
-        F.expr("count(*) offers"),
-        F.expr(f"count_if(delay > {LATE_AFTER_DAYS * DAY_MICROS}) late"),
-        F.expr(f"count_if(delay > {STALE_AFTER_DAYS * DAY_MICROS}) stale"),
-        F.expr("avg(if(salary_period = 'annuel', salary_min, null)) mean_salary_min"),
+        F.expr("count(*) as offers"),
+        F.expr(f"count_if(delay > {LATE_AFTER_DAYS * DAY_MICROS}) as late"),
+        F.expr(f"count_if(delay > {STALE_AFTER_DAYS * DAY_MICROS}) as stale"),
+        F.expr("avg(if(salary_period = 'annuel', salary_min, null)) as mean_salary_min"),
     )
 
     def apply(batch: DataFrame, progress: dict) -> None:

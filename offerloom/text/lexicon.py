@@ -8,12 +8,19 @@ from offerloom.sources.inputs import entries
 
 def stop_words(ref_lists: DataFrame) -> DataFrame:
     """The lexicon that drops every stop word."""
-    return entries(ref_lists, "stopword").selectExpr("label word", "string(null) replacement").dropna(subset="word").distinct()
+    return (
+        entries(ref_lists, "stopword")
+        .selectExpr("label as word", "string(null) as replacement")
+        .dropna(subset="word")
+        .distinct()
+    )
 
 
 def stop_words_and_lemmas(ref_lists: DataFrame) -> DataFrame:
     """The lexicon that drops stop words and gives any other listed form its first lemma."""
-    dropped = entries(ref_lists, "stopword").selectExpr("label word", "string(null) replacement", "entry_id")
+    dropped = entries(ref_lists, "stopword").selectExpr("label as word", "string(null) as replacement", "entry_id")
     lemmas = entries(ref_lists, "lemma").where("label is not null").select("code", "label", "entry_id")
     listed = dropped.union(lemmas).dropna(subset="word")
-    return listed.groupBy("word").agg(F.expr("min_by(replacement, struct(replacement is not null, entry_id)) replacement"))
+    return listed.groupBy("word").agg(
+        F.expr("min_by(replacement, struct(replacement is not null, entry_id)) as replacement")
+    )

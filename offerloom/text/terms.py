@@ -10,6 +10,7 @@ from offerloom.functions.columns import each
 from offerloom.functions.text import plain_words, warehouse_tokens
 from offerloom.operators.joins import salted_join
 from offerloom.operators.ranking import top_rows, with_new_ids
+from offerloom.operators.statistics import row_count
 from offerloom.operators.words import rewrite_words, word_counts
 from offerloom.registry import job
 from offerloom.session import measured
@@ -30,8 +31,8 @@ def term_statistics(catalog: DataFrame, ref_lists: DataFrame) -> tuple[DataFrame
     """The ``tf`` of each offer ``id`` and ``term``, and the ``df`` and smoothed ``idf`` of each term."""
     counts = word_counts(description_words(catalog, "id", stop_words(ref_lists)), "id")
     counts = measured(counts.toDF("id", "term", "tf"))
-    vocabulary = counts.groupBy("term").agg(F.expr("count(*) df"))
-    documents = catalog.agg(F.count("*")).scalar()
+    vocabulary = counts.groupBy("term").agg(F.expr("count(*) as df"))
+    documents = row_count(catalog)
     return counts, measured(vocabulary.withColumn("idf", F.log((1 + documents) / (1 + F.col("df"))) + 1))
 
 
@@ -43,20 +44,26 @@ def closest_descriptions(catalog: DataFrame, ref_lists: DataFrame, query: str, t
     counts, vocabulary = term_statistics(catalog, ref_lists)
     typed = small_frame(catalog.sparkSession, [(query,)], "query string")
     asked = Counter(typed.select(plain_words("query")).first()[0])
-    weights = {row.term: asked[row.term] * row.idf for row in vocabulary.where(F.col("term").isin(list(asked))).collect()}
+    weights = {
+        row.term: asked[row.term] * row.idf for row in vocabulary.where(F.col("term").isin(list(asked))).collect()
+    }
     length = math.hypot(*weights.values())
-    wanted = F.coalesce(*(F.when(F.col("term") == term, weight / length) for term, weight in weights.items()), F.lit(0.0))
+    wanted = F.coalesce(
+        *(F.when(F.col("term") == term, weight / length) for term, weight in weights.items()), F.lit(0.0)
+    )
 
     related = counts.join(counts.where(F.col("term").isin(list(weights))).select("id"), "id", "left_semi")
     weighted = salted_join(related, vocabulary, ["term"], "inner", "id").withColumn("wanted", wanted)
-    scored = weighted.groupBy("id").agg(F.expr("sum(tf * idf * wanted) / sqrt(sum(pow(tf * idf, 2))) similarity"))
+    scored = weighted.groupBy("id").agg(F.expr("sum(tf * idf * wanted) / sqrt(sum(pow(tf * idf, 2))) as similarity"))
     return top_rows(scored, [F.round("similarity", 6).desc(), "id"], top)
 
 
 @job
 def offer_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of each bronze description as domain matching sees them, without stop words."""
-    tokens = load(spark, data_dir, "raw_offre", spread=True).select("id_offre", warehouse_tokens("description").alias("words"))
+    tokens = load(spark, data_dir, "raw_offre", spread=True).select(
+        "id_offre", warehouse_tokens("description").alias("words")
+    )
     kept = rewrite_words(tokens, "id_offre", ["words"], stop_words(load(spark, data_dir, "ref_lists")))
     return word_counts(kept, "id_offre").withColumnRenamed("word", "token")
 
@@ -66,16 +73,20 @@ def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank the lemmas of all published descriptions, for word clouds."""
     lexicon = stop_words_and_lemmas(load(spark, data_dir, "ref_lists"))
     counts = word_counts(description_words(load(spark, data_dir, "offer_catalog", spread=True), "id", lexicon), "id")
-    totals = counts.groupBy(F.col("word").alias("token")).agg(F.expr("sum(occurrences) occurrences"), F.expr("count(*) offers"))
+    totals = counts.groupBy(F.col("word").alias("token")).agg(
+        F.expr("sum(occurrences) as occurrences"), F.expr("count(*) as offers")
+    )
     return with_new_ids(totals, "rank", order=[F.desc("occurrences"), "token"])[0]
 
 
 @job
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every word of every published description by TF-IDF, scaled to unit length per offer."""
-    counts, vocabulary = term_statistics(load(spark, data_dir, "offer_catalog", spread=True), load(spark, data_dir, "ref_lists"))
+    counts, vocabulary = term_statistics(
+        load(spark, data_dir, "offer_catalog", spread=True), load(spark, data_dir, "ref_lists")
+    )
     return salted_join(counts, vocabulary, ["term"], "inner", "id").selectExpr(
-        "id", "term", "tf", "df", "tf * idf / sqrt(sum(pow(tf * idf, 2)) over (partition by id)) weight"
+        "id", "term", "tf", "df", "tf * idf / sqrt(sum(pow(tf * idf, 2)) over (partition by id)) as weight"
     )
 
 
@@ -86,7 +97,9 @@ def nearest_to_query(
     """Find the published offers whose descriptions are closest to a free-text query."""
     ref_lists = load(spark, data_dir, "ref_lists")
     closest = closest_descriptions(load(spark, data_dir, "offer_catalog", spread=True), ref_lists, query, top)
-    return closest.join(load(spark, data_dir, "offer_catalog"), "id").select("rank", "id", "title", "nom_entreprise", "similarity")
+    return closest.join(load(spark, data_dir, "offer_catalog"), "id").select(
+        "rank", "id", "title", "nom_entreprise", "similarity"
+    )
 
 
 @job
@@ -97,12 +110,18 @@ def approx_top_tokens(spark: SparkSession, data_dir: str, share: float = 0.0015)
     """
     lexicon = stop_words(load(spark, data_dir, "ref_lists"))
     words = description_words(load(spark, data_dir, "raw_offre", spread=True), "id_offre", lexicon)
-    tokens = words.select(each("words").alias("token")).selectExpr("token", f"spark_partition_id() % {SKETCH_MERGERS} merger")
+    tokens = words.select(each("words").alias("token")).selectExpr(
+        "token", f"spark_partition_id() % {SKETCH_MERGERS} as merger"
+    )
     sketches = tokens.groupBy("merger").agg(
-        F.expr(f"approx_top_k_accumulate(token, {TRACKED_WORDS}) sketch"), F.expr("count(*) total")
+        F.expr(f"approx_top_k_accumulate(token, {TRACKED_WORDS}) as sketch"), F.expr("count(*) as total")
     )
     merged = sketches.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS}) sketch"), F.expr("sum(total) total")
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS}) as sketch"), F.expr("sum(total) as total")
+    )
+    leaders = merged.selectExpr(
+        "total", f"inline(approx_top_k_estimate(sketch, {min(math.ceil(2 / share), TRACKED_WORDS)}))"
+    )
+    return leaders.where(F.col("count") >= share * F.col("total")).selectExpr(
+        "item as token", "count as occurrences", "total"
     )
-    leaders = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {min(math.ceil(2 / share), TRACKED_WORDS)}))")
-    return leaders.where(F.col("count") >= share * F.col("total")).selectExpr("item token", "count occurrences", "total")

@@ -87,7 +87,7 @@ def not_outdated(offers: DataFrame, fact: Table) -> DataFrame:
     latest = last_extracted(offers)
     if not fact.exists():
         return latest
-    stored = fact.read().selectExpr("id_local", "recency stored_recency")
+    stored = fact.read().selectExpr("id_local", "recency as stored_recency")
     compared = latest.join(stored, "id_local", "left")
     return compared.where("stored_recency is null or recency >= stored_recency").drop("stored_recency")
 

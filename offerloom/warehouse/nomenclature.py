@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.operators.ranking import with_new_ids
@@ -24,12 +24,12 @@ def domain_code() -> Column:
 def coded_lines(tree: DataFrame) -> DataFrame:
     """The distinct nomenclature lines that have a whole job code; headings don't."""
     complete = tree.where(" and ".join(f"trim({column}) != ''" for column in tree.columns))
-    return complete.selectExpr("famille || domaine || fiche code_rome", "libelle").distinct()
+    return complete.selectExpr("famille || domaine || fiche as code_rome", "libelle").distinct()
 
 
 def job_titles(tree: DataFrame, ref_lists: DataFrame) -> DataFrame:
     """The lines that are listed job titles, with title number, domain code and a label for searching."""
-    listed = entries(ref_lists, "metier").selectExpr("label libelle", "code code_appellation").dropna().distinct()
+    listed = entries(ref_lists, "metier").selectExpr("label as libelle", "code as code_appellation").dropna().distinct()
     return coded_lines(tree).join(listed, "libelle").select(
         "code_rome",
         "libelle",
@@ -41,9 +41,13 @@ def job_titles(tree: DataFrame, ref_lists: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, ref_lists: DataFrame, list_name: str, matched_on: str) -> DataFrame:
     """Resolve pairs of a job code and a value to the ids of their entries, ignoring case."""
-    pairs = pairs.toDF("job_code", "value").selectExpr("lower(job_code) job_code", "lower(value) value").distinct()
-    codes = entries(ref_lists, "romecode").selectExpr("entry_id id_rome", "lower(code) job_code")
-    others = entries(ref_lists, list_name).selectExpr(f"entry_id id_{list_name}", f"lower({matched_on}) value")
+    pairs = (
+        pairs.toDF("job_code", "value")
+        .selectExpr("lower(job_code) as job_code", "lower(value) as value")
+        .distinct()
+    )
+    codes = entries(ref_lists, "romecode").selectExpr("entry_id as id_rome", "lower(code) as job_code")
+    others = entries(ref_lists, list_name).selectExpr(f"entry_id as id_{list_name}", f"lower({matched_on}) as value")
     return pairs.join(codes, "job_code").join(others, "value").select("id_rome", f"id_{list_name}")
 
 

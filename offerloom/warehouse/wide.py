@@ -14,16 +14,20 @@ from offerloom.sources.inputs import entries
 from offerloom.warehouse.calendar import UNKNOWN_DAY, day_attributes
 
 
-def _listed(links: DataFrame, owner: str, list_name: str, ref_lists: DataFrame, lists: Mapping[str, tuple[str, str]]) -> DataFrame:
+def _listed(
+    links: DataFrame, owner: str, list_name: str, ref_lists: DataFrame, lists: Mapping[str, tuple[str, str]]
+) -> DataFrame:
     """One row per ``owner`` with the sorted, distinct values of its linked entries as text.
 
     ``lists`` maps each output column to the entries' column and the separator. A list can't be
     longer than its dimension.
     """
     linked = entries(ref_lists, list_name).withColumnRenamed("entry_id", f"id_{list_name}")
-    return salted_join(links, linked, [f"id_{list_name}"], "inner", owner).groupBy(owner).agg(
-        *(F.concat_ws(separator, F.sort_array(F.collect_set(column))).alias(name) for name, (column, separator) in lists.items())
+    texts = (
+        F.concat_ws(separator, F.sort_array(F.collect_set(column))).alias(name)
+        for name, (column, separator) in lists.items()
     )
+    return salted_join(links, linked, [f"id_{list_name}"], "inner", owner).groupBy(owner).agg(*texts)
 
 
 def wide_offers(
@@ -44,11 +48,13 @@ def wide_offers(
     softskill_lists = {"softskills_summary": ("label", ", "), "softskills_details": ("detail", " | ")}
     title_lists = {"nom_metier": ("label", ", ")}
     lookups = [
-        entries(ref_lists, "contrat").selectExpr("entry_id id_contrat", "label type_contrat"),
-        entries(ref_lists, "teletravail").selectExpr("entry_id id_teletravail", "label type_teletravail"),
-        entries(ref_lists, "seniorite").selectExpr("entry_id id_seniorite", "label type_seniorite"),
-        entries(ref_lists, "domaine").selectExpr("entry_id id_domaine", "code code_domaine", "label nom_domaine"),
-        entries(ref_lists, "romecode").selectExpr("entry_id id_rome", "code code_rome"),
+        entries(ref_lists, "contrat").selectExpr("entry_id as id_contrat", "label as type_contrat"),
+        entries(ref_lists, "teletravail").selectExpr("entry_id as id_teletravail", "label as type_teletravail"),
+        entries(ref_lists, "seniorite").selectExpr("entry_id as id_seniorite", "label as type_seniorite"),
+        entries(ref_lists, "domaine").selectExpr(
+            "entry_id as id_domaine", "code as code_domaine", "label as nom_domaine"
+        ),
+        entries(ref_lists, "romecode").selectExpr("entry_id as id_rome", "code as code_rome"),
         places,
         companies.withColumnRenamed("siren", "id_entreprise"),
     ]

@@ -39,7 +39,9 @@ TIMES = [
     utc("2025-07-04T12:00:00"),
     utc("2099-12-31T00:00:00"),
 ]
-EXTRACTIONS = [utc(f"2025-{day}") for day in ("01-01T00:00", "03-09T23:59", "03-10T01:00", "04-01T00:00", "06-30T23:30")]
+EXTRACTIONS = [
+    utc(f"2025-{day}") for day in ("01-01T00:00", "03-09T23:59", "03-10T01:00", "04-01T00:00", "06-30T23:30")
+]
 FETCHES = [utc("2025-07-01T00:00:00"), utc("2025-07-01T23:59:59"), utc("2025-07-04T00:00:00")]
 WORDINGS = [
     None,
@@ -55,13 +57,26 @@ WORDINGS = [
 ]
 
 LISTS = {
-    "contrat": [(None, label, None) for label in ("CDD", "CDI", "cdi", "Intérim", "Stage", "Alternance", "Freelance", None)],
+    "contrat": [
+        (None, label, None) for label in ("CDD", "CDI", "cdi", "Intérim", "Stage", "Alternance", "Freelance", None)
+    ],
     "seniorite": [(None, label, None) for label in ("Junior", "Confirmé", "Senior", "Poste", None)],
     "teletravail": [(None, label, None) for label in ("Hybride", "Sur site", "À distance")],
     "type_entreprise": [(None, "PME", "12 299"), (None, "GE", None)],
     "domaine": [("A11", "Forage, traduction et batteries", None), ("B12", "Forage-python", None), ("C13", None, None)],
-    "romecode": [("A1101", "Un", None), ("a1101", "Bis", None), ("A1102", None, None), ("B1201", "Deux", None), (None, "x", None)],
-    "metier": [("7a", "Monteur / Monteuse en cycles / motos", None), ("7A", "Autre", None), ("8", "Foreur", None), (None, "Foreur", None)],
+    "romecode": [
+        ("A1101", "Un", None),
+        ("a1101", "Bis", None),
+        ("A1102", None, None),
+        ("B1201", "Deux", None),
+        (None, "x", None),
+    ],
+    "metier": [
+        ("7a", "Monteur / Monteuse en cycles / motos", None),
+        ("7A", "Autre", None),
+        ("8", "Foreur", None),
+        (None, "Foreur", None),
+    ],
     "competence": [
         (None, label, detail)
         for label, detail in [
@@ -93,7 +108,19 @@ POINTS = [
     *[("45.0", "1.0"), ("45", "1"), ("45.05", "1.04"), ("44.2", "0.3"), ("0", "0"), ("-16.5", "180"), ("89.99", "-60")],
     *[("45,0", "1,0"), ("n/a", "1"), ("999", "999"), ("NaN", "Infinity"), ("", ""), (None, None), ("45", None)],
 ]
-LABELS = [None, "", "MONT", "02 - Montval", "Rive, Aval", "Valdorie", "Haute", "Glace", "à 98810", "2A - Sans", "Île 1 2"]
+LABELS = [
+    None,
+    "",
+    "MONT",
+    "02 - Montval",
+    "Rive, Aval",
+    "Valdorie",
+    "Haute",
+    "Glace",
+    "à 98810",
+    "2A - Sans",
+    "Île 1 2",
+]
 
 
 def _drawn(draw: random.Random, **choices: Sequence) -> dict:
@@ -135,7 +162,15 @@ def _offers(draw: random.Random) -> list[dict]:
 
 
 def _feed_a(draw: random.Random) -> list[dict]:
-    broken = ["", "[]", "null", "<html>", '{"id": "1", "title": "cut', '{"id": "1", "title": "t"} junk', "{'id': '1', 'title': 't'}"]
+    broken = [
+        "",
+        "[]",
+        "null",
+        "<html>",
+        '{"id": "1", "title": "cut',
+        '{"id": "1", "title": "t"} junk',
+        "{'id': '1', 'title': 't'}",
+    ]
     broken += ['[{"id": "1", "title": "t"}]', '{"id": "1", "title": "t"}{}', '{"id": "1", "title": "raw\ttab"}']
     rows = []
     for number in range(140):
@@ -155,7 +190,13 @@ def _feed_a(draw: random.Random) -> list[dict]:
             salary_max=[None, "", 41000.5, 5e6, [1]],
             salary_is_predicted=[None, True, False],
             latitude=[None, "n/a", "45.5", 44.25],
-            location=[None, "ici", {}, {"area": [], "display_name": ""}, {"area": list("abcdefghi"), "display_name": "Mont"}],
+            location=[
+                None,
+                "ici",
+                {},
+                {"area": [], "display_name": ""},
+                {"area": list("abcdefghi"), "display_name": "Mont"},
+            ],
             category=[None, {"tag": "t", "label": ""}, {"label": " Emplois  x"}],
             company=[None, {}, *({"display_name": name, "count": 2} for name in COMPANIES)],
             **{"Title": [1], "odd key.x": [None, [], "y"]},
@@ -165,14 +206,21 @@ def _feed_a(draw: random.Random) -> list[dict]:
             {
                 "arrival_id": 500 - number,
                 "payload": broken[number] if number < len(broken) else payload,
-                **_drawn(draw, fetched_at=FETCHES, code_rome=["A1101", "A1101", "a1101"], search_term=[*"aaaaaaabcdefg"]),
+                **_drawn(
+                    draw, fetched_at=FETCHES, code_rome=["A1101", "A1101", "a1101"], search_term=[*"aaaaaaabcdefg"]
+                ),
             }
         )
     return rows + rows[::9]
 
 
 def _feed_b(draw: random.Random) -> list[dict]:
-    skills = [{"code": "1", "libelle": " Python\n"}, None, {"code": None, "libelle": " "}, {"code": "2", "libelle": None}]
+    skills = [
+        {"code": "1", "libelle": " Python\n"},
+        None,
+        {"code": None, "libelle": " "},
+        {"code": "2", "libelle": None},
+    ]
     rows = [
         {
             "arrival_id": 500 - number,
@@ -184,7 +232,14 @@ def _feed_b(draw: random.Random) -> list[dict]:
                 description=DESCRIPTIONS,
                 date_creation=TIMES,
                 date_actualisation=TIMES,
-                lieu_travail=[None, {}, *({"libelle": " Mont", "latitude": 1e-7, "code_postal": code} for code in ("01000", "02", "2A004", "", "9", "77000", "01000\n"))],
+                lieu_travail=[
+                    None,
+                    {},
+                    *(
+                        {"libelle": " Mont", "latitude": 1e-7, "code_postal": code}
+                        for code in ("01000", "02", "2A004", "", "9", "77000", "01000\n")
+                    ),
+                ],
                 rome_code=CODES,
                 rome_libelle=[None, "Un", "un", ""],
                 entreprise=[None, *({"nom": name, "description": "a,b\\"} for name in COMPANIES)],
@@ -225,19 +280,36 @@ def _editable(draw: random.Random, complete: bool) -> dict:
             code_rome=CODES[complete:],
             nom_entreprise=COMPANIES,
             competences=[None, "", "Python, SQL,SQL , ,", " C++"],
-            nom_metier=["Foreur", "Monteur / Monteuse en cycles / motos, Autre" + "🚀" * 20, *([] if complete else [None])],
+            nom_metier=[
+                "Foreur",
+                "Monteur / Monteuse en cycles / motos, Autre" + "🚀" * 20,
+                *([] if complete else [None]),
+            ],
         ),
     }
 
 
 def _requests(draw: random.Random) -> list[dict]:
     facet = [None, [], [None], ["senior", "CDI"], ["forage"], [""]]
-    terms = [None, [], [None], [""], ["PYTHON", "sql", "python"], ["a_b"], ["%"], ["é", None], ["01000"], ["développeur python"]]
+    terms = [
+        None,
+        [],
+        [None],
+        [""],
+        ["PYTHON", "sql", "python"],
+        ["a_b"],
+        ["%"],
+        ["é", None],
+        ["01000"],
+        ["développeur python"],
+    ]
     rows = [
         {
             "request_id": 900 - number,
             "body": draw.choice([None, {}, _editable(draw, True), _editable(draw, True), _editable(draw, False)]),
-            "criteria": _drawn(draw, terms=terms, seniorite=facet, contrat=facet, domaine=facet, location=[None, None, "", "MONT, 01"]),
+            "criteria": _drawn(
+                draw, terms=terms, seniorite=facet, contrat=facet, domaine=facet, location=[None, None, "", "MONT, 01"]
+            ),
             **_drawn(
                 draw,
                 requested_at=FETCHES,
@@ -262,7 +334,9 @@ def _vectors(draw: random.Random) -> list[dict]:
         noise, length = draw.choice([0, 0, 0.1, 0.3, 0.8]), draw.choice([1, 1, 4])
         vector = [length * (value + draw.gauss(0, noise)) for value in draw.choice(themes)] + [0.0]
         kind = draw.choice(["offer", "offer", "offer", "candidate", "other"])
-        owner = _drawn(draw, offer_id=[None, 1, *range(0, 300, 5)]) if kind == "offer" else _drawn(draw, id_candidat=[None, 1, 2])
+        owner = _drawn(
+            draw, offer_id=[None, 1, *range(0, 300, 5)]
+        ) if kind == "offer" else _drawn(draw, id_candidat=[None, 1, 2])
         rows.append({"vector_id": 200 - number, "kind": kind, "embedding": (unusable[number:] or [vector])[0], **owner})
     return rows
 
@@ -278,24 +352,37 @@ def odd_tables() -> dict[str, list[dict]]:
     wishable = {name: [row["entry_id"] for row in ref_lists if row["list_name"] == name] for name in LISTS}
     wishable["lieu"] = list(range(1, len(PLACES) + 1))
     place_columns = ("code_postal", "ville", "departement", "region", "pays", "latitude", "longitude", "population")
-    places = [{"id_lieu": number, **dict(zip(place_columns, place, strict=True))} for number, place in enumerate(PLACES, 1)]
+    places = [
+        {"id_lieu": number, **dict(zip(place_columns, place, strict=True))} for number, place in enumerate(PLACES, 1)
+    ]
     return {
         "ref_lists": ref_lists[::-1],
-        "dim_lieu": [place | {axis: place[axis] and Decimal(place[axis]) for axis in ("latitude", "longitude")} for place in places],
+        "dim_lieu": [
+            place | {axis: place[axis] and Decimal(place[axis]) for axis in ("latitude", "longitude")}
+            for place in places
+        ],
         "raw_offre": _offers(draw),
         "feed_a": _feed_a(draw),
         "feed_b": _feed_b(draw),
         "offer_catalog": [
-            {"id": 5 * number, **_editable(draw, False), **_drawn(draw, mois_nom_creation=[None, *"abcdefg"], mois_creation=[1])}
+            {
+                "id": 5 * number,
+                **_editable(draw, False),
+                **_drawn(draw, mois_nom_creation=[None, *"abcdefg"], mois_creation=[1]),
+            }
             for number in range(60)
         ],
         "api_requests": _requests(draw),
         "raw_candidat": [
             {
                 "id_candidat": number,
-                **_drawn(draw, nom=[None, "", "Nom"], adresse=['1, rue "A"\n01000 Mont'], tel=["007"], salaire_min=[None, 1]),
+                **_drawn(
+                    draw, nom=[None, "", "Nom"], adresse=['1, rue "A"\n01000 Mont'], tel=["007"], salaire_min=[None, 1]
+                ),
                 **{
-                    f"id_{name}": draw.choice([None, [], *(draw.choices([*ids, None, 1, 999], k=size) for size in (1, 2, 3))])
+                    f"id_{name}": draw.choice(
+                        [None, [], *(draw.choices([*ids, None, 1, 999], k=size) for size in (1, 2, 3))]
+                    )
                     for name, ids in wishable.items()
                     if number
                 },
@@ -304,7 +391,12 @@ def odd_tables() -> dict[str, list[dict]]:
         ],
         "text_vectors": _vectors(draw),
         "dim_entreprise": [
-            {"siren": f"{97 - number:09}", **_drawn(draw, nom_entreprise=COMPANIES[:-2], categorie_entreprise=[None, "", "GE", "ge", "ETI", "PME"])}
+            {
+                "siren": f"{97 - number:09}",
+                **_drawn(
+                    draw, nom_entreprise=COMPANIES[:-2], categorie_entreprise=[None, "", "GE", "ge", "ETI", "PME"]
+                ),
+            }
             for number in range(16)
         ],
         "rome_tree": [
@@ -318,7 +410,13 @@ def odd_tables() -> dict[str, list[dict]]:
             for _ in range(80)
         ],
         "raw_softskill": [
-            _drawn(draw, code_rome=CODES, summary=[None, "clarté", "Clarte", "Calme", "Calme "], score=[None, Decimal("1E-17")], details=["", None])
+            _drawn(
+                draw,
+                code_rome=CODES,
+                summary=[None, "clarté", "Clarte", "Calme", "Calme "],
+                score=[None, Decimal("1E-17")],
+                details=["", None],
+            )
             for _ in range(40)
         ],
     }

@@ -98,7 +98,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     floats_last = [field.name for field in sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))]
     got, wanted = (
-        sorted(side.to_pylist(), key=lambda row: [_sort_key(row[name]) for name in floats_last]) for side in (actual, expected)
+        sorted(side.to_pylist(), key=lambda row: [_sort_key(row[name]) for name in floats_last])
+        for side in (actual, expected)
     )
     for left, right in zip(got, wanted, strict=True):
         differences = {name: (left[name], right[name]) for name in left if not _same(left[name], right[name])}

@@ -56,7 +56,12 @@ def test_iso_times_are_utc_unless_they_have_an_offset(spark):
 
 
 def test_days_are_utc_days(spark):
-    instants = [utc("1969-12-31T23:59:59.999999"), utc("2025-07-01T00:00"), utc("2025-07-02T23:59"), utc("2025-07-03T01:00")]
+    instants = [
+        utc("1969-12-31T23:59:59.999999"),
+        utc("2025-07-01T00:00"),
+        utc("2025-07-02T23:59"),
+        utc("2025-07-03T01:00"),
+    ]
     assert evaluate(spark, utc_day("value"), instants, "timestamp") == [instant.date() for instant in instants]
     with_gap = on_days("value", [date(2025, 7, 3), date(2025, 7, 1)])
     assert evaluate(spark, with_gap, instants, "timestamp") == [False, True, False, True]
@@ -65,7 +70,14 @@ def test_days_are_utc_days(spark):
 def test_only_one_whole_json_object_is_accepted(spark):
     # The broken records are made up for the test.
     good = ['{"id": "1"}', ' {"id": 1, "other": [{}]}\n', '{"id": "0", "id": "1"}']
-    broken = ['{"id": "1"} x', '{"id": "1"}}', '{"id": "1"}]}', '{"id": "1"},{}', '{"id": "1",}', '{"id": "1", "a": NaN}']
+    broken = [
+        '{"id": "1"} x',
+        '{"id": "1"}}',
+        '{"id": "1"}]}',
+        '{"id": "1"},{}',
+        '{"id": "1",}',
+        '{"id": "1", "a": NaN}',
+    ]
     broken += ['{"id": "1", "a": "\\q"}', '{"id": "1", "a": "cut', '[{"id": "1"}]', '"text"', "3", "null", "", None]
     parsed = evaluate(spark, json_object("value", "struct<id: string>"), good + broken)
     assert parsed == [{"id": str(json.loads(value)["id"])} for value in good] + [None] * len(broken)

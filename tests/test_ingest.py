@@ -38,7 +38,9 @@ def test_daily_runs_add_up_and_can_be_repeated(spark, odd_folder, tmp_path):
         assert sorted((row["source"], row["id"], row["title"]) for row in written) == [
             (offer["source"], offer["id"], offer["title"] or "") for offer in offers
         ]
-    assert {row["source"] for row in csv_records(latest(spark, tmp_path / "by_source") / "run=2025-07-01/feed=feed_a")} == {"feed_a"}
+    assert {
+        row["source"] for row in csv_records(latest(spark, tmp_path / "by_source") / "run=2025-07-01/feed=feed_a")
+    } == {"feed_a"}
     (statistics,) = json_records(latest(spark, tmp_path / "statistics"))
     assert (statistics["run_date"], statistics["total"]) == ("2025-07-01", {"offers": len(offers)})
 
@@ -73,7 +75,9 @@ def test_a_restarted_service_backfill_skips_finished_items(spark, odd_folder, tm
         for item in Path(folder).glob("*/period_start=*")
         for row in csv_records(item)
     ]
-    expected = [(f"rome_code={row.rome_code}", f"period_start={row.period_start}", row.arrival_id) for row in offers.collect()]
+    expected = [
+        (f"rome_code={row.rome_code}", f"period_start={row.period_start}", row.arrival_id) for row in offers.collect()
+    ]
     assert sorted(written) == sorted(expected)
 
 
@@ -81,7 +85,9 @@ def test_the_json_export_holds_the_rows_of_the_csv_export(spark, odd_folder, tmp
     rows = records(exports.export_feed_b(spark, odd_folder, str(tmp_path)), "arrival_id")
     written = sorted(json_records(latest(spark, tmp_path / "feed_b/json")), key=lambda row: row["arrival_id"])
     for row in written:
-        row.update({name: row[name] and utc(row[name].removesuffix("Z")) for name in ("date_creation", "date_actualisation")})
+        row.update(
+            {name: row[name] and utc(row[name].removesuffix("Z")) for name in ("date_creation", "date_actualisation")}
+        )
     assert written == rows
 
 
@@ -101,11 +107,17 @@ def test_files_load_once_and_fail_one_by_one(spark, tmp_path):
     for name, text in files.items():
         (tmp_path / name).write_text(text)
     schema = "code string, ids array<bigint>"
-    deliveries = [loading.Delivery(f"{tmp_path}/{name}", Path(name).stem, ["raw"], schema) for name in [*files, "absent.pq"]]
+    deliveries = [
+        loading.Delivery(f"{tmp_path}/{name}", Path(name).stem, ["raw"], schema) for name in [*files, "absent.pq"]
+    ]
     deliveries.append(loading.Delivery(f"{tmp_path}/short.csv", "lenient", ["silver", "gold"], schema, lenient=True))
 
     first, second = (loading.load_deliveries(spark, deliveries, str(tmp_path)) for _ in range(2))
-    assert [(result.status, result.rows) for result in first] == [("loaded", 2), *[("failed", 0)] * 3, *[("loaded", 1)] * 2]
+    assert [(result.status, result.rows) for result in first] == [
+        ("loaded", 2),
+        *[("failed", 0)] * 3,
+        *[("loaded", 1)] * 2,
+    ]
     assert [result.status for result in second] == ["skipped", *["failed"] * 3, "skipped", "skipped"]
     assert sorted(Table(spark, f"{tmp_path}/raw/good").read().collect()) == [("", None), ("007", [1, None])]
     assert not Table(spark, f"{tmp_path}/raw/short").exists()
@@ -120,16 +132,25 @@ def deliver(path: Path, rows: list[dict], columns: list[str]) -> None:
 
 
 def test_only_the_newest_delivery_is_appended_and_only_once(spark, tmp_path):
-    bronze = Table(spark, f"{tmp_path}/bronze").replace(frame(spark, "raw_offre", [{"id_offre": 40, "id_local": "old"}]))
+    bronze = Table(spark, f"{tmp_path}/bronze").replace(
+        frame(spark, "raw_offre", [{"id_offre": 40, "id_local": "old"}])
+    )
     inbox, columns = tmp_path / "inbox", bronze.read().columns[1:]
     with pytest.raises(FileNotFoundError):
         loading.append_newest_delivery(spark, str(inbox), bronze)
 
-    line = {"id_local": "007", "title": ' a "b"\r\n\\ ', "salary_min": 5, "date_created": utc("2025-07-02T01:02:03.000004")}
+    line = {
+        "id_local": "007",
+        "title": ' a "b"\r\n\\ ',
+        "salary_min": 5,
+        "date_created": utc("2025-07-02T01:02:03.000004"),
+    }
     deliver(inbox / "offers_20250702_080000.csv.gz", [line, line], columns)
     deliver(inbox / "offers_20250701_230000.csv.gz", [{"id_local": "earlier"}], columns)
     assert [loading.append_newest_delivery(spark, str(inbox), bronze) for _ in range(2)] == [2, 0]
-    expected = frame(spark, "raw_offre", [{"id_offre": 40, "id_local": "old"}, {"id_offre": 41, **line}, {"id_offre": 42, **line}])
+    expected = frame(
+        spark, "raw_offre", [{"id_offre": 40, "id_local": "old"}, {"id_offre": 41, **line}, {"id_offre": 42, **line}]
+    )
     assert_same_rows(bronze.read(), expected)
 
     deliver(inbox / "offers_20250703_080000.csv.gz", [line, {"salary_min": "beaucoup"}], columns)
@@ -142,7 +163,9 @@ def test_companies_keep_their_ids_from_run_to_run(shuffling, odd_folder, tmp_pat
     first, second = (loading.load_companies_and_offers(shuffling, odd_folder, str(tmp_path)) for _ in range(2))
     assert_same_rows(first, second)
     offers = first.collect()
-    registered = {row.nom_entreprise for row in shuffling.read.parquet(f"{odd_folder}/dim_entreprise.parquet").collect()}
+    registered = {
+        row.nom_entreprise for row in shuffling.read.parquet(f"{odd_folder}/dim_entreprise.parquet").collect()
+    }
     assert len(offers) == shuffling.read.parquet(f"{odd_folder}/raw_offre.parquet").count()
     pairs = {(offer.company_name, offer.id_entreprise) for offer in offers}
     assert len(pairs) == len({name for name, _ in pairs}) == len({company for _, company in pairs})
@@ -162,4 +185,19 @@ def test_discovered_keys_become_typed_columns(spark, tmp_path):
         (None, None, None, 2, "un", 2.5),
     ]
     load_json_records(rows, table, max_columns=4)
-    assert [json.loads(row["other_keys"]) for row in records(table.read(), "id")] == [{"ID": "x", "deep": {"k": [1]}}, {}]
+    assert [json.loads(row["other_keys"]) for row in records(table.read(), "id")] == [
+        {"ID": "x", "deep": {"k": [1]}},
+        {},
+    ]
+
+
+def test_the_file_jobs_fill_a_warehouse_folder(spark, tmp_path):
+    warehouse = f"{tmp_path}/warehouse"
+    (tmp_path / "dim_contrat.csv").write_text("entry_id,code,label,detail\n1,\\N,CDI,\\N\n")
+    report = loading.initialise_warehouse(spark, str(tmp_path), warehouse, ["contrat"])
+    loaded = report.where("status = 'loaded'").select("layer", "table_name", "rows")
+    assert sorted(loaded.collect()) == [("gold", "dim_contrat", 1), ("silver", "dim_contrat", 1)]
+
+    deliver(tmp_path / "offers_2025-07-01.csv.gz", [{"id_local": "a"}], frame(spark, "raw_offre", []).columns[1:])
+    bronze = loading.load_newest_offers(spark, str(tmp_path), warehouse)
+    assert bronze.select("id_offre", "id_local").collect() == [(1, "a")]

@@ -70,11 +70,19 @@ def test_places_go_by_distance_then_by_name_then_by_size(spark, odd_folder):
 
 
 def test_sector_and_description_are_scored_for_the_same_domain(spark, ref_lists):
-    offers = offers_of(spark, {"sector": "Python-divers", "description": "les batteries, traduction, forage et divers"}, {})
+    offers = offers_of(
+        spark, {"sector": "Python-divers", "description": "les batteries, traduction, forage et divers"}, {}
+    )
     assert column(best_domains(offers, ref_lists), "score") == [pytest.approx(0.6 * 50 + 0.4 * 25), None]
 
 
 def test_the_two_ways_of_finding_skills(spark, ref_lists):
     offers = offers_of(spark, {"description": "SQL ou javascript, C++, asp.net et norme X 40 Pro fin"})
     assert sorted(column(skills_between_spaces(offers, ref_lists), "skill")) == ["norme X 40", "norme X 40 Pro"]
-    assert sorted(column(skills_as_words(offers, ref_lists), "skill")) == ["c", "c++", "norme x 40", "norme x 40 pro", "sql"]
+    assert sorted(column(skills_as_words(offers, ref_lists), "skill")) == [
+        "c",
+        "c++",
+        "norme x 40",
+        "norme x 40 pro",
+        "sql",
+    ]

@@ -16,7 +16,9 @@ from tests.trade_rows import TRADES, trade_tables
 
 
 def test_the_split_is_exact_per_class_and_independent_of_layout(shuffling):
-    rows = shuffling.range(1000).selectExpr("id", "if(id < 993, 'big', if(id < 996, 'three', if(id < 998, 'two', null))) label")
+    rows = shuffling.range(1000).selectExpr(
+        "id", "if(id < 993, 'big', if(id < 996, 'three', if(id < 998, 'two', null))) as label"
+    )
     split = stratified(rows, "id", "label")
     tested = split.where("split = 'test'").collect()
     assert Counter(row.label for row in tested) == {"big": 199, "three": 1}
@@ -43,6 +45,12 @@ def test_a_saved_model_scores_new_offers_without_training(spark, trades_folder,
     assert "equipe" in vocabulary and "les" not in vocabulary
 
 
+def test_domains_are_learned_from_vectors(spark, trades_folder):
+    tested = job_codes.classify_domain_by_vector(spark, trades_folder).where("split = 'test'").collect()
+    assert len(tested) == 24
+    assert all(row.predicted_domain == row.code_domaine for row in tested)
+
+
 @pytest.mark.parametrize("normal_equations_up_to", [4096, 0])
 def test_the_elastic_net_equals_coordinate_descent(spark, trades_folder, monkeypatch, normal_equations_up_to):
     monkeypatch.setattr(salary, "NORMAL_EQUATIONS_UP_TO", normal_equations_up_to)
@@ -71,13 +79,21 @@ def test_the_forecast_explains_held_out_demand_and_is_saved(spark, trades_folder
     path = f"{tmp_path}/demand_forecast"
     assert last_run(spark, path)["chosen"]["max_depth"] == 10
     points = demand.forecast_points(load(spark, trades_folder, "raw_offre"))
-    assert_same_rows(PipelineModel.load(last_model_path(spark, path)).transform(points).select(*forecast.columns), forecast)
+    assert_same_rows(
+        PipelineModel.load(last_model_path(spark, path)).transform(points).select(*forecast.columns), forecast
+    )
+
+    monday = records(demand.next_day_demand(spark, trades_folder, str(tmp_path), retrain=False), "code_rome")
+    assert {str(row["day"]) for row in monday} == {"2025-03-17"}
+    assert [row["predicted"] for row in monday] == pytest.approx([4, 8, 12, 16], abs=1.5)
 
 
 @pytest.mark.parametrize("features", [demand.FORECAST_FEATURES, demand.CANDIDATE_FEATURES])
 def test_no_feature_knows_its_own_days_demand(spark, features):
     def known_by_day_40(surge: int):
-        series = spark.range(60).selectExpr("'A' code_rome", "date'2025-01-01' + int(id) day", f"if(id >= 40, {surge}, id + 1) demand")
+        series = spark.range(60).selectExpr(
+            "'A' as code_rome", "date'2025-01-01' + int(id) as day", f"if(id >= 40, {surge}, id + 1) as demand"
+        )
         return demand.with_features(series, features).where("day <= date'2025-01-01' + 40").drop("demand")
 
     assert_same_rows(known_by_day_40(1), known_by_day_40(1000))
@@ -87,13 +103,20 @@ def test_the_random_search_marks_its_best_trial(spark, trades_folder, tmp_path):
     trials = demand.demand_random_search(spark, trades_folder, str(tmp_path), trials=2, folds=3).collect()
     (best,) = (trial for trial in trials if trial.is_best)
     assert best.mean_r2 == max(trial.mean_r2 for trial in trials) > 0.7
-    assert PipelineModel.load(last_model_path(spark, f"{tmp_path}/demand_random_search")).stages[-1].getNumTrees == best.trees
+    assert PipelineModel.load(
+        last_model_path(spark, f"{tmp_path}/demand_random_search")
+    ).stages[-1].getNumTrees == best.trees
 
 
 def test_recent_demand_matters_more_than_the_date(spark, trades_folder):
-    shares = {row.feature: row.importance for row in demand.demand_feature_importance(spark, trades_folder, trees=40).collect()}
+    shares = {
+        row.feature: row.importance
+        for row in demand.demand_feature_importance(spark, trades_folder, trees=40).collect()
+    }
     assert sum(shares.values()) == pytest.approx(1)
-    assert shares["mean_7"] + shares["mean_14"] + shares["mean_30"] > shares["weekday"] > shares["day_of_month"] + shares["month"]
+    assert shares["mean_7"] + shares["mean_14"] + shares["mean_30"] > shares["weekday"] > shares[
+        "day_of_month"
+    ] + shares["month"]
 
 
 def exact_silhouettes(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -115,10 +138,13 @@ def test_silhouettes_are_close_to_exact(spark, landmarks, tolerance):
     vectors[0] *= 500
     vectors[-4:] = vectors[-1]
     rows = zip(range(len(labels)), labels.tolist(), vectors.tolist(), strict=True)
-    found = clusters.silhouettes(small_frame(spark, rows, "id bigint, kind int, vector array<double>"), "kind", landmarks)
+    found = clusters.silhouettes(
+        small_frame(spark, rows, "id bigint, kind int, vector array<double>"), "kind", landmarks
+    )
     exact = exact_silhouettes(vectors, labels)
     assert sorted(found.collect()) == [
-        (label, (labels == label).sum(), pytest.approx(exact[labels == label].mean(), abs=tolerance)) for label in range(6)
+        (label, (labels == label).sum(), pytest.approx(exact[labels == label].mean(), abs=tolerance))
+        for label in range(6)
     ]
 
 
@@ -126,10 +152,21 @@ def test_clusters_have_settled(spark, trades_folder, tmp_path):
     rows = records(clusters.cluster_offers(spark, trades_folder, str(tmp_path)), "vector_id")
     vectors = np.array([row["embedding"] for row in trade_tables()["text_vectors"]], np.float32).astype(float)
     labels = np.array([row["cluster"] for row in rows])
-    distances = np.array([np.linalg.norm(vectors - vectors[labels == label].mean(axis=0), axis=1) for label in range(10)])
+    distances = np.array(
+        [np.linalg.norm(vectors - vectors[labels == label].mean(axis=0), axis=1) for label in range(10)]
+    )
     assert [row["distance"] for row in rows] == pytest.approx(distances.min(axis=0))
-    assert Counter(row["cluster"] for row in rows if row["is_example"]) == {label: min(n, 3) for label, n in Counter(labels).items()}
-    assert last_run(spark, f"{tmp_path}/offer_clusters")["silhouette"] == pytest.approx(exact_silhouettes(vectors, labels).mean())
+    assert Counter(row["cluster"] for row in rows if row["is_example"]) == {
+        label: min(n, 3) for label, n in Counter(labels).items()
+    }
+    assert last_run(spark, f"{tmp_path}/offer_clusters")["silhouette"] == pytest.approx(
+        exact_silhouettes(vectors, labels).mean()
+    )
+
+
+def test_no_cluster_is_empty_among_many_copies(spark):
+    rows = spark.range(2000).selectExpr("id", "array(if(id < 9, pow(10, id), 0), 1D) as vector")
+    assert clusters.with_cluster(rows, 10).select("cluster").distinct().count() == 10
 
 
 def test_topics_are_the_trades_and_cover_offers_without_a_vector(spark, trades_folder):

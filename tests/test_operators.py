@@ -24,7 +24,9 @@ from tests.support import assert_same_rows, records
 def skewed(shuffling):
     """Two thirds of the rows share a key, and some keys and values are null."""
     return shuffling.range(3000).selectExpr(
-        "id", "if(id % 3 > 0, 0, nullif(id % 7, 1)) key", "if(key = 2, null, nullif(pmod(hash(id), 500), 3)) value"
+        "id",
+        "if(id % 3 > 0, 0, nullif(id % 7, 1)) as key",
+        "if(key = 2, null, nullif(pmod(hash(id), 500), 3)) as value",
     )
 
 
@@ -47,7 +49,9 @@ def test_a_hot_group_is_cut_into_even_slices(skewed):
 
 def test_numbering_equals_a_window(skewed):
     order, group = [F.desc("value"), "id"], Window.partitionBy("key")
-    expected = skewed.withColumns({"rank": F.row_number().over(group.orderBy(*order)), "total": F.sum("value").over(group)})
+    expected = skewed.withColumns(
+        {"rank": F.row_number().over(group.orderBy(*order)), "total": F.sum("value").over(group)}
+    )
     assert_same_rows(numbered(skewed, order, ["key"], totals={"total": F.col("value")}), expected)
 
 
@@ -68,7 +72,9 @@ def test_summaries_equal_numpy(skewed):
         assert found.last == max(row.id for row in group)
         measures = [found.minimum, found.q1, found.median, found.q3, found.maximum, found.mean, found.std]
         if values:
-            assert measures == pytest.approx([*np.quantile(values, np.arange(5) / 4), np.mean(values), np.std(values, ddof=1)])
+            assert measures == pytest.approx(
+                [*np.quantile(values, np.arange(5) / 4), np.mean(values), np.std(values, ddof=1)]
+            )
         else:
             assert measures == [None] * 7
 
@@ -123,12 +129,16 @@ def scattered(seed: int, count: int, spread: float) -> list[tuple[float, float]]
     draw = random.Random(seed)
     points = []
     for lat, lon, width in draw.choices([(45, 1, spread), (0, 0, spread), (-16, 180, spread), (90, 0, 180)], k=count):
-        points.append((min(lat + draw.uniform(-spread, spread), 90.0), (lon + draw.uniform(-width, width) + 180) % 360 - 180))
+        points.append(
+            (min(lat + draw.uniform(-spread, spread), 90.0), (lon + draw.uniform(-width, width) + 180) % 360 - 180)
+        )
     return points
 
 
 def located(spark, points, key: str, name: str):
-    rows = small_frame(spark, [(index, *pair) for index, pair in enumerate(points)], f"{key} int, latitude double, longitude double")
+    rows = small_frame(
+        spark, [(index, *pair) for index, pair in enumerate(points)], f"{key} int, latitude double, longitude double"
+    )
     return rows.select(key, point().alias(name))
 
 
@@ -137,7 +147,9 @@ def test_radius_join_misses_no_pair(request, session):
     spark = request.getfixturevalue(session)
     rows, places = scattered(1, 300, 0.3), scattered(2, 300, 0.3)
     pairs = radius_join(located(spark, rows, "row", "point"), located(spark, places, "id", "place"), 10, "row")
-    expected = {(i, j): haversine(a, b) for i, a in enumerate(rows) for j, b in enumerate(places) if haversine(a, b) < 10}
+    expected = {
+        (i, j): haversine(a, b) for i, a in enumerate(rows) for j, b in enumerate(places) if haversine(a, b) < 10
+    }
     assert len(expected) > 1000
     assert {(pair.row, pair.id): pair.distance_km for pair in pairs.collect()} == pytest.approx(expected)
 

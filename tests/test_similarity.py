@@ -10,8 +10,9 @@ from offerloom.operators import tiles
 from offerloom.operators.cells import COSINE, Space
 from offerloom.operators.neighbours import NeighbourIndex, approximate_nearest, similar_pairs
 from offerloom.similarity import matcher, projection
+from offerloom.similarity.encoder_search import encoder_grid_search
 from offerloom.similarity.encoders import ModelEncoder, TfidfEncoder
-from offerloom.similarity.evaluation import matcher_random_search
+from offerloom.similarity.evaluation import matcher_random_search, matching_quality
 from offerloom.sources.inputs import small_frame
 from tests.support import records, run_sql
 
@@ -74,6 +75,19 @@ def test_approximate_neighbours_do_not_depend_on_partitioning(spark):
     np.testing.assert_array_equal(first, second)
 
 
+def test_exact_search_skips_most_cells_of_clustered_items(spark):
+    index = NeighbourIndex(vector_frame(spark, clustered(1000, 1)), cell_size=25)
+    assert index.routed(vector_frame(spark, clustered(100, 2)), 3).count() < 100 * 40 / 3
+
+
+def test_the_quality_score_is_exact_although_cells_are_skipped(spark):
+    candidates, offers = (np.tile(clustered(count, count), 8) for count in (60, 500))
+    scores = unit_rows(candidates) @ unit_rows(offers).T
+    found = matching_quality(vector_frame(spark, candidates), vector_frame(spark, offers), cell_size=15).first()
+    expected = [scores.max(axis=1).mean(), scores.std(axis=1).mean(), (scores > 0.7).mean()]
+    assert [found.mean_best, found.diversity, found.coverage] == pytest.approx(expected)
+
+
 def usable(folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = run_sql(f"{definition('usable_vectors')} order by vector_id", folder).to_pydict()
     return np.array(rows["vector_id"]), np.array(rows["kind"]), np.array(rows["vector"])
@@ -100,7 +114,9 @@ def test_reduction_keeps_the_directions_of_largest_variance(spark, odd_folder):
     np.testing.assert_allclose(np.abs([row["reduced"] for row in rows]), np.abs(expected), atol=1e-8)
     assert rows[0]["explained_variance"] == pytest.approx((strengths[:6] ** 2).sum() / (strengths**2).sum())
     whole = projection.reduce_dimensions(spark, odd_folder).first()
-    assert (whole.components, len(whole.reduced), whole.explained_variance) == (len(offers), len(offers), pytest.approx(1))
+    assert (whole.components, len(whole.reduced), whole.explained_variance) == (
+        len(offers), len(offers), pytest.approx(1)
+    )
 
     scores = unit_rows(expected[kinds == "candidate"]) @ unit_rows(expected[kinds == "offer"]).T
     best = records(projection.reduced_top_offers(spark, odd_folder, 6, k=1), "candidate_vector")
@@ -132,7 +148,9 @@ def test_embeddings_put_offers_of_one_trade_together(spark, trades_folder):
 
 
 def test_the_caller_can_supply_the_encoder(spark, trades_folder):
-    encoder = ModelEncoder(lambda: lambda texts: np.array([[3, 4 if len(texts) <= 5 else 0] for _ in texts]), batch_size=5)
+    encoder = ModelEncoder(
+        lambda: lambda texts: np.array([[3, 4 if len(texts) <= 5 else 0] for _ in texts]), batch_size=5
+    )
     (embedding,) = matcher.embed_texts(spark, trades_folder, encoder=encoder).select("embedding").distinct().collect()
     assert embedding[0] == pytest.approx([0.6, 0.8])
 
@@ -149,13 +167,20 @@ def test_a_reloaded_matcher_ignores_case_accents_and_unknown_words(spark, tmp_pa
 
 def test_candidates_get_offers_of_the_trade_they_wish(spark, trades_folder):
     matches = matcher.match_candidates_by_text(spark, trades_folder).collect()
-    assert sorted((match.id_candidat, match.rank) for match in matches) == [(c, r) for c in range(8) for r in range(1, 6)]
+    assert sorted((match.id_candidat, match.rank) for match in matches) == [
+        (c, r) for c in range(8) for r in range(1, 6)
+    ]
     assert all(match.offer_id % 4 == match.id_candidat % 4 for match in matches)
 
 
 def test_the_encoder_search_prefers_an_encoder_that_can_tell_trades_apart(spark, trades_folder):
     encoders = {"blind": TfidfEncoder(dimensions=1), "sighted": TfidfEncoder()}
-    points = matcher.encoder_grid_search(spark, trades_folder, encoders=encoders, ks=[3], thresholds=[0.1, 1.5], folds=2).collect()
+    points = (
+        encoder_grid_search(spark, trades_folder, encoders=encoders, ks=[3], thresholds=[0.1, 1.5], folds=2)
+        .collect()
+    )
     assert len(points) == 2 * 2 * 2
     (best,) = (point for point in points if point.is_best)
-    assert (best.encoder, best.threshold, best.precision, best.served_share) == ("sighted", 0.1, 1, pytest.approx(8 / 9))
+    assert (best.encoder, best.threshold, best.precision, best.served_share) == (
+        "sighted", 0.1, 1, pytest.approx(8 / 9)
+    )

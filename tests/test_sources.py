@@ -20,7 +20,9 @@ from tests.support import assert_same_rows, utc
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table")).replace(small_frame(spark, [(1, "a"), (2, "b")], "id int, name string"))
+    return Table(spark, str(tmp_path / "table")).replace(
+        small_frame(spark, [(1, "a"), (2, "b")], "id int, name string")
+    )
 
 
 def batch(table, *rows, schema="id int, name string"):
@@ -43,7 +45,7 @@ def test_later_changes_win_and_earlier_reads_stay_valid(table):
 
 def test_a_failed_change_leaves_rows_and_progress_as_they_were(table):
     table.append(batch(table), {"step": 1})
-    failing = table.spark.range(5).selectExpr("int(id) id", "if(id = 4, string(raise_error('lost')), 'x') name")
+    failing = table.spark.range(5).selectExpr("int(id) as id", "if(id = 4, string(raise_error('lost')), 'x') as name")
     with pytest.raises(PySparkException, match="lost"):
         table.upsert(failing, ["id"], progress={"step": 2})
     assert (content(table), table.progress()) == ([(1, "a"), (2, "b")], {"step": 1})
@@ -96,7 +98,10 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts, gzip):
 
 def test_typed_values_survive_csv(spark, tmp_path):
     schema = "at timestamp, ids array<bigint>, score decimal(18,17), ratio double, flag boolean"
-    values = [(utc("2025-03-09T10:30:00.000001"), [1, None], Decimal("1E-17"), 1e-7, False), (None, [], None, None, None)]
+    values = [
+        (utc("2025-03-09T10:30:00.000001"), [1, None], Decimal("1E-17"), 1e-7, False),
+        (None, [], None, None, None),
+    ]
     rows = small_frame(spark, [*values, (None,) * 5], schema)
     write_csv(rows, f"{tmp_path}/rows.csv")
     assert_same_rows(read_file(spark, f"{tmp_path}/rows.csv", schema), rows)

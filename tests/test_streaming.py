@@ -13,6 +13,7 @@ from offerloom.sources.tables import Table
 from offerloom.streaming import offers as streams
 from offerloom.streaming.batches import arriving_files, run_available
 from offerloom.streaming.changes import keep_offers_current
+from offerloom.streaming.follow import follow_inbox
 from offerloom.streaming.matches import answer_candidates
 from offerloom.warehouse.fact import Dimensions, current_fact
 from tests.odd_rows import odd_tables
@@ -58,11 +59,17 @@ def stream(spark, tmp_path) -> Callable[[str, Sequence[list[dict]], Callable], T
 def test_bronze_gets_every_row_exactly_once(odd_folder, stream):
     offers = odd_tables()["raw_offre"]
     bronze = stream("raw_offre", [offers[0::3], offers[1::3], offers[2::3]], streams.append_to_bronze)
-    assert_same_rows(bronze.read(), run_sql("select *, date_extraction::date as extraction_day from raw_offre", odd_folder))
+    assert_same_rows(
+        bronze.read(), run_sql("select *, date_extraction::date as extraction_day from raw_offre", odd_folder)
+    )
 
 
 def test_an_id_is_passed_on_only_the_first_time(stream):
-    batches = [[(2, "a"), (1, "a"), (1, "a"), (3, None)], [(4, "a"), (5, "b"), (6, "A")], [(1, "a"), (7, "b"), (8, "c")]]
+    batches = [
+        [(2, "a"), (1, "a"), (1, "a"), (3, None)],
+        [(4, "a"), (5, "b"), (6, "A")],
+        [(1, "a"), (7, "b"), (8, "c")],
+    ]
     rows = [[{"arrival_id": number, "id": name} for number, name in batch] for batch in batches]
     passed = stream("feed_b", rows, streams.pass_first_arrivals).read()
     assert sorted(passed.select("arrival_id", "id").collect()) == [(1, "a"), (5, "b"), (6, "A"), (8, "c")]
@@ -103,5 +110,15 @@ def test_each_arriving_candidate_is_answered_once(spark, odd_folder, stream):
     vectors = odd_tables()["text_vectors"]
     stream_job = partial(answer_candidates, vectors=load(spark, odd_folder, "text_vectors"))
     answers = stream("text_vectors", [vectors[::2], vectors[1::2]], stream_job).read()
-    best = f"select * exclude rank, similarity >= 0.75 as is_match from ({definition('ranked_similarities')}) where rank = 1"
+    ranked = definition("ranked_similarities")
+    best = f"select * exclude rank, similarity >= 0.75 as is_match from ({ranked}) where rank = 1"
     assert_same_rows(answers, run_sql(best, odd_folder))
+
+
+def test_an_inbox_is_followed_from_its_checkpoint(spark, tmp_path):
+    offers = odd_tables()["raw_offre"]
+    for delivered in (10, 20):
+        frame(
+            spark, "raw_offre", offers[delivered - 10 : delivered]
+        ).write.parquet(f"{tmp_path}/inbox/raw_offre/{delivered}")
+        assert follow_inbox(spark, str(tmp_path), str(tmp_path)).count() == delivered

@@ -7,19 +7,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerloom.definitions import definition
-from offerloom.plans.warehouse import MODELS, BuildFailed, Model, build_models, warehouse_build
+from offerloom.plans.daily import daily_warehouse_refresh
+from offerloom.plans.warehouse import MODELS, BuildFailed, Model, build_models, one_big_table, warehouse_build
+from offerloom.serving.search import search_offers
+from offerloom.sources.inputs import PRODUCED, load
 from offerloom.sources.tables import Table
 from offerloom.warehouse import candidates, nomenclature
 from offerloom.warehouse.fact import build_offer_fact, link_offer_skills
-from tests.odd_rows import EXTRACTIONS
-from tests.support import assert_same_rows, csv_records, frame, latest, run_sql
+from tests.odd_rows import EXTRACTIONS, odd_tables
+from tests.support import assert_same_rows, csv_records, frame, latest, records, run_sql, write_tables
 
 DAYS = [instant.date() for instant in EXTRACTIONS]
 
 
 def test_a_run_takes_only_its_days_and_their_order_does_not_matter(spark, odd_folder, tmp_path):
     fact = build_offer_fact(spark, odd_folder, str(tmp_path), runs=[date(2025, 4, 1)])
-    of_the_day = run_sql("select distinct id_local from raw_offre where date_extraction::date = '2025-04-01'", odd_folder)
+    of_the_day = run_sql(
+        "select distinct id_local from raw_offre where date_extraction::date = '2025-04-01'", odd_folder
+    )
     assert_same_rows(fact.select("id_local"), of_the_day)
     fact = build_offer_fact(spark, odd_folder, str(tmp_path), runs=[[*DAYS[:3], DAYS[4]]])
     assert_same_rows(fact, run_sql(definition("build_offer_fact"), odd_folder))
@@ -38,6 +43,26 @@ def test_every_stored_model_is_right_after_a_second_build(spark, odd_folder, tmp
         assert_same_rows(stored.drop("recency"), run_sql(definition(model.name), odd_folder))
 
 
+def test_one_folder_takes_the_feeds_all_the_way_to_search(spark, tmp_path):
+    tables = {name: rows for name, rows in odd_tables().items() if name not in PRODUCED}
+    lake = str(tmp_path)
+    for name, rows in tables.items():
+        frame(spark, name, rows).coalesce(1).write.parquet(f"{lake}/{name}.parquet")
+    daily_warehouse_refresh(spark, lake, lake, date(2025, 7, 1))
+    fact = daily_warehouse_refresh(spark, lake, lake)
+
+    lines = records(load(spark, lake, "raw_offre"), "id_offre")
+    delivered = write_tables(tmp_path / "delivered", **tables, raw_offre=lines)
+    ingested = run_sql(definition("daily_offer_ingest"), delivered)
+    assert [line["id_offre"] for line in lines] == list(range(1, ingested.num_rows + 1))
+    assert_same_rows(fact, run_sql(definition("build_offer_fact"), delivered))
+
+    published = one_big_table(spark, lake, lake)
+    assert len(csv_records(latest(spark, tmp_path / "exports/one_big_table"))) == fact.count()
+    found = search_offers(spark, lake, ["TÉLÉTRAVAIL"], (), (), location=None)
+    assert found.count() == published.where("description like '%télétravail%'").count() > 0
+
+
 def test_a_model_is_skipped_if_its_input_failed(spark, tmp_path):
     models = [
         Model("after_broken", "gold", ["broken"], lambda rows: rows),
@@ -48,12 +73,19 @@ def test_a_model_is_skipped_if_its_input_failed(spark, tmp_path):
     with pytest.raises(BuildFailed) as failure:
         build_models(spark, {"source": spark.range(2)}, str(tmp_path), models)
     assert (list(failure.value.failed), failure.value.skipped) == (["broken"], ["after_broken"])
-    assert [Table(spark, f"{tmp_path}/{model.layer}/{model.name}").exists() for model in models] == [False, True, False, True]
+    assert [Table(spark, f"{tmp_path}/{model.layer}/{model.name}").exists() for model in models] == [
+        False,
+        True,
+        False,
+        True,
+    ]
 
 
 def test_one_candidates_combinations_are_spread_over_tasks(spark):
     wishes = {"id_competence": list(range(20)), "id_metier": [1, 1, None], "id_domaine": [7, 8]}
-    rows = candidates.wish_combinations(frame(spark, "raw_candidat", [{"id_candidat": 1, "id_lieu": [], **wishes}]), chunk=7)
+    rows = candidates.wish_combinations(
+        frame(spark, "raw_candidat", [{"id_candidat": 1, "id_lieu": [], **wishes}]), chunk=7
+    )
     assert sorted(map(repr, map(tuple, rows.select(*wishes).collect()))) == sorted(map(repr, product(*wishes.values())))
     assert rows.select(F.spark_partition_id()).distinct().count() > 3
 
@@ -72,5 +104,7 @@ def test_candidate_exports_hold_the_stored_rows_once(spark, odd_folder, tmp_path
 def test_job_codes_are_exported_with_gap_free_ids(spark, odd_folder, tmp_path):
     titles = nomenclature.build_job_titles(spark, odd_folder, str(tmp_path)).collect()
     assert {title.libelle_search for title in titles} == {"Monteur en cycles / motos", "Foreur"}
-    codes = sorted((int(row["id_rome"]), row["code_rome"]) for row in csv_records(latest(spark, tmp_path / "dim_romecode")))
+    codes = sorted(
+        (int(row["id_rome"]), row["code_rome"]) for row in csv_records(latest(spark, tmp_path / "dim_romecode"))
+    )
     assert codes == list(enumerate(sorted({title.code_rome for title in titles}), 1))

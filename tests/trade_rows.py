@@ -57,11 +57,17 @@ def trade_tables() -> dict[str, list[dict]]:
                         "salary_max": pay + 1_000,
                     }
                 )
-    titles = [{"entry_id": number, "list_name": "metier", "code": "1", "label": TRADES[code][0]} for number, code in enumerate(codes)]
+    titles = [
+        {"entry_id": number, "list_name": "metier", "code": "1", "label": TRADES[code][0]}
+        for number, code in enumerate(codes)
+    ]
     return {
         "offer_catalog": catalog,
         "text_vectors": vectors,
         "raw_offre": offers,
         "ref_lists": [*titles, {"entry_id": 9, "list_name": "stopword", "label": "les"}],
-        "raw_candidat": [*({"id_candidat": number, "id_metier": [number % 4]} for number in range(8)), {"id_candidat": 99}],
+        "raw_candidat": [
+            *({"id_candidat": number, "id_metier": [number % 4]} for number in range(8)),
+            {"id_candidat": 99},
+        ],
     }
