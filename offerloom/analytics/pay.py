@@ -8,7 +8,7 @@ from offerloom.functions import salary
 from offerloom.functions.columns import number_or_null
 from offerloom.matching.place import best_places
 from offerloom.matching.rules import SENIORITY, with_best_entry
-from offerloom.operators.joins import salted_join
+from offerloom.operators.joins import salted_join, with_lookups
 from offerloom.operators.statistics import QUARTILES, stacked, summarize
 from offerloom.registry import job
 from offerloom.session import checkpointed
@@ -87,12 +87,10 @@ def salary_by_region_and_level(spark: SparkSession, data_dir: str) -> DataFrame:
     places, ref_lists = load(spark, data_dir, "dim_lieu"), load(spark, data_dir, "ref_lists")
     # Seniority is read first, so that descriptions are left behind before anything is shuffled.
     levelled = with_best_entry(load(spark, data_dir, "raw_offre", spread=True), ref_lists, SENIORITY)
-    needed = ["id_offre", "id_local", "id_seniorite", "location_name", "latitude", "longitude"]
-    offers = checkpointed(last_created(levelled).select(*needed, salary.yearly_midpoint().alias("pay")))
-    placed = best_places(offers, places, keep=["id_seniorite", "pay"])
+    offers = last_created(levelled).withColumn("pay", salary.yearly_midpoint())
     levels = entries(ref_lists, "seniorite").selectExpr("entry_id as id_seniorite", "label as type_seniorite")
-    for lookup in (places.select("id_lieu", "region"), levels):
-        placed = salted_join(placed, lookup, lookup.columns[:1], "left", "id_offre")
+    placed = best_places(offers, places, keep=["id_seniorite", "pay"])
+    placed = with_lookups(placed, [places.select("id_lieu", "region"), levels], "id_offre")
     groups = ["region", "type_seniorite"]
     return summarize(placed.fillna(UNLABELLED, groups), groups, F.col("pay")).selectExpr(
         *groups, "rows as offers", "n as salaried", "mean as mean_salary", "median as median_salary"

@@ -1,5 +1,7 @@
 """Both feeds in the common offer schema: normalising, cleaning and accounting for every record."""
 
+from types import ModuleType
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -9,7 +11,7 @@ from offerloom.functions.text import squeezed
 from offerloom.ingest import feed_a, feed_b
 from offerloom.operators.ranking import first_per_key
 from offerloom.registry import job
-from offerloom.session import checkpointed, output_folder
+from offerloom.session import output_folder
 from offerloom.sources.inputs import load, load_arrivals
 from offerloom.sources.tables import Table
 
@@ -29,8 +31,8 @@ HIGHEST_PLAUSIBLE_SALARY = 1_000_000
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    """The validated arrivals that can't be used, as they came, with the reason."""
-    return records.where("rejection is not null").drop("record")
+    """The validated arrivals that can't be used, each once and as it came, with the reason."""
+    return records.where("rejection is not null").drop("record").dropDuplicates(["arrival_id"])
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -94,10 +96,10 @@ def quality_report(offers: DataFrame) -> DataFrame:
     )
 
 
-def _setting_rejects_aside(records: DataFrame, path: str) -> DataFrame:
-    records = checkpointed(records)
-    Table(records.sparkSession, path).replace(rejected(records))
-    return records
+def _normalize(spark: SparkSession, data_dir: str, feed: ModuleType, out_dir: str | None) -> DataFrame:
+    rejects = Table(spark, f"{output_folder(spark, 'ingest', out_dir)}/rejected/{feed.SOURCE}")
+    rejects.replace(rejected(feed.validated(load(spark, data_dir, feed.SOURCE))))
+    return accepted(feed.normalized(feed.validated(load_arrivals(spark, data_dir, feed.SOURCE))))
 
 
 @job
@@ -106,9 +108,7 @@ def normalize_feed_a(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Records that aren't a JSON object with an id and a title are kept in ``rejected/feed_a``.
     """
-    records = feed_a.validated(load_arrivals(spark, data_dir, "feed_a"))
-    records = _setting_rejects_aside(records, f"{output_folder(spark, 'ingest', out_dir)}/rejected/feed_a")
-    return accepted(feed_a.normalized(records))
+    return _normalize(spark, data_dir, feed_a, out_dir)
 
 
 @job
@@ -117,9 +117,7 @@ def normalize_feed_b(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Records without an id, a title or one of their dates are kept in ``rejected/feed_b``.
     """
-    records = feed_b.validated(load_arrivals(spark, data_dir, "feed_b"))
-    records = _setting_rejects_aside(records, f"{output_folder(spark, 'ingest', out_dir)}/rejected/feed_b")
-    return accepted(feed_b.normalized(records))
+    return _normalize(spark, data_dir, feed_b, out_dir)
 
 
 @job

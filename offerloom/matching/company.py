@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions.columns import null_if_empty
-from offerloom.operators.joins import salted_join
+from offerloom.operators.joins import with_lookups
 from offerloom.operators.ranking import first_per_key
 from offerloom.registry import job
 from offerloom.sources.inputs import load
@@ -40,10 +40,8 @@ def preferred_companies(register: DataFrame) -> list[DataFrame]:
 
 def resolve_companies(offers: DataFrame, preferred: Sequence[DataFrame]) -> DataFrame:
     """Each offer's company among the ``preferred`` ones: that of its name, or else that of its first word."""
-    matched = offers.select("id_offre", "id_local", *_name_keys("company_name"))
-    for companies in preferred:
-        matched = salted_join(matched, companies, companies.columns[:1], "left", "id_offre")
-    return matched.selectExpr(
+    keyed = offers.select("id_offre", "id_local", *_name_keys("company_name"))
+    return with_lookups(keyed, preferred, "id_offre").selectExpr(
         "id_offre",
         "id_local",
         "coalesce(by_whole_name, by_first_word).siren as id_entreprise",

@@ -26,10 +26,10 @@ from offerloom.sources.inputs import load, small_frame
 
 POINT = ["code_rome", "day"]
 
-# The forecast's features: the code's recent level in thirds of a doubling, and the kind of day
+# The forecast's features: the code's recent level in halves of a doubling, and the kind of day
 # (0 for a working day, 1 for Saturday, 2 for Sunday).
 FORECAST_FEATURES = {
-    "level": f"coalesce(round(3 * log2({earlier_mean(30)})), -1)",
+    "level": f"coalesce(round(2 * log2({earlier_mean(30)})), -1)",
     "day_kind": "greatest(weekday(day) - 4, 0)",
 }
 CANDIDATE_FEATURES = {

@@ -4,7 +4,6 @@ Points are placed in a grid of cubes around the Earth's centre. Unlike a grid of
 seam at longitude 180 and doesn't shrink towards the poles.
 """
 
-import math
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -16,12 +15,22 @@ from offerloom.operators.joins import salted_join
 PATCH_KM = 100.0
 SLACK_KM = 1e-3
 NO_CUBE = 2**62
+AXES = "xyz"
+# The straight line through the Earth: cheap, never longer than the way over it, and in the same order.
+CHORD_KM = "sqrt(pow(_point_x - _place_x, 2) + pow(_point_y - _place_y, 2) + pow(_point_z - _place_z, 2))"
 
 
-def _cube(point: str, side: float, shift: float = 0.0) -> tuple[str, int]:
-    """SQL for the number of the cube that holds a shifted point, and the cubes per axis."""
+def _with_position(rows: DataFrame, name: str) -> DataFrame:
+    """Add the Cartesian coordinates of the point column ``name``."""
+    return rows.selectExpr(
+        "*", *(f"{sql} as _{name}_{axis}" for axis, sql in zip(AXES, cartesian_km(name), strict=True))
+    )
+
+
+def _cube(name: str, side: float, shift: float = 0.0) -> tuple[str, int]:
+    """SQL for the number of the cube that holds a shifted position, and the cubes per axis."""
     width = int(2 * EARTH_RADIUS_KM / side) + 4
-    x, y, z = (f"floor(({axis} + {shift}D) / {side}D)" for axis in cartesian_km(point))
+    x, y, z = (f"floor((_{name}_{axis} + {shift}D) / {side}D)" for axis in AXES)
     # A key that can't be null spares Spark a second evaluation of the trigonometry in a null check.
     return f"coalesce(({x} * {width} + {y}) * {width} + {z}, {NO_CUBE})", width
 
@@ -36,17 +45,15 @@ def radius_join(rows: DataFrame, places: DataFrame, radius_km: float, key: str,
     corner, width = _cube("place", 2 * reach, -reach)
     steps = ", ".join(f"{(x * width + y) * width + z}L" for x, y, z in product((0, 1), repeat=3))
     surroundings = (
-        places.where("place is not null")
-        .selectExpr("*", f"{corner} as _corner")
+        _with_position(places.where("place is not null"), "place")
         .selectExpr("*", f"explode(array({steps})) as _step")
-        .selectExpr(*places.columns, "_corner + _step as _cube")
+        .selectExpr("*", f"{corner} + _step as _cube")
     )
-    located = rows.selectExpr("*", f"{_cube('point', 2 * reach)[0]} as _cube")
-    # Latitudes alone rule out most of a cube before any trigonometry.
-    in_band = F.expr(f"abs(point.lat - place.lat) < {math.degrees(reach / EARTH_RADIUS_KM)}D")
+    located = _with_position(rows, "point").selectExpr("*", f"{_cube('point', 2 * reach)[0]} as _cube")
     distance = haversine_km("point", "place")
-    pairs = salted_join(located, surroundings, ["_cube"], how, key, where=F.when(in_band, distance < radius_km))
-    return pairs.drop("_cube").withColumn("distance_km", distance)
+    is_close = F.when(F.expr(CHORD_KM) < reach, distance < radius_km)
+    pairs = salted_join(located, surroundings, ["_cube"], how, key, where=is_close)
+    return pairs.select(*rows.columns, *places.columns, distance.alias("distance_km"))
 
 
 def nearest_candidates(rows: DataFrame, places: DataFrame, on: str, key: str, always: str = "false") -> DataFrame:
@@ -57,26 +64,22 @@ def nearest_candidates(rows: DataFrame, places: DataFrame, on: str, key: str, al
     names a whole country meets its patches and a few of its places. Every place tied for nearest
     to a ``key`` is kept, however far away it is.
     """
-    axes = list(zip("xyz", cartesian_km("place"), cartesian_km("point"), strict=True))
-    members = places.where(f"{always} or place is not null").selectExpr(
-        "*",
-        f"if({always}, {NO_CUBE}, {_cube('place', PATCH_KM)[0]}) as _patch",
-        *(f"{sql} as _member_{axis}" for axis, sql, _ in axes),
-    )
+    members = _with_position(places.where(f"{always} or place is not null"), "place")
+    members = members.selectExpr("*", f"if({always}, {NO_CUBE}, {_cube('place', PATCH_KM)[0]}) as _patch")
     patches = members.groupBy(on, "_patch").agg(
-        *(F.expr(f"{end}(_member_{axis}) as _{end}_{axis}") for axis in "xyz" for end in ("min", "max")),
-        *(F.expr(f"min_by(_member_{axis}, xxhash64(place)) as _member_{axis}") for axis in "xyz"),
+        *(F.expr(f"{end}(_place_{axis}) as _{end}_{axis}") for axis in AXES for end in ("min", "max")),
+        *(F.expr(f"min_by(_place_{axis}, xxhash64(place)) as _place_{axis}") for axis in AXES),
     )
-    to_box = " + ".join(f"pow(greatest(_min_{axis} - _{axis}, _{axis} - _max_{axis}, 0), 2)" for axis in "xyz")
-    to_member = " + ".join(f"pow(_member_{axis} - _{axis}, 2)" for axis in "xyz")
+    gaps = (f"greatest(_min_{axis} - _point_{axis}, _point_{axis} - _max_{axis}, 0)" for axis in AXES)
+    to_box = f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)})"
 
-    positioned = rows.selectExpr("*", *(f"{sql} as _{axis}" for axis, _, sql in axes))
+    located = _with_position(rows, "point")
     opened = (
-        salted_join(positioned, patches, [on], "inner", key)
-        .selectExpr(*positioned.columns, "_patch", f"sqrt({to_box}) as _at_least", f"sqrt({to_member}) as _to_member")
-        .selectExpr("*", f"min(_to_member) over (partition by {key}) as _at_most")
-        .where(f"_patch = {NO_CUBE} or _at_least <= _at_most + {SLACK_KM}D")
+        salted_join(located, patches, [on], "inner", key)
+        .selectExpr(*located.columns, "_patch", f"{to_box} as _at_least", f"{CHORD_KM} as _to_representative")
+        .selectExpr("*", f"min(_to_representative) over (partition by {key}) + {SLACK_KM}D as _at_most")
+        .where(f"_patch = {NO_CUBE} or _at_least <= _at_most")
     )
-    pairs = salted_join(opened.drop("_at_least", "_to_member"), members, [on, "_patch"], "inner", key)
-    close = pairs.where(f"_patch = {NO_CUBE} or sqrt({to_member}) <= _at_most + {SLACK_KM}D")
+    pairs = salted_join(opened, members, [on, "_patch"], "inner", key)
+    close = pairs.where(f"_patch = {NO_CUBE} or {CHORD_KM} <= _at_most")
     return close.select(*rows.columns, *places.drop(on).columns, haversine_km("point", "place").alias("distance_km"))

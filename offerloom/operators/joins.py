@@ -1,6 +1,6 @@
 """Joins that withstand hot keys, and size checks for data that is sent to every executor."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,17 @@ def rows_within(frame: DataFrame, limit: int) -> list[Row] | None:
     return rows if len(rows) <= limit else None
 
 
+def _salting(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str
+) -> tuple[dict[str, Column], DataFrame]:
+    """The salt column that ``rows`` need to join ``lookup``, none if that is small, and the lookup to join."""
+    if fits_broadcast(lookup):
+        return {}, lookup
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salt = {"_salt": F.pmod(F.xxhash64(spread_by), F.lit(salts))}
+    return salt, rows.withColumns(salt).select(*on, *salt).distinct().join(lookup, list(on))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str, where: Column | None = None
 ) -> DataFrame:
@@ -42,17 +53,23 @@ def salted_join(
 
     A small ``lookup`` is left for Spark to broadcast. Otherwise each row is salted by its
     ``spread_by`` column, and a lookup row is copied once per salt that asks for it: a hot key
-    reaches every partition, while a rare key is copied no more often than it occurs.
-    ``where`` is a further condition of the join.
+    reaches every partition, while a rare key is copied no more often than it occurs. Finding those
+    salts reads the keys of ``rows`` a second time. ``where`` is a further condition of the join.
     """
-    keys = list(on)
-    if not fits_broadcast(lookup):
-        salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-        lookup = rows.select(*on, "_salt").distinct().join(lookup, keys)
-        keys = [*on, "_salt"]
+    salt, lookup = _salting(rows, lookup, on, spread_by)
+    rows, keys = rows.withColumns(salt), [*on, *salt]
     if where is None:
-        return rows.join(lookup, keys, how).drop("_salt")
+        return rows.join(lookup, keys, how).drop(*salt)
     copies = {key: f"{key}_wanted" for key in keys}
     equal = [F.col(key) == F.col(copy) for key, copy in copies.items()]
-    return rows.join(lookup.withColumnsRenamed(copies), [*equal, where], how).drop("_salt", *copies.values())
+    return rows.join(lookup.withColumnsRenamed(copies), [*equal, where], how).drop(*salt, *copies.values())
+
+
+def with_lookups(rows: DataFrame, lookups: Iterable[DataFrame], spread_by: str) -> DataFrame:
+    """Left ``salted_join`` to several lookups, each on its first column, which ``rows`` must have."""
+    joined = rows
+    for lookup in lookups:
+        key = lookup.columns[:1]
+        salt, answers = _salting(rows, lookup, key, spread_by)
+        joined = joined.withColumns(salt).join(answers, [*key, *salt], "left").drop(*salt)
+    return joined

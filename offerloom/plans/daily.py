@@ -12,7 +12,7 @@ from offerloom.ingest.loading import append_lines
 from offerloom.ingest.normalize import OFFER_KEY, cleaned_offers, rejected, stacked_offers
 from offerloom.matching.skills import skills_between_spaces
 from offerloom.registry import job
-from offerloom.session import checkpointed, concurrently, output_folder
+from offerloom.session import concurrently, measured, output_folder
 from offerloom.sources.files import export_csv, export_json
 from offerloom.sources.folders import Folder
 from offerloom.sources.inputs import FEEDS, PRODUCED, load
@@ -29,26 +29,24 @@ def ingest(arrivals_a: DataFrame, arrivals_b: DataFrame, folder: str) -> Table:
     holds for a day aren't added again, which makes it safe to repeat a run.
     """
     spark = arrivals_a.sparkSession
+    records_a, records_b = feed_a.validated(arrivals_a), feed_b.validated(arrivals_b)
+    offers = measured(cleaned_offers(stacked_offers(records_a, records_b)))
 
-    def set_rejects_aside(feed, arrivals: DataFrame) -> DataFrame:
-        records = checkpointed(feed.validated(arrivals.dropDuplicates(["arrival_id"])))
-        Table(spark, f"{folder}/rejected/{feed.SOURCE}").append_new(rejected(records), ["arrival_id"])
-        return records
-
-    feeds = [partial(set_rejects_aside, feed_a, arrivals_a), partial(set_rejects_aside, feed_b, arrivals_b)]
-    offers = checkpointed(cleaned_offers(stacked_offers(*concurrently(spark, feeds))))
+    def set_rejects_aside(records: DataFrame, source: str) -> None:
+        Table(spark, f"{folder}/rejected/{source}").append_new(rejected(records), ["arrival_id"])
 
     # Folders are named by copies of the columns, so that each file stays complete on its own.
-    dated = offers.withColumn("run", F.col("run_date"))
+    by_run = offers.withColumn("run", F.col("run_date"))
+    by_source = by_run.withColumn("feed", F.col("source"))
     export = partial(export_csv, expected_rows=offers.count(), gzip=True)
     concurrently(
         spark,
         [
             lambda: export_json(run_documents(run_statistics(offers)), f"{folder}/statistics"),
-            lambda: export(dated, f"{folder}/runs", partition_by=["run"]),
-            lambda: export(
-                dated.withColumn("feed", F.col("source")), f"{folder}/by_source", partition_by=["run", "feed"]
-            ),
+            lambda: export(by_run, f"{folder}/runs", partition_by=["run"]),
+            lambda: export(by_source, f"{folder}/by_source", partition_by=["run", "feed"]),
+            lambda: set_rejects_aside(records_a, feed_a.SOURCE),
+            lambda: set_rejects_aside(records_b, feed_b.SOURCE),
         ],
     )
     return Table(spark, f"{folder}/bronze/offers", partition_by=["run_date"]).append_new(offers, OFFER_KEY)
@@ -63,7 +61,7 @@ def daily_offer_ingest(
     ``run_date`` is a UTC day or a list of days; by default all days are run, in one pass.
     """
     fetched = on_days("fetched_at", run_date)
-    arrivals = (load(spark, data_dir, feed).where(fetched) for feed in FEEDS)
+    arrivals = (load(spark, data_dir, feed, spread=True).where(fetched) for feed in FEEDS)
     return ingest(*arrivals, output_folder(spark, "ingest", out_dir)).read()
 
 

@@ -15,7 +15,7 @@ from offerloom.matching.keys import date_keys, known_job_codes
 from offerloom.matching.place import best_places
 from offerloom.matching.skills import skills_between_spaces
 from offerloom.registry import job
-from offerloom.session import checkpointed, concurrently, measured, output_folder
+from offerloom.session import concurrently, measured, output_folder
 from offerloom.sources.files import export_csv
 from offerloom.sources.inputs import load, small_frame
 from offerloom.sources.tables import Table
@@ -160,7 +160,7 @@ def one_big_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
     dimensions = Dimensions.from_folder(spark, data_dir)
     ref_lists = dimensions.ref_lists
     wide = wide_offers(
-        measured(resolved(checkpointed(last_extracted(load(spark, data_dir, "raw_offre"))), dimensions)),
+        measured(resolved(last_extracted(load(spark, data_dir, "raw_offre")), dimensions)),
         skills_between_spaces(load(spark, data_dir, "raw_offre", spread=True), ref_lists),
         title_links(load(spark, data_dir, "rome_tree"), ref_lists),
         softskill_links(load(spark, data_dir, "raw_softskill"), ref_lists),

@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.operators.ranking import numbered
+from offerloom.operators.ranking import numbered, with_new_ids
 from offerloom.registry import job
-from offerloom.sources.inputs import load
+from offerloom.sources.inputs import entries, load
 
 DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
+LISTED_TABLES = {"offre": "offer_catalog", "lieu": "dim_lieu"}
+
+
+def _check_page(page: int, page_size: int) -> None:
+    if page < 1 or not 1 <= page_size <= MAX_PAGE_SIZE:
+        raise ValueError(f"pages are numbered from 1 and hold from 1 to {MAX_PAGE_SIZE} rows")
 
 
 def navigation(page_size: str | int) -> list[Column]:
@@ -22,8 +28,7 @@ def page_index(ids: DataFrame, page_size: int) -> DataFrame:
 
     With it, any page is a range filter on the id, however deep it lies.
     """
-    if not 1 <= page_size <= MAX_PAGE_SIZE:
-        raise ValueError(f"page_size must be from 1 to {MAX_PAGE_SIZE}")
+    _check_page(1, page_size)
     placed = numbered(ids, ["id"], ["list_name"], totals={"total": F.lit(1)})
     pages = placed.groupBy("list_name", F.expr(f"(rank - 1) div {page_size} + 1").alias("page")).agg(
         F.expr("count(*) as items"),
@@ -34,6 +39,18 @@ def page_index(ids: DataFrame, page_size: int) -> DataFrame:
     return pages.select("*", *navigation(page_size))
 
 
+def page_of(rows: DataFrame, key: str, page: int, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One page of any list in the order of its unique ``key``, with the total and navigation.
+
+    Only the keys are sorted, and the rows before the page never gather in one task.
+    """
+    _check_page(page, page_size)
+    placed, total = with_new_ids(rows.select(key), "place", order=[key])
+    keys = placed.where(F.col("place").between((page - 1) * page_size + 1, page * page_size)).collect()
+    listed = rows.where(F.col(key).isin([row[key] for row in keys])).orderBy(key)
+    return listed.selectExpr("*", f"{page} as page", f"{total}L as total").select("*", *navigation(page_size))
+
+
 def page_after(rows: DataFrame, key: str, last_seen: object = None, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """The next rows in ``key`` order after the last one seen; the filter reaches the scan."""
     remaining = rows if last_seen is None else rows.where(F.col(key) > last_seen)
@@ -43,10 +60,22 @@ def page_after(rows: DataFrame, key: str, last_seen: object = None, page_size: i
 @job
 def list_pages(spark: SparkSession, data_dir: str, page_size: int = MAX_PAGE_SIZE) -> DataFrame:
     """Cut the offers, the places and every small dimension into pages, with totals and navigation."""
-    ids = (
-        load(spark, data_dir, "offer_catalog")
-        .selectExpr("'offre' as list_name", "id")
-        .union(load(spark, data_dir, "dim_lieu").selectExpr("'lieu'", "id_lieu"))
-        .union(load(spark, data_dir, "ref_lists").selectExpr("'dim_' || list_name", "entry_id"))
-    )
+    ids = load(spark, data_dir, "ref_lists").selectExpr("'dim_' || list_name as list_name", "entry_id as id")
+    for list_name, table in LISTED_TABLES.items():
+        rows = load(spark, data_dir, table)
+        ids = ids.union(rows.select(F.lit(list_name), rows.columns[0]))
     return page_index(ids, page_size)
+
+
+@job
+def browse_list(
+    spark: SparkSession, data_dir: str, list_name: str = "offre", page: int = 1, page_size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
+    """Return the rows of one page of a list, named as in ``list_pages``, with the total and navigation."""
+    if list_name.startswith("dim_"):
+        rows = entries(load(spark, data_dir, "ref_lists"), list_name.removeprefix("dim_"))
+    elif list_name in LISTED_TABLES:
+        rows = load(spark, data_dir, LISTED_TABLES[list_name])
+    else:
+        raise ValueError(f"a list is {', '.join(LISTED_TABLES)}, or dim_ and the name of a small dimension")
+    return page_of(rows, rows.columns[0], page, page_size)

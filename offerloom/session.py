@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,8 @@ def shared_root(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="offerloom-")
-    if not context.getCheckpointDir():
+    in_use = context.getCheckpointDir()
+    if not in_use or urlparse(root).path.strip("./") not in in_use:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 

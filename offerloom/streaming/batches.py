@@ -26,9 +26,11 @@ def into_table(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
+        # The id outlives restarts but not the checkpoint, just like the batch numbers.
+        query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
         done = table.progress().get("batches", {})
-        if number > done.get(checkpoint, -1):
-            apply(batch, {"batches": {**done, checkpoint: number}})
+        if number > done.get(query_id, -1):
+            apply(batch, {"batches": {**done, query_id: number}})
         else:
             # A stateful stream saves its state only when the batch is read to the end.
             batch.write.format("noop").mode("append").save()

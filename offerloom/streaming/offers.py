@@ -27,10 +27,12 @@ def pass_first_arrivals(arrivals: DataFrame, output: Table, checkpoint: str) ->
     forgotten, so the state grows with the ids and belongs in the RocksDB state store.
     """
     rest = [column for column in arrivals.columns if column not in ("id", "arrival_id")]
-    # In a stream, the current timestamp is that of the batch, and the same again on a replay.
-    stamped = arrivals.where("id is not null").withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy("id").agg(F.min(F.struct("batch_time", "arrival_id", *rest)).alias("first"))
-    fresh = seen.where(F.col("first.batch_time") == F.current_timestamp()).select("id", "first.*").drop("batch_time")
+    # In a stream, the current timestamp stands for the batch. An id that has met only one is new.
+    stamped = arrivals.where("id is not null").withColumn("batch", F.current_timestamp())
+    seen = stamped.groupBy("id").agg(
+        F.min(F.struct("arrival_id", *rest)).alias("first"), (F.min("batch") == F.max("batch")).alias("is_new")
+    )
+    fresh = seen.where("is_new").select("id", "first.*")
     return into_table(fresh, output, checkpoint, output.append).outputMode("update")
 
 

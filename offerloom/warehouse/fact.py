@@ -23,6 +23,10 @@ from offerloom.warehouse.calendar import Calendar
 from offerloom.warehouse.versions import last_extracted
 
 OFFER_COLUMNS = ["id_local", "id_offre", "title", "description"]
+MATCHED_COLUMNS = """
+    location_name latitude longitude contract_type contract_duration date_created date_updated
+    company_name experience_required sector code_rome
+""".split()
 DIMENSION_KEYS = """
     id_lieu id_contrat id_date_creation id_date_modification id_entreprise id_seniorite
     id_teletravail id_domaine id_rome
@@ -65,11 +69,12 @@ def _with_local_keys(offers: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def resolved(offers: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Fact rows for the given offer versions, which are read several times.
+    """Fact rows for the given offer versions.
 
     Place, company and domain are resolved on the few columns they need, so that the long texts
     are shuffled only for the final join.
     """
+    offers = measured(offers.select(*OFFER_COLUMNS, *MATCHED_COLUMNS, "recency"))
     keyed, *matches = concurrently(
         offers.sparkSession,
         [
@@ -97,8 +102,7 @@ def upsert_fact(fact: Table, offers: DataFrame, dimensions: Dimensions, progress
 
     The table keeps each row's ``recency``, so batches may come in any order and more than once.
     """
-    versions = checkpointed(not_outdated(offers, fact))
-    fact.upsert(resolved(versions, dimensions), ["id_local"], "append_new_columns", progress)
+    fact.upsert(resolved(not_outdated(offers, fact), dimensions), ["id_local"], "append_new_columns", progress)
 
 
 def current_fact(fact: Table) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerloom.operators.joins import salted_join
+from offerloom.operators.joins import salted_join, with_lookups
 from offerloom.operators.ranking import with_new_ids
 from offerloom.session import measured
 from offerloom.sources import schemas
@@ -64,10 +64,8 @@ def wide_offers(
 
     ids, _ = with_new_ids(fact.select("id_local"), "id", order=["id_local"])
     skills = _listed(skill_links, "id_local", "competence", ref_lists, skill_lists)
-    wide = fact.join(ids, "id_local").join(skills, "id_local", "left")
-    for lookup in [*lookups, measured(by_code)]:
-        wide = salted_join(wide, lookup, lookup.columns[:1], "left", "id")
-
+    wide = with_lookups(fact, [*lookups, measured(by_code)], "id_local")
+    wide = wide.join(ids, "id_local").join(skills, "id_local", "left")
     for event in ("creation", "modification"):
         day = F.nullif(F.col(f"id_date_{event}"), F.lit(UNKNOWN_DAY))
         wide = wide.withColumns({f"{name}_{event}": value for name, value in day_attributes(day).items()})

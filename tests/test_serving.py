@@ -3,7 +3,7 @@
 import pytest
 
 from offerloom.serving.changes import REQUIRED_FIELDS, apply_offer_changes
-from offerloom.serving.paging import page_after
+from offerloom.serving.paging import browse_list, page_after
 from offerloom.serving.search import matching_offers
 from offerloom.sources.inputs import load
 from offerloom.sources.tables import Table
@@ -62,3 +62,11 @@ def test_pages_follow_one_another(spark, odd_folder):
     while page := page_after(catalog, "id", seen[-1] if seen else None, 25).collect():
         seen += [row.id for row in page]
     assert seen == sorted(row.id for row in catalog.collect())
+
+
+def test_any_list_can_be_browsed_to_its_end(spark, odd_folder):
+    last = browse_list(spark, odd_folder, "lieu", 3, 4).select("id_lieu", "total", "pages", "has_next", "has_prev")
+    assert last.collect() == [(9, 9, 3, False, True)]
+    assert browse_list(spark, odd_folder, "dim_teletravail", 2).isEmpty()
+    with pytest.raises(ValueError, match="numbered from 1"):
+        browse_list(spark, odd_folder, page=0)
