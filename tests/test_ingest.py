@@ -56,10 +56,10 @@ def test_bronze_gets_nothing_if_an_export_fails(spark, odd_folder, tmp_path, mon
 
 
 def test_a_restarted_aggregator_backfill_writes_each_offer_once(spark, odd_folder, tmp_path):
-    for periods in (1, 12, 12):
-        offers = collection.collect_feed_a_history(spark, odd_folder, str(tmp_path), periods=periods)
     backfill = collection.Backfill(spark, f"{tmp_path}/feed_a")
-    assert len(backfill.csv_folders()) == 2
+    for periods, steps_so_far in ((1, 1), (12, 3), (12, 3)):
+        offers = collection.collect_feed_a_history(spark, odd_folder, str(tmp_path), periods=periods)
+        assert len(backfill.csv_folders()) == steps_so_far
     assert backfill.checkpoint.progress()["total"] == offers.count()
     assert_same_rows(read_csv(spark, backfill.csv_folders(), offers.schema), offers.replace("", None))
 
