@@ -89,10 +89,7 @@ def bronze_length_report(spark: SparkSession, data_dir: str, limits: Mapping[str
         )
         for name, limit in limits.items()
     }
-    measured = (
-        load(spark, data_dir, "raw_offre")
-        .groupBy("source")
-        .agg(*(value.alias(name) for name, value in measures.items()))
-    )
-    by_column = measured.select("source", stacked({name: F.col(name) for name in limits}, "column_name", "found"))
+    by_source = load(spark, data_dir, "raw_offre").groupBy("source")
+    found = by_source.agg(*(value.alias(name) for name, value in measures.items()))
+    by_column = found.select("source", stacked({name: F.col(name) for name in limits}, "column_name", "found"))
     return by_column.select("source", "column_name", "found.*")

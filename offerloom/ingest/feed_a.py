@@ -33,14 +33,14 @@ def validated(arrivals: DataFrame) -> DataFrame:
     record = F.col("record")
     for name, schema in NESTED_SCHEMAS.items():
         record = record.withField(name, F.from_json(f"record.{name}", schema))
-    judged = parsed.selectExpr(
+    checked = parsed.selectExpr(
         "*",
         """case when record is null then 'not a JSON object'
                 when record.id is null then 'no id'
                 when record.title is null then 'no title'
            end as rejection""",
     )
-    return judged.withColumn("record", record)
+    return checked.withColumn("record", record)
 
 
 def normalized(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerloom.operators.joins import salted_join
-from offerloom.operators.ranking import with_new_ids
+from offerloom.operators.ranking import highest_id, with_new_ids
 from offerloom.registry import job
 from offerloom.session import concurrently, output_folder
 from offerloom.sources import schemas
@@ -107,13 +107,13 @@ def newest_delivery(spark: SparkSession, inbox: str) -> str:
     return f"{inbox}/{max(stamped)[1]}"
 
 
-def _highest_id(table: Table, column: str) -> int:
-    return (table.read().agg(F.max(column)).first()[0] or 0) if table.exists() else 0
+def _last_stored_id(table: Table, column: str) -> int:
+    return highest_id(table.read(), column) if table.exists() else 0
 
 
 def append_lines(bronze: Table, lines: DataFrame, after: int = 0, progress: dict | None = None) -> int:
     """Append offer lines under load numbers above the table's and above ``after``; return their count."""
-    numbered, count = with_new_ids(lines, "id_offre", max(_highest_id(bronze, "id_offre"), after))
+    numbered, count = with_new_ids(lines, "id_offre", max(_last_stored_id(bronze, "id_offre"), after))
     bronze.append(conformed(numbered, schemas.RAW_OFFRE), progress)
     return count
 
@@ -138,7 +138,7 @@ def add_companies(companies: Table, names: DataFrame, is_new: bool) -> int:
     names = names.toDF("company_name").dropna().distinct()
     if companies.exists():
         names = names.join(companies.read(), "company_name", "left_anti")
-    added, count = with_new_ids(names, "id_entreprise", _highest_id(companies, "id_entreprise"))
+    added, count = with_new_ids(names, "id_entreprise", _last_stored_id(companies, "id_entreprise"))
     if count or not companies.exists():
         companies.append(added.withColumn("is_new_company", F.lit(is_new)))
     return count

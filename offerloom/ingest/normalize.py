@@ -98,7 +98,7 @@ def quality_report(offers: DataFrame) -> DataFrame:
 
 def _normalize(spark: SparkSession, data_dir: str, feed: ModuleType, out_dir: str | None) -> DataFrame:
     rejects = Table(spark, f"{output_folder(spark, 'ingest', out_dir)}/rejected/{feed.SOURCE}")
-    rejects.replace(rejected(feed.validated(load(spark, data_dir, feed.SOURCE))))
+    rejects.replace(rejected(feed.validated(load(spark, data_dir, feed.SOURCE, spread=True))))
     return accepted(feed.normalized(feed.validated(load_arrivals(spark, data_dir, feed.SOURCE))))
 
 

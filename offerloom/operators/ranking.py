@@ -47,6 +47,11 @@ def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     return _positioned(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
+def highest_id(rows: DataFrame, name: str = "id") -> int:
+    """The id after which new rows are numbered; 0 if there are no rows."""
+    return rows.agg(F.max(name)).first()[0] or 0
+
+
 def with_new_ids(rows: DataFrame, name: str, after: int = 0, order: Order = ()) -> tuple[DataFrame, int]:
     """Give the rows consecutive ids above ``after``, in ``order`` if given; also return their count.
 

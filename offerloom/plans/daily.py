@@ -11,6 +11,7 @@ from offerloom.ingest import feed_a, feed_b
 from offerloom.ingest.loading import append_lines
 from offerloom.ingest.normalize import OFFER_KEY, cleaned_offers, rejected, stacked_offers
 from offerloom.matching.skills import skills_between_spaces
+from offerloom.operators.ranking import highest_id
 from offerloom.registry import job
 from offerloom.session import concurrently, measured, output_folder
 from offerloom.sources.files import export_csv, export_json
@@ -83,7 +84,7 @@ def daily_warehouse_refresh(
     if bronze.exists():
         lines = lines.join(bronze.read().where(is_of_run), ["id_local", "source", "date_extraction"], "left_anti")
     history = load(spark, data_dir, "raw_offre") if Folder(spark, data_dir).holds("raw_offre.parquet") else None
-    append_lines(bronze, lines, 0 if history is None else history.agg(F.max("id_offre")).first()[0] or 0)
+    append_lines(bronze, lines, 0 if history is None else highest_id(history, "id_offre"))
 
     stored = bronze.read()
     dimensions = Dimensions.from_folder(spark, data_dir, stored if history is None else stored.union(history))

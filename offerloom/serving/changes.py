@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.operators.joins import salted_join
-from offerloom.operators.ranking import with_new_ids
+from offerloom.operators.ranking import highest_id, with_new_ids
 from offerloom.registry import job
 from offerloom.session import concurrently, measured, output_folder
 from offerloom.sources.inputs import load
@@ -31,11 +31,6 @@ class Outcome:
         return catalog.join(touched, "id", "left_anti").unionByName(self.written)
 
 
-def highest_id(catalog: DataFrame) -> int:
-    """The id after which created offers are numbered."""
-    return catalog.agg(F.max("id")).first()[0] or 0
-
-
 def _validated(requests: DataFrame) -> DataFrame:
     complete = " and ".join(f"body.{field} is not null" for field in REQUIRED_FIELDS)
     return requests.where(IS_CHANGE).selectExpr(
@@ -56,7 +51,8 @@ def _edited(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """
     fields = changes.select("body.*").columns
     last_values = (
-        f"max_by(body.{name}, if(verb = 'PUT' or body.{name} is not null, turn, null)) new_{name}" for name in fields
+        f"max_by(body.{name}, if(verb = 'PUT' or body.{name} is not null, turn, null)) as new_{name}"
+        for name in fields
     )
     folded = (
         changes.where("is_valid and verb != 'POST'")
@@ -67,7 +63,7 @@ def _edited(catalog: DataFrame, changes: DataFrame) -> DataFrame:
             *map(F.expr, last_values),
         )
     )
-    final = {name: f"if(is_replaced, new_{name}, coalesce(new_{name}, {name})) {name}" for name in fields}
+    final = {name: f"if(is_replaced, new_{name}, coalesce(new_{name}, {name})) as {name}" for name in fields}
     return catalog.join(folded, "id").selectExpr(*(final.get(name, name) for name in catalog.columns), "deleted_at")
 
 

@@ -1,11 +1,12 @@
 """Published offers close to the places that candidates wish for.
 
-Candidates and offers both crowd into the same towns, so they are never paired. Offers are summed
-into *zones*, the pieces into which the places' circles cut the map, whose number depends on the
-places alone. An offer within reach of several wished places counts for the one of lowest id.
+Candidates and offers both crowd into the same towns, so they are never paired. Places that share
+a point are one *centre*. Offers are summed into *zones*, the pieces into which the centres' circles
+cut the map, whose number depends on the places alone. An offer within reach of several wished
+centres counts for the lowest of them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.geo import point
@@ -13,63 +14,70 @@ from offerloom.matching.place import RADIUS_KM
 from offerloom.operators.geo import radius_join
 from offerloom.operators.joins import salted_join
 from offerloom.registry import job
-from offerloom.session import concurrently, measured
+from offerloom.session import checkpointed, concurrently, measured
 from offerloom.sources.inputs import entries, load
 
 
-def _zones(catalog: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
-    """Offers per place, contract and set of ``lower_places`` that reach them too, with the nearest."""
+def _zones(catalog: DataFrame, centres: DataFrame, radius_km: float) -> DataFrame:
+    """Offers per centre, contract and set of ``lower_centres`` that reach them too, with the nearest."""
     sites = catalog.groupBy(point().alias("point"), "type_contrat").agg(
         F.expr("count(*) as offers"), F.expr("min(id) as id")
     )
-    earlier = "partition by id order by id_lieu rows between unbounded preceding and 1 preceding"
-    pairs = radius_join(sites, places, radius_km, "id").selectExpr(
-        "*", f"collect_list(id_lieu) over ({earlier}) as lower_places"
-    )
-    return pairs.groupBy("id_lieu", "lower_places", "type_contrat").agg(
+    earlier = Window.partitionBy("id").orderBy("centre").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = radius_join(sites, centres, radius_km, "id")
+    pairs = pairs.withColumn("lower_centres", F.collect_list("centre").over(earlier))
+    return pairs.groupBy("centre", "lower_centres", "type_contrat").agg(
         F.expr("sum(offers) as offers"), F.expr("min(struct(distance_km, id)) as nearest")
     )
 
 
-def _wished_places(candidates: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
-    """One row per candidate and wished place, with the lower wished places whose circles overlap it."""
-    centres = places.selectExpr("id_lieu as other", "place as point")
-    overlaps = radius_join(centres, places, 2 * radius_km, "other").where("other < id_lieu")
-    neighbours = measured(overlaps.groupBy("id_lieu").agg(F.expr("sort_array(collect_list(other)) as neighbours")))
-    wished = candidates.selectExpr(
-        "id_candidat", "id_contrat", "id_lieu as wished", "explode(array_distinct(id_lieu)) as id_lieu"
+def _wishes(candidates: DataFrame, places: DataFrame, centres: DataFrame, radius_km: float) -> DataFrame:
+    """One row per candidate and wished centre, with the lower wished centres ``overlapping`` its circle."""
+    others = centres.selectExpr("centre as other", "place as point")
+    overlaps = radius_join(others, centres, 2 * radius_km, "other").where("other < centre")
+    neighbours = measured(overlaps.groupBy("centre").agg(F.expr("sort_array(collect_list(other)) as neighbours")))
+
+    named = candidates.selectExpr("id_candidat", "id_contrat", "explode(id_lieu) as id_lieu")
+    wished = (
+        salted_join(named, places, ["id_lieu"], "inner", "id_candidat")
+        .groupBy("id_candidat", "id_contrat")
+        .agg(F.expr("collect_set(centre) as wished"))
+        .withColumn("centre", F.explode("wished"))
     )
-    return salted_join(wished, neighbours, ["id_lieu"], "left", "id_candidat").selectExpr(
-        "id_candidat", "id_contrat", "id_lieu", "coalesce(array_intersect(neighbours, wished), array()) as overlapping"
+    return salted_join(wished, neighbours, ["centre"], "left", "id_candidat").selectExpr(
+        "id_candidat", "id_contrat", "centre", "coalesce(array_intersect(neighbours, wished), array()) as overlapping"
     )
 
 
+def _areas(wishes: DataFrame, zones: DataFrame, ref_lists: DataFrame) -> DataFrame:
+    """Per contract, the offers that a centre adds to those ``overlapping`` it, and its nearest of all."""
+    situations = wishes.select("centre", "overlapping").distinct()
+    reached = salted_join(situations, zones, ["centre"], "inner", "overlapping")
+    areas = reached.groupBy("centre", "overlapping", "type_contrat").agg(
+        F.expr("sum(if(arrays_overlap(overlapping, lower_centres), 0, offers)) as offers"),
+        F.expr("min(nearest) as nearest"),
+    )
+    contracts = entries(ref_lists, "contrat").groupBy(F.col("label").alias("type_contrat"))
+    return areas.join(contracts.agg(F.expr("collect_list(entry_id) as contract_ids")), "type_contrat", "left")
+
+
 def nearby_offers(
     candidates: DataFrame, catalog: DataFrame, places: DataFrame, ref_lists: DataFrame, radius_km: float = RADIUS_KM
 ) -> DataFrame:
     """For each candidate, the number of suitable offers and the nearest of them."""
-    places = places.select("id_lieu", point().alias("place"))
-    zones, wished = concurrently(
+    places = places.select("id_lieu", point().alias("place")).where("place is not null")
+    places = checkpointed(places.selectExpr("*", "min(id_lieu) over (partition by place) as centre"))
+    centres = places.where("id_lieu = centre").drop("id_lieu")
+    zones, wishes = concurrently(
         candidates.sparkSession,
-        [lambda: measured(_zones(catalog, places, radius_km)), lambda: _wished_places(candidates, places, radius_km)],
-    )
-    situations = wished.select("id_lieu", "overlapping").distinct()
-    areas = (
-        salted_join(situations, zones, ["id_lieu"], "inner", "overlapping")
-        .groupBy("id_lieu", "overlapping", "type_contrat")
-        .agg(
-            F.expr("sum(if(arrays_overlap(overlapping, lower_places), 0, offers)) as offers"),
-            F.expr("min(nearest) as nearest"),
-        )
-    )
-    contracts = (
-        entries(ref_lists, "contrat")
-        .groupBy(F.col("label").alias("type_contrat"))
-        .agg(F.expr("collect_list(entry_id) as ids"))
+        [
+            lambda: measured(_zones(catalog, centres, radius_km)),
+            lambda: checkpointed(_wishes(candidates, places, centres, radius_km)),
+        ],
     )
-    areas = measured(areas.join(contracts, "type_contrat", "left"))
-    suitable = salted_join(wished, areas, ["id_lieu", "overlapping"], "inner", "id_candidat").where(
-        "id_contrat is null or size(id_contrat) = 0 or arrays_overlap(id_contrat, ids)"
+    areas = measured(_areas(wishes, zones, ref_lists))
+    suitable = salted_join(wishes, areas, ["centre", "overlapping"], "inner", "id_candidat").where(
+        "id_contrat is null or size(id_contrat) = 0 or arrays_overlap(id_contrat, contract_ids)"
     )
     totals = suitable.groupBy("id_candidat").agg(F.expr("sum(offers) as offers"), F.expr("min(nearest) as nearest"))
     return candidates.join(totals, "id_candidat", "left").selectExpr(

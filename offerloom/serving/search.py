@@ -12,7 +12,7 @@ from offerloom.operators.phrases import with_phrases
 from offerloom.operators.ranking import sorted_slices
 from offerloom.registry import job
 from offerloom.serving.paging import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, navigation
-from offerloom.session import checkpointed
+from offerloom.session import checkpointed, measured
 from offerloom.sources.inputs import load
 
 # Where the values of each facet are looked for.
@@ -40,6 +40,7 @@ def matching_offers(catalog: DataFrame, facets: Mapping[str, Sequence[str]]) ->
     Values are plain text, found as substrings in any case.
     """
     offers = catalog.withColumn("location", F.expr(LOCATION))
+    # The location goes first, since it alone doesn't read the description.
     for facet in reversed(FACET_COLUMNS):
         values = [value for value in facets.get(facet) or () if value is not None]
         if values or facet == "terms":
@@ -78,52 +79,48 @@ def _found_values(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     return checkpointed(scanned.select("id", *by_facet)).where("size(terms) > 0")
 
 
-def _matches(found: DataFrame, searches: DataFrame) -> DataFrame:
+def _matches(found: DataFrame, searches: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """Each pair of a search and a matching offer once, through the first term that they share."""
-    by_term = searches.selectExpr("*", "explode(wanted.terms) as term")
-    pairs = salted_join(found.selectExpr("*", "explode(terms) as term"), by_term, ["term"], "inner", "id")
-    for facet in list(FACET_COLUMNS)[1:]:
+    offer_terms = found.selectExpr("*", "explode(terms) as term")
+    search_terms = searches.selectExpr("*", "explode(wanted.terms) as term")
+    pairs = salted_join(offer_terms, search_terms, ["term", *also_on], "inner", "id")
+    for facet in sorted(FACET_COLUMNS.keys() - {"terms"}):
         pairs = pairs.where(f"size(wanted.{facet}) = 0 or arrays_overlap(wanted.{facet}, {facet})")
-    return pairs.where("term = array_min(array_intersect(terms, wanted.terms))").select("search_id", "_slice", "id")
+    return pairs.where("size(wanted.terms) = 1 or term = array_min(array_intersect(terms, wanted.terms))")
+
+
+def _ids_on_pages(found: DataFrame, searches: DataFrame, counts: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ``ids`` of each non-empty page. Matches are listed only in the slices that a page overlaps."""
+    pages = pages.selectExpr("*", "(page - 1L) * page_size as skipped")
+    slices = counts.selectExpr("*", "sum(size) over (partition by search_id order by _slice) - size as before")
+    overlapping = slices.join(pages, "search_id").where("before < skipped + page_size and skipped < before + size")
+    needed = measured(overlapping.select("search_id", "_slice", "before").distinct().join(searches, "search_id"))
+
+    placed = _matches(found, needed, also_on=["_slice"]).selectExpr(
+        "search_id", "id", "before + row_number() over (partition by search_id, _slice order by id) as place"
+    )
+    places = pages.selectExpr(*PAGE, "explode(sequence(skipped + 1, skipped + page_size)) as place")
+    return places.join(placed, ["search_id", "place"]).groupBy(*PAGE).agg(F.expr("sort_array(collect_list(id)) as ids"))
 
 
 def answer_searches(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """The total and the requested page of ids for every valid search request.
 
     The catalog's text is read once for all searches together, and a search that recurs is
-    answered once. Matches are counted per range of ids before any shuffle; only the ranges that
-    a requested page falls into are then sorted.
+    answered once. Offers are cut into slices by id, and matches are counted per slice before any
+    shuffle, so a search that matches most offers costs one row per slice.
     """
     asked = checkpointed(_valid_searches(requests))
     searches = asked.select("search_id", "wanted").distinct()
-    matches = _matches(sorted_slices(_found_values(catalog, searches), ["id"]), searches)
-    counts = checkpointed(matches.groupBy("search_id", "_slice").agg(F.expr("count(*) as size")))
-
-    pages = asked.select(*PAGE).distinct().selectExpr("*", "(page - 1L) * page_size as skipped")
-    ranges = counts.selectExpr("*", "sum(size) over (partition by search_id order by _slice) - size as before")
-    overlapping = ranges.join(pages, "search_id").where("before < skipped + page_size and skipped < before + size")
-    placed = matches.join(overlapping.select("search_id", "_slice", "before").distinct(), ["search_id", "_slice"])
-    placed = placed.selectExpr(
-        "search_id", "id", "before + row_number() over (partition by search_id, _slice order by id) as place"
-    )
-    places = pages.selectExpr(*PAGE, "explode(sequence(skipped + 1, skipped + page_size)) as place")
-    listed = (
-        places.join(placed, ["search_id", "place"])
-        .groupBy(*PAGE)
-        .agg(F.expr("sort_array(collect_list(id)) as ids"))
-    )
-
+    found = sorted_slices(_found_values(catalog, searches), ["id"])
+    counts = checkpointed(_matches(found, searches).groupBy("search_id", "_slice").agg(F.expr("count(*) as size")))
     totals = counts.groupBy("search_id").agg(F.expr("sum(size) as total"))
+    listed = _ids_on_pages(found, searches, counts, asked.select(*PAGE).distinct())
+
     answered = salted_join(asked, totals, ["search_id"], "left", "request_id").fillna(0, "total")
     answered = salted_join(answered, listed, PAGE, "left", "request_id")
-    return answered.select(
-        "request_id",
-        "page",
-        "page_size",
-        "total",
-        *navigation("page_size"),
-        F.expr("coalesce(ids, array()) as offer_ids"),
-    )
+    offer_ids = F.expr("coalesce(ids, array()) as offer_ids")
+    return answered.select("request_id", "page", "page_size", "total", *navigation("page_size"), offer_ids)
 
 
 @job

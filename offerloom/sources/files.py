@@ -30,9 +30,10 @@ def _is_nested(field: StructField) -> bool:
     return isinstance(field.dataType, ArrayType | MapType | StructType)
 
 
-def _null_lookalikes(schema: StructType, null: str, found: str, replacement: str) -> dict[str, Column]:
-    """Text that would read as the null token is written with one more backslash in front."""
-    pattern = rf"\A{found}(?=\\*{re.escape(null)}\z)"
+def _null_lookalikes(schema: StructType, null: str, writing: bool) -> dict[str, Column]:
+    """Text that would read as the null token gains a leading backslash when written, and loses it when read."""
+    lookalike = rf"(?=\\*{re.escape(null)}\z)"
+    pattern, replacement = (rf"\A{lookalike}", r"\\") if writing else (rf"\A\\{lookalike}", "")
     texts = [field.name for field in schema if null and isinstance(field.dataType, StringType)]
     return {name: F.regexp_replace(name, pattern, replacement) for name in texts}
 
@@ -48,7 +49,7 @@ def write_csv(
 ) -> None:
     """Write a new folder of CSV files with a header and every field quoted; lists become JSON."""
     nested = {field.name: F.to_json(field.name) for field in rows.schema if _is_nested(field)}
-    rows = rows.withColumns(nested | _null_lookalikes(rows.schema, null, "", r"\\"))
+    rows = rows.withColumns(nested | _null_lookalikes(rows.schema, null, writing=True))
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.options(**{**CSV_DIALECT, **TIMES}, maxRecordsPerFile=ROWS_PER_FILE)
@@ -81,7 +82,7 @@ def read_csv(
         return reader.csv(path, enforceSchema=False)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     flat = StructType()
-    parsed = _null_lookalikes(schema, null, r"\\", "")
+    parsed = _null_lookalikes(schema, null, writing=False)
     for field in schema:
         flat.add(field.name, "string" if _is_nested(field) else field.dataType)
         if _is_nested(field):

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from offerloom.serving.changes import IS_CHANGE, highest_id, outcome_of
+from offerloom.operators.ranking import highest_id
+from offerloom.serving.changes import IS_CHANGE, outcome_of
 from offerloom.session import measured
 from offerloom.sources.tables import Table
 from offerloom.streaming.batches import into_table

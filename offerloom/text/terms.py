@@ -44,13 +44,11 @@ def closest_descriptions(catalog: DataFrame, ref_lists: DataFrame, query: str, t
     counts, vocabulary = term_statistics(catalog, ref_lists)
     typed = small_frame(catalog.sparkSession, [(query,)], "query string")
     asked = Counter(typed.select(plain_words("query")).first()[0])
-    weights = {
-        row.term: asked[row.term] * row.idf for row in vocabulary.where(F.col("term").isin(list(asked))).collect()
-    }
+    known = vocabulary.where(F.col("term").isin(list(asked))).collect()
+    weights = {row.term: asked[row.term] * row.idf for row in known}
     length = math.hypot(*weights.values())
-    wanted = F.coalesce(
-        *(F.when(F.col("term") == term, weight / length) for term, weight in weights.items()), F.lit(0.0)
-    )
+    unit_weights = (F.when(F.col("term") == term, weight / length) for term, weight in weights.items())
+    wanted = F.coalesce(*unit_weights, F.lit(0.0))
 
     related = counts.join(counts.where(F.col("term").isin(list(weights))).select("id"), "id", "left_semi")
     weighted = salted_join(related, vocabulary, ["term"], "inner", "id").withColumn("wanted", wanted)
@@ -110,18 +108,16 @@ def approx_top_tokens(spark: SparkSession, data_dir: str, share: float = 0.0015)
     """
     lexicon = stop_words(load(spark, data_dir, "ref_lists"))
     words = description_words(load(spark, data_dir, "raw_offre", spread=True), "id_offre", lexicon)
-    tokens = words.select(each("words").alias("token")).selectExpr(
-        "token", f"spark_partition_id() % {SKETCH_MERGERS} as merger"
-    )
-    sketches = tokens.groupBy("merger").agg(
+    tokens = words.select(each("words").alias("token"))
+    sketches = tokens.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS).groupBy("merger").agg(
         F.expr(f"approx_top_k_accumulate(token, {TRACKED_WORDS}) as sketch"), F.expr("count(*) as total")
     )
+    # Grouping by a constant gives no row, and so no empty sketch, when there are no words.
     merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS}) as sketch"), F.expr("sum(total) as total")
     )
+    most_reported = min(math.ceil(2 / share), TRACKED_WORDS)
     leaders = merged.selectExpr(
-        "total", f"inline(approx_top_k_estimate(sketch, {min(math.ceil(2 / share), TRACKED_WORDS)}))"
-    )
-    return leaders.where(F.col("count") >= share * F.col("total")).selectExpr(
-        "item as token", "count as occurrences", "total"
+        f"inline(approx_top_k_estimate(sketch, {most_reported})) as (token, occurrences)", "total"
     )
+    return leaders.where(F.col("occurrences") >= share * F.col("total"))
