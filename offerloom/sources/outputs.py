@@ -16,6 +16,7 @@ MARKER = "_PUBLISHED"
 class Version:
     """One numbered folder of an output, with the notes that its writer left."""
 
+    name: str
     path: str
     notes: dict
 
@@ -39,7 +40,7 @@ class Output:
         for number in reversed(self._numbers()):
             name = f"{VERSION}={number}"
             if self.folder.holds(f"{name}/{MARKER}"):
-                yield Version(f"{self.folder.path}/{name}", self.folder.read_note(f"{name}/{MARKER}"))
+                yield Version(name, f"{self.folder.path}/{name}", self.folder.read_note(f"{name}/{MARKER}"))
 
     def latest(self) -> Version:
         """The newest published version."""
@@ -51,6 +52,6 @@ class Output:
     def publishing(self, **notes) -> Iterator[Version]:
         """Hand out the next version to write into, and publish it if the block succeeds."""
         name = f"{VERSION}={max(self._numbers(), default=0) + 1}"
-        version = Version(f"{self.folder.path}/{name}", notes)
+        version = Version(name, f"{self.folder.path}/{name}", notes)
         yield version
         self.folder.write_note(f"{name}/{MARKER}", version.notes)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerloom.operators.ranking import first_per_key
-from offerloom.sources.outputs import VERSION, Output, Version
+from offerloom.sources.outputs import VERSION, Output
 
 COMPACT_AFTER_UPSERTS = 16
 TOMBSTONE = "stored_tombstone"
@@ -17,9 +17,10 @@ SCHEMA_CHANGES = ("fail", "append_new_columns", "sync_all_columns")
 class Table:
     """A table whose every change is one published folder of Parquet files.
 
-    A change writes only its own rows, and a failed change leaves the table as it was. ``progress``
-    is a small dictionary published together with the rows, such as the last batch of a stream,
-    which lets a restarted job tell what it has already done.
+    A change writes only its own rows, and a failed change leaves the table as it was. Its marker
+    lists the folders that now make up the table: the ``settled`` ones, and the ``upserted`` ones
+    whose rows take precedence by key. ``progress`` is a small dictionary published with the rows,
+    such as the last batch of a stream, which lets a restarted job tell what it has already done.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
@@ -28,66 +29,64 @@ class Table:
         self.partition_by = list(partition_by)
         self._output = Output(spark, path)
 
-    def _live(self) -> list[Version]:
-        """The versions since the table was last replaced, oldest first."""
-        live = []
-        for version in self._output.history():
-            live.insert(0, version)
-            if version.notes["change"] == "replace":
-                break
-        return live
+    def _state(self) -> dict:
+        nothing_stored = {"settled": [], "upserted": [], "key": [], "progress": {}}
+        return next((version.notes for version in self._output.history()), nothing_stored)
 
-    def _scan(self, versions: Sequence[Version], schema: dict) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(schema).add(TOMBSTONE, "boolean").add(VERSION, "long"))
-        return reader.option("basePath", self.path).parquet(*(version.path for version in versions))
-
-    def _write(self, rows: DataFrame, change: str, progress: Mapping | None, key: Sequence[str] = ()) -> "Table":
-        notes = {"change": change, "key": list(key), "progress": {**self.progress(), **(progress or {})}}
-        with self._output.publishing(**notes, schema=rows.drop(TOMBSTONE).schema.jsonValue()) as version:
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _write(self, rows: DataFrame, state: dict, progress: Mapping | None) -> "Table":
+        """Publish ``rows`` as one more folder on top of ``state``, among the upserted if it has a key."""
+        notes = state | {
+            "schema": rows.drop(TOMBSTONE).schema.jsonValue(),
+            "progress": {**state["progress"], **(progress or {})},
+        }
+        with self._output.publishing(**notes) as version:
             if self.partition_by:
                 rows = rows.hint("rebalance", *self.partition_by)
             rows.write.parquet(version.path, partitionBy=self.partition_by)
+            part = "upserted" if state["key"] else "settled"
+            version.notes[part] = [*state[part], version.name]
         return self
 
     def exists(self) -> bool:
         """Whether anything has been stored yet, even no rows."""
-        return next(self._output.history(), None) is not None
+        return bool(self._state()["settled"])
 
     def progress(self) -> dict:
         """What the writers have noted about their progress."""
-        return next((version.notes["progress"] for version in self._output.history()), {})
+        return self._state()["progress"]
 
     def obsolete_folders(self) -> list[str]:
         """Versions that new readers no longer need, for the operator's retention policy."""
-        live = self._live()
-        return [version.path for version in self._output.history() if version not in live]
+        state = self._state()
+        needed = {*state["settled"], *state["upserted"]}
+        return [version.path for version in self._output.history() if version.name not in needed]
 
     def read(self) -> DataFrame:
         """The current rows. The frame stays valid and unchanged while the table moves on."""
-        live = self._live()
-        if not live:
+        state = self._state()
+        if not state["settled"]:
             raise FileNotFoundError(f"no table has been stored in {self.path}")
-        schema = live[-1].notes["schema"]
-        columns = [field["name"] for field in schema["fields"]]
-        changes = [version.notes["change"] for version in live]
-        settled = changes.index("upsert") if "upsert" in changes else len(live)
-        rows = self._scan(live[:settled], schema)
-        if settled < len(live):
-            key = live[settled].notes["key"]
-            newer = self._scan(live[settled:], schema)
-            untouched = rows.join(newer.select(*key), key, "left_anti")
-            rows = untouched.unionByName(first_per_key(newer, key, [F.desc(VERSION)]).where(F.isnull(TOMBSTONE)))
-        return rows.select(*("`" + name.replace("`", "``") + "`" for name in columns))
+        rows = self._scan(state["settled"], state["schema"])
+        if state["upserted"]:
+            newer = self._scan(state["upserted"], state["schema"])
+            current = first_per_key(newer, state["key"], [F.desc(VERSION)]).where(F.isnull(TOMBSTONE))
+            rows = rows.join(newer.select(*state["key"]), state["key"], "left_anti").unionByName(current)
+        return rows.select(*("`" + field["name"].replace("`", "``") + "`" for field in state["schema"]["fields"]))
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> "Table":
         """Make ``rows`` the whole table; they may be computed from the table itself."""
-        return self._write(rows, "replace", progress)
+        return self._write(rows, self._state() | {"settled": [], "upserted": [], "key": []}, progress)
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> "Table":
-        """Add ``rows``, which must have the table's columns, without touching those stored."""
-        if self.exists():
-            _changed_columns(StructType.fromJson(self._output.latest().notes["schema"]), rows.schema, "fail")
-        return self._write(rows, "append", progress)
+        """Add ``rows`` with the table's columns. If it is also upserted into, their keys must be new."""
+        state = self._state()
+        if state["settled"]:
+            _changed_columns(StructType.fromJson(state["schema"]), rows.schema, "fail")
+        return self._write(rows, state, progress)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> "Table":
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing."""
@@ -111,9 +110,12 @@ class Table:
         """
         if on_schema_change not in SCHEMA_CHANGES:
             raise ValueError(f"on_schema_change must be one of {SCHEMA_CHANGES}")
-        if not self.exists():
+        key, state = list(key), self._state()
+        if not state["settled"]:
             return self.replace(rows, progress)
-        key, stored = list(key), self.read()
+        if state["key"] not in ([], key):
+            raise ValueError(f"the table is upserted by {state['key']}, not by {key}")
+        stored = self.read()
         added, missing = _changed_columns(stored.schema, rows.schema, on_schema_change)
         tombstones = (rows.limit(0) if deleted is None else deleted).select(*key)
         if missing and on_schema_change == "sync_all_columns":
@@ -123,8 +125,8 @@ class Table:
         if missing:
             rows = rows.join(stored.select(*key, *missing), key, "left")
         rows = rows.unionByName(tombstones.withColumn(TOMBSTONE, F.lit(True)), allowMissingColumns=True)
-        self._write(rows.select(*stored.columns, *added, TOMBSTONE), "upsert", progress, key)
-        if sum(version.notes["change"] == "upsert" for version in self._live()) >= COMPACT_AFTER_UPSERTS:
+        self._write(rows.select(*stored.columns, *added, TOMBSTONE), state | {"key": key}, progress)
+        if len(state["upserted"]) + 1 >= COMPACT_AFTER_UPSERTS:
             self.replace(self.read())
         return self
 

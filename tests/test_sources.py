@@ -80,6 +80,12 @@ def test_a_batch_that_does_not_fit_is_refused(table):
         table.upsert(batch(table, (2, 20), schema="id int, name int"), ["id"], "sync_all_columns")
 
 
+def test_a_table_is_upserted_by_one_key(table):
+    table.upsert(batch(table, (2, "c")), ["id"])
+    with pytest.raises(ValueError, match="upserted by"):
+        table.upsert(batch(table, (3, "c")), ["name"])
+
+
 def test_a_partitioned_table_may_get_empty_batches(spark, tmp_path):
     table = Table(spark, str(tmp_path), partition_by=["id"])
     assert content(table.append(batch(table))) == []
