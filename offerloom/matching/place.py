@@ -21,7 +21,7 @@ from offerloom.operators.joins import salted_join, tasks_for
 from offerloom.operators.phrases import with_phrases
 from offerloom.operators.ranking import first_per_key
 from offerloom.registry import job
-from offerloom.session import checkpointed, measured
+from offerloom.session import checkpointed, concurrently, measured
 from offerloom.sources.inputs import load
 
 RADIUS_KM = 10.0
@@ -43,25 +43,50 @@ def _best(candidates: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
     return first_per_key(scored, [key], order).drop("_named", "_population")
 
 
-def _best_named(sites: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """The best of the places that the label of each ``site`` names; ``site_id`` identifies it."""
-    names = gazetteer.select(F.explode(F.array(*(f"_{name}" for name in NAMES)))).distinct()
-    labelled = with_phrases(sites.select("site_id", "site.*"), "site_id", {"names": F.col("label")}, names)
-    given = labelled.selectExpr(
-        "site_id",
-        "label",
-        "point",
-        f"explode(array_append(transform(names, name -> 'name:' || name), 'postal:' || {LABEL_DIGITS})) as clue",
+def _gazetteer(places: DataFrame) -> DataFrame:
+    """Each place's point, population and clues, under names that can't clash with an offer's."""
+    return places.withColumn("place", point()).selectExpr(
+        "id_lieu",
+        "place",
+        "population as _population",
+        "left(code_postal, 2) as _postal",
+        *(f"lower({name}) as _{name}" for name in NAMES),
     )
+
+
+def _by_clue(gazetteer: DataFrame) -> DataFrame:
+    """Each place once per ``clue``.
+
+    Places that share a clue and all weaker ones tie for every label that gives no stronger clue;
+    ``is_largest`` marks the one that wins such a tie.
+    """
     clues = ", ".join(f"'name:' || _{clue}" if clue in NAMES else f"'postal:' || _{clue}" for clue in CLUES)
-    # Places that share a clue and all weaker ones tie for every label that gives no stronger clue.
     alike = f"partition by slice(clues, strength + 1, {len(CLUES)}) order by _population desc nulls last, id_lieu"
-    by_clue = (
+    return (
         gazetteer.selectExpr("*", f"array({clues}) as clues")
         .selectExpr("*", "posexplode(clues) as (strength, clue)")
         .where("clue is not null")
         .selectExpr(*gazetteer.columns, "clue", f"row_number() over ({alike}) = 1 as is_largest")
     )
+
+
+def _best_close(offers: DataFrame, gazetteer: DataFrame, radius_km: float, keep: Sequence[str]) -> DataFrame:
+    """Each offer's ``site`` and its best place within the radius, if there is one."""
+    label = F.lower("location_name").alias("label")
+    located = offers.select("id_offre", *keep, label, once(point_from_text()).alias("point"))
+    return _best(radius_join(located, gazetteer, radius_km, "id_offre", "left"), "id_offre", keep)
+
+
+def _best_named(sites: DataFrame, by_clue: DataFrame) -> DataFrame:
+    """The best of the places that the label of each ``site`` names; ``site_id`` identifies it."""
+    names = by_clue.where("is_largest and clue like 'name:%'").selectExpr("substring(clue, length('name:') + 1)")
+    labelled = with_phrases(sites.select("site_id", "site.*"), "site_id", {"names": F.col("label")}, names)
+    given = labelled.selectExpr(
+        "site_id",
+        "label",
+        "point",
+        f"explode(array_append(transform(names, name -> 'name:' || name), 'postal:' || {LABEL_DIGITS})) as clue",
+    )
     candidates = nearest_candidates(given, by_clue, "clue", "site_id", always="is_largest")
     return _best(candidates, "site_id", ()).drop("site_id")
 
@@ -70,22 +95,14 @@ def best_places(
     offers: DataFrame, places: DataFrame, radius_km: float = RADIUS_KM, keep: Sequence[str] = ("id_local",)
 ) -> DataFrame:
     """Each offer's ``id_lieu`` and ``distance_km``, after ``id_offre`` and the offer columns to ``keep``."""
-    gazetteer = places.withColumn("place", point()).selectExpr(
-        "id_lieu",
-        "place",
-        "population as _population",
-        "left(code_postal, 2) as _postal",
-        *(f"lower({name}) as _{name}" for name in NAMES),
+    gazetteer = _gazetteer(places)
+    close, by_clue = concurrently(
+        offers.sparkSession,
+        [lambda: checkpointed(_best_close(offers, gazetteer, radius_km, keep)), lambda: measured(_by_clue(gazetteer))],
     )
-    located = offers.select(
-        "id_offre", *keep, F.expr("lower(location_name) as label"), once(point_from_text()).alias("point")
-    )
-    close = radius_join(located, gazetteer, radius_km, "id_offre", "left")
-    close = checkpointed(_best(close, "id_offre", keep))
-
     remote = close.where("id_lieu is null").drop("id_lieu", "distance_km")
     sites = remote.groupBy("site").agg(F.expr("min(id_offre) as site_id"))
-    named = measured(_best_named(sites.repartition(tasks_for(close), "site_id"), gazetteer))
+    named = measured(_best_named(sites.repartition(tasks_for(close), "site_id"), by_clue))
     resolved = salted_join(remote, named, ["site"], "left", "id_offre")
     return close.where("id_lieu is not null").unionByName(resolved).drop("site")
 

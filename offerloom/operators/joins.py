@@ -51,12 +51,15 @@ def salted_join(
 ) -> DataFrame:
     """Inner or left equi-join in which any share of ``rows`` may have the same key.
 
-    A small ``lookup`` is left for Spark to broadcast. Otherwise each row is salted by its
+    A ``lookup`` within the broadcast threshold is broadcast. Beyond it, each row is salted by its
     ``spread_by`` column, and a lookup row is copied once per salt that asks for it: a hot key
     reaches every partition, while a rare key is copied no more often than it occurs. Finding those
     salts reads the keys of ``rows`` a second time. ``where`` is a further condition of the join.
     """
     salt, lookup = _salting(rows, lookup, on, spread_by)
+    if how == "inner" and not salt:
+        # Otherwise Spark may broadcast the rows instead, and make all pairs in the lookup's few tasks.
+        lookup = F.broadcast(lookup)
     rows, keys = rows.withColumns(salt), [*on, *salt]
     if where is None:
         return rows.join(lookup, keys, how).drop(*salt)

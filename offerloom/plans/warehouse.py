@@ -20,7 +20,7 @@ from offerloom.sources.files import export_csv
 from offerloom.sources.inputs import load, small_frame
 from offerloom.sources.tables import Table
 from offerloom.warehouse.calendar import Calendar
-from offerloom.warehouse.fact import Dimensions, assemble_fact, resolved, upsert_skill_links
+from offerloom.warehouse.fact import SKILL_LINK, Dimensions, assemble_fact, resolved, upsert_skill_links
 from offerloom.warehouse.nomenclature import softskill_links, title_links
 from offerloom.warehouse.versions import last_created, last_extracted
 from offerloom.warehouse.wide import wide_offers
@@ -157,17 +157,23 @@ def one_big_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     It is computed straight from the sources, without storing the layers in between.
     """
-    dimensions = Dimensions.from_folder(spark, data_dir)
-    ref_lists = dimensions.ref_lists
-    wide = wide_offers(
-        measured(resolved(last_extracted(load(spark, data_dir, "raw_offre")), dimensions)),
-        skills_between_spaces(load(spark, data_dir, "raw_offre", spread=True), ref_lists),
-        title_links(load(spark, data_dir, "rome_tree"), ref_lists),
-        softskill_links(load(spark, data_dir, "raw_softskill"), ref_lists),
-        ref_lists,
-        dimensions.places,
-        load(spark, data_dir, "dim_entreprise"),
-    )
+    sources = {name: load(spark, data_dir, name) for name in SOURCES}
+    ref_lists = sources["ref_lists"]
+
+    def fact() -> DataFrame:
+        return measured(resolved(last_extracted(sources["raw_offre"]), Dimensions.from_folder(spark, data_dir)))
+
+    def skill_links() -> DataFrame:
+        offers = load(spark, data_dir, "raw_offre", spread=True)
+        return measured(skills_between_spaces(offers, ref_lists).select(*SKILL_LINK))
+
+    fact_and_links = [
+        fact,
+        skill_links,
+        lambda: measured(title_links(sources["rome_tree"], ref_lists)),
+        lambda: measured(softskill_links(sources["raw_softskill"], ref_lists)),
+    ]
+    wide = wide_offers(*concurrently(spark, fact_and_links), ref_lists, sources["dim_lieu"], sources["dim_entreprise"])
     warehouse = output_folder(spark, "warehouse", out_dir)
     stored = Table(spark, f"{warehouse}/gold/one_big_table").replace(wide).read()
     export_csv(stored, f"{warehouse}/exports/one_big_table", gzip=True)

@@ -1,6 +1,7 @@
 """The wide table: the star schema as one numbered row per offer."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from offerloom.operators.joins import salted_join, with_lookups
 from offerloom.operators.ranking import with_new_ids
-from offerloom.session import measured
+from offerloom.session import concurrently, measured
 from offerloom.sources import schemas
 from offerloom.sources.inputs import entries
 from offerloom.warehouse.calendar import UNKNOWN_DAY, day_attributes
@@ -62,9 +63,10 @@ def wide_offers(
         _listed(title_links, "id_rome", "metier", ref_lists, title_lists), "id_rome", "full"
     )
 
-    ids, _ = with_new_ids(fact.select("id_local"), "id", order=["id_local"])
+    numbering = partial(with_new_ids, fact.select("id_local"), "id", order=["id_local"])
+    (ids, _), by_code = concurrently(fact.sparkSession, [numbering, partial(measured, by_code)])
     skills = _listed(skill_links, "id_local", "competence", ref_lists, skill_lists)
-    wide = with_lookups(fact, [*lookups, measured(by_code)], "id_local")
+    wide = with_lookups(fact, [*lookups, by_code], "id_local")
     wide = wide.join(ids, "id_local").join(skills, "id_local", "left")
     for event in ("creation", "modification"):
         day = F.nullif(F.col(f"id_date_{event}"), F.lit(UNKNOWN_DAY))
