@@ -8,7 +8,8 @@ with offers as (
     group by section, item
     qualify section != 'company' or row_number() over (partition by section order by value desc, item) <= 10
 ), pay as (
-    select count(*)::double as "count", avg(salary_min) as mean_min, avg(salary_max) as mean_max, avg(midpoint) as mean_avg,
+    select count(*)::double as "count", avg(salary_min) as mean_min, avg(salary_max) as mean_max,
+           avg(midpoint) as mean_avg,
            median(salary_min) as median_min, median(salary_max) as median_max, median(midpoint) as median_avg,
            min(salary_min) as "min", max(salary_max) as "max"
     from offers where midpoint is not null

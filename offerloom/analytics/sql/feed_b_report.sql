@@ -1,6 +1,7 @@
 with offers as (
     select type_contrat_libelle as contract, experience_libelle as experience,
-           if(regexp_full_match(lieu_travail.code_postal, '[0-9]+'), left(lieu_travail.code_postal, 2), null) as department
+           if(regexp_full_match(lieu_travail.code_postal, '[0-9]+'), left(lieu_travail.code_postal, 2), null)
+               as department
     from feed_b where id is not null
     qualify row_number() over (partition by id order by arrival_id desc) = 1
 ), regions as (

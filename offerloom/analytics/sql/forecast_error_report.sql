@@ -8,5 +8,6 @@ with forecasts as (
     from forecasts unpivot (predicted for model in (previous, mean_7))
 )
 select code_rome, model, count(*) as n, sqrt(avg(error * error)) as rmse, avg(abs(error)) as mae,
-       100 * avg(abs(error) / demand) as mape, round(1 - sum(error * error) / nullif(sum(deviation * deviation), 0), 8) as r2
+       100 * avg(abs(error) / demand) as mape,
+       round(1 - sum(error * error) / nullif(sum(deviation * deviation), 0), 8) as r2
 from errors group by all

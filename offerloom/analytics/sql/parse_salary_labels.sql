@@ -4,7 +4,8 @@ with wordings as (
     from feed_b where text is not null
 )
 select arrival_id,
-       [name for name in ['Mensuel', 'Annuel', 'Horaire', 'Journalier', 'Hebdomadaire'] if contains(text, name)][1] as period,
+       [name for name in ['Mensuel', 'Annuel', 'Horaire', 'Journalier', 'Hebdomadaire'] if contains(text, name)][1]
+           as period,
        try_cast(replace(ends.low, ',', '.') as double) as amount_min,
        try_cast(replace(ends.high, ',', '.') as double) as amount_max,
        try_cast(regexp_extract(text, 'sur (\d+) mois', 1) as int) as "months",

@@ -8,7 +8,8 @@ with recent as (
 ), edges as (
     select code_rome, skill, id_local,
            substring(' ' || text, place, 1) || substring(text, place + length(skill), 1) as neighbours
-    from held, unnest([i for i in generate_series(1, length(text)) if substring(text, i, length(skill)) = skill]) places(place)
+    from held, unnest([i for i in generate_series(1, length(text))
+        if substring(text, i, length(skill)) = skill]) places(place)
 )
 select code_rome, skill, count(distinct id_local) as offers,
        (row_number() over (partition by code_rome order by offers desc, skill))::int as rank

@@ -19,7 +19,8 @@ with objects as (
     from objects where json_type(j) = 'OBJECT'
 )
 select * replace (
-    try_cast(if(regexp_matches(created, ':\d\d(\.\d+)?(Z|[+-][\d:]+)$'), created, created || 'Z') as timestamptz) as created,
+    try_cast(if(regexp_matches(created, ':\d\d(\.\d+)?(Z|[+-][\d:]+)$'), created, created || 'Z') as timestamptz)
+        as created,
     try_cast(salary_min as double) as salary_min, try_cast(salary_max as double) as salary_max,
     try_cast(latitude as double) as latitude, try_cast(longitude as double) as longitude)
 from texts

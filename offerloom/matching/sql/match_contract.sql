@@ -12,7 +12,8 @@ with tested as (
         name = 'freelance' and (regexp_matches(text, 'lib[ée]ral|ind[ée]pendant|auto[- ]entrepreneur|portage salarial')
                                 or regexp_matches(kind, 'freelance|lib[ée]ral') or contains(duration, 'franchise'))
     ]] as tests
-    from (select id_offre, lower(description) as text, lower(contract_type) as kind, lower(contract_duration) as duration
+    from (select id_offre, lower(description) as text, lower(contract_type) as kind,
+        lower(contract_duration) as duration
           from raw_offre),
          (select entry_id, lower(label) as name from ref_lists where list_name = 'contrat')
 )

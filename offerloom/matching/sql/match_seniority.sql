@@ -5,7 +5,8 @@ with tested as (
                              or regexp_matches(asked, 'expérience exigée|experience exigee')),
         name = 'confirmé' and (regexp_matches(text, 'confirm[ée]|expérimenté|experimente|2 [àa] 5 ans|2-5 ans')
                                or regexp_matches(asked, 'expérience souhaitée|experience souhaitee')),
-        name = 'junior' and (regexp_matches(text, 'junior|d[ée]butant|première expérience|premiere experience|premier emploi')
+        name = 'junior' and (regexp_matches(text,
+            'junior|d[ée]butant|première expérience|premiere experience|premier emploi')
                              or regexp_matches(asked, 'expérience exigée|experience exigee|débutant accepté|debutant accepte'))
     ]] as tests
     from (select id_offre, lower(description) as text, lower(experience_required) as asked from raw_offre),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.vectors import as_matrix, as_vectors, squared_distances, unit_rows
+from offerloom.operators.moments import summed_matrix
 from offerloom.operators.tiles import steps
 
 MAX_CELLS = 16_384
@@ -63,19 +64,16 @@ class Cells:
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             centres = shared.value
-            sums = np.zeros((len(centres), centres.shape[1] + 1), np.int64)
+            sums = np.zeros((len(centres), centres.shape[1] + 1))
             for batch in batches:
                 points = embed(as_matrix(batch["vector"]))
-                counted = np.column_stack([np.rint(points * FIXED_POINT), np.ones(len(points))]).astype(np.int64)
+                counted = np.column_stack([np.rint(points * FIXED_POINT), np.ones(len(points))])
                 for step in steps(len(points), len(centres)):
                     np.add.at(sums, squared_distances(points[step], centres).argmin(axis=1), counted[step])
             used = np.flatnonzero(sums[:, -1])
-            yield pa.record_batch({"cell": used, "sums": as_vectors(sums[used])})
+            yield pa.record_batch({"row": used, "part": as_vectors(sums[used])})
 
-        parts = items.select("vector").mapInArrow(partial_sums, "cell bigint, sums array<bigint>")
-        totals = parts.select("cell", F.posexplode("sums")).groupBy("cell", "pos").agg(F.expr("sum(col) as total"))
-        ordered = totals.toArrow().sort_by([("cell", "ascending"), ("pos", "ascending")])
-        sums = ordered["total"].to_numpy().reshape(-1, self.centres.shape[1] + 1)
+        sums = np.rint(summed_matrix(items, partial_sums))
         return sums[:, :-1] / (FIXED_POINT * sums[:, -1:])
 
     def _chosen(self, choose: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], reach: Column) -> Column:

@@ -38,6 +38,12 @@ def _sent(rows: DataFrame, route: Column) -> DataFrame:
     return checkpointed(rows.withColumn("cells", route["cells"])).selectExpr(*rows.columns, "explode(cells) as cell")
 
 
+def _without_spare_copies(items: DataFrame, k: int) -> DataFrame:
+    """Ties go to the lowest ids, so only ``k`` items with the same vector can ever be among ``k`` neighbours."""
+    hashed = items.withColumn("_hash", F.xxhash64("vector"))
+    return top_per_key(hashed, ["_hash", "vector"], ["id"], k).select(*items.columns)
+
+
 def _best_positions(left: np.ndarray, right: np.ndarray, k: int, space: Space) -> np.ndarray:
     """For each of the first ``k`` ranks, the position in ``right`` of every left row's neighbour.
 
@@ -45,6 +51,7 @@ def _best_positions(left: np.ndarray, right: np.ndarray, k: int, space: Space) -
     allowing for its error. The rest are scored in double precision; the first position wins ties.
     """
     chosen = np.empty((min(k, len(right)), len(left)), np.int64)
+    # The distance to y falls as x·y − |y|²/2 rises, which is a product too, with one more column.
     offsets = np.zeros(len(right)) if space.is_cosine else np.square(right).sum(axis=1) / -2
     rough_left = np.column_stack([left, np.ones(len(left))]).astype(np.float32)
     rough_right = np.column_stack([right, offsets]).astype(np.float32)
@@ -52,6 +59,7 @@ def _best_positions(left: np.ndarray, right: np.ndarray, k: int, space: Space) -
     bands = np.arange(0, len(right), max(len(right) // (8 * len(chosen)), 1))
     for step in steps(len(left), len(right)):
         rough = rough_left[step] @ rough_right.T
+        # The k-th highest of the bands' maxima is a cheap lower bound on the k-th best score.
         kth_best = np.sort(np.maximum.reduceat(rough, bands, axis=1))[:, -len(chosen)]
         kept = np.flatnonzero(~(rough < (kth_best - error[step]).astype(np.float32)[:, None]).all(axis=0))
         levels = np.rint(space.scores(left[step], right[kept]) / SCORE_STEP)
@@ -82,12 +90,18 @@ class NeighbourIndex:
     Many items are divided into cells. A query first searches its own; the k-th best score there
     bounds how far a better item can lie, and only cells within that reach are then searched.
     With few items the bound saves less than it costs, and they form a single cell.
+
+    If searches never ask for more than ``largest_k`` neighbours, copies can't crowd a cell.
     """
 
-    def __init__(self, items: DataFrame, space: Space = COSINE, cell_size: int = EXACT_CELL_SIZE):
+    def __init__(
+        self, items: DataFrame, space: Space = COSINE, cell_size: int = EXACT_CELL_SIZE, largest_k: int | None = None
+    ):
         self.space = space
         cell_count = items.count() // cell_size
         self.cells = Cells(items, cell_count, space) if cell_count >= FEWEST_CELLS_TO_PRUNE else None
+        if self.cells and largest_k:
+            items = _without_spare_copies(items, largest_k)
         self.items = self._at_home(_packed(items, "item"))
 
     def _at_home(self, rows: DataFrame) -> DataFrame:
@@ -112,7 +126,7 @@ class NeighbourIndex:
 
 def nearest(queries: DataFrame, items: DataFrame, k: int, space: Space = COSINE) -> DataFrame:
     """Exactly the ``k`` best items of each query, with ``rank`` and ``score``."""
-    return NeighbourIndex(items, space).nearest(queries, k)
+    return NeighbourIndex(items, space, largest_k=k).nearest(queries, k)
 
 
 def _probes_for(recall: float, queries: DataFrame, housed: DataFrame, k: int, cells: Cells) -> int:
@@ -139,6 +153,7 @@ def approximate_nearest(queries: DataFrame, items: DataFrame, k: int, recall: fl
     of the exact neighbours is found whether or not the vectors form clusters. It is also at least
     so many that even the smallest cells hold ``k`` items.
     """
+    items = checkpointed(_without_spare_copies(items, k))
     count = items.count()
     if not count:
         return nearest(queries, items, k)
@@ -179,7 +194,7 @@ def similar_pairs(items: DataFrame, threshold: float) -> DataFrame:
 
     found = over_tiles(visitors, residents, close_in_tile, _pair_schema(visitors, residents))
     # A pair whose members visit each other is found twice; the visit of the lower id counts.
-    once = found.where("query.id < item.id or not array_contains(item.route.cells, query.route.home)")
-    return once.selectExpr(
+    pairs = found.where("query.id < item.id or not array_contains(item.route.cells, query.route.home)")
+    return pairs.selectExpr(
         "if(query.id < item.id, query, item) as query", "if(query.id < item.id, item, query) as item", "score"
     )

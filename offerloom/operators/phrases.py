@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from offerloom.functions.columns import each
 from offerloom.operators.joins import rows_within, salted_join
 from offerloom.operators.ranking import first_per_key
+from offerloom.session import measured
 
 MAX_BROADCAST_PHRASES = 200_000
 MAX_BROADCAST_CHARACTERS = 4_000_000
@@ -70,9 +71,9 @@ def _by_signature_join(texts: DataFrame, key: str, searched: Mapping[str, Column
     """Sign each phrase with its rarest n-gram, join texts on that, and verify the few candidates."""
     phrase = F.col("_phrase")
     pieces = F.when(F.length(phrase) < SIGNATURE_LENGTH, F.array(phrase)).otherwise(_grams(phrase, SIGNATURE_LENGTH))
-    grams = phrases.select(phrase, F.explode(pieces).alias("_gram"))
+    grams = measured(phrases.select(phrase, F.explode(pieces).alias("_gram")))
     counted = salted_join(grams, grams.groupBy("_gram").count(), ["_gram"], "inner", "_phrase")
-    signatures = first_per_key(counted, ["_phrase"], ["count", "_gram"]).drop("count")
+    signatures = measured(first_per_key(counted, ["_phrase"], ["count", "_gram"]).drop("count"))
 
     lengths = phrases.select(F.least(F.length(phrase), F.lit(SIGNATURE_LENGTH))).distinct().collect()
     text_grams = [_grams(text, length) for text in searched.values() for (length,) in lengths or [(0,)]]

@@ -1,8 +1,10 @@
 with listed as (
     select * replace (
-        array_to_string([tidy for tidy in [trim(regexp_replace(s, '[\pZ\x85[:cntrl:]]+', ' ', 'g'), ' ') for s in skills]
+        array_to_string([tidy for tidy in [trim(regexp_replace(s, '[\pZ\x85[:cntrl:]]+', ' ', 'g'), ' ') for s
+            in skills]
                          if tidy != ''], '; ') as skills,
-        array_to_string([tidy for tidy in [trim(regexp_replace(s, '[\pZ\x85[:cntrl:]]+', ' ', 'g'), ' ') for s in langues]
+        array_to_string([tidy for tidy in [trim(regexp_replace(s, '[\pZ\x85[:cntrl:]]+', ' ', 'g'), ' ') for s
+            in langues]
                          if tidy != ''], '; ') as langues)
     from {{kept_offers}}
 )

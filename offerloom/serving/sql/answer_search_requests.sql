@@ -5,7 +5,8 @@ with asked as (
 ), wanted as (
     select request_id, facet, lower(value) as value
     from (select request_id, unnest(['terms', 'seniorite', 'contrat', 'domaine', 'location']) as facet,
-                 unnest([criteria.terms, criteria.seniorite, criteria.contrat, criteria.domaine, [criteria.location]]) as listed
+                 unnest([criteria.terms, criteria.seniorite, criteria.contrat, criteria.domaine, [criteria.location]])
+                     as listed
           from asked), unnest(listed) given(value)
     where value is not null
 ), texts as (

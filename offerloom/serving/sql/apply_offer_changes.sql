@@ -16,7 +16,8 @@ with changes as (
     select id, arg_max(columns(lambda name: not regexp_matches(name, '^(id|turn|verb)$|_creation|_modification')), turn)
     from history group by id
 )
-select id, id_local, title, description, type_contrat, code_domaine, nom_domaine, code_postal, ville, departement, region,
+select id, id_local, title, description, type_contrat, code_domaine, nom_domaine, code_postal, ville, departement,
+       region,
        pays, latitude, longitude, population, columns('_creation$'), columns('_modification$'), type_teletravail,
        type_seniorite, code_rome, nom_entreprise, categorie_entreprise, date_creation_entreprise, competences,
        types_competences, softskills_summary, softskills_details, nom_metier

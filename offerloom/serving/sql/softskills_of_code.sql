@@ -1,4 +1,5 @@
-select distinct codes.code as code_rome, skills.entry_id as id_softskill, skills.label as summary, skills.detail as details
+select distinct codes.code as code_rome, skills.entry_id as id_softskill, skills.label as summary,
+       skills.detail as details
 from ref_lists codes
 join raw_softskill delivered on lower(delivered.code_rome) = lower(codes.code)
 join ref_lists skills on skills.list_name = 'softskill' and lower(skills.label) = lower(delivered.summary)

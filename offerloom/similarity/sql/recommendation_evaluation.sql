@@ -3,7 +3,8 @@ with items as materialized (
     from {{usable_vectors}} join offer_catalog on id = offer_id
     where kind = 'offer' and code_rome is not null
 ), recommended as (
-    select a.label as actual, b.label as predicted, b.vector_id, list_cosine_similarity(a.vector, b.vector) as similarity,
+    select a.label as actual, b.label as predicted, b.vector_id,
+           list_cosine_similarity(a.vector, b.vector) as similarity,
            row_number() over (partition by a.vector_id order by round(similarity, 6) desc, b.vector_id) as rank
     from items a, items b where a.vector_id != b.vector_id
     qualify rank <= 5

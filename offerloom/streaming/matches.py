@@ -17,7 +17,7 @@ def answer_candidates(
 
     The offers are indexed when the stream starts, not for every batch.
     """
-    offers = NeighbourIndex(offer_vectors(vectors))
+    offers = NeighbourIndex(offer_vectors(vectors), largest_k=1)
 
     def apply(batch: DataFrame, progress: dict) -> None:
         best = offers.nearest(batch, 1).selectExpr(

@@ -12,7 +12,8 @@ with texts as (
     from words left join {{lemmas}} using (word)
     where not regexp_full_match(word, '[0-9]+') and length(token) > 1
       and word not in (select label from ref_lists where list_name = 'stopword' and label is not null)
-      and token not in ('faire', 'sens', 'information', 'situation', 'environnement', 'france', 'preuve', 'dater', 'etude',
+      and token not in ('faire', 'sens', 'information', 'situation', 'environnement', 'france', 'preuve', 'dater',
+          'etude',
                         'ingenieure', 'capacite', 'interlocuteur', 'vue', 'heure', 'action', 'technicienn')
 )
 select id, text, coalesce(string_agg(token, ' ' order by place), '') as clean_text

@@ -8,5 +8,6 @@ select id_date, if(month(id_date) <= 6, 1, 2) as semestre, month(id_date)::int a
         'Décembre'][month(id_date)] as mois_nom,
        ['Lundi', 'Mardi', 'Mercredi', 'Jeudi', 'Vendredi', 'Samedi', 'Dimanche'][isodow(id_date)] as jour_semaine,
        isodow(id_date) >= 6 as week_end
-from (select unnest(generate_series(make_date(first_year, 1, 1), make_date(last_year, 12, 31), interval 1 day))::date as id_date
+from (select unnest(generate_series(make_date(first_year, 1, 1), make_date(last_year, 12, 31), interval 1 day))::date
+    as id_date
       from years)

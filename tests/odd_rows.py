@@ -18,9 +18,9 @@ DESCRIPTIONS = [
     "Poste en CDI, télétravail. Outils : Python SQL c++ et 100% a_b ici",
     "Python en tête, puis java, javascript et C++, .net enfin Python",
     'STAGE puis alternance ; "expert" confirmé \\N sur site, hybride\r\nligne\rfin\n\tdu texte\\',
-    "Développeur Python backend, œuvre 🚀 débutant - mission de forage, traduction",
+    "De\u0301veloppeur Python backend,\u00a0œuvre 🚀 débutant - mission de forage, traduction",
     "Développeur python Backend  norme X 40  Pro norme X 40 fin ; 2 à 3 jours au bureau",
-    "#forage,les-dossiers.et'batteries mesures faire 2024 x1 \x01\x7f \x85 intérim à distance ",
+    "#forage,les-dossiers.et'batteries mesures faire 2024 x1 \x01\x7f\u2028\x85 intérim à distance ",
     "Senior en cdd. " + "les dossiers et mesures du forage " * 1100 + " SQL fin",
 ]
 COMPANIES = [None, "", "  ", "SARL Un", "sarl un", " SARL Un", "SARL Autre", "Été", "ÉTÉ Sud", "Seule", "SARL\tUn"]
@@ -177,7 +177,7 @@ def _feed_a(draw: random.Random) -> list[dict]:
         record = _drawn(
             draw,
             id=[None, "", 7, *map(str, range(40))],
-            title=[None, "", " Un\ttitre ", 'Dire "oui"', "Titre", "Titre"],
+            title=[None, "", " Un\ttitre\u00a0", 'Dire "oui"', "Titre", "Titre"],
             description=DESCRIPTIONS[:-1],
             created=[
                 *[None, "", "hier", "2025-02-30T00:00:00Z", "2025-07-04T00:00:00Z", "2025-07-04T00:00:01Z"],
@@ -255,7 +255,7 @@ def _feed_b(draw: random.Random) -> list[dict]:
                 contact=[None, {"url_postulation": ""}, {"url_postulation": "https://candidature.example/1"}],
                 nombre_postes=[None, 1],
                 accessible_th=[None, False],
-                secteur_activite_libelle=[None, "　", "Forage"],
+                secteur_activite_libelle=[None, "\u3000", "Forage"],
             ),
         }
         for number in range(140)

@@ -16,7 +16,7 @@ from offerloom.functions.dates import on_days, parse_iso_time, utc_day
 from offerloom.sources.inputs import small_frame
 from tests.support import records, utc
 
-ALPHABET = "aZ09 '\"-,.\\\r\n\t\x01\x7f\x85 　éÉœÅǻệ́̂’🚀歓"
+ALPHABET = "aZ09 '\"-,.\\\r\n\t\x01\x7f\x85 \u3000éÉœÅǻệ\u0301\u0302’🚀歓"
 
 
 def evaluate(spark, expression, values, kind="string") -> list:

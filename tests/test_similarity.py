@@ -48,7 +48,7 @@ def test_exact_neighbours_equal_brute_force(spark, space, cell_size):
         scores = unit_rows(queries) @ unit_rows(items).T
     else:
         scores = -np.linalg.norm(queries[:, None] - items, axis=2)
-    found = NeighbourIndex(vector_frame(spark, items), space, cell_size).nearest(vector_frame(spark, queries), 7)
+    found = NeighbourIndex(vector_frame(spark, items), space, cell_size, 7).nearest(vector_frame(spark, queries), 7)
     np.testing.assert_array_equal(neighbour_ids(found, 90), np.argsort(-scores.round(6), axis=1, kind="stable")[:, :7])
 
 
@@ -69,6 +69,13 @@ def test_approximate_neighbours_reach_their_recall(spark, noise):
     assert (np.take_along_axis(scores, found, 1) >= np.sort(scores)[:, -5, None]).mean() >= 0.9
 
 
+def test_approximate_neighbours_among_copies_are_their_lowest_ids(spark):
+    items = clustered(900, 6)
+    items[::3] = items[0]
+    found = approximate_nearest(vector_frame(spark, items[:1]), vector_frame(spark, items), 4)
+    assert neighbour_ids(found, 1).tolist() == [[0, 3, 6, 9]]
+
+
 def test_approximate_neighbours_do_not_depend_on_partitioning(spark):
     items, queries = vector_frame(spark, clustered(900, 6, 1)), vector_frame(spark, clustered(300, 7, 1))
     first, second = (neighbour_ids(approximate_nearest(queries, items.repartition(parts), 5), 300) for parts in (1, 5))

@@ -93,7 +93,7 @@ def test_a_partitioned_table_may_get_empty_batches(spark, tmp_path):
 
 
 @settings(max_examples=6)
-@given(st.lists(st.text('a0N #,;"\'\\\r\n\t\x00\x1a﻿é🚀', max_size=8), min_size=60, max_size=100), st.booleans())
+@given(st.lists(st.text('a0N #,;"\'\\\r\n\t\x00\x1a\ufeffé🚀', max_size=8), min_size=60, max_size=100), st.booleans())
 def test_any_text_survives_csv(spark, tmp_path_factory, texts, gzip):
     texts = [None, "", "\r\n", '"', "\\", "007", "\\N", "\\\\N", *texts]
     rows = small_frame(spark, zip(texts, reversed(texts), strict=True), "first string, last string")

@@ -17,8 +17,8 @@ from offerloom.streaming.follow import follow_inbox
 from offerloom.streaming.matches import answer_candidates
 from offerloom.warehouse.fact import Dimensions, current_fact
 from tests.odd_rows import odd_tables
+from tests.replay import replayed
 from tests.support import assert_same_rows, frame, records, run_sql, utc
-from tests.test_serving import replayed
 
 
 class CrashingTable(Table):
