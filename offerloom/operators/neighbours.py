@@ -1,7 +1,8 @@
 """Nearest neighbours and similarity joins between frames of an ``id`` and a ``vector``.
 
-Neither side is ever collected or broadcast. A result row holds the other columns of its two rows
-as the structs ``query`` and ``item``. Scores are compared at six decimals, then by lowest id.
+Neither side is collected or broadcast, apart from a bounded number of cell centres and probes.
+A result row holds the other columns of its two rows as the structs ``query`` and ``item``.
+Scores are compared at six decimals, then by lowest id.
 """
 
 import math
@@ -131,7 +132,7 @@ def nearest(queries: DataFrame, items: DataFrame, k: int, space: Space = COSINE)
 
 def _probes_for(recall: float, queries: DataFrame, housed: DataFrame, k: int, cells: Cells) -> int:
     """How many closest cells hold the share ``recall`` of the exact neighbours of a few queries."""
-    sample = queries.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES)
+    sample = checkpointed(queries.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES))
     exact = _best_in_cells(
         sample.selectExpr("0 as cell", "id", "vector", "struct(id, vector) as query"),
         housed.selectExpr("0 as cell", "id", "vector", "struct(id, cell) as item"),
