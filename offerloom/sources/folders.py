@@ -18,6 +18,10 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, by which readers other than Spark find it too."""
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The folder's entries in name order; none if it doesn't exist."""
         if not self._system.exists(self._root):
