@@ -5,7 +5,9 @@ and has no tokens, and a long one is encoded whole, in linear time. Columns that
 name are left out. No rows give no rows.
 """
 
+import hashlib
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -116,3 +118,20 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
     return map_batches(rows, decoded, "doc_id long, ids array<int>, decoded binary")
+
+
+def with_digests(decoded: DataFrame) -> DataFrame:
+    """Rows of ``decode`` with ``n_tokens`` and SHA-256 digests of the ids, as little-endian 32-bit integers, and bytes."""
+
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
+        ids, offsets = lists.values.fill_null(-1).to_numpy().astype("<u4"), lists.offsets.to_pylist()
+        return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
+
+    return decoded.select(
+        "doc_id",
+        F.array_size("ids").cast("long").alias("n_tokens"),
+        digest("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )

@@ -1,18 +1,30 @@
 """Reports that apply one operator each, with its production settings, to a whole table of a data folder."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.llm import bpe
+from offerloom.llm.decontamination import contamination
 from offerloom.llm.frames import read_table
+from offerloom.llm.jaccard import similar_groups
 from offerloom.llm.quality import MEASURES, VERDICTS, apply_quality_rules
 from offerloom.llm.secret_scan import BASE_RULES, find_secrets
+from offerloom.llm.substring_dedup import remove_repeated_words
+from offerloom.llm.suffix_dedup import remove_repeated_bytes
 from offerloom.llm.token_counts import length_histogram, length_quantiles, token_lengths, tokens_within
+from offerloom.llm.url_filter import UrlRule, filter_urls
 
 REPORTED_QUANTILES = (0, 0.01, 0.05, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99, 0.999, 1)
+URL_RULES = (
+    UrlRule("block", "net"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
+
+
+def _total_length(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,15 +60,38 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    return bpe.with_digests(bpe.decode(bpe.encode(read_table(spark, data_dir, "documents")))).drop("ids")
+
+
+def repeated_words_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 50 that an earlier document holds, with a digest of the rest."""
+    return remove_repeated_words(read_table(spark, data_dir, "documents"), window=50).select(
+        "doc_id", "n_words", _total_length("removed").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256")
+    )
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
 
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents")))
-    return decoded.select(
+def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's bytes lie in 100 that occur earlier, in how many runs, with a digest of the rest."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), window=100).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "n_bytes",
+        _total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and of which items."""
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.withColumn("item_ids", F.array_join(F.col("item_ids").cast("array<string>"), ","))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by ``URL_RULES`` or else by the models that they train."""
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share nine tenths of their three-word shingles."""
+    return similar_groups(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
