@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
@@ -25,6 +27,8 @@ SETTINGS = {
 }
 MAX_CONCURRENT_ACTIONS = 8
 
+_PASSING_STAGES: ContextVar[list[str]] = ContextVar("passing_stages")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; no job's result depends on them."""
@@ -70,11 +74,27 @@ def measured(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     shared_root(spark)
     path = f"{spark.sparkContext.getCheckpointDir()}/stage-{uuid.uuid4().hex}"
     frame.write.parquet(path)
+    _PASSING_STAGES.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``measured`` makes within the block when it ends, so a stream leaves none behind."""
+    made = []
+    outer = _PASSING_STAGES.set(made)
+    try:
+        yield
+    finally:
+        _PASSING_STAGES.reset(outer)
+        for stage in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            stage.getFileSystem(spark._jsc.hadoopConfiguration()).delete(stage, True)
+
+
+def concurrently[T](
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

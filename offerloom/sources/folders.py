@@ -32,6 +32,10 @@ class Folder:
         """Whether an entry of that name exists."""
         return self._system.exists(self._child(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in and under one entry."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def write_note(self, name: str, note: dict | list) -> None:
         """Create a small JSON file, which readers see either whole or not at all."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")

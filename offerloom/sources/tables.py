@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from offerloom.operators.ranking import first_per_key
 from offerloom.sources.outputs import VERSION, Output
 
-COMPACT_AFTER_UPSERTS = 16
+MAX_LIVE_FOLDERS = 16
 TOMBSTONE = "stored_tombstone"
 SCHEMA_CHANGES = ("fail", "append_new_columns", "sync_all_columns")
 
@@ -51,6 +51,27 @@ class Table:
             version.notes[part] = [*state[part], version.name]
         return self
 
+    def _compacted(self) -> "Table":
+        """Merge the newest folders once there are too many.
+
+        An older folder is included only if it is at most twice as large as those after it together.
+        So a small change never rewrites a large table, and a row is rewritten only as the table doubles.
+        """
+        state = self._state()
+        live = [*state["settled"], *state["upserted"]]
+        if len(live) <= MAX_LIVE_FOLDERS:
+            return self
+        sizes, first = list(map(self._output.folder.size_of, live)), len(live) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if state["key"] and first < len(state["settled"]):
+            return self.replace(self.read())
+        rows = self._scan(live[first:], state["schema"])
+        if state["key"]:
+            rows = first_per_key(rows, state["key"], [F.desc(VERSION)])
+        older = {part: [name for name in state[part] if name in live[:first]] for part in ("settled", "upserted")}
+        return self._write(rows.select(*_column_names(state), TOMBSTONE), state | older, None)
+
     def exists(self) -> bool:
         """Whether anything has been stored yet, even no rows."""
         return bool(self._state()["settled"])
@@ -75,7 +96,7 @@ class Table:
             newer = self._scan(state["upserted"], state["schema"])
             current = first_per_key(newer, state["key"], [F.desc(VERSION)]).where(F.isnull(TOMBSTONE))
             rows = rows.join(newer.select(*state["key"]), state["key"], "left_anti").unionByName(current)
-        return rows.select(*("`" + field["name"].replace("`", "``") + "`" for field in state["schema"]["fields"]))
+        return rows.select(*_column_names(state))
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> "Table":
         """Make ``rows`` the whole table; they may be computed from the table itself."""
@@ -86,7 +107,7 @@ class Table:
         state = self._state()
         if state["settled"]:
             _changed_columns(StructType.fromJson(state["schema"]), rows.schema, "fail")
-        return self._write(rows, state, progress)
+        return self._write(rows, state, progress)._compacted()
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> "Table":
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing."""
@@ -125,10 +146,11 @@ class Table:
         if missing:
             rows = rows.join(stored.select(*key, *missing), key, "left")
         rows = rows.unionByName(tombstones.withColumn(TOMBSTONE, F.lit(True)), allowMissingColumns=True)
-        self._write(rows.select(*stored.columns, *added, TOMBSTONE), state | {"key": key}, progress)
-        if len(state["upserted"]) + 1 >= COMPACT_AFTER_UPSERTS:
-            self.replace(self.read())
-        return self
+        return self._write(rows.select(*stored.columns, *added, TOMBSTONE), state | {"key": key}, progress)._compacted()
+
+
+def _column_names(state: dict) -> list[str]:
+    return ["`" + field["name"].replace("`", "``") + "`" for field in state["schema"]["fields"]]
 
 
 def _changed_columns(stored: StructType, arriving: StructType, on_schema_change: str) -> tuple[list[str], list[str]]:

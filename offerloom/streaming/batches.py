@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from offerloom.session import passing_stages
 from offerloom.sources.tables import Table
 
 
@@ -30,7 +31,8 @@ def into_table(
         query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
         done = table.progress().get("batches", {})
         if number > done.get(query_id, -1):
-            apply(batch, {"batches": {**done, query_id: number}})
+            with passing_stages(table.spark):
+                apply(batch, {"batches": {**done, query_id: number}})
         else:
             # A stateful stream saves its state only when the batch is read to the end.
             batch.write.format("noop").mode("append").save()

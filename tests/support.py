@@ -22,6 +22,8 @@ from offerloom.sources.outputs import Output
 
 def sample_folder(scale: str) -> str:
     """One of the sample data folders, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

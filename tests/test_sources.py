@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from offerloom.session import output_folder, shared_root
+from offerloom.session import concurrently, measured, output_folder, passing_stages, shared_root
 from offerloom.sources import tables
 from offerloom.sources.files import RowCountMismatch, export_csv, read_csv, read_file, write_csv
 from offerloom.sources.inputs import small_frame
@@ -53,7 +53,7 @@ def test_a_failed_change_leaves_rows_and_progress_as_they_were(table):
 
 
 def test_many_upserts_are_compacted(table, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MAX_LIVE_FOLDERS", 2)
     table.upsert(batch(table, (1, "x")), ["id"])
     assert table.obsolete_folders() == []
     table.upsert(batch(table, (3, "y")), ["id"], progress={"step": 2})
@@ -61,6 +61,34 @@ def test_many_upserts_are_compacted(table, monkeypatch):
     assert (content(table), table.progress()) == ([(1, "x"), (2, "b"), (3, "y")], {"step": 2})
 
 
+def live_folders(table) -> set[str]:
+    return {path.name for path in Path(table.path).iterdir()} - {Path(path).name for path in table.obsolete_folders()}
+
+
+def test_live_folders_stay_few_over_many_appends(table):
+    for number in range(3, 53):
+        table.append(batch(table, (number, "x")), {"step": number})
+    assert len(live_folders(table)) <= tables.MAX_LIVE_FOLDERS
+    assert ([row[0] for row in content(table)], table.progress()) == (list(range(1, 53)), {"step": 52})
+
+
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_FOLDERS", 2)
+    table = Table(spark, str(tmp_path)).replace(spark.range(9999).selectExpr("int(id) as id", "md5(string(id)) as name"))
+    table.upsert(batch(table, (1, "x")), ["id"], deleted=batch(table, (0, None)))
+    table.upsert(batch(table, (1, "y")), ["id"]).upsert(batch(table, (2, "z")), ["id"])
+    assert live_folders(table) == {"stored_version=1", "stored_version=6"}
+    assert content(table)[:2] == [(1, "y"), (2, "z")]
+
+
+def test_passing_stages_are_removed_and_others_stay(spark):
+    lasting = measured(spark.range(3))
+    with passing_stages(spark):
+        (passing,) = concurrently(spark, [lambda: measured(spark.range(2))])
+    assert lasting.count() == 3
+    assert not Path(passing.inputFiles()[0].removeprefix("file:")).exists()
+
+
 def test_new_columns_are_appended_and_missing_ones_keep_their_values(table):
     table.upsert(batch(table, (2, 20), (3, 30), schema="id int, pay int"), ["id"], "append_new_columns")
     assert content(table) == [(1, "a", None), (2, "b", 20), (3, None, 30)]
