@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offerloom.functions.dates import DAY_MICROS, micros_between, utc_day
+from offerloom.operators.ranking import first_per_key
+from offerloom.session import measured
 from offerloom.sources.tables import Table
 from offerloom.streaming.batches import into_table
 from offerloom.warehouse.fact import Dimensions, upsert_fact
@@ -23,17 +25,18 @@ def append_to_bronze(offers: DataFrame, bronze: Table, checkpoint: str) -> DataS
 def pass_first_arrivals(arrivals: DataFrame, output: Table, checkpoint: str) -> DataStreamWriter:
     """Append each ``id`` to ``output`` only once: its lowest ``arrival_id`` in the first batch that has it.
 
-    Seen ids are Spark state in the checkpoint. There is no watermark on purpose: an id is never
-    forgotten, so the state grows with the ids and belongs in the RocksDB state store.
+    The seen ids, and nothing else, are Spark state in the checkpoint. There is no watermark on
+    purpose: an id is never forgotten, so the state grows and belongs in the RocksDB state store.
     """
-    rest = [column for column in arrivals.columns if column not in ("id", "arrival_id")]
-    # In a stream, the current timestamp stands for the batch. An id that has met only one is new.
-    stamped = arrivals.where("id is not null").withColumn("batch", F.current_timestamp())
-    seen = stamped.groupBy("id").agg(
-        F.min(F.struct("arrival_id", *rest)).alias("first"), (F.min("batch") == F.max("batch")).alias("is_new")
-    )
-    fresh = seen.where("is_new").select("id", "first.*")
-    return into_table(fresh, output, checkpoint, output.append).outputMode("update")
+    known = arrivals.where("id is not null")
+    new_ids = known.select("id").dropDuplicates(["id"]).withColumn("_is_new_id", F.lit(True))
+
+    def apply(batch: DataFrame, progress: dict) -> None:
+        both = measured(batch, output.spark)
+        firsts = first_per_key(both.where("_is_new_id is null").drop("_is_new_id"), ["id"], ["arrival_id"])
+        output.append(firsts.join(both.where("_is_new_id").select("id"), "id", "left_semi"), progress)
+
+    return into_table(known.unionByName(new_ids, allowMissingColumns=True), output, checkpoint, apply)
 
 
 def keep_daily_counts(offers: DataFrame, counts: Table, checkpoint: str) -> DataStreamWriter:
