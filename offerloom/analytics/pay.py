@@ -11,7 +11,7 @@ from offerloom.matching.rules import SENIORITY, with_best_entry
 from offerloom.operators.joins import salted_join, with_lookups
 from offerloom.operators.statistics import QUARTILES, stacked, summarize
 from offerloom.registry import job
-from offerloom.session import checkpointed
+from offerloom.session import checkpointed, measured
 from offerloom.sources.inputs import entries, load
 from offerloom.warehouse.versions import last_created, last_loaded
 
@@ -89,6 +89,7 @@ def salary_by_region_and_level(spark: SparkSession, data_dir: str) -> DataFrame:
     levelled = with_best_entry(load(spark, data_dir, "raw_offre", spread=True), ref_lists, SENIORITY)
     offers = last_created(levelled).withColumn("pay", salary.yearly_midpoint())
     levels = entries(ref_lists, "seniorite").selectExpr("entry_id as id_seniorite", "label as type_seniorite")
+    offers = measured(offers.select("id_offre", "location_name", "latitude", "longitude", "id_seniorite", "pay"))
     placed = best_places(offers, places, keep=["id_seniorite", "pay"])
     placed = with_lookups(placed, [places.select("id_lieu", "region"), levels], "id_offre")
     groups = ["region", "type_seniorite"]

@@ -2,11 +2,12 @@
 
 A place qualifies if it is close, or if the label names its town, postal department, department,
 region or country. Tested pair by pair that would be offers times places, and the country alone
-qualifies nearly every place. Instead, equi-joins yield a few candidates that include the best:
+qualifies nearly every place. Instead, each distinct *site* (label and coordinates) is resolved
+once, by equi-joins that yield a few candidates which include the best:
 
-1. An offer with a place within the radius can only get one of those places.
-2. The others are resolved once per distinct *site* (label and point), among the places that the
-   label names: those that may be nearest, and the largest of those that no label can tell apart.
+1. A site with a place within the radius can only get one of those places.
+2. Any other gets one of the places that its label names: those that may be nearest, and the
+   largest of those that no label can tell apart.
 """
 
 from collections.abc import Sequence
@@ -26,21 +27,22 @@ from offerloom.sources.inputs import load
 
 RADIUS_KM = 10.0
 
+SITE = "struct(location_name, latitude, longitude) as site"
 NAMES = ("ville", "departement", "region", "pays")
 LABEL_DIGITS = "regexp_substr(label, '[0-9]{2}')"
 # What a label can tell about a place, strongest first.
 CLUES = ("ville", "postal", "departement", "region", "pays")
 
 
-def _best(candidates: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
-    """The best candidate place of each ``key``: nearest, then best named, then most populous."""
+def _best(candidates: DataFrame) -> DataFrame:
+    """The best candidate place of each site: nearest, then best named, then most populous."""
     tests = (f"contains(label, _{clue})" if clue in NAMES else f"{LABEL_DIGITS} = _{clue}" for clue in reversed(CLUES))
     named = " + ".join(f"if({test}, {1 << bit}, 0)" for bit, test in enumerate(tests))
     scored = candidates.selectExpr(
-        key, *keep, "struct(label, point) as site", "id_lieu", "distance_km", "_population", f"{named} as _named"
+        "site_id", "site", "offers", "label", "point", "id_lieu", "distance_km", "_population", f"{named} as _named"
     )
     order = [F.asc_nulls_last("distance_km"), F.desc("_named"), F.desc_nulls_last("_population"), "id_lieu"]
-    return first_per_key(scored, [key], order).drop("_named", "_population")
+    return first_per_key(scored, ["site_id"], order).drop("_named", "_population")
 
 
 def _gazetteer(places: DataFrame) -> DataFrame:
@@ -55,56 +57,62 @@ def _gazetteer(places: DataFrame) -> DataFrame:
 
 
 def _by_clue(gazetteer: DataFrame) -> DataFrame:
-    """Each place once per ``clue``.
+    """The places that each ``clue`` can lead to: all that have a point, and some marked ``is_largest``.
 
-    Places that share a clue and all weaker ones tie for every label that gives no stronger clue;
-    ``is_largest`` marks the one that wins such a tie.
+    Places that share a clue and all weaker ones tie for every label that gives no stronger clue.
+    The largest wins such a tie; each task passes on only its own largest, so a country meets in none.
     """
     clues = ", ".join(f"'name:' || _{clue}" if clue in NAMES else f"'postal:' || _{clue}" for clue in CLUES)
-    alike = f"partition by slice(clues, strength + 1, {len(CLUES)}) order by _population desc nulls last, id_lieu"
-    return (
+    given = (
         gazetteer.selectExpr("*", f"array({clues}) as clues")
         .selectExpr("*", "posexplode(clues) as (strength, clue)")
         .where("clue is not null")
-        .selectExpr(*gazetteer.columns, "clue", f"row_number() over ({alike}) = 1 as is_largest")
+        .selectExpr(*gazetteer.columns, "clue", f"slice(clues, strength + 1, {len(CLUES)}) as alike")
     )
+    largest = first_per_key(given, ["clue", "alike"], [F.desc_nulls_last("_population"), "id_lieu"])
+    located = given.where("place is not null").selectExpr("*", "false as is_largest")
+    return located.union(largest.selectExpr("*", "true")).drop("alike")
 
 
-def _best_close(offers: DataFrame, gazetteer: DataFrame, radius_km: float, keep: Sequence[str]) -> DataFrame:
-    """Each offer's ``site`` and its best place within the radius, if there is one."""
+def _best_close(offers: DataFrame, gazetteer: DataFrame, radius_km: float) -> DataFrame:
+    """Each distinct site with its best place within the radius, if there is one."""
+    sites = offers.groupBy(F.expr(SITE)).agg(F.expr("min(id_offre) as site_id"), F.expr("count(*) as offers"))
     label = F.lower("location_name").alias("label")
-    located = offers.select("id_offre", *keep, label, once(point_from_text()).alias("point"))
-    return _best(radius_join(located, gazetteer, radius_km, "id_offre", "left"), "id_offre", keep)
+    located = sites.select("*", "site.*").select(*sites.columns, label, once(point_from_text()).alias("point"))
+    return _best(radius_join(located, gazetteer, radius_km, "site_id", "left"))
 
 
 def _best_named(sites: DataFrame, by_clue: DataFrame) -> DataFrame:
-    """The best of the places that the label of each ``site`` names; ``site_id`` identifies it."""
+    """The best of the places that the label of each site names."""
     names = by_clue.where("is_largest and clue like 'name:%'").selectExpr("substring(clue, length('name:') + 1)")
-    labelled = with_phrases(sites.select("site_id", "site.*"), "site_id", {"names": F.col("label")}, names)
-    given = labelled.selectExpr(
-        "site_id",
-        "label",
-        "point",
+    given = with_phrases(sites, "site_id", {"names": F.col("label")}, names).selectExpr(
+        *sites.columns,
         f"explode(array_append(transform(names, name -> 'name:' || name), 'postal:' || {LABEL_DIGITS})) as clue",
     )
-    candidates = nearest_candidates(given, by_clue, "clue", "site_id", always="is_largest")
-    return _best(candidates, "site_id", ()).drop("site_id")
+    return _best(nearest_candidates(given, by_clue, "clue", "site_id", always="is_largest"))
 
 
-def best_places(
-    offers: DataFrame, places: DataFrame, radius_km: float = RADIUS_KM, keep: Sequence[str] = ("id_local",)
-) -> DataFrame:
-    """Each offer's ``id_lieu`` and ``distance_km``, after ``id_offre`` and the offer columns to ``keep``."""
+def site_places(offers: DataFrame, places: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
+    """Each distinct ``site`` that has a place, with its number of ``offers``, ``id_lieu`` and ``distance_km``."""
     gazetteer = _gazetteer(places)
     close, by_clue = concurrently(
         offers.sparkSession,
-        [lambda: checkpointed(_best_close(offers, gazetteer, radius_km, keep)), lambda: measured(_by_clue(gazetteer))],
+        [lambda: checkpointed(_best_close(offers, gazetteer, radius_km)), lambda: measured(_by_clue(gazetteer))],
     )
-    remote = close.where("id_lieu is null").drop("id_lieu", "distance_km")
-    sites = remote.groupBy("site").agg(F.expr("min(id_offre) as site_id"))
-    named = measured(_best_named(sites.repartition(tasks_for(close), "site_id"), by_clue))
-    resolved = salted_join(remote, named, ["site"], "left", "id_offre")
-    return close.where("id_lieu is not null").unionByName(resolved).drop("site")
+    remote = close.where("id_lieu is null").drop("id_lieu", "distance_km").repartition(tasks_for(close), "site_id")
+    resolved = close.where("id_lieu is not null").unionByName(_best_named(remote, by_clue))
+    return resolved.select("site", "offers", "id_lieu", "distance_km")
+
+
+def best_places(
+    offers: DataFrame, places: DataFrame, radius_km: float = RADIUS_KM, keep: Sequence[str] = ("id_local",)
+) -> DataFrame:
+    """Each offer's ``id_lieu`` and ``distance_km``, after ``id_offre`` and the offer columns to ``keep``.
+
+    ``offers`` is read more than once.
+    """
+    sites = measured(site_places(offers, places, radius_km).drop("offers"))
+    return salted_join(offers.selectExpr("id_offre", *keep, SITE), sites, ["site"], "left", "id_offre").drop("site")
 
 
 def places_near(offers: DataFrame, places: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:

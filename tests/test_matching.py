@@ -1,11 +1,12 @@
 """The priorities of the matchers, on hand-worked offers."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerloom.matching import rules
 from offerloom.matching.company import best_companies
 from offerloom.matching.domain import best_domains
-from offerloom.matching.place import best_places
+from offerloom.matching.place import _by_clue, _gazetteer, best_places
 from offerloom.matching.skills import skills_as_words, skills_between_spaces
 from offerloom.sources.inputs import load
 from tests.support import assert_same_rows, frame, records
@@ -69,6 +70,16 @@ def test_places_go_by_distance_then_by_name_then_by_size(spark, odd_folder):
     assert column(best_places(offers, load(spark, odd_folder, "dim_lieu")), "id_lieu") == [place for _, place in cases]
 
 
+def test_no_task_gets_a_whole_country(shuffling):
+    names = (f"'{name}' as {name}" for name in ("code_postal", "ville", "departement", "region", "pays"))
+    numbers = ("id as id_lieu", "id as population", "45 as latitude", "1 as longitude")
+    clues = _by_clue(_gazetteer(shuffling.range(0, 4000, 1, 4).selectExpr(*numbers, *names)))
+    assert "Partial" in clues._jdf.queryExecution().executedPlan().toString()
+    country = clues.withColumn("task", F.spark_partition_id()).where("clue = 'name:pays'")
+    assert max(size for _, size in country.groupBy("task").count().collect()) == 1000
+    assert country.where("is_largest").select("id_lieu").collect() == [(3999,)]
+
+
 def test_sector_and_description_are_scored_for_the_same_domain(spark, ref_lists):
     offers = offers_of(
         spark, {"sector": "Python-divers", "description": "les batteries, traduction, forage et divers"}, {}
