@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerloom.operators.joins import salted_join
+from offerloom.operators.joins import estimated_bytes, salted_join
 from offerloom.operators.ranking import highest_id, with_new_ids
 from offerloom.registry import job
 from offerloom.session import concurrently, output_folder
 from offerloom.sources import schemas
 from offerloom.sources.files import conformed, read_csv, read_file
 from offerloom.sources.folders import Folder
-from offerloom.sources.inputs import PRODUCED, load, small_frame
+from offerloom.sources.inputs import load, small_frame, stored_table
 from offerloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,7 @@ NULL_TOKEN = "\\N"
 LIST_NAMES = """
     competence contrat domaine lemma metier romecode seniorite softskill stopword teletravail type_entreprise
 """.split()
+GZIP_BYTES_PER_TASK = 16 << 20
 DELIVERY_STAMP = re.compile(r"\d{4}-?\d{2}-?\d{2}(?:[T_-]?\d{6})?")
 
 
@@ -107,14 +108,27 @@ def newest_delivery(spark: SparkSession, inbox: str) -> str:
     return f"{inbox}/{max(stamped)[1]}"
 
 
-def _last_stored_id(table: Table, column: str) -> int:
-    return highest_id(table.read(), column) if table.exists() else 0
+def last_id(table: Table, column: str) -> int:
+    """The highest id that a table has given out. It is noted with the rows, so they needn't be read."""
+    noted = table.progress().get("last_id")
+    return highest_id(table.read(), column) if noted is None and table.exists() else noted or 0
 
 
-def append_lines(bronze: Table, lines: DataFrame, after: int = 0, progress: dict | None = None) -> int:
-    """Append offer lines under load numbers above the table's and above ``after``; return their count."""
-    numbered, count = with_new_ids(lines, "id_offre", max(_last_stored_id(bronze, "id_offre"), after))
-    bronze.append(conformed(numbered, schemas.RAW_OFFRE), progress)
+def bronze_table(spark: SparkSession, warehouse: str, data_dir: str) -> Table:
+    """A warehouse's offer lines, which start as a copy of the history in ``data_dir`` if there is one."""
+    bronze = stored_table(spark, warehouse, "raw_offre")
+    has_history = Folder(spark, data_dir).holds("raw_offre.parquet") or stored_table(spark, data_dir, "raw_offre").exists()
+    if has_history and not bronze.exists():
+        history = load(spark, data_dir, "raw_offre")
+        bronze.replace(history, {"last_id": highest_id(history, "id_offre")})
+    return bronze
+
+
+def append_lines(bronze: Table, lines: DataFrame, progress: dict | None = None) -> int:
+    """Append offer lines under the next load numbers, and return their count."""
+    before = last_id(bronze, "id_offre")
+    numbered, count = with_new_ids(lines, "id_offre", before)
+    bronze.append(conformed(numbered, schemas.RAW_OFFRE), {**(progress or {}), "last_id": before + count})
     return count
 
 
@@ -128,7 +142,9 @@ def append_newest_delivery(spark: SparkSession, inbox: str, bronze: Table) -> in
     if bronze.progress().get("delivery") == delivery:
         return 0
     lines = read_csv(spark, delivery, StructType.fromDDL(schemas.RAW_OFFRE)[1:])
-    count = append_lines(bronze, lines, progress={"delivery": delivery})
+    # A gzip file can't be split, so one task reads it and deals its lines out for all further work.
+    tasks = max(estimated_bytes(lines) // GZIP_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    count = append_lines(bronze, lines.repartition(tasks, F.monotonically_increasing_id()), {"delivery": delivery})
     log.info("loaded %d rows from %s", count, delivery)
     return count
 
@@ -138,9 +154,10 @@ def add_companies(companies: Table, names: DataFrame, is_new: bool) -> int:
     names = names.toDF("company_name").dropna().distinct()
     if companies.exists():
         names = names.join(companies.read(), "company_name", "left_anti")
-    added, count = with_new_ids(names, "id_entreprise", _last_stored_id(companies, "id_entreprise"))
+    before = last_id(companies, "id_entreprise")
+    added, count = with_new_ids(names, "id_entreprise", before)
     if count or not companies.exists():
-        companies.append(added.withColumn("is_new_company", F.lit(is_new)))
+        companies.append(added.withColumn("is_new_company", F.lit(is_new)), {"last_id": before + count})
     return count
 
 
@@ -160,7 +177,8 @@ def initialise_warehouse(
 @job
 def load_newest_offers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the newest offer delivery in ``data_dir`` to the bronze table, and return that table."""
-    bronze = Table(spark, f"{output_folder(spark, 'warehouse', out_dir)}/{PRODUCED['raw_offre']}")
+    warehouse = output_folder(spark, "warehouse", out_dir)
+    bronze = bronze_table(spark, warehouse, warehouse)
     append_newest_delivery(spark, data_dir, bronze)
     return bronze.read()
 

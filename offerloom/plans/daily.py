@@ -8,26 +8,24 @@ from pyspark.sql import functions as F
 from offerloom.analytics.runs import run_documents, run_statistics
 from offerloom.functions.dates import Days, on_days
 from offerloom.ingest import feed_a, feed_b
-from offerloom.ingest.loading import append_lines
+from offerloom.ingest.loading import append_lines, bronze_table
 from offerloom.ingest.normalize import OFFER_KEY, cleaned_offers, rejected, stacked_offers
-from offerloom.matching.skills import skills_between_spaces
-from offerloom.operators.ranking import highest_id
 from offerloom.registry import job
 from offerloom.session import concurrently, measured, output_folder
-from offerloom.sources.files import export_csv, export_json
-from offerloom.sources.folders import Folder
-from offerloom.sources.inputs import FEEDS, PRODUCED, load
+from offerloom.sources import schemas
+from offerloom.sources.files import conformed, export_csv, export_json
+from offerloom.sources.inputs import FEEDS, load
 from offerloom.sources.tables import Table
-from offerloom.warehouse.fact import Dimensions, current_fact, upsert_fact, upsert_skill_links
+from offerloom.warehouse.fact import Dimensions, catch_up, current_fact
 
 
 def ingest(arrivals_a: DataFrame, arrivals_b: DataFrame, folder: str) -> Table:
     """Run the ingest on the given arrivals, whatever days they cover, and return the bronze table.
 
     Under ``folder`` it writes ``rejected`` records, the ``runs`` and each source's share of them
-    (``by_source``) as gzip CSV, and the runs' ``statistics`` as JSON. Bronze is appended to last,
-    so it only ever gets offers whose files were all written and counted. Offers that it already
-    holds for a day aren't added again, which makes it safe to repeat a run.
+    (``by_source``) as gzip CSV, and the runs' ``statistics`` as JSON. Bronze is changed last, so
+    it only ever gets offers whose files were all written and counted. They take the place of those
+    that it holds for the same day, so a run can be repeated, also after more has arrived.
     """
     spark = arrivals_a.sparkSession
     records_a, records_b = feed_a.validated(arrivals_a), feed_b.validated(arrivals_b)
@@ -50,7 +48,7 @@ def ingest(arrivals_a: DataFrame, arrivals_b: DataFrame, folder: str) -> Table:
             lambda: set_rejects_aside(records_b, feed_b.SOURCE),
         ],
     )
-    return Table(spark, f"{folder}/bronze/offers", partition_by=["run_date"]).append_new(offers, OFFER_KEY)
+    return Table(spark, f"{folder}/bronze/offers", partition_by=["run_date"]).upsert(offers, OFFER_KEY)
 
 
 @job
@@ -72,7 +70,7 @@ def daily_warehouse_refresh(
 ) -> DataFrame:
     """Run a day from end to end: ingest both feeds, number the new lines, and upsert fact and skill links.
 
-    Load numbers go on from those of a delivered ``raw_offre``, if there is one. Returns the fact.
+    The first run also takes in the history of a delivered ``raw_offre``. Returns the fact.
     """
     warehouse = output_folder(spark, "warehouse", out_dir)
     is_of_run = on_days("date_extraction", run_date)
@@ -80,16 +78,9 @@ def daily_warehouse_refresh(
     whole_pay = {end: F.round(end).try_cast("bigint") for end in ("salary_min", "salary_max")}
     lines = ingested.withColumnRenamed("id", "id_local").withColumns(whole_pay)
 
-    bronze = Table(spark, f"{warehouse}/{PRODUCED['raw_offre']}")
+    bronze = bronze_table(spark, warehouse, data_dir)
     if bronze.exists():
-        lines = lines.join(bronze.read().where(is_of_run), ["id_local", "source", "date_extraction"], "left_anti")
-    history = load(spark, data_dir, "raw_offre") if Folder(spark, data_dir).holds("raw_offre.parquet") else None
-    append_lines(bronze, lines, 0 if history is None else highest_id(history, "id_offre"))
-
-    stored = bronze.read()
-    dimensions = Dimensions.from_folder(spark, data_dir, stored if history is None else stored.union(history))
-    fact, offers = Table(spark, f"{warehouse}/gold/build_offer_fact"), stored.where(is_of_run)
-    upsert_fact(fact, offers, dimensions)
-    links = Table(spark, f"{warehouse}/gold/link_offer_skills")
-    upsert_skill_links(links, skills_between_spaces(offers, dimensions.ref_lists))
-    return current_fact(fact)
+        lines = conformed(lines.withColumn("id_offre", F.lit(None)), schemas.RAW_OFFRE).drop("id_offre")
+        lines = lines.subtract(bronze.read().where(is_of_run).drop("id_offre"))
+    append_lines(bronze, lines)
+    return current_fact(catch_up(warehouse, bronze, Dimensions.from_folder(spark, data_dir, bronze.read())))

@@ -17,13 +17,21 @@ from offerloom.matching.skills import skills_between_spaces
 from offerloom.registry import job
 from offerloom.session import concurrently, measured, output_folder
 from offerloom.sources.files import export_csv
-from offerloom.sources.inputs import load, small_frame
+from offerloom.sources.inputs import load, small_frame, stored_table
 from offerloom.sources.tables import Table
 from offerloom.warehouse.calendar import Calendar
-from offerloom.warehouse.fact import SKILL_LINK, Dimensions, assemble_fact, resolved, upsert_skill_links
+from offerloom.warehouse.fact import (
+    SKILL_LINK,
+    Dimensions,
+    assemble_fact,
+    caught_up,
+    resolved,
+    staged_versions,
+    upsert_skill_links,
+)
 from offerloom.warehouse.nomenclature import softskill_links, title_links
 from offerloom.warehouse.versions import last_created, last_extracted
-from offerloom.warehouse.wide import wide_offers
+from offerloom.warehouse.wide import TEXTS, wide_offers
 
 log = logging.getLogger(__name__)
 
@@ -155,26 +163,37 @@ def warehouse_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def one_big_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and export one wide, numbered row per offer, for search, dashboards and models.
 
-    It is computed straight from the sources, without storing the layers in between.
+    It is made from the fact that the daily refresh keeps in ``data_dir``, if that is up to date, and
+    otherwise straight from the sources. It takes the place of the offers published before, edits included.
     """
     sources = {name: load(spark, data_dir, name) for name in SOURCES}
-    ref_lists = sources["ref_lists"]
-
-    def fact() -> DataFrame:
-        return measured(resolved(last_extracted(sources["raw_offre"]), Dimensions.from_folder(spark, data_dir)))
+    ref_lists, kept = sources["ref_lists"], caught_up(spark, data_dir)
+
+    def keys_and_texts() -> tuple[DataFrame, DataFrame]:
+        if kept:
+            return kept[0], kept[0]
+        preparations = [
+            lambda: staged_versions(last_extracted(sources["raw_offre"])),
+            lambda: Dimensions.from_folder(spark, data_dir),
+        ]
+        offers, dimensions = concurrently(spark, preparations)
+        return measured(resolved(offers, dimensions).drop(*TEXTS)), offers
 
     def skill_links() -> DataFrame:
+        if kept:
+            return kept[1]
         offers = load(spark, data_dir, "raw_offre", spread=True)
         return measured(skills_between_spaces(offers, ref_lists).select(*SKILL_LINK))
 
-    fact_and_links = [
-        fact,
+    parts = [
+        keys_and_texts,
         skill_links,
         lambda: measured(title_links(sources["rome_tree"], ref_lists)),
         lambda: measured(softskill_links(sources["raw_softskill"], ref_lists)),
     ]
-    wide = wide_offers(*concurrently(spark, fact_and_links), ref_lists, sources["dim_lieu"], sources["dim_entreprise"])
+    (keys, texts), *links = concurrently(spark, parts)
+    wide = wide_offers(keys, *links, ref_lists, sources["dim_lieu"], sources["dim_entreprise"], texts)
     warehouse = output_folder(spark, "warehouse", out_dir)
-    stored = Table(spark, f"{warehouse}/gold/one_big_table").replace(wide).read()
+    stored = stored_table(spark, warehouse, "offer_catalog").replace(wide).read()
     export_csv(stored, f"{warehouse}/exports/one_big_table", gzip=True)
     return stored

@@ -92,7 +92,9 @@ def read_csv(
 
 def conformed(rows: DataFrame, schema: str) -> DataFrame:
     """The columns that ``schema`` declares, by name and converted to its types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))
+    types, declared = {field.name: field.dataType for field in rows.schema}, StructType.fromDDL(schema)
+    differing = {it.name: F.col(it.name).cast(it.dataType) for it in declared if types.get(it.name) != it.dataType}
+    return rows.withColumns(differing).select(*declared.names)
 
 
 def read_file(spark: SparkSession, path: str, schema: str, **csv_options) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder per table in a data folder."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,20 +20,45 @@ SPREAD_TASK_BYTES = 128 << 10
 FEEDS = ("feed_a", "feed_b")
 
 # Input tables that the library can also produce, and where in a warehouse folder it stores them.
-PRODUCED = {"raw_offre": "bronze/raw_offre", "offer_catalog": "gold/one_big_table"}
+PRODUCED = {
+    "raw_offre": "bronze/raw_offre",
+    "offer_catalog": "gold/one_big_table",
+    "text_vectors": "gold/text_vectors",
+    "dim_entreprise": "gold/dim_entreprise",
+    "dim_lieu": "gold/dim_lieu",
+    "raw_candidat": "raw/raw_candidat",
+    "raw_softskill": "raw/raw_softskill",
+    "rome_tree": "raw/rome_tree",
+}
+
+
+def stored_table(spark: SparkSession, warehouse: str, table: str) -> Table:
+    """The place of one of the ``PRODUCED`` tables in a warehouse folder."""
+    return Table(spark, f"{warehouse}/{PRODUCED[table]}")
+
+
+def _stored_lists(spark: SparkSession, warehouse: str) -> list[DataFrame]:
+    """The small dimensions that have been loaded as tables of their own, each with its ``list_name``."""
+    names = [name for name in Folder(spark, f"{warehouse}/gold").names() if name.startswith("dim_")]
+    tables = {name: Table(spark, f"{warehouse}/gold/{name}") for name in names if name not in PRODUCED}
+    return [
+        table.read().withColumn("list_name", F.lit(name.removeprefix("dim_")))
+        for name, table in tables.items()
+        if table.exists()
+    ]
 
 
 def load(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
-    """Read an input table against its declared schema, from ``<table>.parquet`` or else as produced.
+    """Read an input table against its declared schema: as a job has stored it, or else from ``<table>.parquet``.
 
     Jobs with heavy work per row ask to ``spread`` it. A table with too few row groups to occupy
     the cluster is then redistributed; a large one is never shuffled for this.
     """
     schema = schemas.BY_TABLE[table]
-    if table in PRODUCED and not Folder(spark, data_dir).holds(f"{table}.parquet"):
-        produced = Table(spark, f"{data_dir}/{PRODUCED[table]}")
-        if produced.exists():
-            return conformed(produced.read(), schema)
+    if table in PRODUCED and (stored := stored_table(spark, data_dir, table)).exists():
+        return conformed(stored.read(), schema)
+    if table == "ref_lists" and (lists := _stored_lists(spark, data_dir)):
+        return conformed(reduce(DataFrame.unionByName, lists), schema)
     frame = spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
     if not spread:
         return frame

@@ -17,7 +17,7 @@ from offerloom.matching.place import best_places
 from offerloom.matching.skills import skills_between_spaces
 from offerloom.registry import job
 from offerloom.session import checkpointed, concurrently, measured, output_folder
-from offerloom.sources.inputs import load
+from offerloom.sources.inputs import load, stored_table
 from offerloom.sources.tables import Table
 from offerloom.warehouse.calendar import Calendar
 from offerloom.warehouse.versions import last_extracted
@@ -32,6 +32,7 @@ DIMENSION_KEYS = """
     id_teletravail id_domaine id_rome
 """.split()
 SKILL_LINK = ["id_local", "id_competence"]
+FACT_FOLDER, SKILL_LINK_FOLDER = "gold/build_offer_fact", "gold/link_offer_skills"
 
 
 @dataclass(frozen=True)
@@ -68,13 +69,17 @@ def _with_local_keys(offers: DataFrame, dimensions: Dimensions) -> DataFrame:
     return keyed
 
 
+def staged_versions(offers: DataFrame) -> DataFrame:
+    """The chosen offer versions, computed once for all the matchers."""
+    return measured(offers.select(*OFFER_COLUMNS, *MATCHED_COLUMNS, "recency"))
+
+
 def resolved(offers: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Fact rows for the given offer versions.
+    """Fact rows for the given ``staged_versions``.
 
     Place, company and domain are resolved on the few columns they need, so that the long texts
     are shuffled only for the final join.
     """
-    offers = measured(offers.select(*OFFER_COLUMNS, *MATCHED_COLUMNS, "recency"))
     keyed, *matches = concurrently(
         offers.sparkSession,
         [
@@ -92,7 +97,9 @@ def not_outdated(offers: DataFrame, fact: Table) -> DataFrame:
     latest = last_extracted(offers)
     if not fact.exists():
         return latest
-    stored = fact.read().selectExpr("id_local", "recency as stored_recency")
+    # With their size known, the ids of a small batch filter the fact where it lies.
+    touched = measured(offers.select("id_local").distinct())
+    stored = fact.read().join(touched, "id_local", "left_semi").selectExpr("id_local", "recency as stored_recency")
     compared = latest.join(stored, "id_local", "left")
     return compared.where("stored_recency is null or recency >= stored_recency").drop("stored_recency")
 
@@ -102,7 +109,8 @@ def upsert_fact(fact: Table, offers: DataFrame, dimensions: Dimensions, progress
 
     The table keeps each row's ``recency``, so batches may come in any order and more than once.
     """
-    fact.upsert(resolved(not_outdated(offers, fact), dimensions), ["id_local"], "append_new_columns", progress)
+    rows = resolved(staged_versions(not_outdated(offers, fact)), dimensions)
+    fact.upsert(rows, ["id_local"], "append_new_columns", progress)
 
 
 def current_fact(fact: Table) -> DataFrame:
@@ -115,6 +123,25 @@ def upsert_skill_links(links: Table, matched_skills: DataFrame) -> None:
     links.append_new(matched_skills.select(*SKILL_LINK).distinct(), SKILL_LINK)
 
 
+def catch_up(warehouse: str, bronze: Table, dimensions: Dimensions) -> Table:
+    """Add to a warehouse's skill links and fact the bronze lines that they haven't seen, and return the fact."""
+    fact, links = (Table(bronze.spark, f"{warehouse}/{folder}") for folder in (FACT_FOLDER, SKILL_LINK_FOLDER))
+    seen = fact.progress().get("last_id")
+    offers = bronze.read() if seen is None else bronze.read().where(F.col("id_offre") > seen)
+    upsert_skill_links(links, skills_between_spaces(offers, dimensions.ref_lists))
+    upsert_fact(fact, offers, dimensions, {"last_id": bronze.progress()["last_id"]})
+    return fact
+
+
+def caught_up(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame] | None:
+    """A warehouse's stored fact and skill links, if they cover every line of its bronze table."""
+    fact = Table(spark, f"{warehouse}/{FACT_FOLDER}")
+    seen = fact.progress().get("last_id")
+    if seen is None or seen != stored_table(spark, warehouse, "raw_offre").progress().get("last_id"):
+        return None
+    return fact.read(), Table(spark, f"{warehouse}/{SKILL_LINK_FOLDER}").read()
+
+
 def backfill_runs(offers: DataFrame) -> list[list[date]]:
     """The runs that fill an empty table: all earlier extraction days at once, then the latest."""
     first, last = offers.agg(utc_day(F.min("date_extraction")), utc_day(F.max("date_extraction"))).first()
@@ -133,7 +160,7 @@ def build_offer_fact(
     """
     offers = load(spark, data_dir, "raw_offre")
     dimensions = Dimensions.from_folder(spark, data_dir)
-    fact = Table(spark, f"{output_folder(spark, 'warehouse', out_dir)}/gold/build_offer_fact")
+    fact = Table(spark, f"{output_folder(spark, 'warehouse', out_dir)}/{FACT_FOLDER}")
     for days in runs or backfill_runs(offers):
         upsert_fact(fact, offers.where(on_days("date_extraction", days)), dimensions)
     return current_fact(fact)
@@ -148,7 +175,7 @@ def link_offer_skills(
     Each of ``runs`` is an extraction day or a list of days; by default they cover all days.
     """
     offers, ref_lists = load(spark, data_dir, "raw_offre", spread=True), load(spark, data_dir, "ref_lists")
-    links = Table(spark, f"{output_folder(spark, 'warehouse', out_dir)}/gold/link_offer_skills")
+    links = Table(spark, f"{output_folder(spark, 'warehouse', out_dir)}/{SKILL_LINK_FOLDER}")
     for days in runs or backfill_runs(load(spark, data_dir, "raw_offre")):
         upsert_skill_links(links, skills_between_spaces(offers.where(on_days("date_extraction", days)), ref_lists))
     return links.read()

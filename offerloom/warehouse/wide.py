@@ -14,6 +14,8 @@ from offerloom.sources import schemas
 from offerloom.sources.inputs import entries
 from offerloom.warehouse.calendar import UNKNOWN_DAY, day_attributes
 
+TEXTS = ("title", "description")
+
 
 def _listed(
     links: DataFrame, owner: str, list_name: str, ref_lists: DataFrame, lists: Mapping[str, tuple[str, str]]
@@ -39,11 +41,13 @@ def wide_offers(
     ref_lists: DataFrame,
     places: DataFrame,
     companies: DataFrame,
+    texts: DataFrame | None = None,
 ) -> DataFrame:
     """The fact with its dimensions' values, numbered from 1 by ``id_local``.
 
     Each link table is reduced to one row per key before it is joined, so an offer is never
-    multiplied by its skills, soft skills and titles.
+    multiplied by its skills, soft skills and titles. All joins move only keys and labels: title and
+    description are attached last, from ``texts`` or else from the fact.
     """
     skill_lists = {"competences": ("label", ", "), "types_competences": ("detail", ", ")}
     softskill_lists = {"softskills_summary": ("label", ", "), "softskills_details": ("detail", " | ")}
@@ -66,8 +70,9 @@ def wide_offers(
     numbering = partial(with_new_ids, fact.select("id_local"), "id", order=["id_local"])
     (ids, _), by_code = concurrently(fact.sparkSession, [numbering, partial(measured, by_code)])
     skills = _listed(skill_links, "id_local", "competence", ref_lists, skill_lists)
-    wide = with_lookups(fact, [*lookups, by_code], "id_local")
+    wide = with_lookups(fact.drop(*TEXTS), [*lookups, by_code], "id_local")
     wide = wide.join(ids, "id_local").join(skills, "id_local", "left")
+    wide = wide.join((fact if texts is None else texts).select("id_local", *TEXTS), "id_local", "left")
     for event in ("creation", "modification"):
         day = F.nullif(F.col(f"id_date_{event}"), F.lit(UNKNOWN_DAY))
         wide = wide.withColumns({f"{name}_{event}": value for name, value in day_attributes(day).items()})
