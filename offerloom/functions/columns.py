@@ -1,11 +1,13 @@
 """Small general-purpose column expressions."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def as_column(column: Column | str) -> Column:
@@ -54,14 +56,18 @@ def json_object(text: Column | str, schema: str) -> Column:
     """A text parsed into a struct or map if it is exactly one well-formed JSON object, or else null.
 
     Spark's parser alone ignores what follows the first value and returns what it could read of a
-    broken one. The text is therefore parsed inside an envelope, which has to come out intact.
+    broken one. The text is therefore parsed inside an array, followed by a seal that it can't guess.
+    The array has to come out as exactly those two.
     """
-    envelope = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"closed":true}'))
+    is_struct = schema.startswith("struct<")
+    element = schema.replace("struct<", f"struct<{SEAL}: boolean, ", 1) if is_struct else schema
+    envelope = F.concat(F.lit(f'{{"{SEAL}":['), as_column(text), F.lit(f',{{"{SEAL}":true}}]}}'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-    parsed = F.from_json(envelope, f"values array<{schema}>, closed boolean, broken string", strict)
+    parsed = F.from_json(envelope, f"{SEAL} array<{element}>, broken string", strict)
 
     def opened(result: Column) -> Column:
-        is_intact = result["closed"] & result["broken"].isNull() & (F.size(result["values"]) == 1)
-        return F.when(is_intact, result["values"][0])
+        values = result[SEAL]
+        is_intact = result["broken"].isNull() & (F.size(values) == 2) & F.get(values, 1)[SEAL].isNotNull()
+        return F.when(is_intact, values[0].dropFields(SEAL) if is_struct else values[0])
 
     return F.transform(F.array(parsed), opened)[0]

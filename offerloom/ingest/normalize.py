@@ -11,7 +11,7 @@ from offerloom.functions.text import squeezed
 from offerloom.ingest import feed_a, feed_b
 from offerloom.operators.ranking import first_per_key
 from offerloom.registry import job
-from offerloom.session import output_folder
+from offerloom.session import checkpointed, output_folder
 from offerloom.sources.inputs import load, load_arrivals
 from offerloom.sources.tables import Table
 
@@ -96,10 +96,10 @@ def quality_report(offers: DataFrame) -> DataFrame:
     )
 
 
-def _normalize(spark: SparkSession, data_dir: str, feed: ModuleType, out_dir: str | None) -> DataFrame:
-    rejects = Table(spark, f"{output_folder(spark, 'ingest', out_dir)}/rejected/{feed.SOURCE}")
-    rejects.replace(rejected(feed.validated(load(spark, data_dir, feed.SOURCE, spread=True))))
-    return accepted(feed.normalized(feed.validated(load_arrivals(spark, data_dir, feed.SOURCE))))
+def _normalize(records: DataFrame, feed: ModuleType, out_dir: str | None) -> DataFrame:
+    spark = records.sparkSession
+    Table(spark, f"{output_folder(spark, 'ingest', out_dir)}/rejected/{feed.SOURCE}").replace(rejected(records))
+    return accepted(feed.normalized(records))
 
 
 @job
@@ -108,7 +108,10 @@ def normalize_feed_a(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Records that aren't a JSON object with an id and a title are kept in ``rejected/feed_a``.
     """
-    return _normalize(spark, data_dir, feed_a, out_dir)
+    records = feed_a.validated(load_arrivals(spark, data_dir, feed_a.SOURCE))
+    # Each payload is parsed once for both outputs, and only a rejected one is kept as text.
+    parsed = checkpointed(records.withColumn("payload", F.expr("if(rejection is null, null, payload)")))
+    return _normalize(parsed, feed_a, out_dir)
 
 
 @job
@@ -117,7 +120,7 @@ def normalize_feed_b(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Records without an id, a title or one of their dates are kept in ``rejected/feed_b``.
     """
-    return _normalize(spark, data_dir, feed_b, out_dir)
+    return _normalize(feed_b.validated(load_arrivals(spark, data_dir, feed_b.SOURCE)), feed_b, out_dir)
 
 
 @job

@@ -5,14 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.functions.columns import json_object, once
+from offerloom.functions.columns import json_object, once, sql_text
+from offerloom.operators.joins import rows_within
 from offerloom.registry import job
 from offerloom.session import checkpointed, output_folder
 from offerloom.sources.inputs import load_arrivals
 from offerloom.sources.tables import Table
 
-MAX_COLUMNS = 1_000
-OVERFLOW_COLUMN = "other_keys"
+MAX_COLUMNS = 20_000
 
 
 def key_types(records: DataFrame) -> DataFrame:
@@ -31,10 +31,9 @@ def key_types(records: DataFrame) -> DataFrame:
     )
 
 
-def column_types(found: DataFrame, limit: int) -> dict[str, str]:
-    """The Spark type of the ``limit`` commonest keys. Nested and mixed values stay JSON text."""
+def column_types(found: DataFrame, max_columns: int) -> dict[str, str]:
+    """The Spark type of every key. Nested and mixed values stay JSON text."""
     chosen = found.groupBy("column_name").agg(
-        F.expr("sum(records) as records"),
         F.expr(
             """case when count_if(json_type != 'null') != 1 then 'string'
                     when bool_or(json_type = 'boolean') then 'boolean'
@@ -44,40 +43,44 @@ def column_types(found: DataFrame, limit: int) -> dict[str, str]:
                end as type"""
         ),
     )
-    return {row.column_name: row.type for row in chosen.orderBy(F.desc("records"), "column_name").take(limit)}
+    types = rows_within(chosen, max_columns)
+    if types is None:
+        raise ValueError(f"the records have more than {max_columns} different keys; raise max_columns to load them")
+    return dict(types)
 
 
-def projected(records: DataFrame, types: Mapping[str, str], keep_others: bool) -> DataFrame:
-    """One typed column per key. Keys that differ only in case get a numbered name."""
-    columns, taken = [], {OVERFLOW_COLUMN, ""}
+def projected(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """One typed column per key. Keys that differ only in case get a numbered name.
+
+    A table needs a column, so records without any key are kept as JSON text.
+    """
+    values, names, taken = [], [], {""}
     for key, spark_type in sorted(types.items()):
         name = key
         while name.lower() in taken:
             name = f"{name}_{len(taken)}"
         taken.add(name.lower())
-        columns.append(F.try_element_at("record", F.lit(key)).cast(spark_type).alias(name))
-    if keep_others:
-        others = F.map_filter("record", lambda key, _: ~key.isin(*types))
-        columns.append(F.to_json(others).alias(OVERFLOW_COLUMN))
-    return records.select(*columns)
+        names.append(name)
+        values.append(f"cast(try_element_at(record, {sql_text(key)}) as {spark_type})")
+    return records.selectExpr(*values).toDF(*names) if types else records.selectExpr("to_json(record) as record")
 
 
 def load_json_records(payloads: DataFrame, table: Table, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """Store every well-formed ``payload`` in ``table`` and return the keys and types found.
+    """Store every well-formed ``payload`` in ``table``, with a column for every key, and return the keys and types.
 
-    Keys beyond the ``max_columns`` commonest are kept together as JSON in one more column.
+    More than ``max_columns`` keys are most likely data used as keys. The load then fails and stores nothing.
     """
     parsed = payloads.select(once(json_object("payload", "map<string, variant>")).alias("record"))
     records = checkpointed(parsed.where("record is not null"))
     found = checkpointed(key_types(records))
-    types = column_types(found, max_columns + 1)
-    columns = dict(list(types.items())[:max_columns])
-    table.replace(projected(records, columns, keep_others=not 0 < len(types) <= max_columns))
+    table.replace(projected(records, column_types(found, max_columns)))
     return found.drop("is_whole")
 
 
 @job
-def load_semistructured_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_semistructured_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """Discover the keys and types of the aggregator's JSON, and store it with one column per key."""
-    payloads = load_arrivals(spark, data_dir, "feed_a")
-    return load_json_records(payloads, Table(spark, f"{output_folder(spark, 'records', out_dir)}/raw/feed_a"))
+    table = Table(spark, f"{output_folder(spark, 'records', out_dir)}/raw/feed_a")
+    return load_json_records(load_arrivals(spark, data_dir, "feed_a"), table, max_columns)

@@ -14,7 +14,7 @@ from offerloom.plans import daily
 from offerloom.sources.files import read_csv
 from offerloom.sources.inputs import small_frame
 from offerloom.sources.tables import Table
-from tests.support import assert_same_rows, csv_records, frame, json_records, latest, records, utc
+from tests.support import assert_same_rows, csv_records, frame, json_records, latest, records, utc, write_tables
 
 
 def test_every_arrival_is_either_normalised_or_kept_as_rejected(spark, odd_folder, tmp_path):
@@ -159,6 +159,14 @@ def test_only_the_newest_delivery_is_appended_and_only_once(spark, tmp_path):
     assert_same_rows(bronze.read(), expected)
 
 
+def test_one_gzip_file_is_written_by_several_tasks(spark, tmp_path):
+    lines = [{"id_local": str(number)} for number in range(200)]
+    deliver(tmp_path / "offers_2025-07-01.csv.gz", lines, frame(spark, "raw_offre", []).columns[1:])
+    bronze = loading.load_newest_offers(spark, str(tmp_path), f"{tmp_path}/warehouse")
+    assert len(bronze.inputFiles()) > 1
+    assert sorted(row.id_offre for row in bronze.collect()) == list(range(1, 201))
+
+
 def test_companies_keep_their_ids_from_run_to_run(shuffling, odd_folder, tmp_path):
     first, second = (loading.load_companies_and_offers(shuffling, odd_folder, str(tmp_path)) for _ in range(2))
     assert_same_rows(first, second)
@@ -184,11 +192,21 @@ def test_discovered_keys_become_typed_columns(spark, tmp_path):
         ("x", True, '{"k":[1]}', 1, "1", 1.0),
         (None, None, None, 2, "un", 2.5),
     ]
-    load_json_records(rows, table, max_columns=4)
-    assert [json.loads(row["other_keys"]) for row in records(table.read(), "id")] == [
-        {"ID": "x", "deep": {"k": [1]}},
-        {},
-    ]
+    with pytest.raises(ValueError, match="more than 4 different keys"):
+        load_json_records(rows, table, max_columns=4)
+
+
+def test_each_of_very_many_keys_gets_its_column(spark, tmp_path):
+    record, table = {f"key {number}": number for number in range(1001)}, Table(spark, str(tmp_path))
+    load_json_records(small_frame(spark, [(json.dumps(record),)], "payload string"), table)
+    assert records(table.read()) == [record]
+
+
+def test_a_payload_cannot_close_its_envelope(spark, tmp_path):
+    sound = '{"id":"1","title":"t"}'
+    payloads = [sound, *(sound + tail for tail in ('],"x":[1', "]} ", ",{}]}", ",null"))]
+    folder = write_tables(tmp_path, feed_a=[{"arrival_id": n, "payload": text} for n, text in enumerate(payloads)])
+    assert [row.arrival_id for row in normalize.normalize_feed_a(spark, folder).collect()] == [0]
 
 
 def test_the_file_jobs_fill_a_warehouse_folder(spark, tmp_path):
