@@ -1,6 +1,7 @@
 """Nearest neighbours and similarity joins between frames of an ``id`` and a ``vector``.
 
-Neither side is collected or broadcast, apart from a bounded number of cell centres and probes.
+Exact search sends the queries to the items in blocks of bounded size, and never moves the items.
+Approximate search and the similarity join shuffle both sides by cell.
 A result row holds the other columns of its two rows as the structs ``query`` and ``item``.
 Scores are compared at six decimals, then by lowest id.
 """
@@ -14,14 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.vectors import as_matrix, squared_distances, unit_rows
+from offerloom.operators.blocks import over_blocks
 from offerloom.operators.cells import COSINE, Cells, Space
 from offerloom.operators.ranking import top_per_key
 from offerloom.operators.tiles import over_tiles, steps
 from offerloom.session import checkpointed
 
 SCORE_STEP = 1e-6
-EXACT_CELL_SIZE = 8_192
-FEWEST_CELLS_TO_PRUNE = 32
 CALIBRATION_QUERIES = 256
 
 
@@ -71,6 +71,10 @@ def _best_positions(left: np.ndarray, right: np.ndarray, k: int, space: Space) -
     return chosen
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    return top_per_key(found, ["query.id"], [F.rint(F.col("score") / SCORE_STEP).desc(), "item.id"], k)
+
+
 def _best_in_cells(queries: DataFrame, items: DataFrame, k: int, space: Space) -> DataFrame:
     """Each query's ``k`` best items among those of the cells that it was sent to."""
 
@@ -81,65 +85,41 @@ def _best_in_cells(queries: DataFrame, items: DataFrame, k: int, space: Space) -
             scores = space.paired_scores(left, right[place])
             yield pa.table({"query": asking["query"], "item": offered["item"].take(place), "score": scores})
 
-    found = over_tiles(queries, items, best_in_tile, _pair_schema(queries, items))
-    return top_per_key(found, ["query.id"], [F.rint(F.col("score") / SCORE_STEP).desc(), "item.id"], k)
-
+    return _ranked(over_tiles(queries, items, best_in_tile, _pair_schema(queries, items)), k)
 
-class NeighbourIndex:
-    """Items prepared for exact neighbour search.
 
-    Many items are divided into cells. A query first searches its own; the k-th best score there
-    bounds how far a better item can lie, and only cells within that reach are then searched.
-    With few items the bound saves less than it costs, and they form a single cell.
+def nearest(queries: DataFrame, items: DataFrame, k: int, space: Space = COSINE) -> DataFrame:
+    """Exactly the ``k`` best items of each query, with ``rank`` and ``score``.
 
-    If searches never ask for more than ``largest_k`` neighbours, copies can't crowd a cell.
+    Each task keeps the best of its own items, so only ``k`` rows per query and task are shuffled,
+    however many items there are. Queries of a block that have the same vector are scored once.
     """
 
-    def __init__(
-        self, items: DataFrame, space: Space = COSINE, cell_size: int = EXACT_CELL_SIZE, largest_k: int | None = None
-    ):
-        self.space = space
-        cell_count = items.count() // cell_size
-        self.cells = Cells(items, cell_count, space) if cell_count >= FEWEST_CELLS_TO_PRUNE else None
-        if self.cells and largest_k:
-            items = _without_spare_copies(items, largest_k)
-        self.items = self._at_home(_packed(items, "item"))
-
-    def _at_home(self, rows: DataFrame) -> DataFrame:
-        if not self.cells:
-            return rows.withColumn("cell", F.lit(0))
-        return checkpointed(rows.withColumn("cell", self.cells.home()))
-
-    def routed(self, queries: DataFrame, k: int, down_to: float = math.inf) -> DataFrame:
-        """Each query in every cell that may hold one of its ``k`` best items, or one that scores ``down_to``."""
-        queries = _packed(queries, "query")
-        if not self.cells:
-            return self._at_home(queries)
-        kth_at_home = _best_in_cells(self._at_home(queries), self.items, k, self.space).where(F.col("rank") == k)
-        reach = self.space.distance_at(F.least("score", F.lit(down_to)) - 2 * SCORE_STEP)
-        bounded = queries.join(kth_at_home.select("query.id", reach.alias("reach")), "id", "left")
-        return _sent(bounded, self.cells.within(F.coalesce("reach", F.lit(math.inf))))
-
-    def nearest(self, queries: DataFrame, k: int) -> DataFrame:
-        """Exactly the ``k`` best items of each query, with ``rank`` and ``score``."""
-        return _best_in_cells(self.routed(queries, k), self.items, k, self.space)
-
+    def best_in_task(asking: pa.Table, chunks: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        left, copies = np.unique(space.embed(as_matrix(asking["vector"])), axis=0, return_inverse=True)
+        scores, held = np.empty((0, len(left))), []
+        for offered in chunks:
+            offered = offered.sort_by("id")
+            right = space.embed(as_matrix(offered["vector"]))
+            places = _best_positions(left, right, k, space)
+            scores = np.vstack([scores, *(space.paired_scores(left, right[place]) for place in places)])
+            rivals = pa.concat_arrays([*held, *offered["item"].take(places.ravel()).chunks])
+            ids = rivals.field("id").to_numpy().reshape(scores.shape)
+            best = np.lexsort([ids, -np.rint(scores / SCORE_STEP)], axis=0)[:k] * len(left) + np.arange(len(left))
+            scores, held = scores.take(best), [rivals.take(best.ravel())]
+        for rank, own in enumerate(scores):
+            found = held[0].take(rank * len(left) + copies)
+            yield pa.table({"query": asking["query"], "item": found, "score": own[copies]})
 
-def nearest(queries: DataFrame, items: DataFrame, k: int, space: Space = COSINE) -> DataFrame:
-    """Exactly the ``k`` best items of each query, with ``rank`` and ``score``."""
-    return NeighbourIndex(items, space, largest_k=k).nearest(queries, k)
+    queries, items = _packed(queries, "query"), _packed(items, "item")
+    return over_blocks(queries, items, best_in_task, _pair_schema(queries, items), lambda found: _ranked(found, k))
 
 
 def _probes_for(recall: float, queries: DataFrame, housed: DataFrame, k: int, cells: Cells) -> int:
     """How many closest cells hold the share ``recall`` of the exact neighbours of a few queries."""
     sample = checkpointed(queries.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_QUERIES))
-    exact = _best_in_cells(
-        sample.selectExpr("0 as cell", "id", "vector", "struct(id, vector) as query"),
-        housed.selectExpr("0 as cell", "id", "vector", "struct(id, cell) as item"),
-        k,
-        cells.space,
-    )
-    found = exact.select("query.vector", "item.cell").toArrow()
+    exact = nearest(sample.selectExpr("id", "vector", "vector as own"), housed.select("id", "vector", "cell"), k)
+    found = exact.selectExpr("query.own as vector", "item.cell").toArrow()
     if not found.num_rows:
         return 1
     squares = squared_distances(cells.space.embed(as_matrix(found["vector"])), cells.centres)

@@ -1,18 +1,27 @@
-"""The vectors that an outside text encoder delivers for offers and candidates."""
+"""The vectors of offers and candidates, as an outside encoder delivers them or as ``embed_texts`` stores them."""
 
 from pyspark.sql import DataFrame
 
 from offerloom.functions.vectors import is_usable
 from offerloom.operators.joins import salted_join
 
-DIMENSIONS = 128
+DELIVERED_DIMENSIONS = 128
+
+
+def with_dimensions(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """Note on the ``embedding`` column how many values a whole vector has. A stored table keeps the note."""
+    return vectors.withMetadata("embedding", {"dimensions": dimensions})
+
+
+def dimensions_of(vectors: DataFrame) -> int:
+    """How many values a whole ``embedding`` has."""
+    return vectors.schema["embedding"].metadata.get("dimensions", DELIVERED_DIMENSIONS)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """The rows with a complete, finite, non-zero embedding, as an ``id`` and a ``vector``."""
-    return vectors.where(is_usable("embedding", DIMENSIONS)).withColumnsRenamed(
-        {"vector_id": "id", "embedding": "vector"}
-    )
+    usable = vectors.where(is_usable("embedding", dimensions_of(vectors)))
+    return usable.withColumnsRenamed({"vector_id": "id", "embedding": "vector"})
 
 
 def offer_vectors(vectors: DataFrame) -> DataFrame:

@@ -8,15 +8,15 @@ from offerloom.operators.moments import Moments, principal_axes, projected
 from offerloom.operators.neighbours import nearest
 from offerloom.registry import job
 from offerloom.session import checkpointed
-from offerloom.similarity.delivered import DIMENSIONS, offer_vectors, usable_vectors
+from offerloom.similarity.delivered import dimensions_of, offer_vectors, usable_vectors
 from offerloom.similarity.recommend import PAIR_COLUMNS
 from offerloom.sources.inputs import load
 
 
 def reduced_vectors(vectors: DataFrame, components: int) -> DataFrame:
     """All usable vectors, standardised over the offers and projected on the offers' leading components."""
-    moments = Moments.of(offer_vectors(vectors), DIMENSIONS)
-    components = min(components, moments.count, DIMENSIONS)
+    moments = Moments.of(offer_vectors(vectors), dimensions_of(vectors))
+    components = min(components, moments.count, dimensions_of(vectors))
     axes, shares = principal_axes(moments.covariance / np.outer(moments.scale, moments.scale), components)
     return usable_vectors(vectors).select(
         F.expr("id as vector_id"),
@@ -30,8 +30,9 @@ def reduced_vectors(vectors: DataFrame, components: int) -> DataFrame:
 @job
 def project_offers_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every offer on a map by its first two principal components."""
-    offers = offer_vectors(load(spark, data_dir, "text_vectors"))
-    moments = Moments.of(offers, DIMENSIONS)
+    vectors = load(spark, data_dir, "text_vectors")
+    offers = offer_vectors(vectors)
+    moments = Moments.of(offers, dimensions_of(vectors))
     axes, shares = principal_axes(moments.covariance, 2)
     first, second = (0.0, 0.0) if shares is None else shares.tolist()
     return offers.withColumn("position", projected(moments.mean, axes)).selectExpr(

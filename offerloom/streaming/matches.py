@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from offerloom.operators.neighbours import NeighbourIndex
-from offerloom.similarity.delivered import candidate_vectors, offer_vectors
+from offerloom.operators.neighbours import nearest
+from offerloom.session import measured
+from offerloom.similarity.delivered import candidate_vectors, dimensions_of, offer_vectors, with_dimensions
 from offerloom.similarity.recommend import MATCH_THRESHOLD
 from offerloom.sources.tables import Table
 from offerloom.streaming.batches import into_table
@@ -15,12 +16,12 @@ def answer_candidates(
 ) -> DataStreamWriter:
     """Append each arriving candidate's most similar offer among ``vectors`` to ``matches``, once.
 
-    The offers are indexed when the stream starts, not for every batch.
+    A batch is sent to the offers, which are read where they lie.
     """
-    offers = NeighbourIndex(offer_vectors(vectors), largest_k=1)
+    offers = offer_vectors(vectors)
 
     def apply(batch: DataFrame, progress: dict) -> None:
-        best = offers.nearest(batch, 1).selectExpr(
+        best = nearest(measured(batch, matches.spark), offers, 1).selectExpr(
             "query.id as candidate_vector",
             "query.id_candidat",
             "item.id as offer_vector",
@@ -30,4 +31,5 @@ def answer_candidates(
         )
         matches.append(best, progress)
 
-    return into_table(candidate_vectors(arriving), matches, checkpoint, apply)
+    candidates = candidate_vectors(with_dimensions(arriving, dimensions_of(vectors)))
+    return into_table(candidates, matches, checkpoint, apply)

@@ -2,17 +2,18 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from offerloom.definitions import definition
 from offerloom.functions.vectors import unit_rows
 from offerloom.models.tracking import last_run
-from offerloom.operators import tiles
+from offerloom.operators import blocks, tiles
 from offerloom.operators.cells import COSINE, Space
-from offerloom.operators.neighbours import NeighbourIndex, approximate_nearest, similar_pairs
+from offerloom.operators.neighbours import approximate_nearest, nearest, similar_pairs
 from offerloom.similarity import matcher, projection
 from offerloom.similarity.encoder_search import encoder_grid_search
 from offerloom.similarity.encoders import ModelEncoder, TfidfEncoder
-from offerloom.similarity.evaluation import matcher_random_search, matching_quality
+from offerloom.similarity.evaluation import evaluate_text_matcher, match_quality_score, matcher_random_search
 from offerloom.sources.inputs import small_frame
 from tests.support import records, run_sql
 
@@ -38,9 +39,12 @@ def neighbour_ids(found, queries: int) -> np.ndarray:
     return np.array([row[2] for row in rows]).reshape(queries, -1)
 
 
-@pytest.mark.parametrize("cell_size", [10_000, 15], ids=["one cell", "pruned"])
+@pytest.mark.parametrize("block_values", [10_000, 1_000], ids=["one block", "three blocks"])
 @pytest.mark.parametrize("space", [COSINE, Space(np.asarray)], ids=["cosine", "euclidean"])
-def test_exact_neighbours_equal_brute_force(spark, space, cell_size):
+def test_exact_neighbours_equal_brute_force(spark, monkeypatch, space, block_values):
+    monkeypatch.setattr(blocks, "BLOCK_VALUES", block_values)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "35")
     items, queries = clustered(600, 1), clustered(90, 2)
     items[::3], items[1], items[2] = items[0], 0, 1e4 * items[2]
     queries[0], queries[1], queries[2] = items[0], 0, -items[4]
@@ -48,7 +52,7 @@ def test_exact_neighbours_equal_brute_force(spark, space, cell_size):
         scores = unit_rows(queries) @ unit_rows(items).T
     else:
         scores = -np.linalg.norm(queries[:, None] - items, axis=2)
-    found = NeighbourIndex(vector_frame(spark, items), space, cell_size, 7).nearest(vector_frame(spark, queries), 7)
+    found = nearest(vector_frame(spark, queries), vector_frame(spark, items).orderBy(F.xxhash64("id")), 7, space)
     np.testing.assert_array_equal(neighbour_ids(found, 90), np.argsort(-scores.round(6), axis=1, kind="stable")[:, :7])
 
 
@@ -82,17 +86,23 @@ def test_approximate_neighbours_do_not_depend_on_partitioning(spark):
     np.testing.assert_array_equal(first, second)
 
 
-def test_exact_search_skips_most_cells_of_clustered_items(spark):
-    index = NeighbourIndex(vector_frame(spark, clustered(1000, 1)), cell_size=25)
-    assert index.routed(vector_frame(spark, clustered(100, 2)), 3).count() < 100 * 40 / 3
+def test_exact_search_shuffles_only_the_best_of_each_task(spark):
+    found = nearest(vector_frame(spark, clustered(10, 2)), vector_frame(spark, clustered(1000, 1)), 3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("MapInArrow")
 
 
-def test_the_quality_score_is_exact_although_cells_are_skipped(spark):
-    candidates, offers = (np.tile(clustered(count, count), 8) for count in (60, 500))
-    scores = unit_rows(candidates) @ unit_rows(offers).T
-    found = matching_quality(vector_frame(spark, candidates), vector_frame(spark, offers), cell_size=15).first()
-    expected = [scores.max(axis=1).mean(), scores.std(axis=1).mean(), (scores > 0.7).mean()]
-    assert [found.mean_best, found.diversity, found.coverage] == pytest.approx(expected)
+def test_an_encoder_is_judged_from_its_stored_vectors(spark, trades_folder, tmp_path):
+    rows = records(evaluate_text_matcher(spark, trades_folder, str(tmp_path), TfidfEncoder(40)), "kind", "owner_id")
+    judged, offers = rows[:8], unit_rows(np.array([row["embedding"] for row in rows if row["kind"] == "offer"]))
+    scores = unit_rows(np.array([row["embedding"] for row in judged])) @ offers.T
+    parts = {"best_similarity": scores.max(axis=1), "diversity": scores.std(axis=1), "coverage": (scores > 0.7).mean(axis=1)}
+    score = np.dot([0.4, 0.3, 0.2], list(parts.values())).mean()
+    for name, values in {**parts, "best_offer_id": scores.round(6).argmax(axis=1), "score": [score] * 8}.items():
+        assert [row[name] for row in judged] == pytest.approx(values)
+        assert all(row[name] is None for row in rows[8:])
+    assert last_run(spark, f"{tmp_path}/text_matcher")["score"] == pytest.approx(score)
+    assert match_quality_score(spark, str(tmp_path)).select("offers", "score").first() == (160, pytest.approx(score))
 
 
 def usable(folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
