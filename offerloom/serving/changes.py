@@ -9,10 +9,11 @@ from offerloom.operators.joins import salted_join
 from offerloom.operators.ranking import highest_id, with_new_ids
 from offerloom.registry import job
 from offerloom.session import concurrently, measured, output_folder
-from offerloom.sources.inputs import load
+from offerloom.sources.inputs import load, stored_table
 from offerloom.sources.tables import Table
 
 REQUIRED_FIELDS = "id_local title description ville departement region pays code_rome nom_metier".split()
+IS_COMPLETE = " and ".join(f"body.{field} is not null" for field in REQUIRED_FIELDS)
 IS_CHANGE = "verb in ('POST', 'PUT', 'PATCH', 'DELETE')"
 
 
@@ -32,14 +33,13 @@ class Outcome:
 
 
 def _validated(requests: DataFrame) -> DataFrame:
-    complete = " and ".join(f"body.{field} is not null" for field in REQUIRED_FIELDS)
     return requests.where(IS_CHANGE).selectExpr(
         "request_id",
         "verb",
         "offer_id as id",
         "body",
         "struct(requested_at, request_id) as turn",
-        f"case verb when 'DELETE' then true when 'PATCH' then body is not null else {complete} end as is_valid",
+        f"case verb when 'DELETE' then true when 'PATCH' then body is not null else {IS_COMPLETE} end as is_valid",
     )
 
 
@@ -96,17 +96,32 @@ def outcome_of(requests: DataFrame, catalog: DataFrame, last_id: int) -> Outcome
     return Outcome(written, edited.where("deleted_at is not null").select("id"), refused, last_id + count)
 
 
+def pending_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+    """The logged requests that come after those which the folder's offers have already met.
+
+    Also returns the progress to store with the changed offers, so that no request acts twice.
+    """
+    requests = load(spark, data_dir, "api_requests")
+    turn = "array(unix_micros(requested_at), request_id)"
+    done = stored_table(spark, data_dir, "offer_catalog").progress().get("last_turn")
+    if done:
+        requests = requests.where(f"{turn} > array({done[0]}L, {done[1]}L)")
+    return requests, {"last_turn": requests.selectExpr(f"max({turn})").first()[0] or done}
+
+
 @job
 def apply_offer_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the logged creates, updates, patches and deletes to a stored copy of the published offers.
 
-    Changes that are invalid or name no offer are stored in ``refused_changes`` with the reason.
+    Jobs that read ``out_dir`` then serve that copy. Changes that are invalid or name no offer are
+    added to ``refused_changes`` with the reason.
     """
     folder = output_folder(spark, "catalog", out_dir)
     catalog = load(spark, data_dir, "offer_catalog")
-    outcome = outcome_of(load(spark, data_dir, "api_requests"), catalog, highest_id(catalog))
-    offers, refusals = Table(spark, f"{folder}/offers"), Table(spark, f"{folder}/refused_changes")
-    concurrently(
-        spark, [lambda: offers.replace(outcome.applied_to(catalog)), lambda: refusals.replace(outcome.refused)]
+    (requests, progress), last_id = concurrently(
+        spark, [lambda: pending_requests(spark, data_dir), lambda: highest_id(catalog)]
     )
-    return offers.read()
+    outcome = outcome_of(requests, catalog, last_id)
+    offers, refusals = stored_table(spark, folder, "offer_catalog"), Table(spark, f"{folder}/refused_changes")
+    refusals.upsert(outcome.refused, ["request_id"])
+    return offers.replace(outcome.applied_to(catalog), progress).read()

@@ -1,11 +1,14 @@
-"""Direct lookups: offers by id, and soft skills by job code."""
+"""Direct lookups: offers and dimension rows by id, and soft skills by job code."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.operators.joins import salted_join
 from offerloom.registry import job
-from offerloom.sources.inputs import entries, load
+from offerloom.sources.inputs import entries, load, small_frame
+from offerloom.warehouse.candidates import wishes
 from offerloom.warehouse.nomenclature import softskill_links
 
 ANSWER_COLUMNS = ["id", "id_local", "title", "type_contrat", "ville", "code_rome", "nom_entreprise"]
@@ -22,6 +25,19 @@ def answer_lookups(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     return answered.selectExpr("request_id", "id is not null as found", *ANSWER_COLUMNS)
 
 
+def dimension_rows(asked: DataFrame, ref_lists: DataFrame, places: DataFrame) -> DataFrame:
+    """Add to each row's ``dimension`` and ``id`` whether it is ``found``, and the values found.
+
+    A dimension is ``lieu`` or the name of a small one, such as ``romecode``. The first column of
+    ``asked`` spreads the askers of a popular id.
+    """
+    listed = ref_lists.where("list_name != 'lieu'").withColumnsRenamed({"list_name": "dimension", "entry_id": "id"})
+    located = places.withColumnRenamed("id_lieu", "id").withColumn("dimension", F.lit("lieu"))
+    known = listed.unionByName(located, allowMissingColumns=True)
+    answered = salted_join(asked, known.withColumn("found", F.lit(True)), ["dimension", "id"], "left", asked.columns[0])
+    return answered.selectExpr(*asked.columns, "found is not null as found", *known.drop("dimension", "id").columns)
+
+
 def softskills_of(codes: DataFrame, links: DataFrame, ref_lists: DataFrame) -> DataFrame:
     """The soft skills linked to each listed job code among the ``code_rome`` values."""
     listed = entries(ref_lists, "romecode").selectExpr("entry_id as id_rome", "code as code_rome")
@@ -39,6 +55,16 @@ def lookup_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_lookups(load(spark, data_dir, "offer_catalog"), load(spark, data_dir, "api_requests"))
 
 
+@job
+def lookup_dimensions(spark: SparkSession, data_dir: str, ids: Sequence[tuple[str, int]] | None = None) -> DataFrame:
+    """Look up pairs of a dimension and an id, or else everything that the candidates wish for."""
+    if ids is None:
+        asked = wishes(load(spark, data_dir, "raw_candidat")).toDF("id_candidat", "dimension", "id")
+    else:
+        asked = small_frame(spark, ids, "dimension string, id bigint").distinct()
+    return dimension_rows(asked, load(spark, data_dir, "ref_lists"), load(spark, data_dir, "dim_lieu"))
+
+
 @job
 def softskills_of_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the soft skills of every job code that published offers use."""

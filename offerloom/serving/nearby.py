@@ -6,7 +6,7 @@ cut the map, whose number depends on the places alone. An offer within reach of
 centres counts for the lowest of them.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions.geo import point
@@ -19,14 +19,16 @@ from offerloom.sources.inputs import entries, load
 
 
 def _zones(catalog: DataFrame, centres: DataFrame, radius_km: float) -> DataFrame:
-    """Offers per centre, contract and set of ``lower_centres`` that reach them too, with the nearest."""
+    """Offers per zone and contract, once for each centre that reaches them, with the one nearest to it.
+
+    A ``zone`` is named by a 128-bit hash of its centres, so no row lists them.
+    """
     sites = catalog.groupBy(point().alias("point"), "type_contrat").agg(
         F.expr("count(*) as offers"), F.expr("min(id) as id")
     )
-    earlier = Window.partitionBy("id").orderBy("centre").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = radius_join(sites, centres, radius_km, "id")
-    pairs = pairs.withColumn("lower_centres", F.collect_list("centre").over(earlier))
-    return pairs.groupBy("centre", "lower_centres", "type_contrat").agg(
+    halves = (f"bit_xor(xxhash64(centre, {half})) over (partition by id)" for half in (0, 1))
+    pairs = radius_join(sites, centres, radius_km, "id").selectExpr("*", f"struct({', '.join(halves)}) as zone")
+    return pairs.groupBy(F.col("centre").alias("reaching"), "zone", "type_contrat").agg(
         F.expr("sum(offers) as offers"), F.expr("min(struct(distance_km, id)) as nearest")
     )
 
@@ -52,10 +54,14 @@ def _wishes(candidates: DataFrame, places: DataFrame, centres: DataFrame, radius
 def _areas(wishes: DataFrame, zones: DataFrame, ref_lists: DataFrame) -> DataFrame:
     """Per contract, the offers that a centre adds to those ``overlapping`` it, and its nearest of all."""
     situations = wishes.select("centre", "overlapping").distinct()
-    reached = salted_join(situations, zones, ["centre"], "inner", "overlapping")
-    areas = reached.groupBy("centre", "overlapping", "type_contrat").agg(
-        F.expr("sum(if(arrays_overlap(overlapping, lower_centres), 0, offers)) as offers"),
-        F.expr("min(nearest) as nearest"),
+    circles = situations.selectExpr("*", "explode(array_append(overlapping, centre)) as reaching")
+    reached = salted_join(circles, zones, ["reaching"], "inner", "overlapping")
+    by_zone = reached.groupBy("centre", "overlapping", "type_contrat", "zone").agg(
+        F.expr("if(min(reaching) = centre, min(offers), 0) as offers"),
+        F.expr("min(nearest) filter (where reaching = centre) as nearest"),
+    )
+    areas = by_zone.groupBy("centre", "overlapping", "type_contrat").agg(
+        F.expr("sum(offers) as offers"), F.expr("min(nearest) as nearest")
     )
     contracts = entries(ref_lists, "contrat").groupBy(F.col("label").alias("type_contrat"))
     return areas.join(contracts.agg(F.expr("collect_list(entry_id) as contract_ids")), "type_contrat", "left")

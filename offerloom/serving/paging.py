@@ -69,13 +69,21 @@ def list_pages(spark: SparkSession, data_dir: str, page_size: int = MAX_PAGE_SIZ
 
 @job
 def browse_list(
-    spark: SparkSession, data_dir: str, list_name: str = "offre", page: int = 1, page_size: int = DEFAULT_PAGE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    list_name: str = "offre",
+    page: int | None = 1,
+    page_size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
-    """Return the rows of one page of a list, named as in ``list_pages``, with the total and navigation."""
+    """Return the rows of one page of a list, named as in ``list_pages``, with the total and navigation.
+
+    Without a ``page``, the whole list is returned in the order of its ids.
+    """
     if list_name.startswith("dim_"):
         rows = entries(load(spark, data_dir, "ref_lists"), list_name.removeprefix("dim_"))
     elif list_name in LISTED_TABLES:
         rows = load(spark, data_dir, LISTED_TABLES[list_name])
     else:
         raise ValueError(f"a list is {', '.join(LISTED_TABLES)}, or dim_ and the name of a small dimension")
-    return page_of(rows, rows.columns[0], page, page_size)
+    key = rows.columns[0]
+    return rows.orderBy(key) if page is None else page_of(rows, key, page, page_size)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerloom.operators.joins import salted_join
 from offerloom.operators.phrases import with_phrases
-from offerloom.operators.ranking import sorted_slices
+from offerloom.operators.ranking import first_per_key, sorted_slices
 from offerloom.registry import job
 from offerloom.serving.paging import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, navigation
 from offerloom.session import checkpointed, measured
@@ -48,7 +48,7 @@ def matching_offers(catalog: DataFrame, facets: Mapping[str, Sequence[str]]) ->
     return offers
 
 
-def _valid_searches(requests: DataFrame) -> DataFrame:
+def valid_searches(requests: DataFrame) -> DataFrame:
     """Each valid search request once, with its facets in a canonical form that ``search_id`` names."""
     given = {facet: f"criteria.{facet}" for facet in FACET_COLUMNS} | {"location": "array(criteria.location)"}
     canonical = "sort_array(array_distinct(transform(array_compact(coalesce({}, array())), text -> lower(text))))"
@@ -67,7 +67,7 @@ def _valid_searches(requests: DataFrame) -> DataFrame:
     )
 
 
-def _found_values(catalog: DataFrame, searches: DataFrame) -> DataFrame:
+def found_values(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     """For each offer with some term, the values of all searches that it holds, by facet."""
     values = searches.select(F.explode(F.concat(*(f"wanted.{facet}" for facet in FACET_COLUMNS)))).distinct()
     searched = {f"in_{column}": F.lower(column) for columns in FACET_COLUMNS.values() for column in columns}
@@ -79,24 +79,44 @@ def _found_values(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     return checkpointed(scanned.select("id", *by_facet)).where("size(terms) > 0")
 
 
-def _matches(found: DataFrame, searches: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-    """Each pair of a search and a matching offer once, through the first term that they share."""
-    offer_terms = found.selectExpr("*", "explode(terms) as term")
-    search_terms = searches.selectExpr("*", "explode(wanted.terms) as term")
-    pairs = salted_join(offer_terms, search_terms, ["term", *also_on], "inner", "id")
-    for facet in sorted(FACET_COLUMNS.keys() - {"terms"}):
+def _facet_values(prefix: str = "") -> str:
+    """SQL for a map from each facet to its values."""
+    return f"map({', '.join(f"'{facet}', {prefix}{facet}" for facet in FACET_COLUMNS)})"
+
+
+def _postings(rows: DataFrame, prefix: str = "") -> DataFrame:
+    """Each row once per ``facet`` and ``value``."""
+    listed = rows.selectExpr("*", f"explode({_facet_values(prefix)}) as (facet, listed)")
+    return listed.selectExpr("*", "explode(listed) as value")
+
+
+def with_rarest_facet(searches: DataFrame, found: DataFrame) -> DataFrame:
+    """The searches that have terms, each with the ``facet`` whose values fewest offers hold."""
+    holders = measured(_postings(found).groupBy("facet", "value").count())
+    asked = _postings(searches.where("size(wanted.terms) > 0"), "wanted.")
+    counted = salted_join(asked, holders, ["facet", "value"], "left", "search_id")
+    costs = counted.groupBy("search_id", "wanted", "facet").agg(F.expr("coalesce(sum(count), 0) as cost"))
+    return measured(first_per_key(costs, ["search_id"], ["cost", "facet"]).drop("cost"))
+
+
+def matches(found: DataFrame, searches: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+    """Each pair of a search and a matching offer once, through the first value of its ``facet`` that they share."""
+    keyed = searches.selectExpr("*", f"{_facet_values('wanted.')}[facet] as keys").selectExpr("*", "explode(keys) as value")
+    pairs = salted_join(_postings(found), keyed, ["facet", "value", *also_on], "inner", "id")
+    for facet in FACET_COLUMNS:
         pairs = pairs.where(f"size(wanted.{facet}) = 0 or arrays_overlap(wanted.{facet}, {facet})")
-    return pairs.where("size(wanted.terms) = 1 or term = array_min(array_intersect(terms, wanted.terms))")
+    return pairs.where("size(keys) = 1 or value = array_min(array_intersect(listed, keys))")
 
 
 def _ids_on_pages(found: DataFrame, searches: DataFrame, counts: DataFrame, pages: DataFrame) -> DataFrame:
     """The ``ids`` of each non-empty page. Matches are listed only in the slices that a page overlaps."""
     pages = pages.selectExpr("*", "(page - 1L) * page_size as skipped")
     slices = counts.selectExpr("*", "sum(size) over (partition by search_id order by _slice) - size as before")
-    overlapping = slices.join(pages, "search_id").where("before < skipped + page_size and skipped < before + size")
+    is_touched = F.expr("before < skipped + page_size and skipped < before + size")
+    overlapping = salted_join(pages, slices, ["search_id"], "inner", "page", is_touched)
     needed = measured(overlapping.select("search_id", "_slice", "before").distinct().join(searches, "search_id"))
 
-    placed = _matches(found, needed, also_on=["_slice"]).selectExpr(
+    placed = matches(found, needed, also_on=["_slice"]).selectExpr(
         "search_id", "id", "before + row_number() over (partition by search_id, _slice order by id) as place"
     )
     places = pages.selectExpr(*PAGE, "explode(sequence(skipped + 1, skipped + page_size)) as place")
@@ -107,13 +127,15 @@ def answer_searches(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """The total and the requested page of ids for every valid search request.
 
     The catalog's text is read once for all searches together, and a search that recurs is
-    answered once. Offers are cut into slices by id, and matches are counted per slice before any
-    shuffle, so a search that matches most offers costs one row per slice.
+    answered once. It meets only the offers that pass its most selective facet. Offers are cut into
+    slices by id, and matches are counted per slice before any shuffle, so a search that matches
+    most offers costs one row per slice.
     """
-    asked = checkpointed(_valid_searches(requests))
+    asked = checkpointed(valid_searches(requests))
     searches = asked.select("search_id", "wanted").distinct()
-    found = sorted_slices(_found_values(catalog, searches), ["id"])
-    counts = checkpointed(_matches(found, searches).groupBy("search_id", "_slice").agg(F.expr("count(*) as size")))
+    found = sorted_slices(found_values(catalog, searches), ["id"])
+    searches = with_rarest_facet(searches, found)
+    counts = checkpointed(matches(found, searches).groupBy("search_id", "_slice").agg(F.expr("count(*) as size")))
     totals = counts.groupBy("search_id").agg(F.expr("sum(size) as total"))
     listed = _ids_on_pages(found, searches, counts, asked.select(*PAGE).distinct())
 

@@ -1,6 +1,8 @@
-"""The plain meaning of a change log, to test the batch and the streaming job against."""
+"""The plain meaning of a request log, to test the batch and the streaming jobs against."""
 
 from offerloom.serving.changes import REQUIRED_FIELDS
+from offerloom.serving.lookups import ANSWER_COLUMNS
+from offerloom.serving.search import FACET_COLUMNS
 
 
 def replayed(tables: dict[str, list[dict]]) -> tuple[list[dict], dict[int, str]]:
@@ -24,3 +26,49 @@ def replayed(tables: dict[str, list[dict]]) -> tuple[list[dict], dict[int, str]]
         else:
             offers[target] |= {field: value for field, value in body.items() if verb == "PUT" or value is not None}
     return [*offers.values(), *created], refused
+
+
+def _is_match(offer: dict, criteria: dict) -> bool:
+    place = [offer.get(name) for name in ("ville", "code_postal", "departement", "region", "pays")]
+    offer = offer | {"location": None if None in place else ", ".join(place)}
+    for facet, columns in FACET_COLUMNS.items():
+        given = [criteria.get(facet)] if facet == "location" else criteria.get(facet) or []
+        values = [value.lower() for value in given if value is not None]
+        texts = [offer[column].lower() for column in columns if offer.get(column) is not None]
+        if (values or facet == "terms") and not any(value in text for value in values for text in texts):
+            return False
+    return True
+
+
+def answered(tables: dict[str, list[dict]]) -> tuple[dict[int, dict], list[dict]]:
+    """The non-null values of each request's answer when all are served in turn, and the offers at the end."""
+    offers, answers = {offer["id"]: dict(offer) for offer in tables["offer_catalog"]}, {}
+    last_id = max(offers, default=0)
+    requests = {(request["requested_at"], request["request_id"]): request for request in tables["api_requests"]}
+    for (_, number), request in sorted(requests.items()):
+        verb, target, body = request["verb"], request["offer_id"], request["body"] or {}
+        given = {field: value for field, value in body.items() if value is not None}
+        page, size = (default if request[name] is None else request[name] for name, default in (("page", 1), ("page_size", 10)))
+        is_complete = given.keys() >= set(REQUIRED_FIELDS)
+        validity = {"POST": is_complete, "PUT": is_complete, "PATCH": given, "SEARCH": page >= 1 and 1 <= size <= 100}
+        if not validity.get(verb, verb in ("GET", "DELETE")):
+            answers[number] = {"status": "invalid"}
+            continue
+        if verb == "POST":
+            target = last_id = last_id + 1
+            offers[target] = {"id": target}
+        elif verb == "GET" and target is None and request["id_local"] is not None:
+            target = max((key for key in offers if offers[key]["id_local"] == request["id_local"]), default=None)
+
+        if verb == "SEARCH":
+            ids = [key for key in sorted(offers) if _is_match(offers[key], request["criteria"] or {})]
+            answers[number] = {"status": "ok", "total": len(ids), "offer_ids": ids[(page - 1) * size : page * size]}
+        elif target not in offers:
+            answers[number] = {"status": "not_found"}
+        elif verb == "DELETE":
+            answers[number] = {"status": "ok", "id": offers.pop(target)["id"]}
+        else:
+            offers[target] |= {"GET": {}, "PATCH": given}.get(verb, body)
+            shown = {name: offers[target].get(name) for name in ANSWER_COLUMNS}
+            answers[number] = {"status": "ok"} | {name: value for name, value in shown.items() if value is not None}
+    return answers, list(offers.values())

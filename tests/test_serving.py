@@ -1,15 +1,20 @@
 """Searching, paging and changing the published offers."""
 
+from decimal import Decimal
+
+import pyarrow.parquet as pq
 import pytest
 
 from offerloom.serving.changes import apply_offer_changes
+from offerloom.serving.nearby import offers_near_candidates
 from offerloom.serving.paging import browse_list, page_after
-from offerloom.serving.search import matching_offers
+from offerloom.serving.replay import replay_request_log
+from offerloom.serving.search import answer_searches, matching_offers
 from offerloom.sources.inputs import load
 from offerloom.sources.tables import Table
 from tests.odd_rows import odd_tables
-from tests.replay import replayed
-from tests.support import assert_same_rows, frame
+from tests.replay import answered, replayed
+from tests.support import assert_same_rows, frame, records, sample_folder, write_tables
 
 
 def test_changes_equal_a_replay_one_by_one(spark, odd_folder, tmp_path):
@@ -48,3 +53,51 @@ def test_any_list_can_be_browsed_to_its_end(spark, odd_folder):
     assert browse_list(spark, odd_folder, "dim_teletravail", 2).isEmpty()
     with pytest.raises(ValueError, match="numbered from 1"):
         browse_list(spark, odd_folder, page=0)
+
+
+def test_a_whole_list_comes_in_the_order_of_its_ids(spark, odd_folder):
+    assert [row.id_lieu for row in browse_list(spark, odd_folder, "lieu", None).collect()] == list(range(1, 10))
+
+
+@pytest.mark.parametrize("data", ["odd", "sample"])
+def test_a_replayed_log_equals_serving_one_request_after_the_other(shuffling, spark, odd_folder, tmp_path, data):
+    session, folder = (shuffling, odd_folder) if data == "odd" else (spark, sample_folder("sf0.01"))
+    tables = {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in ("offer_catalog", "api_requests")}
+    expected, offers = answered(tables)
+    rows = records(replay_request_log(session, folder, str(tmp_path)).drop("verb"))
+    assert len(rows) == len(expected)
+    assert {row.pop("request_id"): {name: it for name, it in row.items() if it is not None} for row in rows} == expected
+    assert_same_rows(load(spark, str(tmp_path), "offer_catalog"), frame(spark, "offer_catalog", offers))
+
+
+def test_no_request_acts_twice_on_one_folder(spark, tmp_path):
+    lake = write_tables(tmp_path, **odd_tables())
+    assert_same_rows(*(apply_offer_changes(spark, lake, lake) for _ in range(2)))
+
+
+def test_searches_for_a_term_that_every_offer_has(shuffling):
+    offers = [{"id": n, "title": "Poste", "type_contrat": "CDD" if n % 100 == 0 else "CDI"} for n in range(1, 501)]
+    asked = [({}, 50), ({"contrat": ["cdd"]}, 1), ({"contrat": ["cdd", "cd"]}, 2), ({"contrat": ["stage"]}, 1)]
+    requests = [
+        {"request_id": number, "verb": "SEARCH", "criteria": {"terms": ["poste"], **facets}, "page": page, "page_size": 3}
+        for number, (facets, page) in enumerate(asked)
+    ]
+    answers = answer_searches(frame(shuffling, "offer_catalog", offers), frame(shuffling, "api_requests", requests))
+    assert [(row["total"], row["offer_ids"]) for row in records(answers, "request_id")] == [
+        (500, [148, 149, 150]),
+        (5, [100, 200, 300]),
+        (500, [4, 5, 6]),
+        (0, []),
+    ]
+
+
+def test_an_offer_in_a_dense_town_counts_once(spark, tmp_path):
+    # 200 places lie in a row from 45° north, 111 metres apart; a tenth of a degree is 11.1 km.
+    places = [{"id_lieu": n, "latitude": 45 + Decimal(n) / 1000, "longitude": Decimal(1)} for n in range(200)]
+    offers = [{"id": n, "latitude": north, "longitude": 1.0} for n, north in enumerate([44.95, 45.05, 45.05, 45.25, 46.0])]
+    wishes = [[0], [0, 1, 100], [0, 199], list(range(200)), []]
+    candidates = [{"id_candidat": number, "id_lieu": wished} for number, wished in enumerate(wishes)]
+    folder = write_tables(tmp_path, dim_lieu=places, offer_catalog=offers, raw_candidat=candidates)
+    found = records(offers_near_candidates(spark, folder), "id_candidat")
+    assert [row["offers"] for row in found] == [3, 3, 4, 4, 0]
+    assert (found[3]["nearest_id"], found[3]["distance_km"]) == (1, 0)
