@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import offerloom
-
 type Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = "analytics ingest matching models plans serving similarity streaming text warehouse".split()
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -21,6 +21,8 @@ def job[F: Job](function: F) -> F:
 
 def all_jobs() -> dict[str, Job]:
     """Every job of the package, by name."""
-    for module in pkgutil.walk_packages(offerloom.__path__, "offerloom."):
-        importlib.import_module(module.name)
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"offerloom.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

@@ -1,21 +1,27 @@
 """How the warehouse's tables are stored, rebuilt and exported."""
 
+import json
 from datetime import date
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from offerloom.analytics.trends import market_trends_by_domain
 from offerloom.definitions import definition
+from offerloom.ingest.loading import LIST_NAMES, NULL_TOKEN, initialise_warehouse
 from offerloom.plans.daily import daily_warehouse_refresh
 from offerloom.plans.warehouse import MODELS, BuildFailed, Model, build_models, one_big_table, warehouse_build
+from offerloom.serving.changes import apply_offer_changes
+from offerloom.serving.lookups import lookup_dimensions, lookup_offers
 from offerloom.serving.search import search_offers
-from offerloom.sources.inputs import PRODUCED, load
+from offerloom.sources.files import write_csv
+from offerloom.sources.inputs import entries, load
 from offerloom.sources.tables import Table
 from offerloom.warehouse import candidates, nomenclature
 from offerloom.warehouse.fact import build_offer_fact, link_offer_skills
 from tests.odd_rows import EXTRACTIONS, odd_tables
-from tests.support import assert_same_rows, csv_records, frame, latest, records, run_sql, write_tables
+from tests.support import assert_same_rows, csv_records, frame, latest, records, run_sql, utc, write_tables
 
 DAYS = [instant.date() for instant in EXTRACTIONS]
 
@@ -44,7 +50,7 @@ def test_every_stored_model_is_right_after_a_second_build(spark, odd_folder, tmp
 
 
 def test_one_folder_takes_the_feeds_all_the_way_to_search(spark, tmp_path):
-    tables = {name: rows for name, rows in odd_tables().items() if name not in PRODUCED}
+    tables = {name: rows for name, rows in odd_tables().items() if name not in ("raw_offre", "offer_catalog")}
     lake = str(tmp_path)
     for name, rows in tables.items():
         frame(spark, name, rows).coalesce(1).write.parquet(f"{lake}/{name}.parquet")
@@ -63,6 +69,39 @@ def test_one_folder_takes_the_feeds_all_the_way_to_search(spark, tmp_path):
     assert found.count() == published.where("description like '%télétravail%'").count() > 0
 
 
+def test_delivered_files_and_a_history_lead_through_a_refresh_and_a_change_to_answers(spark, odd_folder, tmp_path):
+    lake, inbox = f"{tmp_path}/lake", f"{tmp_path}/inbox"
+    lists = {f"dim_{name}": entries(load(spark, odd_folder, "ref_lists"), name) for name in LIST_NAMES}
+    others = {name: load(spark, odd_folder, name) for name in ("raw_candidat", "raw_softskill", "rome_tree", "dim_lieu")}
+    for name, rows in (lists | others).items():
+        write_csv(rows, f"{inbox}/{name}.csv", null=NULL_TOKEN)
+    load(spark, odd_folder, "dim_entreprise").write.parquet(f"{inbox}/dim_entreprise.parquet")
+    assert {row.status for row in initialise_warehouse(spark, inbox, lake).collect()} == {"loaded"}
+
+    def deliver(table: str, *rows: dict) -> None:
+        frame(spark, table, rows).write.parquet(f"{lake}/{table}.parquet", mode="append")
+
+    old = {"id_offre": 7, "id_local": "old", "title": "Foreur", "sector": "forage", "date_created": utc("2025-05-02")}
+    deliver("raw_offre", {**old, "date_extraction": utc("2025-05-03")})
+    deliver("feed_b")
+    for number, title in enumerate(["Relieur", "Relieur d'art"]):
+        payload = json.dumps({"id": "new", "title": title, "contract_type": "permanent"})
+        deliver("feed_a", {"arrival_id": number, "fetched_at": utc("2025-07-01T08:00"), "payload": payload})
+        daily_warehouse_refresh(spark, lake, lake, date(2025, 7, 1))
+    published = one_big_table(spark, lake, lake).select("id", "id_local", "title", "type_contrat")
+    assert sorted(published.collect()) == [(1, "new", "Relieur d'art", "CDI"), (2, "old", "Foreur", None)]
+    assert market_trends_by_domain(spark, lake).select("month", "offers").collect() == [(date(2025, 5, 1), 1)]
+
+    request = {"requested_at": utc("2025-07-02"), "offer_id": 2}
+    deliver("api_requests", {**request, "request_id": 1, "verb": "PATCH", "body": {"title": "Foreur et relieur"}})
+    deliver("api_requests", {**request, "request_id": 2, "verb": "GET"})
+    apply_offer_changes(spark, lake, lake)
+    assert lookup_offers(spark, lake).first().title == "Foreur et relieur"
+    assert search_offers(spark, lake, ["relieur"], (), (), location=None).count() == 2
+    found = lookup_dimensions(spark, lake, [("lieu", 1), ("lieu", 999), ("contrat", 1), ("romecode", 1)])
+    assert sorted(row[:2] for row in found.collect() if row.found) == [("contrat", 1), ("lieu", 1)]
+
+
 def test_a_model_is_skipped_if_its_input_failed(spark, tmp_path):
     models = [
         Model("after_broken", "gold", ["broken"], lambda rows: rows),
