@@ -102,16 +102,45 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def sorted_rotations(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The starts of a cyclic text's rotations, ordered by at least ``depth`` symbols, by prefix doubling.
+def by_row(order: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Values that are listed in the order of a permutation, moved to the rows that it names."""
+    moved = np.empty_like(values)
+    moved[order] = values
+    return moved
 
-    Also returns each rotation's rank by its first 1, 2, 4, ... symbols.
+
+def sorted_rotations(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """The starts of a cyclic text's rotations, ordered by at least ``depth`` symbols.
+
+    Each round sorts by as many ranks of the last as fit into one integer. Also returns every
+    rotation's rank by its first symbols, for each number of them that a round began with.
     """
-    ranks = [symbols.astype(np.int32)]
+    ranks, width = {1: symbols.astype(np.int32)}, 1
     while True:
-        keys = ranks[-1].astype(np.int64) << 32 | np.roll(ranks[-1], -(1 << len(ranks) - 1))
-        order = np.argsort(keys)
-        ranks.append(np.empty(len(keys), np.int32))
-        ranks[-1][order] = np.cumsum(run_starts(keys[order]), dtype=np.int32)
-        if 1 << len(ranks) - 1 >= depth:
+        bits = max(int(ranks[width].max()).bit_length(), 8)
+        keys = ranks[width].astype(np.int64)
+        for part in range(1, 63 // bits):
+            keys <<= bits
+            keys |= np.roll(ranks[width], -part * width)
+        order, width = np.argsort(keys), width * (63 // bits)
+        if width >= depth:
             return order, ranks
+        ranks[width] = by_row(order, np.cumsum(run_starts(keys[order]), dtype=np.int32))
+
+
+def common_prefixes(pairs: np.ndarray, levels: dict[int, tuple[np.ndarray, np.ndarray]], limit: int) -> np.ndarray:
+    """How many symbols, up to ``limit``, the suffixes in each column of ``pairs`` have in common.
+
+    ``levels`` has, for 1 and some larger widths, every suffix's rank by that many symbols, and the
+    suffix that follows after them.
+    """
+    pairs, common, unknown = pairs.copy(), np.zeros(pairs.shape[1], np.int32), limit
+    for width in sorted(levels, reverse=True):
+        ranks, following = levels[width]
+        going = np.arange(len(common))
+        for _ in range(unknown // width):
+            going = going.compress(np.equal(*ranks.take(pairs.take(going, axis=1))))
+            pairs[:, going] = following.take(pairs.take(going, axis=1))
+            common[going] += width
+        unknown = min(unknown, width - 1)
+    return np.minimum(common, limit)

@@ -6,7 +6,7 @@ statistics by backward search.
 
 import numpy as np
 
-from offerloom.llm.arrays import enumerated, run_starts, sorted_rotations
+from offerloom.llm.arrays import common_prefixes, enumerated, run_starts, sorted_rotations
 
 LANE_SYMBOLS = 128
 
@@ -93,11 +93,11 @@ class FMIndex:
         sorted_lengths = np.diff(self._head_rows)[np.argsort(heads, kind="stable")]
         self._sorted_rows = np.cumsum(np.append(0, sorted_lengths), dtype=np.int32)
 
-        common = np.zeros(self.size - 1, np.int64)
-        for level, rank in reversed(list(enumerate(ranks))):
-            common += (rank.take(order[:-1] + common, mode="wrap") == rank.take(order[1:] + common, mode="wrap")) << level
-        self._common = np.concatenate([[-1], np.minimum(common, depth), [-1]]).astype(np.min_scalar_type(-depth - 1))
-        self._enclosing = np.stack([_previous_smaller(self._common), self.size - _previous_smaller(self._common[::-1])[::-1]])
+        levels = {width: (rank, np.roll(np.arange(self.size), -width)) for width, rank in ranks.items()}
+        common = common_prefixes(np.stack([order[:-1], order[1:]]), levels, depth)
+        self._common = np.concatenate([[-1], common, [-1]]).astype(np.min_scalar_type(-depth - 1))
+        next_smaller = self.size - _previous_smaller(self._common[::-1])[::-1]
+        self._enclosing = np.stack([_previous_smaller(self._common), next_smaller])
 
     def _prepended(self, symbols: np.ndarray, ranges: np.ndarray) -> np.ndarray:
         """One step of backward search: the rows of each match with its symbol put in front."""

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm.arrays import Flat, owners, run_starts, true_runs, window_hashes, window_minima
+from offerloom.llm.expressions import let
 from offerloom.llm.frames import Batches, balanced_join, map_batches, staged
 from offerloom.llm.sieve import Piles, bucket_count, sieve
 
@@ -98,13 +99,14 @@ def _passages(pieces: DataFrame, method: RepeatSearch, window: int, anchor: int)
     anchors = staged(occurrences.groupBy("key").agg(F.count("*").alias("count"), F.min(stretch).alias("home")))
     run = F.expr(f"struct(first as start, first + windows as end, if(count > {CROWD}, null, home) as home)")
     runs = balanced_join(occurrences, anchors, ["key"], "count").groupBy("doc_id", "offset")
-    wanted = runs.agg(F.sort_array(F.collect_list(run)).alias("runs"))
+    wanted = runs.agg(let(F.sort_array(F.collect_list(run)), _joined_runs).alias("runs"))
 
+    # Generators without lambdas are compiled, so a text isn't copied once for each of its passages.
     length = F.col("end") - F.col("start") + window - 1
     return (
         pieces.join(wanted, ["doc_id", "offset"])
         .select("doc_id", "offset", "runs", F.explode(F.array(method.split(F.col("text")))).alias("symbols"))
-        .select("doc_id", "offset", "symbols", F.inline(_joined_runs(F.col("runs"))))
+        .select("doc_id", "offset", "symbols", F.inline_outer("runs"))
         .select(
             "doc_id",
             (F.col("offset") + F.col("start")).alias("offset"),
@@ -155,7 +157,8 @@ def _searched(passages: DataFrame, method: RepeatSearch, window: int) -> DataFra
             places = {"start": (starts + shift).astype(np.int32), "end": (ends + shift).astype(np.int32)}
             yield pa.record_batch({"doc_id": shard["doc_id"].take(passage), **places})
 
-    return map_batches(passages.repartition("home").sortWithinPartitions("home"), marks, "doc_id long, start int, end int")
+    at_home = passages.repartition("home").sortWithinPartitions("home")
+    return map_batches(at_home, marks, "doc_id long, start int, end int")
 
 
 def with_repeat_marks(docs: DataFrame, method: RepeatSearch, window: int) -> DataFrame:

@@ -6,6 +6,7 @@ Holt and McMillan (2014), and Egidi and Manzini (2017).
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -13,40 +14,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.llm.arrays import flat_bytes, run_starts, sorted_rotations
+from offerloom.llm.arrays import by_row, common_prefixes, flat_bytes, run_starts, sorted_rotations
 from offerloom.llm.frames import Batches, identified, map_batches
 from offerloom.llm.passages import SPANS, RepeatSearch, covered_runs, outside, with_repeat_marks
 
 SHARD_BYTES = 1 << 13
 SHARDS_PER_MERGE = 4
+STRIDE_GROWTH = 5
 RESULT = "doc_id long, kept binary, n_bytes long, removed array<struct<start: long, end: long>>"
 
 
 def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the stacked transforms in merged order, and each one's common prefix with the one before.
 
-    The interleave starts with one shard after the other. Each pass deals it out by the rows' last
-    bytes, keeping the order, and so sorts it by one more byte. Two neighbours' common prefix is the
-    number of passes that they have stayed in one block, up to ``depth``. The texts are never read.
+    The interleave starts with one shard after the other. Each pass steps every row back by a
+    stride, and deals the rows out by the bytes stepped over, keeping their order. That refines the
+    blocks of equal suffixes by so many bytes, up to ``depth``. The first stride is one byte; the
+    blocks of earlier passes then serve as the symbols of longer ones. The texts are never read.
     """
     last = np.concatenate(transforms)
-    bases = np.cumsum([0, *map(len, transforms[:-1])])
-    following = np.concatenate([base + np.argsort(it, kind="stable") for base, it in zip(bases, transforms, strict=True)])
-    preceding = np.empty_like(following)
-    preceding[following] = np.arange(len(last))
-    same_first_byte = ~run_starts(np.sort(last, kind="stable"))[1:]
-
-    interleave, blocks = np.arange(len(last)), np.zeros(len(last), np.int32)
-    common = np.zeros(len(last), np.min_scalar_type(depth))
-    for _ in range(depth):
-        dealt = np.argsort(last.take(interleave), kind="stable")
-        interleave, blocks = preceding.take(interleave).take(dealt), blocks.take(dealt)
-        together = (blocks[1:] == blocks[:-1]) & same_first_byte
-        if not together.any():
-            break
-        common[1:] += together
-        blocks[0], blocks[1:] = 0, ~together
-        np.cumsum(blocks, dtype=np.int32, out=blocks)
+    rows, bases = np.arange(len(last)), np.cumsum([0, *map(len, transforms)])
+    following = np.concatenate([base + np.argsort(shard, kind="stable") for base, shard in zip(bases, transforms)])
+    strides, preceding = {1: (last[following], following)}, {1: by_row(following, rows)}
+
+    interleave, blocks, refined = rows, np.zeros(len(rows), np.int32), 0
+    while refined < depth:
+        stride = max(width for width in strides if width <= depth - refined)
+        stepped = preceding[stride].take(interleave)
+        symbols = strides[stride][0].take(stepped)
+        dealt = np.argsort(symbols, kind="stable")
+        is_border = run_starts(symbols.take(dealt)) | run_starts(blocks.take(dealt))
+        interleave, blocks, refined = stepped.take(dealt), np.cumsum(is_border, dtype=np.int32), refined + stride
+        if refined == STRIDE_GROWTH * max(strides):
+            following = reduce(np.take, [following] * STRIDE_GROWTH)
+            strides[refined] = by_row(interleave, blocks.astype(np.min_scalar_type(blocks[-1]))), following
+            preceding[refined] = by_row(following, rows)
+
+    common, borders = np.where(is_border, 0, depth), np.flatnonzero(is_border)[1:]
+    common[borders] = common_prefixes(np.stack([interleave[borders - 1], interleave[borders]]), strides, depth - 1)
     return interleave, common
 
 
