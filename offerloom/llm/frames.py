@@ -73,9 +73,14 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
 def balanced_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
     """Inner join to a ``lookup`` with one narrow row per key, whose ``weight`` is the key's number of rows.
 
-    The ``HEAVY_KEYS`` heaviest keys are broadcast, so their rows stay where they are. No key among
-    the shuffled rest can hold more than one in ``HEAVY_KEYS`` rows. Both frames are read twice.
+    The ``HEAVY_KEYS`` heaviest keys are answered by broadcast, and their rows are scattered in the
+    shuffle that answers the rest. No key among that rest can hold more than one in ``HEAVY_KEYS`` rows.
     """
     on = list(on)
-    heavy = F.broadcast(lookup.orderBy(F.desc(weight), *on).limit(HEAVY_KEYS))
-    return rows.join(heavy, on).unionByName(rows.join(heavy, on, "left_anti").join(lookup, on))
+    values = F.struct(*lookup.drop(*on).columns)
+    heavy = lookup.orderBy(F.desc(weight), *on).limit(HEAVY_KEYS).select(*on, values.alias("_heavy"))
+    route = F.when(F.isnull("_heavy"), F.hash(*on)).otherwise(F.hash(*rows.columns))
+    routed = rows.join(F.broadcast(heavy), on, "left").withColumn("_route", route)
+    light = lookup.select(*on, F.hash(*on).alias("_route"), values.alias("_light"))
+    answered = routed.join(light, [*on, "_route"], "left").withColumn("_found", F.coalesce("_heavy", "_light"))
+    return answered.where("_found is not null").select(*rows.columns, "_found.*")
