@@ -17,6 +17,7 @@ from offerloom.sources.inputs import load
 
 CATEGORIES = ["contract_type", "experience_required", "working_hours", "code_rome"]
 NORMAL_EQUATIONS_UP_TO = 4_096
+MAX_INDICATORS = 1 << 24
 
 
 def fit_elastic_net(train: DataFrame, alpha: float, l1_ratio: float) -> PipelineModel:
@@ -29,9 +30,11 @@ def fit_elastic_net(train: DataFrame, alpha: float, l1_ratio: float) -> Pipeline
     named = ", ".join(f"'{name}=' || {name}" for name in CATEGORIES)
     # The indicator 'any' is constant and gets no weight; it keeps the vector from being empty.
     values = SQLTransformer(statement=f"select *, array_compact(array('any', {named})) values from __THIS__")
-    counter = CountVectorizer(inputCol="values", outputCol="features", vocabSize=1 << 24)
+    counter = CountVectorizer(inputCol="values", outputCol="features", vocabSize=MAX_INDICATORS + 1)
     indicators = Pipeline(stages=[values, counter]).fit(groups)
     features = len(indicators.stages[-1].vocabulary)
+    if features > MAX_INDICATORS:
+        raise ValueError(f"the categories have more than {MAX_INDICATORS} values")
 
     # Spark divides the L2 penalty, but not the L1 penalty, by the label's deviation: that of the
     # population when it solves the normal equations, and that of a sample otherwise.
