@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,18 +12,21 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.functions.vectors import as_matrix, squared_distances
+from offerloom.functions.vectors import as_matrix, as_vectors, squared_distances
 from offerloom.models.split import SEED
 from offerloom.models.tracking import record_run
-from offerloom.operators.ranking import top_per_key
+from offerloom.operators.joins import salted_join
+from offerloom.operators.ranking import numbered, top_per_key
 from offerloom.operators.tiles import over_tiles, steps
 from offerloom.registry import job
-from offerloom.session import checkpointed, output_folder
+from offerloom.session import checkpointed, measured, output_folder
 from offerloom.similarity.delivered import labelled_offer_vectors, offer_vectors
 from offerloom.sources.inputs import load, small_frame
 from offerloom.warehouse.nomenclature import domain_code
 
-LANDMARKS_PER_GROUP = 512
+TOLERANCE = 0.02
+REPLICATES = 8
+STANDARD_ERRORS = 4
 SQUARED_LENGTH = "aggregate(vector, 0D, (total, value) -> total + double(value) * value)"
 
 
@@ -44,66 +48,104 @@ def with_cluster(rows: DataFrame, k: int, distance: str = "euclidean") -> DataFr
     return checkpointed(model.transform(examples).drop("features"))
 
 
-def _landmarks(items: DataFrame, per_group: int) -> DataFrame:
-    """About ``per_group`` members of each group, with weights that add up to the group's ``size``.
+def _drawn(items: DataFrame) -> DataFrame:
+    """The items with a random ``rank`` in their band, the band's ``count`` and the group's ``size``.
 
-    Members are banded by length, which drives their distances most, and every band is represented
-    in proportion. An outlier has a band of its own, and a small group is represented in full.
+    A group's members are banded by length, which drives their distances most.
     """
-    banded = checkpointed(items.selectExpr("*", f"floor(8 * log2({SQUARED_LENGTH})) as band"))
-    bands = banded.groupBy("label", "band").count().selectExpr("*", "sum(count) over (partition by label) as size")
-    quotas = bands.selectExpr("*", f"least(count, ceil({per_group} * count / size)) as quota")
-    drawn = top_per_key(banded, ["label", "band"], [F.xxhash64("id"), "id"], per_group)
-    chosen = drawn.join(quotas, ["label", "band"]).where("rank <= quota")
-    return checkpointed(chosen.selectExpr("label", "vector", "size", "count / quota as weight"))
+    banded = items.selectExpr("*", f"floor(8 * log2({SQUARED_LENGTH})) as band", "xxhash64(id) as draw")
+    ranked = numbered(banded, ["draw", "id"], ["label", "band"], totals={"count": F.lit(1)})
+    sizes = measured(items.groupBy("label").agg(F.expr("count(*) as size")))
+    return salted_join(ranked, sizes, ["label"], "inner", "id")
 
 
-def silhouettes(rows: DataFrame, group: str, landmarks_per_group: int = LANDMARKS_PER_GROUP) -> DataFrame:
-    """The ``items`` and mean Euclidean ``silhouette`` of each group of vectors.
+def _landmarks(drawn: DataFrame, per_group: int) -> DataFrame:
+    """About ``per_group`` members of each group, with ``weights`` that add up to the group's size.
 
-    Every item is scored. Its mean distance to a group is taken over that group's landmarks, so the
-    work grows with the items and not with their square, and is exact for groups of few members.
+    Every band is represented in proportion, so an outlier always is, and a small group in full.
+    The first weight uses all landmarks. Each further one leaves out another part of the sampled ones.
     """
+    quota = f"least(count, greatest(ceil({per_group} * count / size), 2)) as quota"
+    chosen = drawn.selectExpr("*", quota, f"pmod(xxhash64(band), {REPLICATES}) as turn").where("rank <= quota")
+    first_gone = f"pmod(part - turn, {REPLICATES})"
+    gone = f"(quota - {first_gone} + {REPLICATES - 1}) div {REPLICATES}"
+    without = f"""case when quota = count then 1 when (rank - 1) % {REPLICATES} = {first_gone} then 0
+                       else count / (quota - {gone}) end"""
+    weights = f"array(count / quota) || transform(sequence(1, {REPLICATES}), part -> {without}) as weights"
+    # Landmarks take their group's id, so that a group is never split over tiles.
+    return checkpointed(chosen.selectExpr("0 as cell", "xxhash64(label) as id", "label", "vector", "size", weights))
+
+
+def _mean_distances(scored: pa.Table, marks: pa.Table) -> Iterator[pa.Table]:
+    """For each item and set of weights, the mean distance ``a`` to its own group and ``b`` to the nearest other."""
+    marks = marks.sort_by("label")
+    names, own_names = marks["label"].to_numpy(), scored["label"].to_numpy()
+    starts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+    groups = [slice(start, end) for start, end in pairwise([*starts, len(names)])]
+    sizes, weights = marks["size"].to_numpy()[starts, None, None], as_matrix(marks["weights"])
+    left, right = as_matrix(scored["vector"]), as_matrix(marks["vector"])
+    for step in steps(len(left), len(right)):
+        squares = squared_distances(left[step], right)
+        squares[squares < 1e-12 * np.square(left[step]).sum(axis=1, keepdims=True)] = 0
+        distances = np.sqrt(squares, out=squares)
+        sums = np.stack([distances[:, group] @ weights[group] for group in groups])
+        is_own = (names[starts, None] == own_names[step])[:, :, None]
+        within = np.where(is_own & (sizes > 1), sums / np.maximum(sizes - 1, 1), np.inf).min(axis=0)
+        between = np.where(is_own, np.inf, sums / sizes).min(axis=0)
+        means = {"a": as_vectors(within), "b": as_vectors(between)}
+        yield pa.table({"id": scored["id"][step], "label": scored["label"][step], **means})
+
+
+def _estimates(items: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each group's silhouette by the given landmarks, and a bound on its error by the jackknife."""
+    schema = f"id bigint, label {dict(items.dtypes)['label']}, a array<double>, b array<double>"
+    # A ratio is NaN without a fellow member or another group, and null if both distances are 0.
+    ratio = "coalesce(nanvl(try_divide(min(b[{0}]) - min(a[{0}]), greatest(min(a[{0}]), min(b[{0}]))), 0), 0) as s{0}"
+    parts = over_tiles(items, marks, _mean_distances, schema).groupBy("id", "label")
+    per_item = parts.agg(*(F.expr(ratio.format(part)) for part in range(REPLICATES + 1)))
+    shifts = [f"avg(s{part} - s0)" for part in range(1, REPLICATES + 1)]
+    share = (REPLICATES - 1) / REPLICATES
+    bias, variance = (f"{share}D * ({' + '.join(f'pow({shift}, {power})' for shift in shifts)})" for power in (1, 2))
+    return per_item.groupBy("label").agg(
+        F.expr("count(*) as items"),
+        F.expr("avg(s0) as silhouette"),
+        F.expr(f"abs({bias}) + {STANDARD_ERRORS} * sqrt({variance}) as error"),
+    )
 
-    def mean_distances(scored: pa.Table, marks: pa.Table) -> Iterator[pa.Table]:
-        marks = marks.sort_by("label")
-        names, own_names = marks["label"].to_numpy(), scored["label"].to_numpy()
-        starts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
-        sizes, weights = marks["size"].to_numpy()[starts], marks["weight"].to_numpy()
-        left, right = as_matrix(scored["vector"]), as_matrix(marks["vector"])
-        for step in steps(len(left), len(right)):
-            squares = squared_distances(left[step], right)
-            squares[squares < 1e-12 * np.square(left[step]).sum(axis=1, keepdims=True)] = 0
-            sums = np.add.reduceat(np.sqrt(squares, out=squares) * weights, starts, axis=1)
-            is_own = own_names[step, None] == names[starts]
-            within = np.where(is_own & (sizes > 1), sums / np.maximum(sizes - 1, 1), np.inf).min(axis=1)
-            between = np.where(is_own, np.inf, sums / sizes).min(axis=1)
-            yield pa.table({"id": scored["id"][step], "label": scored["label"][step], "a": within, "b": between})
 
+def silhouettes(rows: DataFrame, group: str, tolerance: float = TOLERANCE) -> DataFrame:
+    """The ``items`` and mean Euclidean ``silhouette`` of each group of vectors, with an ``error`` within ``tolerance``.
+
+    Every item is scored. Its mean distance to a group is taken over that group's landmarks, so the
+    work grows with the items and not with their square. The error is the measured bias plus four
+    standard errors. Landmarks are added until it is small enough, at worst until they are all
+    members and it is 0, which a ``tolerance`` of 0 asks for.
+    """
     items = rows.selectExpr("0 as cell", "id", "vector", f"{group} as label")
-    # Landmarks take their group's id, so that a group is never split over tiles.
-    marks = _landmarks(items, landmarks_per_group).selectExpr("0 as cell", "xxhash64(label) as id", "*")
-    parts = over_tiles(
-        items, marks, mean_distances, f"id bigint, label {dict(items.dtypes)['label']}, a double, b double"
-    )
-    # The ratio is NaN without a fellow member or another group, and null if both distances are 0.
-    ratio = "try_divide(min(b) - min(a), greatest(min(a), min(b)))"
-    per_item = parts.groupBy("id", "label").agg(F.expr(f"coalesce(nanvl({ratio}, 0), 0) as value"))
-    return per_item.groupBy(F.col("label").alias(group)).agg(
-        F.expr("count(*) as items"), F.expr("avg(value) as silhouette")
-    )
+    drawn, per_group = _drawn(items), math.ceil(10 / tolerance) if tolerance else items.count()
+    while True:
+        estimates = checkpointed(_estimates(items, _landmarks(drawn, per_group)))
+        worst = estimates.agg(F.max("error")).first()[0] or 0
+        if not tolerance or worst <= tolerance:
+            return estimates.withColumnRenamed("label", group)
+        per_group = math.ceil(per_group * max((worst / tolerance) ** 2, 2))
 
 
 @job
 def cluster_offers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10, examples: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = 10,
+    examples: int = 3,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Group the offers into ``k`` clusters by their vectors, mark a few examples, and record the silhouette."""
     offers = with_cluster(offer_vectors(load(spark, data_dir, "text_vectors")), k)
-    score = silhouettes(offers, "cluster").selectExpr("sum(items * silhouette) / sum(items)").first()[0]
-    record_run(
-        spark, f"{output_folder(spark, 'experiments', out_dir)}/offer_clusters", k=k, seed=SEED, silhouette=score
-    )
+    overall = (f"sum(items * {name}) / sum(items) as {name}" for name in ("silhouette", "error"))
+    score, error = silhouettes(offers, "cluster", tolerance).selectExpr(*overall).first()
+    path = f"{output_folder(spark, 'experiments', out_dir)}/offer_clusters"
+    record_run(spark, path, k=k, seed=SEED, silhouette=score, silhouette_error_bound=error)
 
     means = offers.groupBy("cluster").agg(vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("mean"))
     drawn = top_per_key(offers.select("cluster", "id"), ["cluster"], [F.xxhash64("id", F.lit(SEED)), "id"], examples)
@@ -119,7 +161,8 @@ def cluster_offers(
 
 
 @job
-def silhouette_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well the offer vectors separate each activity domain from the others."""
+def silhouette_by_domain(spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE) -> DataFrame:
+    """Measure how well the offer vectors separate each activity domain from the others, to within ``tolerance``."""
     items = labelled_offer_vectors(load(spark, data_dir, "text_vectors"), load(spark, data_dir, "offer_catalog"))
-    return silhouettes(checkpointed(items.withColumn("code_domaine", domain_code())), "code_domaine")
+    items = checkpointed(items.withColumn("code_domaine", domain_code()))
+    return silhouettes(items, "code_domaine", tolerance).drop("error")
