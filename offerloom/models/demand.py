@@ -2,23 +2,18 @@
 
 import math
 import random
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict, astuple
 from functools import partial
 from itertools import product
-from statistics import fmean, pstdev
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.analytics.demand import LAGS, SERIES, SPANS, daily_demand, earlier_mean
 from offerloom.models.split import SEED, fold_of
 from offerloom.models.tracking import last_model_path, record_run
-from offerloom.operators.joins import tasks_for
+from offerloom.operators.forests import MAX_TREE_ROWS, NO_FOLD, Forest, GrownForest
 from offerloom.operators.statistics import error_metrics
 from offerloom.registry import job
 from offerloom.session import checkpointed, concurrently, output_folder
@@ -26,13 +21,7 @@ from offerloom.sources.inputs import load, small_frame
 
 POINT = ["code_rome", "day"]
 
-# The forecast's features: the code's recent level in halves of a doubling, and the kind of day
-# (0 for a working day, 1 for Saturday, 2 for Sunday).
-FORECAST_FEATURES = {
-    "level": f"coalesce(round(2 * log2({earlier_mean(30)})), -1)",
-    "day_kind": "greatest(weekday(day) - 4, 0)",
-}
-CANDIDATE_FEATURES = {
+FEATURES = {
     **{f"lag_{lag}": f"coalesce(lag(demand, {lag}) over ({SERIES}), 0)" for lag in LAGS},
     **{f"mean_{span}": f"coalesce({earlier_mean(span)}, 0)" for span in SPANS},
     "weekday": "weekday(day)",
@@ -40,109 +29,44 @@ CANDIDATE_FEATURES = {
     "month": "month(day)",
     "day_of_year": "dayofyear(day)",
 }
-# A split must reduce its node's variance by this share of the demand's overall variance.
-LEAST_GAIN = 0.01
-POINTS_PER_TASK = 2_000
-MEAN_SQUARED_ERROR = "sum(squares + weight * predicted * (predicted - 2 * label)) / sum(weight)"
 
 
-@dataclass(frozen=True)
-class Forest:
-    """The settings of a forest."""
+def with_features(demand: DataFrame) -> DataFrame:
+    """The points as examples. Their ``FEATURES`` know a day's calendar and earlier demand, but never the day's own."""
+    vector = ", ".join(f"double({sql})" for sql in FEATURES.values())
+    return demand.selectExpr("*", "day || code_rome as id", f"array({vector}) as vector", "demand as label")
 
-    trees: int
-    max_depth: int
-    min_leaf: int = 1
 
+def forecast_points(offers: DataFrame, folds: int = 1) -> DataFrame:
+    """The daily demand with its features and ``fold``, a fifth of it set aside as the ``split`` 'test'."""
+    split = F.when(fold_of(POINT, 5, "split") == 0, "test").otherwise("train")
+    points = with_features(daily_demand(offers))
+    return checkpointed(points.withColumns({"split": split, "fold": fold_of(POINT, folds)}))
 
-def with_features(demand: DataFrame, features: dict[str, str]) -> DataFrame:
-    """Add features, which know a day's calendar and earlier demand but never the day's own."""
-    return demand.selectExpr("*", *(f"{sql} as {name}" for name, sql in features.items()))
 
+def with_forecast(points: DataFrame, model: GrownForest) -> DataFrame:
+    """Add ``predicted`` to points with features."""
+    return points.join(model.predict(points.withColumn("fold", F.lit(NO_FOLD))), "id")
 
-class ForestTrainer:
-    """Fits and cross-validates forests on the forecast features of the training points.
 
-    A tree can't tell apart points with equal features. Within each fold they are therefore
-    merged into one weighted example, so a fit costs the same however many points there are.
-    """
+def cross_validate(train: DataFrame, forests: Sequence[Forest], max_tree_rows: int) -> list[dict]:
+    """The settings of forests with one ``min_leaf``, with their ``mse``, ``mean_r2`` and ``std_r2`` on held-out folds.
 
-    def __init__(self, train: DataFrame, folds: int):
-        self.spark, self.folds = train.sparkSession, folds
-        self.assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
-        merged = train.groupBy(fold_of(POINT, folds).alias("fold"), *FORECAST_FEATURES).agg(
-            F.expr("count(*) as weight"),
-            F.expr("sum(demand) / count(*) as label"),
-            F.expr("sum(pow(demand, 2)) as squares"),
-        )
-        # A fixed order makes the seeded bootstrap repeatable.
-        self.examples = checkpointed(self.assembler.transform(merged).orderBy("fold", *FORECAST_FEATURES))
-        totals = self.examples.groupBy("fold").agg(
-            F.expr("sum(weight) as n"), F.expr("sum(weight * label) as total"), F.expr("sum(squares) as squares")
-        )
-        self.totals = {row.fold: row for row in totals.collect()}
-
-    @staticmethod
-    def _size_and_variance(parts: Sequence[Row]) -> tuple[int, float]:
-        size = sum(part.n for part in parts)
-        mean = sum(part.total for part in parts) / size
-        return size, max(sum(part.squares for part in parts) / size - mean**2, 0.0)
-
-    def _fit(self, forest: Forest, without_fold: int = -1) -> RandomForestRegressionModel:
-        size, variance = self._size_and_variance([part for fold, part in self.totals.items() if fold != without_fold])
-        return RandomForestRegressor(
-            numTrees=forest.trees,
-            maxDepth=forest.max_depth,
-            minWeightFractionPerNode=min((forest.min_leaf - 0.5) / size, 0.49),
-            minInfoGain=LEAST_GAIN * variance,
-            featureSubsetStrategy="all",
-            weightCol="weight",
-            predictionCol="predicted",
-            seed=SEED,
-        ).fit(self.examples.where(F.col("fold") != without_fold))
-
-    def _held_out_errors(self, family: Sequence[Forest], fold: int) -> dict[Forest, tuple[float, float]]:
-        """MSE and R² on one fold, of forests that differ only in their depth limit.
-
-        A limit that no tree of a deeper forest reaches gives that same forest, and needs no fit.
-        """
-        held_out = self.examples.where(F.col("fold") == fold)
-        _, variance = self._size_and_variance([self.totals[fold]])
-        errors, reached = {}, math.inf
-        for forest in sorted(family, key=lambda forest: -forest.max_depth):
-            if forest.max_depth < reached:
-                model = self._fit(forest, fold)
-                mse = model.transform(held_out).selectExpr(MEAN_SQUARED_ERROR).first()[0]
-                reached = max(tree.depth for tree in model.trees) if len(family) > 1 else forest.max_depth
-            errors[forest] = mse, 1 - mse / variance if variance > 1e-12 else float(mse < 1e-12)
-        return errors
-
-    def cross_validate(self, forests: Sequence[Forest]) -> list[dict]:
-        """Each forest's settings with its ``mse``, ``mean_r2`` and ``std_r2`` over the held-out folds."""
-        if len(self.totals) < 2:
-            return [{**asdict(forest), "mse": None, "mean_r2": None, "std_r2": None} for forest in forests]
-        families = defaultdict(list)
-        for forest in forests:
-            families[forest.trees, forest.min_leaf].append(forest)
-        fits = [partial(self._held_out_errors, *case) for case in product(families.values(), sorted(self.totals))]
-        measured = concurrently(self.spark, fits)
-        results = []
-        for forest in forests:
-            mse, r2 = zip(*(errors[forest] for errors in measured if forest in errors), strict=True)
-            results.append({**asdict(forest), "mse": fmean(mse), "mean_r2": fmean(r2), "std_r2": pstdev(r2)})
-        return results
-
-    def refit(self, forest: Forest) -> PipelineModel:
-        """A pipeline from the forecast features to ``predicted``, learned from all training points."""
-        if not self.totals:
-            raise ValueError("there is no demand to learn from")
-        return PipelineModel([self.assembler, self._fit(forest)])
-
-
-def forecast_points(offers: DataFrame) -> DataFrame:
-    """The daily demand with its forecast features, a fifth of it set aside as the ``split`` 'test'."""
-    split = F.when(fold_of(POINT, 5, "split") == 0, "test").otherwise("train")
-    return checkpointed(with_features(daily_demand(offers), FORECAST_FEATURES).withColumn("split", split))
+    One forest is grown per fold, large and deep enough to hold all the others.
+    """
+    folds, scores = sorted(fold for (fold,) in train.select("fold").distinct().collect()), {}
+    if not folds:
+        raise ValueError("there is no demand to learn from")
+    if len(folds) > 1:
+        largest = Forest(*map(max, zip(*map(astuple, forests), strict=True)))
+        held_out = GrownForest.grow(train, largest, SEED, folds, max_tree_rows).predict(train, forests)
+        errors = error_metrics(held_out.join(train, "id"), "demand", "predicted", ["variant", "fold"])
+        r2 = "coalesce(r2, double(rmse < 1e-6))"
+        means = {"mse": "avg(rmse * rmse)", "mean_r2": f"avg({r2})", "std_r2": f"stddev_pop({r2})"}
+        summary = F.struct(*(F.round(F.expr(sql), 9).alias(name) for name, sql in means.items()))
+        scores = {variant: row.asDict() for variant, row in errors.groupBy("variant").agg(summary).collect()}
+    unknown = dict.fromkeys(["mse", "mean_r2", "std_r2"])
+    return [asdict(forest) | scores.get(variant, unknown) for variant, forest in enumerate(forests)]
 
 
 @job
@@ -153,22 +77,25 @@ def demand_forecast(
     trees: Sequence[int] = (100, 200),
     depths: Sequence[int] = (10, 15, 20),
     folds: int = 3,
+    max_tree_rows: int = MAX_TREE_ROWS,
 ) -> DataFrame:
-    """Predict each job code's daily offers with a forest tuned by cross-validation, and save the model."""
-    points = forecast_points(load(spark, data_dir, "raw_offre"))
-    trainer = ForestTrainer(points.where("split = 'train'"), folds)
-    forests = [Forest(*settings) for settings in product(trees, depths)]
-    tried = trainer.cross_validate(forests)
+    """Predict each job code's daily offers with a forest tuned by cross-validation, and save the model.
+
+    A point is a code's day. One tree learns from at most ``max_tree_rows`` of them.
+    """
+    points = forecast_points(load(spark, data_dir, "raw_offre"), folds)
+    train, forests = points.where("split = 'train'"), [Forest(*settings) for settings in product(trees, depths)]
+    tried = cross_validate(train, forests, max_tree_rows)
     best = min(range(len(forests)), key=lambda index: tried[index]["mse"] or 0)
-    model = trainer.refit(forests[best])
+    model = GrownForest.grow(train, forests[best], SEED, max_rows=max_tree_rows)
 
     # A mean of leaves can leave the range of the labels by a rounding error.
-    lowest, highest = points.where("split = 'train'").selectExpr("min(demand)", "max(demand)").first()
+    lowest, highest = train.selectExpr("min(demand)", "max(demand)").first()
     within_range = f"least(greatest(predicted, {lowest}), {highest}) predicted"
-    predictions = checkpointed(model.transform(points).selectExpr(*POINT, "demand", "split", within_range))
+    predictions = checkpointed(with_forecast(points, model).selectExpr(*POINT, "demand", "split", within_range))
     metrics = [row.asDict() for row in error_metrics(predictions, "demand", "predicted", ["split"]).collect()]
     path = f"{output_folder(spark, 'models', out_dir)}/demand_forecast"
-    record_run(spark, path, model, chosen=tried[best], tried=tried, metrics=metrics)
+    record_run(spark, path, model, chosen=tried[best], tried=tried, metrics=metrics, features=list(FEATURES))
     return predictions
 
 
@@ -181,26 +108,33 @@ def next_day_demand(spark: SparkSession, data_dir: str, out_dir: str | None = No
     folder = output_folder(spark, "models", out_dir)
     if retrain:
         demand_forecast(spark, data_dir, folder)
-    model = PipelineModel.load(last_model_path(spark, f"{folder}/demand_forecast"))
+    model = GrownForest.load(spark, last_model_path(spark, f"{folder}/demand_forecast"))
     known = checkpointed(daily_demand(load(spark, data_dir, "raw_offre")))
     next_day = known.agg(F.date_add(F.max("day"), 1)).scalar()
     unknown = known.select("code_rome").distinct().withColumn("day", next_day)
-    points = with_features(known.unionByName(unknown, allowMissingColumns=True), FORECAST_FEATURES)
-    return model.transform(points.where("demand is null")).select(*POINT, "predicted")
+    points = with_features(known.unionByName(unknown, allowMissingColumns=True))
+    return with_forecast(checkpointed(points.where("demand is null")), model).select(*POINT, "predicted")
 
 
 @job
 def demand_random_search(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = 5, folds: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trials: int = 5,
+    folds: int = 5,
+    max_tree_rows: int = MAX_TREE_ROWS,
 ) -> DataFrame:
     """Cross-validate random settings of the demand forest, then refit and save the best."""
-    trainer = ForestTrainer(forecast_points(load(spark, data_dir, "raw_offre")).where("split = 'train'"), folds)
+    train = forecast_points(load(spark, data_dir, "raw_offre"), folds).where("split = 'train'")
     draws = random.Random(SEED)
     forests = [Forest(draws.randint(50, 199), draws.randint(5, 19), draws.randint(1, 3)) for _ in range(trials)]
-    tried = trainer.cross_validate(forests)
+    validations = [partial(cross_validate, train, [forest], max_tree_rows) for forest in forests]
+    tried = [scores for (scores,) in concurrently(spark, validations)]
     best = max(range(trials), key=lambda index: tried[index]["mean_r2"] or 0)
+    model = GrownForest.grow(train, forests[best], SEED, max_rows=max_tree_rows)
     path = f"{output_folder(spark, 'models', out_dir)}/demand_random_search"
-    record_run(spark, path, trainer.refit(forests[best]), chosen=tried[best], tried=tried)
+    record_run(spark, path, model, chosen=tried[best], tried=tried)
     rows = [
         (index + 1, *astuple(forests[index]), scores["mean_r2"], scores["std_r2"], index == best)
         for index, scores in enumerate(tried)
@@ -211,25 +145,14 @@ def demand_random_search(
 
 
 @job
-def demand_feature_importance(spark: SparkSession, data_dir: str, trees: int = 200, max_depth: int = 15) -> DataFrame:
+def demand_feature_importance(
+    spark: SparkSession, data_dir: str, trees: int = 200, max_depth: int = 15, max_tree_rows: int = MAX_TREE_ROWS
+) -> DataFrame:
     """Rank lags, recent means and calendar features by their share of a forest's reduction in error."""
-    points = checkpointed(with_features(daily_demand(load(spark, data_dir, "raw_offre")), CANDIDATE_FEATURES))
-    count, variance = points.selectExpr("count(*)", "var_pop(demand)").first()
-    shares = [0.0] * len(CANDIDATE_FEATURES)
-    if variance:
-        tasks = min(1 + count // POINTS_PER_TASK, tasks_for(points))
-        ordered = points.repartition(tasks, *POINT).sortWithinPartitions(*POINT)
-        examples = VectorAssembler(inputCols=list(CANDIDATE_FEATURES), outputCol="features").transform(ordered)
-        forest = RandomForestRegressor(
-            labelCol="demand",
-            numTrees=trees,
-            maxDepth=max_depth,
-            minInstancesPerNode=10,
-            minInfoGain=LEAST_GAIN * variance,
-            seed=SEED,
-        )
-        shares = forest.fit(examples).featureImportances.toArray().tolist()
-    ranked = sorted(zip(CANDIDATE_FEATURES, shares, strict=True), key=lambda pair: (-pair[1], pair[0]))
+    points = forecast_points(load(spark, data_dir, "raw_offre"))
+    gains = GrownForest.grow(points, Forest(trees, max_depth), SEED, max_rows=max_tree_rows).gains()
+    shares = [gains.get(number, 0) / (math.fsum(gains.values()) or 1) for number in range(len(FEATURES))]
+    ranked = sorted(zip(FEATURES, shares, strict=True), key=lambda pair: (-pair[1], pair[0]))
     return small_frame(
         spark, [(*pair, rank) for rank, pair in enumerate(ranked, 1)], "feature string, importance double, rank int"
     )

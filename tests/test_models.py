@@ -1,17 +1,21 @@
 """The learned models, by held-out accuracy and against NumPy."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 
 from offerloom.models import clusters, demand, job_codes, salary
 from offerloom.models.split import stratified
 from offerloom.models.topics import discover_topics
 from offerloom.models.tracking import last_model_path, last_run
+from offerloom.operators.forests import Forest, GrownForest
 from offerloom.sources.inputs import load, small_frame
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, records, write_tables
 from tests.trade_rows import TRADES, trade_tables
 
 
@@ -41,8 +45,18 @@ def test_a_saved_model_scores_new_offers_without_training(spark, trades_folder,
         else:
             assert row.predicted_code is None and row.confidence is None
     assert_same_rows(job_codes.score_new_offers(spark, trades_folder, str(tmp_path), retrain=False), scores)
-    vocabulary = PipelineModel.load(last_model_path(spark, f"{tmp_path}/job_codes")).stages[1].vocabulary
-    assert "equipe" in vocabulary and "les" not in vocabulary
+    model = PipelineModel.load(last_model_path(spark, f"{tmp_path}/job_codes"))
+    texts = model.transform(small_frame(spark, [("ÉQUIPE",), ("Les",)], "description string"))
+    assert [row.features.numNonzeros() for row in texts.collect()] == [1, 0]
+
+
+def test_a_class_is_told_apart_by_words_rarer_than_thousands_of_others(spark, trades_folder):
+    common = ["".join(letters) for letters in product("bcdfghjklmnpqrs", repeat=3)]
+    rows = [("A", " ".join(common[start : start + 45])) for start in range(0, len(common), 45)] * 4
+    rows += [("B", "zebre"), ("C", "zibeline")] * 3
+    train = small_frame(spark, rows, "code_rome string, description string")
+    model = job_codes.fit_classifier(train, load(spark, trades_folder, "ref_lists"))
+    assert len(common) > 3000 and model.transform(train).where("predicted_code != code_rome").isEmpty()
 
 
 def test_domains_are_learned_from_vectors(spark, trades_folder):
@@ -77,24 +91,22 @@ def test_the_forecast_explains_held_out_demand_and_is_saved(spark, trades_folder
     assert 1 - np.mean((actual - predicted) ** 2) / actual.var() > 0.7
 
     path = f"{tmp_path}/demand_forecast"
-    assert last_run(spark, path)["chosen"]["max_depth"] == 10
+    assert last_run(spark, path)["chosen"] == min(last_run(spark, path)["tried"][1:], key=lambda forest: forest["mse"])
     points = demand.forecast_points(load(spark, trades_folder, "raw_offre"))
-    assert_same_rows(
-        PipelineModel.load(last_model_path(spark, path)).transform(points).select(*forecast.columns), forecast
-    )
+    reloaded = demand.with_forecast(points, GrownForest.load(spark, last_model_path(spark, path)))
+    assert_same_rows(reloaded.select(*forecast.columns), forecast)
 
     monday = records(demand.next_day_demand(spark, trades_folder, str(tmp_path), retrain=False), "code_rome")
     assert {str(row["day"]) for row in monday} == {"2025-03-17"}
     assert [row["predicted"] for row in monday] == pytest.approx([4, 8, 12, 16], abs=1.5)
 
 
-@pytest.mark.parametrize("features", [demand.FORECAST_FEATURES, demand.CANDIDATE_FEATURES])
-def test_no_feature_knows_its_own_days_demand(spark, features):
+def test_no_feature_knows_its_own_days_demand(spark):
     def known_by_day_40(surge: int):
         series = spark.range(60).selectExpr(
             "'A' as code_rome", "date'2025-01-01' + int(id) as day", f"if(id >= 40, {surge}, id + 1) as demand"
         )
-        return demand.with_features(series, features).where("day <= date'2025-01-01' + 40").drop("demand")
+        return demand.with_features(series).where("day <= date'2025-01-01' + 40").drop("demand", "label")
 
     assert_same_rows(known_by_day_40(1), known_by_day_40(1000))
 
@@ -103,9 +115,27 @@ def test_the_random_search_marks_its_best_trial(spark, trades_folder, tmp_path):
     trials = demand.demand_random_search(spark, trades_folder, str(tmp_path), trials=2, folds=3).collect()
     (best,) = (trial for trial in trials if trial.is_best)
     assert best.mean_r2 == max(trial.mean_r2 for trial in trials) > 0.7
-    assert PipelineModel.load(
-        last_model_path(spark, f"{tmp_path}/demand_random_search")
-    ).stages[-1].getNumTrees == best.trees
+    saved = GrownForest.load(spark, last_model_path(spark, f"{tmp_path}/demand_random_search"))
+    assert saved.trees.count() == best.trees
+
+
+def test_a_forest_holds_its_smaller_variants_and_agrees_with_spark_ml(spark):
+    draw = np.random.default_rng(1)
+    x = draw.uniform(size=(900, 3))
+    y = 10 * (x[:, 0] > 0.5) + 5 * x[:, 1] + draw.normal(size=900)
+    rows = zip(range(900), [0, 1, 1] * 300, x.tolist(), y.tolist(), strict=True)
+    examples = small_frame(spark, rows, "id bigint, fold int, vector array<double>, label double")
+    held_out, small = examples.where("fold = 0"), Forest(30, 4, 2)
+    large = GrownForest.grow(examples, Forest(60, 9, 2), 1, without=[0])
+    assert large.trees.select("cell").distinct().count() == 3
+    own = GrownForest.grow(examples.repartition(3), small, 1, without=[0]).predict(held_out)
+    assert_same_rows(large.predict(held_out, [small]), own)
+
+    dense = examples.withColumn("features", array_to_vector("vector"))
+    peer = RandomForestRegressor(numTrees=30, maxDepth=9, minInstancesPerNode=2, seed=1).fit(dense.where("fold = 1"))
+    peer_error = peer.transform(dense.where("fold = 0")).selectExpr("avg(pow(label - prediction, 2))").first()[0]
+    error = large.predict(held_out).join(examples, "id").selectExpr("avg(pow(label - predicted, 2))").first()[0]
+    assert 1 < error < 1.1 * peer_error
 
 
 def test_recent_demand_matters_more_than_the_date(spark, trades_folder):
@@ -130,8 +160,8 @@ def exact_silhouettes(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return values
 
 
-@pytest.mark.parametrize(("landmarks", "tolerance"), [(1000, 1e-6), (200, 0.02)])
-def test_silhouettes_are_close_to_exact(spark, landmarks, tolerance):
+@pytest.mark.parametrize("tolerance", [0, 0.02])
+def test_silhouettes_are_close_to_exact(spark, tolerance):
     draw = np.random.default_rng(8)
     labels = np.array([0] * 900 + [1] * 600 + [2] * 30 + [3] + [4] * 2 + [5] * 2)
     vectors = (draw.normal(size=(len(labels), 32)) + 4 * np.eye(32)[labels]) * draw.uniform(1, 3, size=(len(labels), 1))
@@ -139,15 +169,35 @@ def test_silhouettes_are_close_to_exact(spark, landmarks, tolerance):
     vectors[-4:] = vectors[-1]
     rows = zip(range(len(labels)), labels.tolist(), vectors.tolist(), strict=True)
     found = clusters.silhouettes(
-        small_frame(spark, rows, "id bigint, kind int, vector array<double>"), "kind", landmarks
+        small_frame(spark, rows, "id bigint, kind int, vector array<double>"), "kind", tolerance
     )
     exact = exact_silhouettes(vectors, labels)
-    assert sorted(found.collect()) == [
-        (label, (labels == label).sum(), pytest.approx(exact[labels == label].mean(), abs=tolerance))
+    assert sorted(found.drop("error").collect()) == [
+        (label, (labels == label).sum(), pytest.approx(exact[labels == label].mean(), abs=tolerance or 1e-6))
         for label in range(6)
     ]
 
 
+def test_both_silhouette_jobs_keep_their_tolerance_on_large_groups(spark, tmp_path):
+    draw, labels = np.random.default_rng(3), np.arange(6000) % 2
+    flat = (draw.normal(size=(6000, 2)) + 2 * np.eye(2)[labels]).astype(np.float32).astype(float)
+    vectors = [
+        {"vector_id": number, "kind": "offer", "offer_id": number % 2, "embedding": [*point, *[0.0] * 126]}
+        for number, point in enumerate(flat.tolist())
+    ]
+    offers = [{"id": number, "code_rome": str(number)} for number in (0, 1)]
+    folder = write_tables(tmp_path, text_vectors=vectors, offer_catalog=offers)
+    exact = exact_silhouettes(flat, labels)
+    found = records(clusters.silhouette_by_domain(spark, folder), "code_domaine")
+    assert [row["silhouette"] for row in found] == pytest.approx([exact[0::2].mean(), exact[1::2].mean()], abs=0.02)
+
+    grouped = [row["cluster"] for row in records(clusters.cluster_offers(spark, folder, folder, k=2), "vector_id")]
+    run = last_run(spark, f"{folder}/offer_clusters")
+    truth = exact_silhouettes(flat, np.array(grouped)).mean()
+    assert abs(run["silhouette"] - truth) <= run["silhouette_error_bound"] + 1e-9
+    assert run["silhouette_error_bound"] <= 0.02
+
+
 def test_clusters_have_settled(spark, trades_folder, tmp_path):
     rows = records(clusters.cluster_offers(spark, trades_folder, str(tmp_path)), "vector_id")
     vectors = np.array([row["embedding"] for row in trade_tables()["text_vectors"]], np.float32).astype(float)
