@@ -14,9 +14,10 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.functions.columns import once
 from offerloom.llm.arrays import GOLDEN, Flat, flat_bytes, mixed, owners, text_chunks, word_hashes
 from offerloom.llm.frames import Batches, identified, map_batches, staged
 from offerloom.operators.joins import salted_join
@@ -36,8 +37,11 @@ def _tokens(texts: pa.Array) -> Flat:
     return word_hashes(*flat_bytes(plain), LETTERS)
 
 
-def _seeds(texts: DataFrame, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The seeds at the places that ``wanted`` picks, each with the tokens around it; null beyond the text."""
+def _seeds(texts: DataFrame, wanted: Callable[[np.ndarray], np.ndarray], filler: int) -> DataFrame:
+    """The seeds at the places that ``wanted`` picks, each with the tokens around it as its ``context``.
+
+    Tokens are packed as odd 32-bit integers. Beyond the text stands the even ``filler``.
+    """
 
     def seeded(batches: Batches) -> Batches:
         for batch in text_chunks(batches):
@@ -56,7 +60,7 @@ def _seeds(texts: DataFrame, wanted: Callable[[np.ndarray], np.ndarray]) -> Data
             text = owners(offsets, starts)
             around = starts[:, None] + np.arange(-LOOK_BACK, WINDOW)
             beyond = (around < offsets[text, None]) | (around >= offsets[text + 1, None])
-            values = pa.array(padded[around].astype(np.int32).ravel(), mask=beyond.ravel())
+            contexts = np.where(beyond, filler, padded.astype(np.int32)[around] | 1)
             yield pa.record_batch(
                 {
                     "seed": seeds,
@@ -64,11 +68,11 @@ def _seeds(texts: DataFrame, wanted: Callable[[np.ndarray], np.ndarray]) -> Data
                     "start": starts - offsets[text],
                     "end": ends - offsets[text],
                     "n_tokens": np.diff(offsets)[text],
-                    "context": pa.FixedSizeListArray.from_arrays(values, LOOK_BACK + WINDOW).cast(pa.list_(pa.int32())),
+                    "context": pa.array(map(bytes, contexts), pa.binary()),
                 }
             )
 
-    return map_batches(texts, seeded, "seed long, id long, start long, end long, n_tokens long, context array<int>")
+    return map_batches(texts, seeded, "seed long, id long, start long, end long, n_tokens long, context binary")
 
 
 def _seed_filter(tests: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
@@ -93,10 +97,11 @@ def _seed_filter(tests: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return passing
 
 
-def _agreeing(agreement: Column) -> Column:
-    """The most tokens that agree in a window around the seed, given a bit for each token of the context."""
-    windows = (F.shiftright(agreement, start).bitwiseAND((1 << WINDOW) - 1) for start in range(LOOK_BACK + 1))
-    return F.greatest(*map(F.bit_count, windows))
+def _agreeing(own: pa.Array, other: pa.Array) -> pa.Array:
+    """The most tokens in which two contexts agree within one window."""
+    left, right = (flat_bytes(side)[0].view(np.int32).reshape(-1, LOOK_BACK + WINDOW) for side in (own, other))
+    so_far = np.pad(np.cumsum(left == right, axis=1, dtype=np.int32), [(0, 0), (1, 0)])
+    return pa.array((so_far[:, WINDOW:] - so_far[:, :-WINDOW]).max(axis=1))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -110,17 +115,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     id is reported like any other. Other columns are ignored. If either table is empty, so is the result.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").distinct()
-    tests = staged(_seeds(items, lambda seeds: np.arange(len(seeds))).where(F.col("n_tokens") >= MIN_ITEM_TOKENS))
-    training = staged(_seeds(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), _seed_filter(tests)))
+    tests = _seeds(items, lambda seeds: np.arange(len(seeds)), filler=0)
+    tests = staged(tests.where(F.col("n_tokens") >= MIN_ITEM_TOKENS))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    training = staged(_seeds(texts, _seed_filter(tests), filler=2))
     item = F.struct("id", "start", "n_tokens", "context").alias("item")
     hits = salted_join(training, tests.select("seed", item), ["seed"], "inner", "id")
 
-    agreement = " + ".join(f"if(context[{at}] = item.context[{at}], {1 << at}L, 0L)" for at in range(LOOK_BACK + WINDOW))
-    compared = hits.select("*", F.explode(F.array(F.expr(agreement))).alias("agreement"))
+    compared = hits.withColumn("n_agreeing", once(F.arrow_udf(_agreeing, "int")("context", "item.context")))
     window = F.least("item.n_tokens", F.lit(WINDOW))
-    verified = compared.withColumn("n_agreeing", _agreeing(F.col("agreement"))).where(
-        F.col("n_agreeing") >= window - F.floor(window / TOKENS_PER_SUBSTITUTION)
-    )
+    verified = compared.where(F.col("n_agreeing") >= window - F.floor(window / TOKENS_PER_SUBSTITUTION))
     shift = (F.col("start") - F.col("item.start")).alias("shift")
     alignments = verified.groupBy(F.col("id").alias("doc_id"), F.col("item.id").alias("item_id"), shift)
     return alignments.agg(
