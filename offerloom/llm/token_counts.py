@@ -7,13 +7,11 @@ answer totals, quantiles and the effect of any context limit without reading a t
 from collections.abc import Sequence
 from fractions import Fraction
 
-import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.llm.frames import Batches, map_batches, staged
-from offerloom.llm.vocabulary import SPLIT_PATTERN, read_ranks
+from offerloom.llm.bpe import encode
+from offerloom.llm.frames import staged
 
 LENGTHS_PER_BAND = 4096
 
@@ -23,15 +21,7 @@ def token_lengths(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
     Ids pass through, also null and repeated ones. Other columns are left out.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-
-    def counted(batches: Batches) -> Batches:
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
-        for batch in batches:
-            counts = [len(encoding.encode_ordinary(text or "")) for text in batch["text"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": pa.array(counts, pa.int64())})
-
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), counted, "doc_id long, n_tokens long")
+    return encode(docs, ranks_path).select("doc_id", F.size("ids").cast("long").alias("n_tokens"))
 
 
 def length_histogram(lengths: DataFrame) -> DataFrame:
