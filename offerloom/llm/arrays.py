@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from offerloom.llm.frames import Batches
 
-type Flat = tuple[np.ndarray, np.ndarray]
+Flat = tuple[np.ndarray, np.ndarray]
 
 CHUNK_BYTES = 1 << 17
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])

@@ -121,7 +121,7 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
 
 def with_digests(decoded: DataFrame) -> DataFrame:
-    """Rows of ``decode`` with ``n_tokens`` and SHA-256 digests of the ids, as little-endian 32-bit integers, and bytes."""
+    """Rows of ``decode`` with ``n_tokens`` and SHA-256 digests. Ids are digested as little-endian 32-bit integers."""
 
     @F.arrow_udf("string")
     def digest(lists: pa.Array) -> pa.Array:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from offerloom.operators.ranking import first_per_key
 from offerloom.session import measured
 
-type Batches = Iterator[pa.RecordBatch]
+# An alias made by a type statement can't travel with a task, so those that tasks use are plain values.
+Batches = Iterator[pa.RecordBatch]
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",

@@ -82,8 +82,8 @@ def _sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             contends = (sizes > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
             sets = [it.view(np.int64) if wanted else None for it, wanted in zip(sets, contends, strict=True)]
             fingerprints = [None if it is None else hashlib.blake2b(it, digest_size=16).digest() for it in sets]
-            columns = [batch["doc_id"], sizes, pa.array(fingerprints, pa.binary()), pa.array(sets, pa.list_(pa.int64()))]
-            yield pa.record_batch(columns, ["doc_id", "size", "fingerprint", "shingles"])
+            contents = pa.array(fingerprints, pa.binary()), pa.array(sets, pa.list_(pa.int64()))
+            yield pa.record_batch([batch["doc_id"], sizes, *contents], ["doc_id", "size", "fingerprint", "shingles"])
 
     counted = docs.join(staged(_shared_counts(docs, width)), "doc_id", "left")
     return map_batches(counted, described, "doc_id long, size long, fingerprint binary, shingles array<long>")
@@ -161,7 +161,8 @@ def _roots(segments: DataFrame, threshold: Fraction) -> DataFrame:
     divided = parts.agg(F.max(F.struct("count", "part")).alias("main"), F.sum("count").alias("count"))
     divided = staged(divided.where("main.count < count"))
     open_entries = staged(balanced_join(placed, divided, ["shingle"], "count"))
-    outsiders = open_entries.where("part != main.part").selectExpr("shingle", "struct(doc_id, size, reach, part) as other")
+    outsiders = open_entries.where("part != main.part")
+    outsiders = outsiders.selectExpr("shingle", "struct(doc_id, size, reach, part) as other")
     once = F.expr("part = main.part or part < other.part")
     pairs = _candidates(salted_join(open_entries, outsiders, ["shingle"], "inner", "doc_id", once), threshold)
     if pairs.isEmpty():
@@ -188,7 +189,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     roots = _roots(staged(_segments(staged(first_per_key(contenders, ["fingerprint"], ["doc_id"])))), exact)
 
     classes = contenders.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("count"))
-    labels = staged(classes.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) as id", "count"))
-    grouped = balanced_join(contenders, labels, ["fingerprint"], "count").select("doc_id", "size", "id")
+    labels = classes.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) as id", "count")
+    grouped = balanced_join(contenders, staged(labels), ["fingerprint"], "count").select("doc_id", "size", "id")
     alone = sets.where("fingerprint is null").select("doc_id", "size", "doc_id")
     return grouped.union(alone).toDF("doc_id", "n_shingles", "component_id")

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.functions.columns import once
 from offerloom.llm.arrays import Flat, owners, run_starts, true_runs, window_hashes, window_minima
 from offerloom.llm.expressions import let
 from offerloom.llm.frames import Batches, balanced_join, map_batches, staged
@@ -105,7 +106,7 @@ def _passages(pieces: DataFrame, method: RepeatSearch, window: int, anchor: int)
     length = F.col("end") - F.col("start") + window - 1
     return (
         pieces.join(wanted, ["doc_id", "offset"])
-        .select("doc_id", "offset", "runs", F.explode(F.array(method.split(F.col("text")))).alias("symbols"))
+        .select("doc_id", "offset", "runs", once(method.split(F.col("text"))).alias("symbols"))
         .select("doc_id", "offset", "symbols", F.inline_outer("runs"))
         .select(
             "doc_id",

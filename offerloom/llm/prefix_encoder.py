@@ -19,7 +19,7 @@ MEMO_PIECE_BYTES = 64
 # No piece reaches across the place between a character that isn't white space and a space.
 PIECE_BORDER = r"(?<=\S) "
 
-type Halves = dict[bytes, tuple[bytes, bytes]]
+Halves = dict[bytes, tuple[bytes, bytes]]
 
 
 def _stay_apart(ranks: dict[bytes, int], halves: Halves, left: bytes, right: bytes, until: int = sys.maxsize) -> bool:

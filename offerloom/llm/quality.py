@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.functions.columns import once
 from offerloom.llm.expressions import let, words_of
 from offerloom.llm.frames import balanced_join, identified, other_columns, staged
 
@@ -77,7 +78,7 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
         "doc_id", "host", "version", F.posexplode(F.split("text", "\n")).alias("line_number", "raw")
     )
     spaced = F.regexp_replace(F.regexp_replace(F.lower("raw"), "[0-9]+", "0"), r"\s{2,}|[\t-\r]", " ")
-    normal = lines.select("*", F.explode(F.array(F.trim(spaced))).alias("normal")).where("normal != ''")
+    normal = lines.select("*", once(F.trim(spaced)).alias("normal")).where("normal != ''")
     n_words = F.octet_length("normal") - F.octet_length(F.replace("normal", F.lit(" "))) + 1
     return normal.select(
         "doc_id", "host", "version", "line_number", F.xxhash64("normal").alias("line"), n_words.alias("n_words")

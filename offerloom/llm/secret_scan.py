@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.functions.columns import once
 from offerloom.llm.expressions import let, running
 from offerloom.llm.frames import other_columns
 from offerloom.llm.trigram_query import EVERYTHING, AllOf, Query, trigram_query, trigrams_in
@@ -145,7 +146,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
         return F.struct(kind.alias("kind"), span.start.alias("start"), span.end.alias("end"))
 
     found = F.sort_array(F.flatten(F.array_compact(F.array(*map(spans_of, range(len(rules)))))))
-    secrets = F.explode(F.array(F.transform(found, named))).alias("secrets")
+    secrets = once(F.transform(found, named)).alias("secrets")
     return rows.join(candidates, "block", "left").select("doc_id", "text", "other.*", secrets)
 
 

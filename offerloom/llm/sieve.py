@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerloom.llm.arrays import run_starts, text_chunks
 from offerloom.llm.frames import Batches, map_batches
 
-type Piles = Iterator[np.ndarray]
+Piles = Iterator[np.ndarray]
 
 PACKED = "bucket long, records binary"
 SENT_RECORDS = 1 << 18

@@ -1,5 +1,7 @@
 with docs as {{document_words}},
-placed as (select doc_id, len(words) as n_words, unnest(words) as word, generate_subscripts(words, 1) as place from docs),
+placed as (
+    select doc_id, len(words) as n_words, unnest(words) as word, generate_subscripts(words, 1) as place from docs
+),
 windows as (
     select doc_id, place, string_agg(word, ' ') over ahead as passage
     from placed window ahead as (partition by doc_id order by place rows between current row and 4 following)

@@ -5,7 +5,8 @@ import os
 from pathlib import Path
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-# How these tokenizers cut a text into the pieces that are encoded separately.
+# How these tokenizers cut a text into the pieces that are encoded separately. Which characters are
+# letters or numbers follows the Unicode version of the library that applies it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 

@@ -162,7 +162,8 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True, max_recor
     """
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
     archive, is_small = F.col("_metadata.file_path").alias("archive"), F.col("length") <= WHOLE_FILE_BYTES
-    sources = files.where(is_small).select(archive, "content").union(files.where(~is_small).select(archive, F.lit(None)))
+    large = files.where(~is_small).select(archive, F.lit(None))
+    sources = files.where(is_small).select(archive, "content").union(large)
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def opened(uri: str, content: pa.Scalar) -> pa.NativeFile:

@@ -48,7 +48,7 @@ def odd_texts() -> dict[int, str | None]:
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:
-    """The ``odd_texts`` with clashing columns, a repeated row, a repeated id and a null id, which all change nothing."""
+    """The ``odd_texts`` with clashing columns, a repeated row, a repeated id and a null id."""
     texts = odd_texts()
     rows = [(key, text, None if key % 2 else "web") for key, text in texts.items()]
     return with_clashes(documents(spark, [*rows, rows[0], (4, "😀 sorts later"), (None, texts[4])]))

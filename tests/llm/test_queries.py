@@ -1,21 +1,24 @@
 """The reports and the pipeline, on the sample tables and on planted cases."""
 
 import hashlib
+import subprocess
+import sys
 from array import array
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 import corpus_pipeline
 from offerloom.definitions import definition
-from offerloom.llm import queries
+from offerloom.llm import arrays, prefix_encoder, queries, sieve, substring_dedup, warc
 from offerloom.llm.frames import SCHEMAS
 from offerloom.sources.inputs import small_frame
 from tests.llm.corpus import by_id, documents, odd_documents, odd_texts, prose
+from tests.llm.test_repeats import expected_bytes
 from tests.llm.test_secret_scan import scanned
 from tests.llm.test_tokens import LIBRARY
-from tests.llm.test_repeats import expected_bytes
 from tests.support import assert_same_rows, sample_folder
 
 
@@ -107,3 +110,10 @@ def test_each_stage_takes_odd_rows_and_none(spark, sample, stage, kept):
     assert set(result["doc_id"].to_pylist()) == kept
     assert stage == "byte_bpe" or tuple(result.column_names) == corpus_pipeline.COLUMNS
     assert apply(spark, documents(spark, {}), sample).isEmpty()
+
+
+def test_task_code_needs_no_installed_package(tmp_path):
+    shipped = [arrays.text_chunks, sieve._piles, prefix_encoder.PrefixEncoder, warc.archive_records]
+    payload = cloudpickle.dumps([*shipped, substring_dedup.WORD_SEARCH])
+    program = "import pickle, sys; sys.modules['offerloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", program], input=payload, cwd=tmp_path, check=True)

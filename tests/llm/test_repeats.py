@@ -1,6 +1,7 @@
 """Removal of repeated words and bytes, against brute force."""
 
 import dataclasses
+import os
 import random
 
 import numpy as np
@@ -123,8 +124,9 @@ def test_merged_transforms_give_sorted_suffixes_and_their_common_prefixes(seed):
     chance, depth = np.random.default_rng(seed), 3 + 2 * seed
     shards = [chance.integers(0, 2 + seed % 2, chance.integers(1, 200), np.uint8) for _ in range(1 + seed % 4)]
     orders = [sorted_rotations(shard, depth)[0] for shard in shards]
-    prefixes = [(shard.tobytes() * (depth + 1))[at : at + depth] for shard, order in zip(shards, orders) for at in order]
+    cycles = [shard.tobytes() * (depth + 1) for shard in shards]
+    prefixes = [cycle[at : at + depth] for cycle, order in zip(cycles, orders) for at in order]
     interleave, common = merge_transforms([shard[order - 1] for shard, order in zip(shards, orders)], depth)
     merged = [prefixes[row] for row in interleave]
     assert merged == sorted(prefixes)
-    assert common[1:].tolist() == [max(n for n in range(depth + 1) if a[:n] == b[:n]) for a, b in zip(merged, merged[1:])]
+    assert common[1:].tolist() == [len(os.path.commonprefix(pair)) for pair in zip(merged, merged[1:])]

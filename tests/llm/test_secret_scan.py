@@ -14,9 +14,11 @@ from tests.llm.corpus import by_id, documents, with_clashes
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "X7" * 8
 PARTS = [
-    *("Password", "api_key", "APIKEY", "token", "secret", "paſſword", "=", ": ", '"', "'", " ", "\n", "😀é", "abc", "abcdef"),
+    *("Password", "api_key", "APIKEY", "token", "secret", "paſſword"),
+    *("=", ": ", '"', "'", " ", "\n", "😀é", "abc", "abcdef"),
     *(HEX, HEX[:23], ACCESS, ACCESS[:19], " ghp_" + "z" * 36, " xoxb-made-up-token", " sk_live_" + "q" * 20),
-    *("Authorization: Bearer ", " eyJmadeupxx.eyJmadeupxx.madeupxx", "-----BEGIN PRIVATE KEY-----\nxx\n-----END PRIVATE KEY-----"),
+    *("Authorization: Bearer ", " eyJmadeupxx.eyJmadeupxx.madeupxx"),
+    "-----BEGIN PRIVATE KEY-----\nxx\n-----END PRIVATE KEY-----",
 ]
 
 
@@ -44,7 +46,9 @@ def test_queries_of_patterns():
         assert trigram_query(pattern) == EVERYTHING
 
 
-@pytest.mark.parametrize("pattern", [*(rule.pattern for rule in RULES), r"(ab|cd+){2,}e?f[g-i]{1,2}", r"a(?:b.c)*d\.ef"])
+@pytest.mark.parametrize(
+    "pattern", [*(rule.pattern for rule in RULES), r"(ab|cd+){2,}e?f[g-i]{1,2}", r"a(?:b.c)*d\.ef"]
+)
 @settings(max_examples=25)
 @given(data=st.data())
 def test_no_match_is_ruled_out(pattern, data):
@@ -78,5 +82,5 @@ def test_rules_that_all_scan_fully_and_an_empty_table(spark):
 
 def test_redaction_joins_overlapping_secrets(spark):
     docs = documents(spark, {1: f'😀 token = "xx{HEX}yy" and {ACCESS}', 2: "clean", 3: None})
-    cleaned = find_secrets(docs, RULES[:3]).select("doc_id", redacted(F.col("text"), F.col("secrets"), "_").alias("text"))
+    cleaned = find_secrets(docs, RULES[:3]).withColumn("text", redacted(F.col("text"), F.col("secrets"), "_"))
     assert {key: row["text"] for key, row in by_id(cleaned).items()} == {1: '😀 token = "_" and _', 2: "clean", 3: None}

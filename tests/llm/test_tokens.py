@@ -89,8 +89,9 @@ def test_the_histogram_answers_every_limit_and_quantile(shuffling):
         (limit, kept := sum(min(n, limit) for n in lengths), sum(lengths) - kept, sum(n > limit for n in lengths))
         for limit in limits
     ]
-    quantiles = length_quantiles(histogram, [percent / 100 for percent in (0, 2, 3, 7, 50, 99.5, 100)])
-    assert dict(quantiles.collect()) == {p / 100: lengths[max(math.ceil(p), 1) - 1] for p in (0, 2, 3, 7, 50, 99.5, 100)}
+    percents = (0, 2, 3, 7, 50, 99.5, 100)
+    quantiles = length_quantiles(histogram, [percent / 100 for percent in percents])
+    assert dict(quantiles.collect()) == {p / 100: lengths[max(math.ceil(p), 1) - 1] for p in percents}
 
 
 def test_no_documents_give_no_histogram(spark):

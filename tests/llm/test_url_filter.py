@@ -27,7 +27,8 @@ def log_likelihood(address: str, training: list[str], order: int) -> float:
         probability = 1 / 256
         for start in range(order, -1, -1):
             if followers := Counter(other[-1] for other in seen if other[start:-1] == gram[start:-1]):
-                probability = (followers[gram[-1]] + len(followers) * probability) / (followers.total() + len(followers))
+                kinds = len(followers)
+                probability = (followers[gram[-1]] + kinds * probability) / (followers.total() + kinds)
         logs.append(math.log(probability))
     return sum(logs) / len(logs)
 
@@ -56,11 +57,12 @@ def test_rules_and_odd_rows(spark):
 
 def test_without_both_verdicts_to_learn_from_the_rest_is_allowed(spark):
     found = by_id(filter_urls(pages(spark, [(1, "http://a.net/"), (2, "http://a.nets/")]), URL_RULES), "page_id")
-    assert [(found[key]["verdict"], found[key]["block_probability"]) for key in (1, 2)] == [("block", None), ("allow", None)]
+    assert (found[1]["verdict"], found[2]["verdict"], found[2]["block_probability"]) == ("block", "allow", None)
 
 
 def test_scores_equal_a_plain_model(spark):
-    allowed, blocked, asked = ["news.org/a", "news.org/é", "wiki.org/"], ["win.biz/777", "winwin.biz/"], ["win.org/é", "", "zz"]
+    allowed, blocked = ["news.org/a", "news.org/é", "wiki.org/"], ["win.biz/777", "winwin.biz/"]
+    asked = ["win.org/é", "", "zz"]
     labelled = [*((it, "allow") for it in allowed), *((it, "block") for it in blocked)]
     models = train_models(small_frame(spark, labelled, "address string, label string"), 3)
     found = score_addresses(small_frame(spark, zip(asked, asked), "key string, address string"), models, 3)
@@ -75,7 +77,8 @@ def test_hosts_without_a_rule_are_judged_by_their_likeness(shuffling):
 
     def url(key: int) -> str:
         domain = "other.info" if key % 3 == 0 else {"allow": "good.org", "block": "bad.biz"}[truth[key]]
-        return "https://{}.{}/{}-{}/{}".format(chance.choice(topics[truth[key]]), domain, *chance.sample(topics[truth[key]], 2), key)
+        site, section, page = chance.sample(topics[truth[key]], 3)
+        return f"https://{site}.{domain}/{section}-{page}/{key}"
 
     rules = [UrlRule("allow", "good.org"), UrlRule("block", "bad.biz")]
     found = by_id(filter_urls(pages(shuffling, [(key, url(key)) for key in truth]), rules), "page_id")

@@ -33,7 +33,8 @@ def parsed(archive: bytes, limit: int = 1 << 20) -> list[dict]:
 @pytest.mark.parametrize("stored", [bytes, zstandard.compress])
 def test_the_leading_frame_gives_the_dictionary(stored):
     dictionary = zstandard.train_dictionary(2000, [RECORD + " ".join(prose(n, 20)).encode() for n in range(200)])
-    frame, head = zstandard.ZstdCompressor(dict_data=dictionary).compress(RECORD), skippable(stored(dictionary.as_bytes()))
+    frame = zstandard.ZstdCompressor(dict_data=dictionary).compress(RECORD)
+    head = skippable(stored(dictionary.as_bytes()))
     first, second = parsed(head + frame + skippable(b"ignored", 0x184D2A50) + frame)
     assert (first["offset"], second["offset"]) == (len(head), len(head + frame) + 15)
     assert (second["payload"], second["headers"]["x-note"], second["target_uri"]) == (b"ab\r\n\r\ncde", "one two", None)
@@ -78,7 +79,8 @@ def test_a_strict_read_fails_on_damage(spark, tmp_path):
 
 def test_pages_make_the_round_trip(shuffling, tmp_path, monkeypatch):
     html = {key: f"<p>{' '.join(prose(key, 60))}</p>\r\n\r\n" for key in range(10, 400)}
-    html |= {-1: "é" * 50, 1: "é" * 50, 2: "é" * 50, 3: "x" * 99, 4: "x" * 99, 5: None, 6: "", 7: " ".join(prose(1, 500_000))}
+    html |= {-1: "é" * 50, 1: "é" * 50, 2: "é" * 50, 3: "x" * 99, 4: "x" * 99, 5: None, 6: ""}
+    html[7] = " ".join(prose(1, 500_000))
     rows = [(key, None if key == 5 else f"https://example.org/{key} é\r\n", page) for key, page in html.items()]
     pages = with_clashes(small_frame(shuffling, [*rows, rows[0], (None, "u", "no id")], SCHEMAS["pages"]))
     folder = f"{tmp_path}/new archives"
