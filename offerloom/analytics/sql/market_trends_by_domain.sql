@@ -9,7 +9,8 @@ with offers as (
     from offers group by all
 ), regions as (
     select id_domaine, month, first(region order by n desc, region) as top_region
-    from (select id_domaine, month, region, count(*) as n from offers where region is not null group by all) group by all
+    from (select id_domaine, month, region, count(*) as n from offers where region is not null group by all)
+    group by all
 ), skills as (
     select id_domaine, month, list(id_competence order by n desc, id_competence)[:5] as ids
     from (select id_domaine, month, id_competence, count(*) as n
@@ -18,8 +19,8 @@ with offers as (
 ), before as (
     select id_domaine, (month + interval 1 month)::date as month, offers as earlier from totals
 )
-select id_domaine, month, label as nom_domaine, offers, coalesce(earlier, 0) as previous_offers, salaried, median_salary,
-       top_region, coalesce(ids, []) as top_skill_ids
+select id_domaine, month, label as nom_domaine, offers, coalesce(earlier, 0) as previous_offers, salaried,
+       median_salary, top_region, coalesce(ids, []) as top_skill_ids
 from totals
 left join before using (id_domaine, month)
 left join regions using (id_domaine, month)

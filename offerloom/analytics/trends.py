@@ -29,7 +29,8 @@ def domain_trends(
     Offers without a domain or a known day of creation are left out. Pay comes from their bronze ``lines``.
     """
     dated = fact.where(F.col("id_domaine").isNotNull() & (F.col("id_date_creation") != F.lit(UNKNOWN_DAY)))
-    keys = dated.select("id_local", "id_offre", "id_lieu", "id_domaine", F.trunc("id_date_creation", "month").alias("month"))
+    keys = dated.withColumn("month", F.trunc("id_date_creation", "month"))
+    keys = keys.select("id_local", "id_offre", "id_lieu", *PERIOD)
     offers = measured(keys.join(lines.select("id_offre", salary.yearly_midpoint().alias("pay")), "id_offre"))
 
     located = salted_join(offers, places.select("id_lieu", "region").dropna(), ["id_lieu"], "inner", "id_offre")

@@ -117,8 +117,8 @@ def last_id(table: Table, column: str) -> int:
 def bronze_table(spark: SparkSession, warehouse: str, data_dir: str) -> Table:
     """A warehouse's offer lines, which start as a copy of the history in ``data_dir`` if there is one."""
     bronze = stored_table(spark, warehouse, "raw_offre")
-    has_history = Folder(spark, data_dir).holds("raw_offre.parquet") or stored_table(spark, data_dir, "raw_offre").exists()
-    if has_history and not bronze.exists():
+    is_delivered = Folder(spark, data_dir).holds("raw_offre.parquet")
+    if not bronze.exists() and (is_delivered or stored_table(spark, data_dir, "raw_offre").exists()):
         history = load(spark, data_dir, "raw_offre")
         bronze.replace(history, {"last_id": highest_id(history, "id_offre")})
     return bronze

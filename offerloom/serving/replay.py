@@ -47,7 +47,8 @@ def _versions(catalog: DataFrame, log: DataFrame) -> DataFrame:
     created, _ = with_new_ids(posts, "id", highest_id(catalog), ["turn"])
     firsts = catalog.selectExpr("*", "0L as turn").unionByName(created, allowMissingColumns=True)
 
-    edits = log.where("is_valid and verb in ('PUT', 'PATCH', 'DELETE')").selectExpr("offer_id as id", "turn", "verb", "body")
+    edits = log.where("is_valid and verb in ('PUT', 'PATCH', 'DELETE')")
+    edits = edits.selectExpr("offer_id as id", "turn", "verb", "body")
     births = measured(firsts.selectExpr("id", "turn as born"))
     edits = measured(salted_join(edits, births, ["id"], "inner", "turn").where("turn > born"))
     touched = edits.groupBy("id").agg(F.expr("min(turn) filter (where verb = 'DELETE') as deleted"))
@@ -87,7 +88,8 @@ def _narrowed(ranges: DataFrame, hits: DataFrame, shift: int, is_first: bool, tr
     parent = "0L" if is_first else f"shiftright(id, {shift + ID_BITS_PER_STEP})"
     parts = hits.selectExpr("search_id", "node", f"{parent} as range", f"shiftright(id, {shift}) as part")
     counts = measured(parts.groupBy(*parts.columns).count())
-    met = salted_join(ranges.select("*", tree.path("turn")), counts, ["search_id", "range", "node"], "inner", "request_id")
+    probes = ranges.select("*", tree.path("turn"))
+    met = salted_join(probes, counts, ["search_id", "range", "node"], "inner", "request_id")
     return met.groupBy(*ranges.columns, "part").agg(F.expr("sum(count) as size")).selectExpr(
         *ranges.drop("range", "before").columns,
         "part as range",
@@ -109,8 +111,8 @@ def _searched(live: DataFrame, log: DataFrame, tree: TurnTree) -> DataFrame:
     hits = measured(pairs.select("search_id", "id", tree.tiles("turn", "until")))
 
     bits = (hits.selectExpr("max(greatest(id, ~id))").first()[0] or 1).bit_length()
-    ranges = asked.selectExpr(
-        "request_id", "search_id", "turn", "page_size", "(page - 1L) * page_size as skipped", "0L as range", "0L as before"
+    ranges = asked.drop("wanted").selectExpr(
+        "*", "(page - 1L) * page_size as skipped", "0L as range", "0L as before"
     )
     steps = []
     for shift in reversed(range(0, bits, ID_BITS_PER_STEP)):

@@ -101,7 +101,8 @@ def with_rarest_facet(searches: DataFrame, found: DataFrame) -> DataFrame:
 
 def matches(found: DataFrame, searches: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """Each pair of a search and a matching offer once, through the first value of its ``facet`` that they share."""
-    keyed = searches.selectExpr("*", f"{_facet_values('wanted.')}[facet] as keys").selectExpr("*", "explode(keys) as value")
+    keyed = searches.selectExpr("*", f"{_facet_values('wanted.')}[facet] as keys")
+    keyed = keyed.selectExpr("*", "explode(keys) as value")
     pairs = salted_join(_postings(found), keyed, ["facet", "value", *also_on], "inner", "id")
     for facet in FACET_COLUMNS:
         pairs = pairs.where(f"size(wanted.{facet}) = 0 or arrays_overlap(wanted.{facet}, {facet})")

@@ -2,8 +2,10 @@ with whole as (
     select coalesce(list(lower(label) order by length(label) desc, lower(label) desc), []) as labels
     from ref_lists where list_name = 'competence' and label like '%,%'
 ), shielded as (
-    select id, list_reduce(labels, lambda text, label: replace(text, ', ' || label || ',', ', ' || replace(label, ',', chr(0)) || ','),
-                           ', ' || lower(competences) || ',') as listed
+    select id, list_reduce(
+        labels, lambda text, label: replace(text, ', ' || label || ',', ', ' || replace(label, ',', chr(0)) || ','),
+        ', ' || lower(competences) || ','
+    ) as listed
     from offer_catalog, whole
 ), asked as (
     select distinct id as offer_id, replace(trim(piece, ' '), chr(0), ',') as skill

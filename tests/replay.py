@@ -48,7 +48,8 @@ def answered(tables: dict[str, list[dict]]) -> tuple[dict[int, dict], list[dict]
     for (_, number), request in sorted(requests.items()):
         verb, target, body = request["verb"], request["offer_id"], request["body"] or {}
         given = {field: value for field, value in body.items() if value is not None}
-        page, size = (default if request[name] is None else request[name] for name, default in (("page", 1), ("page_size", 10)))
+        page = 1 if request["page"] is None else request["page"]
+        size = 10 if request["page_size"] is None else request["page_size"]
         is_complete = given.keys() >= set(REQUIRED_FIELDS)
         validity = {"POST": is_complete, "PUT": is_complete, "PATCH": given, "SEARCH": page >= 1 and 1 <= size <= 100}
         if not validity.get(verb, verb in ("GET", "DELETE")):

@@ -18,9 +18,11 @@ def test_a_budget_is_split_over_a_codes_terms_and_then_capped(spark, tmp_path):
         {"arrival_id": number, "fetched_at": utc("2025-07-01"), "code_rome": code, "search_term": term}
         for number, (code, term) in enumerate(searches)
     ]
-    kept = records(collection_quota(spark, write_tables(tmp_path, feed_a=arrivals * 2)).where("max_results = 20"), "arrival_id")
+    folder = write_tables(tmp_path, feed_a=arrivals * 2)
+    kept = records(collection_quota(spark, folder).where("max_results = 20"), "arrival_id")
     assert [row["arrival_id"] for row in kept] == [*range(6), *range(8, 14), *range(16, 26)]
-    assert [(row["term_quota"], row["within_cap"]) for row in kept] == [(6, True)] * 13 + [(20, True)] * 7 + [(20, False)] * 2
+    assert [row["term_quota"] for row in kept] == [6] * 13 + [20] * 9
+    assert [row["within_cap"] for row in kept] == [True] * 20 + [False] * 2
 
 
 def test_a_crosstab_has_its_empty_cells(spark, tmp_path):
@@ -37,7 +39,7 @@ def test_a_crosstab_has_its_empty_cells(spark, tmp_path):
 def test_the_service_report_counts_last_arrivals_and_sums_rare_contracts(spark, tmp_path):
     offers = [
         {"arrival_id": n, "id": str(max(n, 1)), "type_contrat_libelle": contract, "lieu_travail": {"code_postal": code}}
-        for n, (contract, code) in enumerate(zip("ZAABCDEFGHIJ", ["01000"] * 4 + ["2A004"] * 7 + ["02100"], strict=True))
+        for n, (contract, code) in enumerate(zip("ZAABCDEFGHIJ", ["01000"] * 4 + ["2A004"] * 7 + ["02100"]))
     ]
     places = [{"id_lieu": 1, "code_postal": "01999", "departement": "Amont", "region": "Nord"}]
     rows = feed_b_report(spark, write_tables(tmp_path, feed_b=offers, dim_lieu=places)).collect()
@@ -52,10 +54,12 @@ def test_the_service_report_counts_last_arrivals_and_sums_rare_contracts(spark,
 
 def test_whiskers_stop_before_an_outlier(spark, tmp_path):
     offers = [
-        {"arrival_id": pay, "id": str(pay), "type_contrat_libelle": "CDI", "salaire": {"libelle": f"Annuel de {pay}.00 Euros"}}
+        {"arrival_id": pay, "id": str(pay), "type_contrat_libelle": "CDI"}
+        | {"salaire": {"libelle": f"Annuel de {pay}.00 Euros"}}
         for pay in (10, 20, 30, 40, 1000)
     ]
-    assert salary_boxplots(spark, write_tables(tmp_path, feed_b=offers)).collect() == [("CDI", 20, 30, 40, 10, 40, 5, 1)]
+    boxes = salary_boxplots(spark, write_tables(tmp_path, feed_b=offers))
+    assert boxes.collect() == [("CDI", 20, 30, 40, 10, 40, 5, 1)]
 
 
 def test_demand_features_of_a_short_series(spark, tmp_path):

@@ -79,8 +79,8 @@ def test_searches_for_a_term_that_every_offer_has(shuffling):
     offers = [{"id": n, "title": "Poste", "type_contrat": "CDD" if n % 100 == 0 else "CDI"} for n in range(1, 501)]
     asked = [({}, 50), ({"contrat": ["cdd"]}, 1), ({"contrat": ["cdd", "cd"]}, 2), ({"contrat": ["stage"]}, 1)]
     requests = [
-        {"request_id": number, "verb": "SEARCH", "criteria": {"terms": ["poste"], **facets}, "page": page, "page_size": 3}
-        for number, (facets, page) in enumerate(asked)
+        {"request_id": n, "verb": "SEARCH", "criteria": {"terms": ["poste"], **facets}, "page": page, "page_size": 3}
+        for n, (facets, page) in enumerate(asked)
     ]
     answers = answer_searches(frame(shuffling, "offer_catalog", offers), frame(shuffling, "api_requests", requests))
     assert [(row["total"], row["offer_ids"]) for row in records(answers, "request_id")] == [
@@ -94,7 +94,8 @@ def test_searches_for_a_term_that_every_offer_has(shuffling):
 def test_an_offer_in_a_dense_town_counts_once(spark, tmp_path):
     # 200 places lie in a row from 45° north, 111 metres apart; a tenth of a degree is 11.1 km.
     places = [{"id_lieu": n, "latitude": 45 + Decimal(n) / 1000, "longitude": Decimal(1)} for n in range(200)]
-    offers = [{"id": n, "latitude": north, "longitude": 1.0} for n, north in enumerate([44.95, 45.05, 45.05, 45.25, 46.0])]
+    latitudes = [44.95, 45.05, 45.05, 45.25, 46.0]
+    offers = [{"id": n, "latitude": north, "longitude": 1.0} for n, north in enumerate(latitudes)]
     wishes = [[0], [0, 1, 100], [0, 199], list(range(200)), []]
     candidates = [{"id_candidat": number, "id_lieu": wished} for number, wished in enumerate(wishes)]
     folder = write_tables(tmp_path, dim_lieu=places, offer_catalog=offers, raw_candidat=candidates)

@@ -96,7 +96,8 @@ def test_an_encoder_is_judged_from_its_stored_vectors(spark, trades_folder, tmp_
     rows = records(evaluate_text_matcher(spark, trades_folder, str(tmp_path), TfidfEncoder(40)), "kind", "owner_id")
     judged, offers = rows[:8], unit_rows(np.array([row["embedding"] for row in rows if row["kind"] == "offer"]))
     scores = unit_rows(np.array([row["embedding"] for row in judged])) @ offers.T
-    parts = {"best_similarity": scores.max(axis=1), "diversity": scores.std(axis=1), "coverage": (scores > 0.7).mean(axis=1)}
+    parts = {"best_similarity": scores.max(axis=1), "diversity": scores.std(axis=1)}
+    parts["coverage"] = (scores > 0.7).mean(axis=1)
     score = np.dot([0.4, 0.3, 0.2], list(parts.values())).mean()
     for name, values in {**parts, "best_offer_id": scores.round(6).argmax(axis=1), "score": [score] * 8}.items():
         assert [row[name] for row in judged] == pytest.approx(values)

@@ -74,7 +74,8 @@ def test_live_folders_stay_few_over_many_appends(table):
 
 def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_LIVE_FOLDERS", 2)
-    table = Table(spark, str(tmp_path)).replace(spark.range(9999).selectExpr("int(id) as id", "md5(string(id)) as name"))
+    large = spark.range(9999).selectExpr("int(id) as id", "md5(string(id)) as name")
+    table = Table(spark, str(tmp_path)).replace(large)
     table.upsert(batch(table, (1, "x")), ["id"], deleted=batch(table, (0, None)))
     table.upsert(batch(table, (1, "y")), ["id"]).upsert(batch(table, (2, "z")), ["id"])
     assert live_folders(table) == {"stored_version=1", "stored_version=6"}

@@ -72,7 +72,8 @@ def test_one_folder_takes_the_feeds_all_the_way_to_search(spark, tmp_path):
 def test_delivered_files_and_a_history_lead_through_a_refresh_and_a_change_to_answers(spark, odd_folder, tmp_path):
     lake, inbox = f"{tmp_path}/lake", f"{tmp_path}/inbox"
     lists = {f"dim_{name}": entries(load(spark, odd_folder, "ref_lists"), name) for name in LIST_NAMES}
-    others = {name: load(spark, odd_folder, name) for name in ("raw_candidat", "raw_softskill", "rome_tree", "dim_lieu")}
+    names = ("raw_candidat", "raw_softskill", "rome_tree", "dim_lieu")
+    others = {name: load(spark, odd_folder, name) for name in names}
     for name, rows in (lists | others).items():
         write_csv(rows, f"{inbox}/{name}.csv", null=NULL_TOKEN)
     load(spark, odd_folder, "dim_entreprise").write.parquet(f"{inbox}/dim_entreprise.parquet")
