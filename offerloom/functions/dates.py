@@ -24,6 +24,11 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
 
+def listed_days(days: Days) -> list[date]:
+    """One day or several, in order and each once."""
+    return [days] if isinstance(days, date) else sorted(set(days))
+
+
 def on_days(instant: str, days: Days | None) -> Column:
     """Whether a timestamp lies on the given UTC day or days; ``None`` stands for all days.
 
@@ -31,7 +36,7 @@ def on_days(instant: str, days: Days | None) -> Column:
     """
     if days is None:
         return F.lit(True)
-    days = [days] if isinstance(days, date) else sorted(set(days))
+    days = listed_days(days)
     if not days:
         return F.lit(False)
     within = (F.col(instant) >= midnight(days[0])) & (F.col(instant) < midnight(days[-1] + timedelta(1)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.analytics.runs import run_documents, run_statistics
-from offerloom.functions.dates import Days, on_days
+from offerloom.functions.dates import Days, listed_days, on_days
 from offerloom.ingest import feed_a, feed_b
 from offerloom.ingest.loading import append_lines, bronze_table
 from offerloom.ingest.normalize import OFFER_KEY, cleaned_offers, rejected, stacked_offers
@@ -73,14 +73,15 @@ def daily_warehouse_refresh(
     The first run also takes in the history of a delivered ``raw_offre``. Returns the fact.
     """
     warehouse = output_folder(spark, "warehouse", out_dir)
-    is_of_run = on_days("date_extraction", run_date)
-    ingested = daily_offer_ingest(spark, data_dir, warehouse, run_date).where(is_of_run)
+    ingested = daily_offer_ingest(spark, data_dir, warehouse, run_date)
+    if run_date is not None:
+        ingested = ingested.where(F.col("run_date").isin(listed_days(run_date)))
     whole_pay = {end: F.round(end).try_cast("bigint") for end in ("salary_min", "salary_max")}
     lines = ingested.withColumnRenamed("id", "id_local").withColumns(whole_pay)
 
     bronze = bronze_table(spark, warehouse, data_dir)
     if bronze.exists():
         lines = conformed(lines.withColumn("id_offre", F.lit(None)), schemas.RAW_OFFRE).drop("id_offre")
-        lines = lines.subtract(bronze.read().where(is_of_run).drop("id_offre"))
+        lines = lines.subtract(bronze.read().where(on_days("date_extraction", run_date)).drop("id_offre"))
     append_lines(bronze, lines)
     return current_fact(catch_up(warehouse, bronze, Dimensions.from_folder(spark, data_dir, bronze.read())))
