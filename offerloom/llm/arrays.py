@@ -112,8 +112,8 @@ def by_row(order: np.ndarray, values: np.ndarray) -> np.ndarray:
 def sorted_rotations(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     """The starts of a cyclic text's rotations, ordered by at least ``depth`` symbols.
 
-    Each round sorts by as many ranks of the last as fit into one integer. Also returns every
-    rotation's rank by its first symbols, for each number of them that a round began with.
+    Each sort is by as many ranks of the one before as fit into an integer. Also returns every
+    rotation's rank by its first symbols, for each number of them that a sort began with.
     """
     ranks, width = {1: symbols.astype(np.int32)}, 1
     while True:

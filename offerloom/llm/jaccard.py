@@ -134,14 +134,15 @@ def _links(pairs: DataFrame, segments: DataFrame, threshold: Fraction) -> DataFr
     partial = F.size(F.array_intersect("left", "right"))
     overlaps = salted_join(left, right, ["b", "fragment"], "inner", "a").groupBy("a", "b", "sizes")
     summed = overlaps.agg(F.sum(partial).alias("overlap"))
-    return summed.where(_suffices(F.col("overlap"), F.col("sizes"), threshold)).select("a", "b")
+    return summed.where(_suffices(F.col("overlap"), F.col("sizes"), threshold)).selectExpr(
+        "a", "b", "overlap / (sizes - overlap) as similarity"
+    )
 
 
-def _roots(segments: DataFrame, threshold: Fraction) -> DataFrame:
-    """The components of distinct sets.
+def _entries(segments: DataFrame, threshold: Fraction) -> DataFrame:
+    """The prefix entries that can lead to a link, each with its shingle's hub as ``other``.
 
-    First each set meets only the hub of its prefix shingles: the set in which that shingle comes
-    earliest. Then the sets that ended up apart from a hub meet all others that have the shingle.
+    The hub is the set in which the shingle comes earliest.
     """
     prefixes = _prefixes(segments, threshold)
     entry = F.struct((F.col("reach") / F.col("size")).alias("share"), "doc_id", "size", "reach")
@@ -149,7 +150,16 @@ def _roots(segments: DataFrame, threshold: Fraction) -> DataFrame:
         F.max(entry).alias("other"), F.min("size").alias("least_size"), F.count("*").alias("count")
     )
     listed = balanced_join(prefixes, staged(lists.where("count > 1")), ["shingle"], "count")
-    entries = staged(listed.where(_suffices(F.col("reach"), F.col("size") + F.col("least_size"), threshold)))
+    return staged(listed.where(_suffices(F.col("reach"), F.col("size") + F.col("least_size"), threshold)))
+
+
+def _roots(segments: DataFrame, threshold: Fraction) -> DataFrame:
+    """The components of distinct sets.
+
+    First each set meets only the hubs of its prefix shingles. Then, for each shingle, the sets that
+    ended up outside its largest component meet all those in other components.
+    """
+    entries = _entries(segments, threshold)
     roots = connected_components(_links(_candidates(entries, threshold), segments, threshold))
 
     placed = staged(
@@ -167,7 +177,28 @@ def _roots(segments: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = _candidates(salted_join(open_entries, outsiders, ["shingle"], "inner", "doc_id", once), threshold)
     if pairs.isEmpty():
         return roots
-    return connected_components(_links(pairs, segments, threshold).union(roots))
+    return connected_components(_links(pairs, segments, threshold).select("a", "b").union(roots))
+
+
+def _partitioned(docs: DataFrame, shingle_words: int, threshold: float) -> tuple[DataFrame, DataFrame, Fraction]:
+    """All documents' sets, the segments of the distinct ones that can have a partner, and the exact threshold."""
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
+    exact = Fraction(threshold).limit_denominator(10**6)
+    sets = staged(_sets(identified(docs.select(F.col("doc_id").cast("long"), "text")), shingle_words, exact))
+    distinct = staged(first_per_key(sets.where("fingerprint is not null"), ["fingerprint"], ["doc_id"]))
+    return sets, staged(_segments(distinct)), exact
+
+
+def _labelled(sets: DataFrame, roots: DataFrame | None = None) -> DataFrame:
+    """Each document's id and size with the smallest id that has the same set, or with that one's root."""
+    contenders = sets.where("fingerprint is not null")
+    labels = contenders.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("count"))
+    if roots is not None:
+        labels = labels.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) as node", "count")
+    grouped = balanced_join(contenders.drop("shingles"), staged(labels), ["fingerprint"], "count")
+    alone = sets.where("fingerprint is null").select("doc_id", "size", "doc_id")
+    return grouped.select("doc_id", "size", "node").union(alone)
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -181,15 +212,20 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     texts count whole. Ids are treated as in ``identified``, other columns are left out, and no rows
     give no rows.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10**6)
-    sets = staged(_sets(identified(docs.select(F.col("doc_id").cast("long"), "text")), shingle_words, exact))
-    contenders = sets.where("fingerprint is not null")
-    roots = _roots(staged(_segments(staged(first_per_key(contenders, ["fingerprint"], ["doc_id"])))), exact)
+    sets, segments, exact = _partitioned(docs, shingle_words, threshold)
+    return _labelled(sets, _roots(segments, exact)).toDF("doc_id", "n_shingles", "component_id")
 
-    classes = contenders.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("count"))
-    labels = classes.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) as id", "count")
-    grouped = balanced_join(contenders, staged(labels), ["fingerprint"], "count").select("doc_id", "size", "id")
-    alone = sets.where("fingerprint is null").select("doc_id", "size", "doc_id")
-    return grouped.union(alone).toDF("doc_id", "n_shingles", "component_id")
+
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and every document's ``representative``: the smallest id with its set.
+
+    A link has two representatives ``a`` and ``b``, the smaller first, and their ``similarity``. A
+    group of near copies has a link for nearly each two members, so prefer ``similar_groups`` where
+    the groups are enough. Sets and odd rows are treated as there.
+    """
+    sets, segments, exact = _partitioned(docs, shingle_words, threshold)
+    entries = _entries(segments, exact).select("shingle", "doc_id", "size", "reach")
+    others = entries.selectExpr("shingle", "struct(doc_id, size, reach) as other")
+    meetings = salted_join(entries, others, ["shingle"], "inner", "doc_id", F.expr("doc_id < other.doc_id"))
+    members = _labelled(sets).toDF("doc_id", "n_shingles", "representative")
+    return _links(_candidates(meetings, exact), segments, exact), members

@@ -8,16 +8,18 @@ import pytest
 
 from offerloom.llm import jaccard
 from offerloom.llm.components import connected_components
-from offerloom.llm.jaccard import similar_groups
+from offerloom.llm.jaccard import similar_groups, similar_pairs
 from offerloom.sources.inputs import small_frame
 from tests.llm.corpus import by_id, documents, odd_documents, odd_texts, prose
 
 
+def shingles(text: str | None, width: int) -> set[tuple]:
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+
+
 def brute_force(texts: dict, width: int, threshold: str) -> dict:
-    sets = {}
-    for key, text in texts.items():
-        words = (text or "").encode().lower().split()
-        sets[key] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+    sets = {key: shingles(text, width) for key, text in texts.items()}
     roots = {key: key for key in texts}
     for a, b in combinations(texts, 2):
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(threshold) * len(sets[a] | sets[b]):
@@ -48,6 +50,17 @@ def test_components_equal_brute_force(shuffling, width, threshold):
     assert 10 < len({row["component_id"] for row in found.values()}) < 150
 
 
+def test_links_and_representatives_equal_brute_force(spark):
+    texts = drifting_copies()
+    sets = {key: shingles(text, 5) for key, text in texts.items()}
+    first = {key: min(other for other in sets if sets[other] == sets[key]) for key in sets}
+    pairs = combinations(sorted(set(first.values())), 2)
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    links, members = similar_pairs(documents(spark, texts))
+    assert sorted(links.collect()) == [link for link in scored if link[2] >= 0.8]
+    assert dict(members.drop("n_shingles").collect()) == first
+
+
 def test_a_similarity_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(10)]
     texts = {1: " ".join(words), 2: " ".join(words[:9]), 3: " ".join(words[2:])}
