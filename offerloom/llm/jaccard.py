@@ -5,9 +5,10 @@ set falls apart into one segment per fragment. Two documents' overlap is counted
 by itself, and the partial overlaps are summed per pair.
 
 Lossless filters keep the pairs few. A document with too many shingles of its own has no partner.
-Equal sets take part once. Partners must share a shingle early enough in the order. And two
-documents that other links already connect need no comparing, so a large group of near copies
-costs as many comparisons as it has members.
+Equal sets take part once. Partners must share a shingle early enough in the order, and their bit
+sketches mustn't differ too much (Sandes and others, 2020). And two documents that other links
+already connect need no comparing, so a large group of near copies costs as many comparisons as it
+has members.
 """
 
 import hashlib
@@ -29,6 +30,9 @@ from offerloom.operators.ranking import first_per_key
 LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 BYTES_PER_WORD = 6
 FRAGMENT_HASH_BITS = 2
+SKETCH_WORDS = 16
+ENTRIES_PER_BLOCK = 512
+SETS = "doc_id long, size long, fingerprint binary, sketch array<long>, shingles array<long>"
 POSTING = np.dtype([("key", "u8"), ("doc_id", "i8"), ("shared", "?")])
 SENT_POSTING = np.dtype([("key", "u4"), ("doc_id", "i8"), ("shared", "?")])
 TALLY = np.dtype([("doc_id", "i8"), ("count", "i4")])
@@ -72,8 +76,14 @@ def _shared_counts(docs: DataFrame, width: int) -> DataFrame:
     return sums.groupBy("doc_id").agg(F.sum("count").alias("n_shared"))
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as their sketches do in bits."""
+    bits = 64 * SKETCH_WORDS
+    return np.packbits(np.bincount(shingles % bits, minlength=bits) & 1).view(np.int64)
+
+
 def _sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Every document's ``size``; with its ``shingles`` and their ``fingerprint`` if it can have a partner."""
+    """Every document's ``size``; with ``shingles``, ``fingerprint`` and ``sketch`` if it can have a partner."""
 
     def described(batches: Batches) -> Batches:
         for batch in text_chunks(batches):
@@ -82,11 +92,13 @@ def _sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             contends = (sizes > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
             sets = [it.view(np.int64) if wanted else None for it, wanted in zip(sets, contends, strict=True)]
             fingerprints = [None if it is None else hashlib.blake2b(it, digest_size=16).digest() for it in sets]
-            contents = pa.array(fingerprints, pa.binary()), pa.array(sets, pa.list_(pa.int64()))
-            yield pa.record_batch([batch["doc_id"], sizes, *contents], ["doc_id", "size", "fingerprint", "shingles"])
+            sketches = [None if it is None else _sketch(it) for it in sets]
+            lists = (pa.array(arrays, pa.list_(pa.int64())) for arrays in (sketches, sets))
+            columns = [batch["doc_id"], sizes, pa.array(fingerprints, pa.binary()), *lists]
+            yield pa.record_batch(columns, ["doc_id", "size", "fingerprint", "sketch", "shingles"])
 
     counted = docs.join(staged(_shared_counts(docs, width)), "doc_id", "left")
-    return map_batches(counted, described, "doc_id long, size long, fingerprint binary, shingles array<long>")
+    return map_batches(counted, described, SETS)
 
 
 def _segments(sets: DataFrame) -> DataFrame:
@@ -119,6 +131,21 @@ def _prefixes(segments: DataFrame, threshold: Fraction) -> DataFrame:
     return entries.selectExpr("shingle", "doc_id", "size", "remaining - place as reach")
 
 
+def _meetings(entries: DataFrame, sets: DataFrame, visiting: str, once: str) -> DataFrame:
+    """Each entry with every ``visiting`` one of its shingle as ``other``, and the ``reach`` that sketches allow.
+
+    A shingle's ``count`` entries are cut into blocks, and the visitors are sent to each. ``once``
+    picks one of a pair's two orders.
+    """
+    blocks = f"(count div {ENTRIES_PER_BLOCK} + 1)"
+    sketched = entries.join(sets.where("fingerprint is not null").select("doc_id", "sketch"), "doc_id")
+    visitors = sketched.where(visiting).selectExpr("shingle", "count", "struct(*) as other")
+    visits = visitors.selectExpr("shingle", "other", f"explode(sequence(0L, {blocks} - 1)) as block")
+    met = sketched.selectExpr("*", f"pmod(xxhash64(doc_id), {blocks}) as block").join(visits, ["shingle", "block"])
+    differing = " + ".join(f"bit_count(get(sketch, {at}) ^ get(other.sketch, {at}))" for at in range(SKETCH_WORDS))
+    return met.where(once).withColumn("reach", F.expr(f"least(reach, (size + other.size - ({differing})) div 2)"))
+
+
 def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of prefix entries with an ``other`` one whose reach is enough for a link."""
     sizes = F.col("size") + F.col("other.size")
@@ -153,7 +180,7 @@ def _entries(segments: DataFrame, threshold: Fraction) -> DataFrame:
     return staged(listed.where(_suffices(F.col("reach"), F.col("size") + F.col("least_size"), threshold)))
 
 
-def _roots(segments: DataFrame, threshold: Fraction) -> DataFrame:
+def _roots(sets: DataFrame, segments: DataFrame, threshold: Fraction) -> DataFrame:
     """The components of distinct sets.
 
     First each set meets only the hubs of its prefix shingles. Then, for each shingle, the sets that
@@ -171,10 +198,8 @@ def _roots(segments: DataFrame, threshold: Fraction) -> DataFrame:
     divided = parts.agg(F.max(F.struct("count", "part")).alias("main"), F.sum("count").alias("count"))
     divided = staged(divided.where("main.count < count"))
     open_entries = staged(balanced_join(placed, divided, ["shingle"], "count"))
-    outsiders = open_entries.where("part != main.part")
-    outsiders = outsiders.selectExpr("shingle", "struct(doc_id, size, reach, part) as other")
-    once = F.expr("part = main.part or part < other.part")
-    pairs = _candidates(salted_join(open_entries, outsiders, ["shingle"], "inner", "doc_id", once), threshold)
+    meetings = _meetings(open_entries, sets, "part != main.part", "part = main.part or part < other.part")
+    pairs = _candidates(meetings, threshold)
     if pairs.isEmpty():
         return roots
     return connected_components(_links(pairs, segments, threshold).select("a", "b").union(roots))
@@ -213,7 +238,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     give no rows.
     """
     sets, segments, exact = _partitioned(docs, shingle_words, threshold)
-    return _labelled(sets, _roots(segments, exact)).toDF("doc_id", "n_shingles", "component_id")
+    return _labelled(sets, _roots(sets, segments, exact)).toDF("doc_id", "n_shingles", "component_id")
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
@@ -224,8 +249,6 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
     the groups are enough. Sets and odd rows are treated as there.
     """
     sets, segments, exact = _partitioned(docs, shingle_words, threshold)
-    entries = _entries(segments, exact).select("shingle", "doc_id", "size", "reach")
-    others = entries.selectExpr("shingle", "struct(doc_id, size, reach) as other")
-    meetings = salted_join(entries, others, ["shingle"], "inner", "doc_id", F.expr("doc_id < other.doc_id"))
+    meetings = _meetings(_entries(segments, exact).drop("other"), sets, "true", "doc_id < other.doc_id")
     members = _labelled(sets).toDF("doc_id", "n_shingles", "representative")
     return _links(_candidates(meetings, exact), segments, exact), members
