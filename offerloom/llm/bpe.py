@@ -6,13 +6,13 @@ name are left out. No rows give no rows.
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import closing
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +22,19 @@ from offerloom.llm.vocabulary import read_ranks
 
 EDITABLE = "doc_id long, text string, ids array<int>, last_tokens array<int>"
 
+type Step = Callable[[PrefixEncoder, pa.RecordBatch], pa.RecordBatch]
 
-def _vocabulary(rows: DataFrame, ranks_path: str | None) -> Broadcast:
+
+def _with_encoder(rows: DataFrame, ranks_path: str | None, step: Step, schema: str) -> DataFrame:
+    """Apply a step to every batch, with one encoder per task."""
     ranks = read_ranks(ranks_path)
-    return rows.sparkSession.sparkContext.broadcast((ranks, token_halves(ranks)))
+    vocabulary = rows.sparkSession.sparkContext.broadcast((ranks, token_halves(ranks)))
+
+    def run(batches: Batches) -> Batches:
+        with closing(PrefixEncoder(*vocabulary.value)) as encoder:
+            yield from (step(encoder, batch) for batch in batches)
+
+    return map_batches(rows, run, schema)
 
 
 def _texts(docs: DataFrame, *more: str) -> DataFrame:
@@ -50,28 +59,21 @@ def _editable(doc_ids: pa.Array, encoder: PrefixEncoder, states: Sequence[tuple[
 
 def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Each document's token ``ids``. The names of special tokens are ordinary text."""
-    vocabulary = _vocabulary(docs, ranks_path)
 
-    def encoded(batches: Batches) -> Batches:
-        encoder = PrefixEncoder(*vocabulary.value)
-        for batch in batches:
-            ids = _id_lists([encoder.encode(text) for text in batch["text"].to_pylist()])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+    def encoded(encoder: PrefixEncoder, batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = _id_lists([encoder.encode(text) for text in batch["text"].to_pylist()])
+        return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    return map_batches(_texts(docs), encoded, "doc_id long, ids array<int>")
+    return _with_encoder(_texts(docs), ranks_path, encoded, "doc_id long, ids array<int>")
 
 
 def encode_for_editing(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Like ``encode``, with the ``text`` and its prefix table ``last_tokens``, which ``apply_edits`` needs."""
-    vocabulary = _vocabulary(docs, ranks_path)
 
-    def encoded(batches: Batches) -> Batches:
-        encoder = PrefixEncoder(*vocabulary.value)
-        for batch in batches:
-            states = [(text, encoder.table(text)) for text in batch["text"].to_pylist()]
-            yield _editable(batch["doc_id"], encoder, states)
+    def encoded(encoder: PrefixEncoder, batch: pa.RecordBatch) -> pa.RecordBatch:
+        return _editable(batch["doc_id"], encoder, [(text, encoder.table(text)) for text in batch["text"].to_pylist()])
 
-    return map_batches(_texts(docs), encoded, EDITABLE)
+    return _with_encoder(_texts(docs), ranks_path, encoded, EDITABLE)
 
 
 def apply_edits(edits: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -81,7 +83,6 @@ def apply_edits(edits: DataFrame, ranks_path: str | None = None) -> DataFrame:
     within the text. A null ``start`` appends, a null ``end`` removes nothing, and a null ``insert``
     adds nothing.
     """
-    vocabulary = _vocabulary(edits, ranks_path)
     start = F.greatest(F.least("start", F.length("text")), F.lit(0))
     rows = _texts(edits, "last_tokens", "start", "end", "insert").withColumns(
         {
@@ -91,14 +92,12 @@ def apply_edits(edits: DataFrame, ranks_path: str | None = None) -> DataFrame:
         }
     )
 
-    def edited(batches: Batches) -> Batches:
-        encoder = PrefixEncoder(*vocabulary.value)
-        for batch in batches:
-            changes = zip(*(column.to_pylist() for column in batch.columns[1:]), strict=True)
-            states = [encoder.edit(text, table or encoder.table(text), *change) for text, table, *change in changes]
-            yield _editable(batch["doc_id"], encoder, states)
+    def edited(encoder: PrefixEncoder, batch: pa.RecordBatch) -> pa.RecordBatch:
+        changes = zip(*(column.to_pylist() for column in batch.columns[1:]), strict=True)
+        states = [encoder.edit(text, table or encoder.table(text), *change) for text, table, *change in changes]
+        return _editable(batch["doc_id"], encoder, states)
 
-    return map_batches(rows, edited, EDITABLE)
+    return _with_encoder(rows, ranks_path, edited, EDITABLE)
 
 
 def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ valid whatever is appended.
 import sys
 from array import array
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import regex
 
@@ -16,6 +17,8 @@ from offerloom.llm.vocabulary import SPLIT_PATTERN
 
 MEMO_ENTRIES = 300_000
 MEMO_PIECE_BYTES = 64
+MEMO_TAIL_BYTES = 5
+ID_BYTES = 4
 # No piece reaches across the place between a character that isn't white space and a space.
 PIECE_BORDER = r"(?<=\S) "
 
@@ -72,52 +75,60 @@ class _Memo(dict):
 
 
 class PrefixEncoder:
-    """The encoder of one task. Short pieces share one table of prefixes, filled as they need it."""
+    """The encoder of one task.
+
+    Short pieces share one table of prefixes, which is filled only where a piece needs it. An entry
+    holds the prefix's packed ids, and so ends with its last token. A long piece has a table of its own.
+    """
 
     def __init__(self, ranks: dict[bytes, int], halves: Halves):
         self._ranks, self._halves = ranks, halves
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._endings = dict.fromkeys(token[cut:] for token in ranks for cut in range(1, len(token)))
-        self._endings |= {token: token for token in ranks}
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
-        self._last_of = _Memo(lambda prefix: self._last_token(prefix, len(prefix), None))
+        self._endings |= {token: (len(token), array("i", [rank]).tobytes()) for token, rank in ranks.items()}
+        self._pieces = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
+        self._can_follow = _Memo(lambda pair: _stay_apart(ranks, halves, *map(self._tokens.get, array("i", pair))))
+        # A tail that ends no token tells all the tokens that can end a text.
+        self._by_tail = _Memo(lambda tail: None if tail in self._endings else self._ending_tokens(tail, len(tail)))
+        self._by_prefix = _Memo(self._prefix_ids)
         self._ids_of = _Memo(self._piece_ids)
 
-    def _last_token(self, piece: bytes, end: int, table: Sequence[int] | None) -> bytes:
-        """The last token of ``piece[:end]``, given those of shorter prefixes in its own or the shared table."""
-        candidates, endings = [], self._endings
+    def _ending_tokens(self, piece: bytes, end: int) -> tuple[tuple[int, bytes], ...]:
+        """The length and packed id of each token that ends ``piece[:end]``, the longest first."""
+        found = []
         for start in range(end - 1, -1, -1):
-            token = endings.get(piece[start:end], False)
+            token = self._endings.get(piece[start:end], False)
             if token:
-                candidates.append(token)
+                found.append(token)
             elif token is False:
                 break
-        # Exactly one candidate is valid, so the single byte needs no test once the others have failed.
-        for token in candidates[:0:-1]:
-            start = end - len(token)
-            if not start:
-                return token
-            before = self._last_of[piece[:start]] if table is None else self._tokens[table[start - 1]]
-            if _stay_apart(self._ranks, self._halves, before, token):
+        return tuple(reversed(found))
+
+    def _prefix_ids(self, prefix: bytes) -> bytes:
+        for length, token in self._by_tail[prefix[-MEMO_TAIL_BYTES:]] or self._ending_tokens(prefix, len(prefix)):
+            if length == len(prefix):
                 return token
-        return candidates[0]
+            before = self._by_prefix[prefix[:-length]]
+            if self._can_follow[before[-ID_BYTES:] + token]:
+                return before + token
+        raise AssertionError("every prefix has a valid last token")
 
-    def _piece_table(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
-        table = list(known)
+    def _piece_table(self, piece: bytes, known: Sequence[int] = ()) -> array:
+        table = array("i", known)
         for end in range(len(table) + 1, len(piece) + 1):
-            table.append(self._ranks[self._last_token(piece, end, table)])
+            for length, token in self._ending_tokens(piece, end):
+                if length == end or self._can_follow[table[end - length - 1 : end - length].tobytes() + token]:
+                    table.frombytes(token)
+                    break
         return table
 
     def _piece_ids(self, text: str) -> bytes:
-        piece, ids = text.encode(), array("i")
-        if len(piece) > MEMO_PIECE_BYTES:
-            return self.ids_from(self._piece_table(piece))
-        while piece:
-            token = self._last_of[piece]
-            ids.append(self._ranks[token])
-            piece = piece[: -len(token)]
-        ids.reverse()
-        return ids.tobytes()
+        piece = text.encode()
+        return self._prefix_ids(piece) if len(piece) <= MEMO_PIECE_BYTES else self.ids_from(self._piece_table(piece))
+
+    def close(self) -> None:
+        """Free the tables at once. They refer back to the encoder, so they would outlast its task."""
+        vars(self).clear()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed as 32-bit integers."""
