@@ -12,9 +12,10 @@ An index per shard can then find every repeat, though no shard is compared with
 Hashes only choose where text goes. What repeats is decided on the text itself.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -185,17 +186,25 @@ def with_repeat_marks(docs: DataFrame, method: RepeatSearch, window: int) -> Dat
     return docs.join(staged(reduce(DataFrame.union, marks, found).groupBy("doc_id").agg(listed)), "doc_id", "left")
 
 
-def covered_runs(marks: list[dict] | None, window: int) -> list[tuple[int, int]]:
-    """The maximal runs of symbols that one document's repeated windows cover."""
-    if not marks:
-        return []
-    repeated = np.zeros(marks[-1]["end"], bool)
-    for start, end, source in map(dict.values, marks):
-        repeated[start:end] = source is None or repeated[source : source + end - start]
-    runs = []
-    for start, end in zip(*(edges.tolist() for edges in true_runs(repeated)), strict=True):
-        runs.append((runs.pop()[0] if runs and start <= runs[-1][1] else start, end + window - 1))
-    return runs
+def _with_echoes(starts: np.ndarray, ends: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of repeated windows in one document, once the marks with a source have been resolved."""
+    repeated = np.zeros(ends[-1], bool)
+    for start, end, source in zip(starts.tolist(), ends.tolist(), sources.tolist(), strict=True):
+        repeated[start:end] = source < 0 or repeated[source : source + end - start]
+    return true_runs(repeated)
+
+
+def covered_runs(marks: pa.ListArray, window: int) -> Iterator[list[tuple[int, int]]]:
+    """For each document's marks, the maximal runs of symbols that its repeated windows cover."""
+    fields = np.stack([field.fill_null(-1).to_numpy() for field in marks.values.flatten()])
+    for first, last in pairwise(marks.offsets.to_pylist()):
+        starts, ends, sources = fields[:, first:last]
+        if first < last and sources.max() >= 0:
+            starts, ends = _with_echoes(starts, ends, sources)
+        if len(starts) > 1:
+            apart = np.concatenate([[True], starts[1:] >= ends[:-1] + window, [True]])
+            starts, ends = starts[apart[:-1]], ends[apart[1:]]
+        yield [(start, end + window - 1) for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
 def outside(runs: list[tuple[int, int]]) -> list[slice]:

@@ -49,7 +49,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def shortened(batches: Batches) -> Batches:
         for batch in batches:
-            removed = [covered_runs(marks, window) for marks in batch["marks"].to_pylist()]
+            removed = list(covered_runs(batch["marks"], window))
             texts, counts = [], []
             for text, runs in zip(batch["text"].cast(pa.binary()).to_pylist(), removed, strict=True):
                 words = (text or b"").split()

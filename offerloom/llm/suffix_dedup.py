@@ -24,6 +24,11 @@ STRIDE_GROWTH = 5
 RESULT = "doc_id long, kept binary, n_bytes long, removed array<struct<start: long, end: long>>"
 
 
+def _gathered(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    # The rows are a permutation, and this mode spares NumPy the checks that would double its time.
+    return values.take(rows, mode="wrap")
+
+
 def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the stacked transforms in merged order, and each one's common prefix with the one before.
 
@@ -40,13 +45,14 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.n
     interleave, blocks, refined = rows, np.zeros(len(rows), np.int32), 0
     while refined < depth:
         stride = max(width for width in strides if width <= depth - refined)
-        stepped = preceding[stride].take(interleave)
-        symbols = strides[stride][0].take(stepped)
+        stepped = _gathered(preceding[stride], interleave)
+        symbols = _gathered(strides[stride][0], stepped)
         dealt = np.argsort(symbols, kind="stable")
-        is_border = run_starts(symbols.take(dealt)) | run_starts(blocks.take(dealt))
-        interleave, blocks, refined = stepped.take(dealt), np.cumsum(is_border, dtype=np.int32), refined + stride
+        is_border = run_starts(_gathered(symbols, dealt)) | run_starts(_gathered(blocks, dealt))
+        interleave, blocks = _gathered(stepped, dealt), np.cumsum(is_border, dtype=np.int32)
+        refined += stride
         if refined == STRIDE_GROWTH * max(strides):
-            following = reduce(np.take, [following] * STRIDE_GROWTH)
+            following = reduce(_gathered, [following] * STRIDE_GROWTH)
             strides[refined] = by_row(interleave, blocks.astype(np.min_scalar_type(blocks[-1]))), following
             preceding[refined] = by_row(following, rows)
 
@@ -100,7 +106,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
 
     def shortened(batches: Batches) -> Batches:
         for batch in batches:
-            removed = [covered_runs(marks, window) for marks in batch["marks"].to_pylist()]
+            removed = list(covered_runs(batch["marks"], window))
             texts = batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()
             kept = [b"".join(text[part] for part in outside(runs)) for text, runs in zip(texts, removed, strict=True)]
             columns = [batch["doc_id"], pa.array(kept), pa.array(map(len, texts)), pa.array(removed, SPANS)]
