@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offerloom.operators.joins import fits_broadcast
 from offerloom.operators.ranking import first_per_key
+from offerloom.session import measured
 from offerloom.sources.outputs import VERSION, Output
 
 MAX_LIVE_FOLDERS = 16
@@ -110,10 +112,17 @@ class Table:
         return self._write(rows, state, progress)._compacted()
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> "Table":
-        """Add the rows whose key is not stored yet, so that repeating the call adds nothing."""
-        if self.exists():
-            rows = rows.join(self.read().select(*key), list(key), "left_anti").select(*rows.columns)
-        return self.append(rows)
+        """Add the rows whose key is not stored yet, so that repeating the call adds nothing.
+
+        Keys within the broadcast threshold filter the table where it lies, so a small batch doesn't shuffle it.
+        """
+        if not self.exists():
+            return self.append(rows)
+        rows, key = measured(rows), list(key)
+        stored, arriving = self.read().select(*key), rows.select(*key)
+        if fits_broadcast(arriving):
+            stored = stored.join(arriving, key, "left_semi")
+        return self.append(rows.join(stored, key, "left_anti").select(*rows.columns))
 
     def upsert(
         self,

@@ -1,5 +1,6 @@
 """Stored tables, exports and files."""
 
+import re
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -82,6 +83,19 @@ def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, monkeypatch)
     assert content(table)[:2] == [(1, "y"), (2, "z")]
 
 
+@pytest.mark.parametrize(("threshold", "is_filtered_in_place"), [("20k", True), ("-1", False)])
+def test_only_a_small_batch_filters_the_table_in_place(spark, tmp_path, capsys, threshold, is_filtered_in_place):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    large = session.range(50_000).selectExpr("int(id) as id", "md5(string(id)) as name")
+    table = Table(session, str(tmp_path)).replace(large)
+    table.append = lambda rows: rows
+    added = table.append_new(batch(table, (7, "stored"), (-1, "new")), ["id"])
+    added.explain()
+    assert bool(re.search("BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)) == is_filtered_in_place
+    assert added.collect() == [(-1, "new")]
+
+
 def test_passing_stages_are_removed_and_others_stay(spark):
     lasting = measured(spark.range(3))
     with passing_stages(spark):
