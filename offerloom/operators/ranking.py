@@ -22,7 +22,8 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Order, k: int) -> Da
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """One whole row per key: the first in ``order``. A hot key sends one row per task."""
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_turn", position).where("_turn = 1").drop("_turn")
+    turn = "_turn".ljust(max(map(len, rows.columns)) + 1, "_")
+    return rows.withColumn(turn, position).where(F.col(turn) == 1).drop(turn)
 
 
 def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
