@@ -1,10 +1,11 @@
 """The corpus tables, and the DataFrame steps that the operators have in common."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offerloom.operators.ranking import first_per_key
 from offerloom.session import measured
@@ -49,6 +50,11 @@ def other_columns(rows: DataFrame, own: Iterable[str]) -> Column:
     return F.struct(*names).alias("other")
 
 
+def passing_on(rows: DataFrame, results: Mapping[str, str]) -> StructType:
+    """The schema of a task that returns the struct ``other`` of its rows, and ``results`` of the given types."""
+    return rows.select("other", *(F.lit(None).cast(kind).alias(name) for name, kind in results.items())).schema
+
+
 def staged(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` into the shared folder, and let Spark free the shuffle files that it took."""
     settings = frame.sparkSession.conf
@@ -60,7 +66,7 @@ def staged(frame: DataFrame) -> DataFrame:
         settings.set(FREE_SHUFFLES, before)
 
 
-def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for rows that hold whole texts.
 
     Spark's default batch size is meant for narrow rows, so a session that names none gets 2 MB.

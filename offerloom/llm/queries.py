@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from offerloom.llm import bpe
 from offerloom.llm.decontamination import contamination
 from offerloom.llm.frames import read_table
+from offerloom.llm.infilling import fill_in_middle, restored
 from offerloom.llm.jaccard import similar_groups
+from offerloom.llm.mixing import measure_documents, mixing_plan, weights_in_turn
+from offerloom.llm.periodic_runs import collapse_runs
 from offerloom.llm.quality import MEASURES, VERDICTS, apply_quality_rules
 from offerloom.llm.secret_scan import BASE_RULES, find_secrets
 from offerloom.llm.substring_dedup import remove_repeated_words
@@ -15,6 +18,7 @@ from offerloom.llm.token_counts import length_histogram, length_quantiles, token
 from offerloom.llm.url_filter import UrlRule, filter_urls
 
 REPORTED_QUANTILES = (0, 0.01, 0.05, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99, 0.999, 1)
+SOURCE_WEIGHTS = (3, 1, 2)
 URL_RULES = (
     UrlRule("block", "net"),
     UrlRule("allow", "example.net", "/en/"),
@@ -95,3 +99,35 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group among those that share nine tenths of their three-word shingles."""
     return similar_groups(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
+def infilling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut between lines for infilling, with digests of the result and of its reversal."""
+    return fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs and the strongest one, with digests of all and of the words kept."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    return collapse_runs(docs.select("doc_id", "text")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document gives to a mix of 150% of the corpus, in at most two epochs of any source."""
+    measures = measure_documents(read_table(spark, data_dir, "documents"))
+    return mixing_plan(measures, weights_in_turn(measures, SOURCE_WEIGHTS), volume=1.5, max_epochs=2)

@@ -11,7 +11,8 @@ from offerloom.sources.inputs import small_frame
 
 # Names that the operators use for their own results or working columns.
 CLASHING = """n_words kept secrets ids host other key count size offset marks id block lost numbers rule payload
-    n_tokens n_shared component_id contaminated start end _turn _salt""".split()
+    n_tokens n_shared component_id contaminated start end _turn _salt form runs first_cut draw group epoch
+    _slice""".split()
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> list[str]:

@@ -36,7 +36,9 @@ def digest(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
-@pytest.mark.parametrize("name", ["quality_report", "repeated_words_report", "near_duplicate_groups"])
+@pytest.mark.parametrize(
+    "name", ["quality_report", "repeated_words_report", "near_duplicate_groups", "infilling_report"]
+)
 def test_report_equals_its_definition(spark, sample, name):
     with duckdb.connect() as database:
         database.sql(f"create view documents as from '{sample}/documents.parquet'")
