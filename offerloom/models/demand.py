@@ -1,22 +1,21 @@
 """Random forests that forecast the daily offers per job code."""
 
-import math
 import random
 from collections.abc import Sequence
-from dataclasses import asdict, astuple
-from functools import partial
+from dataclasses import asdict
 from itertools import product
 
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.analytics.demand import LAGS, SERIES, SPANS, daily_demand, earlier_mean
 from offerloom.models.split import SEED, fold_of
 from offerloom.models.tracking import last_model_path, record_run
-from offerloom.operators.forests import MAX_TREE_ROWS, NO_FOLD, Forest, GrownForest
+from offerloom.operators.forests import Forest, grown, laid_out, tuned, with_predictions
 from offerloom.operators.statistics import error_metrics
 from offerloom.registry import job
-from offerloom.session import checkpointed, concurrently, output_folder
+from offerloom.session import checkpointed, output_folder
 from offerloom.sources.inputs import load, small_frame
 
 POINT = ["code_rome", "day"]
@@ -44,31 +43,6 @@ def forecast_points(offers: DataFrame, folds: int = 1) -> DataFrame:
     return checkpointed(points.withColumns({"split": split, "fold": fold_of(POINT, folds)}))
 
 
-def with_forecast(points: DataFrame, model: GrownForest) -> DataFrame:
-    """Add ``predicted`` to points with features."""
-    return points.join(model.predict(points.withColumn("fold", F.lit(NO_FOLD))), "id")
-
-
-def cross_validate(train: DataFrame, forests: Sequence[Forest], max_tree_rows: int) -> list[dict]:
-    """The settings of forests with one ``min_leaf``, with their ``mse``, ``mean_r2`` and ``std_r2`` on held-out folds.
-
-    One forest is grown per fold, large and deep enough to hold all the others.
-    """
-    folds, scores = sorted(fold for (fold,) in train.select("fold").distinct().collect()), {}
-    if not folds:
-        raise ValueError("there is no demand to learn from")
-    if len(folds) > 1:
-        largest = Forest(*map(max, zip(*map(astuple, forests), strict=True)))
-        held_out = GrownForest.grow(train, largest, SEED, folds, max_tree_rows).predict(train, forests)
-        errors = error_metrics(held_out.join(train, "id"), "demand", "predicted", ["variant", "fold"])
-        r2 = "coalesce(r2, double(rmse < 1e-6))"
-        means = {"mse": "avg(rmse * rmse)", "mean_r2": f"avg({r2})", "std_r2": f"stddev_pop({r2})"}
-        summary = F.struct(*(F.round(F.expr(sql), 9).alias(name) for name, sql in means.items()))
-        scores = {variant: row.asDict() for variant, row in errors.groupBy("variant").agg(summary).collect()}
-    unknown = dict.fromkeys(["mse", "mean_r2", "std_r2"])
-    return [asdict(forest) | scores.get(variant, unknown) for variant, forest in enumerate(forests)]
-
-
 @job
 def demand_forecast(
     spark: SparkSession,
@@ -76,27 +50,28 @@ def demand_forecast(
     out_dir: str | None = None,
     trees: Sequence[int] = (100, 200),
     depths: Sequence[int] = (10, 15, 20),
+    min_leaves: Sequence[int] = (5,),
     folds: int = 3,
-    max_tree_rows: int = MAX_TREE_ROWS,
 ) -> DataFrame:
     """Predict each job code's daily offers with a forest tuned by cross-validation, and save the model.
 
-    A point is a code's day. One tree learns from at most ``max_tree_rows`` of them.
+    A point is a code's day. Every combination of ``trees``, ``depths`` and ``min_leaves``, the fewest
+    points in a leaf, is tried, and the one with the lowest mean squared error learns from all train points.
     """
     points = forecast_points(load(spark, data_dir, "raw_offre"), folds)
-    train, forests = points.where("split = 'train'"), [Forest(*settings) for settings in product(trees, depths)]
-    tried = cross_validate(train, forests, max_tree_rows)
-    best = min(range(len(forests)), key=lambda index: tried[index]["mse"] or 0)
-    model = GrownForest.grow(train, forests[best], SEED, max_rows=max_tree_rows)
+    train = laid_out(points.where("split = 'train'"))
+    forests = [Forest(*settings) for settings in product(trees, depths, min_leaves)]
+    tuning = tuned(train, forests, "mse", SEED)
+    tried = [asdict(forest) | {"mse": mse} for forest, mse in zip(forests, tuning.means, strict=True)]
 
     # A mean of leaves can leave the range of the labels by a rounding error.
     lowest, highest = train.selectExpr("min(demand)", "max(demand)").first()
     within_range = f"least(greatest(predicted, {lowest}), {highest}) predicted"
-    predictions = checkpointed(with_forecast(points, model).selectExpr(*POINT, "demand", "split", within_range))
-    metrics = [row.asDict() for row in error_metrics(predictions, "demand", "predicted", ["split"]).collect()]
-    path = f"{output_folder(spark, 'models', out_dir)}/demand_forecast"
-    record_run(spark, path, model, chosen=tried[best], tried=tried, metrics=metrics, features=list(FEATURES))
-    return predictions
+    forecast = checkpointed(with_predictions(points, tuning.model).selectExpr(*POINT, "demand", "split", within_range))
+    metrics = [row.asDict() for row in error_metrics(forecast, "demand", "predicted", ["split"]).collect()]
+    facts = {"chosen": tried[tuning.best], "tried": tried, "metrics": metrics, "features": list(FEATURES)}
+    record_run(spark, f"{output_folder(spark, 'models', out_dir)}/demand_forecast", tuning.model, **facts)
+    return forecast
 
 
 @job
@@ -108,50 +83,40 @@ def next_day_demand(spark: SparkSession, data_dir: str, out_dir: str | None = No
     folder = output_folder(spark, "models", out_dir)
     if retrain:
         demand_forecast(spark, data_dir, folder)
-    model = GrownForest.load(spark, last_model_path(spark, f"{folder}/demand_forecast"))
+    model = RandomForestRegressionModel.load(last_model_path(spark, f"{folder}/demand_forecast"))
     known = checkpointed(daily_demand(load(spark, data_dir, "raw_offre")))
     next_day = known.agg(F.date_add(F.max("day"), 1)).scalar()
     unknown = known.select("code_rome").distinct().withColumn("day", next_day)
     points = with_features(known.unionByName(unknown, allowMissingColumns=True))
-    return with_forecast(checkpointed(points.where("demand is null")), model).select(*POINT, "predicted")
+    return with_predictions(points.where("demand is null"), model).select(*POINT, "predicted")
 
 
 @job
 def demand_random_search(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    trials: int = 5,
-    folds: int = 5,
-    max_tree_rows: int = MAX_TREE_ROWS,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = 5, folds: int = 5
 ) -> DataFrame:
-    """Cross-validate random settings of the demand forest, then refit and save the best."""
-    train = forecast_points(load(spark, data_dir, "raw_offre"), folds).where("split = 'train'")
+    """Cross-validate random settings of the demand forest, then refit the best on all train points and save it."""
+    train = laid_out(forecast_points(load(spark, data_dir, "raw_offre"), folds).where("split = 'train'"))
     draws = random.Random(SEED)
     forests = [Forest(draws.randint(50, 199), draws.randint(5, 19), draws.randint(1, 3)) for _ in range(trials)]
-    validations = [partial(cross_validate, train, [forest], max_tree_rows) for forest in forests]
-    tried = [scores for (scores,) in concurrently(spark, validations)]
-    best = max(range(trials), key=lambda index: tried[index]["mean_r2"] or 0)
-    model = GrownForest.grow(train, forests[best], SEED, max_rows=max_tree_rows)
-    path = f"{output_folder(spark, 'models', out_dir)}/demand_random_search"
-    record_run(spark, path, model, chosen=tried[best], tried=tried)
-    rows = [
-        (index + 1, *astuple(forests[index]), scores["mean_r2"], scores["std_r2"], index == best)
-        for index, scores in enumerate(tried)
+    tuning = tuned(train, forests, "r2", SEED)
+    tried = [
+        asdict(forest) | {"mean_r2": mean, "std_r2": deviation}
+        for forest, mean, deviation in zip(forests, tuning.means, tuning.deviations, strict=True)
     ]
+    path = f"{output_folder(spark, 'models', out_dir)}/demand_random_search"
+    record_run(spark, path, tuning.model, chosen=tried[tuning.best], tried=tried)
+    rows = [(index + 1, *trial.values(), index == tuning.best) for index, trial in enumerate(tried)]
     return small_frame(
         spark, rows, "trial int, trees int, max_depth int, min_leaf int, mean_r2 double, std_r2 double, is_best boolean"
     )
 
 
 @job
-def demand_feature_importance(
-    spark: SparkSession, data_dir: str, trees: int = 200, max_depth: int = 15, max_tree_rows: int = MAX_TREE_ROWS
-) -> DataFrame:
+def demand_feature_importance(spark: SparkSession, data_dir: str, trees: int = 200, max_depth: int = 15) -> DataFrame:
     """Rank lags, recent means and calendar features by their share of a forest's reduction in error."""
-    points = forecast_points(load(spark, data_dir, "raw_offre"))
-    gains = GrownForest.grow(points, Forest(trees, max_depth), SEED, max_rows=max_tree_rows).gains()
-    shares = [gains.get(number, 0) / (math.fsum(gains.values()) or 1) for number in range(len(FEATURES))]
+    points = laid_out(forecast_points(load(spark, data_dir, "raw_offre")))
+    shares = grown(points, Forest(trees, max_depth), SEED).featureImportances.toArray().tolist()
     ranked = sorted(zip(FEATURES, shares, strict=True), key=lambda pair: (-pair[1], pair[0]))
     return small_frame(
         spark, [(*pair, rank) for rank, pair in enumerate(ranked, 1)], "feature string, importance double, rank int"

@@ -1,33 +1,33 @@
-"""Random regression forests whose trees are the rows of a table.
+"""Random regression forests of Spark ML, tuned by cross-validation.
 
-Spark ML keeps all nodes of all trees in one process, and takes minutes for hundreds of deep trees.
-Here Spark deals the examples out to groups of trees, each group grows in a task of its own, and
-predictions are summed over the groups. The trees are never collected.
+Every example counts in every level of every tree: each task sums the labels of its own rows per
+node, feature and bin, and only those sums are shuffled. No task holds more than its share of the rows.
 
-Examples and points have a unique ``id``, a ``vector`` of features and a ``fold``; examples have a ``label`` too.
+Examples have a unique ``id``, a ``vector`` of features, a ``label`` and, for cross-validation, a ``fold``.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.vectors import as_matrix, as_vectors
-from offerloom.operators.tiles import over_tiles
-from offerloom.session import measured
-from offerloom.sources.folders import Folder
+from offerloom.operators.statistics import error_metrics
+from offerloom.session import MAX_CONCURRENT_ACTIONS, checkpointed
+
+EXAMPLES_PER_TASK = 25_000
+# Growing trees live in Spark's driver, at some 500 bytes a node.
+NODES_GROWN_AT_ONCE = 4_000_000
+SCORE_DECIMALS = 9
 
-NO_FOLD = -1
-TREES_PER_GROUP = 25
-MAX_TREE_ROWS = 200_000
-LEAF = -1
-NODE_COLUMNS = ("value", "feature", "threshold", "left", "gain")
-TREES = """cell bigint, tree bigint, value array<double>, feature array<bigint>, threshold array<double>,
-    left array<bigint>, gain array<double>"""
+# R² is undefined on a fold whose labels are all equal. It then counts as 1 if they are predicted, and else as 0.
+SCORES = {"mse": "rmse * rmse", "r2": "coalesce(r2, double(rmse < 1e-6))"}
 
 
 @dataclass(frozen=True)
@@ -38,127 +38,94 @@ class Forest:
     max_depth: int
     min_leaf: int = 1
 
-    @property
-    def groups(self) -> int:
-        """How many tasks grow its trees."""
-        return math.ceil(self.trees / TREES_PER_GROUP)
-
-
-def _best_splits(x: np.ndarray, y: np.ndarray, node: np.ndarray, tried: np.ndarray, min_leaf: int) -> tuple:
-    """The feature, threshold and reduction in squared error of each node's best split on its ``tried`` features."""
-    sizes, totals = np.bincount(node), np.bincount(node, y)
-    starts, own = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-    left = np.arange(len(node)) - starts[own] + 1.0
-    right = sizes[own] - left
-    scale = (np.minimum(left, right) >= min_leaf) / np.maximum(left * right * sizes[own], 1)
-    thresholds, gains = np.empty(tried.shape), np.empty(tried.shape)
-    for turn, features in enumerate(tried.T):
-        values = x[np.arange(len(node)), features[node]]
-        order = np.argsort(values)
-        order = order[np.argsort(node[order].astype(np.min_scalar_type(len(sizes))), kind="stable")]
-        values, sums = values[order], np.cumsum(y[order]) - (np.cumsum(totals) - totals)[own]
-        following = np.roll(values, -1)
-        gain = np.square(sums * sizes[own] - totals[own] * left) * scale * (values < following)
-        gains[:, turn] = np.maximum.reduceat(gain, starts)
-        tops = np.flatnonzero(gain == gains[own, turn])
-        cuts = tops[np.searchsorted(tops, starts)]
-        thresholds[:, turn] = np.minimum((values[cuts] + following[cuts]) / 2, np.nextafter(following[cuts], -np.inf))
-    best = np.arange(len(sizes)), gains.argmax(axis=1)
-    return np.where(gains[best] > 0, tried[best], LEAF), thresholds[best], gains[best]
-
-
-def _grown_tree(x: np.ndarray, y: np.ndarray, forest: Forest, draw: np.random.Generator) -> dict[str, np.ndarray]:
-    """One tree of a bootstrap sample, level by level. Each node tries a random third of the features."""
-    sample = draw.integers(len(y), size=len(y))
-    x, y, node = x[sample], y[sample], np.zeros(len(y), np.int64)
-    levels, made = [], 0
-    while len(y):
-        means = np.bincount(node, y) / np.bincount(node)
-        tried = draw.random((len(means), x.shape[1])).argsort(axis=1)[:, : math.ceil(x.shape[1] / 3)]
-        min_leaf = forest.min_leaf if len(levels) < forest.max_depth else len(y)
-        feature, threshold, gain = _best_splits(x, y, node, tried, min_leaf)
-        children, made = 2 * np.cumsum(feature != LEAF) - 2, made + len(means)
-        levels.append((means, feature, threshold, made + children, gain))
-        goes_right, goes_on = x[np.arange(len(y)), feature[node]] > threshold[node], feature[node] != LEAF
-        x, y, node = x[goes_on], y[goes_on], (children[node] + goes_right)[goes_on]
-    return dict(zip(NODE_COLUMNS, map(np.concatenate, zip(*levels, strict=True)), strict=True))
+    def most_nodes(self, examples: int) -> int:
+        """How many nodes all its trees can have."""
+        return self.trees * 2 * min(2**self.max_depth, math.ceil(examples / self.min_leaf))
+
+    def parameters(self, learner: RandomForestRegressor) -> dict[Param, int]:
+        """The same settings as Spark ML takes them."""
+        return {
+            learner.numTrees: self.trees,
+            learner.maxDepth: self.max_depth,
+            learner.minInstancesPerNode: self.min_leaf,
+        }
 
 
 @dataclass(frozen=True)
-class GrownForest:
-    """A forest's ``trees``, once for each fold that was left out. A ``cell`` is one fold's group of trees."""
-
-    forest: Forest
-    trees: DataFrame
-
-    @classmethod
-    def grow(
-        cls,
-        examples: DataFrame,
-        forest: Forest,
-        seed: int,
-        without: Sequence[int] = (NO_FOLD,),
-        max_rows: int = MAX_TREE_ROWS,
-    ) -> "GrownForest":
-        """Grow the forest once ``without`` each of the given folds.
-
-        A tree's bootstrap sample has at most about ``max_rows`` rows. If there are more examples,
-        each group of trees draws from a random share of its own.
-        """
-
-        def grown(rows: pa.Table) -> pa.Table:
-            rows, cell = rows.sort_by("id"), rows["cell"][0].as_py()
-            x, y = as_matrix(rows["vector"]), rows["label"].to_numpy().astype(np.float64)
-            numbers = range(cell % forest.groups, forest.trees, forest.groups)
-            nodes = (_grown_tree(x, y, forest, np.random.default_rng([seed, tree])) for tree in numbers)
-            return pa.Table.from_pylist([{"cell": cell, "tree": tree, **own} for tree, own in zip(numbers, nodes)])
-
-        cells = [(fold + 1) * forest.groups + group for fold in without for group in range(forest.groups)]
-        dealt = examples.selectExpr("*", f"explode(array({', '.join(map(str, cells))})) as cell").where(
-            f"fold + 1 != cell div {forest.groups} and pmod(xxhash64(id, cell), {examples.count() or 1}) < {max_rows}"
-        )
-        groups = dealt.repartitionById(len(cells), "cell").groupBy("cell")
-        return cls(forest, measured(groups.applyInArrow(grown, TREES)))
-
-    def predict(self, points: DataFrame, variants: Sequence[Forest] = ()) -> DataFrame:
-        """Each ``id``'s value as ``predicted`` by the forest that was grown without its fold.
-
-        A forest holds every one with fewer or shallower trees. Such ``variants`` each get a row, by number.
-        """
-        variants = variants or [self.forest]
-
-        def summed(asking: pa.Table, trees: pa.Table) -> Iterator[pa.Table]:
-            x, sums = as_matrix(asking["vector"]), np.zeros((asking.num_rows, len(variants)))
-            trees = trees.sort_by("tree")
-            for row, tree in enumerate(trees["tree"].to_pylist()):
-                value, feature, threshold, left = (trees[name][row].values.to_numpy() for name in NODE_COLUMNS[:-1])
-                node = np.zeros(len(x), np.int64)
-                for depth in range(max(variant.max_depth for variant in variants) + 1):
-                    sums[:, [it.max_depth == depth and tree < it.trees for it in variants]] += value[node, None]
-                    goes_right = x[np.arange(len(x)), feature[node]] > threshold[node]
-                    node = np.where(feature[node] == LEAF, node, left[node] + goes_right)
-            yield pa.table({"id": asking["id"], "shares": as_vectors(sums / [variant.trees for variant in variants])})
-
-        groups, id_type = self.forest.groups, dict(points.dtypes)["id"]
-        cells = f"explode(sequence((fold + 1) * {groups}, (fold + 2) * {groups} - 1)) as cell"
-        trees = self.trees.drop("gain").withColumn("id", F.col("tree").cast(id_type))
-        asking = points.selectExpr(cells, "id", "vector")
-        parts = over_tiles(asking, trees, summed, f"id {id_type}, shares array<double>")
-        shares = parts.selectExpr("id", "posexplode(shares) as (variant, share)").groupBy("id", "variant")
-        # Decimal sums don't depend on the order of the groups.
-        return shares.agg(F.expr("double(sum(cast(share as decimal(28, 12)))) as predicted"))
-
-    def gains(self) -> dict[int, float]:
-        """The reduction in squared error that the splits on each feature bring."""
-        splits = self.trees.selectExpr("inline(arrays_zip(feature, gain))").where(F.col("feature") != LEAF)
-        return dict(splits.groupBy("feature").agg(F.expr("double(sum(cast(gain as decimal(28, 6))))")).collect())
-
-    def save(self, folder: str) -> None:
-        """Write the trees and the settings into a new folder."""
-        self.trees.write.parquet(f"{folder}/trees")
-        Folder(self.trees.sparkSession, folder).write_note("settings.json", asdict(self.forest))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "GrownForest":
-        """The forest that ``save`` wrote."""
-        return cls(Forest(**Folder(spark, folder).read_note("settings.json")), spark.read.parquet(f"{folder}/trees"))
+class Tuning:
+    """Each forest's mean score on the held-out folds and its deviation, and the ``best`` one fitted on all folds."""
+
+    means: Sequence[float | None]
+    deviations: Sequence[float | None]
+    best: int
+    model: RandomForestRegressionModel
+
+
+class _FoldScore(Evaluator):
+    """One of the ``SCORES``, rounded so that the order of summation can't decide between equal forests."""
+
+    def __init__(self, score: str):
+        super().__init__()
+        self._score = score
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        errors = error_metrics(dataset, "label", "predicted", [])
+        return round(errors.selectExpr(SCORES[self._score]).first()[0], SCORE_DECIMALS)
+
+    def isLargerBetter(self) -> bool:
+        return self._score == "r2"
+
+
+def _learner(seed: int) -> RandomForestRegressor:
+    return RandomForestRegressor(predictionCol="predicted", featureSubsetStrategy="onethird", seed=seed)
+
+
+def laid_out(examples: DataFrame, per_task: int = EXAMPLES_PER_TASK) -> DataFrame:
+    """The examples in partitions of about ``per_task``, in an order that depends only on their ids.
+
+    Bootstrap weights are drawn by position, so a fixed order gives the same forest for any layout
+    of the input, and after the loss of an executor. A task sends sums for every node however few
+    its rows, so smaller partitions would only add to the shuffle.
+    """
+    count = examples.count()
+    if not count:
+        raise ValueError("there are no examples to learn from")
+    dealt = examples.repartition(math.ceil(count / per_task), "id").sortWithinPartitions("id")
+    return checkpointed(dealt.withColumn("features", array_to_vector("vector")).drop("vector"))
+
+
+def grown(examples: DataFrame, forest: Forest, seed: int) -> RandomForestRegressionModel:
+    """One forest on all examples that were ``laid_out``."""
+    learner = _learner(seed)
+    return learner.fit(examples, forest.parameters(learner))
+
+
+def tuned(examples: DataFrame, forests: Sequence[Forest], score: str, seed: int) -> Tuning:
+    """Cross-validate forests by ``mse`` or ``r2`` on the same folds of examples that were ``laid_out``.
+
+    The first of equally good forests is the best. Folds without examples are passed over; with only
+    one fold nothing can be held out, so the scores are ``None`` and the first forest is taken.
+    """
+    sizes = dict(examples.groupBy("fold").count().collect())
+    if len(sizes) == 1:
+        unknown = [None] * len(forests)
+        return Tuning(unknown, unknown, 0, grown(examples, forests[0], seed))
+    learner = _learner(seed)
+    side_by_side = NODES_GROWN_AT_ONCE // max(forest.most_nodes(sum(sizes.values())) for forest in forests)
+    validator = CrossValidator(
+        estimator=learner,
+        estimatorParamMaps=[forest.parameters(learner) for forest in forests],
+        evaluator=_FoldScore(score),
+        numFolds=len(sizes),
+        foldCol="fold",
+        parallelism=min(max(side_by_side, 1), MAX_CONCURRENT_ACTIONS),
+    )
+    without_gaps = (F.array_position(F.lit(sorted(sizes)), F.col("fold")) - 1).cast("int")
+    result = validator.fit(examples.withColumn("fold", without_gaps))
+    best = result.avgMetrics.index((max if score == "r2" else min)(result.avgMetrics))
+    return Tuning(list(map(float, result.avgMetrics)), list(map(float, result.stdMetrics)), best, result.bestModel)
+
+
+def with_predictions(points: DataFrame, model: RandomForestRegressionModel) -> DataFrame:
+    """Add the value that a forest has ``predicted`` from each ``vector``, without a shuffle."""
+    return model.transform(points.withColumn("features", array_to_vector("vector"))).drop("features")

@@ -35,10 +35,11 @@ def test_every_code_gives_a_fifth_to_the_test_set(spark, sample):
 
 
 def test_the_forecast_explains_held_out_days_and_its_depth_matters(spark, sample, tmp_path):
-    demand.demand_forecast(spark, sample, str(tmp_path))
+    forecast = demand.demand_forecast(spark, sample, str(tmp_path))
+    (variance,) = forecast.where("split = 'train'").selectExpr("var_pop(demand)").first()
     run = last_run(spark, f"{tmp_path}/demand_forecast")
     assert len({forest["mse"] for forest in run["tried"]}) == 6
-    assert all(forest["mean_r2"] >= 0.3 for forest in run["tried"])
+    assert all(1 - forest["mse"] / variance >= 0.3 for forest in run["tried"])
     assert all(split["r2"] >= 0.3 for split in run["metrics"])
 
 
