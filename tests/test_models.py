@@ -6,14 +6,13 @@ from itertools import product
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel
 
 from offerloom.models import clusters, demand, job_codes, salary
 from offerloom.models.split import stratified
 from offerloom.models.topics import discover_topics
 from offerloom.models.tracking import last_model_path, last_run
-from offerloom.operators.forests import Forest, GrownForest
+from offerloom.operators.forests import with_predictions
 from offerloom.sources.inputs import load, small_frame
 from tests.support import assert_same_rows, records, write_tables
 from tests.trade_rows import TRADES, trade_tables
@@ -84,6 +83,17 @@ def test_the_elastic_net_equals_coordinate_descent(spark, trades_folder, monkeyp
     np.testing.assert_allclose([row["predicted"] for row in rows], y.mean() + x @ weights, rtol=1e-7)
 
 
+def test_a_vocabulary_beyond_the_memory_budget_shares_slots(spark, trades_folder):
+    catalog, ref_lists = (load(spark, trades_folder, name) for name in ("offer_catalog", "ref_lists"))
+    rare_words = "transform(sequence(1, 40), n -> 'x' || translate(string(100 * id + n), '0123456789', 'abcdefghij'))"
+    wordy = catalog.selectExpr("code_rome", f"concat_ws(' ', repeat(description || ' ', 5), {rare_words}) description")
+    model = job_codes.fit_classifier(wordy, ref_lists, memory_mb=0.5)
+    assert model.stages[-2].numFeatures == 2**19 // (4 * job_codes.BYTES_PER_WEIGHT)
+    assert model.transform(catalog).where("predicted_code != code_rome").isEmpty()
+    with pytest.raises(ValueError, match="too little"):
+        job_codes.fit_classifier(wordy, ref_lists, memory_mb=0.1)
+
+
 def test_the_forecast_explains_held_out_demand_and_is_saved(spark, trades_folder, tmp_path):
     forecast = demand.demand_forecast(spark, trades_folder, str(tmp_path), trees=[20], depths=[1, 10, 20])
     actual, predicted = np.array(forecast.where("split = 'test'").select("demand", "predicted").collect()).T
@@ -93,7 +103,7 @@ def test_the_forecast_explains_held_out_demand_and_is_saved(spark, trades_folder
     path = f"{tmp_path}/demand_forecast"
     assert last_run(spark, path)["chosen"] == min(last_run(spark, path)["tried"][1:], key=lambda forest: forest["mse"])
     points = demand.forecast_points(load(spark, trades_folder, "raw_offre"))
-    reloaded = demand.with_forecast(points, GrownForest.load(spark, last_model_path(spark, path)))
+    reloaded = with_predictions(points, RandomForestRegressionModel.load(last_model_path(spark, path)))
     assert_same_rows(reloaded.select(*forecast.columns), forecast)
 
     monday = records(demand.next_day_demand(spark, trades_folder, str(tmp_path), retrain=False), "code_rome")
@@ -115,27 +125,8 @@ def test_the_random_search_marks_its_best_trial(spark, trades_folder, tmp_path):
     trials = demand.demand_random_search(spark, trades_folder, str(tmp_path), trials=2, folds=3).collect()
     (best,) = (trial for trial in trials if trial.is_best)
     assert best.mean_r2 == max(trial.mean_r2 for trial in trials) > 0.7
-    saved = GrownForest.load(spark, last_model_path(spark, f"{tmp_path}/demand_random_search"))
-    assert saved.trees.count() == best.trees
-
-
-def test_a_forest_holds_its_smaller_variants_and_agrees_with_spark_ml(spark):
-    draw = np.random.default_rng(1)
-    x = draw.uniform(size=(900, 3))
-    y = 10 * (x[:, 0] > 0.5) + 5 * x[:, 1] + draw.normal(size=900)
-    rows = zip(range(900), [0, 1, 1] * 300, x.tolist(), y.tolist(), strict=True)
-    examples = small_frame(spark, rows, "id bigint, fold int, vector array<double>, label double")
-    held_out, small = examples.where("fold = 0"), Forest(30, 4, 2)
-    large = GrownForest.grow(examples, Forest(60, 9, 2), 1, without=[0])
-    assert large.trees.select("cell").distinct().count() == 3
-    own = GrownForest.grow(examples.repartition(3), small, 1, without=[0]).predict(held_out)
-    assert_same_rows(large.predict(held_out, [small]), own)
-
-    dense = examples.withColumn("features", array_to_vector("vector"))
-    peer = RandomForestRegressor(numTrees=30, maxDepth=9, minInstancesPerNode=2, seed=1).fit(dense.where("fold = 1"))
-    peer_error = peer.transform(dense.where("fold = 0")).selectExpr("avg(pow(label - prediction, 2))").first()[0]
-    error = large.predict(held_out).join(examples, "id").selectExpr("avg(pow(label - predicted, 2))").first()[0]
-    assert 1 < error < 1.1 * peer_error
+    saved = RandomForestRegressionModel.load(last_model_path(spark, f"{tmp_path}/demand_random_search"))
+    assert (saved.getNumTrees, saved.getMaxDepth(), saved.getMinInstancesPerNode()) == best[1:4]
 
 
 def test_recent_demand_matters_more_than_the_date(spark, trades_folder):
