@@ -16,6 +16,11 @@ def is_usable(vector: str, dimensions: int) -> Column:
     )
 
 
+def digest(vector: str) -> Column:
+    """Two 64-bit hashes that stand for a vector as a key."""
+    return F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long vectors as the rows of a matrix in double precision."""
     if isinstance(vectors, pa.ChunkedArray):

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial
 from itertools import chain
 
 import pyarrow as pa
@@ -10,29 +10,57 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.session import measured
+from offerloom.functions.vectors import digest
+from offerloom.operators.joins import salted_join
+from offerloom.session import concurrently, measured
 
 BLOCK_VALUES = 1 << 22
+BLOCKS_AT_ONCE = 4
 ROW_OVERHEAD_VALUES = 16
 TASKS_PER_CORE = 2
 
 type Kernel = Callable[[pa.Table, Iterator[pa.Table]], Iterator[pa.Table]]
 
 
+def packed(rows: DataFrame, name: str) -> DataFrame:
+    """The ``id`` and ``vector`` of each row, and all its columns but the vector as one struct."""
+    return rows.select("id", "vector", F.struct(*rows.drop("vector").columns).alias(name))
+
+
+def once_per_vector(queries: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Answer each different ``vector`` once, and give its rows to all the queries that have it.
+
+    ``answer`` gets a stored frame of an ``id`` and a ``vector``, and names that id as ``query.id``.
+    In the result, ``query`` holds a query's own columns.
+    """
+    different = measured(queries.select(digest("vector").alias("id"), "vector").dropDuplicates(["id"]))
+    answers = answer(different)
+    askers = packed(queries, "query").select(digest("vector").alias("_digest"), "query")
+    by_digest = answers.withColumn("_digest", F.col("query.id")).drop("query")
+    return salted_join(askers, by_digest, ["_digest"], "inner", "query.id").select(*answers.columns)
+
+
+def _blocks_needed(queries: DataFrame) -> int:
+    return math.ceil((queries.agg(F.sum(F.size("vector") + ROW_OVERHEAD_VALUES)).first()[0] or 0) / BLOCK_VALUES)
+
+
 def over_blocks(
     queries: DataFrame, items: DataFrame, kernel: Kernel, schema: str, merge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Let every query meet every item without shuffling an item.
 
-    Queries have a unique ``id`` and a ``vector``. They are measured, and broadcast in blocks of
-    about ``BLOCK_VALUES`` values, one block at a time. ``kernel`` gets a block and all of one task's
-    items in chunks, and yields tables of ``schema``. ``merge`` combines the tasks' rows for a block.
-    The number of tasks depends on the cluster and not on the items, and so does the size of that merge.
+    Queries have a unique ``id`` and a ``vector``. They are measured, and broadcast in blocks of about
+    ``BLOCK_VALUES`` values, at most ``BLOCKS_AT_ONCE`` at a time. ``kernel`` gets a ``packed`` block and
+    all of one task's items in chunks, and yields tables of the struct ``query`` and ``schema``. ``merge``
+    combines the tasks' rows for a block. The number of tasks depends on the cluster and not on the
+    items, and so does the size of that merge.
     """
-    context = items.sparkSession.sparkContext
-    items = items.coalesce(TASKS_PER_CORE * context.defaultParallelism)
+    spark, context = items.sparkSession, items.sparkSession.sparkContext
+
+    def answered(asking: DataFrame, offered: DataFrame, tasks: int) -> tuple[DataFrame, Broadcast]:
+        asking = packed(asking, "query")
+        block = context.broadcast(asking.toArrow().combine_chunks())
 
-    def answered(block: Broadcast) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chunks = (pa.Table.from_batches([batch]) for batch in batches)
             first = next(chunks, None)
@@ -40,18 +68,26 @@ def over_blocks(
                 for result in kernel(block.value, chain([first], chunks)):
                     yield from result.to_batches()
 
-        return merge(items.mapInArrow(run, schema))
-
-    values = queries.agg(F.sum(F.size("vector") + ROW_OVERHEAD_VALUES)).first()[0] or 0
-    count = math.ceil(values / BLOCK_VALUES)
-    if count <= 1:
-        return answered(context.broadcast(queries.toArrow().combine_chunks()))
-
-    # Sorted by block, the stored queries can be read one block at a time.
-    numbered = queries.withColumn("_block", F.pmod(F.xxhash64("id"), F.lit(count)))
-    stored, answers = measured(numbered.orderBy("_block")), []
-    for number in range(count):
-        block = context.broadcast(stored.where(F.col("_block") == number).drop("_block").toArrow().combine_chunks())
-        answers.append(measured(answered(block)))
-        block.destroy()
-    return reduce(DataFrame.union, answers)
+        return merge(offered.coalesce(tasks).mapInArrow(run, f"query {dict(asking.dtypes)['query']}, {schema}")), block
+
+    def in_blocks(different: DataFrame) -> DataFrame:
+        count = _blocks_needed(different)
+        # Sorted by block, the stored queries can be read one block at a time.
+        numbered = different.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count))).orderBy("block")
+        stored, offered = concurrently(spark, [partial(measured, numbered), partial(measured, items)])
+        tasks = math.ceil(all_tasks / min(count, BLOCKS_AT_ONCE))
+
+        def stored_answers(number: int) -> DataFrame:
+            answers, block = answered(stored.where(F.col("block") == number).drop("block"), offered, tasks)
+            try:
+                return measured(answers)
+            finally:
+                block.destroy()
+
+        parts = concurrently(spark, [partial(stored_answers, number) for number in range(count)], BLOCKS_AT_ONCE)
+        return spark.read.schema(parts[0].schema).parquet(*(file for part in parts for file in part.inputFiles()))
+
+    all_tasks = TASKS_PER_CORE * context.defaultParallelism
+    if _blocks_needed(queries) <= 1:
+        return answered(queries, items, all_tasks)[0]
+    return once_per_vector(queries, in_blocks)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.vectors import as_matrix, squared_distances, unit_rows
-from offerloom.operators.blocks import over_blocks
+from offerloom.operators.blocks import over_blocks, packed
 from offerloom.operators.cells import COSINE, Cells, Space
 from offerloom.operators.ranking import top_per_key
 from offerloom.operators.tiles import over_tiles, steps
@@ -25,10 +25,6 @@ SCORE_STEP = 1e-6
 CALIBRATION_QUERIES = 256
 
 
-def _packed(rows: DataFrame, name: str) -> DataFrame:
-    return rows.select("id", "vector", F.struct(*rows.drop("vector").columns).alias(name))
-
-
 def _pair_schema(queries: DataFrame, items: DataFrame) -> str:
     query, item = queries.schema["query"].dataType, items.schema["item"].dataType
     return f"query {query.simpleString()}, item {item.simpleString()}, score double"
@@ -45,7 +41,7 @@ def _without_spare_copies(items: DataFrame, k: int) -> DataFrame:
     return top_per_key(hashed, ["_hash", "vector"], ["id"], k).select(*items.columns)
 
 
-def _best_positions(left: np.ndarray, right: np.ndarray, k: int, space: Space) -> np.ndarray:
+def best_positions(left: np.ndarray, right: np.ndarray, k: int, space: Space) -> np.ndarray:
     """For each of the first ``k`` ranks, the position in ``right`` of every left row's neighbour.
 
     A product in single precision first sets aside the rows that are too far to matter even after
@@ -71,7 +67,8 @@ def _best_positions(left: np.ndarray, right: np.ndarray, k: int, space: Space) -
     return chosen
 
 
-def _ranked(found: DataFrame, k: int) -> DataFrame:
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of the items found for each query, with their ``rank``."""
     return top_per_key(found, ["query.id"], [F.rint(F.col("score") / SCORE_STEP).desc(), "item.id"], k)
 
 
@@ -81,18 +78,18 @@ def _best_in_cells(queries: DataFrame, items: DataFrame, k: int, space: Space) -
     def best_in_tile(asking: pa.Table, offered: pa.Table) -> Iterator[pa.Table]:
         offered = offered.sort_by("id")
         left, right = space.embed(as_matrix(asking["vector"])), space.embed(as_matrix(offered["vector"]))
-        for place in _best_positions(left, right, k, space):
+        for place in best_positions(left, right, k, space):
             scores = space.paired_scores(left, right[place])
             yield pa.table({"query": asking["query"], "item": offered["item"].take(place), "score": scores})
 
-    return _ranked(over_tiles(queries, items, best_in_tile, _pair_schema(queries, items)), k)
+    return ranked(over_tiles(queries, items, best_in_tile, _pair_schema(queries, items)), k)
 
 
 def nearest(queries: DataFrame, items: DataFrame, k: int, space: Space = COSINE) -> DataFrame:
     """Exactly the ``k`` best items of each query, with ``rank`` and ``score``.
 
     Each task keeps the best of its own items, so only ``k`` rows per query and task are shuffled,
-    however many items there are. Queries of a block that have the same vector are scored once.
+    however many items there are. Queries that have the same vector are scored once.
     """
 
     def best_in_task(asking: pa.Table, chunks: Iterator[pa.Table]) -> Iterator[pa.Table]:
@@ -101,7 +98,7 @@ def nearest(queries: DataFrame, items: DataFrame, k: int, space: Space = COSINE)
         for offered in chunks:
             offered = offered.sort_by("id")
             right = space.embed(as_matrix(offered["vector"]))
-            places = _best_positions(left, right, k, space)
+            places = best_positions(left, right, k, space)
             scores = np.vstack([scores, *(space.paired_scores(left, right[place]) for place in places)])
             rivals = pa.concat_arrays([*held, *offered["item"].take(places.ravel()).chunks])
             ids = rivals.field("id").to_numpy().reshape(scores.shape)
@@ -111,8 +108,9 @@ def nearest(queries: DataFrame, items: DataFrame, k: int, space: Space = COSINE)
             found = held[0].take(rank * len(left) + copies)
             yield pa.table({"query": asking["query"], "item": found, "score": own[copies]})
 
-    queries, items = _packed(queries, "query"), _packed(items, "item")
-    return over_blocks(queries, items, best_in_task, _pair_schema(queries, items), lambda found: _ranked(found, k))
+    items = packed(items, "item")
+    schema = f"item {dict(items.dtypes)['item']}, score double"
+    return over_blocks(queries, items, best_in_task, schema, lambda found: ranked(found, k))
 
 
 def _probes_for(recall: float, queries: DataFrame, housed: DataFrame, k: int, cells: Cells) -> int:
@@ -138,7 +136,7 @@ def approximate_nearest(queries: DataFrame, items: DataFrame, k: int, recall: fl
     count = items.count()
     if not count:
         return nearest(queries, items, k)
-    queries, items = _packed(queries, "query"), _packed(items, "item")
+    queries, items = packed(queries, "query"), packed(items, "item")
     cells = Cells(items, math.isqrt(count), COSINE)
     housed = checkpointed(items.withColumn("cell", cells.home()))
     sizes = dict(housed.groupBy("cell").count().collect())
@@ -161,8 +159,8 @@ def similar_pairs(items: DataFrame, threshold: float) -> DataFrame:
     else:
         route = F.expr("struct(0 as home, array(0) as cells)")
     routed = checkpointed(items.withColumn("route", route))
-    visitors = _packed(routed, "query").selectExpr("*", "explode(query.route.cells) as cell")
-    residents = _packed(routed, "item").selectExpr("*", "item.route.home as cell")
+    visitors = packed(routed, "query").selectExpr("*", "explode(query.route.cells) as cell")
+    residents = packed(routed, "item").selectExpr("*", "item.route.home as cell")
     lowest_score = (math.ceil(round(threshold / SCORE_STEP, 3)) - 0.5) * SCORE_STEP
 
     def close_in_tile(visiting: pa.Table, resident: pa.Table) -> Iterator[pa.Table]:

@@ -54,6 +54,16 @@ def records(rows: DataFrame, *order: str) -> list[dict]:
     return sorted(rows.toArrow().to_pylist(), key=lambda row: [_sort_key(row[name]) for name in order])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of a frame, with every scan's filters in full."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def stored_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a folder, with the time at which each was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
+
+
 def latest(spark: SparkSession, output: Path) -> Path:
     """The folder of an output's newest version."""
     return Path(Output(spark, str(output)).latest().path)

@@ -15,7 +15,8 @@ from offerloom.similarity.encoder_search import encoder_grid_search
 from offerloom.similarity.encoders import ModelEncoder, TfidfEncoder
 from offerloom.similarity.evaluation import evaluate_text_matcher, match_quality_score, matcher_random_search
 from offerloom.sources.inputs import small_frame
-from tests.support import records, run_sql
+from tests.support import assert_same_rows, records, run_sql
+from tests.vectors import clustered, neighbour_ids, vector_frame
 
 
 @pytest.fixture(autouse=True)
@@ -24,21 +25,6 @@ def small_tiles(monkeypatch):
     monkeypatch.setattr(tiles, "SMALLEST_BLOCK", 40)
 
 
-def clustered(count: int, seed: int, noise: float = 0.25) -> np.ndarray:
-    """Vectors around twelve fixed themes."""
-    themes, draw = np.random.default_rng(0).normal(size=(12, 16)), np.random.default_rng(seed)
-    return themes[draw.integers(12, size=count)] + draw.normal(scale=noise, size=(count, 16))
-
-
-def vector_frame(spark, matrix: np.ndarray):
-    return small_frame(spark, enumerate(matrix.tolist()), "id bigint, vector array<double>")
-
-
-def neighbour_ids(found, queries: int) -> np.ndarray:
-    rows = sorted(found.select("query.id", "rank", "item.id").collect())
-    return np.array([row[2] for row in rows]).reshape(queries, -1)
-
-
 @pytest.mark.parametrize("block_values", [10_000, 1_000], ids=["one block", "three blocks"])
 @pytest.mark.parametrize("space", [COSINE, Space(np.asarray)], ids=["cosine", "euclidean"])
 def test_exact_neighbours_equal_brute_force(spark, monkeypatch, space, block_values):
@@ -47,7 +33,7 @@ def test_exact_neighbours_equal_brute_force(spark, monkeypatch, space, block_val
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "35")
     items, queries = clustered(600, 1), clustered(90, 2)
     items[::3], items[1], items[2] = items[0], 0, 1e4 * items[2]
-    queries[0], queries[1], queries[2] = items[0], 0, -items[4]
+    queries[0::9], queries[1], queries[2] = items[0], 0, -items[4]
     if space.is_cosine:
         scores = unit_rows(queries) @ unit_rows(items).T
     else:
@@ -56,6 +42,11 @@ def test_exact_neighbours_equal_brute_force(spark, monkeypatch, space, block_val
     np.testing.assert_array_equal(neighbour_ids(found, 90), np.argsort(-scores.round(6), axis=1, kind="stable")[:, :7])
 
 
+def test_the_quality_score_is_the_same_over_many_blocks(shuffling, odd_folder, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_VALUES", 400)
+    assert_same_rows(match_quality_score(shuffling, odd_folder), run_sql(definition("match_quality_score"), odd_folder))
+
+
 def test_similar_pairs_equal_brute_force(spark):
     items = clustered(700, 3)
     items[::10] = items[0] * np.arange(1, 71)[:, None]
