@@ -8,8 +8,7 @@ from offerloom.operators.moments import Moments, principal_axes, projected
 from offerloom.operators.neighbours import nearest
 from offerloom.registry import job
 from offerloom.session import checkpointed
-from offerloom.similarity.delivered import dimensions_of, offer_vectors, usable_vectors
-from offerloom.similarity.recommend import PAIR_COLUMNS
+from offerloom.similarity.delivered import PAIR_COLUMNS, dimensions_of, offer_vectors, usable_vectors
 from offerloom.sources.inputs import load
 
 
