@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offerloom.functions.dates import utc_day
 from offerloom.operators.joins import estimated_bytes, salted_join
 from offerloom.operators.ranking import highest_id, with_new_ids
 from offerloom.registry import job
@@ -19,7 +20,7 @@ from offerloom.session import concurrently, output_folder
 from offerloom.sources import schemas
 from offerloom.sources.files import conformed, read_csv, read_file
 from offerloom.sources.folders import Folder
-from offerloom.sources.inputs import load, small_frame, stored_table
+from offerloom.sources.inputs import EXTRACTION_DAY, load, small_frame, stored_table
 from offerloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -114,13 +115,19 @@ def last_id(table: Table, column: str) -> int:
     return highest_id(table.read(), column) if noted is None and table.exists() else noted or 0
 
 
+def as_stored(lines: DataFrame, bronze: Table) -> DataFrame:
+    """Offer lines in their declared types, with their extraction day if the table is partitioned by it."""
+    lines = conformed(lines, schemas.RAW_OFFRE)
+    return lines.withColumn(EXTRACTION_DAY, utc_day("date_extraction")) if bronze.partition_by else lines
+
+
 def bronze_table(spark: SparkSession, warehouse: str, data_dir: str) -> Table:
     """A warehouse's offer lines, which start as a copy of the history in ``data_dir`` if there is one."""
     bronze = stored_table(spark, warehouse, "raw_offre")
     is_delivered = Folder(spark, data_dir).holds("raw_offre.parquet")
     if not bronze.exists() and (is_delivered or stored_table(spark, data_dir, "raw_offre").exists()):
         history = load(spark, data_dir, "raw_offre")
-        bronze.replace(history, {"last_id": highest_id(history, "id_offre")})
+        bronze.replace(as_stored(history, bronze), {"last_id": highest_id(history, "id_offre")})
     return bronze
 
 
@@ -128,7 +135,7 @@ def append_lines(bronze: Table, lines: DataFrame, progress: dict | None = None)
     """Append offer lines under the next load numbers, and return their count."""
     before = last_id(bronze, "id_offre")
     numbered, count = with_new_ids(lines, "id_offre", before)
-    bronze.append(conformed(numbered, schemas.RAW_OFFRE), {**(progress or {}), "last_id": before + count})
+    bronze.append(as_stored(numbered, bronze), {**(progress or {}), "last_id": before + count})
     return count
 
 

@@ -9,18 +9,18 @@ from offerloom.analytics.runs import run_documents, run_statistics
 from offerloom.functions.dates import Days, listed_days, on_days
 from offerloom.ingest import feed_a, feed_b
 from offerloom.ingest.loading import append_lines, bronze_table
-from offerloom.ingest.normalize import OFFER_KEY, cleaned_offers, rejected, stacked_offers
+from offerloom.ingest.normalize import cleaned_offers, rejected, stacked_offers
 from offerloom.registry import job
 from offerloom.session import concurrently, measured, output_folder
 from offerloom.sources import schemas
 from offerloom.sources.files import conformed, export_csv, export_json
-from offerloom.sources.inputs import FEEDS, load
+from offerloom.sources.inputs import FEEDS, load, load_days
 from offerloom.sources.tables import Table
 from offerloom.warehouse.fact import Dimensions, catch_up, current_fact
 
 
 def ingest(arrivals_a: DataFrame, arrivals_b: DataFrame, folder: str) -> Table:
-    """Run the ingest on the given arrivals, whatever days they cover, and return the bronze table.
+    """Run the ingest on all arrivals of any number of days, and return the bronze table.
 
     Under ``folder`` it writes ``rejected`` records, the ``runs`` and each source's share of them
     (``by_source``) as gzip CSV, and the runs' ``statistics`` as JSON. Bronze is changed last, so
@@ -48,7 +48,7 @@ def ingest(arrivals_a: DataFrame, arrivals_b: DataFrame, folder: str) -> Table:
             lambda: set_rejects_aside(records_b, feed_b.SOURCE),
         ],
     )
-    return Table(spark, f"{folder}/bronze/offers", partition_by=["run_date"]).upsert(offers, OFFER_KEY)
+    return Table(spark, f"{folder}/bronze/offers", partition_by=["run_date"]).overwrite_partitions(offers)
 
 
 @job
@@ -82,6 +82,6 @@ def daily_warehouse_refresh(
     bronze = bronze_table(spark, warehouse, data_dir)
     if bronze.exists():
         lines = conformed(lines.withColumn("id_offre", F.lit(None)), schemas.RAW_OFFRE).drop("id_offre")
-        lines = lines.subtract(bronze.read().where(on_days("date_extraction", run_date)).drop("id_offre"))
+        lines = lines.subtract(load_days(spark, warehouse, run_date).drop("id_offre"))
     append_lines(bronze, lines)
     return current_fact(catch_up(warehouse, bronze, Dimensions.from_folder(spark, data_dir, bronze.read())))

@@ -18,6 +18,10 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The folder's path with its file system, which means the same from any working directory."""
+        return self._system.makeQualified(self._root).toString()
+
     def uri(self) -> str:
         """The folder's full address, by which readers other than Spark find it too."""
         return self._system.makeQualified(self._root).toUri().toASCIIString()
@@ -36,16 +40,20 @@ class Folder:
         """The bytes in and under one entry."""
         return self._system.getContentSummary(self._child(name)).getLength()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that no other has."""
+        if self.holds(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
     def write_note(self, name: str, note: dict | list) -> None:
         """Create a small JSON file, which readers see either whole or not at all."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._child(draft), False)
         try:
             stream.write(json.dumps(note, ensure_ascii=False, indent=1, default=str).encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._system.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
 
     def read_note(self, name: str) -> dict | list:
         """Read a file written by ``write_note``."""

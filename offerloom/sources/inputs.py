@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from offerloom.functions.dates import Days, listed_days, on_days
 from offerloom.operators.joins import estimated_bytes
 from offerloom.sources import schemas
 from offerloom.sources.files import conformed
@@ -18,6 +19,7 @@ from offerloom.sources.tables import Table
 ROW_GROUP_BYTES = 128 << 20
 SPREAD_TASK_BYTES = 128 << 10
 FEEDS = ("feed_a", "feed_b")
+EXTRACTION_DAY = "extraction_day"
 
 # Input tables that the library can also produce, and where in a warehouse folder it stores them.
 PRODUCED = {
@@ -33,8 +35,8 @@ PRODUCED = {
 
 
 def stored_table(spark: SparkSession, warehouse: str, table: str) -> Table:
-    """The place of one of the ``PRODUCED`` tables in a warehouse folder."""
-    return Table(spark, f"{warehouse}/{PRODUCED[table]}")
+    """The place of one of the ``PRODUCED`` tables in a warehouse folder. Bronze has a partition per day."""
+    return Table(spark, f"{warehouse}/{PRODUCED[table]}", [EXTRACTION_DAY] if table == "raw_offre" else [])
 
 
 def _stored_lists(spark: SparkSession, warehouse: str) -> list[DataFrame]:
@@ -70,6 +72,14 @@ def load(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -
     return frame.repartition(wanted) if table in FEEDS else frame.repartition(wanted, frame.columns[0])
 
 
+def load_days(spark: SparkSession, data_dir: str, days: Days | None, spread: bool = False) -> DataFrame:
+    """The offer lines extracted on some UTC days, or on all. Of a stored bronze table only their files are read."""
+    bronze = stored_table(spark, data_dir, "raw_offre")
+    if days is None or not bronze.exists():
+        return load(spark, data_dir, "raw_offre", spread).where(on_days("date_extraction", days))
+    return conformed(bronze.read().where(F.col(EXTRACTION_DAY).isin(listed_days(days))), schemas.RAW_OFFRE)
+
+
 def load_arrivals(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """A feed with each arrival once."""
     return load(spark, data_dir, feed).dropDuplicates(["arrival_id"])

@@ -1,6 +1,6 @@
-"""Stored Parquet tables that can be replaced, appended to and upserted into."""
+"""Stored Parquet tables that can be replaced whole or by partition, appended to and upserted into."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from offerloom.operators.joins import fits_broadcast
 from offerloom.operators.ranking import first_per_key
 from offerloom.session import measured
+from offerloom.sources.folders import Folder
 from offerloom.sources.outputs import VERSION, Output
 
 MAX_LIVE_FOLDERS = 16
@@ -21,8 +22,9 @@ class Table:
 
     A change writes only its own rows, and a failed change leaves the table as it was. Its marker
     lists the folders that now make up the table: the ``settled`` ones, and the ``upserted`` ones
-    whose rows take precedence by key. ``progress`` is a small dictionary published with the rows,
-    such as the last batch of a stream, which lets a restarted job tell what it has already done.
+    whose rows take precedence by key, less their ``overwritten`` partitions. ``progress`` is a small
+    dictionary published with the rows, such as the last batch of a stream, which lets a restarted job
+    tell what it has already done.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
@@ -32,25 +34,50 @@ class Table:
         self._output = Output(spark, path)
 
     def _state(self) -> dict:
-        nothing_stored = {"settled": [], "upserted": [], "key": [], "progress": {}}
-        return next((version.notes for version in self._output.history()), nothing_stored)
-
-    def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(schema).add(TOMBSTONE, "boolean").add(VERSION, "long"))
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _write(self, rows: DataFrame, state: dict, progress: Mapping | None) -> "Table":
-        """Publish ``rows`` as one more folder on top of ``state``, among the upserted if it has a key."""
+        nothing_stored = {"settled": [], "upserted": [], "overwritten": {}, "key": [], "progress": {}}
+        return nothing_stored | next((version.notes for version in self._output.history()), {})
+
+    def _partitions(self, folder: str) -> set[str]:
+        return {name for name in Folder(self.spark, f"{self.path}/{folder}").names() if "=" in name}
+
+    def _scan(self, folders: Sequence[str], state: dict) -> DataFrame:
+        paths = [folder for folder in folders if folder not in state["overwritten"]]
+        for folder in state["overwritten"].keys() & folders:
+            paths += [f"{folder}/{name}" for name in self._partitions(folder).difference(state["overwritten"][folder])]
+        schema = StructType.fromJson(state["schema"]).add(TOMBSTONE, "boolean").add(VERSION, "long")
+        return self.spark.read.schema(schema).load([f"{self.path}/{it}" for it in paths], "parquet", basePath=self.path)
+
+    def _without(self, partitions: set[str], state: dict) -> dict:
+        """What changes in ``state`` when its folders lose these partitions. A folder with none left is dropped."""
+        settled, overwritten = [], {}
+        for folder in state["settled"]:
+            own = self._partitions(folder)
+            lost = own & partitions.union(state["overwritten"].get(folder, []))
+            if lost != own:
+                settled.append(folder)
+                overwritten |= {folder: sorted(lost)} if lost else {}
+        return {"settled": settled, "overwritten": overwritten}
+
+    def _write(self, rows: DataFrame, state: dict, progress: Mapping | None, over: set[str] | None = None) -> "Table":
+        """Publish ``rows`` as one more folder on top of ``state``, among the upserted if it has a key.
+
+        With ``over``, earlier folders lose those partitions and the ones that the new folder has.
+        """
+        if state["settled"] and state.get("partition_by", self.partition_by) != self.partition_by:
+            raise ValueError(f"the table is partitioned by {state['partition_by']}, not by {self.partition_by}")
         notes = state | {
             "schema": rows.drop(TOMBSTONE).schema.jsonValue(),
+            "partition_by": self.partition_by,
             "progress": {**state["progress"], **(progress or {})},
         }
         with self._output.publishing(**notes) as version:
             if self.partition_by:
                 rows = rows.hint("rebalance", *self.partition_by)
             rows.write.parquet(version.path, partitionBy=self.partition_by)
+            if over is not None:
+                version.notes.update(self._without(over | self._partitions(version.name), state))
             part = "upserted" if state["key"] else "settled"
-            version.notes[part] = [*state[part], version.name]
+            version.notes[part] = [*version.notes[part], version.name]
         return self
 
     def _compacted(self) -> "Table":
@@ -68,7 +95,7 @@ class Table:
             first -= 1
         if state["key"] and first < len(state["settled"]):
             return self.replace(self.read())
-        rows = self._scan(live[first:], state["schema"])
+        rows = self._scan(live[first:], state)
         if state["key"]:
             rows = first_per_key(rows, state["key"], [F.desc(VERSION)])
         older = {part: [name for name in state[part] if name in live[:first]] for part in ("settled", "upserted")}
@@ -93,16 +120,30 @@ class Table:
         state = self._state()
         if not state["settled"]:
             raise FileNotFoundError(f"no table has been stored in {self.path}")
-        rows = self._scan(state["settled"], state["schema"])
+        rows = self._scan(state["settled"], state)
         if state["upserted"]:
-            newer = self._scan(state["upserted"], state["schema"])
+            newer = self._scan(state["upserted"], state)
             current = first_per_key(newer, state["key"], [F.desc(VERSION)]).where(F.isnull(TOMBSTONE))
             rows = rows.join(newer.select(*state["key"]), state["key"], "left_anti").unionByName(current)
         return rows.select(*_column_names(state))
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> "Table":
         """Make ``rows`` the whole table; they may be computed from the table itself."""
-        return self._write(rows, self._state() | {"settled": [], "upserted": [], "key": []}, progress)
+        emptied = {"settled": [], "upserted": [], "overwritten": {}, "key": []}
+        return self._write(rows, self._state() | emptied, progress)
+
+    def overwrite_partitions(self, rows: DataFrame, also: Iterable = (), progress: Mapping | None = None) -> "Table":
+        """Make ``rows`` the whole of each partition in which they fall, by the first partition column.
+
+        Partitions whose date or number is in ``also`` are emptied if they get no row. No file of another
+        partition is read or written. This is Spark's dynamic overwrite, but in one step and without deleting.
+        """
+        state = self._state()
+        if state["key"] or not self.partition_by:
+            raise ValueError("only a partitioned table that isn't upserted into can be overwritten in part")
+        if state["settled"]:
+            _changed_columns(StructType.fromJson(state["schema"]), rows.schema, "fail")
+        return self._write(rows, state, progress, {f"{self.partition_by[0]}={value}" for value in also})
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> "Table":
         """Add ``rows`` with the table's columns. If it is also upserted into, their keys must be new."""

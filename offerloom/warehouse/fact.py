@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.functions.dates import Days, on_days, utc_day
+from offerloom.functions.dates import Days, utc_day
 from offerloom.matching import rules
 from offerloom.matching.company import preferred_companies, resolve_companies
 from offerloom.matching.domain import scored_domains
@@ -17,7 +17,7 @@ from offerloom.matching.place import best_places
 from offerloom.matching.skills import skills_between_spaces
 from offerloom.registry import job
 from offerloom.session import checkpointed, concurrently, measured, output_folder
-from offerloom.sources.inputs import load, stored_table
+from offerloom.sources.inputs import load, load_days, stored_table
 from offerloom.sources.tables import Table
 from offerloom.warehouse.calendar import Calendar
 from offerloom.warehouse.versions import last_extracted
@@ -158,11 +158,10 @@ def build_offer_fact(
 
     Each of ``runs`` is an extraction day or a list of days; by default they cover all days.
     """
-    offers = load(spark, data_dir, "raw_offre")
     dimensions = Dimensions.from_folder(spark, data_dir)
     fact = Table(spark, f"{output_folder(spark, 'warehouse', out_dir)}/{FACT_FOLDER}")
-    for days in runs or backfill_runs(offers):
-        upsert_fact(fact, offers.where(on_days("date_extraction", days)), dimensions)
+    for days in runs or backfill_runs(load(spark, data_dir, "raw_offre")):
+        upsert_fact(fact, load_days(spark, data_dir, days), dimensions)
     return current_fact(fact)
 
 
@@ -174,8 +173,8 @@ def link_offer_skills(
 
     Each of ``runs`` is an extraction day or a list of days; by default they cover all days.
     """
-    offers, ref_lists = load(spark, data_dir, "raw_offre", spread=True), load(spark, data_dir, "ref_lists")
+    ref_lists = load(spark, data_dir, "ref_lists")
     links = Table(spark, f"{output_folder(spark, 'warehouse', out_dir)}/{SKILL_LINK_FOLDER}")
     for days in runs or backfill_runs(load(spark, data_dir, "raw_offre")):
-        upsert_skill_links(links, skills_between_spaces(offers.where(on_days("date_extraction", days)), ref_lists))
+        upsert_skill_links(links, skills_between_spaces(load_days(spark, data_dir, days, spread=True), ref_lists))
     return links.read()

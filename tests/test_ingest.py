@@ -162,7 +162,9 @@ def test_only_the_newest_delivery_is_appended_and_only_once(spark, tmp_path):
 def test_one_gzip_file_is_written_by_several_tasks(spark, tmp_path):
     lines = [{"id_local": str(number)} for number in range(200)]
     deliver(tmp_path / "offers_2025-07-01.csv.gz", lines, frame(spark, "raw_offre", []).columns[1:])
-    bronze = loading.load_newest_offers(spark, str(tmp_path), f"{tmp_path}/warehouse")
+    unpartitioned = Table(spark, f"{tmp_path}/bronze")
+    loading.append_newest_delivery(spark, str(tmp_path), unpartitioned)
+    bronze = unpartitioned.read()
     assert len(bronze.inputFiles()) > 1
     assert sorted(row.id_offre for row in bronze.collect()) == list(range(1, 201))
 
