@@ -36,6 +36,12 @@ def term_statistics(catalog: DataFrame, ref_lists: DataFrame) -> tuple[DataFrame
     return counts, measured(vocabulary.withColumn("idf", F.log((1 + documents) / (1 + F.col("df"))) + 1))
 
 
+def unit_weights(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add to the counts of known terms their TF-IDF ``weight``, scaled to unit length per offer."""
+    weight = F.expr("tf * idf / sqrt(sum(pow(tf * idf, 2)) over (partition by id))")
+    return salted_join(counts, vocabulary, ["term"], "inner", "id").withColumn("weight", weight)
+
+
 def closest_descriptions(catalog: DataFrame, ref_lists: DataFrame, query: str, top: int) -> DataFrame:
     """The ``top`` offers by the TF-IDF cosine of their description with ``query``.
 
@@ -83,9 +89,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, vocabulary = term_statistics(
         load(spark, data_dir, "offer_catalog", spread=True), load(spark, data_dir, "ref_lists")
     )
-    return salted_join(counts, vocabulary, ["term"], "inner", "id").selectExpr(
-        "id", "term", "tf", "df", "tf * idf / sqrt(sum(pow(tf * idf, 2)) over (partition by id)) as weight"
-    )
+    return unit_weights(counts, vocabulary).select("id", "term", "tf", "df", "weight")
 
 
 @job
