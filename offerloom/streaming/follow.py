@@ -11,6 +11,7 @@ from offerloom.streaming.batches import arriving_files, run_available
 from offerloom.streaming.changes import keep_offers_current
 from offerloom.streaming.matches import answer_candidates
 from offerloom.streaming.offers import append_to_bronze, keep_daily_counts, keep_fact_current, pass_first_arrivals
+from offerloom.streaming.recent import pass_recent_offers
 from offerloom.warehouse.fact import Dimensions
 
 # Each stream's writer, and the input table whose rows arrive.
@@ -19,9 +20,11 @@ STREAMS = {
     "daily_counts": (keep_daily_counts, "raw_offre"),
     "fact": (keep_fact_current, "raw_offre"),
     "first_arrivals": (pass_first_arrivals, "feed_b"),
+    "recent_offers": (pass_recent_offers, "feed_b"),
     "offer_changes": (keep_offers_current, "api_requests"),
     "candidate_matches": (answer_candidates, "text_vectors"),
 }
+PARTITIONS = {"bronze": ["extraction_day"], "recent_offers": ["status"]}
 
 
 def _inputs_at_rest(spark: SparkSession, data_dir: str, stream: str, folder: str) -> dict:
@@ -46,14 +49,14 @@ def follow_inbox(
 ) -> DataFrame:
     """Run a stream on the files that arrive in ``data_dir/inbox/<table>``, and return the table it keeps.
 
-    ``stream`` is bronze, daily_counts, fact, first_arrivals, offer_changes or candidate_matches.
+    ``stream`` is bronze, daily_counts, fact, first_arrivals, recent_offers, offer_changes or candidate_matches.
     It catches up from its checkpoint in ``out_dir`` and stops, or with ``every_seconds`` keeps running.
     """
     if stream not in STREAMS:
         raise ValueError(f"stream must be one of {', '.join(STREAMS)}")
     keep, source = STREAMS[stream]
     folder = f"{output_folder(spark, 'warehouse', out_dir)}/streams/{stream}"
-    table = Table(spark, f"{folder}/table", partition_by=["extraction_day"] if stream == "bronze" else [])
+    table = Table(spark, f"{folder}/table", PARTITIONS.get(stream, []))
     arriving = arriving_files(spark, f"{data_dir}/inbox/{source}", schemas.BY_TABLE[source], files_per_batch)
     writer = keep(arriving, table, f"{folder}/checkpoint", **_inputs_at_rest(spark, data_dir, stream, folder))
     if every_seconds:

@@ -1,6 +1,9 @@
 """The streams give the batch results, across restarts and a replayed batch."""
 
+import random
+from collections import Counter
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -15,6 +18,7 @@ from offerloom.streaming.batches import arriving_files, run_available
 from offerloom.streaming.changes import keep_offers_current
 from offerloom.streaming.follow import follow_inbox
 from offerloom.streaming.matches import answer_candidates
+from offerloom.streaming.recent import arrival_record, pass_recent_offers, remembered_offers
 from offerloom.warehouse.fact import Dimensions, current_fact
 from tests.odd_rows import odd_tables
 from tests.replay import replayed
@@ -28,18 +32,18 @@ class CrashingTable(Table):
 
     def _write(self, *arguments) -> Table:
         super()._write(*arguments)
-        if not self.has_crashed and 1 in self.progress().get("batches", {}).values():
+        if not self.has_crashed and any(self.progress().get("batches", {}).values()):
             self.has_crashed = True
             raise ConnectionError("lost the cluster")
         return self
 
 
 @pytest.fixture
-def stream(spark, tmp_path) -> Callable[[str, Sequence[list[dict]], Callable], Table]:
+def stream(spark, tmp_path) -> Callable[..., Table]:
     """Deliver batches of a table one by one, restarting the job for each and after the crash."""
 
-    def run(source: str, batches: Sequence[list[dict]], stream_job: Callable) -> Table:
-        table = CrashingTable(spark, f"{tmp_path}/table")
+    def run(source: str, batches: Sequence[list[dict]], stream_job: Callable, *partition_by: str) -> Table:
+        table = CrashingTable(spark, f"{tmp_path}/table", partition_by)
 
         def restart() -> None:
             arriving = arriving_files(spark, f"{tmp_path}/inbox", schemas.BY_TABLE[source])
@@ -122,3 +126,54 @@ def test_an_inbox_is_followed_from_its_checkpoint(spark, tmp_path):
             spark, "raw_offre", offers[delivered - 10 : delivered]
         ).write.parquet(f"{tmp_path}/inbox/raw_offre/{delivered}")
         assert follow_inbox(spark, str(tmp_path), str(tmp_path)).count() == delivered
+
+
+def test_the_horizon_forgets_old_offers_and_sets_late_ones_aside(spark, tmp_path, stream):
+    batches = {
+        "2025-07-01": [
+            (2, "a", "2025-06-01", "duplicate"),
+            (1, "a", "2025-06-01", "new"),
+            (1, "a", "2025-06-01", "new"),
+            (3, "a", "1969-01-01", "new"),
+            (4, "b", "2025-06-20T00:00:00.000999", "new"),
+            (5, None, "2025-06-30", "invalid"),
+            (6, "c", None, "invalid"),
+            (7, "c", "2099-01-01", "invalid"),
+        ],
+        "2025-07-02": [
+            (8, "d", "2025-05-21", "late"),
+            (9, "d", "2025-05-21T00:00:00.000001", "new"),
+            (10, "a", "2025-06-01", "duplicate"),
+            (11, "e", "2025-07-01", "new"),
+        ],
+        "2025-07-03": [(12, "a", "2025-06-01", "late"), (13, "b", "2025-06-20T00:00:00.000999", "duplicate")],
+    }
+    rows = [
+        [{"arrival_id": n, "id": key, "date_creation": at and utc(at), "fetched_at": utc(day)} for n, key, at, _ in it]
+        for day, it in batches.items()
+    ]
+    record = stream("feed_b", rows, pass_recent_offers, "status")
+    expected = {number: status for batch in batches.values() for number, *_, status in batch}
+    found = records(arrival_record(record, f"{tmp_path}/checkpoint"), "arrival_id")
+    assert [(row["arrival_id"], row["status"]) for row in found] == sorted(expected.items())
+    assert [row["arrival_id"] for row in found if row["remembered"]] == [4, 11]
+    assert record.progress()["counts"] == Counter(expected.values())
+    assert sorted(row.id for row in remembered_offers(spark, f"{tmp_path}/checkpoint").collect()) == ["b", "e"]
+
+
+def test_back_to_back_batches_equal_a_plain_loop_and_the_state_stays_small(spark, tmp_path):
+    draw, horizon, seen, expected = random.Random(1), utc("1900-01-01"), set(), {}
+    for number in range(5):
+        fetched, rows = utc("2025-01-01") + timedelta(20 * number), []
+        for arrival in range(60 * number, 60 * number + 60):
+            offer = draw.choice("ab"), fetched - timedelta(draw.randrange(0, 70, 5))
+            rows.append({"arrival_id": arrival, "fetched_at": fetched, "id": offer[0], "date_creation": offer[1]})
+            expected[arrival] = "late" if offer[1] <= horizon else "duplicate" if offer in seen else "new"
+            seen.add(offer)
+        horizon = max(created for _, created in seen) - timedelta(30)
+        frame(spark, "feed_b", rows).coalesce(1).write.parquet(f"{tmp_path}/inbox/feed_b/{number}")
+    record = follow_inbox(spark, str(tmp_path), str(tmp_path), "recent_offers", files_per_batch=1)
+    assert dict(record.select("arrival_id", "status").collect()) == expected
+    state = records(remembered_offers(spark, f"{tmp_path}/streams/recent_offers/checkpoint"), "id", "date_creation")
+    assert [tuple(row.values()) for row in state] == sorted(offer for offer in seen if offer[1] > horizon)
+    assert len(state) < len(seen) / 3
