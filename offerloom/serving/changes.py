@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from offerloom.operators.joins import salted_join
 from offerloom.operators.ranking import highest_id, with_new_ids
 from offerloom.registry import job
+from offerloom.serving.ledger import IS_COMPLETE, Backlog
 from offerloom.session import concurrently, measured, output_folder
-from offerloom.sources.inputs import load, stored_table
+from offerloom.sources.inputs import load
 from offerloom.sources.tables import Table
 
-REQUIRED_FIELDS = "id_local title description ville departement region pays code_rome nom_metier".split()
-IS_COMPLETE = " and ".join(f"body.{field} is not null" for field in REQUIRED_FIELDS)
 IS_CHANGE = "verb in ('POST', 'PUT', 'PATCH', 'DELETE')"
 
 
@@ -26,11 +25,6 @@ class Outcome:
     refused: DataFrame
     last_id: int
 
-    def applied_to(self, catalog: DataFrame) -> DataFrame:
-        """The catalog after the changes."""
-        touched = self.written.select("id").union(self.deleted)
-        return catalog.join(touched, "id", "left_anti").unionByName(self.written)
-
 
 def _validated(requests: DataFrame) -> DataFrame:
     return requests.where(IS_CHANGE).selectExpr(
@@ -96,32 +90,23 @@ def outcome_of(requests: DataFrame, catalog: DataFrame, last_id: int) -> Outcome
     return Outcome(written, edited.where("deleted_at is not null").select("id"), refused, last_id + count)
 
 
-def pending_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
-    """The logged requests that come after those which the folder's offers have already met.
-
-    Also returns the progress to store with the changed offers, so that no request acts twice.
-    """
-    requests = load(spark, data_dir, "api_requests")
-    turn = "array(unix_micros(requested_at), request_id)"
-    done = stored_table(spark, data_dir, "offer_catalog").progress().get("last_turn")
-    if done:
-        requests = requests.where(f"{turn} > array({done[0]}L, {done[1]}L)")
-    return requests, {"last_turn": requests.selectExpr(f"max({turn})").first()[0] or done}
-
-
 @job
 def apply_offer_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the logged creates, updates, patches and deletes to a stored copy of the published offers.
 
-    Jobs that read ``out_dir`` then serve that copy. Changes that are invalid or name no offer are
-    added to ``refused_changes`` with the reason.
+    Jobs that read ``out_dir`` then serve that copy, and a later run on it applies only the requests that
+    it hasn't met. Changes that are invalid, name no offer, or come so late that they would undo a newer
+    edit are added to ``refused_changes`` with the reason.
     """
     folder = output_folder(spark, "catalog", out_dir)
     catalog = load(spark, data_dir, "offer_catalog")
-    (requests, progress), last_id = concurrently(
-        spark, [lambda: pending_requests(spark, data_dir), lambda: highest_id(catalog)]
-    )
-    outcome = outcome_of(requests, catalog, last_id)
-    offers, refusals = stored_table(spark, folder, "offer_catalog"), Table(spark, f"{folder}/refused_changes")
-    refusals.upsert(outcome.refused, ["request_id"])
-    return offers.replace(outcome.applied_to(catalog), progress).read()
+    backlog = Backlog.of(load(spark, data_dir, "api_requests").where(IS_CHANGE), data_dir, folder)
+
+    def judged() -> Outcome:
+        outcome = outcome_of(backlog.requests, catalog, highest_id(catalog))
+        late = backlog.overtaken.withColumn("reason", F.lit("late")).select(*outcome.refused.columns)
+        Table(spark, f"{folder}/refused_changes").upsert(outcome.refused.union(late), ["request_id"])
+        return outcome
+
+    outcome, progress = concurrently(spark, [judged, backlog.enter])
+    return backlog.store(catalog, outcome.written, outcome.deleted, progress)

@@ -14,29 +14,29 @@ from offerloom.operators.joins import salted_join
 from offerloom.operators.ranking import highest_id, with_new_ids
 from offerloom.operators.timelines import TurnTree, filled_forward
 from offerloom.registry import job
-from offerloom.serving.changes import IS_COMPLETE, pending_requests
+from offerloom.serving.ledger import IS_COMPLETE, Backlog, sets_a_field
 from offerloom.serving.lookups import ANSWER_COLUMNS
 from offerloom.serving.search import found_values, matches, valid_searches, with_rarest_facet
 from offerloom.session import checkpointed, concurrently, measured, output_folder
-from offerloom.sources.inputs import load, stored_table
+from offerloom.sources.inputs import load
 
 ID_BITS_PER_STEP = 7
 
 
 @dataclass(frozen=True)
 class Replay:
-    """The answer to each request, and the offers after the last one."""
+    """The answer to each request, the new and edited offers after the last one, and the ids deleted."""
 
     answers: DataFrame
-    offers: DataFrame
+    written: DataFrame
+    deleted: DataFrame
 
 
 def _with_validity(requests: DataFrame) -> DataFrame:
     """Add ``is_valid`` for all verbs but SEARCH."""
-    has_field = " or ".join(f"body.{field} is not null" for field in requests.select("body.*").columns)
     return requests.selectExpr(
         "*",
-        f"""case when verb in ('POST', 'PUT') then {IS_COMPLETE} when verb = 'PATCH' then {has_field}
+        f"""case when verb in ('POST', 'PUT') then {IS_COMPLETE} when verb = 'PATCH' then {sets_a_field(requests)}
                  else verb in ('GET', 'DELETE') end as is_valid""",
     )
 
@@ -147,16 +147,20 @@ def replayed(catalog: DataFrame, requests: DataFrame) -> Replay:
     answers = answers.join(searched, "request_id", "left").selectExpr(
         "request_id", "verb", f"{status} as status", *ANSWER_COLUMNS, "total", "offer_ids"
     )
-    return Replay(answers, live.where("until is null").select(*catalog.columns))
+    final = versions.where("turn > 0 and until is null")
+    return Replay(answers, final.where("not is_gone").select(*catalog.columns), final.where("is_gone").select("id"))
 
 
 @job
 def replay_request_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer the whole request log, so that every lookup and search sees the changes made before it.
 
-    The changed offers are stored, and jobs that read ``out_dir`` then serve them.
+    The changed offers are stored, and jobs that read ``out_dir`` then serve them. A later run on that folder
+    answers every request that it hasn't met; an edit that would undo a newer one gets the status ``late``.
     """
-    requests, progress = pending_requests(spark, data_dir)
-    replay = replayed(load(spark, data_dir, "offer_catalog"), requests)
-    stored_table(spark, output_folder(spark, "catalog", out_dir), "offer_catalog").replace(replay.offers, progress)
-    return replay.answers
+    catalog = load(spark, data_dir, "offer_catalog")
+    backlog = Backlog.of(load(spark, data_dir, "api_requests"), data_dir, output_folder(spark, "catalog", out_dir))
+    replay, progress = concurrently(spark, [lambda: replayed(catalog, backlog.requests), backlog.enter])
+    backlog.store(catalog, replay.written, replay.deleted, progress)
+    late = backlog.overtaken.selectExpr("request_id", "verb", "'late' as status")
+    return replay.answers.unionByName(late, allowMissingColumns=True)

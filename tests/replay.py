@@ -1,6 +1,6 @@
 """The plain meaning of a request log, to test the batch and the streaming jobs against."""
 
-from offerloom.serving.changes import REQUIRED_FIELDS
+from offerloom.serving.ledger import REQUIRED_FIELDS
 from offerloom.serving.lookups import ANSWER_COLUMNS
 from offerloom.serving.search import FACET_COLUMNS
 

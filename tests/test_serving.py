@@ -6,15 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from offerloom.serving.changes import apply_offer_changes
+from offerloom.serving.ledger import Backlog
 from offerloom.serving.nearby import offers_near_candidates
 from offerloom.serving.paging import browse_list, page_after
 from offerloom.serving.replay import replay_request_log
 from offerloom.serving.search import answer_searches, matching_offers
-from offerloom.sources.inputs import load
+from offerloom.sources.inputs import load, stored_table
 from offerloom.sources.tables import Table
 from tests.odd_rows import odd_tables
 from tests.replay import answered, replayed
-from tests.support import assert_same_rows, frame, records, sample_folder, write_tables
+from tests.support import assert_same_rows, frame, records, sample_folder, utc, write_tables
 
 
 def test_changes_equal_a_replay_one_by_one(spark, odd_folder, tmp_path):
@@ -102,3 +103,57 @@ def test_an_offer_in_a_dense_town_counts_once(spark, tmp_path):
     found = records(offers_near_candidates(spark, folder), "id_candidat")
     assert [row["offers"] for row in found] == [3, 3, 4, 4, 0]
     assert (found[3]["nearest_id"], found[3]["distance_km"]) == (1, 0)
+
+
+@pytest.mark.parametrize("run", [apply_offer_changes, replay_request_log])
+def test_late_requests_act_unless_they_would_undo_a_newer_edit(shuffling, tmp_path, run):
+    def request(number: int, hour: int, verb: str, offer: int, **body) -> dict:
+        when = utc(f"2025-07-01T{hour:02}:00")
+        return {"request_id": number, "requested_at": when, "verb": verb, "offer_id": offer, "body": body or None}
+
+    offers = [{"id": number, "title": "first"} for number in range(1, 6)]
+    log = [request(1, 10, "PATCH", 1, title="newer"), request(2, 11, "PATCH", 2, title="newer")]
+    log.append(request(3, 12, "PUT", 3, title="incomplete"))
+    lake = write_tables(tmp_path, offer_catalog=offers, api_requests=log)
+    run(shuffling, lake, lake)
+    stored_files = set(load(shuffling, lake, "offer_catalog").inputFiles())
+
+    late = [request(4, 9, "DELETE", 1), *(request(3 + offer, 9, "PATCH", offer, title="late") for offer in (2, 3))]
+    write_tables(tmp_path, offer_catalog=offers, api_requests=[*log, *late, *late])
+    result = run(shuffling, lake, lake)
+    catalog = load(shuffling, lake, "offer_catalog")
+    assert dict(catalog.select("id", "title").collect()) == {2: "newer", 3: "late", 4: "first", 5: "first"}
+    assert stored_files < set(catalog.inputFiles())
+    if run is replay_request_log:
+        assert sorted(result.select("request_id", "status").collect()) == [(4, "ok"), (5, "late"), (6, "ok")]
+    else:
+        refused = Table(shuffling, f"{lake}/refused_changes").read()
+        assert sorted(refused.select("request_id", "reason").collect()) == [(3, "invalid"), (5, "late")]
+
+
+def test_requests_count_as_handled_only_once_their_offers_are_stored(spark, odd_folder, tmp_path, monkeypatch):
+    tables = odd_tables()
+    requests = sorted(tables["api_requests"], key=lambda row: (row["requested_at"], row["request_id"]))
+    lake = write_tables(tmp_path, offer_catalog=tables["offer_catalog"], api_requests=requests[:1])
+    apply_offer_changes(spark, lake, lake)
+    write_tables(tmp_path, api_requests=requests)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Backlog, "store", lambda *_: 1 / 0)
+        apply_offer_changes(spark, lake, lake)
+    expected = apply_offer_changes(spark, odd_folder)
+    assert_same_rows(apply_offer_changes(spark, lake, lake), expected)
+
+    copy = write_tables(tmp_path / "copy", api_requests=requests)
+    apply_offer_changes(spark, lake, copy)
+    assert_same_rows(apply_offer_changes(spark, copy, copy), expected)
+
+
+@pytest.mark.parametrize(("latitude", "is_rewritten"), [(45.5, False), (45.123456789, True)])
+def test_stored_decimal_coordinates_are_widened_only_if_a_change_needs_it(spark, tmp_path, latitude, is_rewritten):
+    patch = {"request_id": 1, "requested_at": utc("2025-07-01"), "verb": "PATCH", "offer_id": 1}
+    lake = write_tables(tmp_path, api_requests=[{**patch, "body": {"latitude": latitude}}])
+    offers = frame(spark, "offer_catalog", [{"id": 1}, {"id": 2, "latitude": 1.25}])
+    table = stored_table(spark, lake, "offer_catalog")
+    table.replace(offers.withColumn("latitude", offers.latitude.cast("decimal(9, 6)")))
+    assert dict(apply_offer_changes(spark, lake, lake).select("id", "latitude").collect()) == {1: latitude, 2: 1.25}
+    assert bool(table.obsolete_folders()) == is_rewritten
