@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.columns import once
 from offerloom.llm.expressions import let, running
-from offerloom.llm.frames import other_columns
+from offerloom.llm.frames import other_columns, staged
 from offerloom.llm.trigram_query import EVERYTHING, AllOf, Query, trigram_query, trigrams_in
 
 BLOCK_BITS = 6
@@ -43,10 +43,11 @@ BASE_RULES = (
     SecretRule("access", "AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", "[0-9a-f]{24,}"),
 )
-# The published formats of common credentials.
+# The published formats of common credentials. A rule that can fail after a long run mustn't start again
+# inside that run, or its time would grow with the square of the run.
 FORMAT_RULES = (
     SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----"),
-    SecretRule("jwt", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
+    SecretRule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("bearer", r"(?i)authorization: *bearer +([\w.~+/=-]{16,})", 1),
     SecretRule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
@@ -133,8 +134,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
     if not rules:
         raise ValueError("a scan needs at least one rule")
     queries = [trigram_query(rule.pattern) for rule in rules]
-    candidates = candidate_blocks(trigram_index(docs) if index is None else index, queries)
-    rows = docs.select("doc_id", "text", _block("doc_id"), other_columns(docs, ["doc_id", "text", "secrets"]))
+    # Stored, the candidates have a known size, so the texts aren't shuffled to meet a few of them.
+    candidates = staged(candidate_blocks(trigram_index(docs) if index is None else index, queries))
+    block = F.coalesce(_block("doc_id"), F.xxhash64("text")).alias("block")
+    rows = docs.select("doc_id", "text", block, other_columns(docs, ["doc_id", "text", "secrets"]))
 
     def spans_of(number: int) -> Column:
         spans = _verified(F.col("text"), rules[number], number)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -74,6 +75,14 @@ def test_spans_equal_a_full_scan(shuffling):
     assert {secret["kind"] for row in found for secret in row["secrets"]} == {rule.kind for rule in RULES}
 
 
+def test_a_long_run_of_false_starts_takes_linear_time(spark):
+    starts = ["eyJ-", "xoxb-.", "token ", "-----BEGIN PRIVATE KEY-----", "authorization: bearer ", "ghp_", "sk_live_"]
+    docs = documents(spark, {key: start * 100_000 + " .eyJ " + PARTS[-2] for key, start in enumerate(starts)})
+    began = time.monotonic()
+    assert all(row.secrets[-1].kind == "jwt" for row in find_secrets(docs).select("secrets").collect())
+    assert time.monotonic() - began < 60
+
+
 def test_rules_that_all_scan_fully_and_an_empty_table(spark):
     rules = [SecretRule("pin", r"\d{4}")]
     assert find_secrets(documents(spark, {1: "é 1234"}), rules).first().secrets == [("pin", 2, 6)]
