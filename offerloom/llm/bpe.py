@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from offerloom.llm.frames import Batches, map_batches
 from offerloom.llm.prefix_encoder import PrefixEncoder, token_halves
-from offerloom.llm.vocabulary import read_ranks
+from offerloom.llm.vocabulary import read_ranks, stand_ins
 
 EDITABLE = "doc_id long, text string, ids array<int>, last_tokens array<int>"
 
@@ -28,7 +28,7 @@ type Step = Callable[[PrefixEncoder, pa.RecordBatch], pa.RecordBatch]
 def _with_encoder(rows: DataFrame, ranks_path: str | None, step: Step, schema: str) -> DataFrame:
     """Apply a step to every batch, with one encoder per task."""
     ranks = read_ranks(ranks_path)
-    vocabulary = rows.sparkSession.sparkContext.broadcast((ranks, token_halves(ranks)))
+    vocabulary = rows.sparkSession.sparkContext.broadcast((ranks, token_halves(ranks), stand_ins()))
 
     def run(batches: Batches) -> Batches:
         with closing(PrefixEncoder(*vocabulary.value)) as encoder:

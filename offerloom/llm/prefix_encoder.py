@@ -10,6 +10,7 @@ import sys
 from array import array
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import accumulate, pairwise
 
 import regex
 
@@ -81,18 +82,24 @@ class PrefixEncoder:
     holds the prefix's packed ids, and so ends with its last token. A long piece has a table of its own.
     """
 
-    def __init__(self, ranks: dict[bytes, int], halves: Halves):
-        self._ranks, self._halves = ranks, halves
+    def __init__(self, ranks: dict[bytes, int], halves: Halves, stand_ins: dict[int, str]):
+        self._stand_ins, self._disputed = stand_ins, frozenset(map(chr, stand_ins))
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._endings = dict.fromkeys(token[cut:] for token in ranks for cut in range(1, len(token)))
         self._endings |= {token: (len(token), array("i", [rank]).tobytes()) for token, rank in ranks.items()}
-        self._pieces = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
+        self._split = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
         self._can_follow = _Memo(lambda pair: _stay_apart(ranks, halves, *map(self._tokens.get, array("i", pair))))
         # A tail that ends no token tells all the tokens that can end a text.
         self._by_tail = _Memo(lambda tail: None if tail in self._endings else self._ending_tokens(tail, len(tail)))
         self._by_prefix = _Memo(self._prefix_ids)
         self._ids_of = _Memo(self._piece_ids)
 
+    def _pieces(self, text: str) -> list[str]:
+        if text.isascii() or self._disputed.isdisjoint(text):
+            return self._split(text)
+        ends = accumulate(map(len, self._split(text.translate(self._stand_ins))), initial=0)
+        return [text[start:end] for start, end in pairwise(ends)]
+
     def _ending_tokens(self, piece: bytes, end: int) -> tuple[tuple[int, bytes], ...]:
         """The length and packed id of each token that ends ``piece[:end]``, the longest first."""
         found = []

@@ -1,13 +1,37 @@
-"""Rank files of byte-level BPE tokenizers."""
+"""Rank files of byte-level BPE tokenizers, and how they cut a text into pieces."""
 
 import base64
 import os
+import sys
+from functools import cache
 from pathlib import Path
 
+import regex
+import tiktoken
+
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-# How these tokenizers cut a text into the pieces that are encoded separately. Which characters are
-# letters or numbers follows the Unicode version of the library that applies it.
+# How these tokenizers cut a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern's classes that change with the Unicode version, each with a member that no contraction has.
+CLASS_MEMBERS = {r"\p{L}": "x", r"\p{N}": "0", r"[^\s\p{L}\p{N}]": "!"}
+SURROGATES = range(0xD800, 0xE000)
+
+
+@cache
+def stand_ins() -> dict[int, str]:
+    """For each code point that ``regex`` classes otherwise than tiktoken does, a member of tiktoken's class.
+
+    The two libraries follow different versions of Unicode. tiktoken tells its classes by what it
+    keeps of all characters under a pattern of one class; it is needed only where the job is submitted.
+    """
+    everything = "".join(chr(code) for code in range(sys.maxunicode + 1) if code not in SURROGATES)
+    single_bytes, found = {bytes([byte]): byte for byte in range(256)}, {}
+    for members, member in CLASS_MEMBERS.items():
+        probe = tiktoken.Encoding("probe", pat_str=f"{members}+", mergeable_ranks=single_bytes, special_tokens={})
+        for start in range(0, len(everything), 64):
+            kept = probe.decode(probe.encode_ordinary(everything[start : start + 64]))
+            found |= dict.fromkeys(map(ord, regex.sub(f"{members}+", "", kept)), member)
+    return found
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:

@@ -2,7 +2,7 @@
 
 import math
 import random
-import unicodedata
+import sys
 from array import array
 
 import pytest
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from offerloom.llm import bpe
 from offerloom.llm.prefix_encoder import PrefixEncoder, token_halves
 from offerloom.llm.token_counts import length_histogram, length_quantiles, token_lengths, truncated_totals
-from offerloom.llm.vocabulary import SPLIT_PATTERN, read_ranks
+from offerloom.llm.vocabulary import SPLIT_PATTERN, SURROGATES, read_ranks, stand_ins
 from offerloom.sources.inputs import small_frame
 from tests.llm.corpus import by_id, documents, odd_documents, with_clashes
 
 RANKS = read_ranks()
 LIBRARY = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
-ENCODER = PrefixEncoder(RANKS, token_halves(RANKS))
+ENCODER = PrefixEncoder(RANKS, token_halves(RANKS), stand_ins())
 PIECES = st.sampled_from([*"aaeht'sl  \n\t=-0é😀\u00a0\x1c\x85", "'ll", "the", "ing", "====", "aaaa", "<|endoftext|>"])
 TEXTS = st.text() | st.lists(PIECES, max_size=60).map("".join)
 
@@ -33,9 +33,7 @@ def test_both_prefix_tables_give_the_librarys_ids(text):
 
 
 def test_every_character_is_split_like_the_library_does():
-    # Only assigned characters have a class on which all Unicode versions agree.
-    characters = [it for it in map(chr, range(0x34000)) if unicodedata.category(it) not in ("Cn", "Cs")]
-    text = "".join(f"{character}'s" for character in characters)
+    text = "".join(f"{chr(code)}'s" for code in range(sys.maxunicode + 1) if code not in SURROGATES)
     assert array("i", ENCODER.encode(text)) == array("i", LIBRARY.encode_ordinary(text))
 
 
