@@ -23,10 +23,13 @@ class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
     A line must exceed both line limits: the count protects small hosts and the share large ones.
+    Both count distinct documents. With ``copies_count_once`` they count distinct texts, so that exact
+    copies don't erase each other where a later deduplication is to keep one of them.
     """
 
     line_documents: int = 10
     line_share: float = 0.001
+    copies_count_once: bool = False
     min_words: int = 10
     max_repeat_percent: int = 20
     min_remaining_percent: int = 25
@@ -72,24 +75,25 @@ def text_measures(text: Column) -> Column:
     return let(words_of(text), measures)
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
+def _hashed_lines(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     """One narrow row per line with a word. Case, spacing and the values of numbers don't affect its hash."""
-    lines = docs.select("doc_id", "host", "text", F.xxhash64("text").alias("version")).select(
-        "doc_id", "host", "version", F.posexplode(F.split("text", "\n")).alias("line_number", "raw")
+    holder = F.xxhash64("text") if limits.copies_count_once else F.col("doc_id")
+    lines = docs.select("doc_id", "host", "text", holder.alias("holder")).select(
+        "doc_id", "host", "holder", F.posexplode(F.split("text", "\n")).alias("line_number", "raw")
     )
     spaced = F.regexp_replace(F.regexp_replace(F.lower("raw"), "[0-9]+", "0"), r"\s{2,}|[\t-\r]", " ")
     normal = lines.select("*", once(F.trim(spaced)).alias("normal")).where("normal != ''")
     n_words = F.octet_length("normal") - F.octet_length(F.replace("normal", F.lit(" "))) + 1
     return normal.select(
-        "doc_id", "host", "version", "line_number", F.xxhash64("normal").alias("line"), n_words.alias("n_words")
+        "doc_id", "host", "holder", "line_number", F.xxhash64("normal").alias("line"), n_words.alias("n_words")
     )
 
 
 def _boilerplate(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     """The lines of each host that exceed both limits, with their number of ``occurrences``."""
-    per_version = lines.groupBy("host", "line", "version").count()
-    counts = per_version.groupBy("host", "line").agg(F.count("*").alias("holders"), F.sum("count").alias("occurrences"))
-    hosts = lines.groupBy("host").agg(F.count_distinct("version").alias("host_size"))
+    per_holder = lines.groupBy("host", "line", "holder").count()
+    counts = per_holder.groupBy("host", "line").agg(F.count("*").alias("holders"), F.sum("count").alias("occurrences"))
+    hosts = lines.groupBy("host").agg(F.count_distinct("holder").alias("host_size"))
     frequent = staged(counts.where(F.col("holders") > limits.line_documents))
     sized = balanced_join(frequent, staged(hosts), ["host"], "host_size")
     return sized.where(F.col("holders") > limits.line_share * F.col("host_size")).select("host", "line", "occurrences")
@@ -110,14 +114,14 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     that is too short or too repetitive by itself. ``kept`` is false for those, and for documents
     that have too few words left without their boilerplate.
 
-    A line is counted once per different text of its host, so exact copies don't erase each other;
-    they are for deduplication to settle. A null host is one host. A null or empty text stays as it
+    A line is counted once per document of its host, so a page that a host serves over and over loses
+    all its lines and is rejected. A null host is one host. A null or empty text stays as it
     is, has no words and fails. Long texts are measured whole. Ids are treated as in ``identified``,
     and other columns as in ``other_columns``. No rows give no rows.
     """
     other = other_columns(docs, ["doc_id", "text", *MEASURES, *VERDICTS])
     docs = identified(docs.select("doc_id", "text", F.xxhash64(host).alias("host"), other))
-    lines = staged(_hashed_lines(docs))
+    lines = staged(_hashed_lines(docs, limits))
     removals = balanced_join(lines, staged(_boilerplate(lines, limits)), ["host", "line"], "occurrences")
     removed = removals.groupBy("doc_id").agg(
         F.collect_list("line_number").alias("numbers"), F.sum("n_words").alias("lost")

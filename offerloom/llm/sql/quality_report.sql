@@ -11,12 +11,12 @@ twice as (select doc_id, place from windows qualify count(*) over (partition by
 repeats as (select doc_id, count(distinct place + step) as n from twice, range(5) steps(step) group by doc_id),
 lines as (
     select *, regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+') as normal
-    from (select doc_id, source, md5(text) as version, unnest(string_split(text, chr(10))) as line from docs)
+    from (select doc_id, source, unnest(string_split(text, chr(10))) as line from docs)
     where len(normal) > 0
 ),
 judged as (
-    select *, count(distinct version) over (partition by source, normal)
-        > greatest(10, 0.001 * count(distinct version) over (partition by source)) as boilerplate
+    select *, count(distinct doc_id) over (partition by source, normal)
+        > greatest(10, 0.001 * count(distinct doc_id) over (partition by source)) as boilerplate
     from lines
 ),
 by_line as (

@@ -1,6 +1,10 @@
-"""The quality rules, on rows whose results are worked out by hand."""
+"""The quality rules, on rows whose results are worked out by hand and against a plain loop."""
 
-from offerloom.llm.quality import MEASURES, QualityLimits, apply_quality_rules
+import random
+import re
+from collections import Counter
+
+from offerloom.llm.quality import MEASURES, VERDICTS, QualityLimits, apply_quality_rules
 from tests.llm.corpus import by_id, documents, odd_documents, odd_texts, prose
 
 
@@ -8,6 +12,53 @@ def body(seed: int, n_words: int = 30) -> str:
     return " ".join(prose(seed, n_words))
 
 
+def judged(rows: list[tuple[int, str | None, str | None]]) -> dict[int, dict]:
+    """The rules with their default limits, one document after the other."""
+
+    def words_in(text: str) -> list[str]:
+        return re.findall(r"[^ \t-\r]+", text)
+
+    def normal(line: str) -> tuple[str, ...]:
+        return tuple(words_in(re.sub("[0-9]+", "0", line.lower())))
+
+    rows, results = [(key, text or "", host) for key, text, host in rows], {}
+    holders = Counter((host, line) for _, text, host in rows for line in set(map(normal, text.split("\n"))) if line)
+    host_sizes = Counter(host for _, text, host in rows if words_in(text))
+    for key, text, host in rows:
+        words, lines = words_in(text), list(filter(normal, text.split("\n")))
+        windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        counts = Counter(windows)
+        repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
+        removed = [line for line in map(normal, lines) if holders[host, line] > max(10, host_sizes[host] / 1000)]
+        failed, lost = len(words) < 10 or 5 * len(repeated) > len(words), sum(map(len, removed))
+        results[key] = {
+            "n_words": len(words),
+            "word_chars": sum(map(len, words)),
+            "n_symbols": sum(map(text.count, "#*$%&|<>")),
+            "n_dup_lines": len(lines) - len(set(lines)),
+            "n_repeat_words": len(repeated),
+            "base_failed": failed,
+            "kept": not failed and len(words) - lost >= max(10, len(words) / 4),
+            "n_removed_lines": len(removed),
+            "n_removed_words": lost,
+        }
+    return results
+
+
+def test_shared_lines_and_copies_of_an_error_page_equal_a_plain_loop(spark):
+    chance, shared = random.Random(1), [f"{body(900 + n, 2 + n)} | {{}}" for n in range(25)]
+
+    def page(key: int) -> str:
+        own = [chance.choice([str, str.upper])(it.format(key)) for it in chance.choices(shared, k=chance.randrange(6))]
+        return "\n".join([*own, " ", body(key, chance.randrange(40))])
+
+    rows = [(key, page(key), chance.choice(["shop", "blog", None])) for key in range(330)]
+    rows += [(key, f"Page not found {body(999, 12)}", "shop") for key in range(1000, 1500)]
+    found = by_id(apply_quality_rules(documents(spark, rows)).select("doc_id", *MEASURES, *VERDICTS))
+    assert found == judged(rows)
+    assert 100 < sum(row["kept"] for row in found.values()) < 300 and not found[1000]["kept"]
+
+
 def test_measures(spark):
     texts = {
         1: "a b c d e x a b c d e",
@@ -31,7 +82,7 @@ def test_a_hosts_boilerplate_goes_and_depleted_documents_with_it(shuffling):
     rows += [(20, f"{menu.upper()}\nfew words", "shop"), (21, f"{menu}\n{body(21)}", "blog")]
     rows += [(key, body(30), "shop") for key in range(30, 60)]
     rows += [(key, f"ten times only\n{body(key)}", None) for key in range(60, 70)]
-    found = by_id(apply_quality_rules(documents(shuffling, rows)))
+    found = by_id(apply_quality_rules(documents(shuffling, rows), limits=QualityLimits(copies_count_once=True)))
     assert (found[3]["text"], found[3]["n_removed_lines"], found[3]["n_removed_words"]) == (f"{body(3)}\n", 2, 16)
     assert [key for key, row in found.items() if not row["kept"]] == [20]
     assert not found[20]["base_failed"]
