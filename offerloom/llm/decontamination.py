@@ -2,31 +2,35 @@
 
 A seed hashes the tokens under the ones of a mask and ignores those under its zeros, so it survives
 substitutions there. Test and training seeds are joined, and each hit is verified on the tokens
-around it. Tokens are runs of letters and digits, in lower case.
+around it. Tokens are runs of letters and digits, in lower case. Each Chinese or Japanese character
+is a token by itself; in other scripts without spaces between words, a token is a whole phrase.
 
 A document overlaps an item where ``WINDOW`` consecutive tokens of the item, or all of a shorter
 one, stand in it with at most one in five substituted. Wherever those substitutions fall, one of
-the ``MASKS`` avoids them all, so no such overlap is missed.
+the ``MASKS`` avoids them all, so no such overlap is missed. An item too short for the masks has
+one solid seed, and overlaps where it is quoted exactly.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.columns import once
 from offerloom.llm.arrays import GOLDEN, Flat, flat_bytes, mixed, owners, text_chunks, word_hashes
-from offerloom.llm.frames import Batches, identified, map_batches, staged
+from offerloom.llm.frames import Batches, balanced_join, identified, map_batches, staged
 from offerloom.operators.joins import salted_join
 
 MASKS = ("1101111", "10011111", "11101101", "11110011", "110101011", "110010001011")
 WINDOW = 16
 TOKENS_PER_SUBSTITUTION = 5
-MIN_ITEM_TOKENS = 8
+MIN_SPACED_TOKENS = 8
+MIN_TELLING_TOKENS = 5
 LOOK_BACK = WINDOW - min(map(len, MASKS))
+COMMON_SEED_ROWS = 8
 LETTERS = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 FILTER_PROBES = (0, 6, 12, 18, 24)
 MAX_FILTER_CELLS = 1 << 23
@@ -34,29 +38,33 @@ MAX_FILTER_CELLS = 1 << 23
 
 def _tokens(texts: pa.Array) -> Flat:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
-    return word_hashes(*flat_bytes(plain), LETTERS)
+    spaced = pc.replace_substring_regex(plain, r"[\p{Han}\p{Hiragana}\p{Katakana}]\pM*", r" \0 ")
+    return word_hashes(*flat_bytes(spaced), LETTERS)
 
 
-def _seeds(texts: DataFrame, wanted: Callable[[np.ndarray], np.ndarray], filler: int) -> DataFrame:
+def _seeds(
+    texts: DataFrame, solid_lengths: Sequence[int], wanted: Callable[[np.ndarray], np.ndarray], filler: int
+) -> DataFrame:
     """The seeds at the places that ``wanted`` picks, each with the tokens around it as its ``context``.
 
     Tokens are packed as odd 32-bit integers. Beyond the text stands the even ``filler``.
     """
+    masks = [*MASKS, *("1" * length for length in solid_lengths)]
 
     def seeded(batches: Batches) -> Batches:
         for batch in text_chunks(batches):
             tokens, offsets = _tokens(batch["text"])
             padded, found = np.append(tokens, np.zeros(WINDOW, np.uint64)), []
-            for number, mask in enumerate(MASKS):
-                seeds = np.full(len(tokens), number, np.uint64)
+            for mask in masks:
+                seeds = np.full(len(tokens), int(mask, 2), np.uint64)
                 for step in (step for step, digit in enumerate(mask) if digit == "1"):
                     seeds *= GOLDEN
                     seeds += padded[step : step + len(tokens)]
                 seeds = mixed(seeds).view(np.int64)
                 places = wanted(seeds)
                 places = places[places + len(mask) <= offsets[owners(offsets, places) + 1]]
-                found.append((seeds[places], places, places + len(mask)))
-            seeds, starts, ends = map(np.concatenate, zip(*found, strict=True))
+                found.append((seeds[places], places, places + len(mask), np.full(len(places), "0" not in mask)))
+            seeds, starts, ends, solid = map(np.concatenate, zip(*found, strict=True))
             text = owners(offsets, starts)
             around = starts[:, None] + np.arange(-LOOK_BACK, WINDOW)
             beyond = (around < offsets[text, None]) | (around >= offsets[text + 1, None])
@@ -67,12 +75,14 @@ def _seeds(texts: DataFrame, wanted: Callable[[np.ndarray], np.ndarray], filler:
                     "id": batch["id"].take(text),
                     "start": starts - offsets[text],
                     "end": ends - offsets[text],
+                    "is_solid": solid,
                     "n_tokens": np.diff(offsets)[text],
                     "context": pa.array(map(bytes, contexts), pa.binary()),
                 }
             )
 
-    return map_batches(texts, seeded, "seed long, id long, start long, end long, n_tokens long, context binary")
+    schema = "seed long, id long, start long, end long, is_solid boolean, n_tokens long, context binary"
+    return map_batches(texts, seeded, schema)
 
 
 def _seed_filter(tests: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
@@ -104,27 +114,74 @@ def _agreeing(own: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array((so_far[:, WINDOW:] - so_far[:, :-WINDOW]).max(axis=1))
 
 
+def _needed(n_tokens: str) -> Column:
+    """How many tokens of a window must agree, for an item of that length."""
+    window = F.least(n_tokens, F.lit(WINDOW))
+    return window - F.when(window < MIN_SPACED_TOKENS, 0).otherwise(F.floor(window / TOKENS_PER_SUBSTITUTION))
+
+
+def _context_tokens() -> Column:
+    return F.expr(f"transform(sequence(0, {LOOK_BACK + WINDOW - 1}), place -> substring(context, 4 * place + 1, 4))")
+
+
+def _by_rare_tokens(tests: DataFrame) -> DataFrame:
+    """Each test seed once for each of a few rare tokens around it, with a ``key`` of both.
+
+    Of a window's tokens, one more than may disagree are taken, so every overlap agrees in one of them.
+    Places beyond the item never agree; they are taken first and need no key.
+    """
+    tokens = tests.select("*", F.posexplode(_context_tokens()).alias("place", "token"))
+    keyed = tokens.withColumn("key", F.xxhash64("seed", "place", "token"))
+    counted = balanced_join(keyed, staged(keyed.groupBy("key").count()), ["key"], "count")
+    choice = F.expr("struct(if(token = X'00000000', 0, count) as holders, place, key)")
+    rarest_first = counted.groupBy(*tests.columns).agg(F.sort_array(F.collect_list(choice)).alias("choices"))
+
+    def taken(first: Column) -> Column:
+        within = F.filter("choices", lambda it: it.place.between(first, first + WINDOW - 1))
+        return F.filter(F.slice(within, 1, (WINDOW + 1 - _needed("n_tokens")).cast("int")), lambda it: it.holders > 0)
+
+    keys = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(LOOK_BACK)), taken))["key"])
+    return rarest_first.select(*tests.columns, F.explode(keys).alias("key"))
+
+
+def _hits(training: DataFrame, tests: DataFrame) -> DataFrame:
+    """Each training seed with the test seeds, as ``item``, that it may overlap.
+
+    Many items can share a seed, as in the opening of a question. Such a seed is joined together with a
+    further token, so a document that has only the opening doesn't meet all those items.
+    """
+    counts = staged(tests.groupBy("seed").count())
+    is_common = F.col("count") > COMMON_SEED_ROWS
+    counted = balanced_join(tests, counts, ["seed"], "count")
+    rare, common = (counted.where(kind).drop("count") for kind in (~is_common, is_common))
+    keyed = rare.withColumn("key", F.col("seed")).union(_by_rare_tokens(common))
+    items = staged(keyed.select("key", F.struct("id", "start", "n_tokens", "context").alias("item")))
+
+    with_each_token = F.transform(_context_tokens(), lambda token, place: F.xxhash64("seed", place, token))
+    keys = F.explode(F.when(is_common, with_each_token).otherwise(F.array("seed"))).alias("key")
+    known = salted_join(training.withColumn("spot", F.xxhash64("id", "start")), counts, ["seed"], "inner", "spot")
+    return salted_join(known.select("*", keys), items, ["key"], "inner", "spot")
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each alignment at which a document overlaps an item of ``benchmark`` (``item_id``, ``text``).
 
     Its verified seeds span the document's tokens from ``start`` up to ``end``, and the item's from
     ``item_start``. ``n_agreeing`` is the number of equal tokens in its best window.
 
-    Null and empty texts overlap nothing, nor do items of fewer than ``MIN_ITEM_TOKENS`` tokens,
-    which would match by chance. Long texts are searched whole. Repeated rows count once, and a null
-    id is reported like any other. Other columns are ignored. If either table is empty, so is the result.
+    Null texts and those without a token overlap nothing. Long texts are searched whole. Repeated rows
+    count once, and a null id is reported like any other. Other columns are ignored. If either table is
+    empty, so is the result.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").distinct()
-    tests = _seeds(items, lambda seeds: np.arange(len(seeds)), filler=0)
-    tests = staged(tests.where(F.col("n_tokens") >= MIN_ITEM_TOKENS))
+    tests = _seeds(items, range(1, MIN_SPACED_TOKENS), lambda seeds: np.arange(len(seeds)), filler=0)
+    tests = staged(tests.where(f"if(is_solid, end - start = n_tokens, n_tokens >= {MIN_SPACED_TOKENS})"))
+    short_lengths = [length for (length,) in tests.where("is_solid").select("n_tokens").distinct().collect()]
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    training = staged(_seeds(texts, _seed_filter(tests), filler=2))
-    item = F.struct("id", "start", "n_tokens", "context").alias("item")
-    hits = salted_join(training, tests.select("seed", item), ["seed"], "inner", "id")
+    hits = _hits(staged(_seeds(texts, short_lengths, _seed_filter(tests), filler=2)), tests)
 
     compared = hits.withColumn("n_agreeing", once(F.arrow_udf(_agreeing, "int")("context", "item.context")))
-    window = F.least("item.n_tokens", F.lit(WINDOW))
-    verified = compared.where(F.col("n_agreeing") >= window - F.floor(window / TOKENS_PER_SUBSTITUTION))
+    verified = compared.where(F.col("n_agreeing") >= _needed("item.n_tokens"))
     shift = (F.col("start") - F.col("item.start")).alias("shift")
     alignments = verified.groupBy(F.col("id").alias("doc_id"), F.col("item.id").alias("item_id"), shift)
     return alignments.agg(
@@ -135,17 +192,22 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ).drop("shift")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, min_tokens: int = MIN_TELLING_TOKENS) -> DataFrame:
     """For each document, whether it is ``contaminated``, its ``n_overlaps`` and the ``item_ids`` that it holds.
 
-    Ids are treated as in ``identified``, and all else as in ``benchmark_overlaps``.
+    Fewer than ``min_tokens`` tokens can agree by chance. Items that overlap by so few don't count, and are
+    listed apart as ``short_item_ids``. Ids are treated as in ``identified``, and all else as in ``benchmark_overlaps``.
     """
-    docs = identified(docs.select("doc_id", "text"))
-    overlaps = benchmark_overlaps(docs, benchmark).groupBy("doc_id")
-    found = overlaps.agg(F.count("*").alias("n_overlaps"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    return docs.join(found, "doc_id", "left").selectExpr(
+    docs, is_telling = identified(docs.select("doc_id", "text")), F.col("n_agreeing") >= min_tokens
+    found = benchmark_overlaps(docs, benchmark).groupBy("doc_id").agg(
+        F.count_if(is_telling).alias("n_overlaps"),
+        F.sort_array(F.collect_set(F.when(is_telling, F.col("item_id")))).alias("item_ids"),
+        F.sort_array(F.collect_set(F.when(~is_telling, F.col("item_id")))).alias("short_item_ids"),
+    )
+    return docs.join(found, "doc_id", "left").fillna(0, ["n_overlaps"]).selectExpr(
         "doc_id",
-        "n_overlaps is not null as contaminated",
-        "coalesce(n_overlaps, 0) as n_overlaps",
+        "n_overlaps > 0 as contaminated",
+        "n_overlaps",
         "coalesce(item_ids, array()) as item_ids",
+        "coalesce(short_item_ids, array()) as short_item_ids",
     )

@@ -3,7 +3,8 @@
 import random
 from itertools import combinations
 
-from offerloom.llm.decontamination import MASKS, MIN_ITEM_TOKENS, WINDOW, benchmark_overlaps, contamination
+from offerloom.llm import decontamination
+from offerloom.llm.decontamination import MASKS, MIN_SPACED_TOKENS, WINDOW, benchmark_overlaps, contamination
 from offerloom.llm.frames import SCHEMAS
 from offerloom.sources.inputs import small_frame
 from tests.llm.corpus import by_id, documents, odd_documents, odd_texts, prose, with_clashes
@@ -11,15 +12,16 @@ from tests.llm.corpus import by_id, documents, odd_documents, odd_texts, prose,
 
 def overlaps(doc: list[str], item: list[str]) -> bool:
     window = min(len(item), WINDOW)
+    allowed = window // 5 if window >= MIN_SPACED_TOKENS else 0
     for shift in {at - own for at, word in enumerate(doc) for own, its in enumerate(item) if word == its}:
         agree = [0 <= at + shift < len(doc) and doc[at + shift] == word for at, word in enumerate(item)]
-        if any(sum(agree[at : at + window]) >= window - window // 5 for at in range(len(item))):
-            return len(item) >= MIN_ITEM_TOKENS
+        if any(sum(agree[at : at + window]) >= window - allowed for at in range(len(item))):
+            return True
     return False
 
 
 def test_some_mask_avoids_any_allowed_substitutions():
-    for length in range(MIN_ITEM_TOKENS, WINDOW + 1):
+    for length in range(MIN_SPACED_TOKENS, WINDOW + 1):
         placements = [
             {start + at for at, digit in enumerate(mask) if digit == "1"}
             for mask in MASKS
@@ -42,6 +44,29 @@ def test_overlaps_equal_brute_force(shuffling):
     assert 80 < len(expected) < 250
 
 
+def test_a_shared_opening_does_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    sizes, hits, opening, chance = [], decontamination._hits, prose(0, 9), random.Random(1)
+    monkeypatch.setattr(decontamination, "_hits", lambda *sides: sizes.append(hits(*sides).count()) or hits(*sides))
+    for count in (150, 300):
+        items = {key: opening + prose(1000 + key, 3 + key % 12) for key in range(count)}
+        docs = {key: prose(2000 + key, 5) + opening + prose(3000 + key, 20) for key in range(count)}
+        for key in range(0, count, 5):
+            docs[key] = [word if chance.random() < 0.85 else "changed" for word in items[key]]
+        benchmark = small_frame(spark, [(key, " ".join(words)) for key, words in items.items()], SCHEMAS["benchmark"])
+        found = benchmark_overlaps(documents(spark, {key: " ".join(words) for key, words in docs.items()}), benchmark)
+        expected = {(doc, item) for doc in docs for item in items if overlaps(docs[doc], items[item])}
+        assert {(row.doc_id, row.item_id) for row in found.collect()} == expected and len(expected) > count / 10
+    assert sizes[1] < 2.5 * sizes[0] and sizes[1] < 20 * 300
+
+
+def test_short_items_count_when_quoted_exactly_and_tiny_ones_are_listed_apart(spark):
+    items = [(1, "Who wrote the long letter?"), (2, "Yes, indeed"), (3, "谁写了那封很长的信给市长")]
+    texts = {1: "Ask who wrote the long letter", 2: "who wrote the short letter", 3: "oh yes indeed"}
+    texts[4] = "请问谁写了那封很短的信给市长呢"
+    found = contamination(documents(spark, texts), small_frame(spark, items, SCHEMAS["benchmark"])).drop("n_overlaps")
+    assert sorted(found.collect()) == [(1, True, [1], []), (2, False, [], []), (3, False, [], [2]), (4, True, [3], [])]
+
+
 def test_case_and_punctuation_hide_nothing(spark):
     item = prose(1, 20)
     docs = documents(spark, {1: "Two words: “" + ",\u00a0".join(item).upper() + "”!"})
