@@ -8,12 +8,14 @@ Lossless filters keep the pairs few. A document with too many shingles of its ow
 Equal sets take part once. Partners must share a shingle early enough in the order, and their bit
 sketches mustn't differ too much (Sandes and others, 2020). And two documents that other links
 already connect need no comparing, so a large group of near copies costs as many comparisons as it
-has members.
+has members. Pages from one template share even their early shingles without being near copies; they
+are told apart by the further shingles that partners must share.
 """
 
 import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ BYTES_PER_WORD = 6
 FRAGMENT_HASH_BITS = 2
 SKETCH_WORDS = 16
 ENTRIES_PER_BLOCK = 512
+FEW_VISITORS = 16
 SETS = "doc_id long, size long, fingerprint binary, sketch array<long>, shingles array<long>"
 POSTING = np.dtype([("key", "u8"), ("doc_id", "i8"), ("shared", "?")])
 SENT_POSTING = np.dtype([("key", "u4"), ("doc_id", "i8"), ("shared", "?")])
@@ -180,6 +183,86 @@ def _entries(segments: DataFrame, threshold: Fraction) -> DataFrame:
     return staged(listed.where(_suffices(F.col("reach"), F.col("size") + F.col("least_size"), threshold)))
 
 
+def _divided(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The entries of the lists, by ``shingle``, that hold more than one ``part``, with facts about their list.
+
+    Those outside a list's ``main`` part visit all its entries. It ``is_crowded`` if they are many, also
+    compared with the further shingles by which one entry would have to be listed to split it.
+    """
+    spare = F.max(F.col("reach") - F.col("size") * float(threshold)).alias("spare")
+    parts = entries.groupBy("shingle", "part").agg(F.count("*").alias("count"), F.min("size").alias("size"), spare)
+    lists = parts.groupBy("shingle").agg(
+        F.max(F.struct("count", "part")).alias("main"),
+        F.sum("count").alias("count"),
+        F.min("size").alias("least_size"),
+        F.expr(f"sum(count) - max(count) > greatest({FEW_VISITORS}, max(spare)) as is_crowded"),
+    )
+    return staged(balanced_join(entries, staged(lists.where("main.count < count")), ["shingle"], "count"))
+
+
+def _traits(segments: DataFrame) -> DataFrame:
+    """Each set's ``traits``, rare ones first, closed by one that all have and that weighs nothing.
+
+    Shingles that the same sets hold, such as those around one varying word, tell nothing more than one
+    of them, so they are one trait with a ``weight``. Its ``tail`` is the set's weight from it on.
+    """
+    postings = segments.select("doc_id", F.explode("shingles").alias("shingle"))
+    holders = postings.groupBy("shingle").agg(F.expr("count(*) as count"), F.expr("bit_xor(xxhash64(doc_id)) as trait"))
+    traits = holders.where("count > 1").groupBy("trait", "count")
+    traits = staged(traits.agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight")))
+    tail = F.sum("weight").over(Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("trait")))
+    held = balanced_join(postings, traits, ["shingle"], "count").withColumn("tail", tail).groupBy("doc_id")
+    closing = F.expr("struct(0L as count, 0L as trait, 0L as weight, 0L as tail)")
+    ordered = F.sort_array(F.collect_list(F.struct("count", "trait", "weight", "tail")))
+    return held.agg(F.array_append(ordered, closing).alias("traits"))
+
+
+def _by_next_trait(entries: DataFrame, traits: DataFrame, threshold: Fraction) -> DataFrame:
+    """List each entry by every trait that can be its next in common with a partner from the same list."""
+
+    def leaves_enough(trait: Column) -> Column:
+        reach = F.col("matched") + trait.tail
+        return _suffices(reach, F.col("size") + F.greatest("least_size", reach), threshold)
+
+    following = F.filter(F.slice("traits", F.col("passed") + 1, F.size("traits")), leaves_enough)
+    step = F.posexplode(following).alias("skipped", "next")
+    steps = entries.join(traits, "doc_id").select(*entries.columns, F.size("traits").alias("n_traits"), step)
+    listed = steps.selectExpr(
+        "xxhash64(shingle, next.trait) as shingle",
+        "doc_id",
+        "size",
+        "matched + next.tail as reach",
+        "part",
+        "matched + next.weight as matched",
+        "least(passed + skipped + 1, n_traits - 1) as passed",
+        "shingle as parent",
+        "count * (count - main.count) as parent_meetings",
+    )
+    return _divided(staged(listed), threshold)
+
+
+def _thinned(entries: DataFrame, segments: DataFrame, threshold: Fraction) -> DataFrame:
+    """Replace crowded lists by lists in which every two partners still meet, but far fewer others.
+
+    The sets of those lists are listed anew by their first trait in common, then by the first two, and
+    so on. A list is split for as long as it is crowded and that saves meetings.
+    """
+    if entries.where("is_crowded").isEmpty():
+        return entries
+    members = staged(entries.where("is_crowded").select("doc_id", "size", "part").distinct())
+    traits = staged(_traits(segments.join(members, "doc_id", "left_semi")))
+    together = _divided(members.selectExpr("*", "0L shingle", "size as reach", "0L matched", "0 passed"), threshold)
+    kept, current = [entries.where("not is_crowded")], _by_next_trait(together, traits, threshold)
+    while not (crowded := current.where("is_crowded")).isEmpty():
+        split = _by_next_trait(crowded, traits, threshold)
+        pays = F.expr("sum(1 + count - main.count) < max(parent_meetings) as pays")
+        verdicts = staged(split.groupBy("parent").agg(pays, F.count("*").alias("rows")))
+        unsplit = verdicts.where("not pays").withColumnRenamed("parent", "shingle")
+        kept += [current.where("not is_crowded"), balanced_join(crowded, unsplit, ["shingle"], "rows")]
+        current = staged(balanced_join(split, verdicts.where("pays"), ["parent"], "rows").select(*split.columns))
+    return staged(reduce(DataFrame.union, (part.select(*entries.columns) for part in [*kept, current])))
+
+
 def _roots(sets: DataFrame, segments: DataFrame, threshold: Fraction) -> DataFrame:
     """The components of distinct sets.
 
@@ -194,10 +277,7 @@ def _roots(sets: DataFrame, segments: DataFrame, threshold: Fraction) -> DataFra
             "shingle", "doc_id", "size", "reach", "coalesce(root, doc_id) as part"
         )
     )
-    parts = placed.groupBy("shingle", "part").count().groupBy("shingle")
-    divided = parts.agg(F.max(F.struct("count", "part")).alias("main"), F.sum("count").alias("count"))
-    divided = staged(divided.where("main.count < count"))
-    open_entries = staged(balanced_join(placed, divided, ["shingle"], "count"))
+    open_entries = _thinned(_divided(placed, threshold), segments, threshold).drop("least_size", "is_crowded")
     meetings = _meetings(open_entries, sets, "part != main.part", "part = main.part or part < other.part")
     pairs = _candidates(meetings, threshold)
     if pairs.isEmpty():

@@ -82,6 +82,43 @@ def test_a_crowd_of_near_copies_costs_linearly_many_comparisons(spark, monkeypat
     assert sum(compared) < 10 * len(texts)
 
 
+def templated_pages(count: int, values: int) -> dict[int, str]:
+    """One template with 14 varying fields. Every fifth page differs from an earlier one in at most three."""
+    chance, pages = random.Random(1), []
+    for key in range(count):
+        fields = chance.choices(range(values), k=14)
+        if key % 5 == 4:
+            model, changed = chance.choice(pages), chance.sample(range(14), chance.randint(1, 3))
+            fields = [fields[at] if at in changed else model[at] for at in range(14)]
+        pages.append(fields)
+    words = ([word for at, value in enumerate(page) for word in (f"f{at}={value}", *prose(at, 8))] for page in pages)
+    return dict(enumerate(map(" ".join, words)))
+
+
+def test_pages_of_one_template_meet_only_a_few_others(spark, monkeypatch):
+    met, meetings = [], jaccard._meetings
+    monkeypatch.setattr(jaccard, "_meetings", lambda *given: met.append(meetings(*given).count()) or meetings(*given))
+    texts = templated_pages(400, 8)
+    assert by_id(similar_groups(documents(spark, texts), 3, 0.9)) == brute_force(texts, 3, "0.9")
+    similar_groups(documents(spark, templated_pages(800, 8)), 3, 0.9)
+    assert met[1] < 3 * met[0] and met[1] < 20 * 800
+
+
+def test_splitting_crowded_lists_loses_no_link(shuffling):
+    texts, threshold = templated_pages(250, 2), Fraction("0.9")
+    texts |= {1000 + key: text.rsplit(" ", key % 12)[0] for key, text in texts.items() if key % 3}
+    sets, segments, _ = jaccard._partitioned(documents(shuffling, texts), 3, 0.9)
+    apart = jaccard._entries(segments, threshold).selectExpr("shingle", "doc_id", "size", "reach", "doc_id as part")
+    lists = jaccard._divided(apart, threshold)
+    assert not lists.where("is_crowded").isEmpty()
+    meetings = jaccard._meetings(jaccard._thinned(lists, segments, threshold), sets, "true", "doc_id < other.doc_id")
+    candidates = {(a, b) for a, b, _ in jaccard._candidates(meetings, threshold).collect()}
+    firsts = {frozenset(shingles(text, 3)): key for key, text in reversed(texts.items())}
+    linked = (pair for pair in combinations(firsts, 2) if len(pair[0] & pair[1]) >= threshold * len(pair[0] | pair[1]))
+    links = {tuple(sorted(map(firsts.get, pair))) for pair in linked}
+    assert len(links) > 300 and links <= candidates
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(1).sample(range(1000), 24)
     links = small_frame(spark, [*zip(nodes, nodes[1:]), (2000, 2001), (2001, 2000), (5000, 5000)], "a long, b long")
