@@ -35,7 +35,6 @@ DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
 
 READ_BYTES = 1 << 12
 BATCH_BYTES = 1 << 21
-WHOLE_FILE_BYTES = 64 << 20
 RECORDS = """archive string, offset long, error string, record_type string, record_id string, target_uri string,
     refers_to string, headers map<string, string>, http_headers string, payload binary"""
 
@@ -149,7 +148,9 @@ def archive_records(file: pa.NativeFile, max_record_bytes: int) -> Iterator[dict
         at = end or _next_frame(file, at + 1)
 
 
-def read_archives(spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 1 << 28) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 1 << 28, streamed: bool = False
+) -> DataFrame:
     """One row per record of the ``*.warc.zst`` files under ``path``. Header names are in lower case.
 
     A record that is damaged, or larger than ``max_record_bytes``, fails the job if ``strict``.
@@ -157,13 +158,12 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True, max_recor
     next frame. A missing optional header is null, repeated records each get a row, an empty payload
     has no bytes, and an empty archive or folder gives no rows.
 
-    Spark itself reads archives of up to ``WHOLE_FILE_BYTES``. Larger ones are streamed frame by
-    frame, and must lie on a file system that PyArrow can open.
+    Spark itself reads each archive whole, from any of its file systems and up to its limit of 2 GB, so
+    a task needs a few times an archive's size in memory. If ``streamed``, tasks open the archives through
+    PyArrow instead and hold one frame at a time; the file system must then be one that PyArrow knows.
     """
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    archive, is_small = F.col("_metadata.file_path").alias("archive"), F.col("length") <= WHOLE_FILE_BYTES
-    large = files.where(~is_small).select(archive, F.lit(None))
-    sources = files.where(is_small).select(archive, "content").union(large)
+    sources = files.selectExpr("_metadata.file_path as archive", "binary(null) as content" if streamed else "content")
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def opened(uri: str, content: pa.Scalar) -> pa.NativeFile:

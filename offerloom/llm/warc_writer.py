@@ -3,20 +3,19 @@
 import hashlib
 import string
 import struct
-import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm.frames import Batches, balanced_join, identified, map_batches, staged
-from offerloom.llm.warc import BLANK_LINE, DICTIONARY_MAGIC, SKIPPABLE_HEADER
+from offerloom.llm.warc import BLANK_LINE, DICTIONARY_MAGIC, SKIPPABLE_HEADER, SKIPPABLE_MAGICS
+from offerloom.session import concurrently
 from offerloom.sources.folders import Folder
 
 RECORD_ID = "<urn:page:{}>"
@@ -24,6 +23,9 @@ RECORD_ID = "<urn:page:{}>"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DICTIONARY_BYTES = 1 << 15
 DICTIONARY_SAMPLES = 256
+# Spark's text writer passes any bytes through, but ends each row with a separator. This one is a frame
+# without content, which readers skip.
+EMPTY_FRAME = struct.pack(SKIPPABLE_HEADER, SKIPPABLE_MAGICS[0], 0).decode()
 
 
 def page_id_of(record_id: Column) -> Column:
@@ -84,8 +86,8 @@ def write_archives(
 
     Of the pages with the same ``html`` of at least ``min_revisit_bytes``, the one with the smallest
     id is a response and the others revisit it. An archive holds about ``archive_bytes`` of records.
-    It appears whole or not at all, under a name that a repeated task uses again, and the folder gets
-    a ``_SUCCESS`` note at the end. It must lie on a file system that PyArrow can open.
+    Spark writes and commits them, so any of its file systems will do and a repeated task adds nothing.
+    They get the ending ``.warc.zst`` once all are there, and the folder then gets the note ``_ARCHIVED``.
 
     A null ``html`` is an empty payload, a null or empty ``url`` is ``about:blank``, and long pages
     are written whole. Ids are treated as in ``identified``, other columns are ignored, and no rows
@@ -94,7 +96,7 @@ def write_archives(
     folder = Folder(pages.sparkSession, path)
     if folder.names():
         raise FileExistsError(f"{path} isn't empty")
-    uri, date = folder.uri(), f"{(fetched_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    date = f"{(fetched_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     pages = identified(pages.select(F.col("page_id").cast("long"), "url", "html"), "page_id", "html")
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
 
@@ -108,17 +110,15 @@ def write_archives(
         if records:
             yield records
 
-    def written(batches: Batches) -> Batches:
-        system, root = FileSystem.from_uri(uri)
-        for number, records in enumerate(archives(batches)):
-            system.create_dir(root)
-            draft = f"{root}/.{uuid.uuid4().hex}.draft"
-            with system.open_output_stream(draft, compression=None) as file:
-                file.write(b"".join(_frames(records)))
-            system.move(draft, f"{root}/pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.zst")
-            yield pa.record_batch({"records": [len(records)]})
+    def compressed(batches: Batches) -> Batches:
+        for records in archives(batches):
+            yield pa.record_batch({"archive": [b"".join(_frames(records))]})
 
     rows = pages.join(_revisits(pages, min_revisit_bytes), "page_id", "left").sortWithinPartitions("page_id")
-    count = map_batches(rows, written, "records long").agg(F.sum("records")).first()[0] or 0
-    folder.write_note("_SUCCESS", {"records": count})
+    contents = map_batches(rows, compressed, "archive binary").selectExpr("string(archive)")
+    contents.write.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep=EMPTY_FRAME)
+    written = [name.removesuffix(".txt") for name in folder.names() if name.endswith(".txt")]
+    concurrently(pages.sparkSession, [partial(folder.rename, f"{name}.txt", f"{name}.warc.zst") for name in written])
+    count = pages.count()
+    folder.write_note("_ARCHIVED", {"records": count})
     return count

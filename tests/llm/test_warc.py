@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 import struct
 
 import pyarrow as pa
@@ -9,7 +10,6 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from offerloom.llm import warc
 from offerloom.llm.frames import SCHEMAS
 from offerloom.llm.warc import archive_records, payload_index, read_archives
 from offerloom.llm.warc_writer import write_archives
@@ -77,7 +77,7 @@ def test_a_strict_read_fails_on_damage(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
-def test_pages_make_the_round_trip(shuffling, tmp_path, monkeypatch):
+def test_pages_make_the_round_trip(shuffling, tmp_path):
     html = {key: f"<p>{' '.join(prose(key, 60))}</p>\r\n\r\n" for key in range(10, 400)}
     html |= {-1: "é" * 50, 1: "é" * 50, 2: "é" * 50, 3: "x" * 99, 4: "x" * 99, 5: None, 6: ""}
     html[7] = " ".join(prose(1, 500_000))
@@ -96,12 +96,24 @@ def test_pages_make_the_round_trip(shuffling, tmp_path, monkeypatch):
         assert (entry["payload_bytes"], entry["payload_digest"]) == (len(payload), hashlib.sha256(payload).hexdigest())
     assert records["<urn:page:3>"]["target_uri"] == "https://example.org/3%20%C3%A9%0D%0A"
 
-    monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", 10)
-    assert by_id(read_archives(shuffling, folder), "record_id") == records
+    assert by_id(read_archives(shuffling, folder, streamed=True), "record_id") == records
     with pytest.raises(FileExistsError):
         write_archives(pages, folder)
 
 
+def test_a_large_archive_on_a_file_system_that_only_spark_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./crawl", tmp_path.as_uri())
+    pages = small_frame(spark, [(1, "https://example.org/", "<p>small</p>")], SCHEMAS["pages"])
+    write_archives(pages, "viewfs://archives/crawl/new")
+
+    payload = random.Random(1).randbytes(1 << 20)
+    head = RECORD[: RECORD.index(b"X-Note")] + b"Content-Length: %d\r\n\r\n" % len(payload)
+    (tmp_path / "new/large.warc.zst").write_bytes(zstandard.compress(head + payload + b"\r\n\r\n") * 100)
+    digests = payload_index(read_archives(spark, "viewfs://archives/crawl/new")).groupBy("payload_digest").count()
+    expected = {hashlib.sha256(payload).hexdigest(): 100, hashlib.sha256(b"<p>small</p>").hexdigest(): 1}
+    assert dict(digests.collect()) == expected
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_archives(small_frame(spark, [], SCHEMAS["pages"]), f"{tmp_path}/none") == 0
     assert payload_index(read_archives(spark, f"{tmp_path}/none")).isEmpty()
