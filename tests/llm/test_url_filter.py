@@ -8,7 +8,7 @@ import pytest
 
 from offerloom.llm.frames import SCHEMAS
 from offerloom.llm.queries import URL_RULES
-from offerloom.llm.url_filter import UrlRule, filter_urls, score_addresses, train_models
+from offerloom.llm.url_filter import UrlRule, calibration, filter_urls, score_addresses, train_models
 from offerloom.sources.inputs import small_frame
 from tests.llm.corpus import by_id, with_clashes
 
@@ -84,3 +84,37 @@ def test_hosts_without_a_rule_are_judged_by_their_likeness(shuffling):
     found = by_id(filter_urls(pages(shuffling, [(key, url(key)) for key in truth]), rules), "page_id")
     unruled = [row["verdict"] == truth[key] for key, row in found.items() if row["rule"] is None]
     assert len(unruled) == 300 and sum(unruled) >= 285
+
+
+def test_calibration_counts_each_site_once(spark):
+    rows = [(1.0, "block", 1)] * 50 + [(1.0, "block", 2), (1.0, "allow", 3), (-1.0, "allow", 4), (-1.0, "allow", 5)]
+    line = calibration(small_frame(spark, rows, "score double, label string, site long"))
+    # Two blocked sites have the target 3/4 and three allowed ones 1/5. The line meets each score's mean target.
+    high, low = (3 / 4 + 3 / 4 + 1 / 5) / 3, 1 / 5
+    assert [1 / (1 + math.exp(-line.slope * score - line.intercept)) for score in (1, -1)] == pytest.approx([high, low])
+    assert (line.sites, line.error) == (5, pytest.approx((3 * (2 / 3 - high) + 2 * low) / 5))
+
+
+def test_a_long_list_of_rules_and_labelled_hosts(shuffling):
+    chance = random.Random(2)
+    topics = {"allow": ["science", "history", "library", "garden"], "block": ["casino", "jackpot", "pills", "bonus"]}
+
+    def url(verdict: str) -> str:
+        site, section = chance.sample(topics[verdict], 2)
+        return f"http://{site}{chance.randrange(500)}.{chance.choice(['com', 'org'])}/{section}/{chance.randrange(99)}"
+
+    labelled = [(url(verdict), verdict) for verdict in [*topics] * 200] + [(None, None), ("http://x/", "maybe")]
+    truth = dict(enumerate([*topics] * 150))
+    urls = {key: url(verdict) for key, verdict in truth.items()}
+    ruled = [(verdict, f"{topics[verdict][0]}{number}.com") for verdict in topics for number in range(2000)]
+    rules = [(verdict, host, path) for verdict, host in ruled for path in ("/", "/bonus/", "/history/1")]
+    found = filter_urls(
+        pages(shuffling, urls.items()),
+        small_frame(shuffling, rules, "verdict string, host string, path string"),
+        small_frame(shuffling, labelled, "url string, label string"),
+    )
+    found = by_id(found, "page_id")
+    for key, row in found.items():
+        fitting = [(host + path, verdict) for verdict, host, path in rules if f"//{host}{path}" in urls[key]]
+        assert (row["rule"], row["verdict"]) == max(fitting, default=(None, truth[key]))
+    assert found[0]["calibration_sites"] > 50 and found[0]["calibration_error"] < 0.1
