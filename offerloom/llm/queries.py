@@ -16,6 +16,9 @@ from offerloom.llm.substring_dedup import remove_repeated_words
 from offerloom.llm.suffix_dedup import remove_repeated_bytes
 from offerloom.llm.token_counts import length_histogram, length_quantiles, token_lengths, tokens_within
 from offerloom.llm.url_filter import UrlRule, filter_urls
+from offerloom.llm.warc import payload_index, read_archives
+from offerloom.llm.warc_writer import page_id_of, write_archives
+from offerloom.session import output_folder
 
 REPORTED_QUANTILES = (0, 0.01, 0.05, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99, 0.999, 1)
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -31,6 +34,19 @@ def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page into Zstandard WARC archives, and describe each record as it is read back."""
+    folder = output_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return payload_index(read_archives(spark, folder)).select(
+        page_id_of(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_id_of(F.col("refers_to")).alias("refers_to"),
+    )
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
 
@@ -88,12 +104,16 @@ def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and of which items."""
     found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return found.withColumn("item_ids", F.array_join(F.col("item_ids").cast("array<string>"), ","))
+    lists = ("item_ids", "short_item_ids")
+    return found.withColumns({name: F.array_join(F.col(name).cast("array<string>"), ",") for name in lists})
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, by ``URL_RULES`` or else by the models that they train."""
-    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Whether each page's URL is allowed or blocked, by ``URL_RULES`` or else by the models that they train.
+
+    A page without a rule is lost only if the models are fairly sure of it.
+    """
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES, block_above=0.9)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The reports and the pipeline, on the sample tables and on planted cases."""
 
 import hashlib
+import re
 import subprocess
 import sys
 from array import array
@@ -16,6 +17,8 @@ from offerloom.llm import arrays, prefix_encoder, queries, sieve, substring_dedu
 from offerloom.llm.frames import SCHEMAS
 from offerloom.sources.inputs import small_frame
 from tests.llm.corpus import by_id, documents, odd_documents, odd_texts, prose
+from tests.llm.test_decontamination import overlaps
+from tests.llm.test_quality import judged
 from tests.llm.test_repeats import expected_bytes
 from tests.llm.test_secret_scan import scanned
 from tests.llm.test_tokens import LIBRARY
@@ -45,6 +48,53 @@ def test_report_equals_its_definition(spark, sample, name):
         assert_same_rows(getattr(queries, name)(spark, sample), database.sql(definition(name)).to_arrow_table())
 
 
+def test_archived_pages_equal_their_definition(spark, sample, tmp_path):
+    with duckdb.connect() as database:
+        database.sql(f"create table pages as from '{sample}/pages.parquet'")
+        database.sql("insert into pages select -1 - page_id, null, [html, null, 'short'][page_id % 3 + 1] from pages")
+        database.sql(f"copy pages to '{tmp_path}/pages.parquet'")
+        expected = database.sql(definition("warc_round_trip")).to_arrow_table()
+    assert "revisit" in expected["record_type"].to_pylist()
+    assert_same_rows(queries.warc_round_trip(spark, str(tmp_path)), expected)
+
+
+def test_quality_report(spark, sample):
+    rows = pq.read_table(f"{sample}/documents.parquet", columns=["doc_id", "text", "source"]).to_pylist()
+    assert by_id(queries.quality_report(spark, sample)) == judged([tuple(row.values()) for row in rows])
+
+
+def test_contamination_report(spark):
+    def tokens(table: str, key: str) -> dict[int, list[str]]:
+        rows = pq.read_table(f"{sample_folder('sf0.001')}/{table}.parquet").sort_by(key).to_pylist()
+        return {row[key]: re.findall(r"[^\W_]+", row["text"].lower()) for row in rows}
+
+    def triples(words: list[str]) -> set[tuple]:
+        return set(zip(words, words[1:], words[2:]))
+
+    items, expected = tokens("benchmark", "item_id"), {}
+    for key, words in tokens("documents", "doc_id").items():
+        # With one token in five substituted, three in a row are left somewhere.
+        own = triples(words)
+        held = (item for item, its in items.items() if own & triples(its) and overlaps(words, its))
+        expected[key] = ",".join(map(str, held))
+    found = by_id(queries.contamination_report(spark, sample_folder("sf0.001")))
+    assert {key: row["item_ids"] for key, row in found.items()} == expected and any(expected.values())
+    assert all(row["contaminated"] == bool(row["item_ids"]) for row in found.values())
+
+
+def test_four_rules_decide_their_pages_and_condemn_no_others(spark):
+    pages = pq.read_table(f"{sample_folder('sf0.1')}/pages.parquet", columns=["page_id", "url"]).to_pylist()
+    found = by_id(queries.url_verdicts(spark, sample_folder("sf0.1")), "page_id")
+    longest_first = sorted(queries.URL_RULES, key=lambda rule: -len(rule.host + rule.path))
+    for page in pages:
+        host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
+        of_host = (it for it in longest_first if f".{host}".lower().endswith(f".{it.host}"))
+        fitting = ((it.host + it.path, it.verdict) for it in of_host if path.startswith(it.path))
+        expected = next(fitting, (None, "allow"))
+        assert tuple(found[page["page_id"]].values())[:4] == (host.lower(), path, *expected)
+    assert {row["calibration_sites"] for row in found.values()} == {2}
+
+
 def test_repeated_bytes_report(spark, sample, texts):
     assert by_id(queries.repeated_bytes_report(spark, sample)) == {
         key: {
