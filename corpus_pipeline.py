@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.llm import bpe
-from offerloom.llm.decontamination import benchmark_overlaps
+from offerloom.llm.decontamination import MIN_TELLING_TOKENS, benchmark_overlaps
 from offerloom.llm.frames import identified, read_table, staged
 from offerloom.llm.jaccard import similar_groups
-from offerloom.llm.quality import apply_quality_rules
+from offerloom.llm.quality import QualityLimits, apply_quality_rules
 from offerloom.llm.secret_scan import find_secrets, redacted
 from offerloom.session import build_session
 
@@ -30,30 +30,46 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each source's boilerplate lines, and drop the documents that the quality rules reject."""
-    return _recounted(apply_quality_rules(docs.select(*COLUMNS)).where("kept"))
+    """Strip each source's boilerplate lines, and drop the documents that the quality rules reject.
+
+    Exact copies count once, so that the next stage can keep one of them. Null and empty texts go, like
+    rows without an id; rows that share an id count once.
+    """
+    judged = apply_quality_rules(docs.select(*COLUMNS), limits=QualityLimits(copies_count_once=True))
+    return _recounted(judged.where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Null and empty texts are copies of nothing and stay. Rows without an id go, and those that share one count once.
+    """
     docs = identified(docs.select(*COLUMNS))
     return _without(docs, similar_groups(docs, shingle_words=5, threshold=0.8).where("component_id != doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the data folder's benchmark."""
+    """Drop the documents that hold a passage of the data folder's benchmark.
+
+    An item so short that it could be there by chance drops nothing. Null and empty texts stay. Rows
+    without an id go, and those that share one count once.
+    """
     docs = identified(docs.select(*COLUMNS))
-    return _without(docs, benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
+    overlaps = benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark"))
+    return _without(docs, overlaps.where(F.col("n_agreeing") >= MIN_TELLING_TOKENS))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder. All documents stay."""
+    """Replace every secret by a placeholder. All rows stay, also with a null text or a null or repeated id."""
     scanned = find_secrets(docs.select(*COLUMNS))
     return _recounted(scanned.withColumn("text", redacted(F.col("text"), F.col("secrets"))))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with their number and digests of them and of the text that they decode to."""
+    """Each document's token ids, with their number and digests of them and of the text that they decode to.
+
+    A null text counts as empty. Every row is answered, also with a null or repeated id.
+    """
     return bpe.with_digests(bpe.decode(bpe.encode(docs)))
 
 
