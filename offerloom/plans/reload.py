@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.functions.dates import DAY_MICROS
 from offerloom.ingest.loading import as_stored, last_id
 from offerloom.matching.skills import skills_between_spaces
 from offerloom.registry import job
@@ -121,6 +122,8 @@ def reload_offer_day(spark: SparkSession, data_dir: str, day: date | None = None
     if day is None or not delivery:
         raise ValueError("name the day to reload and its delivery")
     lines = read_file(spark, delivery, schemas.RAW_OFFRE)
-    extractions = stored_table(spark, data_dir, "raw_offre").read().unionByName(lines, allowMissingColumns=True)
-    audit = reload_day(data_dir, day, lines, Dimensions.from_folder(spark, data_dir, extractions))
-    return audit.where("rewritten or was_current != is_current")
+    # The names of bronze's partitions tell the calendar, so no column of another day is read for it.
+    midnights = f"timestamp_micros(unix_date({EXTRACTION_DAY}) * {DAY_MICROS}) as date_extraction"
+    stored_days = stored_table(spark, data_dir, "raw_offre").read().selectExpr(midnights)
+    dimensions = Dimensions.from_folder(spark, data_dir, stored_days.union(lines.select("date_extraction")))
+    return reload_day(data_dir, day, lines, dimensions).where("rewritten or was_current != is_current")
