@@ -1,17 +1,118 @@
 """Reports on a few rows, whose results are worked out by hand."""
 
 import math
+from decimal import Decimal
 
 import pytest
 
 from offerloom.analytics.catalog import title_crosstabs
 from offerloom.analytics.demand import demand_features
-from offerloom.analytics.feeds import feed_b_report, salary_boxplots
+from offerloom.analytics.feeds import feed_b_report, salary_boxplots, salary_by_contract
+from offerloom.analytics.market import employer_profile, top_cities, trending_skills
 from offerloom.ingest.collection import collection_quota
+from offerloom.similarity.evaluation import recommendation_evaluation
 from offerloom.similarity.recommend import candidate_skill_gaps
+from offerloom.text.terms import tfidf_weights
 from tests.support import records, utc, write_tables
 
 
+def bronze(*lines: dict) -> list[dict]:
+    """Lines of one day in load order, each of an offer of its own unless it names one."""
+    extracted = {"date_extraction": utc("2025-06-30")}
+    return [{"id_offre": number, "id_local": str(number), **extracted, **line} for number, line in enumerate(lines)]
+
+
+def test_towns_tie_by_name_and_need_coordinates(spark, tmp_path):
+    towns = {"Ysac": Decimal(45), "Brux": Decimal(46), "Noly": None, "Quim": Decimal(47)}
+    places = [
+        {"id_lieu": number, "ville": town, "latitude": north, "longitude": Decimal(1)}
+        for number, (town, north) in enumerate(towns.items())
+    ]
+    lines = [{"location_name": town} for town in ["Ysac", "Brux", "Brux", "Noly", "Noly", "Noly", None, "Quim"]]
+    moved = [{"id_local": "moved", "location_name": town} for town in ("Quim", "Ysac")]
+    found = top_cities(spark, write_tables(tmp_path, raw_offre=bronze(*lines, *moved), dim_lieu=places))
+    assert found.collect() == [(1, "Brux", 46, 1, 2), (2, "Ysac", 45, 1, 2), (3, "Quim", 47, 1, 1)]
+
+
+def test_trending_skills_are_whole_words_of_the_last_thirty_days(spark, tmp_path):
+    mentions = [
+        ("a", "m1", "2025-05-31", "Java, C++"),
+        ("a", "M1", "2025-06-01", "java"),
+        ("b", "M1", "2025-06-30", "javascript et c"),
+        ("c", "M1", "2025-05-30T23:59", "java"),
+        ("d", None, "2025-06-15", "java"),
+        ("e", "M1", "2025-06-15", None),
+    ]
+    lines = ({"id_local": a, "code_rome": b, "date_created": utc(c), "description": d} for a, b, c, d in mentions)
+    labels = ["Java", "JAVA", "c", "c++", None]
+    skills = [{"entry_id": number, "list_name": "competence", "label": label} for number, label in enumerate(labels)]
+    found = trending_skills(spark, write_tables(tmp_path, raw_offre=bronze(*lines), ref_lists=skills))
+    assert sorted(found.collect()) == [("M1", "c", 2, 1), ("M1", "c++", 1, 2), ("M1", "java", 1, 3)]
+
+
+def test_pay_per_contract_comes_from_each_offers_last_arrival(spark, tmp_path):
+    arrivals = [
+        ("a", "CDI", "Annuel de 1.00 Euros"),
+        ("a", "CDI", "Mensuel de 2000,00 Euros sur 13 mois"),
+        ("b", "CDI", "Journalier de 100.00 à 150.00 Euros"),
+        ("c", "CDI", "Annuel de 32000.00 Euros"),
+        ("d", "CDD", "Horaire de 10.00 Euros"),
+        ("e", "CDD", "Selon profil"),
+        ("f", None, "Annuel de 5.00 Euros"),
+        (None, "CDD", "Annuel de 5.00 Euros"),
+    ]
+    feed = [
+        {"arrival_id": number, "id": name, "type_contrat_libelle": contract, "salaire": {"libelle": pay}}
+        for number, (name, contract, pay) in enumerate(arrivals)
+    ]
+    assert sorted(salary_by_contract(spark, write_tables(tmp_path, feed_b=feed)).collect()) == [
+        ("CDD", 1, 18_200, 18_200, 18_200, 18_200, None),
+        ("CDI", 3, 28_000, 26_000, 26_000, 32_000, 3464.1016),
+    ]
+
+
+def test_employers_and_their_codes_tie_by_code_point(spark, tmp_path):
+    yearly = {"salary_period": "annuel", "salary_min": 10}
+    lines = bronze(
+        {"company_name": "abri", "code_rome": "B2", **yearly, "salary_max": 20},
+        {"company_name": "abri", "code_rome": "a1", **yearly, "salary_max": 40},
+        {"company_name": "Zinc", **yearly},
+        {"company_name": "Zinc"},
+        {"company_name": "Zinc", "id_local": "anonymised"},
+        {"company_name": None, "id_local": "anonymised"},
+    )
+    found = employer_profile(spark, write_tables(tmp_path, raw_offre=lines))
+    assert sorted(found.collect()) == [("Zinc", 2, 50, None, None, 1), ("abri", 2, 50, "A1", 20, 2)]
+
+
+def test_an_offer_without_words_counts_in_the_weights_of_the_others(spark, tmp_path):
+    offers = [{"id": n, "description": text} for n, text in enumerate(["Les Étés, été à puits", "puits", None])]
+    stop_word = {"entry_id": 1, "list_name": "stopword", "label": "les"}
+    found = tfidf_weights(spark, write_tables(tmp_path, offer_catalog=offers, ref_lists=[stop_word]))
+    rare, usual = math.log(4 / 2) + 1, math.log(4 / 3) + 1
+    length = math.hypot(rare, rare, usual)
+    assert sorted(found.collect()) == [
+        (0, "ete", 1, 1, pytest.approx(rare / length)),
+        (0, "etes", 1, 1, pytest.approx(rare / length)),
+        (0, "puits", 1, 2, pytest.approx(usual / length)),
+        (1, "puits", 1, 2, pytest.approx(1)),
+    ]
+
+
+def test_equal_recommendations_go_to_the_lowest_id(spark, tmp_path):
+    items = [("A", [1, 0]), ("A", [1, 0]), ("B", [1, 0]), ("B", [3, 4]), (None, [3, 4])]
+    folder = write_tables(
+        tmp_path,
+        offer_catalog=[{"id": number, "code_rome": code} for number, (code, _) in enumerate(items)],
+        text_vectors=[
+            {"vector_id": number, "kind": "offer", "offer_id": number, "embedding": start + [0] * 126}
+            for number, (_, start) in enumerate(items)
+        ],
+    )
+    # The first is recommended the second, and all others the first: A is predicted four times, twice rightly.
+    assert recommendation_evaluation(spark, folder, k=1).first() == pytest.approx((4, 0.5, 0.9, 0.25, 0.5))
+
+
 def test_a_budget_is_split_over_a_codes_terms_and_then_capped(spark, tmp_path):
     searches = [("A", "un")] * 8 + [("A", "deux")] * 8 + [("A", "trois")] + [("B", "un")] * 9
     arrivals = [
