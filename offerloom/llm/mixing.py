@@ -2,7 +2,8 @@
 
 Each source gets a budget. It first spends it on complete epochs, in which every document counts
 once. For the rest, each document draws an exponential key that is divided by its quality, and the
-documents are taken in key order until their summed sizes reach the budget.
+documents are taken in key order while their summed sizes fit the budget. Documents stay whole, so a
+gap is left, which the next ones that are no larger than it close.
 
 Only ids, sizes and keys are shuffled. A source is sorted in ranges of even size, of which only the
 totals meet, so neither a source nor the list of sources has to fit in one place.
@@ -93,15 +94,30 @@ def _with_keys(measures: DataFrame, seed: int) -> DataFrame:
     return drawn.withColumn("key", F.coalesce(F.try_divide("draw", "quality"), F.lit(float("inf"))))
 
 
+def _with_sizes_before(sliced: DataFrame, size: str, facts: DataFrame) -> DataFrame:
+    """Add the sum of ``size`` ``before`` each row of a ``group``, its ``total`` there, and the group's ``facts``."""
+    totals = sliced.groupBy("group", "_slice").agg(F.sum(size).alias("own"))
+    starts = totals.selectExpr(
+        "group",
+        "_slice",
+        "sum(own) over (partition by group order by _slice) - own as start",
+        "sum(own) over (partition by group) as total",
+    )
+    within_slice = F.sum(size).over(Window.partitionBy("group", "_slice").orderBy("_position")) - F.col(size)
+    placed = sliced.withColumn("before", within_slice).join(staged(starts.join(facts, "group")), ["group", "_slice"])
+    return placed.withColumn("before", F.col("start") + F.col("before")).drop("start")
+
+
 def mixing_plan(
     measures: DataFrame, weights: DataFrame, volume: float = 1.0, max_epochs: float = 4.0, seed: int = 7
 ) -> DataFrame:
     """Decide how many ``copies`` of each of the ``measure_documents`` the mix takes.
 
     Every document is returned, with its source's ``source_size`` and ``target`` as in
-    ``source_targets``, and with ``taken``, its size times its copies. Documents stay whole: the one
-    that crosses the target is taken if that comes closer, so a source misses its target by at most
-    half a document. Copies within a source differ by at most one.
+    ``source_targets``, and with ``taken``, its size times its copies. A source misses its target by at
+    most half of a document that closes its gap, so a very long one can't throw it off. If too few short
+    ones are left for that, the one that crosses the target is taken where that comes closer. Copies within
+    a source differ by at most one.
 
     A document of size 0 is never taken. Those of quality 0 are the last to be drawn, in random
     order, and equal draws go by id. The plan doesn't depend on how rows are stored, and no rows
@@ -110,20 +126,21 @@ def mixing_plan(
     # As a struct, the null source joins like any other.
     group = F.struct("source").alias("group")
     targets = source_targets(measures, weights, volume, max_epochs).select(group, "source_size", "target")
+    targets = targets.withColumn("epochs", F.floor(F.try_divide("target", "source_size")))
+    targets = targets.withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
     keyed = _with_keys(measures, seed).drop("quality")
-    sliced = sorted_slices(keyed, ["source", "key", "draw", "doc_id"]).select("*", group)
-
-    totals = sliced.groupBy("group", "_slice").agg(F.sum("size").alias("size"))
-    earlier_slices = F.sum("size").over(Window.partitionBy("group").orderBy("_slice")) - F.col("size")
-    starts = staged(totals.select("group", "_slice", earlier_slices.alias("start")).join(targets, "group"))
-    within_slice = F.sum("size").over(Window.partitionBy("group", "_slice").orderBy("_position"))
-    placed = sliced.withColumn("reached", within_slice).join(starts, ["group", "_slice"])
-
-    epochs = F.floor(F.try_divide("target", "source_size"))
-    midpoint = F.col("start") + F.col("reached") - F.col("size") / 2
-    is_drawn = midpoint < F.col("target") - epochs * F.col("source_size")
-    copies = F.when(F.col("size") > 0, epochs + is_drawn.cast("long")).otherwise(0)
-    return placed.withColumn("copies", copies).selectExpr(
+    sliced = sorted_slices(keyed, ["source", "key", "draw", "doc_id"]).select("*", group).drop("key", "draw")
+
+    queued = _with_sizes_before(sliced, "size", targets).withColumn("unspent", F.col("budget") - F.col("before"))
+    queued = staged(queued.drop("before", "total", "budget"))
+    gaps = queued.where("0 <= unspent and unspent < size").selectExpr("group", "unspent as gap")
+    gaps = staged(queued.select("group", "_slice").distinct().join(gaps, "group"))
+    fillers = queued.join(gaps, ["group", "_slice"], "left")
+    fillers = fillers.withColumn("filling", F.expr("if(unspent < size and size <= gap, size, 0)"))
+    placed = _with_sizes_before(fillers, "filling", targets.select("group"))
+
+    is_drawn = "size <= unspent or if(total >= gap, filling > 0 and before + size / 2 < gap, size / 2 < unspent)"
+    return placed.withColumn("copies", F.expr(f"if(size > 0, epochs + int({is_drawn}), 0)")).selectExpr(
         "doc_id", "size", "source_size", "target", "copies * size as taken", "copies", "source"
     )
 

@@ -53,15 +53,30 @@ def test_the_plan_equals_walking_each_source_in_key_order(spark, shuffling):
     sizes = {source: sum(size for _, own, size, _ in rows if own == source) for source in weights}
     left, expected = shared_out(sizes, weights, 1.2, 3), Counter()
     queue = sorted(mixing._with_keys(measures, 7).where("size > 0").collect(), key=lambda row: (row.key, row.draw))
-    for row in queue * 3:
-        expected[row.doc_id] += row.size / 2 < left[row.source]
-        left[row.source] -= row.size
+    for source, target in left.items():
+        own, (epochs, gap) = [row for row in queue if row.source == source], divmod(target, sizes[source])
+        expected.update({row.doc_id: int(epochs) for row in own})
+        while own[0].size <= gap:
+            expected[own[0].doc_id] += 1
+            gap -= own.pop(0).size
+        short = [row for row in own if row.size <= gap]
+        for row in short if sum(row.size for row in short) >= gap else own:
+            expected[row.doc_id] += row.size / 2 < gap
+            gap -= row.size
     assert {key: row["copies"] for key, row in by_id(plan).items()} == {key: expected[key] for key in range(3000)}
     assert set(expected.values()) == {0, 1, 2, 3}
     relaid = small_frame(spark, rows[::-1], MEASURES).repartition(3)
     assert_same_rows(mixing_plan(relaid, weight_table(spark, weights.items()), 1.2, 3), plan)
 
 
+def test_a_very_long_document_does_not_throw_its_source_off(spark):
+    rows = [(key, "mixed", 10, 1.0) for key in range(100)] + [(100, "mixed", 1000, 1e9)]
+    rows += [(200, "long only", 1000, 1.0), (201, "long only", 1000, 1.0)]
+    measures = small_frame(spark, rows, MEASURES)
+    plan = mixing_plan(measures, weights_in_turn(measures, [1]), volume=0.3)
+    assert dict(plan.groupBy("source").sum("taken").collect()) == {"mixed": 600, "long only": 1000}
+
+
 def test_a_document_is_drawn_first_in_proportion_to_its_quality(shuffling):
     measures = shuffling.range(8000).selectExpr(
         "id as doc_id", "string(id div 4) as source", "10L as size", "double(id % 4) as quality"
