@@ -1,5 +1,6 @@
 """Random forests that forecast the daily offers per job code."""
 
+import math
 import random
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -19,6 +20,7 @@ from offerloom.session import checkpointed, output_folder
 from offerloom.sources.inputs import load, small_frame
 
 POINT = ["code_rome", "day"]
+LEAF_SHARE = 0.002
 
 FEATURES = {
     **{f"lag_{lag}": f"coalesce(lag(demand, {lag}) over ({SERIES}), 0)" for lag in LAGS},
@@ -43,6 +45,10 @@ def forecast_points(offers: DataFrame, folds: int = 1) -> DataFrame:
     return checkpointed(points.withColumns({"split": split, "fold": fold_of(POINT, folds)}))
 
 
+def _min_leaf(points: DataFrame, leaf_share: float) -> int:
+    return max(math.ceil(leaf_share * points.count()), 1)
+
+
 @job
 def demand_forecast(
     spark: SparkSession,
@@ -50,17 +56,18 @@ def demand_forecast(
     out_dir: str | None = None,
     trees: Sequence[int] = (100, 200),
     depths: Sequence[int] = (10, 15, 20),
-    min_leaves: Sequence[int] = (5,),
     folds: int = 3,
+    leaf_share: float = LEAF_SHARE,
 ) -> DataFrame:
     """Predict each job code's daily offers with a forest tuned by cross-validation, and save the model.
 
-    A point is a code's day. Every combination of ``trees``, ``depths`` and ``min_leaves``, the fewest
-    points in a leaf, is tried, and the one with the lowest mean squared error learns from all train points.
+    A point is a code's day. Every combination of ``trees`` and ``depths`` is tried, and the one with the
+    lowest mean squared error learns from all train points. A leaf averages at least ``leaf_share`` of
+    them, which keeps the model's size the same however many there are.
     """
     points = forecast_points(load(spark, data_dir, "raw_offre"), folds)
     train = laid_out(points.where("split = 'train'"))
-    forests = [Forest(*settings) for settings in product(trees, depths, min_leaves)]
+    forests = [Forest(*settings) for settings in product(trees, depths, [_min_leaf(train, leaf_share)])]
     tuning = tuned(train, forests, "mse", SEED)
     tried = [asdict(forest) | {"mse": mse} for forest, mse in zip(forests, tuning.means, strict=True)]
 
@@ -113,10 +120,16 @@ def demand_random_search(
 
 
 @job
-def demand_feature_importance(spark: SparkSession, data_dir: str, trees: int = 200, max_depth: int = 15) -> DataFrame:
-    """Rank lags, recent means and calendar features by their share of a forest's reduction in error."""
+def demand_feature_importance(
+    spark: SparkSession, data_dir: str, trees: int = 200, max_depth: int = 15, leaf_share: float = LEAF_SHARE
+) -> DataFrame:
+    """Rank lags, recent means and calendar features by their share of a forest's reduction in error.
+
+    ``leaf_share`` is as in ``demand_forecast``.
+    """
     points = laid_out(forecast_points(load(spark, data_dir, "raw_offre")))
-    shares = grown(points, Forest(trees, max_depth), SEED).featureImportances.toArray().tolist()
+    model = grown(points, Forest(trees, max_depth, _min_leaf(points, leaf_share)), SEED)
+    shares = model.featureImportances.toArray().tolist()
     ranked = sorted(zip(FEATURES, shares, strict=True), key=lambda pair: (-pair[1], pair[0]))
     return small_frame(
         spark, [(*pair, rank) for rank, pair in enumerate(ranked, 1)], "feature string, importance double, rank int"

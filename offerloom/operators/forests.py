@@ -77,7 +77,8 @@ class _FoldScore(Evaluator):
 
 
 def _learner(seed: int) -> RandomForestRegressor:
-    return RandomForestRegressor(predictionCol="predicted", featureSubsetStrategy="onethird", seed=seed)
+    # Each row remembers its node, or else all trees would be sent to every task again for every level.
+    return RandomForestRegressor(predictionCol="predicted", cacheNodeIds=True, seed=seed)
 
 
 def laid_out(examples: DataFrame, per_task: int = EXAMPLES_PER_TASK) -> DataFrame:

@@ -1,5 +1,8 @@
 """What the models must achieve on the largest sample."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -22,6 +25,22 @@ def codes(sample) -> dict[int, str | None]:
     return dict(zip(*run_sql("select id, code_rome from offer_catalog", sample).to_pydict().values()))
 
 
+@pytest.fixture(scope="module")
+def models(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("models"))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def forests(spark, sample, models) -> Iterator[dict[str, Future]]:
+    """The forest jobs' results. The sample gives each only a few tasks, so they run beside the other tests."""
+    with ThreadPoolExecutor(3) as pool:
+        yield {
+            "forecast": pool.submit(demand.demand_forecast, spark, sample, models),
+            "search": pool.submit(demand.demand_random_search, spark, sample),
+            "importance": pool.submit(demand.demand_feature_importance, spark, sample),
+        }
+
+
 def test_the_classifier_settles_and_carries_over_to_new_offers(spark, sample, tmp_path):
     scores = job_codes.score_new_offers(spark, sample, str(tmp_path))
     assert scores.selectExpr("avg(int(predicted_code = code_rome))").first()[0] >= 0.55
@@ -34,24 +53,6 @@ def test_every_code_gives_a_fifth_to_the_test_set(spark, sample):
     assert all(test == round((train + test) / 5) for _, train, test in sizes.collect())
 
 
-def test_the_forecast_explains_held_out_days_and_its_depth_matters(spark, sample, tmp_path):
-    forecast = demand.demand_forecast(spark, sample, str(tmp_path))
-    (variance,) = forecast.where("split = 'train'").selectExpr("var_pop(demand)").first()
-    run = last_run(spark, f"{tmp_path}/demand_forecast")
-    assert len({forest["mse"] for forest in run["tried"]}) == 6
-    assert all(1 - forest["mse"] / variance >= 0.3 for forest in run["tried"])
-    assert all(split["r2"] >= 0.3 for split in run["metrics"])
-
-
-def test_the_best_random_forest_explains_held_out_days(spark, sample):
-    assert demand.demand_random_search(spark, sample).where("is_best").first().mean_r2 >= 0.3
-
-
-def test_recent_means_outweigh_the_date(spark, sample):
-    shares = dict(demand.demand_feature_importance(spark, sample).drop("rank").collect())
-    assert shares["mean_7"] + shares["mean_14"] + shares["mean_30"] > shares["day_of_month"] + shares["month"]
-
-
 def test_clusters_are_tighter_than_the_whole(spark, sample):
     found = clusters.cluster_offers(spark, sample).toArrow()
     is_clustered = ("vector_id", "in", found["vector_id"].to_pylist())
@@ -87,3 +88,21 @@ def test_a_candidates_first_offer_fits_a_wished_title(spark, sample, codes):
     wished = set(zip(*fitting.to_pydict().values()))
     firsts = matcher.match_candidates_by_text(spark, sample).where("rank = 1").collect()
     assert np.mean([(row.id_candidat, codes[row.offer_id]) in wished for row in firsts]) >= 0.25
+
+
+def test_the_forecast_explains_held_out_days_and_its_depth_matters(spark, forests, models):
+    forecast = forests["forecast"].result()
+    (variance,) = forecast.where("split = 'train'").selectExpr("var_pop(demand)").first()
+    run = last_run(spark, f"{models}/demand_forecast")
+    assert len({forest["mse"] for forest in run["tried"]}) == 6
+    assert all(1 - forest["mse"] / variance >= 0.3 for forest in run["tried"])
+    assert all(split["r2"] >= 0.3 for split in run["metrics"])
+
+
+def test_the_best_random_forest_explains_held_out_days(forests):
+    assert forests["search"].result().where("is_best").first().mean_r2 >= 0.3
+
+
+def test_recent_means_outweigh_the_date(forests):
+    shares = dict(forests["importance"].result().drop("rank").collect())
+    assert shares["mean_7"] + shares["mean_14"] + shares["mean_30"] > shares["day_of_month"] + shares["month"]
