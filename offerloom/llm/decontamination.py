@@ -150,16 +150,18 @@ def _hits(training: DataFrame, tests: DataFrame) -> DataFrame:
     Many items can share a seed, as in the opening of a question. Such a seed is joined together with a
     further token, so a document that has only the opening doesn't meet all those items.
     """
-    counts = staged(tests.groupBy("seed").count())
-    is_common = F.col("count") > COMMON_SEED_ROWS
+    training = training.withColumn("spot", F.xxhash64("id", "start"))
+    item = F.struct("id", "start", "n_tokens", "context").alias("item")
+    counts, is_common = staged(tests.groupBy("seed").count()), F.col("count") > COMMON_SEED_ROWS
+    if counts.where(is_common).isEmpty():
+        return salted_join(training, tests.select("seed", item), ["seed"], "inner", "spot")
+
     counted = balanced_join(tests, counts, ["seed"], "count")
     rare, common = (counted.where(kind).drop("count") for kind in (~is_common, is_common))
-    keyed = rare.withColumn("key", F.col("seed")).union(_by_rare_tokens(common))
-    items = staged(keyed.select("key", F.struct("id", "start", "n_tokens", "context").alias("item")))
-
+    items = staged(rare.withColumn("key", F.col("seed")).union(_by_rare_tokens(common)).select("key", item))
     with_each_token = F.transform(_context_tokens(), lambda token, place: F.xxhash64("seed", place, token))
     keys = F.explode(F.when(is_common, with_each_token).otherwise(F.array("seed"))).alias("key")
-    known = salted_join(training.withColumn("spot", F.xxhash64("id", "start")), counts, ["seed"], "inner", "spot")
+    known = salted_join(training, counts, ["seed"], "inner", "spot")
     return salted_join(known.select("*", keys), items, ["key"], "inner", "spot")
 
 
