@@ -6,14 +6,13 @@ name are left out. No rows give no rows.
 """
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import closing
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.llm.frames import Batches, map_batches
@@ -100,37 +99,53 @@ def apply_edits(edits: DataFrame, ranks_path: str | None = None) -> DataFrame:
     return _with_encoder(rows, ranks_path, edited, EDITABLE)
 
 
+def _decoder(spark: SparkSession, ranks_path: str | None) -> Callable[[pa.ListArray], pa.Array]:
+    """A function for tasks that spells out lists of ids."""
+    by_id = {rank: token for token, rank in read_ranks(ranks_path).items()}
+    unknown = max(by_id) + 1
+    tokens = spark.sparkContext.broadcast(pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary()))
+
+    def spelt(lists: pa.ListArray) -> pa.Array:
+        ids = lists.values.fill_null(unknown).to_numpy()
+        parts = tokens.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts, mask=lists.is_null()), b"")
+
+    return spelt
+
+
 def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Each row's ``doc_id`` and ``ids`` with the ``decoded`` bytes, which are null if an id is null or unknown."""
-    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    spelt = _decoder(encoded.sparkSession, ranks_path)
 
     def decoded(batches: Batches) -> Batches:
-        by_id = {rank: token for token, rank in ranks.value.items()}
-        unknown = max(by_id) + 1
-        tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
-        for batch in batches:
-            lists = batch["ids"]
-            ids = lists.values.fill_null(unknown).to_numpy()
-            spelt = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-            parts = pa.ListArray.from_arrays(lists.offsets, spelt, mask=lists.is_null())
-            yield batch.append_column("decoded", pc.binary_join(parts, b""))
+        return (batch.append_column("decoded", spelt(batch["ids"])) for batch in batches)
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
     return map_batches(rows, decoded, "doc_id long, ids array<int>, decoded binary")
 
 
-def with_digests(decoded: DataFrame) -> DataFrame:
-    """Rows of ``decode`` with ``n_tokens`` and SHA-256 digests. Ids are digested as little-endian 32-bit integers."""
+def _digests(values: Iterable[bytes]) -> pa.Array:
+    return pa.array([hashlib.sha256(value).hexdigest() for value in values], pa.string())
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        ids, offsets = lists.values.fill_null(-1).to_numpy().astype("<u4"), lists.offsets.to_pylist()
-        return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
 
-    return decoded.select(
-        "doc_id",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "ids",
-    )
+def round_trip(docs: DataFrame, with_ids: bool = True, ranks_path: str | None = None) -> DataFrame:
+    """Encode each document and decode its ids again, for ``n_tokens`` and the SHA-256 digests of both.
+
+    Ids are digested as little-endian 32-bit integers. It is all one Python stage: in a chain of them,
+    one's output waits for the next while its input piles up, and a socket full both ways can stall.
+    """
+    spelt = _decoder(docs.sparkSession, ranks_path)
+
+    def checked(encoder: PrefixEncoder, batch: pa.RecordBatch) -> pa.RecordBatch:
+        packed = [encoder.encode(text) for text in batch["text"].to_pylist()]
+        ids = _id_lists(packed)
+        columns = {
+            "doc_id": batch["doc_id"],
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": _digests(np.frombuffer(own, np.int32).astype("<u4").tobytes() for own in packed),
+            "decoded_sha256": _digests(spelt(ids).to_pylist()),
+        }
+        return pa.record_batch(columns | {"ids": ids} if with_ids else columns)
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return _with_encoder(_texts(docs), ranks_path, checked, f"{schema}, ids array<int>" if with_ids else schema)

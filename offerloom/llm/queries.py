@@ -80,7 +80,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    return bpe.with_digests(bpe.decode(bpe.encode(read_table(spark, data_dir, "documents")))).drop("ids")
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), with_ids=False)
 
 
 def repeated_words_report(spark: SparkSession, data_dir: str) -> DataFrame:

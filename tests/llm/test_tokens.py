@@ -62,7 +62,7 @@ def test_odd_rows_make_the_round_trip(spark):
     texts = [(row.doc_id, row.text or "") for row in docs.collect()]
     assert list(map(tuple, found.collect())) == [(key, LIBRARY.encode_ordinary(it), it.encode()) for key, it in texts]
     assert list(map(tuple, token_lengths(docs).collect())) == [(key, len(LIBRARY.encode(it))) for key, it in texts]
-    assert bpe.with_digests(bpe.decode(bpe.encode(documents(spark, {})))).isEmpty()
+    assert bpe.decode(bpe.encode(documents(spark, {}))).isEmpty() and bpe.round_trip(documents(spark, {})).isEmpty()
 
 
 def test_unknown_ids_decode_to_null(spark):
