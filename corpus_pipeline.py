@@ -70,7 +70,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty. Every row is answered, also with a null or repeated id.
     """
-    return bpe.with_digests(bpe.decode(bpe.encode(docs)))
+    return bpe.round_trip(docs)
 
 
 STAGES = [
