@@ -63,15 +63,21 @@ class NamedTables:
     def _output(self, name: str) -> Output:
         return Output(self.spark, f"{self._folder.qualified()}/{name}")
 
+    def _attached(self, name: str) -> str | None:
+        """The version that the name stands for. Anyone else's table is refused, since dropping it could delete it."""
+        if not self.spark.catalog.tableExists(self.full_name(name)):
+            return None
+        table = self.spark.catalog.getTable(self.full_name(name))
+        if table.tableType != "EXTERNAL" or not (table.description or "").startswith(f"{self._folder.qualified()}/"):
+            raise ValueError(f"{self.full_name(name)} is taken by a table that isn't from {self._folder.path}")
+        return table.description
+
     def _attach(self, name: str) -> None:
         """Let the name stand for the table's newest published version, if it has one."""
         version = next(self._output(name).history(), None)
-        if version is None:
-            return
-        table = self.full_name(name)
-        if self.exists(name) and self.spark.catalog.getTable(table).description == version.path:
+        if version is None or version.path == self._attached(name):
             return
-        layout = ""
+        table, layout = self.full_name(name), ""
         if buckets := self.buckets(name):
             layout = f"clustered by ({buckets.key}) sorted by ({buckets.key}) into {buckets.count:d} buckets"
         columns, path = version.notes["columns"], _quoted(version.path)
@@ -84,7 +90,7 @@ class NamedTables:
 
     def exists(self, name: str) -> bool:
         """Whether the table has been published, even without rows."""
-        return self.spark.catalog.tableExists(self.full_name(name))
+        return self._attached(name) is not None
 
     def read(self, name: str) -> DataFrame:
         """The table's rows."""

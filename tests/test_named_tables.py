@@ -126,3 +126,11 @@ def test_an_empty_table_is_filled_and_a_full_one_only_replaced_whole(spark, tmp_
     assert sorted(tables.sql("select n from numbers").collect()) == [(0,), (1,)]
     with pytest.raises(ValueError, match="isn't a name"):
         tables.read("numbers; drop table numbers")
+
+
+def test_someone_elses_table_of_the_same_name_is_left_alone(spark, lake):
+    spark.sql("create database theirs")
+    spark.range(3).write.saveAsTable("theirs.dim_competence")
+    with pytest.raises(ValueError, match="theirs.dim_competence is taken"):
+        star_schema(spark, lake, "theirs")
+    assert spark.table("theirs.dim_competence").count() == 3
