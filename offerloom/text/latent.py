@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.models.tracking import last_model_path, record_run
-from offerloom.operators.joins import salted_join
 from offerloom.operators.moments import Moments
 from offerloom.operators.ranking import top_per_key
 from offerloom.operators.svd import SparseMatrix, truncated_svd
