@@ -4,14 +4,14 @@ Each of the index's tables gives a vector a signature: on which side of each of
 lies. A bucket holds the vectors whose signatures begin alike, so the same entries serve buckets of
 any size, and nothing is fitted again as the index grows (Bawa and others, 2005).
 
-A search joins queries and entries on narrow buckets, and scores those who meet exactly. Two vectors
-at the angle θ share a bit with the chance 1 − θ/π, so a query's k-th best so far tells how likely it
-is that a better one was missed. Only the queries for which that is too likely go on to wider buckets.
-No vector passes through Spark's driver.
+A search joins queries and entries on buckets, and scores those who meet exactly. A query first scouts
+a few buckets. Its k-th best there bounds the angle of its true neighbours, and so tells which further
+buckets it must visit (see ``probes``). Few tables therefore suffice, and an entry travels at most once
+per table and round. No vector passes through Spark's driver.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,16 +25,19 @@ from offerloom.operators.blocks import once_per_vector, packed
 from offerloom.operators.cells import COSINE
 from offerloom.operators.joins import salted_join
 from offerloom.operators.neighbours import SCORE_STEP, best_positions, ranked
+from offerloom.operators.probes import CROSSED_PLANES, PLAN, WHOLE_INDEX, planned, scouting_probes
 from offerloom.operators.ranking import top_per_key
 from offerloom.operators.tiles import steps
 from offerloom.session import measured
-from offerloom.sources.outputs import Output
+from offerloom.sources.outputs import Output, Version
 
 SIGNATURE_BITS = 30
-FIRST_BUCKET_SIZE = 8
-BITS_PER_ROUND = 2
+LARGEST_FIRST_BUCKET = 512
+BITS_PER_ROUND = 3
 NUMBERED_COPIES = 100
 TILE_ROWS = 16_384
+MAX_PARTS = 32
+MAX_REMOVED_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -54,30 +57,51 @@ class Search:
     rounds: list[Round]
 
 
-def _buckets(rows: DataFrame, bits: int, tables: Column) -> DataFrame:
-    """Each row's ``id`` with its ``bucket`` in each of the first ``tables``."""
-    signatures = rows.select("id", F.posexplode(F.slice("signatures", 1, tables)).alias("table", "signature"))
-    return signatures.selectExpr("id", f"(bigint(table) << {bits}) + (signature >> {SIGNATURE_BITS - bits}) as bucket")
+def _first_bits(size: int) -> int:
+    """Buckets grow with the root of the index, until scoring one costs about as much as sending a query there."""
+    balanced = (size.bit_length() + 1) // 2 + 2
+    return min(max(balanced, (size // LARGEST_FIRST_BUCKET).bit_length()), SIGNATURE_BITS)
+
+
+def _buckets(entries: DataFrame, bits: int) -> DataFrame:
+    """Each entry's ``id`` with its ``bucket`` in each table, and with the one that stands for the whole index."""
+    bucket = f"(bigint(number) << {bits}) + (signature >> {SIGNATURE_BITS - bits})"
+    own = f"transform(signatures, (signature, number) -> {bucket})"
+    return entries.selectExpr("id", f"explode(array_append({own}, {WHOLE_INDEX}L)) as bucket")
+
+
+def _with_copy_numbers(signed: DataFrame) -> DataFrame:
+    equal = signed.select("id", digest("vector").alias("digest"))
+    firsts = top_per_key(equal, ["digest"], ["id"], NUMBERED_COPIES).selectExpr("id", "rank as copy")
+    return signed.join(firsts, "id", "left").fillna({"copy": NUMBERED_COPIES + 1})
+
+
+def _hopeful(asking: np.ndarray, offered: np.ndarray, bars: np.ndarray) -> np.ndarray:
+    """The queries for which some item may reach their bar, by a product in single precision with room for its error."""
+    left, right = asking.astype(np.float32), offered.astype(np.float32).T
+    best = np.concatenate([(left[step] @ right).max(axis=1) for step in steps(len(left), len(offered))])
+    return np.flatnonzero(best >= bars - SCORE_STEP - asking.shape[1] * 2.0**-22)
 
 
 def _best_in_tiles(rows: pa.Table, k: int) -> pa.Table:
     """For each query of many tiles, the ``k`` best items of its tile that reach its ``bar``."""
     rows = rows.sort_by([(name, "ascending") for name in ("tile", "is_item", "id")])
-    points, tiles = unit_rows(as_matrix(rows["vector"])), rows["tile"].to_numpy()
+    points, tiles, bars = unit_rows(as_matrix(rows["vector"])), rows["tile"].to_numpy(), rows["bar"].to_numpy()
     starts = np.unique(tiles, return_index=True)[1]
     ends = np.append(starts[1:], len(tiles))
     middles = ends - np.add.reduceat(rows["is_item"].to_numpy(), starts, dtype=np.int64)
     pairs = [np.empty((2, 0), np.int64)]
     for start, middle, end in zip(starts, middles, ends, strict=True):
         if start < middle < end:
-            places = middle + best_positions(points[start:middle], points[middle:end], k, COSINE)
-            pairs.append(np.stack([np.tile(np.arange(start, middle), len(places)), places.ravel()]))
+            hopeful = start + _hopeful(points[start:middle], points[middle:end], bars[start:middle])
+            places = middle + best_positions(points[hopeful], points[middle:end], k, COSINE)
+            pairs.append(np.stack([np.tile(hopeful, len(places)), places.ravel()]))
     asking, offered = np.hstack(pairs)
     scores = np.empty(len(asking))
     for step in steps(len(scores), points.shape[1]):
         scores[step] = COSINE.paired_scores(points[asking[step]], points[offered[step]])
     found = pa.table({"query": rows["query"].take(asking), "item": rows["item"].take(offered), "score": scores})
-    return found.filter(scores >= rows["bar"].to_numpy()[asking] - SCORE_STEP)
+    return found.filter(scores >= bars[asking] - SCORE_STEP)
 
 
 def _best_in_buckets(asking: DataFrame, entries: DataFrame, bits: int, k: int) -> tuple[DataFrame, int]:
@@ -86,7 +110,7 @@ def _best_in_buckets(asking: DataFrame, entries: DataFrame, bits: int, k: int) -
     Ids find their way first, so a vector travels only to buckets in which it meets someone. A bucket
     too large for one task is cut into a grid of tiles, and a task is handed many small tiles at once.
     """
-    asked, offered = _buckets(asking, bits, F.col("tables")), _buckets(entries, bits, F.size("signatures"))
+    asked, offered = asking.selectExpr("id", "explode(plan.buckets) as bucket"), _buckets(entries, bits)
     sizes = (side.groupBy("bucket").count() for side in (asked, offered))
     sizes = measured(DataFrame.join(*sizes, "bucket").toDF("bucket", "queries", "items"))
     grids = sizes.selectExpr("*", f"ceil(queries / {TILE_ROWS}) as height", f"ceil(items / {TILE_ROWS}) as width")
@@ -108,6 +132,11 @@ def _best_in_buckets(asking: DataFrame, entries: DataFrame, bits: int, k: int) -
     return bundled.applyInArrow(lambda rows: _best_in_tiles(rows, k), schema), comparisons or 0
 
 
+def _total(output: Output) -> int:
+    """How many items all deliveries so far have added, or all removals have taken."""
+    return next((version.notes["size"] for version in output.history()), 0)
+
+
 class HashIndex:
     """The index in a folder. It holds no state of its own, so a new object is the reloaded index.
 
@@ -118,13 +147,14 @@ class HashIndex:
         self.spark = spark
         self._hyperplanes = Output(spark, f"{path}/hyperplanes")
         self._deliveries = Output(spark, f"{path}/entries")
+        self._removals = Output(spark, f"{path}/removed")
 
     def exists(self) -> bool:
         """Whether the index has been created."""
         return any(self._hyperplanes.history())
 
-    def create(self, dimensions: int, tables: int = 32, seed: int = 42) -> "HashIndex":
-        """Draw and save the hyperplanes. More ``tables`` allow narrower buckets, but send a vector to more of them."""
+    def create(self, dimensions: int, tables: int = 6, seed: int = 42) -> "HashIndex":
+        """Draw and save the hyperplanes. With more ``tables`` a query visits fewer buckets, but an entry lies in more."""
         if self.exists():
             raise FileExistsError("the index has its hyperplanes, on which its entries depend")
         normals = np.random.default_rng(seed).normal(size=(tables * SIGNATURE_BITS, dimensions))
@@ -135,75 +165,128 @@ class HashIndex:
 
     def size(self) -> int:
         """How many vectors the index holds."""
-        return next((version.notes["size"] for version in self._deliveries.history()), 0)
+        return _total(self._deliveries) - _total(self._removals)
+
+    def _parts(self) -> tuple[list[Version], list[Version]]:
+        """The deliveries from the last compaction on, and the removals since then."""
+        deliveries, dropped = [], 0
+        for version in self._deliveries.history():
+            deliveries.append(version)
+            if "dropped" in version.notes:
+                dropped = version.notes["dropped"]
+                break
+        return deliveries, [version for version in self._removals.history() if version.notes["size"] > dropped]
+
+    def _read(self, versions: list[Version]) -> DataFrame:
+        return self.spark.read.parquet(*(version.path for version in versions))
+
+    def _without(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
+        return rows.join(self._read(versions).select("id"), "id", "left_anti") if versions else rows
 
     def entries(self) -> DataFrame:
         """The items with their ``signatures``, and as ``copy`` their place among a delivery's equal vectors."""
-        folders = [version.path for version in self._deliveries.history()]
-        if not folders:
+        deliveries, removals = self._parts()
+        if not deliveries:
             raise FileNotFoundError(f"nothing has been added to {self._deliveries.folder.path}")
-        return self.spark.read.parquet(*folders)
+        return self._without(self._read(deliveries), removals)
 
-    def _signed(self, rows: DataFrame) -> DataFrame:
-        """The rows, stored with their ``signatures``. The hyperplanes' size depends on the settings alone."""
-        stored = self.spark.read.parquet(self._hyperplanes.latest().path).toArrow().sort_by("number")
+    def _projector(self) -> Callable[[pa.Array], Iterator[tuple[slice, np.ndarray]]]:
+        """A function that projects a batch in steps, by vector, table and bit. Its size depends on the settings alone."""
+        stored = self._read([self._hyperplanes.latest()]).toArrow().sort_by("number")
         normals = as_matrix(stored["normal"]).T
 
-        @F.arrow_udf("array<int>")
-        def signatures(vectors: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in vectors:
-                if batch.value_lengths().unique().to_pylist() != [len(normals)]:
-                    raise ValueError(f"the index holds vectors of {len(normals)} values")
-                points = as_matrix(batch)
-                sides = np.vstack([points[step] @ normals > 0 for step in steps(len(points), normals.shape[1])])
-                bits = sides.reshape(len(points), -1, SIGNATURE_BITS)
-                yield as_vectors(np.packbits(bits, axis=2, bitorder="little").view("<i4")[:, :, 0])
+        def projected(batch: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+            if batch.value_lengths().unique().to_pylist() != [len(normals)]:
+                raise ValueError(f"the index holds vectors of {len(normals)} values")
+            points, tables = unit_rows(as_matrix(batch)), normals.shape[1] // SIGNATURE_BITS
+            for step in steps(len(points), tables << CROSSED_PLANES):
+                yield step, (points[step] @ normals).reshape(-1, tables, SIGNATURE_BITS)
 
-        return measured(rows.withColumn("signatures", signatures("vector")))
+        return projected
 
     def add(self, items: DataFrame) -> int:
-        """Add the items whose id is new, in files of their own, and return their number."""
-        before = self.size()
-        signed = self._signed(items.join(self.entries().select("id"), "id", "left_anti") if before else items)
+        """Add the items whose id the index has never held, in files of their own, and return their number."""
+        deliveries, projected = self._parts()[0], self._projector()
+
+        @F.arrow_udf("array<int>")
+        def signatures(vectors: pa.Array) -> pa.Array:
+            sides = np.concatenate([projections > 0 for _, projections in projected(vectors)])
+            return as_vectors(np.packbits(sides, axis=2, bitorder="little").view("<i4")[:, :, 0])
+
+        new = self._without(self._without(items, deliveries), list(self._removals.history()))
+        signed = measured(new.withColumn("signatures", signatures("vector")))
         added = signed.count()
-        if added or not before:
-            equal = signed.select("id", digest("vector").alias("digest"))
-            firsts = top_per_key(equal, ["digest"], ["id"], NUMBERED_COPIES).selectExpr("id", "rank as copy")
-            with self._deliveries.publishing(size=before + added) as version:
-                signed.join(firsts, "id", "left").fillna({"copy": NUMBERED_COPIES + 1}).write.parquet(version.path)
+        if added or not deliveries:
+            with self._deliveries.publishing(size=_total(self._deliveries) + added) as version:
+                _with_copy_numbers(signed).write.parquet(version.path)
         return added
 
+    def remove(self, ids: DataFrame) -> int:
+        """Take out the items with these ``id`` values for good, and return how many the index held.
+
+        Only their ids are written. A repeated delivery doesn't bring them back.
+        """
+        held = self.entries().select("id", digest("vector").alias("digest"))
+        leaving = measured(held.join(ids.select("id").distinct(), "id", "left_semi"))
+        count, copies = leaving.groupBy("digest").count().selectExpr("sum(count)", "max(count)").first()
+        if count:
+            size = _total(self._removals) + count
+            with self._removals.publishing(size=size, count=count, copies=copies) as version:
+                leaving.select("id").write.parquet(version.path)
+        return count or 0
+
+    def needs_compaction(self) -> bool:
+        """Whether a search reads more than ``MAX_PARTS`` folders, or too many entries that were removed."""
+        deliveries, removals = self._parts()
+        removed = sum(version.notes["count"] for version in removals)
+        return len(deliveries) + len(removals) > MAX_PARTS or removed > MAX_REMOVED_SHARE * (self.size() + removed)
+
+    def compact(self) -> None:
+        """Store all entries as one delivery, without hashing any again. Searches find what they found before."""
+        notes = {"size": _total(self._deliveries), "dropped": _total(self._removals)}
+        entries = _with_copy_numbers(self.entries().drop("copy"))
+        with self._deliveries.publishing(**notes) as version:
+            entries.write.parquet(version.path)
+
     def search(self, queries: DataFrame, k: int, recall: float = 0.95) -> Search:
         """Find ``k`` items for each query, or all if there are fewer, ranked by their true cosine.
 
-        Each of a query's exact ``k`` nearest is among them with at least the chance ``recall``,
+        A query visits buckets until each of its exact ``k`` nearest lies in them with the chance ``recall``,
         whatever the vectors are like; only the work depends on how close neighbours are.
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("a search needs a neighbour to find, and a recall above 0 and at most 1")
-        # Ties go to the lowest ids, so only k items with the same vector can be among k neighbours.
-        entries = self.entries().where(F.col("copy") <= k).drop("copy")
-        first_bits, rounds = min((self.size() // FIRST_BUCKET_SIZE).bit_length(), SIGNATURE_BITS), []
+        # Ties go to the lowest ids, so only the first k remaining items with a vector can be among k neighbours.
+        removed_copies = sum(version.notes["copies"] for version in self._parts()[1])
+        entries = self.entries().where(F.col("copy") <= k + removed_copies).drop("copy")
+        first_bits, projected, rounds = _first_bits(self.size()), self._projector(), []
+
+        def plan(bits: int, wanted: float | None, visited: int) -> Column:
+            @F.arrow_udf(PLAN)
+            def probes(vectors: pa.Array, bars: pa.Array) -> pa.Array:
+                cosines, parts = bars.to_numpy() - SCORE_STEP, projected(vectors)
+                return pa.concat_arrays([planned(it[..., -bits:], cosines[step], wanted, visited) for step, it in parts])
+
+            return probes("vector", "bar")
 
         def widening(different: DataFrame) -> DataFrame:
-            asking = self._signed(different).withColumn("bar", F.lit(-1.0))
-            bits, count, settled, carried = first_bits, asking.count(), [], []
-            while count or not settled:
-                miss = f"1 - pow(1 - acos(least(greatest(bar, -1), 1)) / pi(), {bits})"
-                needed = f"size(filter(signatures, (signature, used) -> pow({miss}, used) > 1 - {recall}D))"
-                asking = asking.withColumn("tables", F.expr(needed))
+            asking, settled, carried = different.withColumn("bar", F.lit(-1.0)), [], []
+            wider = [(bits, recall, 0) for bits in range(first_bits - BITS_PER_ROUND, 0, -BITS_PER_ROUND)]
+            for bits, *aim in [(first_bits, None, 0), (first_bits, recall, scouting_probes(first_bits)), *wider]:
+                asking = measured(asking.withColumn("plan", plan(bits, *aim)))
+                count, going_on = asking.selectExpr("count(*)", "count_if(not plan.is_final)").first()
                 met, comparisons = _best_in_buckets(asking, entries, bits, k)
                 rounds.append(Round(bits, count, comparisons))
                 pairs = reduce(DataFrame.union, carried, met).groupBy("query", "item")
                 found = measured(ranked(pairs.agg(F.max("score").alias("score")), k))
-
-                bars = found.where(F.col("rank") == k).selectExpr("query.id", "score as bar")
-                raised = asking.drop("bar").join(bars, "id", "left").fillna({"bar": -1.0})
-                asking = measured(raised.where(f"pow({miss}, tables) > 1 - {recall}D"))
+                if not going_on:
+                    break
+                asking = asking.where("not plan.is_final").select("id", "vector")
                 still_open = asking.selectExpr("struct(id) as query")
                 settled.append(found.join(still_open, "query", "left_anti"))
                 carried = [found.join(still_open, "query", "left_semi").drop("rank")]
-                bits, count = max(bits - BITS_PER_ROUND, 0), asking.count()
-            return reduce(DataFrame.union, settled)
+                bars = found.where(F.col("rank") == k).selectExpr("query.id", "score as bar")
+                asking = asking.join(bars, "id", "left").fillna({"bar": -1.0})
+            return reduce(DataFrame.unionByName, settled, found)
 
         return Search(once_per_vector(queries, widening), rounds)

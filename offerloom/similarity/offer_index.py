@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.operators.hash_index import HashIndex
+from offerloom.operators.joins import salted_join
 from offerloom.operators.neighbours import SCORE_STEP, nearest
 from offerloom.registry import job
 from offerloom.session import concurrently, measured, output_folder
@@ -47,6 +48,32 @@ def indexed_top_offers(
     return indexed_matches(vectors, folder, k, recall)
 
 
+def withdraw_offers(offers: DataFrame, folder: str) -> int:
+    """Take the vectors of each ``offer_id`` out of a folder's index, compacting it when due; return their number."""
+    index = offer_index(offers.sparkSession, folder)
+    withdrawn = measured(offers.select("offer_id").distinct())
+    removed = index.remove(salted_join(index.entries().select("id", "offer_id"), withdrawn, ["offer_id"], "inner", "id"))
+    if index.needs_compaction():
+        index.compact()
+    return removed
+
+
+@job
+def live_top_offers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5, recall: float = 0.95
+) -> DataFrame:
+    """Recommend from the stored index only offers that no request has deleted.
+
+    New vectors enter the index in ``out_dir``, and those of deleted offers leave it before the search, so
+    every candidate still gets ``k`` offers. A second run on the same input leaves the index as it is.
+    """
+    vectors, folder = load(spark, data_dir, "text_vectors"), output_folder(spark, "index", out_dir)
+    index_offers(vectors, folder)
+    withdraw_offers(load(spark, data_dir, "api_requests").where("verb = 'DELETE'"), folder)
+    matches = offer_index(spark, folder).search(candidate_vectors(vectors), k, recall).matches
+    return matches.selectExpr(*PAIR_COLUMNS, "query.id_candidat", "item.offer_id", "score as similarity")
+
+
 @job
 def offer_index_recall(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5, recalls: Sequence[float] = (0.5, 0.95)

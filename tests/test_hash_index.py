@@ -9,10 +9,11 @@ from pyspark.errors import PythonException
 from offerloom.functions.vectors import unit_rows
 from offerloom.operators import hash_index
 from offerloom.operators.hash_index import HashIndex
+from offerloom.operators.probes import likely_buckets
 from offerloom.similarity.evaluation import recommendation_evaluation
-from offerloom.similarity.offer_index import indexed_top_offers, offer_index_recall
+from offerloom.similarity.offer_index import indexed_top_offers, live_top_offers, offer_index_recall
 from offerloom.similarity.recommend import candidate_top_offers
-from tests.support import assert_same_rows, sample_folder, stored_files
+from tests.support import assert_same_rows, sample_folder, stored_files, write_tables
 from tests.vectors import clustered, neighbour_ids, vector_frame
 
 
@@ -45,7 +46,7 @@ def test_full_recall_is_exact_also_where_a_third_are_copies(shuffling, tmp_path,
     search = index.search(vector_frame(shuffling, queries), 7, recall=1)
     scores = (unit_rows(queries) @ unit_rows(items).T).round(6)
     np.testing.assert_array_equal(neighbour_ids(search.matches, 60), np.argsort(-scores, axis=1, kind="stable")[:, :7])
-    assert [step.bits for step in search.rounds] == [4, 2, 0]
+    assert [step.bits for step in search.rounds] == [6, 6]
     assert search.rounds[0].queries == 41
     assert search.rounds[-1].comparisons == search.rounds[-1].queries * (80 + 7)
 
@@ -61,6 +62,55 @@ def test_a_delivery_leaves_earlier_files_alone_and_counts_once(spark, tmp_path):
     assert_same_rows(*(it.search(queries, 5).matches for it in (index, filled(spark, tmp_path / "whole", items))))
 
 
+def test_a_bucket_holds_a_neighbour_as_often_as_its_chance_says():
+    along, aside = np.random.default_rng(3).normal(size=(2, 20_000, 1, 5))
+    buckets, chances = likely_buckets(along, np.full(len(along), 0.8))
+    neighbours = (0.8 * along + 0.6 * aside > 0) @ (1 << np.arange(5))
+    np.testing.assert_allclose(chances.sum(axis=2), 1)
+    np.testing.assert_allclose((buckets == neighbours[..., None]).mean(axis=0), chances.mean(axis=0), atol=0.01)
+
+
+def test_queries_with_distant_neighbours_go_on_to_wider_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_index, "_first_bits", lambda size: 16)
+    items, queries = clustered(1500, 4, 0.4), np.vstack([clustered(50, 5, 0.4), clustered(50, 6, 100)])
+    search = filled(spark, tmp_path, items).search(vector_frame(spark, queries), 5)
+    scores = unit_rows(queries) @ unit_rows(items).T
+    found = np.take_along_axis(scores, neighbour_ids(search.matches, 100), 1)
+    assert (found >= np.sort(scores)[:, -5, None]).mean() >= 0.95
+    assert [step.bits for step in search.rounds[:3]] == [16, 16, 13]
+    assert 0 < search.rounds[2].queries < 100
+
+
+def test_later_copies_stand_in_for_removed_ones_before_and_after_compaction(spark, tmp_path):
+    items = clustered(90, 1)
+    items[::3] = items[0]
+    index, query = filled(spark, tmp_path, items), vector_frame(spark, items[:1])
+    before = stored_files(tmp_path)
+    leaving = spark.createDataFrame([(0,), (3,), (3,), (9,), (None,), (500,)], "id bigint")
+    assert (index.remove(leaving), index.remove(leaving), index.size()) == (3, 0, 87)
+    assert before.items() < stored_files(tmp_path).items() and not index.needs_compaction()
+    assert neighbour_ids(index.search(query, 3).matches, 1).tolist() == [[6, 12, 15]]
+    assert index.remove(spark.range(60, 90)) == 30 and index.needs_compaction()
+    index.compact()
+    assert (index.add(vector_frame(spark, items)), index.size(), index.entries().count()) == (0, 57, 57)
+    assert not index.needs_compaction()
+    assert neighbour_ids(index.search(query, 3).matches, 1).tolist() == [[6, 12, 15]]
+
+
+def test_a_deleted_offer_gives_way_to_the_next_best(spark, tmp_path):
+    def vector(number: int, kind: str) -> dict:
+        return {"vector_id": number, "kind": kind, "offer_id": number // 2, "embedding": [9, number] + [0] * 126}
+
+    vectors = [vector(0, "candidate"), *(vector(number, "offer") for number in range(2, 9))]
+    requests = [{"verb": verb, "offer_id": offer} for verb, offer in [("DELETE", 1), ("DELETE", None), ("GET", 2)]]
+    folder = write_tables(tmp_path / "data", text_vectors=vectors, api_requests=requests * 2)
+    found = live_top_offers(spark, folder, str(tmp_path / "lake"), k=3, recall=1)
+    assert sorted(found.select("rank", "offer_vector", "offer_id").collect()) == [(1, 4, 2), (2, 5, 2), (3, 6, 3)]
+    stored = stored_files(tmp_path / "lake")
+    assert_same_rows(live_top_offers(spark, folder, str(tmp_path / "lake"), k=3, recall=1), found)
+    assert stored_files(tmp_path / "lake") == stored
+
+
 def test_an_index_refuses_what_would_spoil_it(spark, tmp_path):
     index = filled(spark, tmp_path, clustered(3, 1))
     with pytest.raises(PythonException, match="vectors of 16 values"):
