@@ -154,7 +154,7 @@ class HashIndex:
         return any(self._hyperplanes.history())
 
     def create(self, dimensions: int, tables: int = 6, seed: int = 42) -> "HashIndex":
-        """Draw and save the hyperplanes. With more ``tables`` a query visits fewer buckets, but an entry lies in more."""
+        """Draw and save the hyperplanes. More ``tables`` send a query to fewer buckets, but an entry to more."""
         if self.exists():
             raise FileExistsError("the index has its hyperplanes, on which its entries depend")
         normals = np.random.default_rng(seed).normal(size=(tables * SIGNATURE_BITS, dimensions))
@@ -191,7 +191,7 @@ class HashIndex:
         return self._without(self._read(deliveries), removals)
 
     def _projector(self) -> Callable[[pa.Array], Iterator[tuple[slice, np.ndarray]]]:
-        """A function that projects a batch in steps, by vector, table and bit. Its size depends on the settings alone."""
+        """A function that projects a batch in steps, by vector, table and bit. Only the settings decide its size."""
         stored = self._read([self._hyperplanes.latest()]).toArrow().sort_by("number")
         normals = as_matrix(stored["normal"]).T
 
@@ -265,7 +265,8 @@ class HashIndex:
             @F.arrow_udf(PLAN)
             def probes(vectors: pa.Array, bars: pa.Array) -> pa.Array:
                 cosines, parts = bars.to_numpy() - SCORE_STEP, projected(vectors)
-                return pa.concat_arrays([planned(it[..., -bits:], cosines[step], wanted, visited) for step, it in parts])
+                plans = [planned(part[..., -bits:], cosines[step], wanted, visited) for step, part in parts]
+                return pa.concat_arrays(plans)
 
             return probes("vector", "bar")
 

@@ -52,7 +52,8 @@ def withdraw_offers(offers: DataFrame, folder: str) -> int:
     """Take the vectors of each ``offer_id`` out of a folder's index, compacting it when due; return their number."""
     index = offer_index(offers.sparkSession, folder)
     withdrawn = measured(offers.select("offer_id").distinct())
-    removed = index.remove(salted_join(index.entries().select("id", "offer_id"), withdrawn, ["offer_id"], "inner", "id"))
+    held = index.entries().select("id", "offer_id")
+    removed = index.remove(salted_join(held, withdrawn, ["offer_id"], "inner", "id"))
     if index.needs_compaction():
         index.compact()
     return removed
