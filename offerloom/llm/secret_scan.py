@@ -27,13 +27,15 @@ class SecretRule:
     """A kind of secret. ``pattern`` is in Spark's syntax, and must not match the empty string.
 
     The secret is the pattern's ``group``, which must end the match. Matches are leftmost and don't
-    overlap; those whose secret is shorter than ``min_length`` are then dropped.
+    overlap; those whose secret is shorter than ``min_length`` are then dropped. A span covers the secret
+    alone, or with ``whole_match`` also what announces it, such as the name that it is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -111,11 +113,15 @@ def _verified(text: Column, rule: SecretRule, number: int) -> Column:
     def span(end: Column, length: Column) -> Column:
         return F.struct((end - length).alias("start"), F.lit(number).alias("rule"), end.alias("end"))
 
+    def covered(match: Column, secret: Column) -> Column:
+        return F.when(secret >= rule.min_length, match if rule.whole_match else secret)
+
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = running(F.zip_with(lengths(gaps), lengths(matches), lambda gap, match: gap + match), operator.add)
-        spans = F.zip_with(ends, lengths(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)), span)
-        return F.when(F.size(matches) > 0, F.filter(spans, lambda it: it.end - it.start >= rule.min_length))
+        secrets = lengths(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group))
+        sizes = F.zip_with(lengths(matches), secrets, covered)
+        return F.when(F.size(matches) > 0, F.filter(F.zip_with(ends, sizes, span), lambda it: it.start.isNotNull()))
 
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)
 

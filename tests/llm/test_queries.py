@@ -110,7 +110,7 @@ def test_repeated_bytes_report(spark, sample, texts):
 def test_secret_report(spark, sample, texts):
     found = by_id(queries.secret_report(spark, sample))
     for key, text in texts.items():
-        spans = ",".join("{kind}:{start}:{end}".format(**span) for span in scanned(text))
+        spans = ",".join("{kind}:{start}:{end}".format(**span) for span in scanned(text, whole_kinds=("assign",)))
         counts = {f"n_{kind}": spans.count(kind) for kind in ("assign", "access", "hex")}
         assert found[key] == {**counts, "base_sha256": digest(spans.encode()), "spans": spans}
 

@@ -3,12 +3,14 @@
 import random
 import re
 import time
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from offerloom.llm.queries import secret_report
 from offerloom.llm.secret_scan import RULES, SecretRule, candidate_blocks, find_secrets, redacted, trigram_index
 from offerloom.llm.trigram_query import EVERYTHING, AllOf, AnyOf, trigram_query
 from tests.llm.corpus import by_id, documents, with_clashes
@@ -23,9 +25,9 @@ PARTS = [
 ]
 
 
-def scanned(text: str | None) -> list[dict]:
+def scanned(text: str | None, whole_kinds: tuple[str, ...] = ()) -> list[dict]:
     spans = sorted(
-        (match.start(rule.group), number, match.end())
+        (match.start(0 if rule.kind in whole_kinds else rule.group), number, match.end())
         for number, rule in enumerate(RULES)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -93,3 +95,9 @@ def test_redaction_joins_overlapping_secrets(spark):
     docs = documents(spark, {1: f'😀 token = "xx{HEX}yy" and {ACCESS}', 2: "clean", 3: None})
     cleaned = find_secrets(docs, RULES[:3]).withColumn("text", redacted(F.col("text"), F.col("secrets"), "_"))
     assert {key: row["text"] for key, row in by_id(cleaned).items()} == {1: '😀 token = "_" and _', 2: "clean", 3: None}
+
+
+def test_a_reported_assignment_starts_at_its_name_and_counts_by_its_value(spark, tmp_path):
+    documents(spark, {1: f'😀 Token = "{HEX}" password=short'}).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:43,hex:11:43"
+    assert secret_report(spark, str(tmp_path)).collect() == [(1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans)]
