@@ -2,7 +2,7 @@
 
 Nothing is replayed. Requests are numbered by their ``turn``, and the changes become *versions*: an
 offer's values from one turn ``until`` another. Lookups and searches then join the versions that are
-current at their own turn.
+current at their own turn. Requests, versions and matches all grow with the input, so none is broadcast.
 """
 
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.operators.joins import salted_join
+from offerloom.operators.joins import merge_join, salted_merge_join
 from offerloom.operators.ranking import highest_id, with_new_ids
 from offerloom.operators.timelines import TurnTree, filled_forward
 from offerloom.registry import job
@@ -49,20 +49,20 @@ def _versions(catalog: DataFrame, log: DataFrame) -> DataFrame:
 
     edits = log.where("is_valid and verb in ('PUT', 'PATCH', 'DELETE')")
     edits = edits.selectExpr("offer_id as id", "turn", "verb", "body")
-    births = measured(firsts.selectExpr("id", "turn as born"))
-    edits = measured(salted_join(edits, births, ["id"], "inner", "turn").where("turn > born"))
+    births = firsts.selectExpr("id", "turn as born")
+    edits = measured(salted_merge_join(edits, births, ["id"], "turn").where("turn > born"))
     touched = edits.groupBy("id").agg(F.expr("min(turn) filter (where verb = 'DELETE') as deleted"))
-    reaching = salted_join(edits, touched, ["id"], "inner", "turn").where("deleted is null or turn <= deleted")
+    reaching = salted_merge_join(edits, touched, ["id"], "turn").where("deleted is null or turn <= deleted")
 
     # A value that an event sets is wrapped, so that setting null differs from setting nothing.
     fields, editable = catalog.drop("id").columns, log.select("body.*").columns
     given = (f"if(verb = 'PUT' or body.{name} is not null, array(body.{name}), null) as {name}" for name in editable)
-    starts = firsts.join(touched, "id", "left_semi").selectExpr(
+    starts = merge_join(firsts, touched, "id", "left_semi").selectExpr(
         "id", "turn", "false as is_gone", *(f"array({name}) as {name}" for name in fields)
     )
     events = starts.unionByName(reaching.selectExpr("id", "turn", "verb = 'DELETE' as is_gone", *given), True)
     edited = filled_forward(events, "id", fields).withColumns({name: F.col(name)[0] for name in fields})
-    untouched = firsts.join(touched, "id", "left_anti").withColumn("is_gone", F.lit(False))
+    untouched = merge_join(firsts, touched, "id", "left_anti").withColumn("is_gone", F.lit(False))
     return measured(edited.unionByName(untouched, allowMissingColumns=True))
 
 
@@ -76,7 +76,7 @@ def _looked_up(live: DataFrame, log: DataFrame, tree: TurnTree) -> DataFrame:
         F.expr("struct(offer_id as col1, if(offer_id is null, id_local, null) as col2) as key"),
         tree.path("turn"),
     )
-    found = salted_join(asked, newest, ["key", "node"], "inner", "request_id").groupBy("request_id")
+    found = salted_merge_join(asked, newest, ["key", "node"], "request_id").groupBy("request_id")
     return found.agg(F.expr("max(version) as version")).select("request_id", "version.*")
 
 
@@ -87,9 +87,11 @@ def _narrowed(ranges: DataFrame, hits: DataFrame, shift: int, is_first: bool, tr
     """
     parent = "0L" if is_first else f"shiftright(id, {shift + ID_BITS_PER_STEP})"
     parts = hits.selectExpr("search_id", "node", f"{parent} as range", f"shiftright(id, {shift}) as part")
-    counts = measured(parts.groupBy(*parts.columns).count())
-    probes = ranges.select("*", tree.path("turn"))
-    met = salted_join(probes, counts, ["search_id", "range", "node"], "inner", "request_id")
+    place, sizes = ["search_id", "range", "node"], F.expr("collect_list(struct(part, count)) as sizes")
+    # A range has few parts. They travel as one row, and are unpacked where all of a request's nodes meet.
+    counts = parts.groupBy(*parts.columns).count().groupBy(*place).agg(sizes)
+    met = salted_merge_join(ranges.select("*", tree.path("turn")), counts, place, "request_id")
+    met = met.repartition("request_id").selectExpr(*ranges.columns, "inline(sizes)")
     return met.groupBy(*ranges.columns, "part").agg(F.expr("sum(count) as size")).selectExpr(
         *ranges.drop("range", "before").columns,
         "part as range",
@@ -104,7 +106,7 @@ def _searched(live: DataFrame, log: DataFrame, tree: TurnTree) -> DataFrame:
     A recurring search is matched once against all versions. Its requests never meet those matches:
     they read counts per range of ids, and narrow down on the ranges that their page overlaps.
     """
-    asked = checkpointed(valid_searches(log).join(log.select("request_id", "turn"), "request_id"))
+    asked = checkpointed(merge_join(valid_searches(log), log.select("request_id", "turn"), "request_id"))
     searches = asked.select("search_id", "wanted").distinct()
     found = found_values(live.withColumn("id", F.struct("id", "turn", "until")), searches)
     pairs = matches(found, with_rarest_facet(searches, found)).select("search_id", "id.*")
@@ -120,7 +122,7 @@ def _searched(live: DataFrame, log: DataFrame, tree: TurnTree) -> DataFrame:
         ranges = steps[-1].where("before < skipped + page_size and skipped < before + size").drop("size")
     totals = steps[0].groupBy("request_id").agg(F.expr("sum(size) as total"))
     pages = ranges.groupBy("request_id").agg(F.expr("sort_array(collect_list(range)) as ids"))
-    return asked.join(totals, "request_id", "left").join(pages, "request_id", "left").selectExpr(
+    return merge_join(merge_join(asked, totals, "request_id", "left"), pages, "request_id", "left").selectExpr(
         "request_id", "coalesce(total, 0) as total", "coalesce(ids, array()) as offer_ids"
     )
 
@@ -140,11 +142,11 @@ def replayed(catalog: DataFrame, requests: DataFrame) -> Replay:
     )
 
     shown = versions.selectExpr("id", "turn", *(f"if(is_gone, null, {name}) as {name}" for name in ANSWER_COLUMNS[1:]))
-    changed = log.select("request_id", "turn").join(shown.where("turn > 0"), "turn")
-    reached = salted_join(looked_up, shown, ["id", "turn"], "inner", "request_id").unionByName(changed)
-    answers = log.select("request_id", "verb", "is_valid").join(reached, "request_id", "left")
+    changed = merge_join(log.select("request_id", "turn"), shown.where("turn > 0"), "turn")
+    reached = salted_merge_join(looked_up, shown, ["id", "turn"], "request_id").unionByName(changed)
+    answers = merge_join(log.select("request_id", "verb", "is_valid"), reached, "request_id", "left")
     status = "case when id is not null or total is not null then 'ok' when is_valid then 'not_found' else 'invalid' end"
-    answers = answers.join(searched, "request_id", "left").selectExpr(
+    answers = merge_join(answers, searched, "request_id", "left").selectExpr(
         "request_id", "verb", f"{status} as status", *ANSWER_COLUMNS, "total", "offer_ids"
     )
     final = versions.where("turn > 0 and until is null")

@@ -5,7 +5,10 @@ import gzip
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -59,6 +62,23 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the bytes that its jobs have ``shuffled`` and sent ``to_driver``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(number):
+            stage = store.lastStageAttempt(number)
+            totals.update(shuffled=stage.shuffleWriteBytes(), to_driver=stage.resultSize())
+
+
 def stored_files(folder: Path) -> dict[Path, int]:
     """The Parquet files under a folder, with the time at which each was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}

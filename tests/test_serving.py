@@ -5,6 +5,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from offerloom.serving import replay
 from offerloom.serving.changes import apply_offer_changes
 from offerloom.serving.ledger import Backlog
 from offerloom.serving.nearby import offers_near_candidates
@@ -15,7 +16,7 @@ from offerloom.sources.inputs import load, stored_table
 from offerloom.sources.tables import Table
 from tests.odd_rows import odd_tables
 from tests.replay import answered, replayed
-from tests.support import assert_same_rows, frame, records, sample_folder, utc, write_tables
+from tests.support import assert_same_rows, frame, records, sample_folder, traffic, utc, write_tables
 
 
 def test_changes_equal_a_replay_one_by_one(spark, odd_folder, tmp_path):
@@ -71,6 +72,20 @@ def test_a_replayed_log_equals_serving_one_request_after_the_other(shuffling, sp
     assert_same_rows(load(spark, str(tmp_path), "offer_catalog"), frame(spark, "offer_catalog", offers))
 
 
+def test_a_replay_collects_nothing_that_grows_with_the_catalog(spark):
+    blank = frame(spark, "offer_catalog", [{"title": "Foreur"}]).drop("id", "id_local")
+    asked = {"request_id": 1, "requested_at": utc("2025-07-01"), "verb": "GET", "id_local": "7"}
+
+    def collected_bytes(offers: int) -> int:
+        catalog = spark.range(offers).selectExpr("id", "string(id) as id_local").crossJoin(blank)
+        with traffic(spark) as moved:
+            (answer,) = replay.replayed(catalog, frame(spark, "api_requests", [asked])).answers.collect()
+        assert (answer.id, answer.title) == (7, "Foreur")
+        return moved["to_driver"]
+
+    assert collected_bytes(80_000) - collected_bytes(1_000) < 1_500_000
+
+
 def test_no_request_acts_twice_on_one_folder(spark, tmp_path):
     lake = write_tables(tmp_path, **odd_tables())
     assert_same_rows(*(apply_offer_changes(spark, lake, lake) for _ in range(2)))
