@@ -9,7 +9,7 @@ from offerloom.operators import svd
 from offerloom.operators.svd import SparseMatrix, truncated_svd
 from offerloom.sources.inputs import small_frame
 from offerloom.text.latent import latent_dimension_terms, reduce_term_weights, saved_space
-from tests.support import frame, records, run_sql, sample_folder, write_tables
+from tests.support import frame, records, run_sql, sample_folder, traffic, write_tables
 
 
 def sparse(spark, dense: np.ndarray) -> SparseMatrix:
@@ -37,6 +37,15 @@ def test_many_blocks_with_a_column_in_every_row_equal_the_dense_svd(shuffling, m
     np.testing.assert_allclose(products, dense @ directions, atol=1e-12)
 
 
+def test_all_passes_together_shuffle_the_matrix_once(shuffling):
+    dense = np.random.default_rng(2).normal(size=(4000, 30))
+    matrix = sparse(shuffling, dense)
+    with traffic(shuffling) as moved:
+        found = truncated_svd(matrix, 10)
+    np.testing.assert_allclose(found.singular_values, np.linalg.svd(dense, compute_uv=False)[:10], rtol=1e-8)
+    assert found.passes > 1 and moved["shuffled"] < 2 * dense.nbytes
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_the_samples_weights_keep_their_leading_singular_values(spark, scale):
     weights = run_sql(definition("tfidf_weights"), sample_folder(scale))
