@@ -7,7 +7,8 @@ any size, and nothing is fitted again as the index grows (Bawa and others, 2005)
 A search joins queries and entries on buckets, and scores those who meet exactly. A query first scouts
 a few buckets. Its k-th best there bounds the angle of its true neighbours, and so tells which further
 buckets it must visit (see ``probes``). Few tables therefore suffice, and an entry travels at most once
-per table and round. No vector passes through Spark's driver.
+per table and round. The buckets of a query differ in few bits, and buckets that begin alike are scored
+together, so a query travels once for many of them. No vector passes through Spark's driver.
 """
 
 import math
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from offerloom.functions.vectors import as_matrix, as_vectors, digest, unit_rows
 from offerloom.operators.blocks import once_per_vector, packed
 from offerloom.operators.cells import COSINE
-from offerloom.operators.joins import salted_join
+from offerloom.operators.joins import merge_join, salted_join
 from offerloom.operators.neighbours import SCORE_STEP, best_positions, ranked
 from offerloom.operators.probes import CROSSED_PLANES, PLAN, WHOLE_INDEX, planned, scouting_probes
 from offerloom.operators.ranking import top_per_key
@@ -36,6 +37,10 @@ LARGEST_FIRST_BUCKET = 512
 BITS_PER_ROUND = 3
 NUMBERED_COPIES = 100
 TILE_ROWS = 16_384
+BUNDLE_ROWS = 65_536
+# A query that visits one bucket of a bundle is taken to visit about so many.
+VISITS_PER_BUNDLE = 4
+BUNDLE_BITS = 12
 MAX_PARTS = 32
 MAX_REMOVED_SHARE = 0.2
 
@@ -83,53 +88,79 @@ def _hopeful(asking: np.ndarray, offered: np.ndarray, bars: np.ndarray) -> np.nd
     return np.flatnonzero(best >= bars - SCORE_STEP - asking.shape[1] * 2.0**-22)
 
 
+def _leading(asking: np.ndarray, offered: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of each query's ``k`` best among different pairs. The first item wins ties."""
+    order = np.lexsort([offered, -np.rint(scores / SCORE_STEP), asking])
+    return order[np.arange(len(order)) - np.searchsorted(asking[order], asking[order]) < k]
+
+
 def _best_in_tiles(rows: pa.Table, k: int) -> pa.Table:
-    """For each query of many tiles, the ``k`` best items of its tile that reach its ``bar``."""
-    rows = rows.sort_by([(name, "ascending") for name in ("tile", "is_item", "id")])
-    points, tiles, bars = unit_rows(as_matrix(rows["vector"])), rows["tile"].to_numpy(), rows["bar"].to_numpy()
-    starts = np.unique(tiles, return_index=True)[1]
-    ends = np.append(starts[1:], len(tiles))
-    middles = ends - np.add.reduceat(rows["is_item"].to_numpy(), starts, dtype=np.int64)
-    pairs = [np.empty((2, 0), np.int64)]
-    for start, middle, end in zip(starts, middles, ends, strict=True):
-        if start < middle < end:
-            hopeful = start + _hopeful(points[start:middle], points[middle:end], bars[start:middle])
-            places = middle + best_positions(points[hopeful], points[middle:end], k, COSINE)
-            pairs.append(np.stack([np.tile(hopeful, len(places)), places.ravel()]))
-    asking, offered = np.hstack(pairs)
+    """For each query of a bundle, the ``k`` best items of all its ``tiles`` that reach its ``bar``."""
+    rows = rows.sort_by([("is_item", "ascending"), ("id", "ascending")])
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    visits, bars = rows["tiles"].combine_chunks(), rows["bar"].to_numpy()
+    tiles, first_item = visits.flatten().to_numpy(), len(rows) - rows["is_item"].to_numpy().sum()
+    order = np.argsort(tiles, kind="stable")
+
+    def points(places: np.ndarray) -> np.ndarray:
+        return unit_rows(vectors[places].astype(np.float64))
+
+    pairs = [np.empty(0, np.int64)]
+    for members in np.split(visits.value_parent_indices().to_numpy()[order], np.flatnonzero(np.diff(tiles[order])) + 1):
+        queries, items = np.split(members, [np.searchsorted(members, first_item)])
+        if len(queries) and len(items):
+            left, right = points(queries), points(items)
+            hopeful = _hopeful(left, right, bars[queries])
+            found = items[best_positions(left[hopeful], right, k, COSINE)]
+            pairs.append((queries[hopeful] * len(rows) + found).ravel())
+    asking, offered = np.divmod(np.unique(np.concatenate(pairs)), len(rows))
     scores = np.empty(len(asking))
-    for step in steps(len(scores), points.shape[1]):
-        scores[step] = COSINE.paired_scores(points[asking[step]], points[offered[step]])
-    found = pa.table({"query": rows["query"].take(asking), "item": rows["item"].take(offered), "score": scores})
-    return found.filter(scores >= bars[asking] - SCORE_STEP)
+    for step in steps(len(scores), vectors.shape[1]):
+        scores[step] = COSINE.paired_scores(points(asking[step]), points(offered[step]))
+    best = _leading(asking, offered, scores, k)
+    best = best[scores[best] >= bars[asking[best]] - SCORE_STEP]
+    query, item = rows["query"].take(asking[best]), rows["item"].take(offered[best])
+    return pa.table({"query": query, "item": item, "score": scores[best]})
 
 
 def _best_in_buckets(asking: DataFrame, entries: DataFrame, bits: int, k: int) -> tuple[DataFrame, int]:
-    """Each query's ``k`` best entries in each of its buckets, and the number of pairs that this scores.
+    """Each query's ``k`` best entries in each bundle of its buckets, and the number of pairs that this scores.
 
-    Ids find their way first, so a vector travels only to buckets in which it meets someone. A bucket
-    too large for one task is cut into a grid of tiles, and a task is handed many small tiles at once.
+    Ids find their way first, so a vector travels only to bundles in which it meets someone, and once to
+    each. A bundle is a run of consecutive buckets. A bucket too large for one task is cut into a grid
+    of tiles, each a bundle of its own.
     """
     asked, offered = asking.selectExpr("id", "explode(plan.buckets) as bucket"), _buckets(entries, bits)
     sizes = (side.groupBy("bucket").count() for side in (asked, offered))
     sizes = measured(DataFrame.join(*sizes, "bucket").toDF("bucket", "queries", "items"))
-    grids = sizes.selectExpr("*", f"ceil(queries / {TILE_ROWS}) as height", f"ceil(items / {TILE_ROWS}) as width")
-    comparisons, sent = grids.selectExpr("sum(queries * items)", "sum(queries * width + items * height)").first()
-
-    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = salted_join(side, grids.drop("queries", "items"), ["bucket"], "inner", "id").selectExpr(
-            "id", "bucket", f"pmod(xxhash64(id), {own}) as {own}", f"explode(sequence(0, {other} - 1)) as {other}"
+    load = f"items + queries / {VISITS_PER_BUNDLE}"
+    comparisons, sent = sizes.selectExpr("sum(queries * items)", f"sum({load})").first()
+    room = min(math.ceil((sent or 1) / asking.sparkSession.sparkContext.defaultParallelism), BUNDLE_ROWS)
+    grids = sizes.selectExpr(
+        "bucket",
+        f"ceil(queries / {TILE_ROWS}) as height",
+        f"ceil(items / {TILE_ROWS}) as width",
+        f"ceil(sum({load}) over (partition by bucket >> {BUNDLE_BITS} order by bucket) / {room}) as run",
+    )
+
+    def bundles(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = salted_join(side, grids, ["bucket"], "inner", "id").selectExpr(
+            "id",
+            "bucket",
+            f"if(height * width = 1, xxhash64(bucket >> {BUNDLE_BITS}, run), null) as bundle",
+            f"pmod(xxhash64(id), {own}) as {own}",
+            f"explode(sequence(0, {other} - 1)) as {other}",
         )
-        return placed.selectExpr("id", "xxhash64(bucket, height, width) as tile")
+        tile = "xxhash64(bucket, height, width)"
+        tiled = placed.selectExpr("id", f"coalesce(bundle, {tile}) as bundle", f"{tile} as tile").repartition("id")
+        return tiled.groupBy("id", "bundle").agg(F.collect_list("tile").alias("tiles"))
 
-    queries = asking.join(tiles(asked, "height", "width"), "id")
-    queries = queries.selectExpr("tile", "false as is_item", "vector", "struct(id) as query", "bar")
-    items = packed(entries.drop("signatures"), "item").join(tiles(offered, "width", "height"), "id")
+    queries = merge_join(asking, bundles(asked, "height", "width"), "id")
+    queries = queries.selectExpr("bundle", "tiles", "false as is_item", "vector", "struct(id) as query", "bar")
+    items = merge_join(packed(entries.drop("signatures"), "item"), bundles(offered, "width", "height"), "id")
     sides = queries.unionByName(items.withColumn("is_item", F.lit(True)), allowMissingColumns=True)
-    bundles = max(math.ceil((sent or 0) / TILE_ROWS), asking.sparkSession.sparkContext.defaultParallelism)
-    bundled = sides.withColumn("bundle", F.pmod("tile", F.lit(bundles))).groupBy("bundle")
     schema = sides.selectExpr("query", "item", "bar as score").schema
-    return bundled.applyInArrow(lambda rows: _best_in_tiles(rows, k), schema), comparisons or 0
+    return sides.groupBy("bundle").applyInArrow(lambda rows: _best_in_tiles(rows, k), schema), comparisons or 0
 
 
 def _total(output: Output) -> int:

@@ -13,7 +13,7 @@ from offerloom.operators.probes import likely_buckets
 from offerloom.similarity.evaluation import recommendation_evaluation
 from offerloom.similarity.offer_index import indexed_top_offers, live_top_offers, offer_index_recall
 from offerloom.similarity.recommend import candidate_top_offers
-from tests.support import assert_same_rows, sample_folder, stored_files, write_tables
+from tests.support import assert_same_rows, sample_folder, stored_files, traffic, write_tables
 from tests.vectors import clustered, neighbour_ids, vector_frame
 
 
@@ -51,6 +51,20 @@ def test_full_recall_is_exact_also_where_a_third_are_copies(shuffling, tmp_path,
     assert search.rounds[-1].comparisons == search.rounds[-1].queries * (80 + 7)
 
 
+def test_a_query_travels_once_for_neighbouring_buckets(shuffling):
+    items, queries = np.random.default_rng(1).normal(size=(2, 256, 256))
+    signatures = f"array(int(id) << {hash_index.SIGNATURE_BITS - 8}) as signatures"
+    entries = vector_frame(shuffling, items).selectExpr("*", signatures)
+    asking = vector_frame(shuffling, queries).selectExpr("*", "-1D as bar", "struct(sequence(0L, 255L) buckets) plan")
+    with traffic(shuffling) as moved:
+        met, comparisons = hash_index._best_in_buckets(asking, entries, 8, 1)
+        pairs = set(met.select("query.id", "item.id").collect())
+    best = (unit_rows(queries) @ unit_rows(items).T).argmax(axis=1)
+    assert comparisons == 256 * 256 and set(enumerate(best)) <= pairs
+    bundles = shuffling.sparkContext.defaultParallelism
+    assert len(pairs) <= 256 * bundles and moved["shuffled"] < (2 * bundles + 6) * queries.nbytes
+
+
 def test_a_delivery_leaves_earlier_files_alone_and_counts_once(spark, tmp_path):
     items, queries = clustered(400, 6), vector_frame(spark, clustered(50, 7))
     index = filled(spark, tmp_path / "grown", items[:300])
