@@ -15,7 +15,7 @@ from offerloom.similarity.encoder_search import encoder_grid_search
 from offerloom.similarity.encoders import ModelEncoder, TfidfEncoder
 from offerloom.similarity.evaluation import evaluate_text_matcher, match_quality_score, matcher_random_search
 from offerloom.sources.inputs import small_frame
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, records, run_sql, traffic
 from tests.vectors import clustered, neighbour_ids, vector_frame
 
 
@@ -47,6 +47,15 @@ def test_the_quality_score_is_the_same_over_many_blocks(shuffling, odd_folder, m
     assert_same_rows(match_quality_score(shuffling, odd_folder), run_sql(definition("match_quality_score"), odd_folder))
 
 
+def test_many_blocks_of_queries_are_never_collected(shuffling, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_VALUES", 400_000)
+    queries = np.random.default_rng(1).normal(size=(2000, 512))
+    with traffic(shuffling) as moved:
+        found = neighbour_ids(nearest(vector_frame(shuffling, queries), vector_frame(shuffling, queries[:50]), 1), 2000)
+    np.testing.assert_array_equal(found[:, 0], (unit_rows(queries) @ unit_rows(queries[:50]).T).round(6).argmax(axis=1))
+    assert moved["to_driver"] < queries.nbytes / 4
+
+
 def test_similar_pairs_equal_brute_force(spark):
     items = clustered(700, 3)
     items[::10] = items[0] * np.arange(1, 71)[:, None]
