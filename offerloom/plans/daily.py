@@ -51,6 +51,16 @@ def ingest(arrivals_a: DataFrame, arrivals_b: DataFrame, folder: str) -> Table:
     return Table(spark, f"{folder}/bronze/offers", partition_by=["run_date"]).overwrite_partitions(offers)
 
 
+def unloaded_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The different ``lines`` that equal no ``loaded`` one.
+
+    Equal lines were extracted at the same time, so the history before and after the new ones isn't shuffled.
+    """
+    time = F.unix_micros("date_extraction")
+    first, last = map(F.lit, lines.agg(F.min(time), F.max(time)).first())
+    return lines.subtract(loaded.where(time.between(first, last) | time.isNull()))
+
+
 @job
 def daily_offer_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: Days | None = None
@@ -82,6 +92,6 @@ def daily_warehouse_refresh(
     bronze = bronze_table(spark, warehouse, data_dir)
     if bronze.exists():
         lines = conformed(lines.withColumn("id_offre", F.lit(None)), schemas.RAW_OFFRE).drop("id_offre")
-        lines = lines.subtract(load_days(spark, warehouse, run_date).drop("id_offre"))
+        lines = unloaded_lines(lines, load_days(spark, warehouse, run_date).drop("id_offre"))
     append_lines(bronze, lines)
     return current_fact(catch_up(warehouse, bronze, Dimensions.from_folder(spark, data_dir, bronze.read())))
