@@ -23,8 +23,8 @@ from offerloom.warehouse.calendar import Calendar
 from offerloom.warehouse.fact import (
     SKILL_LINK,
     Dimensions,
-    assemble_fact,
     caught_up,
+    fact_of_lines,
     resolved,
     staged_versions,
     upsert_skill_links,
@@ -92,7 +92,7 @@ MODELS = [
         "build_offer_fact",
         "gold",
         ["raw_offre", *(model.name for model in FACT_MATCHES)],
-        lambda offers, *matches: assemble_fact(last_extracted(offers), matches),
+        fact_of_lines,
         store=partial(Table.upsert, key=["id_local"], on_schema_change="append_new_columns"),
     ),
     Model(

@@ -53,12 +53,26 @@ class Dimensions:
         return cls(load(spark, data_dir, "ref_lists"), load(spark, data_dir, "dim_lieu"), calendar, companies)
 
 
-def assemble_fact(offers: DataFrame, matches: Iterable[DataFrame]) -> DataFrame:
-    """Join offers to their match results. All joins are on the unique ``id_offre`` and share one shuffle."""
+def _with_matched_keys(offers: DataFrame, matches: Iterable[DataFrame]) -> DataFrame:
     for match in matches:
         keys = [column for column in match.columns if column in DIMENSION_KEYS]
         offers = offers.join(match.select("id_offre", *keys), "id_offre", "left")
-    return offers.select(*OFFER_COLUMNS, *DIMENSION_KEYS, "recency")
+    return offers
+
+
+def assemble_fact(offers: DataFrame, matches: Iterable[DataFrame]) -> DataFrame:
+    """Join offers to their match results. All joins are on the unique ``id_offre`` and share one shuffle."""
+    return _with_matched_keys(offers, matches).select(*OFFER_COLUMNS, *DIMENSION_KEYS, "recency")
+
+
+def fact_of_lines(lines: DataFrame, *matches: DataFrame) -> DataFrame:
+    """Each offer's most recent bronze line with its match results.
+
+    Only ids meet the matches, so the long texts are shuffled once, by ``id_local``.
+    """
+    chosen = last_extracted(lines).select("id_local", "id_offre")
+    keys = _with_matched_keys(chosen, matches).drop("id_offre")
+    return last_extracted(lines).join(keys, "id_local").select(*OFFER_COLUMNS, *DIMENSION_KEYS, "recency")
 
 
 def _with_local_keys(offers: DataFrame, dimensions: Dimensions) -> DataFrame:

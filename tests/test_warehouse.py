@@ -19,9 +19,9 @@ from offerloom.sources.files import write_csv
 from offerloom.sources.inputs import entries, load
 from offerloom.sources.tables import Table
 from offerloom.warehouse import candidates, nomenclature
-from offerloom.warehouse.fact import build_offer_fact, link_offer_skills
+from offerloom.warehouse.fact import DIMENSION_KEYS, build_offer_fact, link_offer_skills
 from tests.odd_rows import EXTRACTIONS, odd_tables
-from tests.support import assert_same_rows, csv_records, frame, latest, records, run_sql, utc, write_tables
+from tests.support import assert_same_rows, csv_records, frame, latest, records, run_sql, traffic, utc, write_tables
 
 DAYS = [instant.date() for instant in EXTRACTIONS]
 
@@ -49,6 +49,19 @@ def test_every_stored_model_is_right_after_a_second_build(spark, odd_folder, tmp
         assert_same_rows(stored.drop("recency"), run_sql(definition(model.name), odd_folder))
 
 
+def test_the_fact_model_shuffles_the_texts_once(shuffling):
+    text = "array_join(transform(sequence(1, 16), part -> sha2(id || '-' || part, 512)), '') as description"
+    times = (f"timestamp_seconds(0) as {name}" for name in ("date_extraction", "date_created"))
+    lines = shuffling.range(1000).selectExpr("id as id_offre", "string(id % 999) id_local", "'' title", text, *times)
+    lines = lines.localCheckpoint()
+    matches = shuffling.range(1000).selectExpr("id as id_offre", *(f"id as {key}" for key in DIMENSION_KEYS))
+    (model,) = (model for model in MODELS if model.name == "build_offer_fact")
+    with traffic(shuffling) as moved:
+        fact = model.build(lines, matches).collect()
+    assert sorted((row.id_offre, row.id_lieu) for row in fact) == [(number, number) for number in range(1, 1000)]
+    assert moved["shuffled"] < 1.5 * sum(len(row.description) for row in fact)
+
+
 def test_one_folder_takes_the_feeds_all_the_way_to_search(spark, tmp_path):
     tables = {name: rows for name, rows in odd_tables().items() if name not in ("raw_offre", "offer_catalog")}
     lake = str(tmp_path)
