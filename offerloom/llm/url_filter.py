@@ -92,11 +92,11 @@ def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 def _with_held_out_sites(examples: DataFrame) -> DataFrame:
     """Add each example's ``site``, and whether it ``is_held_out``: about one in five, of each label at least one.
 
-    A site is a whole rule, or a host where there is no rule or its verdict has no other. One site of each
-    label always stays for training.
+    A site is a whole rule, or a host where there is no rule or its verdict has too few to spare one in five.
+    One site of each label always stays for training.
     """
     rules = dict(examples.groupBy("label").agg(F.count_distinct("rule")).collect())
-    by_rule = F.col("label").isin([label for label, count in rules.items() if count > 1])
+    by_rule = F.col("label").isin([label for label, count in rules.items() if count >= HELD_OUT_ONE_IN])
     sited = examples.withColumn("site", F.xxhash64(F.coalesce(F.when(by_rule, F.col("rule")), "host")))
     ends = sited.groupBy("label").agg(F.min("site").alias("held"), F.max("site").alias("kept")).collect()
     is_drawn = (F.col("site") % HELD_OUT_ONE_IN == 0) | F.col("site").isin([row.held for row in ends])

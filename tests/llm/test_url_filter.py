@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from offerloom.llm.frames import SCHEMAS
-from offerloom.llm.queries import URL_RULES
+from offerloom.llm.queries import URL_RULES, url_verdicts
 from offerloom.llm.url_filter import UrlRule, calibration, filter_urls, score_addresses, train_models
 from offerloom.sources.inputs import small_frame
 from tests.llm.corpus import by_id, with_clashes
@@ -118,3 +118,20 @@ def test_a_long_list_of_rules_and_labelled_hosts(shuffling):
         fitting = [(host + path, verdict) for verdict, host, path in rules if f"//{host}{path}" in urls[key]]
         assert (row["rule"], row["verdict"]) == max(fitting, default=(None, truth[key]))
     assert found[0]["calibration_sites"] > 50 and found[0]["calibration_error"] < 0.1
+
+
+def test_the_models_of_four_rules_decide_the_pages_without_one(spark, tmp_path):
+    topics = {"allow": "science-library-garden", "block": "casino-jackpot-bonus"}
+    ruled = [f"http://www.{rule.host}{rule.path}{topics[rule.verdict]}" for rule in URL_RULES]
+    unruled = {f"http://other.info/{topic}": verdict for verdict, topic in topics.items()}
+    pages(spark, enumerate([*unruled, *ruled])).write.parquet(f"{tmp_path}/pages.parquet")
+    found = url_verdicts(spark, str(tmp_path)).where("rule is null").select("page_id", "verdict")
+    assert sorted(found.collect()) == list(enumerate(unruled.values()))
+
+
+def test_a_few_rules_all_train_and_are_calibrated_by_their_hosts(spark):
+    ruled = [f"http://site{number}.{rule.host}{rule.path}a" for rule in URL_RULES for number in range(60)]
+    urls = ["http://new.example.com/de", "http://new.org/fr", *ruled]
+    found = by_id(filter_urls(pages(spark, enumerate(urls)), URL_RULES), "page_id")
+    assert [(found[key]["rule"], found[key]["verdict"]) for key in (0, 1)] == [(None, "block"), (None, "allow")]
+    assert found[0]["score"] > 0 > found[1]["score"] and found[0]["calibration_sites"] > 20
