@@ -15,6 +15,7 @@ from offerloom.plans.warehouse import MODELS, BuildFailed, Model, build_models,
 from offerloom.serving.changes import apply_offer_changes
 from offerloom.serving.lookups import lookup_dimensions, lookup_offers
 from offerloom.serving.search import search_offers
+from offerloom.session import checkpointed
 from offerloom.sources.files import write_csv
 from offerloom.sources.inputs import entries, load
 from offerloom.sources.tables import Table
@@ -53,7 +54,7 @@ def test_the_fact_model_shuffles_the_texts_once(shuffling):
     text = "array_join(transform(sequence(1, 16), part -> sha2(id || '-' || part, 512)), '') as description"
     times = (f"timestamp_seconds(0) as {name}" for name in ("date_extraction", "date_created"))
     lines = shuffling.range(1000).selectExpr("id as id_offre", "string(id % 999) id_local", "'' title", text, *times)
-    lines = lines.localCheckpoint()
+    lines = checkpointed(lines)
     matches = shuffling.range(1000).selectExpr("id as id_offre", *(f"id as {key}" for key in DIMENSION_KEYS))
     (model,) = (model for model in MODELS if model.name == "build_offer_fact")
     with traffic(shuffling) as moved:
