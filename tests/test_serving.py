@@ -73,11 +73,12 @@ def test_a_replayed_log_equals_serving_one_request_after_the_other(shuffling, sp
 
 
 def test_a_replay_collects_nothing_that_grows_with_the_catalog(spark):
-    blank = frame(spark, "offer_catalog", [{"title": "Foreur"}]).drop("id", "id_local")
+    empty = frame(spark, "offer_catalog", [])
     asked = {"request_id": 1, "requested_at": utc("2025-07-01"), "verb": "GET", "id_local": "7"}
 
     def collected_bytes(offers: int) -> int:
-        catalog = spark.range(offers).selectExpr("id", "string(id) as id_local").crossJoin(blank)
+        titled = spark.range(offers).selectExpr("id", "string(id) as id_local", "'Foreur' as title")
+        catalog = empty.unionByName(titled, allowMissingColumns=True)
         with traffic(spark) as moved:
             (answer,) = replay.replayed(catalog, frame(spark, "api_requests", [asked])).answers.collect()
         assert (answer.id, answer.title) == (7, "Foreur")
