@@ -21,10 +21,16 @@ from offerloom.text.terms import description_words, term_statistics, unit_weight
 
 # Equal descriptions can differ in the last bits of their weights, which leaves a variance of about 1e-32.
 NO_VARIANCE = 1e-24
+RARE_TERM_OFFERS = 256
 
 
 def _weight_matrix(counts: DataFrame, vocabulary: DataFrame) -> SparseMatrix:
-    return SparseMatrix(unit_weights(counts, vocabulary).selectExpr("id as row", "term as column", "weight as value"))
+    """The weights by offer and term. Given the terms' ``df``, an offer is kept with those that share its rarest."""
+    columns = ["id as row", "term as column", "weight as value"]
+    if "df" in vocabulary.columns:
+        rare = f"if(df between 2 and {RARE_TERM_OFFERS}, (df << 32) + hash(term), null)"
+        columns.append(f"coalesce(min({rare}) over (partition by id), xxhash64(id)) as home")
+    return SparseMatrix(unit_weights(counts, vocabulary).selectExpr(*columns))
 
 
 def _total_variance(matrix: SparseMatrix, rows: int) -> float:

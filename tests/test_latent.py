@@ -46,6 +46,19 @@ def test_all_passes_together_shuffle_the_matrix_once(shuffling):
     assert found.passes > 1 and moved["shuffled"] < 2 * dense.nbytes
 
 
+def test_a_rare_columns_vector_travels_twice_a_pass(shuffling):
+    rows = shuffling.range(1600).selectExpr("id as row", "id div 8 as home", "explode(sequence(0, 39)) as place")
+    value = "(2 + sin(row * place)) / (1 + home) as value"
+    entries = rows.selectExpr("row", "home", "40 * home + place as column", value)
+    matrix = SparseMatrix(entries)
+    with traffic(shuffling) as moved:
+        found = truncated_svd(matrix, 30)
+    groups = entries.toArrow().sort_by([("row", "ascending"), ("column", "ascending")])["value"].to_numpy()
+    exact = np.sort(np.linalg.svd(groups.reshape(200, 8, 40), compute_uv=False).ravel())[::-1]
+    np.testing.assert_allclose(found.singular_values, exact[:30], rtol=0.01)
+    assert moved["shuffled"] < 3 * found.passes * 8000 * 60 * 8
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_the_samples_weights_keep_their_leading_singular_values(spark, scale):
     weights = run_sql(definition("tfidf_weights"), sample_folder(scale))
