@@ -6,25 +6,26 @@ any size, and nothing is fitted again as the index grows (Bawa and others, 2005)
 
 A search joins queries and entries on buckets, and scores those who meet exactly. A query first scouts
 a few buckets. Its k-th best there bounds the angle of its true neighbours, and so tells which further
-buckets it must visit (see ``probes``). Few tables therefore suffice, and an entry travels at most once
-per table and round. The buckets of a query differ in few bits, and buckets that begin alike are scored
-together, so a query travels once for many of them. No vector passes through Spark's driver.
+buckets it must visit (see ``probes``), so few tables suffice. Each task joins a share of the entries with
+a share of the queries, in all tables at once (see ``grid``). How often a vector travels therefore depends
+neither on the tables nor on the buckets visited. No vector passes through Spark's driver.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offerloom.functions.vectors import as_matrix, as_vectors, digest, unit_rows
-from offerloom.operators.blocks import once_per_vector, packed
+from offerloom.operators.blocks import once_per_vector
 from offerloom.operators.cells import COSINE
-from offerloom.operators.joins import merge_join, salted_join
+from offerloom.operators.grid import ROW_OVERHEAD_VALUES, grid_shape, over_grid
 from offerloom.operators.neighbours import SCORE_STEP, best_positions, ranked
 from offerloom.operators.probes import CROSSED_PLANES, PLAN, WHOLE_INDEX, planned, scouting_probes
 from offerloom.operators.ranking import top_per_key
@@ -37,10 +38,8 @@ LARGEST_FIRST_BUCKET = 512
 BITS_PER_ROUND = 3
 NUMBERED_COPIES = 100
 TILE_ROWS = 16_384
-BUNDLE_ROWS = 65_536
-# A query that visits one bucket of a bundle is taken to visit about so many.
-VISITS_PER_BUNDLE = 4
-BUNDLE_BITS = 12
+QUERY_BLOCK_BYTES = 1 << 25
+ENTRY_CHUNK_BYTES = 1 << 26
 MAX_PARTS = 32
 MAX_REMOVED_SHARE = 0.2
 
@@ -68,11 +67,10 @@ def _first_bits(size: int) -> int:
     return min(max(balanced, (size // LARGEST_FIRST_BUCKET).bit_length()), SIGNATURE_BITS)
 
 
-def _buckets(entries: DataFrame, bits: int) -> DataFrame:
-    """Each entry's ``id`` with its ``bucket`` in each table, and with the one that stands for the whole index."""
+def _buckets(bits: int) -> Column:
+    """An entry's bucket in each table, and the one that stands for the whole index."""
     bucket = f"(bigint(number) << {bits}) + (signature >> {SIGNATURE_BITS - bits})"
-    own = f"transform(signatures, (signature, number) -> {bucket})"
-    return entries.selectExpr("id", f"explode(array_append({own}, {WHOLE_INDEX}L)) as bucket")
+    return F.expr(f"array_append(transform(signatures, (signature, number) -> {bucket}), {WHOLE_INDEX}L)")
 
 
 def _with_copy_numbers(signed: DataFrame) -> DataFrame:
@@ -81,86 +79,113 @@ def _with_copy_numbers(signed: DataFrame) -> DataFrame:
     return signed.join(firsts, "id", "left").fillna({"copy": NUMBERED_COPIES + 1})
 
 
-def _hopeful(asking: np.ndarray, offered: np.ndarray, bars: np.ndarray) -> np.ndarray:
-    """The queries for which some item may reach their bar, by a product in single precision with room for its error."""
-    left, right = asking.astype(np.float32), offered.astype(np.float32).T
-    best = np.concatenate([(left[step] @ right).max(axis=1) for step in steps(len(left), len(offered))])
-    return np.flatnonzero(best >= bars - SCORE_STEP - asking.shape[1] * 2.0**-22)
-
-
 def _leading(asking: np.ndarray, offered: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """The places of each query's ``k`` best among different pairs. The first item wins ties."""
     order = np.lexsort([offered, -np.rint(scores / SCORE_STEP), asking])
     return order[np.arange(len(order)) - np.searchsorted(asking[order], asking[order]) < k]
 
 
-def _best_in_tiles(rows: pa.Table, k: int) -> pa.Table:
-    """For each query of a bundle, the ``k`` best items of all its ``tiles`` that reach its ``bar``."""
-    rows = rows.sort_by([("is_item", "ascending"), ("id", "ascending")])
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    visits, bars = rows["tiles"].combine_chunks(), rows["bar"].to_numpy()
-    tiles, first_item = visits.flatten().to_numpy(), len(rows) - rows["is_item"].to_numpy().sum()
-    order = np.argsort(tiles, kind="stable")
-
-    def points(places: np.ndarray) -> np.ndarray:
-        return unit_rows(vectors[places].astype(np.float64))
-
-    pairs = [np.empty(0, np.int64)]
-    for members in np.split(visits.value_parent_indices().to_numpy()[order], np.flatnonzero(np.diff(tiles[order])) + 1):
-        queries, items = np.split(members, [np.searchsorted(members, first_item)])
-        if len(queries) and len(items):
-            left, right = points(queries), points(items)
-            hopeful = _hopeful(left, right, bars[queries])
-            found = items[best_positions(left[hopeful], right, k, COSINE)]
-            pairs.append((queries[hopeful] * len(rows) + found).ravel())
-    asking, offered = np.divmod(np.unique(np.concatenate(pairs)), len(rows))
-    scores = np.empty(len(asking))
-    for step in steps(len(scores), vectors.shape[1]):
-        scores[step] = COSINE.paired_scores(points(asking[step]), points(offered[step]))
-    best = _leading(asking, offered, scores, k)
-    best = best[scores[best] >= bars[asking[best]] - SCORE_STEP]
-    query, item = rows["query"].take(asking[best]), rows["item"].take(offered[best])
-    return pa.table({"query": query, "item": item, "score": scores[best]})
+class _Members:
+    """Rows with a ``vector`` and ``buckets``, known by their places and listed by bucket."""
 
+    def __init__(self, rows: pa.Table):
+        self._vectors = rows["vector"].chunk(0).flatten().to_numpy().reshape(len(rows), -1)
+        self.rough = np.empty(self._vectors.shape, np.float32)
+        for step in steps(*self.rough.shape):
+            self.rough[step] = self.points(step)
+        visits = rows["buckets"].chunk(0)
+        buckets = visits.flatten().to_numpy()
+        self._places = visits.value_parent_indices().to_numpy()[np.argsort(buckets)]
+        self.buckets, sizes = np.unique(buckets, return_counts=True)
+        self._bounds = np.append(0, sizes.cumsum())
 
-def _best_in_buckets(asking: DataFrame, entries: DataFrame, bits: int, k: int) -> tuple[DataFrame, int]:
-    """Each query's ``k`` best entries in each bundle of its buckets, and the number of pairs that this scores.
+    def points(self, places: np.ndarray | slice) -> np.ndarray:
+        return unit_rows(self._vectors[places].astype(np.float64))
+
+    def in_each(self, buckets: np.ndarray) -> Iterator[np.ndarray]:
+        return (self._places[self._bounds[at] : self._bounds[at + 1]] for at in np.searchsorted(self.buckets, buckets))
+
+
+def _tiles(asking: _Members, offered: _Members) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The queries and the items of each bucket that has both; a large one in several tiles."""
+    shared = np.intersect1d(asking.buckets, offered.buckets, assume_unique=True)
+    for queries, items in zip(asking.in_each(shared), offered.in_each(shared), strict=True):
+        for start in range(0, len(items), TILE_ROWS):
+            part = items[start : start + TILE_ROWS]
+            for step in steps(len(queries), max(len(part), asking.rough.shape[1])):
+                yield queries[step], part
 
-    Ids find their way first, so a vector travels only to bundles in which it meets someone, and once to
-    each. A bundle is a run of consecutive buckets. A bucket too large for one task is cut into a grid
-    of tiles, each a bundle of its own.
+
+def _hopeful(
+    asking: _Members, offered: _Members, turns: np.ndarray, bars: np.ndarray, k: int
+) -> Iterator[list[np.ndarray]]:
+    """The pairs in a bucket that may reach their query's bar, which the caller may raise between two batches.
+
+    A product in single precision decides, with room for its error. A tile gives at most ``k`` pairs for each
+    of its queries. A pair is one number: its query's place times the number of items, plus its item's turn.
     """
-    asked, offered = asking.selectExpr("id", "explode(plan.buckets) as bucket"), _buckets(entries, bits)
-    sizes = (side.groupBy("bucket").count() for side in (asked, offered))
-    sizes = measured(DataFrame.join(*sizes, "bucket").toDF("bucket", "queries", "items"))
-    load = f"items + queries / {VISITS_PER_BUNDLE}"
-    comparisons, sent = sizes.selectExpr("sum(queries * items)", f"sum({load})").first()
-    room = min(math.ceil((sent or 1) / asking.sparkSession.sparkContext.defaultParallelism), BUNDLE_ROWS)
-    grids = sizes.selectExpr(
-        "bucket",
-        f"ceil(queries / {TILE_ROWS}) as height",
-        f"ceil(items / {TILE_ROWS}) as width",
-        f"ceil(sum({load}) over (partition by bucket >> {BUNDLE_BITS} order by bucket) / {room}) as run",
-    )
+    slack, pairs, count = SCORE_STEP + asking.rough.shape[1] * 2.0**-22, [], 0
+    for queries, items in _tiles(asking, offered):
+        hits = np.flatnonzero(asking.rough[queries] @ offered.rough[items].T >= bars[queries, None] - slack)
+        if not len(hits):
+            continue
+        if len(hits) > k * len(queries):
+            items = items[np.argsort(turns[items])]
+            found = items[best_positions(asking.points(queries), offered.points(items), k, COSINE)]
+        else:
+            queries, found = queries[hits // len(items)], items[hits % len(items)]
+        pairs.append((queries * len(turns) + turns[found]).ravel())
+        count += found.size
+        if count >= k * len(bars):
+            yield pairs
+            pairs, count = [], 0
+    yield pairs
+
+
+def _best_in_chunks(block: pa.Table, chunks: Iterator[pa.Table], k: int) -> Iterator[pa.Table]:
+    """For each query and chunk, the ``k`` best items in its ``buckets`` that reach its ``bar``."""
+    asking, bars = _Members(block), block["bar"].to_numpy().copy()
+    for chunk in chunks:
+        offered, by_id = _Members(chunk), pc.sort_indices(chunk["id"]).to_numpy()
+        held, scores = np.empty(0, np.int64), np.empty(0)
+        for pairs in _hopeful(asking, offered, np.argsort(by_id), bars, k):
+            known, (pairs, firsts) = len(held), np.unique(np.concatenate([held, *pairs]), return_index=True)
+            scores = np.append(scores, 0)[np.minimum(firsts, known)]
+            (queries, turns), new = np.divmod(pairs, len(chunk)), np.flatnonzero(firsts >= known)
+            for step in steps(len(new), asking.rough.shape[1]):
+                own = new[step]
+                scores[own] = COSINE.paired_scores(asking.points(queries[own]), offered.points(by_id[turns[own]]))
+            best = _leading(queries, turns, scores, k)
+            best = best[scores[best] >= bars[queries[best]] - SCORE_STEP]
+            held, scores, queries = pairs[best], scores[best], queries[best]
+            is_kth = np.arange(len(best)) - np.searchsorted(queries, queries) == k - 1
+            np.maximum.at(bars, queries[is_kth], scores[is_kth])
+        queries, turns = np.divmod(held, len(chunk))
+        query, item = block["query"].take(queries), chunk["item"].take(by_id[turns])
+        yield pa.table({"query": query, "item": item, "score": scores})
 
-    def bundles(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = salted_join(side, grids, ["bucket"], "inner", "id").selectExpr(
-            "id",
-            "bucket",
-            f"if(height * width = 1, xxhash64(bucket >> {BUNDLE_BITS}, run), null) as bundle",
-            f"pmod(xxhash64(id), {own}) as {own}",
-            f"explode(sequence(0, {other} - 1)) as {other}",
-        )
-        tile = "xxhash64(bucket, height, width)"
-        tiled = placed.selectExpr("id", f"coalesce(bundle, {tile}) as bundle", f"{tile} as tile").repartition("id")
-        return tiled.groupBy("id", "bundle").agg(F.collect_list("tile").alias("tiles"))
-
-    queries = merge_join(asking, bundles(asked, "height", "width"), "id")
-    queries = queries.selectExpr("bundle", "tiles", "false as is_item", "vector", "struct(id) as query", "bar")
-    items = merge_join(packed(entries.drop("signatures"), "item"), bundles(offered, "width", "height"), "id")
-    sides = queries.unionByName(items.withColumn("is_item", F.lit(True)), allowMissingColumns=True)
-    schema = sides.selectExpr("query", "item", "bar as score").schema
-    return sides.groupBy("bundle").applyInArrow(lambda rows: _best_in_tiles(rows, k), schema), comparisons or 0
+
+def _best_in_buckets(asking: DataFrame, entries: DataFrame, bits: int, k: int) -> tuple[DataFrame, int]:
+    """Each query's ``k`` best in its buckets from each chunk of entries, and the number of pairs that this scores."""
+    queries = asking.selectExpr("id", "vector", "struct(id) as query", "bar", "plan.buckets").where("size(buckets) > 0")
+    item = F.struct(*entries.drop("vector", "signatures").columns)
+    items = entries.select("id", "vector", item.alias("item"), _buckets(bits).alias("buckets"))
+
+    def visits(side: DataFrame, is_item: bool) -> DataFrame:
+        """Each row once per bucket, with an equal share of its size in ``values``."""
+        share = f"1 + (size(vector) + {ROW_OVERHEAD_VALUES}) / size(buckets) as values"
+        return side.selectExpr(share, "buckets").selectExpr("values", "explode(buckets) bucket", f"{is_item} is_item")
+
+    sizes = visits(queries, False).union(visits(items, True)).groupBy("bucket").agg(
+        F.expr("count_if(not is_item) * count_if(is_item) as pairs"),
+        F.expr("sum(if(is_item, 0, values)) as asked"),
+        F.expr("sum(if(is_item, values, 0)) as offered"),
+    )
+    comparisons, *values = (round(total or 0) for total in sizes.groupBy().sum("pairs", "asked", "offered").first())
+    shape = grid_shape(*values, asking.sparkSession.sparkContext.defaultParallelism)
+    schema = StructType([queries.schema["query"], items.schema["item"]]).add("score", "double").toNullable()
+    met = over_grid(queries, items, shape, partial(_best_in_chunks, k=k), schema, QUERY_BLOCK_BYTES, ENTRY_CHUNK_BYTES)
+    return met if comparisons else met.limit(0), comparisons
 
 
 def _total(output: Output) -> int:
