@@ -315,6 +315,9 @@ class HashIndex:
         # Ties go to the lowest ids, so only the first k remaining items with a vector can be among k neighbours.
         removed_copies = sum(version.notes["copies"] for version in self._parts()[1])
         entries = self.entries().where(F.col("copy") <= k + removed_copies).drop("copy")
+        if removed_copies:
+            # Leaving out many removed ids takes a shuffle, which every round would repeat.
+            entries = measured(entries)
         first_bits, projected, rounds = _first_bits(self.size()), self._projector(), []
 
         def plan(bits: int, wanted: float | None, visited: int) -> Column:

@@ -30,3 +30,17 @@ def test_small_blocks_and_chunks_give_the_same_matches(spark, tmp_path, monkeypa
     monkeypatch.setattr(hash_index, "QUERY_BLOCK_BYTES", 1)
     monkeypatch.setattr(hash_index, "ENTRY_CHUNK_BYTES", 1)
     assert_same_rows(index.search(vector_frame(spark, queries), 5).matches, whole)
+
+
+def test_remaining_entries_travel_once_a_round_after_a_removal(spark, tmp_path):
+    queries, items = np.split(np.random.default_rng(2).normal(size=(2040, 256)), [40])
+    index = HashIndex(spark, str(tmp_path)).create(256)
+    index.add(vector_frame(spark, items))
+    index.remove(spark.range(200))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with traffic(session) as moved:
+        search = HashIndex(session, str(tmp_path)).search(vector_frame(session, queries), 5, recall=0.5)
+        assert search.matches.where("item.id >= 200").count() == 5 * len(queries)
+    per_round = items.nbytes + session.sparkContext.defaultParallelism * queries.nbytes
+    assert moved["shuffled"] < 1.2 * (items.nbytes + len(search.rounds) * per_round)
