@@ -74,9 +74,11 @@ def _buckets(bits: int) -> Column:
 
 
 def _with_copy_numbers(signed: DataFrame) -> DataFrame:
+    """Only the numbers of later copies are joined, so the vectors stay where they lie unless copies abound."""
     equal = signed.select("id", digest("vector").alias("digest"))
     firsts = top_per_key(equal, ["digest"], ["id"], NUMBERED_COPIES).selectExpr("id", "rank as copy")
-    return signed.join(firsts, "id", "left").fillna({"copy": NUMBERED_COPIES + 1})
+    numbers = signed.select("id").join(firsts, "id", "left").fillna({"copy": NUMBERED_COPIES + 1})
+    return signed.join(measured(numbers.where("copy > 1")), "id", "left").fillna({"copy": 1})
 
 
 def _leading(asking: np.ndarray, offered: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:

@@ -4,6 +4,7 @@ import numpy as np
 
 from offerloom.operators import hash_index
 from offerloom.operators.hash_index import HashIndex
+from offerloom.session import measured
 from tests.support import assert_same_rows, traffic
 from tests.vectors import clustered, vector_frame
 
@@ -44,3 +45,16 @@ def test_remaining_entries_travel_once_a_round_after_a_removal(spark, tmp_path):
         assert search.matches.where("item.id >= 200").count() == 5 * len(queries)
     per_round = items.nbytes + session.sparkContext.defaultParallelism * queries.nbytes
     assert moved["shuffled"] < 1.2 * (items.nbytes + len(search.rounds) * per_round)
+
+
+def test_copies_are_numbered_without_shuffling_the_vectors(spark, tmp_path):
+    items = np.random.default_rng(3).normal(size=(4000, 128))
+    items[:120] = items[0]
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "12k")
+    index, delivery = HashIndex(spark, str(tmp_path)).create(128), measured(vector_frame(spark, items))
+    with traffic(spark) as moved:
+        index.add(delivery)
+    numbers = index.entries().select("id", "copy").toArrow().sort_by("id")["copy"].to_pylist()
+    assert numbers == [*range(1, 101), *[101] * 20, *[1] * 3880]
+    assert moved["shuffled"] < items.nbytes / 4
