Shuffle offers and search hits fewer times in replay_request_log

Symptom: replay_request_log wrote 549 MB of shuffle for about 16 MB of input.
Evidence: whole offers were shuffled three times (50 MB each), 2.4 million hit rows were shuffled again at every paging step, and every edited offer was summarised for a hand-over that only a slice's outer keys need.
Fix: offers are split into edited and untouched once and stored from that split; hits are sorted once into blocks of 128 and paged from net counts per block; only two key bounds per partition are newly broadcast.
Effect: at 1 GB of input CPU 2275 -> 1627 s, shuffle 8.46 -> 2.32 GB, spill 0.08 -> 0.00 GB, read 1.19 -> 1.43 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 940 -> 204 MB; at 6 GB of input CPU 16249 -> 4922 s, shuffle 57.83 -> 15.20 GB, spill 10.34 -> 0.00 GB, read 7.44 -> 8.65 GB, longest task 280 -> 38 s, peak JVM execution memory of a task 3672 -> 738 MB; with hot keys, at 1 GB of input CPU 2440 -> 1182 s, shuffle 8.50 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.42 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 973 -> 204 MB.

@@ -11,11 +11,14 @@ from offerloom.operators.ranking import sorted_slices
 def filled_forward(events: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Give each event its key's latest non-null value of all ``columns``, and the turn ``until`` its next event.
 
-    Events have a ``turn`` that is unique within their key. They are cut into sorted slices of even
-    size, and a key that spans several hands on only one row from each.
+    Events of a key that share a ``turn`` follow one another in any order. All are cut into sorted slices
+    of even size, and a key that spans several hands on only one row from each.
     """
     sliced = sorted_slices(events, [key, "turn"])
-    ends = sliced.groupBy(key, "_slice").agg(
+    # Only a slice's first and last key can reach into another. These bounds are one row per partition.
+    bounds = sliced.groupBy("_slice").agg(F.expr(f"min({key}) as _low"), F.expr(f"max({key}) as _high"))
+    outermost = sliced.join(F.broadcast(bounds), "_slice").where(f"{key} in (_low, _high)")
+    ends = outermost.groupBy(key, "_slice").agg(
         F.expr("min(turn) as _first"),
         *(F.expr(f"max_by({name}, if({name} is null, null, turn)) as {name}") for name in columns),
     )

@@ -83,12 +83,23 @@ class Backlog:
         ledger.append(rows.withColumn("run", F.lit(run)), {"runs": run})
         return {"request_runs": [*earlier_runs, run]}
 
-    def store(self, catalog: DataFrame, written: DataFrame, deleted: DataFrame, progress: dict) -> DataFrame:
-        """Store and return the offers after the changes. Offers that are stored already get only the changed rows."""
+    def store(
+        self,
+        catalog: DataFrame,
+        written: DataFrame,
+        deleted: DataFrame,
+        progress: dict,
+        untouched: DataFrame | None = None,
+    ) -> DataFrame:
+        """Store and return the offers after the changes. Offers that are stored already get only the changed rows.
+
+        A caller that has the catalog's ``untouched`` offers at hand spares the join that finds them.
+        """
         offers = stored_table(catalog.sparkSession, self.target, "offer_catalog")
         if self._is_in_place() and offers.exists() and _fits_types(written, offers.read()):
             offers.upsert(conformed(written, offers.read().schema.toDDL()), ["id"], progress=progress, deleted=deleted)
         else:
-            untouched = catalog.join(written.select("id").union(deleted), "id", "left_anti")
+            if untouched is None:
+                untouched = catalog.join(written.select("id").union(deleted), "id", "left_anti")
             offers.replace(untouched.unionByName(written), progress)
         return conformed(offers.read(), catalog.schema.toDDL())

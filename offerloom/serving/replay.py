@@ -20,16 +20,17 @@ from offerloom.serving.search import found_values, matches, valid_searches, with
 from offerloom.session import checkpointed, concurrently, measured, output_folder
 from offerloom.sources.inputs import load
 
-ID_BITS_PER_STEP = 7
+BITS_PER_STEP = 7
 
 
 @dataclass(frozen=True)
 class Replay:
-    """The answer to each request, the new and edited offers after the last one, and the ids deleted."""
+    """The answer to each request, the new and edited offers after the last one, the ids deleted, and the rest."""
 
     answers: DataFrame
     written: DataFrame
     deleted: DataFrame
+    untouched: DataFrame
 
 
 def _with_validity(requests: DataFrame) -> DataFrame:
@@ -53,24 +54,25 @@ def _versions(catalog: DataFrame, log: DataFrame) -> DataFrame:
     edits = measured(salted_merge_join(edits, births, ["id"], "turn").where("turn > born"))
     touched = edits.groupBy("id").agg(F.expr("min(turn) filter (where verb = 'DELETE') as deleted"))
     reaching = salted_merge_join(edits, touched, ["id"], "turn").where("deleted is null or turn <= deleted")
+    marked = measured(merge_join(firsts, touched.selectExpr("id", "true as is_touched"), "id", "left"))
 
     # A value that an event sets is wrapped, so that setting null differs from setting nothing.
     fields, editable = catalog.drop("id").columns, log.select("body.*").columns
     given = (f"if(verb = 'PUT' or body.{name} is not null, array(body.{name}), null) as {name}" for name in editable)
-    starts = merge_join(firsts, touched, "id", "left_semi").selectExpr(
+    starts = marked.where("is_touched").selectExpr(
         "id", "turn", "false as is_gone", *(f"array({name}) as {name}" for name in fields)
     )
     events = starts.unionByName(reaching.selectExpr("id", "turn", "verb = 'DELETE' as is_gone", *given), True)
     edited = filled_forward(events, "id", fields).withColumns({name: F.col(name)[0] for name in fields})
-    untouched = merge_join(firsts, touched, "id", "left_anti").withColumn("is_gone", F.lit(False))
-    return measured(edited.unionByName(untouched, allowMissingColumns=True))
+    untouched = marked.where("is_touched is null").drop("is_touched").withColumn("is_gone", F.lit(False))
+    return measured(edited).unionByName(untouched, allowMissingColumns=True)
 
 
 def _looked_up(live: DataFrame, log: DataFrame, tree: TurnTree) -> DataFrame:
     """The version, by ``id`` and ``turn``, that each successful GET finds."""
     keys = "explode(array(struct(id as col1, null as col2), struct(null as col1, id_local as col2))) as key"
     index = live.selectExpr("id", "turn", "until", keys).select("*", tree.tiles("turn", "until"))
-    newest = measured(index.groupBy("key", "node").agg(F.expr("max(struct(id, turn)) as version")))
+    newest = index.groupBy("key", "node").agg(F.expr("max(struct(id, turn)) as version"))
     asked = log.where("verb = 'GET' and (offer_id is not null or id_local is not null)").select(
         "request_id",
         F.expr("struct(offer_id as col1, if(offer_id is null, id_local, null) as col2) as key"),
@@ -80,19 +82,34 @@ def _looked_up(live: DataFrame, log: DataFrame, tree: TurnTree) -> DataFrame:
     return found.agg(F.expr("max(version) as version")).select("request_id", "version.*")
 
 
-def _narrowed(ranges: DataFrame, hits: DataFrame, shift: int, is_first: bool, tree: TurnTree) -> DataFrame:
-    """Split each request's ranges of ids into those whose ids agree above the lowest ``shift`` bits.
+def _block_changes(hits: DataFrame, asked: DataFrame) -> DataFrame:
+    """The ``change`` in each block's count of matches, and the ``number`` of the request ``since`` which it holds.
+
+    Whatever happens to a block between two requests of its search becomes one row, or none if it cancels out.
+    """
+    ends = hits.selectExpr("search_id", "block", "stack(2, turn, 1, until, -1) as (turn, change)").dropna(subset="turn")
+    net = F.expr("sum(change) as change")
+    changes = measured(ends.groupBy("search_id", "block", "turn").agg(net).where("change != 0"))
+    events = changes.where("turn > 0").unionByName(asked.select("search_id", "turn", "number"), True)
+    later = filled_forward(events, "search_id", ["number"]).where("change is not null")
+    dated = later.unionByName(changes.where("turn = 0"), True).withColumn("since", F.expr("coalesce(number + 1, 0)"))
+    return measured(dated.groupBy("search_id", "block", "since").agg(net).where("change != 0"))
+
+
+def _narrowed(ranges: DataFrame, changes: DataFrame, shift: int, is_first: bool, tree: TurnTree) -> DataFrame:
+    """Split each request's ranges of blocks into those whose blocks agree above the lowest ``shift`` bits.
 
     A ``range`` comes with its ``size`` in matches at the request's turn, and the matches ``before`` it.
     """
-    parent = "0L" if is_first else f"shiftright(id, {shift + ID_BITS_PER_STEP})"
-    parts = hits.selectExpr("search_id", "node", f"{parent} as range", f"shiftright(id, {shift}) as part")
+    parent = "0L" if is_first else f"shiftright(block, {shift + BITS_PER_STEP})"
+    parts = changes.selectExpr("*", f"{parent} as range", f"shiftright(block, {shift}) as part")
+    parts = parts.select("*", tree.tiles("since", "null"))
     place, sizes = ["search_id", "range", "node"], F.expr("collect_list(struct(part, count)) as sizes")
     # A range has few parts. They travel as one row, and are unpacked where all of a request's nodes meet.
-    counts = parts.groupBy(*parts.columns).count().groupBy(*place).agg(sizes)
-    met = salted_merge_join(ranges.select("*", tree.path("turn")), counts, place, "request_id")
+    counts = parts.groupBy(*place, "part").agg(F.expr("sum(change) as count")).groupBy(*place).agg(sizes)
+    met = salted_merge_join(ranges.select("*", tree.path("number")), counts, place, "request_id")
     met = met.repartition("request_id").selectExpr(*ranges.columns, "inline(sizes)")
-    return met.groupBy(*ranges.columns, "part").agg(F.expr("sum(count) as size")).selectExpr(
+    return met.groupBy(*ranges.columns, "part").agg(F.expr("sum(count) as size")).where("size > 0").selectExpr(
         *ranges.drop("range", "before").columns,
         "part as range",
         "before + sum(size) over (partition by request_id, range order by part) - size as before",
@@ -100,28 +117,40 @@ def _narrowed(ranges: DataFrame, hits: DataFrame, shift: int, is_first: bool, tr
     )
 
 
-def _searched(live: DataFrame, log: DataFrame, tree: TurnTree) -> DataFrame:
+def _pages(blocks: DataFrame, hits: DataFrame) -> DataFrame:
+    """The ``ids`` on each request's page, from the hits of the ``blocks`` that it overlaps."""
+    met = salted_merge_join(blocks, hits.withColumnRenamed("turn", "start"), ["search_id", "block"], "request_id")
+    ranked = met.where("start <= turn and (until is null or turn < until)").selectExpr(
+        "*", "before + row_number() over (partition by request_id, block order by id) as rank"
+    )
+    shown = ranked.where("skipped < rank and rank <= skipped + page_size")
+    return shown.groupBy("request_id").agg(F.expr("sort_array(collect_set(id)) as ids"))
+
+
+def _searched(live: DataFrame, log: DataFrame) -> DataFrame:
     """The ``total`` and the page of ``offer_ids`` of each valid search.
 
-    A recurring search is matched once against all versions. Its requests never meet those matches:
-    they read counts per range of ids, and narrow down on the ranges that their page overlaps.
+    A recurring search is matched once against all versions, and its hits are cut by id into blocks of even
+    size. Its requests read counts per range of blocks, narrow down on the blocks that their page overlaps,
+    and meet only the hits in those.
     """
-    asked = checkpointed(merge_join(valid_searches(log), log.select("request_id", "turn"), "request_id"))
+    asked = merge_join(valid_searches(log), log.select("request_id", "turn"), "request_id")
+    asked, request_count = with_new_ids(asked, "number", order=["search_id", "turn"])
     searches = asked.select("search_id", "wanted").distinct()
     found = found_values(live.withColumn("id", F.struct("id", "turn", "until")), searches)
-    pairs = matches(found, with_rarest_facet(searches, found)).select("search_id", "id.*")
-    hits = measured(pairs.select("search_id", "id", tree.tiles("turn", "until")))
-
-    bits = (hits.selectExpr("max(greatest(id, ~id))").first()[0] or 1).bit_length()
-    ranges = asked.drop("wanted").selectExpr(
-        "*", "(page - 1L) * page_size as skipped", "0L as range", "0L as before"
-    )
-    steps = []
-    for shift in reversed(range(0, bits, ID_BITS_PER_STEP)):
-        steps.append(measured(_narrowed(ranges, hits, shift, not steps, tree)))
+    pairs = measured(matches(found, with_rarest_facet(searches, found)).select("search_id", "id.*"))
+    hits, hit_count = with_new_ids(pairs, "place", order=["search_id", "id", "turn"])
+    hits = hits.selectExpr(*pairs.columns, f"shiftright(place, {BITS_PER_STEP}) as block")
+    changes, tree = _block_changes(hits, asked), TurnTree(request_count)
+
+    bits = max(hit_count >> BITS_PER_STEP, 1).bit_length()
+    ranges = asked.selectExpr("*", "(page - 1L) * page_size as skipped", "0L as range", "0L as before")
+    ranges, steps = ranges.drop("wanted", "page"), []
+    for shift in reversed(range(0, bits, BITS_PER_STEP)):
+        steps.append(measured(_narrowed(ranges, changes, shift, not steps, tree)))
         ranges = steps[-1].where("before < skipped + page_size and skipped < before + size").drop("size")
     totals = steps[0].groupBy("request_id").agg(F.expr("sum(size) as total"))
-    pages = ranges.groupBy("request_id").agg(F.expr("sort_array(collect_list(range)) as ids"))
+    pages = _pages(ranges.withColumnRenamed("range", "block"), hits)
     return merge_join(merge_join(asked, totals, "request_id", "left"), pages, "request_id", "left").selectExpr(
         "request_id", "coalesce(total, 0) as total", "coalesce(ids, array()) as offer_ids"
     )
@@ -138,7 +167,7 @@ def replayed(catalog: DataFrame, requests: DataFrame) -> Replay:
     versions = _versions(catalog, log)
     live = versions.where("not is_gone")
     looked_up, searched = concurrently(
-        catalog.sparkSession, [lambda: measured(_looked_up(live, log, tree)), lambda: _searched(live, log, tree)]
+        catalog.sparkSession, [lambda: measured(_looked_up(live, log, tree)), lambda: _searched(live, log)]
     )
 
     shown = versions.selectExpr("id", "turn", *(f"if(is_gone, null, {name}) as {name}" for name in ANSWER_COLUMNS[1:]))
@@ -150,7 +179,8 @@ def replayed(catalog: DataFrame, requests: DataFrame) -> Replay:
         "request_id", "verb", f"{status} as status", *ANSWER_COLUMNS, "total", "offer_ids"
     )
     final = versions.where("turn > 0 and until is null")
-    return Replay(answers, final.where("not is_gone").select(*catalog.columns), final.where("is_gone").select("id"))
+    written, deleted = final.where("not is_gone").select(*catalog.columns), final.where("is_gone").select("id")
+    return Replay(answers, written, deleted, versions.where("turn = 0 and until is null").select(*catalog.columns))
 
 
 @job
@@ -163,6 +193,6 @@ def replay_request_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     catalog = load(spark, data_dir, "offer_catalog")
     backlog = Backlog.of(load(spark, data_dir, "api_requests"), data_dir, output_folder(spark, "catalog", out_dir))
     replay, progress = concurrently(spark, [lambda: replayed(catalog, backlog.requests), backlog.enter])
-    backlog.store(catalog, replay.written, replay.deleted, progress)
+    backlog.store(catalog, replay.written, replay.deleted, progress, replay.untouched)
     late = backlog.overtaken.selectExpr("request_id", "verb", "'late' as status")
     return replay.answers.unionByName(late, allowMissingColumns=True)

@@ -1,6 +1,7 @@
 """Searching, paging and changing the published offers."""
 
 from decimal import Decimal
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -87,6 +88,59 @@ def test_a_replay_collects_nothing_that_grows_with_the_catalog(spark):
     assert collected_bytes(80_000) - collected_bytes(1_000) < 1_500_000
 
 
+def logged(requests: list[dict]) -> list[dict]:
+    """The requests as a log, in the order given."""
+    return [{"request_id": n, "requested_at": utc("2025-07-01"), **request} for n, request in enumerate(requests)]
+
+
+def search(term: str, page: int, page_size: int) -> dict:
+    """A request for one page of the offers that have a term."""
+    return {"verb": "SEARCH", "criteria": {"terms": [term]}, "page": page, "page_size": page_size}
+
+
+def test_a_replay_shuffles_the_texts_of_untouched_offers_once(spark, tmp_path):
+    noise = Random(1)
+    offers = [{"id": n, "description": noise.randbytes(2_000).hex()} for n in range(1, 501)]
+    requests = logged([{"verb": "PATCH", "offer_id": 1, "body": {"title": "Foreur"}}])
+    folder = write_tables(tmp_path, offer_catalog=offers, api_requests=requests)
+    with traffic(spark) as moved:
+        assert [row.title for row in replay_request_log(spark, folder).collect()] == ["Foreur"]
+    assert moved["shuffled"] < 1.5 * sum(len(offer["description"]) for offer in offers)
+
+
+def test_replayed_pages_are_exact_over_many_blocks_and_around_an_often_edited_offer(shuffling):
+    dice, trades = Random(2), ["foreur", "soudeur"]
+    titles = {(n - 50) * 10**9: trades[n % 9 == 0] for n in range(18_000)}
+    catalog = frame(shuffling, "offer_catalog", [{"id": number, "title": title} for number, title in titles.items()])
+    ids, requests, expected = list(titles), [], {}
+    for turn in range(1_500):
+        offer, trade = 0 if turn % 2 else dice.choice(ids[:3_000]), dice.choice(trades)
+        if turn % 10 == 0:
+            page, size = dice.choice([1, 2, 19, 160, 400]), dice.choice([7, 100])
+            found = [number for number, title in titles.items() if title == trade]
+            requests.append(search(trade, page, size))
+            expected[turn] = (len(found), found[(page - 1) * size : page * size])
+        elif offer and turn % 4 == 0:
+            requests.append({"verb": "DELETE", "offer_id": offer})
+            titles.pop(offer, None)
+        else:
+            requests.append({"verb": "PATCH", "offer_id": offer, "body": {"title": trade}})
+            titles |= {offer: trade} if offer in titles else {}
+    answers = replay.replayed(catalog, frame(shuffling, "api_requests", logged(requests))).answers
+    assert {row.request_id: (row.total, row.offer_ids) for row in answers.collect() if row.verb == "SEARCH"} == expected
+
+
+def test_a_replay_counts_and_keeps_offers_with_a_repeated_or_missing_id(spark, tmp_path):
+    offers = [*({"id": number, "title": "Foreur"} for number in (None, 1, 1, 2, 3)), {"id": 4}]
+    searches = [search("foreur", 1, 2), search("foreur", 2, 2), search("foreur", 1, 10), search("soudeur", 1, 10)]
+    requests = logged([*searches, {"verb": "DELETE", "offer_id": 2}, {"verb": "DELETE"}, searches[1]])
+    folder = write_tables(tmp_path, offer_catalog=offers, api_requests=requests)
+    answers = records(replay_request_log(spark, folder, f"{folder}/out").where("verb = 'SEARCH'"), "request_id")
+    expected = [(5, [1]), (5, [1, 2]), (5, [1, 2, 3]), (0, []), (4, [1, 3])]
+    assert [(row["total"], row["offer_ids"]) for row in answers] == expected
+    assert [row["id"] for row in records(load(spark, f"{folder}/out", "offer_catalog"), "id")] == [None, 1, 1, 3, 4]
+
+
 def test_no_request_acts_twice_on_one_folder(spark, tmp_path):
     lake = write_tables(tmp_path, **odd_tables())
     assert_same_rows(*(apply_offer_changes(spark, lake, lake) for _ in range(2)))
